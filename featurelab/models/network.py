@@ -45,22 +45,15 @@ class Network:
     parameters: np.ndarray
 
     @classmethod
-    def initialise(
-        cls, sizes: Sequence[int], activation: str = "relu", seed: int = 0, random_biases: bool = False
-    ) -> Network:
-        """A single-precision network with Glorot-uniform weights and a linear last layer.
-
-        Random biases spread the units' kinks over the input space, which helps when there are few inputs.
-        """
+    def initialise(cls, sizes: Sequence[int], activation: str = "relu", seed: int = 0) -> Network:
+        """A single-precision network with Glorot-uniform weights, zero biases and a linear last layer."""
         if activation not in ACTIVATIONS:
             raise ValueError(f"Unknown activation {activation!r}")
         activations = (activation,) * (len(sizes) - 2) + ("linear",)
         network = cls(tuple(sizes), activations, np.zeros(count_parameters(sizes), np.float32))
         random = np.random.default_rng(seed)
-        for weights, biases in network.layers():
+        for weights, _ in network.layers():
             weights[:] = random.uniform(-1, 1, weights.shape) * math.sqrt(6 / sum(weights.shape))
-            if random_biases:
-                biases[:] = random.uniform(-1, 1, biases.shape) * math.sqrt(6 / sum(weights.shape))
         return network
 
     def layers(self, flat: np.ndarray | None = None) -> list[tuple[np.ndarray, np.ndarray]]:

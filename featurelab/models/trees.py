@@ -1,0 +1,115 @@
+"""A batch of random decision trees over counted cells: what one task of the forest search computes."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+
+class Level(NamedTuple):
+    """The nodes at one depth of all trees: their rows, their rows with label 1, and their splits.
+
+    A cell goes to the second child if `cell & mask` exceeds `limit`. A node with mask 0 is a leaf.
+    """
+
+    rows: np.ndarray
+    ones: np.ndarray
+    mask: np.ndarray
+    limit: np.ndarray
+
+    def children(self, nodes: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Where cells in split nodes go on the next level."""
+        return 2 * (np.cumsum(self.mask != 0) - 1)[nodes] + ((cells & self.mask[nodes]) > self.limit[nodes])
+
+
+def _starts(lengths: np.ndarray) -> np.ndarray:
+    return np.cumsum(lengths) - lengths
+
+
+class Grower:
+    """Grows trees to their full depth. `widths` are the bits that each feature takes in a cell."""
+
+    def __init__(self, widths: Sequence[int], min_leaf: int, bootstrap: bool, seed: Sequence[int]):
+        self.n_bins, self.shifts = 2 ** np.array(widths), _starts(np.array(widths))
+        self.masks = (self.n_bins - 1) << self.shifts
+        self.min_leaf, self.bootstrap, self.random = min_leaf, bootstrap, np.random.default_rng(seed)
+
+    def grow(self, cells: np.ndarray, counts: np.ndarray, n_trees: int) -> list[Level]:
+        """Grow trees level by level from the two rows of `counts`. A tree whose sample is empty is left out."""
+        counts = np.broadcast_to(counts[:, None], (2, n_trees, len(cells)))
+        # Drawing each of n rows a Poisson(1) number of times draws their cell a Poisson(n) number of times.
+        zeros, ones = self.random.poisson(counts) if self.bootstrap else counts
+        nodes, present = np.nonzero(zeros + ones)
+        members = np.stack([cells[present], (zeros + ones)[nodes, present], ones[nodes, present]])
+        levels = []
+        while len(nodes):
+            lengths = np.bincount(nodes)
+            lengths = lengths[lengths > 0]
+            levels.append(self._split(lengths, *members))
+            nodes = np.repeat(np.arange(len(lengths)), lengths)
+            going_on = np.flatnonzero(levels[-1].mask[nodes])
+            nodes = levels[-1].children(nodes[going_on], members[0, going_on])
+            members = members.take(going_on[np.argsort(nodes, kind="stable")], axis=1)
+        return levels
+
+    def _draw_features(self, varying: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of node and feature to try: the root of the feature count, and more until one of them varies."""
+        order = self.random.random(varying.shape, np.float32)
+        last_drawn = np.sort(order, axis=1)[:, math.isqrt(len(self.masks)) - 1]
+        first_varying = np.where(varying, order, 1).min(axis=1)
+        return np.nonzero(varying & (order <= np.maximum(last_drawn, first_varying)[:, None]))
+
+    def _split(self, lengths: np.ndarray, cells: np.ndarray, rows: np.ndarray, ones: np.ndarray) -> Level:
+        """Find each node's split of least Gini impurity. The cells are listed node by node, `lengths` at a time."""
+        starts = _starts(lengths)
+        level = Level(np.add.reduceat(rows, starts), np.add.reduceat(ones, starts), *np.zeros((2, len(starts)), np.int64))
+        differing = np.bitwise_or.reduceat(cells, starts) ^ np.bitwise_and.reduceat(cells, starts)
+        mixed = np.flatnonzero((level.ones > 0) & (level.ones < level.rows) & (differing != 0))
+        tried, feature = self._draw_features((differing[mixed, None] & self.masks) != 0)
+        node = mixed[tried]
+
+        # One histogram per tried pair, all laid end to end.
+        first_bin, pair = _starts(self.n_bins[feature]), np.repeat(np.arange(len(node)), lengths[node])
+        member = np.arange(len(pair)) + (starts[node] - _starts(lengths[node]))[pair]
+        bins = first_bin[pair] + ((cells[member] & self.masks[feature][pair]) >> self.shifts[feature][pair])
+        bin_rows, bin_ones = np.bincount(bins, rows[member]), np.bincount(bins, ones[member])
+
+        # A node can be cut after any occupied bin that leaves enough rows on both sides.
+        cuts = np.flatnonzero(bin_rows > 0)
+        pair = np.searchsorted(first_bin, cuts, side="right") - 1
+        left = np.cumsum(bin_rows[cuts]) - _starts(level.rows[node])[pair]
+        left_ones = np.cumsum(bin_ones[cuts]) - _starts(level.ones[node])[pair]
+        node = node[pair]
+        right, right_ones = level.rows[node] - left, level.ones[node] - left_ones
+        purity = (left_ones**2 / left + right_ones**2 / np.maximum(right, 1)) * (np.minimum(left, right) >= self.min_leaf)
+        purest = np.zeros(len(starts))
+        np.maximum.at(purest, node, purity)
+        best = np.flatnonzero((purity > 0) & (purity == purest[node]))
+        chosen = feature[pair[best]]
+        level.mask[node[best]] = self.masks[chosen]
+        level.limit[node[best]] = (cuts[best] - first_bin[pair[best]]) << self.shifts[chosen]
+        return level
+
+
+def margins(levels: Sequence[Level], cells: np.ndarray, prunings: Sequence[tuple[int | None, int]]) -> np.ndarray:
+    """Per pruning and cell, the trees' summed probability of label 1 less that of label 0.
+
+    A pruning is a greatest depth, or None, and the rows that a node needs to be split.
+    """
+    n_trees = len(levels[0].rows) if levels else 0
+    walks = np.arange(n_trees * len(cells))
+    leaning = np.zeros((len(levels) + 1, len(walks)))
+    steps = {min_split: np.zeros_like(walks) for _, min_split in prunings}
+    walking, nodes, walker_cells = walks, np.repeat(np.arange(n_trees), len(cells)), np.tile(cells, n_trees)
+    for depth, level in enumerate(levels):
+        leaning[depth, walking] = (2 * level.ones / level.rows - 1)[nodes]
+        going_on = level.mask[nodes] != 0
+        walking, nodes = walking[going_on], nodes[going_on]
+        for min_split, taken in steps.items():
+            taken[walking[level.rows[nodes] >= min_split]] = depth + 1
+        nodes = level.children(nodes, walker_cells[walking])
+    ends = (steps[min_split].clip(0, max_depth) for max_depth, min_split in prunings)
+    return np.stack([leaning[end, walks].reshape(n_trees, len(cells)).sum(axis=0) for end in ends])

@@ -60,3 +60,6 @@ def digit_continued_training(spark: SparkSession, data_dir: str, *, epochs: int
         F.col("held_out_loss").alias("test_loss"),
         F.col("held_out_accuracy").alias("test_accuracy"),
     )
+
+
+JOBS = (saved_digit_predictions, saved_digit_model_comparison, digit_confusion_matrix, digit_continued_training)

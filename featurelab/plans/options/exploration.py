@@ -83,3 +83,14 @@ def option_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the raw and derived features with one another, over all tickers."""
     features = history_features(read_history(spark, data_dir))
     return correlation_matrix(features, _numeric_features(features))
+
+
+JOBS = (
+    option_history_profile,
+    approx_option_profile,
+    expiry_dates_first_seen,
+    option_history_sorted,
+    expected_move_filter,
+    premium_correlation_ranking,
+    option_correlation_matrix,
+)

@@ -101,3 +101,13 @@ def option_scaled_matrix(spark: SparkSession, data_dir: str, output: str | None
     scaling = fit_min_max(features, [*inputs, TARGET])
     publish(output or scratch_folder(spark, "option-matrix"), extents=scaling.extents())
     return scaling.matrix(features, inputs, TARGET).select("quote_id", "features", "target")
+
+
+JOBS = (
+    option_feature_export,
+    option_standard_features,
+    option_complete_rows,
+    option_train_validation_split,
+    option_stable_split,
+    option_scaled_matrix,
+)

@@ -61,3 +61,6 @@ def put_chain_cleaning(spark: SparkSession, data_dir: str, output: str | None =
     chains = read_input(spark, data_dir, "put_chains")
     output = output or scratch_folder(spark, "put-chains")
     return publish(output, chains=clean_chains(chains), rejected_rows=rejected_chain_rows(chains))["chains"]
+
+
+JOBS = (put_chain_cleaning,)

@@ -82,3 +82,6 @@ def itm_expiry_classifier(spark: SparkSession, data_dir: str, output: str | None
     predictions = publish(output, predictions=scored)["predictions"]
     publish(output, scores=binary_scores(predictions, "itm_exp", "predicted", by=["role"]))
     return predictions
+
+
+JOBS = (itm_at_expiry_labels, itm_expiry_classifier)

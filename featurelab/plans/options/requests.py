@@ -149,3 +149,6 @@ def put_request_features(spark: SparkSession, data_dir: str, *, rate: float = RI
     """Assemble the premium model's inputs for every answerable request, in both modes."""
     features = request_features(in_both_modes(look_up_requests(spark, data_dir)), F.col("mode"), rate)
     return features.select("request_id", "mode", *MODEL_INPUTS[AS_WRITTEN])
+
+
+JOBS = (request_expiry_calendar, put_chain_lookup, put_request_valuation, put_request_features)

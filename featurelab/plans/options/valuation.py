@@ -37,3 +37,6 @@ def fair_price_errors(spark: SparkSession, data_dir: str, *, rate: float = RISK_
     traded = in_both_modes(read_history(spark, data_dir).where(is_finite(TARGET)))
     priced = evaluate_once(_priced(traded, F.col("mode"), rate), {"fair_price": F.col("fair_price")})
     return regression_errors(priced, TARGET, "fair_price", ["ticker", "mode"]).withColumnRenamed("n_rows", "n_quotes")
+
+
+JOBS = (put_fair_prices, put_greeks, fair_price_errors)

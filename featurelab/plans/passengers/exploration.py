@@ -58,3 +58,12 @@ def survival_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFram
 def passenger_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the engineered features with one another, to find the redundant ones."""
     return correlation_matrix(_labelled_features(spark, data_dir), ["survived", *ALL_FEATURES]).drop("n_pairs")
+
+
+JOBS = (
+    passenger_profile,
+    passenger_head,
+    passenger_flag_counts,
+    survival_correlation_ranking,
+    passenger_correlation_matrix,
+)

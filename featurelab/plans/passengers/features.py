@@ -189,3 +189,6 @@ def passenger_age_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     filled = exact_medians(passengers, ["age"], by=["split"]).fill(passengers)
     return filled.withColumns(flags(rules)).select("passenger_id", "age", *rules)
+
+
+JOBS = (passenger_feature_export, passenger_one_hot, passenger_cabin_parsing, passenger_age_segments)

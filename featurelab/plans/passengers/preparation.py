@@ -76,3 +76,12 @@ def passenger_csv_roundtrip(spark: SparkSession, data_dir: str, output: str | No
     """Export each passenger list to its own CSV folder and read the files back against their schema."""
     table = Table(spark, f"{output or scratch_folder(spark, 'passenger-csv')}/passengers", "csv")
     return table.replace(read_passengers(spark, data_dir), organise_by=["split"])
+
+
+JOBS = (
+    passenger_median_imputation,
+    approx_median_imputation,
+    passenger_min_max_scaling,
+    passenger_three_way_split,
+    passenger_csv_roundtrip,
+)

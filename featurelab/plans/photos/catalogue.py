@@ -111,3 +111,13 @@ def external_backbone_embeddings(
     """Store one average-pooled feature vector per picture, from a convolutional model in an ONNX file."""
     pictures = usable_pictures(read_files(spark, data_dir, tree))
     return store_embeddings(pictures, OnnxBackbone.load(spark, onnx_model), output or scratch_folder(spark, "embeddings"))
+
+
+JOBS = (
+    input_file_manifest,
+    labelled_image_scan,
+    image_resizing,
+    image_channel_centring,
+    image_embeddings,
+    external_backbone_embeddings,
+)

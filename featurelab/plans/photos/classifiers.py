@@ -138,3 +138,6 @@ def image_transfer_classifier(
     backbone = load_networks(read_input(spark, data_dir, "model_weights"), [BACKBONE])[BACKBONE]
     train_transfer_model(read_files(spark, data_dir, tree), backbone, output, epochs)
     return image_transfer_evaluation(spark, data_dir, output, tree=tree)
+
+
+JOBS = (saved_image_model_evaluation, saved_image_predictions, image_transfer_evaluation, image_transfer_classifier)

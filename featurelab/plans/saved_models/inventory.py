@@ -23,3 +23,6 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str, output: str | None
     loaded = store.read_weights(names)
     check_layers(loaded)
     return loaded
+
+
+JOBS = (model_summary, model_store_roundtrip)

@@ -119,3 +119,6 @@ def frame_yield_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(extracted < estimated).alias("n_short_videos"),
         )
     )
+
+
+JOBS = (video_frame_dataset, video_statistics, frame_yield_by_class)

@@ -79,3 +79,6 @@ def frame_dataset_restart(spark: SparkSession, data_dir: str, output: str | None
     output = output or scratch_folder(spark, "frame-restart")
     FrameDataset(spark, output).extract(*read_videos(spark, data_dir), lots=2, stop_after=1)
     return resume_frame_dataset(spark, data_dir, output, lots=1)
+
+
+JOBS = (resume_frame_dataset, frame_dataset_restart)

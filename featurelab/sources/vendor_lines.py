@@ -50,7 +50,7 @@ def _field(name: str) -> Column:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return evaluate_once(lines, {"fields": F.split(F.regexp_replace("line", r"\A﻿|\r\z", ""), ",")})
+    return evaluate_once(lines, {"fields": F.split(F.regexp_replace("line", r"\A\x{FEFF}|\r\z", ""), ",")})
 
 
 def _layout_checks() -> dict[str, Column]:

@@ -35,3 +35,6 @@ def stream_image_scoring(spark: SparkSession, data_dir: str, output: str | None
         "path", "status", p_cracked("logits").alias("p_cracked"), predicted_class("logits").alias("predicted_class")
     )
     return append_stream(predictions, output, "predictions")
+
+
+JOBS = (stream_frame_sampling, stream_image_scoring)

@@ -79,3 +79,12 @@ def stream_request_valuation(
         return valued.select("request_id", "status", "fair_price", *GREEKS)
 
     return upsert_stream(read_feed(spark, data_dir, "price_requests", output), output, "answers", ["request_id"], answers)
+
+
+JOBS = (
+    stream_option_features,
+    stream_live_prices,
+    stream_contract_outcomes,
+    stream_current_put_chains,
+    stream_request_valuation,
+)
