@@ -59,7 +59,10 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 required = parameter.default is parameter.empty
-                default = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
+                default = {"required": True} if required else {
+                    "default": parameter.default,
+                    "help": "default: %(default)s",
+                }
                 flag = "--" + parameter.name.replace("_", "-")
                 command.add_argument(flag, **default, **_OPTION_TYPES.get(parameter.annotation, {}))
     return parser

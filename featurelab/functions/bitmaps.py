@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import struct
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,27 +13,30 @@ from featurelab.functions.numbers import whole_divide
 
 HEADER_BYTES = 54
 # Offsets of the little-endian header fields.
-PIXELS_AT, INFO_SIZE_AT, WIDTH_AT, HEIGHT_AT, BITS_AT, COMPRESSION_AT = 10, 14, 18, 22, 28, 30
+PIXELS_AT, INFO_SIZE_AT, WIDTH_AT, HEIGHT_AT, ENCODING_AT = 10, 14, 18, 22, 28
+# 24 bits per pixel and no compression.
+_PLAIN_ENCODING = struct.pack("<HI", 24, 0)
 
 
 def bitmap_size(content: ColumnOrName) -> Column:
     """The `height` and `width` of a complete, uncompressed 24-bit BMP; null for any other content."""
 
-    def unsigned(offset: int, n_bytes: int = 4) -> Column:
-        big_endian = F.concat(*(F.substring(content, offset + place, 1) for place in range(n_bytes, 0, -1)))
+    def unsigned(offset: int) -> Column:
+        big_endian = F.concat(*(F.substring(content, offset + place, 1) for place in (4, 3, 2, 1)))
         return F.conv(F.hex(big_endian), 16, 10).try_cast("bigint")
 
     start, width, stated_height = unsigned(PIXELS_AT), unsigned(WIDTH_AT), unsigned(HEIGHT_AT)
-    # A negative height means that the rows are stored top first.
-    height = F.least(stated_height, 2**32 - stated_height)
+    # The size of the height as a signed number; a negative one means that the rows are stored top first.
+    height = 2**31 - F.abs(stated_height - 2**31)
     row_bytes = whole_divide(width * 3 + 3, 4) * 4
     checks = (
         F.length(content) > HEADER_BYTES,
         F.substring(content, 1, 2) == F.lit(b"BM"),
         unsigned(INFO_SIZE_AT) >= 40,
-        unsigned(BITS_AT, 2) == 24,
-        unsigned(COMPRESSION_AT) == 0,
+        F.substring(content, ENCODING_AT + 1, len(_PLAIN_ENCODING)) == F.lit(_PLAIN_ENCODING),
         start >= HEADER_BYTES,
         F.try_multiply(row_bytes, height).between(1, F.length(content) - start),
     )
-    return F.when(all_of(checks), F.struct(height.try_cast("int").alias("height"), width.try_cast("int").alias("width")))
+    return F.when(
+        all_of(checks), F.struct(height.try_cast("int").alias("height"), width.try_cast("int").alias("width"))
+    )

@@ -49,6 +49,10 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
+def _null_if_nan(value: ColumnOrName) -> Column:
+    return F.nanvl(value, F.lit(None).cast("double"))
+
+
 def is_positive(value: ColumnOrName) -> Column:
     """Whether the value is finite and above zero."""
     return (as_column(value) > 0) & (as_column(value) < math.inf)
@@ -57,7 +61,9 @@ def is_positive(value: ColumnOrName) -> Column:
 def parse_number(text: ColumnOrName) -> Column:
     """A finite ASCII decimal with optional sign, point and exponent; any other text gives null."""
     text = as_column(text)
-    return finite(F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")))
+    number = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    # Zero times an overflow is NaN. Unlike `finite`, this has no branch, so Spark parses the text only once.
+    return _null_if_nan(number + 0.0 * number)
 
 
 def parse_digits(text: ColumnOrName) -> Column:
@@ -93,7 +99,7 @@ def parity(number: ColumnOrName) -> Column:
 
 def row_max(*values: ColumnOrName) -> Column:
     """The greatest of several columns, skipping nulls and NaN."""
-    return F.greatest(*(F.nanvl(value, F.lit(None).cast("double")) for value in values))
+    return F.greatest(*map(_null_if_nan, values))
 
 
 def _polynomial(x: Column, coefficients: Sequence[float]) -> Column:
@@ -107,9 +113,9 @@ def normal_pdf(x: ColumnOrName) -> Column:
 
 
 def normal_cdf(x: ColumnOrName) -> Column:
-    """The standard normal distribution, to about 1e-15. Pass a stored column: `x` is used many times."""
+    """The standard normal distribution, to about 1e-15."""
     x = as_column(x)
-    size = F.abs(x)
+    size = F.least(F.abs(x), F.lit(_TAIL_END))
     ratio = _polynomial(size, _TAIL_NUMERATOR) / _polynomial(size, _TAIL_DENOMINATOR)
-    tail = F.when(size > _TAIL_END, 0.0).otherwise(F.exp(x * x * -0.5) * ratio)
-    return F.when(~F.isnan(x), F.abs((x > 0).cast("double") - tail))
+    tail = F.exp(x * x * -0.5) * ratio
+    return _null_if_nan(F.abs((x > 0).cast("double") - tail))

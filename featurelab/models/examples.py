@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -35,6 +36,11 @@ class Block(NamedTuple):
     inputs: np.ndarray
     labels: np.ndarray
     parts: np.ndarray
+    divisor: float = 1.0
+
+    def take(self, rows: np.ndarray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        """The scaled inputs and the labels of some rows."""
+        return np.divide(self.inputs[rows], self.divisor, dtype=dtype), self.labels[rows]
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -93,6 +99,12 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed(pending)
 
 
+@cache
+def _exempt_modules_from_collection() -> None:
+    """A Python worker collects garbage after every task, and walking its loaded modules is a third of a short pass."""
+    gc.freeze()
+
+
 class Examples:
     """Rows with a unique `key`, `features`, a `label` and a small `part` number, packed into NumPy blocks.
 
@@ -101,10 +113,11 @@ class Examples:
     Features are divided by `divisor` when they are used, which lets pixels be kept as single bytes.
     """
 
-    def __init__(self, rows: DataFrame, min_rows_per_task: int, divisor: float = 1.0):
+    def __init__(self, rows: DataFrame, n_features: int, min_rows_per_task: int, divisor: float = 1.0):
         self._context, self._divisor = rows.sparkSession.sparkContext, divisor
         ship_package(rows.sparkSession)
-        n_rows, n_values = rows.agg(F.count("*"), F.coalesce(F.sum(F.size("features")), F.lit(0))).first()
+        n_rows = rows.count()
+        n_values = n_rows * n_features
         busy_cores = min(n_rows // min_rows_per_task, self._context.defaultParallelism)
         self.n_partitions = max(busy_cores, n_values // VALUES_PER_PARTITION + 1)
         self.fits_one_block = n_values <= self.n_partitions * VALUES_PER_BLOCK
@@ -129,10 +142,10 @@ class Examples:
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             for batch in batches:
                 for packed in batch["block"]:
-                    inputs, labels, parts = pickle.loads(packed.as_buffer())
-                    yield Block(inputs if divisor == 1 else inputs / divisor, labels, parts)
+                    yield Block(*pickle.loads(packed.as_buffer()), divisor)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _exempt_modules_from_collection()
             slot = TaskContext.get().partitionId()
             sums = task(pickle.loads(shared.value), unpack(batches), slot)
             yield pa.record_batch({"slot": [slot], "sums": [pickle.dumps(sums)]})

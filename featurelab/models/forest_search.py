@@ -111,7 +111,10 @@ def cross_validate(
         counts.withColumnRenamed("fold", "own_fold")
         .withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(n_folds - 1))))
         .groupBy("fold", "cell")
-        .agg(*(F.sum(F.when(held_out, 0).otherwise(F.col(n))).alias(n) for n in ("n0", "n1")), F.max(held_out).alias("asked"))
+        .agg(
+            *(F.sum(F.when(held_out, 0).otherwise(F.col(n))).alias(n) for n in ("n0", "n1")),
+            F.max(held_out).alias("asked"),
+        )
     )
     accuracy = F.expr("sum(if(predicted = 1, n1, n0)) / sum(n0 + n1)")
     scored = _classify_cells(folds, binning, candidates).join(counts, ["fold", "cell"]).groupBy("candidate", "fold")

@@ -15,7 +15,7 @@ from featurelab.models.examples import Block, Sums
 from featurelab.models.learner import Learner
 from featurelab.models.network import Gradient, encode_targets, row_scores
 
-# Hidden activations of this many values stay in the processor's cache.
+# Layers of this many values stay in the processor's cache.
 VALUES_PER_CHUNK = 2**17
 
 
@@ -26,16 +26,15 @@ class Replica:
         self.learner, self.network = learner, learner.network
         self.random = np.random.default_rng([learner.recipe.seed, learner.epoch, slot])
         self.gradient = Gradient(learner.network, learner.recipe.dropout, self.random)
-        self.chunk_rows = VALUES_PER_CHUNK // max(self.network.sizes[1:]) + 1
+        self.chunk_rows = VALUES_PER_CHUNK // max(self.network.sizes) + 1
 
-    def _rows(self, block: Block, held_out: bool) -> tuple[np.ndarray, np.ndarray]:
-        chosen = (block.parts == self.learner.held_out) == held_out
-        return block.inputs[chosen].astype(self.network.parameters.dtype, copy=False), block.labels[chosen]
+    def _rows(self, block: Block, held_out: bool) -> np.ndarray:
+        return np.flatnonzero((block.parts == self.learner.held_out) == held_out)
 
     def _chunks(self, block: Block, held_out: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        inputs, labels = self._rows(block, held_out)
-        for start in range(0, len(labels), self.chunk_rows):
-            yield inputs[start : start + self.chunk_rows], labels[start : start + self.chunk_rows]
+        rows = self._rows(block, held_out)
+        for start in range(0, len(rows), self.chunk_rows):
+            yield block.take(rows[start : start + self.chunk_rows], self.network.parameters.dtype)
 
     def measure(self, block: Block) -> np.ndarray:
         """The scores of the block's held-out rows, without dropout."""
@@ -53,10 +52,9 @@ class Replica:
 
     def learn(self, block: Block) -> np.ndarray:
         """Take one step per shuffled mini-batch of the training rows; return the scores of each step."""
-        inputs, labels = self._rows(block, held_out=False)
-        order, size = self.random.permutation(len(labels)), self.learner.recipe.batch_size
-        inputs, labels = inputs[order], labels[order]
-        targets = encode_targets(self.network, labels)
+        order = self.random.permutation(self._rows(block, held_out=False))
+        inputs, labels = block.take(order, self.network.parameters.dtype)
+        targets, size = encode_targets(self.network, labels), self.learner.recipe.rows_per_step(len(labels))
         outputs, starts = np.empty_like(targets), np.arange(0, len(labels), size)
         for start in starts.tolist():
             batch = inputs[start : start + size]
@@ -91,12 +89,17 @@ def gradient_pass(learners: Sequence[Learner], blocks: Iterable[Block], slot: in
 
 @np.errstate(over="ignore", invalid="ignore")
 def learning_pass(
-    learners: Sequence[Learner], blocks: Iterable[Block], slot: int, epochs: int = 1, measure: bool = False
+    learners: Sequence[Learner],
+    blocks: Iterable[Block],
+    slot: int,
+    epochs: int = 1,
+    measure: bool = False,
+    keep_steps: bool = False,
 ) -> Sums:
     """Train each learner on this partition alone, for up to `epochs` epochs.
 
-    Returns its weighted state and the `train` scores by step and epoch. With `measure`, also the `held_out`
-    scores of the weights that it arrived with.
+    Returns its weighted state and the `train` scores by epoch. With `measure`, also the `held_out` scores of the
+    weights that it arrived with, and with `keep_steps` the scores `by_step` and epoch.
     """
     replicas = [Replica(learner, slot) for learner in learners]
     arrivals = [Replica(copy.deepcopy(learner), slot) for learner in learners] if measure else []
@@ -108,8 +111,8 @@ def learning_pass(
             scores += arrival.measure(block)
         for replica, count, taken in zip(replicas, counts, steps):
             taken.append(np.stack([replica.learn(block) for _ in range(count)], axis=1))
-    trained = [np.concatenate(taken) for taken in steps]
     return [
-        learner.weighted_state(int(train[:, 0, 0].sum())) | {"train": train, "held_out": scores}
-        for learner, train, scores in zip(learners, trained, held_out)
+        learner.weighted_state(int(by_step[:, 0, 0].sum()))
+        | {"train": by_step.sum(axis=0), "held_out": scores, "by_step": by_step if keep_steps else by_step[:0]}
+        for learner, by_step, scores in zip(learners, map(np.concatenate, steps), held_out)
     ]

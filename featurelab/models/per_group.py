@@ -50,7 +50,7 @@ def _block(shard: pa.Table) -> Block:
 
 def _close_epoch(learner: Learner, sums: dict[str, np.ndarray]) -> Learner:
     learner.adopt(sums)
-    learner.close_epoch(*sums["train"].sum(axis=(0, 1))[:2])
+    learner.close_epoch(*sums["train"][0, :2])
     return learner
 
 
@@ -102,7 +102,9 @@ def _fit_large_groups(rows: DataFrame, states: DataFrame, by: Sequence[str], max
     return states.select(*by, "state")
 
 
-def fit_per_group(rows: DataFrame, by: Sequence[str], start: Learner, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+def fit_per_group(
+    rows: DataFrame, by: Sequence[str], start: Learner, rows_per_shard: int = ROWS_PER_SHARD
+) -> DataFrame:
     """Train a copy of `start` on each group's `key`, `features` and `label`; return each group's `state`."""
     ship_package(rows.sparkSession)
     sharded, sizes = _shard(rows.select(*by, "key", "features", "label"), by, "key", rows_per_shard)
@@ -110,7 +112,9 @@ def fit_per_group(rows: DataFrame, by: Sequence[str], start: Learner, rows_per_s
     fitted = [_fit_small_groups(sharded.where("n_slots = 1"), by, state)]
     if max_slots > 1:
         states = checkpoint(sizes.where("n_slots > 1").select(*(F.col(n).alias(n) for n in sizes.columns)))
-        fitted.append(_fit_large_groups(sharded.where("n_slots > 1"), states.withColumn("state", F.lit(state)), by, max_slots))
+        fitted.append(
+            _fit_large_groups(sharded.where("n_slots > 1"), states.withColumn("state", F.lit(state)), by, max_slots)
+        )
     return checkpoint(reduce(DataFrame.unionByName, fitted))
 
 

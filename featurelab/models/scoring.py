@@ -31,7 +31,9 @@ def score(df: DataFrame, networks: Mapping[str, Network], divisor: float = 1.0)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            inputs, kept = np.divide(as_matrix(batch["features"]), divisor, dtype=np.float64), batch.drop_columns("features")
+            inputs, kept = np.divide(
+                as_matrix(batch["features"]), divisor, dtype=np.float64
+            ), batch.drop_columns("features")
             for name, network in shared.value.items():
                 named = kept.append_column("model", pa.repeat(name, batch.num_rows))
                 yield named.append_column("outputs", as_vectors(network.forward(inputs)))

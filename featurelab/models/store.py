@@ -49,7 +49,11 @@ def _empty_network(model: str, layers: Sequence[Row]) -> Network:
     for number, layer in enumerate(layers, 1):
         problems = {
             "is not the next layer": layer.layer != number,
-            "has units missing or repeated": (layer.first, layer.last + 1, layer.distinct) != (0, layer.units, layer.units),
+            "has units missing or repeated": (layer.first, layer.last + 1, layer.distinct) != (
+                0,
+                layer.units,
+                layer.units,
+            ),
             f"does not read the {sizes[-1]} values before it": layer.widths != [sizes[-1]],
             "has no single known activation": len(layer.activations) > 1 or layer.activations[0] not in ACTIVATIONS,
         }
@@ -129,7 +133,9 @@ class ModelStore:
 def save_run(table: Table, run: Run) -> None:
     """Store a run's weights, optimiser state and curves in one step and without loss of precision."""
     learner, network = run.learner, run.learner.network
-    progress = {f.name: getattr(learner, f.name) for f in fields(learner) if f.name not in ("network", "recipe", "moments")}
+    progress = {
+        f.name: getattr(learner, f.name) for f in fields(learner) if f.name not in ("network", "recipe", "moments")
+    }
     description = {
         "name": run.name,
         "sizes": network.sizes,
@@ -150,6 +156,8 @@ def load_run(table: Table) -> Run:
     saved = json.loads(stored.description)
     parameters, moments = (np.array(values, saved["precision"]) for values in (stored.parameters, stored.moments))
     network = Network(tuple(saved["sizes"]), tuple(saved["activations"]), parameters)
-    learner = Learner(network, Recipe(**saved["recipe"]), moments=moments.reshape(-1, len(parameters)), **saved["progress"])
+    learner = Learner(
+        network, Recipe(**saved["recipe"]), moments=moments.reshape(-1, len(parameters)), **saved["progress"]
+    )
     curves = ({int(epoch): Scores(*scores) for epoch, scores in saved[name].items()} for name in ("train", "held_out"))
     return Run(saved["name"], learner, *curves)

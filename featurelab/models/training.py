@@ -57,11 +57,15 @@ class Run:
     steps: dict[int, list[Scores]] = field(default_factory=dict)
 
 
-def as_examples(df: DataFrame, key: str, features: ColumnOrName, label: ColumnOrName, held_out: Column | bool = False) -> DataFrame:
+def as_examples(
+    df: DataFrame, key: str, features: ColumnOrName, label: ColumnOrName, held_out: Column | bool = False
+) -> DataFrame:
     """The columns that training reads. Held-out rows are measured but never affect the weights."""
     part = F.when(F.lit(held_out), HELD_OUT).otherwise(0)
     return df.select(
-        F.col(key).alias("key"), as_column(features).alias("features"), as_column(label).alias("label"), part.alias("part")
+        F.col(key).alias("key"), as_column(features).alias(
+            "features"
+        ), as_column(label).alias("label"), part.alias("part")
     )
 
 
@@ -72,7 +76,8 @@ def fit_full_batch(rows: DataFrame, runs: Sequence[Run], divisor: float = 1.0, p
     paused after some epoch can be passed in again, and goes on as if it had not stopped.
     """
     work_per_row = sum(len(run.learner.network.parameters) for run in runs)
-    with Examples(rows, max(MIN_ROWS_PER_TASK, MIN_WORK_PER_TASK // work_per_row), divisor) as examples:
+    min_rows = max(MIN_ROWS_PER_TASK, MIN_WORK_PER_TASK // work_per_row)
+    with Examples(rows, runs[0].learner.network.sizes[0], min_rows, divisor) as examples:
         pending = list(runs)
         while pending:
             results = examples.total(gradient_pass, [run.learner for run in pending])
@@ -106,21 +111,19 @@ def fit_mini_batch(
     block, a pass is one epoch.
     """
     batch_size = max(run.learner.recipe.batch_size for run in runs)
-    with Examples(rows, batch_size * min_steps, divisor) as examples:
+    with Examples(rows, runs[0].learner.network.sizes[0], batch_size * min_steps, divisor) as examples:
         epochs = epochs_per_pass if examples.fits_one_block and not measure_every_epoch else 1
-        task = partial(learning_pass, epochs=epochs, measure=measure_every_epoch)
+        task = partial(learning_pass, epochs=epochs, measure=measure_every_epoch, keep_steps=keep_steps)
         while pending := [run for run in runs if run.learner.status == TRAINING]:
             for run, sums in zip(pending, examples.total(task, [run.learner for run in pending])):
                 learner = run.learner
                 if measure_every_epoch and learner.epoch:
                     run.held_out[learner.epoch] = Scores.of(sums["held_out"])
                 learner.adopt(sums)
-                for steps in sums["train"].swapaxes(0, 1):
-                    total = steps.sum(axis=0)
+                for total, steps in zip(sums["train"], sums["by_step"].swapaxes(0, 1)):
                     learner.close_epoch(*total[:2])
                     run.train[learner.epoch] = Scores.of(total)
-                    if keep_steps:
-                        run.steps[learner.epoch] = [Scores.of(step) for step in steps]
+                    run.steps[learner.epoch] = [Scores.of(step) for step in steps]
         for run, sums in zip(runs, examples.total(measuring_pass, [run.learner for run in runs])):
             run.held_out[run.learner.epoch] = Scores.of(sums["held_out"])
 
@@ -128,7 +131,12 @@ def fit_mini_batch(
 def learning_curves(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
     """One row per run and epoch, with the size, loss and accuracy of the training and held-out rows."""
     rows = [
-        (run.name, epoch, *train, *run.held_out.get(epoch, Scores())) for run in runs for epoch, train in run.train.items()
+        (
+            run.name,
+            epoch,
+            *train,
+            *run.held_out.get(epoch, Scores()),
+        ) for run in runs for epoch, train in run.train.items()
     ]
     return local_table(
         spark,

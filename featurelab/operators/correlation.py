@@ -45,7 +45,9 @@ def correlate_with(df: DataFrame, columns: Sequence[str], target: str, by: Seque
     pairs = (
         _doubles(df, [*columns, target], by)
         .select(*by, target, F.posexplode(F.array(*columns)).alias("_feature", "_value"))
-        .select(*by, "_feature", F.when(complete, F.col("_value")).alias("x"), F.when(complete, F.col(target)).alias("y"))
+        .select(
+            *by, "_feature", F.when(complete, F.col("_value")).alias("x"), F.when(complete, F.col(target)).alias("y")
+        )
     )
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     r = _pearson(F.covar_pop("x", "y"), F.var_pop("x"), F.var_pop("y"), both_vary)
@@ -113,7 +115,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ship_package(df.sparkSession)
     n, pair = F.col("n"), Window.partitionBy("a", "b")
     gaps = {
-        f"gap_{side}": F.col(f"mean_{side}") - F.try_divide(F.sum(n * F.col(f"mean_{side}")).over(pair), F.sum(n).over(pair))
+        f"gap_{side}": F.col(f"mean_{side}") - F.try_divide(
+            F.sum(n * F.col(f"mean_{side}")).over(pair), F.sum(n).over(pair)
+        )
         for side in "ab"
     }
     r = _pearson(

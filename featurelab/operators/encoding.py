@@ -22,9 +22,9 @@ class OneHotEncoding:
 
     def as_arrays(self, df: DataFrame) -> DataFrame:
         """Add an array `<column>_hot` per column, with one entry per level."""
-        return df.withColumns(
-            {f"{name}_hot": one_hot(index_of(name, levels), len(levels)) for name, levels in self.levels.items()}
-        )
+        indexes = {f"{name}_hot": index_of(name, levels) for name, levels in self.levels.items()}
+        arrays = {f"{name}_hot": one_hot(f"{name}_hot", len(levels)) for name, levels in self.levels.items()}
+        return df.withColumns(indexes).withColumns(arrays)
 
     def as_columns(self, df: DataFrame) -> DataFrame:
         """Add a flag `<column>_<level>` per level."""

@@ -29,8 +29,8 @@ class Lookup:
     """A table with one row per key, ready to be attached to any number of larger tables.
 
     It is computed once and measured. If it is small it is broadcast, and the larger table is not shuffled.
-    Otherwise the join is shuffled, and each heavy key is split over as many tasks as its rows need.
-    Null keys match nothing.
+    Otherwise the join is shuffled: each heavy key is split over as many tasks as its rows need, and if only
+    a few keys are asked for, only those are shuffled. Null keys match nothing.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
@@ -50,9 +50,11 @@ class Lookup:
         if rows.isStreaming:
             left, right, salts = rows, self.table, F.lit(STREAM_SALTS)
         else:
-            needs = rows.groupBy(*self.on).agg(ceil_divide(F.count("*"), ROWS_PER_TASK).cast("int").alias("_salts"))
-            heavy = F.broadcast(checkpoint(needs.where("_salts > 1").orderBy(F.desc("_salts")).limit(HEAVIEST_KEYS)))
-            left, right = (self._with_salts(side, heavy) for side in (rows, self.table))
+            n_tasks = ceil_divide(F.count("*"), ROWS_PER_TASK).cast("int")
+            wanted = Lookup(rows.groupBy(*self.on).agg(n_tasks.alias("_salts")), self.on)
+            table = self.table.join(F.broadcast(wanted.table), self.on, "left_semi") if wanted.is_small else self.table
+            heaviest = wanted.table.where("_salts > 1").orderBy(F.desc("_salts"), *self.on).limit(HEAVIEST_KEYS)
+            left, right = (self._with_salts(side, F.broadcast(heaviest)) for side in (rows, table))
             salts = F.coalesce("_salts", F.lit(1))
         # The input partition separates even identical rows, and unlike a random salt it survives a retry.
         left = left.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))

@@ -18,8 +18,7 @@ def _low(name: str) -> Column:
 
 
 def _span(name: str) -> Column:
-    width = F.col(f"_max_{name}") - _low(name)
-    return F.when(width == 0, 1.0).otherwise(width)
+    return F.col(f"_span_{name}")
 
 
 @dataclass(frozen=True)
@@ -67,6 +66,8 @@ def fit_min_max(df: DataFrame, columns: Iterable[Selector], by: Sequence[str] =
     names = resolve_columns(df, columns)
     extents = []
     for name in names:
-        value = finite(F.col(name).cast("double"))
-        extents += [F.min(value).alias(f"_min_{name}"), F.max(value).alias(f"_max_{name}")]
-    return MinMaxScaling(names, Statistics(df.groupBy(*by).agg(*extents), by))
+        low, high = F.min(name), F.max(name)
+        span = F.when(low == high, 1.0).otherwise(high - low)
+        extents += [low.alias(f"_min_{name}"), high.alias(f"_max_{name}"), span.alias(f"_span_{name}")]
+    values = df.select(*by, *(finite(F.col(name).cast("double")).alias(name) for name in names))
+    return MinMaxScaling(names, Statistics(values.groupBy(*by).agg(*extents), by))

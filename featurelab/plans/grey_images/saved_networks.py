@@ -29,13 +29,17 @@ def saved_digit_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every digit picture, labelled or not, each saved network's class and probabilities."""
     pictures = read_pictures(spark, data_dir, "digits").select("image_id", "features")
     scored = score(pictures, _saved_networks(spark, data_dir), WHITE)
-    return scored.select("image_id", "model", argmax("outputs").alias("predicted"), softmax("outputs").alias("probabilities"))
+    return scored.select(
+        "image_id", "model", argmax("outputs").alias("predicted"), softmax("outputs").alias("probabilities")
+    )
 
 
 def saved_digit_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the saved networks on each split, with their loss, accuracy and error rate."""
     scored = score(read_pictures(spark, data_dir, "digits").where(has_label()), _saved_networks(spark, data_dir), WHITE)
-    scores = classification_scores(scored, "label", "outputs", by=["model", "split"]).withColumnRenamed("n_rows", "n_images")
+    scores = classification_scores(
+        scored, "label", "outputs", by=["model", "split"]
+    ).withColumnRenamed("n_rows", "n_images")
     return rank_report(scores, [-F.col("n_correct"), "model"], by=["split"])
 
 

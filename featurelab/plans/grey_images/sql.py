@@ -24,7 +24,8 @@ FROM (SELECT *, max(label) OVER (PARTITION BY dataset) + 1 AS width FROM checked
 CLOTHING_HOLDOUT = f"""
 WITH {_CHECKED}
 SELECT image_id,
-       if(row_number() OVER (ORDER BY image_id) <= least(5000, count(*) OVER () // 12), 'valid', 'train') AS role, label,
+       if(row_number() OVER (ORDER BY image_id) <= least(5000, count(*) OVER () // 12), 'valid', 'train') AS role,
+       label,
        ['T-shirt/top', 'Trouser', 'Pullover', 'Dress', 'Coat', 'Sandal', 'Shirt', 'Sneaker', 'Bag', 'Ankle Boot']
            [label + 1] AS class_name
 FROM checked WHERE dataset = 'clothing' AND split = 'train' AND status = 'ok'"""

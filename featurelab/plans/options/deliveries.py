@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from featurelab.functions.flags import all_of
 from featurelab.operators.columns import null_non_finite
 from featurelab.plans.options.features import read_history
-from featurelab.runtime import concurrently, scratch_folder
+from featurelab.runtime import checkpoint, concurrently, scratch_folder
 from featurelab.sources.inputs import read_input
 from featurelab.sources.tables import Table, publish
 from featurelab.sources.vendor_lines import (
@@ -96,7 +96,8 @@ def merge_deliveries(lines: DataFrame, output: str) -> DataFrame:
     """
     spark, parsed = lines.sparkSession, parse_lines(lines)
     table = Table(spark, f"{output}/current_quotes")
-    delivered = _winning_versions(accepted_quotes(parsed).withColumn("quote_id", F.lit(None).cast("bigint")), F.lit(False))
+    versions = accepted_quotes(parsed).withColumn("quote_id", F.lit(None).cast("bigint"))
+    delivered = checkpoint(_winning_versions(versions, F.lit(False)))
     touched = table.read().join(delivered, list(QUOTE_KEY), "left_semi")
     changes = _winning_versions(touched.unionByName(delivered), F.col("in_history"))
     concurrently(spark, [partial(table.upsert, changes, QUOTE_KEY), partial(_quarantine_lines, parsed, output)])
@@ -109,7 +110,9 @@ def option_history_upsert(spark: SparkSession, data_dir: str, output: str | None
     if not Table(spark, f"{output}/current_quotes").exists():
         store_history(read_history(spark, data_dir), output)
     action = F.when(F.col("file_id").isNull(), "kept").when(F.col("in_history"), "updated").otherwise("inserted")
-    return merge_deliveries(_read_lines(spark, data_dir), output).select("ticker", *QUOTE_FIELDS, action.alias("action"))
+    return merge_deliveries(_read_lines(spark, data_dir), output).select(
+        "ticker", *QUOTE_FIELDS, action.alias("action")
+    )
 
 
 JOBS = (option_csv_ingest, option_csv_file_audit, option_csv_type_inference, option_history_upsert)

@@ -32,7 +32,9 @@ MODEL_INPUTS = {
 }
 
 
-def read_history(spark: SparkSession, data_dir: str, vendor_csv: str | None = None, ticker: str | None = None) -> DataFrame:
+def read_history(
+    spark: SparkSession, data_dir: str, vendor_csv: str | None = None, ticker: str | None = None
+) -> DataFrame:
     """The history table, or one ticker's history from the vendor's CSV files."""
     if not vendor_csv:
         return read_input(spark, data_dir, "option_history")
@@ -65,7 +67,12 @@ def history_features(history: DataFrame, mode: str = AS_WRITTEN) -> DataFrame:
 
 
 def option_feature_export(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, vendor_csv: str | None = None, ticker: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    vendor_csv: str | None = None,
+    ticker: str | None = None,
 ) -> DataFrame:
     """Derive the value and binomial features of all short-dated quotes and export them as CSV."""
     features = history_features(read_history(spark, data_dir, vendor_csv, ticker))

@@ -60,7 +60,7 @@ def _with_probability(quotes: DataFrame) -> DataFrame:
     is_train = F.col("role") == "train"
     if quotes.where(is_train).isEmpty():
         return quotes.withColumn("probability", F.lit(0.5))
-    filled = approximate_medians(quotes.where(is_train), QUOTED_INPUTS).fill(quotes)
+    filled = approximate_medians(quotes.where(is_train), QUOTED_INPUTS, accuracy=100).fill(quotes)
     examples = filled.withColumn("features", array_to_vector(assemble(QUOTED_INPUTS)))
     regression = LogisticRegression(labelCol="itm_exp", family="binomial", regParam=1e-3, tol=1e-4)
     scored = regression.fit(examples.where(is_train)).transform(examples)
@@ -75,7 +75,9 @@ def itm_expiry_classifier(spark: SparkSession, data_dir: str, output: str | None
     output = output or scratch_folder(spark, "expiry-classifier")
     history = read_history(spark, data_dir)
     earlier = attach(short_dated(history).where(F.col("dte") > 0), _expired_contracts(history), CONTRACT, "inner")
-    quotes = checkpoint(stable_split(earlier, CONTRACT, SPLIT_SEED).select("quote_id", "itm_exp", "role", *QUOTED_INPUTS))
+    quotes = checkpoint(
+        stable_split(earlier, CONTRACT, SPLIT_SEED).select("quote_id", "itm_exp", "role", *QUOTED_INPUTS)
+    )
     scored = _with_probability(quotes).select(
         "quote_id", "itm_exp", "role", "probability", flag(F.col("probability") > 0.5).alias("predicted")
     )

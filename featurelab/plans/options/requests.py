@@ -25,7 +25,7 @@ from featurelab.operators.pricing import (
     with_put_values,
 )
 from featurelab.plans.options.features import MODEL_INPUTS
-from featurelab.plans.options.market import CHAIN, LISTING, QUOTED, SNAPSHOT, chain_listings, usable_ticks
+from featurelab.plans.options.market import CHAIN, LISTING, QUOTED, SNAPSHOT, chain_listings, live_prices, usable_ticks
 from featurelab.sources.inputs import read_input
 
 # What the columns of a valued request are called in the quote history.
@@ -50,7 +50,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         finite("strike").alias("strike"),
         F.col("requested_at").cast("date").alias("as_of"),
     )
-    return parsed.withColumns({"days_left": F.datediff("expiry", "as_of"), "years_left": years_between("as_of", "expiry")})
+    return parsed.withColumns(
+        {"days_left": F.datediff("expiry", "as_of"), "years_left": years_between("as_of", "expiry")}
+    )
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +73,31 @@ class Market:
         """The market in a data folder. The chains are cleaned once, however many lookups follow."""
         chains, ticks = (read_input(spark, data_dir, name) for name in ("put_chains", "spot_prices"))
         listings = Lookup(chain_listings(chains), LISTING)
-        return cls(chains.select(*SNAPSHOT), listings, usable_ticks(ticks).withColumnRenamed("price", "spot"))
+        return cls(chains.select(*SNAPSHOT), listings, usable_ticks(ticks))
+
+    def during(self, requests: DataFrame) -> Market:
+        """The market as far as it matters to some requests: their time span, and the last state before it.
+
+        For a short span this reduces nearly all ticks to one row per ticker before anything is shuffled.
+        """
+        span = requests.agg(F.min("requested_at").cast("string"), F.max("requested_at").cast("string")).first()
+        start, end = (F.lit(moment).cast(requests.schema["requested_at"].dataType) for moment in span)
+        fetched_at, priced_at = F.col("fetched_at"), F.col("priced_at")
+        earlier_chains = self.snapshots.where(fetched_at < start).groupBy(*CHAIN).agg(
+            F.max(fetched_at).alias("fetched_at")
+        )
+        snapshots = self.snapshots.where(fetched_at.between(start, end)).unionByName(earlier_chains)
+        ticks = self.ticks.where(priced_at.between(start, end)).unionByName(
+            live_prices(self.ticks.where(priced_at < start))
+        )
+        return Market(snapshots, self.listings, ticks)
 
     def look_up(self, requests: DataFrame) -> DataFrame:
         """Add each parsed request's `status` and, if that is 'ok', its snapshot's time, its quote and the `spot`."""
         snapshots = latest_known(requests, self.snapshots, CHAIN, "requested_at", "fetched_at")
-        spots = latest_known(requests, self.ticks, ["ticker"], "requested_at", "priced_at")
+        spots = latest_known(
+            requests, self.ticks.withColumnRenamed("price", "spot"), ["ticker"], "requested_at", "priced_at"
+        )
         found = (
             requests.join(snapshots, [*CHAIN, "requested_at"], "left")
             .transform(self.listings.attach)

@@ -120,7 +120,8 @@ SELECT ticker, expire_date, min(quote_id) AS first_quote_id,
        (row_number() OVER (PARTITION BY ticker ORDER BY min(quote_id)))::INT AS position
 FROM option_history WHERE expire_date IS NOT NULL GROUP BY ticker, expire_date"""
 
-_TICKS = "SELECT ticker, priced_at, max(price) AS price FROM spot_prices WHERE isfinite(price) AND price > 0 GROUP BY 1, 2"
+_TICKS = """
+SELECT ticker, priced_at, max(price) AS price FROM spot_prices WHERE isfinite(price) AND price > 0 GROUP BY 1, 2"""
 
 LIVE_PRICES = f"SELECT * FROM ({_TICKS}) QUALIFY priced_at = max(priced_at) OVER (PARTITION BY ticker)"
 
@@ -156,8 +157,8 @@ FROM priced WHERE fair_price - p_last IS NOT NULL GROUP BY ticker, mode"""
 
 _LINES = f"""
 cut AS (
-    SELECT *, list_transform(string_split(regexp_replace(regexp_replace(line, '^' || chr(65279), ''), chr(13) || '$', ''), ','),
-                             lambda field: trim(field, ' ')) AS f
+    SELECT *, regexp_replace(regexp_replace(line, '^' || chr(65279), ''), chr(13) || '$', '') AS bare,
+           list_transform(string_split(bare, ','), lambda field: trim(field, ' ')) AS f
     FROM option_csv_lines
 ),
 lines AS (
@@ -172,7 +173,8 @@ lines AS (
     FROM cut
 )"""
 
-CSV_INGEST = f"WITH {_LINES} SELECT file_id, line_no, ticker, quote_unixtime, {_PUT} FROM lines WHERE outcome = 'accepted'"
+CSV_INGEST = f"""
+WITH {_LINES} SELECT file_id, line_no, ticker, quote_unixtime, {_PUT} FROM lines WHERE outcome = 'accepted'"""
 
 CSV_FILE_AUDIT = f"""
 WITH {_LINES}
@@ -211,7 +213,8 @@ versions AS (
 SELECT ticker, quote_unixtime, {_PUT},
        CASE WHEN NOT is_line THEN 'kept' WHEN bool_and(is_line) OVER quote THEN 'inserted' ELSE 'updated' END AS action
 FROM versions WINDOW quote AS (PARTITION BY ticker, quote_unixtime, expire_date, strike)
-QUALIFY row_number() OVER (quote ORDER BY is_line DESC, delivered_at DESC, file_id DESC, line_no DESC, quote_id DESC) = 1"""
+QUALIFY row_number()
+    OVER (quote ORDER BY is_line DESC, delivered_at DESC, file_id DESC, line_no DESC, quote_id DESC) = 1"""
 
 _LISTINGS = f"""
 SELECT ticker, expiry, fetched_at, strike, {", ".join(f"{_finite(n)} AS {n}" for n in ("last_price", "bid", "ask"))},
@@ -235,10 +238,11 @@ EXPIRY_CALENDAR = f"""
 WITH {_REQUESTS}
 SELECT request_id, as_of, expiry, month(expiry) || '/' || day(expiry) || '/' || year(expiry) AS expiry_text,
        days_left, days_left / 365 AS years_left,
-       (sign(days_left) * len(list_filter(range(abs(days_left)), lambda n: isodow(as_of + (sign(days_left) * n)::INT) < 6)))
-           ::INT AS business_days
+       (sign(days_left) * len(list_filter(range(abs(days_left)),
+           lambda n: isodow(as_of + (sign(days_left) * n)::INT) < 6)))::INT AS business_days
 FROM requests"""
 
+_ANSWER = ("fetched_at", "spot", "bid", "ask", "last_price", "volume", "iv")
 _FOUND = f"""{_REQUESTS},
 known AS (
     SELECT *,
@@ -257,7 +261,7 @@ matched AS (
 ),
 found AS (
     SELECT request_id, ticker, expiry, status,
-           {", ".join(f"if(status = 'ok', {n}, NULL) AS {n}" for n in "fetched_at spot bid ask last_price volume iv".split())},
+           {", ".join(f"if(status = 'ok', {n}, NULL) AS {n}" for n in _ANSWER)},
            strike, days_left
     FROM matched
 )"""
@@ -276,5 +280,6 @@ SELECT request_id, mode, s AS underlying_last, days_left::DOUBLE AS dte, strike,
        delta AS p_delta, rho AS p_rho, iv AS p_iv, volume AS p_volume, (k - s) / s AS strike_distance_pct,
        if(mode = 'standard', greatest(k - s, 0), abs(s - k)) AS p_int_value,
        if(mode = 'standard', NULL, abs(last_price - p_int_value)) AS p_ext_value,
-       greatest(k - 1.25 * s, 0) AS put_up, greatest(k - 0.8 * s, 0) AS put_dn, (0.6 * put_up + 0.4 * put_dn) / 1.015 AS p_0
+       greatest(k - 1.25 * s, 0) AS put_up, greatest(k - 0.8 * s, 0) AS put_dn,
+       (0.6 * put_up + 0.4 * put_dn) / 1.015 AS p_0
 FROM priced WHERE status = 'ok'"""

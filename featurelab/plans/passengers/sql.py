@@ -99,14 +99,16 @@ FROM filled"""
 CABIN_PARSING = f"""
 WITH {_TIDY}
 SELECT passenger_id, deck,
-       list_transform(tokens, lambda t: if(regexp_full_match(t, '[0-9]{{1,18}}'), try_cast(t AS BIGINT), NULL)) AS numbers,
+       list_transform(tokens, lambda t: if(regexp_full_match(t, '[0-9]{{1,18}}'), try_cast(t AS BIGINT), NULL))
+           AS numbers,
        coalesce(numbers[1], 0) AS first_number, coalesce(list_avg(numbers), 0) AS mean_number,
        (first_number % 2)::INT AS cabin_ps
 FROM tidy"""
 
 _ENCODED = ("embarked", "sex", "deck", "pclass")
 _LEVELS = ", ".join(
-    f"(SELECT coalesce(list(DISTINCT {n} ORDER BY {n}), []) FROM tidy WHERE split = 'train' AND {n} NOT NULL) AS all_{n}"
+    f"(SELECT coalesce(list(DISTINCT {n} ORDER BY {n}), []) FROM tidy "
+    f"WHERE split = 'train' AND {n} IS NOT NULL) AS all_{n}"
     for n in _ENCODED
 )
 
@@ -122,7 +124,9 @@ SELECT passenger_id, mode, {", ".join(f"coalesce({n}, mid_{n}) AS {n}" for n in
        {" + ".join(f"if(fitted.{n} IS NULL AND mid_{n} IS NOT NULL, 1, 0)" for n in _NUMBERS)} AS n_filled
 FROM fitted"""
 
-_EXTENTS = ", ".join(f"min({n}) AS low_{n}, if(max({n}) = min({n}), 1, max({n}) - min({n})) AS span_{n}" for n in _NUMBERS)
+_EXTENTS = ", ".join(
+    f"min({n}) AS low_{n}, if(max({n}) = min({n}), 1, max({n}) - min({n})) AS span_{n}" for n in _NUMBERS
+)
 
 MIN_MAX_SCALING = f"""
 WITH {_fitted_in_both_modes(_EXTENTS)}

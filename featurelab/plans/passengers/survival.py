@@ -81,18 +81,22 @@ def passenger_forest_evaluation(spark: SparkSession, data_dir: str, *, trees: in
     return _scores_by_role(_fit_forest(labelled, trees).predict(labelled))
 
 
-def passenger_forest_search(spark: SparkSession, data_dir: str, output: str | None = None, *, candidates: int = 100) -> DataFrame:
+def passenger_forest_search(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, candidates: int = 100
+) -> DataFrame:
     """Rank random forest settings by three-fold cross-validation, then refit the best and score it on every cut."""
     labelled = checkpoint(with_roles(engineer_features(read_passengers(spark, data_dir))).drop("position"))
     train, binning = _training_rows(labelled)
     tried = [ForestSettings(**values) for values in sample_settings(SEARCH_SPACE, candidates, SEARCH_SEED)]
-    accuracies = cross_validate(assign_folds(train, "passenger_id", FOLD_SEED, FOLDS), "survived", binning, tried, FOLDS)
+    accuracies = cross_validate(
+        assign_folds(train, "passenger_id", FOLD_SEED, FOLDS), "survived", binning, tried, FOLDS
+    )
     trials = rank_trials([("scored", folds) for folds in accuracies], lowest_first=False)
     ranking = local_table(
         spark,
         [(number, *astuple(settings), *trial) for number, (settings, trial) in enumerate(zip(tried, trials), 1)],
-        "candidate int, n_trees int, max_features string, max_depth int, min_split int, min_leaf int, bootstrap boolean, "
-        "status string, fold_accuracy array<double>, mean_accuracy double, rank int",
+        "candidate int, n_trees int, max_features string, max_depth int, min_split int, min_leaf int, "
+        "bootstrap boolean, status string, fold_accuracy array<double>, mean_accuracy double, rank int",
     )
     best = next(settings for settings, trial in zip(tried, trials) if trial.rank == 1)
     refitted = fit_and_predict(labelled, F.when(F.col("role") == "train", F.col("survived")), binning, best)

@@ -63,7 +63,9 @@ def input_file_manifest(spark: SparkSession, data_dir: str, *, tree: str | None
     return describe_files(read_files(spark, data_dir, tree))
 
 
-def labelled_image_scan(spark: SparkSession, data_dir: str, output: str | None = None, *, tree: str | None = None) -> DataFrame:
+def labelled_image_scan(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, tree: str | None = None
+) -> DataFrame:
     """Label pictures by their folder, store them with a class dictionary, and quarantine the other files."""
     output = output or scratch_folder(spark, "image-scan")
     files = read_files(spark, data_dir, tree)
@@ -78,7 +80,9 @@ def labelled_image_scan(spark: SparkSession, data_dir: str, output: str | None =
     return catalogue.select("path", "status", "split", "class_name", "class_index", "height", "width")
 
 
-def image_resizing(spark: SparkSession, data_dir: str, output: str | None = None, *, tree: str | None = None) -> DataFrame:
+def image_resizing(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, tree: str | None = None
+) -> DataFrame:
     """Store every picture at 224 by 224 pixels, and return each result's checksum and channel means."""
     resized = resize_pictures(usable_pictures(read_files(spark, data_dir, tree)))
     resized = resized.withColumnsRenamed({"height": "source_height", "width": "source_width"})
@@ -98,7 +102,9 @@ def store_embeddings(pictures: DataFrame, backbone: PictureModel, output: str) -
     return publish(output, embeddings=vectors)["embeddings"]
 
 
-def image_embeddings(spark: SparkSession, data_dir: str, output: str | None = None, *, tree: str | None = None) -> DataFrame:
+def image_embeddings(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, tree: str | None = None
+) -> DataFrame:
     """Store one average-pooled feature vector per picture, from the saved backbone."""
     backbone = PatchBackbone(load_networks(read_input(spark, data_dir, "model_weights"), [BACKBONE])[BACKBONE])
     pictures = usable_pictures(read_files(spark, data_dir, tree))
@@ -110,7 +116,9 @@ def external_backbone_embeddings(
 ) -> DataFrame:
     """Store one average-pooled feature vector per picture, from a convolutional model in an ONNX file."""
     pictures = usable_pictures(read_files(spark, data_dir, tree))
-    return store_embeddings(pictures, OnnxBackbone.load(spark, onnx_model), output or scratch_folder(spark, "embeddings"))
+    return store_embeddings(
+        pictures, OnnxBackbone.load(spark, onnx_model), output or scratch_folder(spark, "embeddings")
+    )
 
 
 JOBS = (

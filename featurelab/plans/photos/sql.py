@@ -2,8 +2,8 @@
 
 FILE_MANIFEST = """
 SELECT path, regexp_extract(path, '(?s)^(.*)/', 1) AS folder, string_split(path, '/')[-1] AS file_name,
-       translate(regexp_extract(file_name, '[.]([^.]*)$', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-           AS extension,
+       translate(regexp_extract(file_name, '[.]([^.]*)$', 1),
+                 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS extension,
        (len(string_split(path, '/')) - 1)::INT AS depth, octet_length(content) AS n_bytes, modified_at
 FROM image_files"""
 

@@ -55,7 +55,9 @@ def name_images(sampled: DataFrame, extension: str = IMAGE_EXTENSION) -> DataFra
     image_class, number = F.col("image_class"), whole_divide("frame_no", F.col("frame_spacing"))
     folder = F.concat(image_class, F.lit("_images_"), F.col("video_id").cast("string"))
     name = F.concat(folder, F.lit("/"), image_class, F.lit("_"), number.cast("string"), F.lit(extension))
-    return sampled.select("video_id", "frame_no", number.alias("image_no"), "image_class", name.alias("name"), "content")
+    return sampled.select(
+        "video_id", "frame_no", number.alias("image_no"), "image_class", name.alias("name"), "content"
+    )
 
 
 def _kept_frames(videos: DataFrame, frames: DataFrame) -> DataFrame:

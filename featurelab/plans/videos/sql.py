@@ -10,7 +10,9 @@ WHERE content IS NOT NULL AND frame_no >= 0 AND frame_no % frame_spacing = 0"""
 
 FRAME_DATASET = f"""
 SELECT * FROM ({SAMPLED_FRAMES}) kept
-WHERE NOT EXISTS (FROM video_frames f WHERE f.video_id = kept.video_id AND f.content IS NULL AND f.frame_no <= kept.frame_no)"""
+WHERE NOT EXISTS (
+    FROM video_frames f WHERE f.video_id = kept.video_id AND f.content IS NULL AND f.frame_no <= kept.frame_no
+)"""
 
 STORED_PER_VIDEO = f"""
 SELECT video_id, count(name) AS n_images, coalesce(sum(octet_length(content)), 0)::BIGINT AS n_bytes,

@@ -116,10 +116,10 @@ class Table:
             for number, part in enumerate(manifest["upserts"])
         )
         changes = current = reduce(DataFrame.unionByName, numbered)
+        newest = changes.groupBy(*keys).agg(F.max("_upsert").alias("_upsert"))
         if len(manifest["upserts"]) > 1:
-            newest = changes.groupBy(*keys).agg(F.max("_upsert").alias("_upsert"))
             current = changes.join(newest, [*keys, "_upsert"], "left_semi")
-        return base.join(changes, keys, "left_anti").unionByName(current.drop("_upsert")).select(*base.columns)
+        return base.join(newest, keys, "left_anti").unionByName(current.drop("_upsert")).select(*base.columns)
 
     def _scan(self, manifest: dict, parts: list[str]) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"])

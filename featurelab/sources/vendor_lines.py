@@ -17,6 +17,7 @@ from featurelab.operators.columns import evaluate_once
 from featurelab.sources.schemas import VENDOR_QUOTE
 
 FIELDS = list(VENDOR_QUOTE)
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 HEADER_MARK = "[QUOTE_UNIXTIME]"
 KEY_FIELDS = ("quote_unixtime", "expire_date", "strike")
 # The fields that describe the put, in file order; the call, the sizes and most Greeks are not used.
@@ -50,7 +51,10 @@ def _field(name: str) -> Column:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return evaluate_once(lines, {"fields": F.split(F.regexp_replace("line", r"\A\x{FEFF}|\r\z", ""), ",")})
+    line = F.col("line")
+    marked = line.startswith(BYTE_ORDER_MARK) | line.endswith("\r")
+    bare = F.when(marked, F.regexp_replace(line, rf"\A{BYTE_ORDER_MARK}|\r\z", "")).otherwise(line)
+    return evaluate_once(lines, {"fields": F.split(bare, ",")})
 
 
 def _layout_checks() -> dict[str, Column]:

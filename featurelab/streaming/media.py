@@ -26,7 +26,9 @@ def stream_frame_sampling(spark: SparkSession, data_dir: str, output: str | None
     return append_stream(images, output, "images", organise_by=["image_class"])
 
 
-def stream_image_scoring(spark: SparkSession, data_dir: str, output: str | None = None, *, model: str = "b") -> DataFrame:
+def stream_image_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, model: str = "b"
+) -> DataFrame:
     """Classify picture files with a saved model as they arrive; a bad file gets a status instead of a class."""
     output = output or scratch_folder(spark, "stream-scoring")
     classifier = load_classifiers(read_input(spark, data_dir, "model_weights"), [model])[model]

@@ -33,7 +33,9 @@ def stream_option_features(spark: SparkSession, data_dir: str, output: str | Non
 def stream_live_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each ticker's live share price up to date; a late tick never replaces a newer one."""
     output = output or scratch_folder(spark, "stream-prices")
-    return upsert_stream(live_prices(read_feed(spark, data_dir, "spot_prices", output)), output, "live_prices", ["ticker"])
+    return upsert_stream(
+        live_prices(read_feed(spark, data_dir, "spot_prices", output)), output, "live_prices", ["ticker"]
+    )
 
 
 def stream_contract_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -59,7 +61,9 @@ def _newest_snapshots(batch: DataFrame, table: Table) -> DataFrame:
 def stream_current_put_chains(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep only the newest put chain of each ticker and expiry as scraped snapshots arrive."""
     output = output or scratch_folder(spark, "stream-chains")
-    rows = upsert_stream(read_feed(spark, data_dir, "put_chains", output), output, "current_chains", CHAIN, _newest_snapshots)
+    rows = upsert_stream(
+        read_feed(spark, data_dir, "put_chains", output), output, "current_chains", CHAIN, _newest_snapshots
+    )
     return clean_chains(rows).select(*CHAIN, "strike", "fetched_at", *QUOTED)
 
 
@@ -75,10 +79,13 @@ def stream_request_valuation(
     market = replace(market, snapshots=checkpoint(market.snapshots.distinct()))
 
     def answers(batch: DataFrame, table: Table) -> DataFrame:
-        valued = value_requests(market.look_up(parse_requests(batch.distinct())), STANDARD, rate)
+        requests = checkpoint(parse_requests(batch.distinct()))
+        valued = value_requests(market.during(requests).look_up(requests), STANDARD, rate)
         return valued.select("request_id", "status", "fair_price", *GREEKS)
 
-    return upsert_stream(read_feed(spark, data_dir, "price_requests", output), output, "answers", ["request_id"], answers)
+    return upsert_stream(
+        read_feed(spark, data_dir, "price_requests", output), output, "answers", ["request_id"], answers
+    )
 
 
 JOBS = (

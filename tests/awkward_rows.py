@@ -213,7 +213,8 @@ PHOTOS = {
     "test/other/d.bmp": _photo(4, 9),
 }
 _WHOLE = bitmap(_photo(4, 5))
-_FILES = {path: bitmap(picture, top_first=n % 3 == 0, gap=n % 2 * 6) for n, (path, picture) in enumerate(PHOTOS.items())} | {
+_FILES = {
+    **{path: bitmap(PHOTOS[path], top_first=n % 3 == 0, gap=n % 2 * 6) for n, path in enumerate(PHOTOS)},
     "loose": _WHOLE,
     "train/e.bmp": _WHOLE,
     "Train/cracked/e.bmp": _WHOLE,
@@ -265,7 +266,9 @@ def network_rows(model, sizes, hidden="relu", last="linear", scale=1.0):
     return [
         (model, layer, unit, hidden if layer < len(sizes) - 1 else last, _random.normal() / 4, weights.tolist())
         for layer in range(1, len(sizes))
-        for unit, weights in enumerate(_random.normal(0, scale / sizes[layer - 1] ** 0.5, (sizes[layer], sizes[layer - 1])))
+        for unit, weights in enumerate(
+            _random.normal(0, scale / sizes[layer - 1] ** 0.5, (sizes[layer], sizes[layer - 1]))
+        )
     ][::-1]
 
 

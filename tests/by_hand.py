@@ -16,7 +16,9 @@ _ACTIVATIONS = {
 
 def saved_layers(folder, model):
     """Each layer's activation, and its weights with the bias as the last column."""
-    units = sorted((r for r in input_rows(folder, "model_weights") if r["model"] == model), key=lambda r: (r["layer"], r["unit"]))
+    units = sorted(
+        (r for r in input_rows(folder, "model_weights") if r["model"] == model), key=lambda r: (r["layer"], r["unit"])
+    )
     layers = [list(rows) for _, rows in groupby(units, key=lambda row: row["layer"])]
     return [(rows[0]["activation"], np.array([[*row["weights"], row["bias"]] for row in rows])) for rows in layers]
 
@@ -70,7 +72,9 @@ def descend(layers, x, y, rate, epochs, adam=False):
 
 def resized(picture):
     height, width, _ = picture.shape
-    return np.array([[picture[(2 * r + 1) * height // 448, (2 * c + 1) * width // 448] for c in range(224)] for r in range(224)])
+    return np.array(
+        [[picture[(2 * r + 1) * height // 448, (2 * c + 1) * width // 448] for c in range(224)] for r in range(224)]
+    )
 
 
 def centred(picture):

@@ -12,7 +12,11 @@ from tests.helpers import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     with build_session("featurelab tests", "local[*]", settings) as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session

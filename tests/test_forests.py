@@ -13,7 +13,9 @@ def _plain_tree(x, y, point, max_depth, min_split, min_leaf):
     def impurity(side):
         return sum(len(part) * part.var() for part in (y[side], y[~side]))
 
-    cuts = [(f, v) for f in range(x.shape[1]) for v in set(x[:, f]) if min_leaf <= (x[:, f] <= v).sum() <= len(y) - min_leaf]
+    cuts = [
+        (f, v) for f in range(x.shape[1]) for v in set(x[:, f]) if min_leaf <= (x[:, f] <= v).sum() <= len(y) - min_leaf
+    ]
     if max_depth == 0 or len(y) < min_split or y.var() == 0 or not cuts:
         return y.mean()
     feature, value = min(cuts, key=lambda cut: impurity(x[:, cut[0]] <= cut[1]))
@@ -32,7 +34,9 @@ def test_prunings_of_a_full_tree_equal_trees_grown_with_those_limits(monkeypatch
     prunings = [(None, 2), (2, 2), (None, 500), (3, 700)]
 
     levels = Grower([3, 1, 1], min_leaf, bootstrap=False, seed=[0]).grow(np.arange(32), counts, n_trees=2)
-    expected = [[_plain_tree(x, y, (c % 8, c // 8 % 2, c // 16), *pruning, min_leaf) for c in range(32)] for pruning in prunings]
+    expected = [
+        [_plain_tree(x, y, (c % 8, c // 8 % 2, c // 16), *pruning, min_leaf) for c in range(32)] for pruning in prunings
+    ]
     np.testing.assert_allclose(margins(levels, np.arange(32), prunings), 2 * (2 * np.array(expected) - 1), atol=1e-12)
 
 
@@ -44,7 +48,9 @@ def test_bootstrap_copes_with_empty_samples():
 
 
 def _exclusive_or(spark):
-    rows = spark.range(600).selectExpr("id % 2 AS flag", "double(id div 2 % 10) AS number", "int(id div 20 % 3) AS fold")
+    rows = spark.range(600).selectExpr(
+        "id % 2 AS flag", "double(id div 2 % 10) AS number", "int(id div 20 % 3) AS fold"
+    )
     return rows.selectExpr("*", "int((flag = 1) != (number > 2)) AS label")
 
 
@@ -58,7 +64,9 @@ def test_cross_validation_tells_settings_apart(spark):
 
 def test_a_saved_forest_predicts_like_the_fitted_one(spark, tmp_path):
     rows = _exclusive_or(spark)
-    Forest.fit(rows, "label", Binning.fit(rows, ["flag"], ["number"]), n_trees=5, max_depth=3).save(spark, str(tmp_path))
+    Forest.fit(
+        rows, "label", Binning.fit(rows, ["flag"], ["number"]), n_trees=5, max_depth=3
+    ).save(spark, str(tmp_path))
     predicted = Forest.load(spark, str(tmp_path)).predict(rows).collect()
     assert len(predicted) == 600
     assert all(row.predicted == row.label for row in predicted)

@@ -9,7 +9,18 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from featurelab.operators import columns, correlation, encoding, imputation, joins, metrics, ordering, plane, scaling, splits
+from featurelab.operators import (
+    columns,
+    correlation,
+    encoding,
+    imputation,
+    joins,
+    metrics,
+    ordering,
+    plane,
+    scaling,
+    splits,
+)
 from featurelab.runtime import local_table
 from tests.helpers import physical_plan
 
@@ -103,13 +114,19 @@ def test_exact_split_holds_out_the_first_fifth_of_the_shuffle(spark):
 
 def test_exact_split_is_exact_in_every_group(spark):
     sizes = {0: 1, 1: 5, 2: 6, 3: 700}
-    rows = local_table(spark, [(group, 1000 * group + n) for group, size in sizes.items() for n in range(size)], "g int, id int")
+    rows = local_table(
+        spark, [(group, 1000 * group + n) for group, size in sizes.items() for n in range(size)], "g int, id int"
+    )
     held_out = splits.exact_split(rows, "id", seed=5, by=["g"]).where("role = 'validation'")
     assert Counter(row.g for row in held_out.collect()) == {0: 1, 1: 1, 2: 2, 3: 140}
 
 
 def test_three_way_split_and_folds_have_exact_sizes(spark):
-    assert Counter(r.role for r in splits.three_way_split(spark.range(891), "id", 1).collect()) == {"train": 712, "dev": 89, "test": 90}
+    assert Counter(r.role for r in splits.three_way_split(spark.range(891), "id", 1).collect()) == {
+        "train": 712,
+        "dev": 89,
+        "test": 90,
+    }
     assert Counter(r.fold for r in splits.assign_folds(spark.range(100), "id", 1, 3).collect()) == {0: 34, 1: 33, 2: 33}
 
 
@@ -121,7 +138,10 @@ def test_leading_holdout_takes_the_lowest_keys(spark, n_rows, expected):
 
 def test_exact_medians_across_slices(spark):
     draw = random.Random(2)
-    groups = {n: [float(draw.randrange(spread)) for _ in range(n)] for n, spread in [(1, 9), (2, 99), (50, 2), (301, 10**6), (400, 10**6)]}
+    groups = {
+        n: [float(draw.randrange(spread)) for _ in range(n)]
+        for n, spread in [(1, 9), (2, 99), (50, 2), (301, 10**6), (400, 10**6)]
+    }
     rows = [(n, x) for n, values in groups.items() for x in (*values, None, math.nan, math.inf)]
     medians = imputation.exact_medians(local_table(spark, rows, "g int, x double"), ["x"], by=["g"])
     filled = medians.fill(local_table(spark, [(n, None) for n in (*groups, 0)], "g int, x double"))
@@ -147,10 +167,14 @@ def test_one_hot_columns_keep_every_level(spark):
 def test_correlations_are_pairwise_complete_and_stable(spark):
     draw = np.random.default_rng(3)
     a, b = draw.normal(size=(2, 300))
-    frame = pd.DataFrame({"a": a, "b": np.where(b > 1, np.nan, a + b), "constant": 0.1, "beside_b": np.where(b > 1, a, 0.7)})
+    frame = pd.DataFrame(
+        {"a": a, "b": np.where(b > 1, np.nan, a + b), "constant": 0.1, "beside_b": np.where(b > 1, a, 0.7)}
+    )
     frame["far"] = np.sort(draw.integers(0, 50, 300)).astype(float)
     df = spark.createDataFrame(frame.assign(far=frame.far + 1e9)).repartitionByRange(4, "far")
-    matrix = correlation.correlation_matrix(df, df.columns).toPandas().pivot(index="feature_a", columns="feature_b", values="r")
+    matrix = correlation.correlation_matrix(df, df.columns).toPandas().pivot(
+        index="feature_a", columns="feature_b", values="r"
+    )
     with_b = correlation.correlate_with(df, df.columns, "b").toPandas().set_index("feature").r
     np.testing.assert_allclose(matrix.loc[df.columns, df.columns], frame.corr(), atol=1e-9)
     np.testing.assert_allclose(with_b[df.columns], frame.corr()["b"], atol=1e-8)
@@ -159,7 +183,9 @@ def test_correlations_are_pairwise_complete_and_stable(spark):
 
 def test_regression_errors_of_a_worked_example(spark):
     df = local_table(spark, [(1.0, 1.0), (2.0, 2.0), (3.0, 5.0), (None, 9.0)], "actual double, predicted double")
-    assert metrics.regression_errors(df, "actual", "predicted").first()[:] == pytest.approx((3, 2 / 3, 4 / 3, (4 / 3) ** 0.5, -1))
+    assert metrics.regression_errors(df, "actual", "predicted").first()[:] == pytest.approx(
+        (3, 2 / 3, 4 / 3, (4 / 3) ** 0.5, -1)
+    )
 
 
 def test_binary_scores_of_a_worked_example(spark):

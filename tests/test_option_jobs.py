@@ -130,7 +130,9 @@ def test_sketches_are_close_to_the_exact_profile(spark, sample):
 
 @pytest.mark.parametrize("job", [features.option_train_validation_split, features.option_stable_split])
 def test_split_is_even_across_tickers_dates_and_ids(spark, sample, job):
-    query = f"SELECT quote_id, ticker, quote_date, ntile(10) OVER (ORDER BY quote_id) AS tenth FROM ({sql.FINITE_HISTORY}) WHERE dte < 60"
+    query = f"""
+        SELECT quote_id, ticker, quote_date, ntile(10) OVER (ORDER BY quote_id) AS tenth
+        FROM ({sql.FINITE_HISTORY}) WHERE dte < 60"""
     quotes = run_sql(sample, query).to_pandas().merge(job(spark, sample).toPandas(), how="outer", validate="1:1")
     assert quotes[["role", "ticker"]].notna().all(axis=None)
     for column in ("ticker", "quote_date", "tenth"):

@@ -38,7 +38,9 @@ def test_resizing_takes_the_nearest_pixel(spark, awkward, tmp_path):
 
 def test_centring_reorders_channels_and_subtracts_means(spark, awkward):
     for row, picture in _by_path(catalogue.image_channel_centring(spark, awkward)):
-        np.testing.assert_allclose(np.reshape(row.centred, (row.height, row.width, 3)), by_hand.centred(picture), atol=1e-4)
+        np.testing.assert_allclose(
+            np.reshape(row.centred, (row.height, row.width, 3)), by_hand.centred(picture), atol=1e-4
+        )
 
 
 def test_embeddings_pool_the_patches(spark, awkward):
@@ -67,7 +69,9 @@ def test_saved_models_are_evaluated_on_the_two_classes(spark, awkward):
 
 
 def test_a_head_that_does_not_fit_its_backbone_is_refused(spark, sample):
-    swapped = read_input(spark, sample, "model_weights").replace({"head_b": "head_c", "head_c": "head_b"}, subset="model")
+    swapped = read_input(spark, sample, "model_weights").replace(
+        {"head_b": "head_c", "head_c": "head_b"}, subset="model"
+    )
     with pytest.raises(ValueError, match="head reads 8 values"):
         classifiers.load_classifiers(swapped, ["b"])
 
@@ -87,7 +91,10 @@ def test_a_real_folder_tree_is_read_with_relative_paths(spark, tmp_path):
 
 def test_transfer_model_learns_and_can_be_evaluated_again(spark, sample, tmp_path):
     predicted = classifiers.image_transfer_classifier(spark, sample, str(tmp_path)).collect()
-    rival = {row.path: row.predicted_class for row in classifiers.saved_image_predictions(spark, sample).where("model = 'b'").collect()}
+    rival = {
+        row.path: row.predicted_class
+        for row in classifiers.saved_image_predictions(spark, sample).where("model = 'b'").collect()
+    }
     assert {row.path: row.rival_class for row in predicted} == rival
     assert all((row.p_cracked >= 0.5) == (row.predicted_class == "cracked") for row in predicted)
     assert np.mean([row.class_name == row.predicted_class for row in predicted]) >= 0.7
