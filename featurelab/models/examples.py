@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -63,17 +64,26 @@ def _add(left: Sums, right: Sums) -> Sums:
     return [{name: _add_arrays(ours[name], theirs[name]) for name in ours} for ours, theirs in zip(left, right)]
 
 
-def add_pickled(partials: Iterable[bytes]) -> Sums:
-    """The total of some pickled partial sums."""
-    return reduce(_add, map(pickle.loads, partials))
+def pickled(*values: object) -> pa.Array:
+    """Objects as a binary column, for states and sums that travel between the tasks of one job."""
+    return pa.array([pickle.dumps(value, pickle.HIGHEST_PROTOCOL) for value in values], pa.binary())
+
+
+def unpickled(column: Iterable[pa.BinaryScalar]) -> Iterator:
+    """The objects of such a column."""
+    return (pickle.loads(value.as_buffer()) for value in column)
+
+
+def _add_in_order(partials: pa.Table, order: str) -> Sums:
+    """A fixed order of addition keeps the rounding, and so the result, repeatable."""
+    return reduce(_add, unpickled([partials["sums"][row] for row in np.argsort(partials[order])]))
 
 
 def add_slots(partials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One level of a tree sum: add the pickled `sums` of every FAN_IN neighbouring values of `slot`."""
 
     def add(group: pa.Table) -> pa.Table:
-        total = add_pickled(partial.as_py() for partial in group.sort_by("place")["sums"])
-        return group.select([*by, "slot"]).slice(0, 1).append_column("sums", [[pickle.dumps(total)]])
+        return group.select([*by, "slot"]).slice(0, 1).append_column("sums", pickled(_add_in_order(group, "place")))
 
     regrouped = partials.select(*by, whole_divide("slot", FAN_IN).alias("slot"), "sums", F.col("slot").alias("place"))
     return regrouped.groupBy(*by, "slot").applyInArrow(add, regrouped.drop("place").schema)
@@ -86,7 +96,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if inputs.dtype.kind == "i" and 0 <= inputs.min() and inputs.max() <= 255:
             inputs = inputs.astype(np.uint8)
         block = (inputs, rows["label"].to_numpy(), rows["part"].to_numpy())
-        return pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
+        return pa.record_batch({"block": pickled(block)})
 
     pending, n_values = [], 0
     for batch in batches:
@@ -137,26 +147,23 @@ class Examples:
 
     def total(self, task: Callable[[T, Iterator[Block], int], Sums], state: T) -> Sums:
         """Run `task(own copy of state, blocks, partition number)` on every partition and add up the results."""
-        shared, divisor = self._context.broadcast(pickle.dumps(state)), self._divisor
+        shared, divisor = self._context.broadcast(pickle.dumps(state, pickle.HIGHEST_PROTOCOL)), self._divisor
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             for batch in batches:
-                for packed in batch["block"]:
-                    yield Block(*pickle.loads(packed.as_buffer()), divisor)
+                yield from (Block(*arrays, divisor) for arrays in unpickled(batch["block"]))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _exempt_modules_from_collection()
             slot = TaskContext.get().partitionId()
             sums = task(pickle.loads(shared.value), unpack(batches), slot)
-            yield pa.record_batch({"slot": [slot], "sums": [pickle.dumps(sums)]})
+            yield pa.record_batch({"slot": [slot], "sums": pickled(sums)})
 
         partials, n_slots = self._blocks.mapInArrow(run, "slot bigint, sums binary"), self.n_partitions
         while n_slots > FAN_IN:
             partials, n_slots = add_slots(partials), -(-n_slots // FAN_IN)
         try:
-            results = sorted(partials.collect())
+            results = partials.toArrow()
         finally:
             shared.destroy()
-        if not results:
-            return task(pickle.loads(pickle.dumps(state)), iter(()), 0)
-        return add_pickled(result.sums for result in results)
+        return _add_in_order(results, "slot") if results.num_rows else task(copy.deepcopy(state), iter(()), 0)

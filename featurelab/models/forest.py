@@ -22,6 +22,22 @@ from featurelab.sources.tables import Table
 GROVE_SIZE = 500
 
 
+class _Grove(RandomForestClassificationModel):
+    """PySpark wraps every tree of a new model in a Python object unless `trees` is a plain property.
+
+    For shallow trees that takes longer than growing them.
+    """
+
+    @property
+    def trees(self):
+        return super().trees
+
+
+class _GroveClassifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> _Grove:
+        return _Grove(java_model)
+
+
 @dataclass(frozen=True)
 class Forest:
     """A fitted forest. One that had no rows to learn from has no groves and predicts 0."""
@@ -38,7 +54,7 @@ class Forest:
             cells.select(array_to_vector(binning.features()).alias("features"), by_label).where("weight > 0")
         )
         learner = partial(
-            RandomForestClassifier,
+            _GroveClassifier,
             maxDepth=max_depth,
             featureSubsetStrategy="sqrt",
             minInstancesPerNode=1,

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from featurelab.functions.draws import random_bits
 from featurelab.functions.numbers import ceil_divide
-from featurelab.models.examples import FAN_IN, Block, add_slots, as_matrix
+from featurelab.models.examples import FAN_IN, Block, add_slots, as_matrix, pickled, unpickled
 from featurelab.models.learner import TRAINING, Learner
 from featurelab.models.passes import learning_pass
 from featurelab.models.scoring import as_vectors
@@ -59,7 +59,7 @@ def _fit_small_groups(rows: DataFrame, by: Sequence[str], start: bytes) -> DataF
         learner, blocks = pickle.loads(start), [_block(group)]
         while learner.status == TRAINING:
             _close_epoch(learner, learning_pass([learner], blocks, 0)[0])
-        return group.select(by).slice(0, 1).append_column("state", [[pickle.dumps(learner)]])
+        return group.select(by).slice(0, 1).append_column("state", pickled(learner))
 
     # Training costs far more than the rows' size suggests, so adaptive execution must not merge these tasks.
     spread = rows.repartition(shuffle_partitions(rows.sparkSession), *by)
@@ -72,17 +72,16 @@ def _fit_large_groups(rows: DataFrame, states: DataFrame, by: Sequence[str], max
     def learn(shard: pa.Table, state: pa.Table) -> pa.Table:
         sums = []
         if shard.num_rows and state.num_rows:
-            learner = pickle.loads(state["state"][0].as_py())
-            sums = [pickle.dumps(learning_pass([learner], [_block(shard)], state["slot"][0].as_py()))]
-        return state.select(shard_key).slice(0, len(sums)).append_column("sums", pa.array(sums, pa.binary()))
+            sums.append(learning_pass(list(unpickled(state["state"])), [_block(shard)], state["slot"][0].as_py()))
+        return state.select(shard_key).slice(0, len(sums)).append_column("sums", pickled(*sums))
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch["state"].to_pylist(), batch["sums"].to_pylist())
-            learners = [_close_epoch(pickle.loads(state), pickle.loads(sums)[0]) for state, sums in pairs]
+            pairs = zip(unpickled(batch["state"]), unpickled(batch["sums"]))
+            learners = [_close_epoch(learner, sums) for learner, (sums,) in pairs]
             yield (
                 batch.select([*by, "n_slots"])
-                .append_column("state", pa.array([pickle.dumps(learner) for learner in learners]))
+                .append_column("state", pickled(*learners))
                 .append_column("training", pa.array([learner.status == TRAINING for learner in learners]))
             )
 
@@ -128,7 +127,7 @@ def score_per_group(
     def score(shard: pa.Table, model: pa.Table) -> pa.Table:
         outputs = np.zeros((0, 1))
         if shard.num_rows and model.num_rows:
-            outputs = pickle.loads(model["state"][0].as_py()).network.forward(as_matrix(shard["features"]))
+            outputs = next(unpickled(model["state"])).network.forward(as_matrix(shard["features"]))
         return shard.select(kept).slice(0, len(outputs)).append_column("outputs", as_vectors(outputs))
 
     sharded, sizes = _shard(rows, by, key, rows_per_shard)

@@ -37,14 +37,14 @@ def _read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quarantine_lines(parsed: DataFrame, output: str) -> None:
-    Table(parsed.sparkSession, f"{output}/rejected_lines").append_new(rejected_lines(parsed), LINE_KEY)
+    Table(parsed.sparkSession, f"{output}/rejected_lines").upsert(rejected_lines(parsed), LINE_KEY)
 
 
 def option_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load delivered lines into a typed quote table and quarantine the bad ones. Loading them again adds nothing."""
     output = output or scratch_folder(spark, "option-ingest")
     parsed, quotes = parse_lines(_read_lines(spark, data_dir)), Table(spark, f"{output}/quotes")
-    load = partial(quotes.append_new, accepted_quotes(parsed).drop("delivered_at"), LINE_KEY)
+    load = partial(quotes.upsert, accepted_quotes(parsed).drop("delivered_at"), LINE_KEY)
     concurrently(spark, [load, partial(_quarantine_lines, parsed, output)])
     return quotes.read()
 

@@ -97,18 +97,16 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], thread
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per application."""
-    context = spark.sparkContext
+    context, package = spark.sparkContext, Path(__file__).parent
     with _shipping:
-        if context.applicationId in _shipped_to:
+        # A package that was imported from an archive has been shipped by `spark-submit --py-files`.
+        if context.applicationId in _shipped_to or not package.is_dir():
             return
-        package = Path(__file__).parent
         archive = io.BytesIO()
         with zipfile.ZipFile(archive, "w") as zipped:
             for module in sorted(package.rglob("*.py")):
                 zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        # A package that was imported from an archive has been shipped by `spark-submit --py-files`.
-        if package.is_dir():
-            location = f"{scratch_folder(spark, 'package')}.zip"
-            storage.write_new(spark, location, archive.getvalue())
-            context.addPyFile(location)
+        location = f"{scratch_folder(spark, 'package')}.zip"
+        storage.write_new(spark, location, archive.getvalue())
+        context.addPyFile(storage.qualified(spark, location))
         _shipped_to.add(context.applicationId)

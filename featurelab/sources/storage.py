@@ -20,6 +20,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, path = _resolve(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether an existing location is a folder."""
     system, path = _resolve(spark, location)

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +24,9 @@ from featurelab.runtime import concurrently
 from featurelab.sources import storage
 from featurelab.sources.csv_files import LINE_END, read_csv, write_csv
 
-# Upserts that may pile up before they are folded into the table.
+# How many upserts may pile up, and the share of the table's size at which they are folded into it.
 MAX_PENDING_UPSERTS = 8
+REWRITE_SHARE = 0.25
 
 
 def with_folders(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -86,11 +89,6 @@ class Table:
         """Append a staged folder to the table."""
         self._commit(self._describe(schema, [*self.parts(), part]))
 
-    def append_new(self, df: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose keys are not stored yet, so that loading them again adds nothing."""
-        new = df.join(self.read(), list(keys), "left_anti").select(*df.columns) if self.exists() else df
-        self.add(self.stage(new), df.schema)
-
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace all rows of the non-null keys in `changes` and add new keys, writing only the changes."""
         manifest = self._manifest()
@@ -99,27 +97,37 @@ class Table:
         else:
             manifest = self._describe(changes.schema, [self.stage(changes)])
         manifest["keys"] = list(keys)
-        if len(manifest["upserts"]) > MAX_PENDING_UPSERTS:
-            manifest |= {"parts": [self.stage(self._rows(manifest))], "upserts": []}
-        self._commit(manifest)
+        self._commit(self._compacted(manifest) if len(manifest["upserts"]) > MAX_PENDING_UPSERTS else manifest)
+
+    def _compacted(self, manifest: dict) -> dict:
+        """Merge the upserts into one. The whole table is rewritten only once they are a fair share of it."""
+        base, upserts = (
+            sum(storage.size_in_bytes(self.spark, f"{self.location}/{part}") for part in manifest[kind])
+            for kind in ("parts", "upserts")
+        )
+        if upserts < base * REWRITE_SHARE:
+            return manifest | {"upserts": [self.stage(self._upserted_rows(manifest))]}
+        return manifest | {"parts": [self.stage(self._rows(manifest))], "upserts": []}
 
     def _describe(self, schema: StructType, parts: list[str]) -> dict:
         return {"format": self.file_format, "schema": schema.jsonValue(), "parts": parts, "upserts": []}
 
+    def _upserted_rows(self, manifest: dict) -> DataFrame:
+        """For each key, its rows in the last upsert that has it."""
+        keys, upserts = manifest["keys"], [self._scan(manifest, [part]) for part in manifest["upserts"]]
+        if len(upserts) == 1:
+            return upserts[0]
+        changes = reduce(DataFrame.union, (rows.withColumn("_upsert", F.lit(n)) for n, rows in enumerate(upserts)))
+        newest = changes.groupBy(*keys).agg(F.max("_upsert").alias("_upsert"))
+        return changes.join(newest, [*keys, "_upsert"], "left_semi").select(*upserts[0].columns)
+
     def _rows(self, manifest: dict) -> DataFrame:
         base = self._scan(manifest, manifest["parts"])
         if not manifest["upserts"]:
             return base
-        keys = manifest["keys"]
-        numbered = (
-            self._scan(manifest, [part]).withColumn("_upsert", F.lit(number))
-            for number, part in enumerate(manifest["upserts"])
-        )
-        changes = current = reduce(DataFrame.unionByName, numbered)
-        newest = changes.groupBy(*keys).agg(F.max("_upsert").alias("_upsert"))
-        if len(manifest["upserts"]) > 1:
-            current = changes.join(newest, [*keys, "_upsert"], "left_semi")
-        return base.join(newest, keys, "left_anti").unionByName(current.drop("_upsert")).select(*base.columns)
+        changed_keys = self._scan(manifest, manifest["upserts"]).select(*manifest["keys"]).distinct()
+        unchanged = base.join(changed_keys, manifest["keys"], "left_anti").select(*base.columns)
+        return unchanged.unionByName(self._upserted_rows(manifest))
 
     def _scan(self, manifest: dict, parts: list[str]) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"])
@@ -129,8 +137,13 @@ class Table:
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def _version(self) -> int:
-        names = storage.list_names(self.spark, f"{self.location}/_manifests")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """The last manifest, or 0. They are numbered without gaps, so a search saves listing them all."""
+
+        def is_free(version: int) -> bool:
+            return not storage.exists(self.spark, self._manifest_location(version))
+
+        beyond = next(2**power for power in count() if is_free(2**power))
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
 
     def _manifest_location(self, version: int) -> str:
         return f"{self.location}/_manifests/{version:010d}.json"

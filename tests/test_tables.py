@@ -36,7 +36,9 @@ def test_an_empty_organised_table_keeps_its_columns(spark, tmp_path):
     assert (empty.dtypes, empty.count()) == ([("key", "int"), ("value", "string")], 0)
 
 
-def test_upserts_replace_whole_keys_and_are_folded_in(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("rewrite_share", "parts_left"), [(0.25, 1), (100, 2)])
+def test_upserts_replace_whole_keys_and_are_compacted(spark, tmp_path, monkeypatch, rewrite_share, parts_left):
+    monkeypatch.setattr(tables, "REWRITE_SHARE", rewrite_share)
     monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
     table = Table(spark, tmp_path)
     for changes in ([(1, "a"), (1, "b"), (2, "c")], [(1, "d"), (3, "e")], [(3, "f"), (3, "g")]):
@@ -44,7 +46,7 @@ def test_upserts_replace_whole_keys_and_are_folded_in(spark, tmp_path, monkeypat
     assert sorted(table.read().collect()) == [(1, "d"), (2, "c"), (3, "f"), (3, "g")]
     table.upsert(_rows(spark, (2, "h")), ["key"])
     assert sorted(table.read().collect()) == [(1, "d"), (2, "h"), (3, "f"), (3, "g")]
-    assert len(table.parts()) == 1
+    assert len(table.parts()) == parts_left
 
 
 def test_a_small_file_is_never_overwritten(spark, tmp_path):
