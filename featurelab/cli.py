@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from featurelab.plans.grey_images import classifiers as grey_classifiers
 from featurelab.plans.grey_images import preparation as grey_preparation
 from featurelab.plans.grey_images import saved_networks
-from featurelab.plans.options import deliveries, market, outcomes, premiums, requests, valuation
+from featurelab.plans.options import deliveries, market, outcomes, premium_search, premiums, requests, valuation
 from featurelab.plans.options import exploration as option_exploration
 from featurelab.plans.options import features as option_features
 from featurelab.plans.passengers import exploration as passenger_exploration
@@ -34,10 +34,31 @@ from featurelab.streaming import options as option_streams
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
-    *(passenger_exploration, passenger_preparation, passenger_features, survival),
-    *(deliveries, option_exploration, option_features, valuation, outcomes, market, requests, premiums),
-    *(grey_preparation, grey_classifiers, saved_networks, labelling, experiments),
-    *(catalogue, photo_classifiers, frames, resumable, inventory, option_streams, media_streams),
+    passenger_exploration,
+    passenger_preparation,
+    passenger_features,
+    survival,
+    deliveries,
+    option_exploration,
+    option_features,
+    valuation,
+    outcomes,
+    market,
+    requests,
+    premiums,
+    premium_search,
+    grey_preparation,
+    grey_classifiers,
+    saved_networks,
+    labelling,
+    experiments,
+    catalogue,
+    photo_classifiers,
+    frames,
+    resumable,
+    inventory,
+    option_streams,
+    media_streams,
 )
 _OPTION_TYPES = {"int": {"type": int}, "float": {"type": float}, "Sequence[str]": {"nargs": "+"}}
 
@@ -47,6 +68,14 @@ def find_jobs() -> dict[str, Job]:
     return {job.__name__: job for module in _JOB_MODULES for job in module.JOBS}
 
 
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag, parsing = "--" + parameter.name.replace("_", "-"), _OPTION_TYPES.get(parameter.annotation, {})
+    if parameter.default is parameter.empty:
+        command.add_argument(flag, required=True, **parsing)
+    else:
+        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job."""
     parser = argparse.ArgumentParser(prog="featurelab", description="Run a feature, option or training job on Spark.")
@@ -58,13 +87,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="the folder for the job's tables")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                required = parameter.default is parameter.empty
-                default = {"required": True} if required else {
-                    "default": parameter.default,
-                    "help": "default: %(default)s",
-                }
-                flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, **default, **_OPTION_TYPES.get(parameter.annotation, {}))
+                _add_option(command, parameter)
     return parser
 
 

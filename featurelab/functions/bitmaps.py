@@ -37,6 +37,5 @@ def bitmap_size(content: ColumnOrName) -> Column:
         start >= HEADER_BYTES,
         F.try_multiply(row_bytes, height).between(1, F.length(content) - start),
     )
-    return F.when(
-        all_of(checks), F.struct(height.try_cast("int").alias("height"), width.try_cast("int").alias("width"))
-    )
+    size = F.struct(height.try_cast("int").alias("height"), width.try_cast("int").alias("width"))
+    return F.when(all_of(checks), size)

@@ -5,8 +5,8 @@ from __future__ import annotations
 import copy
 import gc
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache, reduce
+from collections.abc import Callable, Iterator
+from functools import cache
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -14,9 +14,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructType
 
+from featurelab.arrow_columns import as_matrix, pickled, unpickled
 from featurelab.functions.draws import random_bits
-from featurelab.functions.numbers import whole_divide
+from featurelab.models.sums import FAN_IN, Sums, add_up, merge_slots
 from featurelab.runtime import checkpoint, ship_package
 
 T = TypeVar("T")
@@ -24,11 +26,8 @@ T = TypeVar("T")
 # A task holds one block in memory at a time, and its partition stays far below an executor's memory.
 VALUES_PER_BLOCK = 2**23
 VALUES_PER_PARTITION = 2**27
-# No task, and no collect, receives more than this many partial results.
-FAN_IN = 16
 
-# Named arrays per model that can be added across tasks.
-Sums = list[dict[str, np.ndarray]]
+_PARTIALS_SCHEMA = StructType().add("slot", LongType()).add("sums", BinaryType())
 
 
 class Block(NamedTuple):
@@ -44,51 +43,6 @@ class Block(NamedTuple):
         return np.divide(self.inputs[rows], self.divisor, dtype=dtype), self.labels[rows]
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty Arrow column of equally long arrays as a matrix with one row each."""
-    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    values, widths = vectors.flatten(), np.diff(vectors.offsets.to_numpy())
-    if vectors.null_count or values.null_count or (widths != widths[0]).any():
-        raise ValueError("Feature vectors must be complete and equally long")
-    return values.to_numpy().reshape(len(vectors), widths[0])
-
-
-def _add_arrays(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Tasks can take different numbers of steps, so the shorter array counts as padded with zeros."""
-    longer, shorter = (left, right) if len(left) >= len(right) else (right, left)
-    longer[: len(shorter)] += shorter
-    return longer
-
-
-def _add(left: Sums, right: Sums) -> Sums:
-    return [{name: _add_arrays(ours[name], theirs[name]) for name in ours} for ours, theirs in zip(left, right)]
-
-
-def pickled(*values: object) -> pa.Array:
-    """Objects as a binary column, for states and sums that travel between the tasks of one job."""
-    return pa.array([pickle.dumps(value, pickle.HIGHEST_PROTOCOL) for value in values], pa.binary())
-
-
-def unpickled(column: Iterable[pa.BinaryScalar]) -> Iterator:
-    """The objects of such a column."""
-    return (pickle.loads(value.as_buffer()) for value in column)
-
-
-def _add_in_order(partials: pa.Table, order: str) -> Sums:
-    """A fixed order of addition keeps the rounding, and so the result, repeatable."""
-    return reduce(_add, unpickled([partials["sums"][row] for row in np.argsort(partials[order])]))
-
-
-def add_slots(partials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One level of a tree sum: add the pickled `sums` of every FAN_IN neighbouring values of `slot`."""
-
-    def add(group: pa.Table) -> pa.Table:
-        return group.select([*by, "slot"]).slice(0, 1).append_column("sums", pickled(_add_in_order(group, "place")))
-
-    regrouped = partials.select(*by, whole_divide("slot", FAN_IN).alias("slot"), "sums", F.col("slot").alias("place"))
-    return regrouped.groupBy(*by, "slot").applyInArrow(add, regrouped.drop("place").schema)
-
-
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def packed(pending: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(pending)
@@ -159,11 +113,9 @@ class Examples:
             sums = task(pickle.loads(shared.value), unpack(batches), slot)
             yield pa.record_batch({"slot": [slot], "sums": pickled(sums)})
 
-        partials, n_slots = self._blocks.mapInArrow(run, "slot bigint, sums binary"), self.n_partitions
-        while n_slots > FAN_IN:
-            partials, n_slots = add_slots(partials), -(-n_slots // FAN_IN)
+        partials = merge_slots(self._blocks.mapInArrow(run, _PARTIALS_SCHEMA), self.n_partitions, down_to=FAN_IN)
         try:
             results = partials.toArrow()
         finally:
             shared.destroy()
-        return _add_in_order(results, "slot") if results.num_rows else task(copy.deepcopy(state), iter(()), 0)
+        return add_up(results) if results.num_rows else task(copy.deepcopy(state), iter(()), 0)

@@ -48,10 +48,12 @@ class Forest:
     @classmethod
     def fit(cls, df: DataFrame, label: str, binning: Binning, n_trees: int, max_depth: int) -> Forest:
         """Grow trees that each see all rows, try the root of the feature count per node and allow leaves of one."""
-        cells = binning.count(df, F.col(label)).sortWithinPartitions("cell")
         by_label = F.posexplode(F.array("n0", "n1")).alias("label", "weight")
         rows = checkpoint(
-            cells.select(array_to_vector(binning.features()).alias("features"), by_label).where("weight > 0")
+            binning.count(df, F.col(label))
+            .sortWithinPartitions("cell")
+            .select(array_to_vector(binning.features()).alias("features"), by_label)
+            .where("weight > 0")
         )
         learner = partial(
             _GroveClassifier,
@@ -71,20 +73,16 @@ class Forest:
         if not self.groves:
             return df.withColumn("predicted", F.lit(0))
         rows = df.select("*", self.binning.cell())
-        cells = checkpoint(
-            rows.select("cell").distinct().withColumn("features", array_to_vector(self.binning.features()))
-        )
+        features = array_to_vector(self.binning.features())
+        cells = checkpoint(rows.select("cell").distinct().withColumn("features", features))
 
         def margins(grove: RandomForestClassificationModel) -> DataFrame:
             margin = grove.getNumTrees - 2 * vector_to_array("rawPrediction")[0]
             return checkpoint(grove.transform(cells).select("cell", margin.alias("margin")))
 
-        votes = reduce(
-            DataFrame.union, concurrently(df.sparkSession, (partial(margins, grove) for grove in self.groves))
-        )
-        return attach(
-            rows, votes.groupBy("cell").agg(flag(F.sum("margin") > 0).alias("predicted")), ["cell"]
-        ).drop("cell")
+        votes = concurrently(df.sparkSession, (partial(margins, grove) for grove in self.groves))
+        classes = reduce(DataFrame.union, votes).groupBy("cell").agg(flag(F.sum("margin") > 0).alias("predicted"))
+        return attach(rows, classes, ["cell"]).drop("cell")
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Save the groves in MLlib's format, and then the table that names them and makes the save count."""

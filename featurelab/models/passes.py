@@ -11,9 +11,10 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
-from featurelab.models.examples import Block, Sums
+from featurelab.models.examples import Block
 from featurelab.models.learner import Learner
 from featurelab.models.network import Gradient, encode_targets, row_scores
+from featurelab.models.sums import Sums
 
 # Layers of this many values stay in the processor's cache.
 VALUES_PER_CHUNK = 2**17

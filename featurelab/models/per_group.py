@@ -9,20 +9,19 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from featurelab.arrow_columns import as_matrix, as_vectors, pickled, schema_with, unpickled
 from featurelab.functions.draws import random_bits
 from featurelab.functions.numbers import ceil_divide
-from featurelab.models.examples import FAN_IN, Block, add_slots, as_matrix, pickled, unpickled
+from featurelab.models.examples import Block
 from featurelab.models.learner import TRAINING, Learner
 from featurelab.models.passes import learning_pass
-from featurelab.models.scoring import as_vectors
+from featurelab.models.sums import merge_slots
 from featurelab.operators.joins import Lookup
 from featurelab.runtime import checkpoint, ship_package, shuffle_partitions
 
@@ -39,10 +38,6 @@ def _to_every_shard(groups: DataFrame) -> DataFrame:
     return groups.withColumn("slot", F.explode(F.sequence(F.lit(0), F.col("n_slots") - 1)))
 
 
-def _schema(df: DataFrame, kept: Sequence[str], added: str) -> StructType:
-    return StructType(df.select(*kept).schema.fields + StructType.fromDDL(added).fields)
-
-
 def _block(shard: pa.Table) -> Block:
     shard = shard.sort_by("key")
     return Block(as_matrix(shard["features"]), shard["label"].to_numpy(), np.zeros(shard.num_rows, np.int8))
@@ -63,7 +58,7 @@ def _fit_small_groups(rows: DataFrame, by: Sequence[str], start: bytes) -> DataF
 
     # Training costs far more than the rows' size suggests, so adaptive execution must not merge these tasks.
     spread = rows.repartition(shuffle_partitions(rows.sparkSession), *by)
-    return spread.groupBy(*by).applyInArrow(fit, _schema(rows, by, "state binary"))
+    return spread.groupBy(*by).applyInArrow(fit, schema_with(rows.select(*by), "state binary"))
 
 
 def _fit_large_groups(rows: DataFrame, states: DataFrame, by: Sequence[str], max_slots: int) -> DataFrame:
@@ -85,15 +80,14 @@ def _fit_large_groups(rows: DataFrame, states: DataFrame, by: Sequence[str], max
                 .append_column("training", pa.array([learner.status == TRAINING for learner in learners]))
             )
 
-    state_schema = _schema(states, [*by, "n_slots"], "state binary, training boolean")
+    state_schema = schema_with(states, "training boolean")
     shards = rows.repartition(shuffle_partitions(rows.sparkSession), *shard_key).persist()
     states = states.withColumn("training", F.lit(True))
     try:
         while not (active := states.where("training")).isEmpty():
             paired = shards.groupBy(*shard_key).cogroup(_to_every_shard(active).groupBy(*shard_key))
-            sums, n_slots = paired.applyInArrow(learn, _schema(rows, shard_key, "sums binary")), max_slots
-            while n_slots > 1:
-                sums, n_slots = add_slots(sums, by), -(-n_slots // FAN_IN)
+            partials = paired.applyInArrow(learn, schema_with(rows.select(*shard_key), "sums binary"))
+            sums = merge_slots(partials, max_slots, down_to=1, by=by)
             advanced = active.join(sums, list(by)).mapInArrow(close, state_schema)
             states = checkpoint(advanced.unionByName(states.where("NOT training")).repartition(*by))
     finally:
@@ -108,13 +102,13 @@ def fit_per_group(
     ship_package(rows.sparkSession)
     sharded, sizes = _shard(rows.select(*by, "key", "features", "label"), by, "key", rows_per_shard)
     state, max_slots = pickle.dumps(start), sizes.agg(F.max("n_slots")).first()[0] or 1
-    fitted = [_fit_small_groups(sharded.where("n_slots = 1"), by, state)]
+    models = _fit_small_groups(sharded.where("n_slots = 1"), by, state)
     if max_slots > 1:
-        states = checkpoint(sizes.where("n_slots > 1").select(*(F.col(n).alias(n) for n in sizes.columns)))
-        fitted.append(
-            _fit_large_groups(sharded.where("n_slots > 1"), states.withColumn("state", F.lit(state)), by, max_slots)
-        )
-    return checkpoint(reduce(DataFrame.unionByName, fitted))
+        # The aliases tell these keys from the rows' own, which Spark requires of the two sides of a cogroup.
+        groups = checkpoint(sizes.where("n_slots > 1").select(*(F.col(name).alias(name) for name in sizes.columns)))
+        states = groups.withColumn("state", F.lit(state))
+        models = models.unionByName(_fit_large_groups(sharded.where("n_slots > 1"), states, by, max_slots))
+    return checkpoint(models)
 
 
 def score_per_group(
@@ -133,4 +127,4 @@ def score_per_group(
     sharded, sizes = _shard(rows, by, key, rows_per_shard)
     replicas = _to_every_shard(models.join(sizes, list(by)))
     paired = sharded.groupBy(*by, "slot").cogroup(replicas.groupBy(*by, "slot"))
-    return paired.applyInArrow(score, _schema(rows, kept, "outputs array<double>"))
+    return paired.applyInArrow(score, schema_with(rows.select(*kept), "outputs array<double>"))

@@ -7,19 +7,12 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from featurelab.models.examples import as_matrix
+from featurelab.arrow_columns import as_matrix, as_vectors, schema_with
 from featurelab.models.network import Network
 from featurelab.runtime import ship_package
 
 
-def as_vectors(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as an Arrow column of arrays of doubles."""
-    n_rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.astype(np.float64).ravel())
-
-
 def score(df: DataFrame, networks: Mapping[str, Network], divisor: float = 1.0) -> DataFrame:
     """One row per row and network: `features` is replaced by the name of the `model` and its `outputs`.
 
@@ -31,12 +24,9 @@ def score(df: DataFrame, networks: Mapping[str, Network], divisor: float = 1.0)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            inputs, kept = np.divide(
-                as_matrix(batch["features"]), divisor, dtype=np.float64
-            ), batch.drop_columns("features")
+            inputs = np.divide(as_matrix(batch["features"]), divisor, dtype=np.float64)
             for name, network in shared.value.items():
-                named = kept.append_column("model", pa.repeat(name, batch.num_rows))
+                named = batch.drop_columns("features").append_column("model", pa.repeat(name, batch.num_rows))
                 yield named.append_column("outputs", as_vectors(network.forward(inputs)))
 
-    added = StructType.fromDDL("model string, outputs array<double>")
-    return df.mapInArrow(apply, StructType(df.drop("features").schema.fields + added.fields))
+    return df.mapInArrow(apply, schema_with(df.drop("features"), "model string, outputs array<double>"))

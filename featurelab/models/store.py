@@ -2,29 +2,22 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, fields
 from functools import partial, reduce
 from itertools import groupby
 from urllib.parse import quote
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featurelab.models.examples import as_matrix
-from featurelab.models.learner import Learner, Recipe
+from featurelab.arrow_columns import as_matrix
 from featurelab.models.network import ACTIVATIONS, Network, count_parameters
-from featurelab.models.training import Run, Scores
 from featurelab.runtime import concurrently, local_table
 from featurelab.sources.schemas import INPUTS, ddl
 from featurelab.sources.tables import Table
 
-_RUN_SCHEMA = "description string, parameters array<double>, moments array<double>"
-
 
 def summarise_layers(weights: DataFrame) -> DataFrame:
     """One row per model and layer: its shape, its parameter count and the ranges of its weights and biases."""
@@ -49,11 +42,7 @@ def _empty_network(model: str, layers: Sequence[Row]) -> Network:
     for number, layer in enumerate(layers, 1):
         problems = {
             "is not the next layer": layer.layer != number,
-            "has units missing or repeated": (layer.first, layer.last + 1, layer.distinct) != (
-                0,
-                layer.units,
-                layer.units,
-            ),
+            "has units missing or repeated": not layer.numbered,
             f"does not read the {sizes[-1]} values before it": layer.widths != [sizes[-1]],
             "has no single known activation": len(layer.activations) > 1 or layer.activations[0] not in ACTIVATIONS,
         }
@@ -68,9 +57,7 @@ def check_layers(weights: DataFrame) -> dict[str, Network]:
     """Check that each model's layers fit together and are of a size to collect; return the unfilled networks."""
     shapes = weights.groupBy("model", "layer").agg(
         F.count("*").alias("units"),
-        F.size(F.collect_set("unit")).alias("distinct"),
-        F.min("unit").alias("first"),
-        F.max("unit").alias("last"),
+        (F.sort_array(F.collect_list("unit")) == F.sequence(F.lit(0), F.count("*").cast("int") - 1)).alias("numbered"),
         F.collect_set(F.size("weights")).alias("widths"),
         F.collect_set("activation").alias("activations"),
     )
@@ -84,7 +71,7 @@ def load_networks(weights: DataFrame, names: Sequence[str]) -> dict[str, Network
     networks = check_layers(wanted)
     if absent := [name for name in names if name not in networks]:
         raise ValueError(f"No saved model is named {', '.join(absent)}")
-    units: pa.Table = wanted.toArrow().sort_by("unit")
+    units = wanted.toArrow().sort_by("unit")
     for name, network in networks.items():
         for number, (matrix, biases) in enumerate(network.layers(), 1):
             layer = units.filter((pc.field("model") == name) & (pc.field("layer") == number))
@@ -128,36 +115,3 @@ class ModelStore:
     def load(self, names: Sequence[str]) -> dict[str, Network]:
         """The named networks, checked and ready for scoring."""
         return load_networks(self.read_weights(names), names)
-
-
-def save_run(table: Table, run: Run) -> None:
-    """Store a run's weights, optimiser state and curves in one step and without loss of precision."""
-    learner, network = run.learner, run.learner.network
-    progress = {
-        f.name: getattr(learner, f.name) for f in fields(learner) if f.name not in ("network", "recipe", "moments")
-    }
-    description = {
-        "name": run.name,
-        "sizes": network.sizes,
-        "activations": network.activations,
-        "precision": network.parameters.dtype.name,
-        "recipe": asdict(learner.recipe),
-        "progress": progress,
-        "train": run.train,
-        "held_out": run.held_out,
-    }
-    arrays = (array.astype(np.float64).ravel() for array in (network.parameters, learner.moments))
-    table.replace(local_table(table.spark, [(json.dumps(description), *arrays)], _RUN_SCHEMA))
-
-
-def load_run(table: Table) -> Run:
-    """The run as `save_run` last stored it."""
-    stored = table.read().first()
-    saved = json.loads(stored.description)
-    parameters, moments = (np.array(values, saved["precision"]) for values in (stored.parameters, stored.moments))
-    network = Network(tuple(saved["sizes"]), tuple(saved["activations"]), parameters)
-    learner = Learner(
-        network, Recipe(**saved["recipe"]), moments=moments.reshape(-1, len(parameters)), **saved["progress"]
-    )
-    curves = ({int(epoch): Scores(*scores) for epoch, scores in saved[name].items()} for name in ("train", "held_out"))
-    return Run(saved["name"], learner, *curves)

@@ -63,9 +63,10 @@ def as_examples(
     """The columns that training reads. Held-out rows are measured but never affect the weights."""
     part = F.when(F.lit(held_out), HELD_OUT).otherwise(0)
     return df.select(
-        F.col(key).alias("key"), as_column(features).alias(
-            "features"
-        ), as_column(label).alias("label"), part.alias("part")
+        F.col(key).alias("key"),
+        as_column(features).alias("features"),
+        as_column(label).alias("label"),
+        part.alias("part"),
     )
 
 
@@ -131,12 +132,9 @@ def fit_mini_batch(
 def learning_curves(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
     """One row per run and epoch, with the size, loss and accuracy of the training and held-out rows."""
     rows = [
-        (
-            run.name,
-            epoch,
-            *train,
-            *run.held_out.get(epoch, Scores()),
-        ) for run in runs for epoch, train in run.train.items()
+        (run.name, epoch, *train, *run.held_out.get(epoch, Scores()))
+        for run in runs
+        for epoch, train in run.train.items()
     ]
     return local_table(
         spark,

@@ -65,9 +65,8 @@ class Grower:
     def _split(self, lengths: np.ndarray, cells: np.ndarray, rows: np.ndarray, ones: np.ndarray) -> Level:
         """Find each node's split of least Gini impurity. The cells are listed node by node, `lengths` at a time."""
         starts = _starts(lengths)
-        level = Level(
-            np.add.reduceat(rows, starts), np.add.reduceat(ones, starts), *np.zeros((2, len(starts)), np.int64)
-        )
+        no_splits = np.zeros((2, len(starts)), np.int64)
+        level = Level(np.add.reduceat(rows, starts), np.add.reduceat(ones, starts), *no_splits)
         differing = np.bitwise_or.reduceat(cells, starts) ^ np.bitwise_and.reduceat(cells, starts)
         mixed = np.flatnonzero((level.ones > 0) & (level.ones < level.rows) & (differing != 0))
         tried, feature = self._draw_features((differing[mixed, None] & self.masks) != 0)
@@ -86,9 +85,8 @@ class Grower:
         left_ones = np.cumsum(bin_ones[cuts]) - _starts(level.ones[node])[pair]
         node = node[pair]
         right, right_ones = level.rows[node] - left, level.ones[node] - left_ones
-        purity = (left_ones**2 / left + right_ones**2 / np.maximum(right, 1)) * (
-            np.minimum(left, right) >= self.min_leaf
-        )
+        purity = left_ones**2 / left + right_ones**2 / np.maximum(right, 1)
+        purity[np.minimum(left, right) < self.min_leaf] = 0
         purest = np.zeros(len(starts))
         np.maximum.at(purest, node, purity)
         best = np.flatnonzero((purity > 0) & (purity == purest[node]))

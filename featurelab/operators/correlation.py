@@ -45,9 +45,7 @@ def correlate_with(df: DataFrame, columns: Sequence[str], target: str, by: Seque
     pairs = (
         _doubles(df, [*columns, target], by)
         .select(*by, target, F.posexplode(F.array(*columns)).alias("_feature", "_value"))
-        .select(
-            *by, "_feature", F.when(complete, F.col("_value")).alias("x"), F.when(complete, F.col(target)).alias("y")
-        )
+        .withColumns({"x": F.when(complete, F.col("_value")), "y": F.when(complete, F.col(target))})
     )
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     r = _pearson(F.covar_pop("x", "y"), F.var_pop("x"), F.var_pop("y"), both_vary)
@@ -114,12 +112,10 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     ship_package(df.sparkSession)
     n, pair = F.col("n"), Window.partitionBy("a", "b")
-    gaps = {
-        f"gap_{side}": F.col(f"mean_{side}") - F.try_divide(
-            F.sum(n * F.col(f"mean_{side}")).over(pair), F.sum(n).over(pair)
-        )
-        for side in "ab"
-    }
+
+    def gap(mean: str) -> Column:
+        return F.col(mean) - F.try_divide(F.sum(n * F.col(mean)).over(pair), F.sum(n).over(pair))
+
     r = _pearson(
         F.expr("sum(product + n * gap_a * gap_b)"),
         F.expr("sum(square_a + n * gap_a * gap_a)"),
@@ -129,7 +125,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (
         _doubles(df, columns)
         .mapInArrow(_partition_moments, _MOMENTS_SCHEMA)
-        .withColumns(gaps)
+        .withColumns({"gap_a": gap("mean_a"), "gap_b": gap("mean_b")})
         .groupBy("a", "b")
         .agg(F.sum(n.cast("bigint")).alias("n_pairs"), r)
         .withColumn("sides", F.explode(F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a")))))

@@ -14,6 +14,7 @@ BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_TASK = 500_000
 # Any key outside the heaviest ten thousand holds under 0.01% of the rows and needs no splitting.
 HEAVIEST_KEYS = 10_000
+# A stream cannot be counted beforehand, so all its keys are split this many ways.
 STREAM_SALTS = 16
 
 
@@ -42,30 +43,29 @@ class Lookup:
         """`rows` with the other columns of their key's row; 'inner' drops the rows that have none."""
         if self.is_small:
             joined = rows.join(F.broadcast(self.table), self.on, how)
+        elif rows.isStreaming:
+            joined = self._salted_join(rows, self.table, F.lit(STREAM_SALTS), how)
         else:
-            joined = self._salted_join(rows, how)
+            joined = self._salted_join(*self._mark_heavy_keys(rows), F.coalesce("_salts", F.lit(1)), how)
         return joined.select(*rows.columns, *(name for name in self.table.columns if name not in self.on))
 
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        if rows.isStreaming:
-            left, right, salts = rows, self.table, F.lit(STREAM_SALTS)
-        else:
-            n_tasks = ceil_divide(F.count("*"), ROWS_PER_TASK).cast("int")
-            wanted = Lookup(rows.groupBy(*self.on).agg(n_tasks.alias("_salts")), self.on)
-            table = self.table.join(F.broadcast(wanted.table), self.on, "left_semi") if wanted.is_small else self.table
-            heaviest = wanted.table.where("_salts > 1").orderBy(F.desc("_salts"), *self.on).limit(HEAVIEST_KEYS)
-            left, right = (self._with_salts(side, F.broadcast(heaviest)) for side in (rows, table))
-            salts = F.coalesce("_salts", F.lit(1))
+    def _mark_heavy_keys(self, rows: DataFrame) -> list[DataFrame]:
+        """Both sides of the join, with the number of `_salts` that each heavy key needs."""
+        n_tasks = ceil_divide(F.count("*"), ROWS_PER_TASK).cast("int")
+        wanted = Lookup(rows.groupBy(*self.on).agg(n_tasks.alias("_salts")), self.on)
+        table = self.table.join(F.broadcast(wanted.table), self.on, "left_semi") if wanted.is_small else self.table
+        heaviest = wanted.table.where("_salts > 1").orderBy(F.desc("_salts"), *self.on).limit(HEAVIEST_KEYS)
+        # Null-safe, because the rows without a key can be the heaviest group of all.
+        same_key = [F.col(f"side.{name}").eqNullSafe(F.col(f"heavy.{name}")) for name in self.on]
+        heavy = F.broadcast(heaviest).alias("heavy")
+        return [side.alias("side").join(heavy, same_key, "left").select("side.*", "_salts") for side in (rows, table)]
+
+    def _salted_join(self, rows: DataFrame, table: DataFrame, salts: Column, how: str) -> DataFrame:
         # The input partition separates even identical rows, and unlike a random salt it survives a retry.
-        left = left.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        left = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+        right = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return left.join(right, [*self.on, "_salt"], how)
 
-    def _with_salts(self, side: DataFrame, heavy: DataFrame) -> DataFrame:
-        """Null-safe, because the rows without a key can be the heaviest group of all."""
-        same_key = [F.col(f"side.{name}").eqNullSafe(F.col(f"heavy.{name}")) for name in self.on]
-        return side.alias("side").join(heavy.alias("heavy"), same_key, "left").select("side.*", "_salts")
-
 
 def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Attach a table with one row per key to `rows`; see `Lookup`."""

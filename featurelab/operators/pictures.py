@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from featurelab.arrow_columns import schema_with
 from featurelab.functions.bitmaps import PIXELS_AT, WIDTH_AT
 from featurelab.runtime import ship_package
 
@@ -56,8 +57,7 @@ def centre(picture: np.ndarray) -> np.ndarray:
 def map_pictures(files: DataFrame, function: Callable[[np.ndarray], Sequence], schema: str) -> DataFrame:
     """Replace `content` by the columns of `schema`, which `function` computes from the decoded picture."""
     ship_package(files.sparkSession)
-    added = StructType.fromDDL(schema)
-    fields = [(field.name, to_arrow_type(field.dataType)) for field in added]
+    fields = [(field.name, to_arrow_type(field.dataType)) for field in StructType.fromDDL(schema)]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,7 +72,7 @@ def map_pictures(files: DataFrame, function: Callable[[np.ndarray], Sequence], s
                     rows = rows.append_column(name, pa.array(values, kind))
                 yield rows
 
-    return files.mapInArrow(apply, StructType(files.drop("content").schema.fields + added.fields))
+    return files.mapInArrow(apply, schema_with(files.drop("content"), schema))
 
 
 def resize_pictures(files: DataFrame, height: int = MODEL_SIDE, width: int = MODEL_SIDE) -> DataFrame:

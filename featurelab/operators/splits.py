@@ -63,9 +63,8 @@ def three_way_split(df: DataFrame, key: str, seed: int, train_share: Fraction =
 
 def assign_folds(df: DataFrame, key: str, seed: int, folds: int) -> DataFrame:
     """Deal the shuffled rows into a `fold` from 0; the folds' sizes differ by at most one."""
-    return shuffle_rows(df, key, seed, start=0).select(
-        *df.columns, (F.col("position") % folds).cast("int").alias("fold")
-    )
+    fold = (F.col("position") % folds).cast("int")
+    return shuffle_rows(df, key, seed, start=0).select(*df.columns, fold.alias("fold"))
 
 
 def leading_holdout(df: DataFrame, key: str, size: int, one_in: int) -> DataFrame:

@@ -37,10 +37,8 @@ def saved_digit_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_digit_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the saved networks on each split, with their loss, accuracy and error rate."""
     scored = score(read_pictures(spark, data_dir, "digits").where(has_label()), _saved_networks(spark, data_dir), WHITE)
-    scores = classification_scores(
-        scored, "label", "outputs", by=["model", "split"]
-    ).withColumnRenamed("n_rows", "n_images")
-    return rank_report(scores, [-F.col("n_correct"), "model"], by=["split"])
+    scores = classification_scores(scored, "label", "outputs", by=["model", "split"])
+    return rank_report(scores.withColumnRenamed("n_rows", "n_images"), [-F.col("n_correct"), "model"], by=["split"])
 
 
 def digit_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,9 +110,8 @@ def option_history_upsert(spark: SparkSession, data_dir: str, output: str | None
     if not Table(spark, f"{output}/current_quotes").exists():
         store_history(read_history(spark, data_dir), output)
     action = F.when(F.col("file_id").isNull(), "kept").when(F.col("in_history"), "updated").otherwise("inserted")
-    return merge_deliveries(_read_lines(spark, data_dir), output).select(
-        "ticker", *QUOTE_FIELDS, action.alias("action")
-    )
+    current = merge_deliveries(_read_lines(spark, data_dir), output)
+    return current.select("ticker", *QUOTE_FIELDS, action.alias("action"))
 
 
 JOBS = (option_csv_ingest, option_csv_file_audit, option_csv_type_inference, option_history_upsert)

@@ -65,10 +65,9 @@ def expected_move_filter(spark: SparkSession, data_dir: str, *, move: float = EX
     limits = live_prices(read_input(spark, data_dir, "spot_prices")).select(
         "ticker", live.alias("live_price"), (live - live * move).alias("threshold")
     )
-    quotes = read_history(spark, data_dir).select("quote_id", "ticker", "underlying_last").where(
-        is_finite("underlying_last")
-    )
-    return attach(quotes, limits, ["ticker"], "inner").where("underlying_last > threshold")
+    quotes = read_history(spark, data_dir).select("quote_id", "ticker", "underlying_last")
+    priced = quotes.where(is_finite("underlying_last"))
+    return attach(priced, limits, ["ticker"], "inner").where("underlying_last > threshold")
 
 
 def _numeric_features(features: DataFrame) -> list[str]:

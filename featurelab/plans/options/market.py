@@ -27,6 +27,11 @@ def live_prices(ticks: DataFrame) -> DataFrame:
     return latest.select("ticker", "latest.*")
 
 
+def newest_snapshots(chains: DataFrame) -> DataFrame:
+    """The `fetched_at` of each chain's newest snapshot."""
+    return chains.groupBy(*CHAIN).agg(F.max("fetched_at").alias("fetched_at"))
+
+
 def chain_listings(chains: DataFrame) -> DataFrame:
     """One typed row per snapshot and finite strike, marked `ambiguous` if its raw rows differ.
 

@@ -75,9 +75,8 @@ def itm_expiry_classifier(spark: SparkSession, data_dir: str, output: str | None
     output = output or scratch_folder(spark, "expiry-classifier")
     history = read_history(spark, data_dir)
     earlier = attach(short_dated(history).where(F.col("dte") > 0), _expired_contracts(history), CONTRACT, "inner")
-    quotes = checkpoint(
-        stable_split(earlier, CONTRACT, SPLIT_SEED).select("quote_id", "itm_exp", "role", *QUOTED_INPUTS)
-    )
+    split = stable_split(earlier, CONTRACT, SPLIT_SEED)
+    quotes = checkpoint(split.select("quote_id", "itm_exp", "role", *QUOTED_INPUTS))
     scored = _with_probability(quotes).select(
         "quote_id", "itm_exp", "role", "probability", flag(F.col("probability") > 0.5).alias("predicted")
     )

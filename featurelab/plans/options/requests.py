@@ -25,7 +25,16 @@ from featurelab.operators.pricing import (
     with_put_values,
 )
 from featurelab.plans.options.features import MODEL_INPUTS
-from featurelab.plans.options.market import CHAIN, LISTING, QUOTED, SNAPSHOT, chain_listings, live_prices, usable_ticks
+from featurelab.plans.options.market import (
+    CHAIN,
+    LISTING,
+    QUOTED,
+    SNAPSHOT,
+    chain_listings,
+    live_prices,
+    newest_snapshots,
+    usable_ticks,
+)
 from featurelab.sources.inputs import read_input
 
 # What the columns of a valued request are called in the quote history.
@@ -50,9 +59,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         finite("strike").alias("strike"),
         F.col("requested_at").cast("date").alias("as_of"),
     )
-    return parsed.withColumns(
-        {"days_left": F.datediff("expiry", "as_of"), "years_left": years_between("as_of", "expiry")}
-    )
+    time_left = {"days_left": F.datediff("expiry", "as_of"), "years_left": years_between("as_of", "expiry")}
+    return parsed.withColumns(time_left)
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,26 +90,22 @@ class Market:
         """
         span = requests.agg(F.min("requested_at").cast("string"), F.max("requested_at").cast("string")).first()
         start, end = (F.lit(moment).cast(requests.schema["requested_at"].dataType) for moment in span)
-        fetched_at, priced_at = F.col("fetched_at"), F.col("priced_at")
-        earlier_chains = self.snapshots.where(fetched_at < start).groupBy(*CHAIN).agg(
-            F.max(fetched_at).alias("fetched_at")
+        earlier_snapshots = newest_snapshots(self.snapshots.where(F.col("fetched_at") < start))
+        earlier_ticks = live_prices(self.ticks.where(F.col("priced_at") < start))
+        return Market(
+            self.snapshots.where(F.col("fetched_at").between(start, end)).unionByName(earlier_snapshots),
+            self.listings,
+            self.ticks.where(F.col("priced_at").between(start, end)).unionByName(earlier_ticks),
         )
-        snapshots = self.snapshots.where(fetched_at.between(start, end)).unionByName(earlier_chains)
-        ticks = self.ticks.where(priced_at.between(start, end)).unionByName(
-            live_prices(self.ticks.where(priced_at < start))
-        )
-        return Market(snapshots, self.listings, ticks)
 
     def look_up(self, requests: DataFrame) -> DataFrame:
         """Add each parsed request's `status` and, if that is 'ok', its snapshot's time, its quote and the `spot`."""
         snapshots = latest_known(requests, self.snapshots, CHAIN, "requested_at", "fetched_at")
-        spots = latest_known(
-            requests, self.ticks.withColumnRenamed("price", "spot"), ["ticker"], "requested_at", "priced_at"
-        )
+        spots = latest_known(requests, self.ticks, ["ticker"], "requested_at", "priced_at")
         found = (
             requests.join(snapshots, [*CHAIN, "requested_at"], "left")
             .transform(self.listings.attach)
-            .join(spots, ["ticker", "requested_at"], "left")
+            .join(spots.withColumnRenamed("price", "spot"), ["ticker", "requested_at"], "left")
         )
         checks = {
             "bad_request": all_of(F.col(name).isNotNull() for name in (*CHAIN, "strike")),

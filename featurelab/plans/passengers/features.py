@@ -91,9 +91,8 @@ def deck() -> Column:
 
 def _cabin_digits() -> Column:
     cabin = replace_values("cabin", {None: "0", "nan": "0"})
-    return F.when(in_train(), rewrite_chars(cabin, TRAIN_CABIN_LETTERS)).otherwise(
-        rewrite_chars(cabin, TEST_CABIN_LETTERS)
-    )
+    for_train, for_test = rewrite_chars(cabin, TRAIN_CABIN_LETTERS), rewrite_chars(cabin, TEST_CABIN_LETTERS)
+    return F.when(in_train(), for_train).otherwise(for_test)
 
 
 def family_rules() -> dict[str, Column]:
@@ -175,9 +174,8 @@ def passenger_cabin_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
         "passenger_id", deck().alias("deck"), int_tokens(_cabin_digits()).alias("numbers")
     )
     first = first_or_zero("numbers")
-    return cabins.withColumns(
-        {"first_number": first, "mean_number": mean_or_zero("numbers"), "cabin_ps": parity(first)}
-    )
+    position = {"first_number": first, "mean_number": mean_or_zero("numbers"), "cabin_ps": parity(first)}
+    return cabins.withColumns(position)
 
 
 def passenger_age_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,9 +62,8 @@ def passenger_min_max_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def scaled(fitted_on: DataFrame, by: Sequence[str]) -> DataFrame:
         scaling = fit_min_max(fitted_on, NUMBERS, by)
-        return scaling.restore(
-            scaling.scale(passengers).withColumn("fare_restored", F.col("fare")), "fare_restored", "fare"
-        )
+        rows = scaling.scale(passengers).withColumn("fare_restored", F.col("fare"))
+        return scaling.restore(rows, "fare_restored", like="fare")
 
     return _in_both_modes(passengers, scaled).select("passenger_id", "mode", *NUMBERS, "fare_restored")
 

@@ -88,9 +88,8 @@ def passenger_forest_search(
     labelled = checkpoint(with_roles(engineer_features(read_passengers(spark, data_dir))).drop("position"))
     train, binning = _training_rows(labelled)
     tried = [ForestSettings(**values) for values in sample_settings(SEARCH_SPACE, candidates, SEARCH_SEED)]
-    accuracies = cross_validate(
-        assign_folds(train, "passenger_id", FOLD_SEED, FOLDS), "survived", binning, tried, FOLDS
-    )
+    folded = assign_folds(train, "passenger_id", FOLD_SEED, FOLDS)
+    accuracies = cross_validate(folded, "survived", binning, tried, FOLDS)
     trials = rank_trials([("scored", folds) for folds in accuracies], lowest_first=False)
     ranking = local_table(
         spark,

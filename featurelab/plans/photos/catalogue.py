@@ -115,10 +115,9 @@ def external_backbone_embeddings(
     spark: SparkSession, data_dir: str, output: str | None = None, *, onnx_model: str, tree: str | None = None
 ) -> DataFrame:
     """Store one average-pooled feature vector per picture, from a convolutional model in an ONNX file."""
+    backbone = OnnxBackbone.load(spark, onnx_model)
     pictures = usable_pictures(read_files(spark, data_dir, tree))
-    return store_embeddings(
-        pictures, OnnxBackbone.load(spark, onnx_model), output or scratch_folder(spark, "embeddings")
-    )
+    return store_embeddings(pictures, backbone, output or scratch_folder(spark, "embeddings"))
 
 
 JOBS = (

@@ -37,9 +37,8 @@ def load_classifiers(weights: DataFrame, models: Sequence[str]) -> dict[str, Pic
     parts = {model: _parts(model) for model in models}
     networks = load_networks(weights, [name for names in parts.values() for name in names])
     return {
-        model: PictureClassifier(
-            PatchBackbone(networks[backbone]), networks[head]
-        ) for model, (backbone, head) in parts.items()
+        model: PictureClassifier(PatchBackbone(networks[backbone]), networks[head])
+        for model, (backbone, head) in parts.items()
     }
 
 
@@ -128,10 +127,8 @@ def image_transfer_evaluation(spark: SparkSession, data_dir: str, output: str, *
         predicted_class(NEW_MODEL).alias("predicted_class"),
         predicted_class(RIVAL_MODEL).alias("rival_class"),
     )
-    preview = predictions.orderBy("path").limit(PREVIEW_ROWS)
-    return publish(
-        output, predictions=predictions, scores=_scores(classed, list(models)), preview=preview
-    )["predictions"]
+    scores, preview = _scores(classed, list(models)), predictions.orderBy("path").limit(PREVIEW_ROWS)
+    return publish(output, predictions=predictions, scores=scores, preview=preview)["predictions"]
 
 
 def image_transfer_classifier(

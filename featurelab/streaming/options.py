@@ -6,11 +6,10 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from featurelab.operators.pricing import GREEKS, RISK_FREE_RATE, STANDARD
 from featurelab.plans.options.features import DERIVED_INPUTS, TARGET, derive_features, short_dated
-from featurelab.plans.options.market import CHAIN, QUOTED, SNAPSHOT, clean_chains, live_prices
+from featurelab.plans.options.market import CHAIN, QUOTED, SNAPSHOT, clean_chains, live_prices, newest_snapshots
 from featurelab.plans.options.outcomes import CONTRACT, contract_outcomes
 from featurelab.plans.options.requests import Market, parse_requests, value_requests
 from featurelab.runtime import checkpoint, concurrently, scratch_folder
@@ -33,9 +32,8 @@ def stream_option_features(spark: SparkSession, data_dir: str, output: str | Non
 def stream_live_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each ticker's live share price up to date; a late tick never replaces a newer one."""
     output = output or scratch_folder(spark, "stream-prices")
-    return upsert_stream(
-        live_prices(read_feed(spark, data_dir, "spot_prices", output)), output, "live_prices", ["ticker"]
-    )
+    ticks = read_feed(spark, data_dir, "spot_prices", output)
+    return upsert_stream(live_prices(ticks), output, "live_prices", ["ticker"])
 
 
 def stream_contract_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,7 +43,7 @@ def stream_contract_outcomes(spark: SparkSession, data_dir: str, output: str | N
     return upsert_stream(outcomes, output, "contracts", CONTRACT)
 
 
-def _newest_snapshots(batch: DataFrame, table: Table) -> DataFrame:
+def _current_rows(batch: DataFrame, table: Table) -> DataFrame:
     """The distinct raw rows of the newest snapshot of each chain in the batch.
 
     Raw rows are stored because a row that conflicts with one of them may still arrive.
@@ -54,16 +52,14 @@ def _newest_snapshots(batch: DataFrame, table: Table) -> DataFrame:
     if table.exists():
         rows = rows.unionByName(table.read().join(batch.select(*CHAIN).distinct(), list(CHAIN), "left_semi"))
     rows = checkpoint(rows.distinct())
-    newest = rows.groupBy(*CHAIN).agg(F.max("fetched_at").alias("fetched_at"))
-    return rows.join(newest, list(SNAPSHOT), "left_semi")
+    return rows.join(newest_snapshots(rows), list(SNAPSHOT), "left_semi")
 
 
 def stream_current_put_chains(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep only the newest put chain of each ticker and expiry as scraped snapshots arrive."""
     output = output or scratch_folder(spark, "stream-chains")
-    rows = upsert_stream(
-        read_feed(spark, data_dir, "put_chains", output), output, "current_chains", CHAIN, _newest_snapshots
-    )
+    scraped = read_feed(spark, data_dir, "put_chains", output)
+    rows = upsert_stream(scraped, output, "current_chains", CHAIN, _current_rows)
     return clean_chains(rows).select(*CHAIN, "strike", "fetched_at", *QUOTED)
 
 
@@ -83,9 +79,8 @@ def stream_request_valuation(
         valued = value_requests(market.during(requests).look_up(requests), STANDARD, rate)
         return valued.select("request_id", "status", "fair_price", *GREEKS)
 
-    return upsert_stream(
-        read_feed(spark, data_dir, "price_requests", output), output, "answers", ["request_id"], answers
-    )
+    feed = read_feed(spark, data_dir, "price_requests", output)
+    return upsert_stream(feed, output, "answers", ["request_id"], answers)
 
 
 JOBS = (

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from featurelab.operators import joins
 from featurelab.runtime import build_session
 from tests import awkward_rows
 from tests.helpers import write_tables
@@ -38,3 +39,25 @@ def awkward(tmp_path_factory):
 def data_dir(request):
     """Each of the two data folders in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Make small tables behave like large ones: no merged partitions, no unasked broadcasts, several Arrow batches."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def large_lookups(monkeypatch):
+    """Treat every lookup as too large to broadcast, and every key with a few rows as heavy."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 5)

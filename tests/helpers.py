@@ -57,9 +57,8 @@ def run_sql(folder, sql):
 
 def _close(left, right, tolerance):
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or (
-            math.isnan(left) and math.isnan(right)
-        )
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
         return left == right or (len(left) == len(right) and all(_close(a, b, tolerance) for a, b in zip(left, right)))
     return left == right

@@ -13,9 +13,8 @@ def test_options_follow_the_signature_of_a_job():
     locations = ["--input", "in", "--output", "out"]
     dropout = _parse("dropout_comparison", *locations, "--dropout", "0.25")
     assert (dropout.dropout, dropout.epochs) == (0.25, 500)
-    assert _parse(
-        "spiral_depth_comparison", *locations, "--networks", "2-3:0.1:5", "2-4-3:0.1:5"
-    ).networks[1] == "2-4-3:0.1:5"
+    networks = ["2-3:0.1:5", "2-4-3:0.1:5"]
+    assert _parse("spiral_depth_comparison", *locations, "--networks", *networks).networks == networks
     with pytest.raises(SystemExit):
         _parse("external_backbone_embeddings", *locations)
 

@@ -64,9 +64,8 @@ def test_cross_validation_tells_settings_apart(spark):
 
 def test_a_saved_forest_predicts_like_the_fitted_one(spark, tmp_path):
     rows = _exclusive_or(spark)
-    Forest.fit(
-        rows, "label", Binning.fit(rows, ["flag"], ["number"]), n_trees=5, max_depth=3
-    ).save(spark, str(tmp_path))
+    forest = Forest.fit(rows, "label", Binning.fit(rows, ["flag"], ["number"]), n_trees=5, max_depth=3)
+    forest.save(spark, str(tmp_path))
     predicted = Forest.load(spark, str(tmp_path)).predict(rows).collect()
     assert len(predicted) == 600
     assert all(row.predicted == row.label for row in predicted)

@@ -14,10 +14,8 @@ def evaluate(spark):
     """The results of an expression of the column `x`, for each of some values."""
 
     def results(expression, kind, values):
-        return [
-            row[0]
-            for row in local_table(spark, [(value,) for value in values], f"x {kind}").select(expression).collect()
-        ]
+        table = local_table(spark, [(value,) for value in values], f"x {kind}")
+        return [row[0] for row in table.select(expression).collect()]
 
     return results
 
@@ -30,9 +28,8 @@ def test_normal_distribution_is_accurate_everywhere(evaluate):
 
 
 def test_only_plain_decimals_are_numbers(evaluate):
-    cases = {"1": 1, "-.5": -0.5, "+2.": 2, "1E3": 1000} | dict.fromkeys(
-        [".", "1e", " 1", "1\n", "1f", "NaN", "1e400", "", None]
-    )
+    cases = {"1": 1, "-.5": -0.5, "+2.": 2, "1E3": 1000}
+    cases |= dict.fromkeys([".", "1e", " 1", "1\n", "1f", "NaN", "1e400", "", None])
     assert evaluate(numbers.parse_number("x"), "string", cases) == list(cases.values())
 
 

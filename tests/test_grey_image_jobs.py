@@ -81,6 +81,5 @@ def test_activations_all_learn_and_every_step_is_kept(spark, sample, tmp_path):
     assert losses.shape == (20, 3)
     assert (losses.loc[20] < losses.loc[1]).all()
     assert set(curves.n_test) == {len(_digits(sample, "test")[1])}
-    assert set(steps.groupby(["run", "epoch"]).n_rows.sum()) == set(curves.n_train) == {
-        len(_digits(sample, "train")[1])
-    }
+    assert set(steps.groupby(["run", "epoch"]).n_rows.sum()) == set(curves.n_train)
+    assert set(curves.n_train) == {len(_digits(sample, "train")[1])}

@@ -24,22 +24,6 @@ from featurelab.operators import (
 from featurelab.runtime import local_table
 from tests.helpers import physical_plan
 
-
-@pytest.fixture
-def many_tasks(spark):
-    """Make small tables behave like large ones: no merged partitions, no unasked broadcasts, several Arrow batches."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
 
@@ -56,9 +40,7 @@ def test_a_small_lookup_leaves_the_rows_unshuffled(spark):
     assert dict(attached.collect()) == dict.fromkeys(range(10)) | {3: "three"}
 
 
-def test_a_large_lookup_splits_its_heavy_keys(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+def test_a_large_lookup_splits_its_heavy_keys(spark, large_lookups):
     rows = spark.range(0, 3000, 1, 16).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
     attached = joins.attach(rows, rows.where("key < 1000").groupBy("key").agg(F.max("id").alias("last")), ["key"])
     found = attached.withColumn("task", F.spark_partition_id()).collect()
@@ -67,6 +49,13 @@ def test_a_large_lookup_splits_its_heavy_keys(spark, monkeypatch):
     assert all(len({row.task for row in found if row.key == key}) > 3 for key in (7, None))
 
 
+def test_a_large_lookup_is_pruned_to_the_few_keys_that_are_asked_for(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    attached = joins.attach(spark.range(998, 1001), spark.range(1000).selectExpr("id", "-id AS value"), ["id"])
+    assert "LeftSemi" in physical_plan(attached)
+    assert dict(attached.collect()) == {998: -998, 999: -999, 1000: None}
+
+
 @pytest.mark.parametrize("kind", ["timestamp_ntz", "timestamp"])
 def test_latest_known_equals_a_search_of_all_events(spark, kind):
     draw = random.Random(1)
@@ -122,11 +111,8 @@ def test_exact_split_is_exact_in_every_group(spark):
 
 
 def test_three_way_split_and_folds_have_exact_sizes(spark):
-    assert Counter(r.role for r in splits.three_way_split(spark.range(891), "id", 1).collect()) == {
-        "train": 712,
-        "dev": 89,
-        "test": 90,
-    }
+    roles = Counter(row.role for row in splits.three_way_split(spark.range(891), "id", 1).collect())
+    assert roles == {"train": 712, "dev": 89, "test": 90}
     assert Counter(r.fold for r in splits.assign_folds(spark.range(100), "id", 1, 3).collect()) == {0: 34, 1: 33, 2: 33}
 
 
@@ -172,9 +158,8 @@ def test_correlations_are_pairwise_complete_and_stable(spark):
     )
     frame["far"] = np.sort(draw.integers(0, 50, 300)).astype(float)
     df = spark.createDataFrame(frame.assign(far=frame.far + 1e9)).repartitionByRange(4, "far")
-    matrix = correlation.correlation_matrix(df, df.columns).toPandas().pivot(
-        index="feature_a", columns="feature_b", values="r"
-    )
+    pairs = correlation.correlation_matrix(df, df.columns).toPandas()
+    matrix = pairs.pivot(index="feature_a", columns="feature_b", values="r")
     with_b = correlation.correlate_with(df, df.columns, "b").toPandas().set_index("feature").r
     np.testing.assert_allclose(matrix.loc[df.columns, df.columns], frame.corr(), atol=1e-9)
     np.testing.assert_allclose(with_b[df.columns], frame.corr()["b"], atol=1e-8)
@@ -183,9 +168,8 @@ def test_correlations_are_pairwise_complete_and_stable(spark):
 
 def test_regression_errors_of_a_worked_example(spark):
     df = local_table(spark, [(1.0, 1.0), (2.0, 2.0), (3.0, 5.0), (None, 9.0)], "actual double, predicted double")
-    assert metrics.regression_errors(df, "actual", "predicted").first()[:] == pytest.approx(
-        (3, 2 / 3, 4 / 3, (4 / 3) ** 0.5, -1)
-    )
+    errors = metrics.regression_errors(df, "actual", "predicted").first()
+    assert errors[:] == pytest.approx((3, 2 / 3, 4 / 3, (4 / 3) ** 0.5, -1))
 
 
 def test_binary_scores_of_a_worked_example(spark):

@@ -41,6 +41,11 @@ def test_job_matches_sql(spark, data_dir, job, expected):
     assert_matches_sql(job(spark, data_dir), data_dir, expected)
 
 
+def test_lookups_give_the_same_rows_when_they_are_too_large_to_broadcast(spark, sample, large_lookups, many_tasks):
+    assert_matches_sql(requests.put_chain_lookup(spark, sample), sample, sql.CHAIN_LOOKUP)
+    assert_matches_sql(outcomes.itm_at_expiry_labels(spark, sample), sample, sql.ITM_AT_EXPIRY_LABELS)
+
+
 def test_prices_of_a_worked_example(spark, awkward):
     prices = valuation.put_fair_prices(spark, awkward).where("quote_id = 100").first()
     greeks = {row.mode: row[2:] for row in valuation.put_greeks(spark, awkward).where("quote_id = 100").collect()}

@@ -1,4 +1,5 @@
 import hashlib
+from functools import partial
 
 import numpy as np
 import pytest
@@ -49,6 +50,12 @@ def test_embeddings_pool_the_patches(spark, awkward):
         np.testing.assert_allclose(row.embedding, by_hand.embedding(backbone, picture), atol=1e-5)
 
 
+def test_any_function_of_a_picture_can_serve_as_the_backbone(spark, awkward, tmp_path):
+    pictures = catalogue.usable_pictures(catalogue.read_files(spark, awkward))
+    for row, picture in _by_path(catalogue.store_embeddings(pictures, partial(np.max, axis=(0, 1)), str(tmp_path))):
+        np.testing.assert_allclose(row.embedding, by_hand.centred(by_hand.resized(picture)).max(axis=(0, 1)), atol=1e-4)
+
+
 def test_saved_models_predict_in_path_order(spark, awkward):
     rows = classifiers.saved_image_predictions(spark, awkward).collect()
     assert sorted((row.position, row.path, row.model) for row in rows) == [

@@ -39,6 +39,10 @@ def test_resumed_stream_matches_sql(spark, awkward, feed, tmp_path):
     assert_matches_sql(_run_in_two_sittings(spark, job, feed, tmp_path), awkward, expected)
 
 
+def test_frames_are_sampled_when_the_videos_are_too_many_to_broadcast(spark, awkward, large_lookups, many_tasks):
+    assert_matches_sql(media.stream_frame_sampling(spark, awkward), awkward, sql.SAMPLED_FRAMES)
+
+
 def test_a_batch_that_was_written_but_not_committed_counts_once(spark, awkward, tmp_path, monkeypatch):
     upsert = Table.upsert
 

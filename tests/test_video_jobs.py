@@ -24,10 +24,8 @@ def test_a_rerun_leaves_no_duplicates_and_skipped_videos_are_reported(spark, awk
         frames.video_frame_dataset(spark, awkward, str(output))
     assert_matches_sql(stored(spark, output, "images"), awkward, sql.FRAME_DATASET)
     assert list(output.rglob("image_class_folder=boat"))
-    assert {row.video_id: row.reason for row in stored(spark, output, "skipped_videos").collect()} == {
-        4: "no_class",
-        5: "bad_spacing",
-    }
+    skipped = stored(spark, output, "skipped_videos").select("video_id", "reason")
+    assert dict(skipped.collect()) == {4: "no_class", 5: "bad_spacing"}
 
 
 def test_a_half_written_lot_is_redone_and_finished_lots_are_not(spark, awkward, tmp_path, monkeypatch):
