@@ -14,8 +14,6 @@ BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_TASK = 500_000
 # Any key outside the heaviest ten thousand holds under 0.01% of the rows and needs no splitting.
 HEAVIEST_KEYS = 10_000
-# A stream cannot be counted beforehand, so all its keys are split this many ways.
-STREAM_SALTS = 16
 
 
 def _size_in_bytes(df: DataFrame) -> int:
@@ -41,12 +39,7 @@ class Lookup:
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """`rows` with the other columns of their key's row; 'inner' drops the rows that have none."""
-        if self.is_small:
-            joined = rows.join(F.broadcast(self.table), self.on, how)
-        elif rows.isStreaming:
-            joined = self._salted_join(rows, self.table, F.lit(STREAM_SALTS), how)
-        else:
-            joined = self._salted_join(*self._mark_heavy_keys(rows), F.coalesce("_salts", F.lit(1)), how)
+        joined = rows.join(F.broadcast(self.table), self.on, how) if self.is_small else self._salted_join(rows, how)
         return joined.select(*rows.columns, *(name for name in self.table.columns if name not in self.on))
 
     def _mark_heavy_keys(self, rows: DataFrame) -> list[DataFrame]:
@@ -60,7 +53,9 @@ class Lookup:
         heavy = F.broadcast(heaviest).alias("heavy")
         return [side.alias("side").join(heavy, same_key, "left").select("side.*", "_salts") for side in (rows, table)]
 
-    def _salted_join(self, rows: DataFrame, table: DataFrame, salts: Column, how: str) -> DataFrame:
+    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
+        rows, table = self._mark_heavy_keys(rows)
+        salts = F.coalesce("_salts", F.lit(1))
         # The input partition separates even identical rows, and unlike a random salt it survives a retry.
         left = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
         right = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +12,9 @@ from featurelab.models.backbones import OnnxBackbone, PatchBackbone
 from featurelab.models.store import load_networks
 from featurelab.operators.columns import evaluate_once
 from featurelab.operators.encoding import class_dictionary
-from featurelab.operators.joins import Lookup
+from featurelab.operators.joins import attach
 from featurelab.operators.pictures import PictureModel, apply_models, centre_pictures, resize_pictures
-from featurelab.runtime import concurrently, scratch_folder, spread
+from featurelab.runtime import scratch_folder, spread
 from featurelab.sources.file_tree import describe_files, read_file_tree
 from featurelab.sources.inputs import read_input
 from featurelab.sources.tables import Table, publish
@@ -68,15 +66,11 @@ def labelled_image_scan(
 ) -> DataFrame:
     """Label pictures by their folder, store them with a class dictionary, and quarantine the other files."""
     output = output or scratch_folder(spark, "image-scan")
-    files = read_files(spark, data_dir, tree)
-    pictures = check_files(files).where("status = 'ok'")
-    classes = Lookup(class_dictionary(pictures, "class_name"), ["class_name"])
-    writes = [
-        partial(Table(spark, f"{output}/pictures").replace, classes.attach(pictures), ["split"]),
-        partial(publish, output, rejected_files=rejected_files(files), classes=classes.table),
-    ]
-    stored, others = concurrently(spark, writes)
-    catalogue = stored.unionByName(others["rejected_files"], allowMissingColumns=True)
+    checked = check_files(read_files(spark, data_dir, tree))
+    pictures, quarantine = Table(spark, f"{output}/pictures"), Table(spark, f"{output}/rejected_files")
+    good, bad = pictures.replace_and_quarantine(checked, F.col("status") == "ok", quarantine, ["split"])
+    classes = Table(spark, f"{output}/classes").replace(class_dictionary(good, "class_name"))
+    catalogue = attach(good, classes, ["class_name"]).unionByName(bad, allowMissingColumns=True)
     return catalogue.select("path", "status", "split", "class_name", "class_index", "height", "width")
 
 

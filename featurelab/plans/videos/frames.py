@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.flags import first_failure
 from featurelab.functions.numbers import ceil_divide, is_positive, whole_divide
-from featurelab.operators.joins import attach
+from featurelab.operators.joins import Lookup
 from featurelab.runtime import concurrently, scratch_folder
 from featurelab.sources.inputs import read_input
 from featurelab.sources.tables import Table, publish
@@ -44,10 +44,10 @@ def sampling_settings(videos: DataFrame) -> DataFrame:
     return usable_videos(videos).select("video_id", "image_class", "frame_spacing")
 
 
-def sample_frames(frames: DataFrame, settings: DataFrame) -> DataFrame:
-    """The readable frames 0, k, 2k, ... with their video's settings. Works on a table or a stream."""
+def sample_frames(frames: DataFrame, settings: Lookup) -> DataFrame:
+    """The readable frames 0, k, 2k, ... with their video's settings."""
     readable = frames.where(F.col("content").isNotNull() & (F.col("frame_no") >= 0))
-    return attach(readable, settings, ["video_id"], "inner").where(F.col("frame_no") % F.col("frame_spacing") == 0)
+    return settings.attach(readable, "inner").where(F.col("frame_no") % F.col("frame_spacing") == 0)
 
 
 def name_images(sampled: DataFrame, extension: str = IMAGE_EXTENSION) -> DataFrame:
@@ -63,7 +63,7 @@ def name_images(sampled: DataFrame, extension: str = IMAGE_EXTENSION) -> DataFra
 def _kept_frames(videos: DataFrame, frames: DataFrame) -> DataFrame:
     """The sampled frames before each video's first unreadable one; copies are still among them."""
     ends = frames.where(F.col("content").isNull()).groupBy("video_id").agg(F.min("frame_no").alias("ends_at"))
-    sampled = sample_frames(frames, sampling_settings(videos).join(ends, "video_id", "left"))
+    sampled = sample_frames(frames, Lookup(sampling_settings(videos).join(ends, "video_id", "left"), ["video_id"]))
     return sampled.where("ends_at IS NULL OR frame_no < ends_at").drop("ends_at")
 
 

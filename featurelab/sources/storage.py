@@ -54,14 +54,21 @@ def read_bytes(spark: SparkSession, location: str) -> bytes:
         stream.close()
 
 
+def move_new(spark: SparkSession, source: str, location: str) -> None:
+    """Give a file or folder that was just written its final name. Nothing that exists is ever replaced."""
+    system, path = _resolve(spark, location)
+    system.mkdirs(path.getParent())
+    if system.exists(path) or not system.rename(_resolve(spark, source)[1], path):
+        raise FileExistsError(f"{location} was written by another run")
+
+
 def write_new(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. An existing file is never replaced."""
-    system, path = _resolve(spark, location)
-    _, draft = _resolve(spark, f"{location}.{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    draft = f"{location}.{uuid.uuid4().hex}.draft"
+    system, path = _resolve(spark, draft)
+    stream = system.create(path, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if system.exists(path) or not system.rename(draft, path):
-        raise FileExistsError(f"{location} was written by another run")
+    move_new(spark, draft, location)

@@ -15,11 +15,13 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from featurelab.functions.flags import flag
 from featurelab.functions.text import folder_name
+from featurelab.operators.joins import attach
 from featurelab.runtime import concurrently
 from featurelab.sources import storage
 from featurelab.sources.csv_files import LINE_END, read_csv, write_csv
@@ -29,12 +31,6 @@ MAX_PENDING_UPSERTS = 8
 REWRITE_SHARE = 0.25
 
 
-def with_folders(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Add a safe folder name for each column to partition by; the exact value stays in the data."""
-    folders = {f"{name}_folder": folder_name(name) for name in columns}
-    return df.withColumns(folders), list(folders)
-
-
 class Table:
     """A Parquet or CSV table at a location that all executors share."""
 
@@ -71,23 +67,42 @@ class Table:
 
     def replace(self, df: DataFrame, organise_by: Sequence[str] = ()) -> DataFrame:
         """Make `df` the whole table, with a folder per value of `organise_by`; return the stored rows."""
-        manifest = self._describe(df.schema, [self.stage(df, organise_by)])
-        self._commit(manifest)
-        return self._rows(manifest)
+        return self._switch_to(df.schema, [self.stage(df, organise_by)])
+
+    def replace_and_quarantine(
+        self, df: DataFrame, usable: Column, quarantine: Table, organise_by: Sequence[str] = ()
+    ) -> tuple[DataFrame, DataFrame]:
+        """Replace this table by the `usable` rows and `quarantine` by the others, in a single pass over `df`."""
+        part, rejected = self.stage(df.withColumn("usable", flag(usable)), ["usable", *organise_by]), []
+        if storage.exists(self.spark, unusable := f"{self.location}/{part}/usable_folder=0"):
+            storage.move_new(self.spark, unusable, f"{quarantine.location}/{part}")
+            rejected.append(part)
+        return self._switch_to(df.schema, [part]), quarantine._switch_to(df.schema, rejected)
 
     def stage(self, df: DataFrame, organise_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder that readers do not see yet, and return its name for `add`."""
         part = f"part-{uuid.uuid4().hex}"
-        rows, folders = with_folders(df, organise_by)
+        # Folders get safe names; the exact values stay in the rows.
+        folders = {f"{name}_folder": folder_name(name) for name in organise_by}
+        rows = df.withColumns(folders)
         if self.file_format == "csv":
-            write_csv(rows, f"{self.location}/{part}", folders)
+            write_csv(rows, f"{self.location}/{part}", list(folders))
         else:
             rows.write.partitionBy(*folders).parquet(f"{self.location}/{part}")
         return part
 
     def add(self, part: str, schema: StructType) -> None:
-        """Append a staged folder to the table."""
-        self._commit(self._describe(schema, [*self.parts(), part]))
+        """Append a staged folder to a table that takes no upserts."""
+        self._switch_to(schema, [*self.parts(), part])
+
+    def append_new(self, df: DataFrame, keys: Sequence[str], organise_by: Sequence[str] = ()) -> None:
+        """Append the rows whose keys are not stored yet, so that loading them again adds nothing."""
+        new = df
+        if self.exists():
+            # Looking the stored keys up among the new ones spares them a shuffle while the new ones are few.
+            known = attach(self.read().select(*keys), df.select(*keys).distinct(), keys, "inner")
+            new = df.join(known, list(keys), "left_anti").select(*df.columns)
+        self.add(self.stage(new, organise_by), df.schema)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace all rows of the non-null keys in `changes` and add new keys, writing only the changes."""
@@ -109,6 +124,11 @@ class Table:
             return manifest | {"upserts": [self.stage(self._upserted_rows(manifest))]}
         return manifest | {"parts": [self.stage(self._rows(manifest))], "upserts": []}
 
+    def _switch_to(self, schema: StructType, parts: list[str]) -> DataFrame:
+        manifest = self._describe(schema, parts)
+        self._commit(manifest)
+        return self._rows(manifest)
+
     def _describe(self, schema: StructType, parts: list[str]) -> dict:
         return {"format": self.file_format, "schema": schema.jsonValue(), "parts": parts, "upserts": []}
 

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from featurelab.runtime import local_table
 from featurelab.sources import storage
 from featurelab.sources.inputs import input_location, read_input
 from featurelab.sources.schemas import INPUTS, ddl
-from featurelab.sources.tables import Table, with_folders
+from featurelab.sources.tables import Table
 
 BATCHES = 3
 PIECES_PER_BATCH = 4
@@ -42,30 +43,24 @@ def _drain(writer: DataStreamWriter, output: str, name: str) -> None:
         query.stop()
 
 
-def append_stream(stream: DataFrame, output: str, name: str, organise_by: Sequence[str] = ()) -> DataFrame:
+def append_stream(stream: DataFrame, output: str, name: str) -> DataFrame:
     """Append a stream to Parquet files exactly once, and return everything that is stored there."""
-    rows, folders = with_folders(stream, organise_by)
-    _drain(rows.writeStream.format("parquet").option("path", f"{output}/{name}").partitionBy(*folders), output, name)
-    return stream.sparkSession.read.schema(rows.schema).parquet(f"{output}/{name}").select(*stream.columns)
+    _drain(stream.writeStream.format("parquet").option("path", f"{output}/{name}"), output, name)
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{output}/{name}")
 
 
-def upsert_stream(
-    stream: DataFrame,
-    output: str,
-    name: str,
-    keys: Sequence[str],
-    changes: Callable[[DataFrame, Table], DataFrame] = lambda batch, table: batch,
-) -> DataFrame:
-    """Upsert the `changes` of every batch into a table, and return the table.
+def merge_stream(stream: DataFrame, output: str, name: str, merge: Callable[[Table, DataFrame], None]) -> DataFrame:
+    """Merge every batch into a table, and return the table. An aggregation's batches hold only its changed rows.
 
-    A batch that is repeated after a stop writes the same rows for the same keys, which changes nothing.
+    A batch is repeated if the stream stops before recording it, so merging it again must change nothing.
     """
     spark, location = stream.sparkSession, f"{output}/{name}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table = Table(batch.sparkSession, location)
-        table.upsert(changes(batch, table), keys)
+        merge(Table(batch.sparkSession, location), batch)
 
     _drain(stream.writeStream.outputMode("update").foreachBatch(write), output, name)
     table = Table(spark, location)
-    return table.read() if table.exists() else changes(spark.createDataFrame([], stream.schema), table)
+    if not table.exists():
+        merge(table, local_table(spark, [], stream.schema.toDDL()))
+    return table.read()

@@ -4,26 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featurelab.operators.joins import Lookup
 from featurelab.operators.pictures import apply_models
 from featurelab.plans.photos.catalogue import check_files
 from featurelab.plans.photos.classifiers import load_classifiers, p_cracked, predicted_class
 from featurelab.plans.videos.frames import name_images, sample_frames, sampling_settings
 from featurelab.runtime import scratch_folder
 from featurelab.sources.inputs import read_input
-from featurelab.streaming.feeds import append_stream, read_feed
+from featurelab.sources.tables import Table
+from featurelab.streaming.feeds import append_stream, merge_stream, read_feed
 
 
 def stream_frame_sampling(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add every k-th frame to the image dataset as it arrives, once.
 
     An unreadable frame is skipped and does not end its video, since later frames may be stored already.
-    Only the keys of the kept frames are held as state.
+    Copies are recognised by the stored keys, however late they come, so the stream holds no state.
     """
     output = output or scratch_folder(spark, "stream-frames")
-    settings = sampling_settings(read_input(spark, data_dir, "videos"))
-    sampled = sample_frames(read_feed(spark, data_dir, "video_frames", output), settings)
-    images = name_images(sampled.dropDuplicates(["video_id", "frame_no"])).drop("image_no")
-    return append_stream(images, output, "images", organise_by=["image_class"])
+    settings = Lookup(sampling_settings(read_input(spark, data_dir, "videos")), ["video_id"])
+
+    def add_images(table: Table, frames: DataFrame) -> None:
+        images = name_images(sample_frames(frames, settings).distinct()).drop("image_no")
+        table.append_new(images, ["video_id", "frame_no"], organise_by=["image_class"])
+
+    return merge_stream(read_feed(spark, data_dir, "video_frames", output), output, "images", add_images)
 
 
 def stream_image_scoring(

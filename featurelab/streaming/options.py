@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featurelab.operators.joins import attach
 from featurelab.operators.pricing import GREEKS, RISK_FREE_RATE, STANDARD
 from featurelab.plans.options.features import DERIVED_INPUTS, TARGET, derive_features, short_dated
 from featurelab.plans.options.market import CHAIN, QUOTED, SNAPSHOT, clean_chains, live_prices, newest_snapshots
@@ -15,7 +16,7 @@ from featurelab.plans.options.requests import Market, parse_requests, value_requ
 from featurelab.runtime import checkpoint, concurrently, scratch_folder
 from featurelab.sources.tables import Table
 from featurelab.sources.vendor_lines import KEY_FIELDS, accepted_quotes, parse_lines, rejected_lines
-from featurelab.streaming.feeds import append_stream, read_feed, upsert_stream
+from featurelab.streaming.feeds import append_stream, merge_stream, read_feed
 
 
 def stream_option_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -33,33 +34,33 @@ def stream_live_prices(spark: SparkSession, data_dir: str, output: str | None =
     """Keep each ticker's live share price up to date; a late tick never replaces a newer one."""
     output = output or scratch_folder(spark, "stream-prices")
     ticks = read_feed(spark, data_dir, "spot_prices", output)
-    return upsert_stream(live_prices(ticks), output, "live_prices", ["ticker"])
+    return merge_stream(live_prices(ticks), output, "live_prices", partial(Table.upsert, keys=["ticker"]))
 
 
 def stream_contract_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow every contract as its quotes arrive, recording whether it has expired and still had value."""
     output = output or scratch_folder(spark, "stream-outcomes")
     outcomes = contract_outcomes(read_feed(spark, data_dir, "option_history", output))
-    return upsert_stream(outcomes, output, "contracts", CONTRACT)
+    return merge_stream(outcomes, output, "contracts", partial(Table.upsert, keys=CONTRACT))
 
 
-def _current_rows(batch: DataFrame, table: Table) -> DataFrame:
-    """The distinct raw rows of the newest snapshot of each chain in the batch.
+def _merge_chains(table: Table, batch: DataFrame) -> None:
+    """Replace each chain in the batch by the distinct raw rows of its newest snapshot.
 
     Raw rows are stored because a row that conflicts with one of them may still arrive.
     """
     rows = batch
     if table.exists():
-        rows = rows.unionByName(table.read().join(batch.select(*CHAIN).distinct(), list(CHAIN), "left_semi"))
+        rows = rows.unionByName(attach(table.read(), batch.select(*CHAIN).distinct(), CHAIN, "inner"))
     rows = checkpoint(rows.distinct())
-    return rows.join(newest_snapshots(rows), list(SNAPSHOT), "left_semi")
+    table.upsert(attach(rows, newest_snapshots(rows), SNAPSHOT, "inner"), CHAIN)
 
 
 def stream_current_put_chains(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep only the newest put chain of each ticker and expiry as scraped snapshots arrive."""
     output = output or scratch_folder(spark, "stream-chains")
     scraped = read_feed(spark, data_dir, "put_chains", output)
-    rows = upsert_stream(scraped, output, "current_chains", CHAIN, _current_rows)
+    rows = merge_stream(scraped, output, "current_chains", _merge_chains)
     return clean_chains(rows).select(*CHAIN, "strike", "fetched_at", *QUOTED)
 
 
@@ -74,13 +75,13 @@ def stream_request_valuation(
     market = Market.read(spark, data_dir)
     market = replace(market, snapshots=checkpoint(market.snapshots.distinct()))
 
-    def answers(batch: DataFrame, table: Table) -> DataFrame:
+    def answer(table: Table, batch: DataFrame) -> None:
         requests = checkpoint(parse_requests(batch.distinct()))
         valued = value_requests(market.during(requests).look_up(requests), STANDARD, rate)
-        return valued.select("request_id", "status", "fair_price", *GREEKS)
+        table.upsert(valued.select("request_id", "status", "fair_price", *GREEKS), ["request_id"])
 
     feed = read_feed(spark, data_dir, "price_requests", output)
-    return upsert_stream(feed, output, "answers", ["request_id"], answers)
+    return merge_stream(feed, output, "answers", answer)
 
 
 JOBS = (

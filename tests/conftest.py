@@ -42,20 +42,32 @@ def data_dir(request):
 
 
 @pytest.fixture
-def many_tasks(spark):
-    """Make small tables behave like large ones: no merged partitions, no unasked broadcasts, several Arrow batches."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
+def session_settings(spark):
+    """A function that changes session settings for the rest of a test."""
+    changed = []
+
+    def change(settings):
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+            changed.append(name)
+
+    yield change
+    for name in changed:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def many_tasks(session_settings):
+    """Make small tables behave like large ones: no merged partitions, no unasked broadcasts, several Arrow batches."""
+    session_settings(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
+        }
+    )
+
+
 @pytest.fixture
 def large_lookups(monkeypatch):
     """Treat every lookup as too large to broadcast, and every key with a few rows as heavy."""

@@ -46,6 +46,27 @@ def test_lookups_give_the_same_rows_when_they_are_too_large_to_broadcast(spark,
     assert_matches_sql(outcomes.itm_at_expiry_labels(spark, sample), sample, sql.ITM_AT_EXPIRY_LABELS)
 
 
+def test_a_crowd_of_requests_at_one_instant_is_split_across_tasks(spark, awkward, many_tasks, session_settings):
+    session_settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    crowd = spark.range(0, 20_000, 1, 8).selectExpr(
+        "id AS request_id",
+        "TIMESTAMP_NTZ '2024-11-18 10:05:00' + make_dt_interval(0, 0, 0, id div 19990) AS requested_at",
+        "if(id < 19995, 'AAA', 'BBB') AS ticker",
+        "2024 AS exp_year",
+        "12 AS exp_month",
+        "int(18 + id div 19999) AS exp_day",
+        "165D AS strike",
+    )
+    found = requests.Market.read(spark, awkward).look_up(requests.parse_requests(crowd))
+    assert Counter(row.status for row in found.collect()) == {"ok": 19_995, "no_strike": 4, "no_chain": 1}
+    assert physical_plan(found).count("skew=true") == 2
+
+
 def test_prices_of_a_worked_example(spark, awkward):
     prices = valuation.put_fair_prices(spark, awkward).where("quote_id = 100").first()
     greeks = {row.mode: row[2:] for row in valuation.put_greeks(spark, awkward).where("quote_id = 100").collect()}

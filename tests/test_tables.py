@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from featurelab.runtime import local_table
 from featurelab.sources import storage, tables
@@ -36,6 +37,14 @@ def test_an_empty_organised_table_keeps_its_columns(spark, tmp_path):
     assert (empty.dtypes, empty.count()) == ([("key", "int"), ("value", "string")], 0)
 
 
+@pytest.mark.parametrize("n_usable", [0, 1, 2])
+def test_unusable_rows_go_to_the_quarantine(spark, tmp_path, n_usable):
+    rows, table, quarantine = [(0, "a"), (1, None)], Table(spark, tmp_path / "good"), Table(spark, tmp_path / "bad")
+    table.replace_and_quarantine(_rows(spark, *rows), F.col("key") < n_usable, quarantine, ["value"])
+    assert sorted(table.read().collect()) == rows[:n_usable]
+    assert sorted(quarantine.read().collect()) == rows[n_usable:]
+
+
 @pytest.mark.parametrize(("rewrite_share", "parts_left"), [(0.25, 1), (100, 2)])
 def test_upserts_replace_whole_keys_and_are_compacted(spark, tmp_path, monkeypatch, rewrite_share, parts_left):
     monkeypatch.setattr(tables, "REWRITE_SHARE", rewrite_share)
