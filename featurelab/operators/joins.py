@@ -76,35 +76,38 @@ def _minute(time: str, kind: str) -> Column:
 def latest_known(questions: DataFrame, events: DataFrame, on: Sequence[str], asked_at: str, time: str) -> DataFrame:
     """The right side of an as-of join: for each distinct key and `asked_at`, the latest event up to then.
 
-    Events at the same instant are decided by their other columns, the greatest winning. The event columns
-    are null if nothing was known yet.
+    Besides its key and time, an event has at most one value, which may be a struct; the greatest wins among events
+    at the same instant. Time and value are null if nothing was known yet.
 
     No task sees a whole key and no question is paired with more than one event. Both sides are reduced to one
     row per key and instant, each minute is searched on its own, and only one summary row per minute goes
     through a window over the key, to carry the latest event forward.
     """
-    payload = [name for name in events.columns if name not in (*on, time)]
-    happened = events.select(*on, F.col(time).alias(asked_at), F.struct(time, *payload).alias("_event"))
-    asked = questions.select(*on, asked_at, F.lit(True).alias("_asked"))
-    summary = (F.max("_event").alias("_event"), F.max("_asked").alias("_asked"))
+    values = events.drop(*on, time).columns
+    if len(values) > 1:
+        raise ValueError(f"Put {', '.join(values)} into one struct, in the order that decides ties")
+    latest = {time: F.max(time)} | {value: F.max_by(value, time) for value in values}
+    asked = F.max("_asked").alias("_asked")
     instants = (
-        happened.unionByName(asked, allowMissingColumns=True)
+        events.withColumn(asked_at, F.col(time))
+        .unionByName(questions.select(*on, asked_at, F.lit(True).alias("_asked")), allowMissingColumns=True)
         .groupBy(*on, asked_at)
-        .agg(*summary)
+        .agg(asked, *(F.max(name).alias(name) for name in latest))
         .withColumn("_minute", _minute(asked_at, dict(questions.dtypes)[asked_at]))
     )
     earlier_minutes = Window.partitionBy(*on).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         instants.groupBy(*on, "_minute")
-        .agg(*summary)
-        .withColumn("_event", F.max("_event").over(earlier_minutes))
+        .agg(asked, *(column.alias(name) for name, column in latest.items()))
+        .withColumns({name: column.over(earlier_minutes) for name, column in latest.items()})
         .where("_asked")
         .drop("_asked")
     )
-    minute = Window.partitionBy(*on, "_minute").orderBy(F.asc_nulls_first(asked_at))
+    # A carried row has no instant, so it comes first in its minute.
+    so_far = Window.partitionBy(*on, "_minute").orderBy(asked_at).rowsBetween(Window.unboundedPreceding, 0)
     return (
         instants.unionByName(carried, allowMissingColumns=True)
-        .withColumn("_event", F.max("_event").over(minute.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumns({name: column.over(so_far) for name, column in latest.items()})
         .where("_asked")
-        .select(*on, asked_at, "_event.*")
+        .select(*on, asked_at, *latest)
     )

@@ -35,6 +35,7 @@ from featurelab.plans.options.market import (
     newest_snapshots,
     usable_ticks,
 )
+from featurelab.runtime import checkpoint
 from featurelab.sources.inputs import read_input
 
 # What the columns of a valued request are called in the quote history.
@@ -98,15 +99,19 @@ class Market:
             self.ticks.where(F.col("priced_at").between(start, end)).unionByName(earlier_ticks),
         )
 
-    def look_up(self, requests: DataFrame) -> DataFrame:
-        """Add each parsed request's `status` and, if that is 'ok', its snapshot's time, its quote and the `spot`."""
+    def locate(self, requests: DataFrame) -> DataFrame:
+        """Add the `fetched_at` of the snapshot, and the `spot` price, that were current at each parsed request."""
         snapshots = latest_known(requests, self.snapshots, CHAIN, "requested_at", "fetched_at")
         spots = latest_known(requests, self.ticks, ["ticker"], "requested_at", "priced_at")
-        found = (
+        return (
             requests.join(snapshots, [*CHAIN, "requested_at"], "left")
-            .transform(self.listings.attach)
-            .join(spots.withColumnRenamed("price", "spot"), ["ticker", "requested_at"], "left")
+            .join(spots, ["ticker", "requested_at"], "left")
+            .withColumnRenamed("price", "spot")
         )
+
+    def look_up(self, requests: DataFrame) -> DataFrame:
+        """Add each parsed request's `status` and, if that is 'ok', its snapshot's time, its quote and the `spot`."""
+        found = self.listings.attach(checkpoint(self.locate(requests)))
         checks = {
             "bad_request": all_of(F.col(name).isNotNull() for name in (*CHAIN, "strike")),
             "no_chain": F.col("fetched_at").isNotNull(),

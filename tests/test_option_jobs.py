@@ -62,8 +62,8 @@ def test_a_crowd_of_requests_at_one_instant_is_split_across_tasks(spark, awkward
         "int(18 + id div 19999) AS exp_day",
         "165D AS strike",
     )
-    found = requests.Market.read(spark, awkward).look_up(requests.parse_requests(crowd))
-    assert Counter(row.status for row in found.collect()) == {"ok": 19_995, "no_strike": 4, "no_chain": 1}
+    found = requests.Market.read(spark, awkward).locate(requests.parse_requests(crowd))
+    assert Counter(row.spot for row in found.collect()) == {160: 19_995, None: 5}
     assert physical_plan(found).count("skew=true") == 2
 
 
