@@ -1,4 +1,4 @@
-"""The header of a BMP file, read in the JVM so that files can be checked without decoding them."""
+"""Where a picture's pixels lie in its bytes, worked out in the JVM so that files are checked without decoding."""
 
 from __future__ import annotations
 
@@ -7,35 +7,47 @@ import struct
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from featurelab.functions import ColumnOrName
+from featurelab.functions import ColumnOrName, as_column
 from featurelab.functions.flags import all_of
 from featurelab.functions.numbers import whole_divide
 
 HEADER_BYTES = 54
-# Offsets of the little-endian header fields.
-PIXELS_AT, INFO_SIZE_AT, WIDTH_AT, HEIGHT_AT, ENCODING_AT = 10, 14, 18, 22, 28
-# 24 bits per pixel and no compression.
-_PLAIN_ENCODING = struct.pack("<HI", 24, 0)
+# The offsets of a BMP header's little-endian numbers, and of its encoding: 24 bits per pixel, no compression.
+_HEADER_FIELDS = {"start": 10, "info_size": 14, "width": 18, "height": 22}
+_ENCODING_AT, _PLAIN_ENCODING = 28, struct.pack("<HI", 24, 0)
 
 
-def bitmap_size(content: ColumnOrName) -> Column:
-    """The `height` and `width` of a complete, uncompressed 24-bit BMP; null for any other content."""
+def pixel_layout(height: Column, width: Column, channels: Column, top_row: Column, row_step: Column) -> Column:
+    """A picture's size, the offset of its top row, and the bytes from one row to the next one down."""
+    fields = {"height": height, "width": width, "channels": channels, "top_row": top_row, "row_step": row_step}
+    return F.struct(*(value.try_cast("int").alias(name) for name, value in fields.items()))
+
+
+def bitmap_header(content: ColumnOrName) -> Column:
+    """The numbers in the header of a BMP file, read as unsigned, its `length`, and whether it is `plain`."""
+
+    def holds(offset: int, expected: bytes) -> Column:
+        return F.substring(content, offset + 1, len(expected)) == F.lit(expected)
 
     def unsigned(offset: int) -> Column:
         big_endian = F.concat(*(F.substring(content, offset + place, 1) for place in (4, 3, 2, 1)))
         return F.conv(F.hex(big_endian), 16, 10).try_cast("bigint")
 
-    start, width, stated_height = unsigned(PIXELS_AT), unsigned(WIDTH_AT), unsigned(HEIGHT_AT)
-    # The size of the height as a signed number; a negative one means that the rows are stored top first.
-    height = 2**31 - F.abs(stated_height - 2**31)
-    row_bytes = whole_divide(width * 3 + 3, 4) * 4
-    checks = (
-        F.length(content) > HEADER_BYTES,
-        F.substring(content, 1, 2) == F.lit(b"BM"),
-        unsigned(INFO_SIZE_AT) >= 40,
-        F.substring(content, ENCODING_AT + 1, len(_PLAIN_ENCODING)) == F.lit(_PLAIN_ENCODING),
-        start >= HEADER_BYTES,
-        F.try_multiply(row_bytes, height).between(1, F.length(content) - start),
+    return F.struct(
+        *(unsigned(offset).alias(name) for name, offset in _HEADER_FIELDS.items()),
+        F.length(content).alias("length"),
+        (holds(0, b"BM") & holds(_ENCODING_AT, _PLAIN_ENCODING)).alias("plain"),
     )
-    size = F.struct(height.try_cast("int").alias("height"), width.try_cast("int").alias("width"))
-    return F.when(all_of(checks), size)
+
+
+def bitmap_layout(header: ColumnOrName) -> Column:
+    """The `pixel_layout` that a `bitmap_header` describes; null unless the file is a complete, plain BMP."""
+    header = as_column(header)
+    # The height is a signed number. Rows are stored bottom first unless it is negative.
+    start, height, top_first = header.start, 2**31 - F.abs(header.height - 2**31), header.height >= 2**31
+    row_bytes = whole_divide(header.width * 3 + 3, 4) * 4
+    pixel_bytes = F.try_multiply(row_bytes, height)
+    top_row = F.when(top_first, start).otherwise(start + pixel_bytes - row_bytes)
+    row_step = F.when(top_first, row_bytes).otherwise(-row_bytes)
+    checks = header.plain, header.info_size >= 40, start >= HEADER_BYTES, pixel_bytes.between(1, header.length - start)
+    return F.when(all_of(checks), pixel_layout(height, header.width, F.lit(3), top_row, row_step))

@@ -30,6 +30,13 @@ def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.drop(*names)
 
 
+def parse_selector(text: str) -> Selector:
+    """A selector as it is typed on a command line: 'strike', '3' or 'p_bid:p_ask'."""
+    if ":" in text:
+        return slice(*text.split(":", 1))
+    return int(text) if text.isdecimal() else text
+
+
 def resolve_columns(df: DataFrame, selectors: Iterable[Selector]) -> list[str]:
     """The names that the selectors stand for, in order. Either end of a range may be open."""
     available, names = df.columns, []

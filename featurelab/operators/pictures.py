@@ -1,13 +1,12 @@
-"""Per-picture work on a table of BMP files: resizing, channel centring and frozen models.
+"""Per-picture work on a table of pictures: resizing, channel centring and frozen models.
 
-The input has the file's `content` and its checked `height`, which is null for a file that is no picture.
+The input has the file's `content` and its pixel `layout`, which is null for a file that is no picture.
 Each picture crosses to Python once, and full-size pixels come back only where they are the result.
 """
 
 from __future__ import annotations
 
 import hashlib
-import struct
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -17,7 +16,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from featurelab.arrow_columns import schema_with
-from featurelab.functions.bitmaps import PIXELS_AT, WIDTH_AT
 from featurelab.runtime import ship_package
 
 MODEL_SIDE = 224
@@ -30,13 +28,9 @@ PICTURES_PER_BATCH = 64
 PictureModel = Callable[[np.ndarray], np.ndarray]
 
 
-def decode(content: bytes) -> np.ndarray:
-    """A checked BMP as rows from the top, columns from the left, and blue, green, red."""
-    (start,) = struct.unpack_from("<I", content, PIXELS_AT)
-    width, height = struct.unpack_from("<ii", content, WIDTH_AT)
-    row_bytes = (width * 3 + 3) // 4 * 4
-    pixels = np.ndarray((abs(height), width, 3), np.uint8, content, start, (row_bytes, 3, 1))
-    return pixels[::-1] if height > 0 else pixels
+def view_pixels(content: bytes, height: int, width: int, channels: int, top_row: int, row_step: int) -> np.ndarray:
+    """A picture as rows from the top, columns from the left, and blue, green, red. Grey fills all three."""
+    return np.ndarray((height, width, 3), np.uint8, content, top_row, (row_step, channels, int(channels > 1)))
 
 
 def resize(picture: np.ndarray, height: int, width: int) -> np.ndarray:
@@ -55,7 +49,7 @@ def centre(picture: np.ndarray) -> np.ndarray:
 
 
 def map_pictures(files: DataFrame, function: Callable[[np.ndarray], Sequence], schema: str) -> DataFrame:
-    """Replace `content` by the columns of `schema`, which `function` computes from the decoded picture."""
+    """Replace `content` and `layout` by the columns of `schema`, which `function` computes from the pixels."""
     ship_package(files.sparkSession)
     fields = [(field.name, to_arrow_type(field.dataType)) for field in StructType.fromDDL(schema)]
 
@@ -64,15 +58,15 @@ def map_pictures(files: DataFrame, function: Callable[[np.ndarray], Sequence], s
             for start in range(0, batch.num_rows, PICTURES_PER_BATCH):
                 rows = batch.slice(start, PICTURES_PER_BATCH)
                 results = [
-                    function(decode(content)) if height else [None] * len(fields)
-                    for content, height in zip(rows["content"].to_pylist(), rows["height"].to_pylist())
+                    function(view_pixels(content, **layout)) if layout else [None] * len(fields)
+                    for content, layout in zip(rows["content"].to_pylist(), rows["layout"].to_pylist())
                 ]
-                rows = rows.drop_columns("content")
+                rows = rows.drop_columns(["content", "layout"])
                 for (name, kind), values in zip(fields, zip(*results)):
                     rows = rows.append_column(name, pa.array(values, kind))
                 yield rows
 
-    return files.mapInArrow(apply, schema_with(files.drop("content"), schema))
+    return files.mapInArrow(apply, schema_with(files.drop("content", "layout"), schema))
 
 
 def resize_pictures(files: DataFrame, height: int = MODEL_SIDE, width: int = MODEL_SIDE) -> DataFrame:

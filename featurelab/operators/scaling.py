@@ -63,7 +63,7 @@ class MinMaxScaling:
 
 def fit_min_max(df: DataFrame, columns: Iterable[Selector], by: Sequence[str] = ()) -> MinMaxScaling:
     """Find the least and greatest finite value of the columns, chosen by name, position or range."""
-    names = resolve_columns(df, columns)
+    names = list(dict.fromkeys(resolve_columns(df, columns)))
     extents = []
     for name in names:
         low, high = F.min(name), F.max(name)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.operators.columns import drop_columns, drop_incomplete, null_non_finite, require_columns
+from featurelab.operators.columns import drop_columns, drop_incomplete, null_non_finite, parse_selector, require_columns
 from featurelab.operators.pricing import AS_WRITTEN, STANDARD, with_binomial_step, with_put_values
 from featurelab.operators.scaling import fit_min_max
 from featurelab.operators.splits import exact_split, stable_split
@@ -101,13 +102,18 @@ def option_stable_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return stable_split(short_dated(read_history(spark, data_dir)).select("quote_id"), ["quote_id"], SPLIT_SEED)
 
 
-def option_scaled_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Scale the 15 inputs and the target to the unit range, fill gaps with 0, and store the fitted extents."""
+def option_scaled_matrix(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, inputs: Sequence[str] = MODEL_INPUTS[AS_WRITTEN]
+) -> DataFrame:
+    """Scale the inputs and the target to the unit range, fill gaps with 0, and store the fitted extents.
+
+    An input is a column of the feature table, by name, by position from 0, or as an inclusive range 'first:last'.
+    """
     features = derive_features(short_dated(put_quotes(read_history(spark, data_dir))))
-    inputs = MODEL_INPUTS[AS_WRITTEN]
-    scaling = fit_min_max(features, [*inputs, TARGET])
+    chosen = [parse_selector(text) for text in inputs]
+    scaling = fit_min_max(features, [*chosen, TARGET])
     publish(output or scratch_folder(spark, "option-matrix"), extents=scaling.extents())
-    return scaling.matrix(features, inputs, TARGET).select("quote_id", "features", "target")
+    return scaling.matrix(features, chosen, TARGET).select("quote_id", "features", "target")
 
 
 JOBS = (

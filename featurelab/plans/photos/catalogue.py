@@ -1,21 +1,18 @@
-"""A `split/class/name.bmp` tree as labelled pictures, and their preparation for frozen models."""
+"""A `split/class/name` tree as labelled pictures, and their preparation for frozen models."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.functions.bitmaps import bitmap_size
 from featurelab.functions.flags import first_failure
-from featurelab.functions.text import extension
 from featurelab.models.backbones import OnnxBackbone, PatchBackbone
 from featurelab.models.store import load_networks
-from featurelab.operators.columns import evaluate_once
 from featurelab.operators.encoding import class_dictionary
 from featurelab.operators.joins import attach
 from featurelab.operators.pictures import PictureModel, apply_models, centre_pictures, resize_pictures
 from featurelab.runtime import scratch_folder, spread
-from featurelab.sources.file_tree import describe_files, read_file_tree
+from featurelab.sources.file_tree import describe_files, inspect_bitmaps, read_file_tree, read_picture_tree
 from featurelab.sources.inputs import read_input
 from featurelab.sources.tables import Table, publish
 
@@ -24,26 +21,27 @@ BACKBONE = "backbone_a"
 
 
 def read_files(spark: SparkSession, data_dir: str, tree: str | None = None) -> DataFrame:
-    """The table of image files, or the same columns from a real folder tree."""
-    return read_file_tree(spark, tree) if tree else read_input(spark, data_dir, "image_files")
+    """The inspected table of image files, or a real folder tree, which may hold JPEG and PNG files too."""
+    return read_picture_tree(spark, tree) if tree else inspect_bitmaps(read_input(spark, data_dir, "image_files"))
 
 
 def check_files(files: DataFrame) -> DataFrame:
-    """Give each file a `status` and, if that is 'ok', its split, class and size. Works on a table or a stream."""
-    inspected = evaluate_once(files, {"segments": F.split("path", "/"), "size": bitmap_size("content")})
+    """Give each inspected file a `status` and, if that is 'ok', its split, class and size. Works on a stream too."""
+    segments = F.split("path", "/")
     facts = {
-        "split": F.get("segments", 0),
-        "class_name": F.get("segments", 1),
-        "height": F.col("size.height"),
-        "width": F.col("size.width"),
+        "split": F.get(segments, 0),
+        "class_name": F.get(segments, 1),
+        "height": F.col("layout.height"),
+        "width": F.col("layout.width"),
+        "layout": F.col("layout"),
     }
     checks = {
-        "misplaced": (F.size("segments") >= 3) & facts["split"].isin(*SPLITS),
-        "not_image": extension("path") == "bmp",
-        "unreadable": F.col("size").isNotNull(),
+        "misplaced": (F.size(segments) >= 3) & facts["split"].isin(*SPLITS),
+        "not_image": F.col("is_image"),
+        "unreadable": F.col("layout").isNotNull(),
     }
     known = (F.when(F.col("status") == "ok", fact).alias(name) for name, fact in facts.items())
-    return inspected.withColumn("status", first_failure(checks)).select("path", "status", *known, "content")
+    return files.withColumn("status", first_failure(checks)).select("path", "status", *known, "content")
 
 
 def usable_pictures(files: DataFrame) -> DataFrame:
@@ -58,7 +56,7 @@ def rejected_files(files: DataFrame) -> DataFrame:
 
 def input_file_manifest(spark: SparkSession, data_dir: str, *, tree: str | None = None) -> DataFrame:
     """List every file, picture or not, with its folder, name, extension and size."""
-    return describe_files(read_files(spark, data_dir, tree))
+    return describe_files(read_file_tree(spark, tree) if tree else read_input(spark, data_dir, "image_files"))
 
 
 def labelled_image_scan(

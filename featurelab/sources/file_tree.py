@@ -1,36 +1,73 @@
-"""A folder tree as a table with one row per file."""
+"""A folder tree as a table with one row per file, and the pictures among its files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurelab.functions.bitmaps import bitmap_header, bitmap_layout, pixel_layout
 from featurelab.functions.text import extension, file_name, parent_folder
+from featurelab.operators.columns import evaluate_once
 from featurelab.sources import storage
 
+COMPRESSED_FORMATS = ("jpg", "jpeg", "png")
+
+
+def _relative(spark: SparkSession, path: Column, root: str) -> Column:
+    depth = sum(1 for segment in storage.qualified(spark, root).split("/") if segment)
+    return F.regexp_replace(path, rf"\A([^/]+/+){{{depth}}}", "")
 
-def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below `root`, with its relative `path`, `modified_at` and `content`.
+
+def read_file_tree(spark: SparkSession, root: str, skipped_extensions: Sequence[str] = ()) -> DataFrame:
+    """Every file below `root`, with its relative `path`, `modified_at`, `content` and `n_bytes`.
 
     Spark's file source passes over empty files and names that start with a dot or an underscore.
     """
-    prefix = storage.qualified(spark, str(root)).rstrip("/") + "/"
-    files = spark.read.format("binaryFile").load(prefix, recursiveFileLookup=True)
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
+    files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
+    # A filter on the metadata column keeps the skipped files from being opened at all.
+    return files.where(~extension("_metadata.file_name").isin(*skipped_extensions)).select(
+        _relative(spark, F.col("path"), root).alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         "content",
+        F.col("length").alias("n_bytes"),
     )
 
 
 def describe_files(files: DataFrame) -> DataFrame:
-    """Each file's folder, name, extension, depth and size."""
+    """Each file's folder, name, extension, depth and size. Contents are read only if the size is not listed."""
+    n_bytes = F.col("n_bytes") if "n_bytes" in files.columns else F.length("content").cast("bigint")
     return files.select(
         "path",
         parent_folder("path").alias("folder"),
         file_name("path").alias("file_name"),
         extension("path").alias("extension"),
         (F.size(F.split("path", "/")) - 1).alias("depth"),
-        F.length("content").cast("bigint").alias("n_bytes"),
+        n_bytes.alias("n_bytes"),
         "modified_at",
     )
+
+
+def inspect_bitmaps(files: DataFrame) -> DataFrame:
+    """Each file's `path` and `content`, whether it `is_image` by name, and its pixel `layout` if it is readable.
+
+    Works on a table or a stream.
+    """
+    headers = evaluate_once(files, {"header": bitmap_header("content"), "is_image": extension("path") == "bmp"})
+    return evaluate_once(headers, {"layout": bitmap_layout("header")}).select("path", "content", "is_image", "layout")
+
+
+def read_picture_tree(spark: SparkSession, root: str) -> DataFrame:
+    """A folder tree like `inspect_bitmaps`, but with JPEG and PNG files decoded by Spark's image source."""
+    any_case = ",".join("".join(f"[{letter}{letter.upper()}]" for letter in name) for name in COMPRESSED_FORMATS)
+    images = spark.read.format("image").load(root, recursiveFileLookup=True, pathGlobFilter=f"*.{{{any_case}}}")
+    image = F.col("image")
+    layout = pixel_layout(image.height, image.width, image.nChannels, F.lit(0), image.width * image.nChannels)
+    decoded = images.select(
+        _relative(spark, F.url_decode(F.replace(image.origin, F.lit("+"), F.lit("%2B"))), root).alias("path"),
+        image.data.alias("content"),
+        F.lit(True).alias("is_image"),
+        F.when(image.height > 0, layout).alias("layout"),
+    )
+    return inspect_bitmaps(read_file_tree(spark, root, COMPRESSED_FORMATS)).unionByName(decoded)

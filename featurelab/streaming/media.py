@@ -10,6 +10,7 @@ from featurelab.plans.photos.catalogue import check_files
 from featurelab.plans.photos.classifiers import load_classifiers, p_cracked, predicted_class
 from featurelab.plans.videos.frames import name_images, sample_frames, sampling_settings
 from featurelab.runtime import scratch_folder
+from featurelab.sources.file_tree import inspect_bitmaps
 from featurelab.sources.inputs import read_input
 from featurelab.sources.tables import Table
 from featurelab.streaming.feeds import append_stream, merge_stream, read_feed
@@ -37,7 +38,8 @@ def stream_image_scoring(
     """Classify picture files with a saved model as they arrive; a bad file gets a status instead of a class."""
     output = output or scratch_folder(spark, "stream-scoring")
     classifier = load_classifiers(read_input(spark, data_dir, "model_weights"), [model])[model]
-    classed = apply_models(check_files(read_feed(spark, data_dir, "image_files", output)), {"logits": classifier})
+    files = check_files(inspect_bitmaps(read_feed(spark, data_dir, "image_files", output)))
+    classed = apply_models(files, {"logits": classifier})
     predictions = classed.select(
         "path", "status", p_cracked("logits").alias("p_cracked"), predicted_class("logits").alias("predicted_class")
     )

@@ -84,6 +84,12 @@ def test_expiry_filter_reaches_the_scan(spark, sample):
     assert "LessThan(dte,60.0)" in physical_plan(features.option_stable_split(spark, sample))
 
 
+def test_matrix_inputs_are_chosen_by_position_name_or_range(spark, awkward, tmp_path):
+    matrix = features.option_scaled_matrix(spark, awkward, str(tmp_path), inputs=["2", "dte", "strike:p_ask"])
+    assert_matches_sql(matrix, awkward, f"SELECT * REPLACE (features[:5] AS features) FROM ({sql.SCALED_MATRIX})")
+    assert stored(spark, tmp_path, "extents").where("column_name = 'dte'").first() == ("dte", -1, 59.99)
+
+
 def _vendor_file(path, header, lines):
     path.write_text("\r\n".join([awkward_rows.BYTE_ORDER_MARK + header, *lines]), encoding="utf-8")
     return str(path)

@@ -1,4 +1,6 @@
 import hashlib
+import struct
+import zlib
 from functools import partial
 
 import numpy as np
@@ -90,10 +92,38 @@ def _write_tree(root, files):
     return str(root)
 
 
-def test_a_real_folder_tree_is_read_with_relative_paths(spark, tmp_path):
-    files = {"train/cracked/batch 2/a (copy) 50%.bmp": bitmap(PHOTOS["train/cracked/a.bmp"]), "notes.txt": b"notes"}
-    scanned = catalogue.labelled_image_scan(spark, "", tree=_write_tree(tmp_path / "my photos", files))
-    assert {(row.path, row.status) for row in scanned.collect()} == set(zip(files, ("ok", "misplaced")))
+def _png(picture):
+    """A PNG file of an array of grey, red-green-blue or red-green-blue-alpha pixels."""
+    height, width, channels = picture.shape
+    chunks = (
+        b"IHDR" + struct.pack(">IIBB3x", width, height, 8, {1: 0, 3: 2, 4: 6}[channels]),
+        b"IDAT" + zlib.compress(b"".join(b"\0" + row.tobytes() for row in picture)),
+        b"IEND",
+    )
+    framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
+    return b"\x89PNG\r\n\x1a\n" + b"".join(framed)
+
+
+def test_a_real_folder_tree_may_mix_formats(spark, tmp_path):
+    colour = PHOTOS["train/cracked/a.bmp"]
+    grey = colour[:, :, :1]
+    pictures = {
+        "train/cracked/batch 2/a (copy) 50%.bmp": (bitmap(colour), colour),
+        "train/cracked/a+b 50%.PNG": (_png(colour), colour),
+        "valid/intact/see-through.png": (_png(np.dstack([colour, grey])), colour),
+        "test/intact/grey.png": (_png(grey), grey.repeat(3, axis=2)),
+    }
+    files = {path: content for path, (content, _) in pictures.items()} | {"notes.txt": b"x", "test/intact/x.jpg": b"x"}
+    tree = _write_tree(tmp_path / "my photos", files)
+
+    sizes = catalogue.input_file_manifest(spark, "", tree=tree).select("path", "n_bytes")
+    assert dict(sizes.collect()) == {path: len(content) for path, content in files.items()}
+    rejected = catalogue.labelled_image_scan(spark, "", tree=tree).where("status != 'ok'").select("path", "status")
+    assert dict(rejected.collect()) == {"notes.txt": "misplaced", "test/intact/x.jpg": "unreadable"}
+    centred = {row.path: row.centred for row in catalogue.image_channel_centring(spark, "", tree=tree).collect()}
+    assert centred.keys() == pictures.keys()
+    for path, (_, expected) in pictures.items():
+        np.testing.assert_allclose(centred[path], by_hand.centred(expected).ravel(), atol=1e-4)
 
 
 def test_transfer_model_learns_and_can_be_evaluated_again(spark, sample, tmp_path):
