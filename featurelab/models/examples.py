@@ -24,7 +24,7 @@ from featurelab.runtime import checkpoint, ship_package
 T = TypeVar("T")
 
 # A task holds one block in memory at a time, and its partition stays far below an executor's memory.
-VALUES_PER_BLOCK = 2**23
+VALUES_PER_BLOCK = 2**21
 VALUES_PER_PARTITION = 2**27
 
 _PARTIALS_SCHEMA = StructType().add("slot", LongType()).add("sums", BinaryType())

@@ -88,6 +88,29 @@ def gradient_pass(learners: Sequence[Learner], blocks: Iterable[Block], slot: in
     return sums
 
 
+class _LocalRun:
+    """One learner's epochs on one partition, with the scores of every step."""
+
+    def __init__(self, learner: Learner, slot: int, epochs: int, measure: bool):
+        self.replica = Replica(learner, slot)
+        self.untrained = Replica(copy.deepcopy(learner), slot) if measure else None
+        self.epochs = min(epochs, learner.recipe.epochs - learner.epoch)
+        self.by_step = np.zeros((0, self.epochs, 3))
+        self.held_out = np.zeros(3)
+
+    def visit(self, block: Block) -> None:
+        if self.untrained:
+            self.held_out += self.untrained.measure(block)
+        steps = np.stack([self.replica.learn(block) for _ in range(self.epochs)], axis=1)
+        self.by_step = np.concatenate([self.by_step, steps])
+
+    def sums(self, keep_steps: bool) -> dict[str, np.ndarray]:
+        train = self.by_step.sum(axis=0)
+        state = self.replica.learner.weighted_state(n_rows=int(train[0, 0]))
+        by_step = self.by_step if keep_steps else self.by_step[:0]
+        return state | {"train": train, "held_out": self.held_out, "by_step": by_step}
+
+
 @np.errstate(over="ignore", invalid="ignore")
 def learning_pass(
     learners: Sequence[Learner],
@@ -102,18 +125,8 @@ def learning_pass(
     Returns its weighted state and the `train` scores by epoch. With `measure`, also the `held_out` scores of the
     weights that it arrived with, and with `keep_steps` the scores `by_step` and epoch.
     """
-    replicas = [Replica(learner, slot) for learner in learners]
-    arrivals = [Replica(copy.deepcopy(learner), slot) for learner in learners] if measure else []
-    counts = [min(epochs, learner.recipe.epochs - learner.epoch) for learner in learners]
-    steps = [[np.zeros((0, count, 3))] for count in counts]
-    held_out = np.zeros((len(learners), 3))
+    runs = [_LocalRun(learner, slot, epochs, measure) for learner in learners]
     for block in blocks:
-        for arrival, scores in zip(arrivals, held_out):
-            scores += arrival.measure(block)
-        for replica, count, taken in zip(replicas, counts, steps):
-            taken.append(np.stack([replica.learn(block) for _ in range(count)], axis=1))
-    return [
-        learner.weighted_state(int(by_step[:, 0, 0].sum()))
-        | {"train": by_step.sum(axis=0), "held_out": scores, "by_step": by_step if keep_steps else by_step[:0]}
-        for learner, by_step, scores in zip(learners, map(np.concatenate, steps), held_out)
-    ]
+        for run in runs:
+            run.visit(block)
+    return [run.sums(keep_steps) for run in runs]

@@ -3,7 +3,7 @@
 A pass is one Spark job over the packed examples, and all runs that are fitted together share it. There are two
 ways to learn:
 
-* `fit_full_batch` adds up the exact gradient of all rows, so its result does not depend on the partitioning.
+* `fit_full_batch` adds up the exact gradient of all rows, so only dropout depends on the partitioning.
 * `fit_mini_batch` lets every partition take mini-batch steps on its own and then averages the replicas (local
   SGD; McMahan et al., 2017). One job per step would not scale, because the steps grow with the data. The result
   is repeatable for a given number of partitions.

@@ -48,7 +48,7 @@ def _expired_contracts(history: DataFrame) -> DataFrame:
 
 
 def itm_at_expiry_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each quote by its contract's outcome; a quote on the last day is judged by its own price."""
+    """Label each quote by its contract's outcome; a quote on the last day goes by its own price."""
     history = read_history(spark, data_dir)
     labelled = attach(history, _expired_contracts(history).where("itm_exp = 1"), CONTRACT)
     label = F.when(F.col("dte") == 0, _has_value()).otherwise(flag(is_positive("dte") & (F.col("itm_exp") == 1)))

@@ -1,6 +1,6 @@
 """Keeping every k-th frame of each video as a named, labelled image.
 
-Frames are judged one by one against their video's settings, so no task ever needs a whole video.
+Frames are checked one by one against their video's settings, so no task ever needs a whole video.
 """
 
 from __future__ import annotations

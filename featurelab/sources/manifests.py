@@ -1,0 +1,49 @@
+"""The numbered manifests that say which folders make up an output table."""
+
+from __future__ import annotations
+
+import json
+from bisect import bisect_left
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from itertools import count
+
+from pyspark.sql import SparkSession
+
+from featurelab.sources import storage
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """A table's rows are those of its `parts`, except for the `keys` that its `upserts` replace, oldest first."""
+
+    file_format: str
+    schema: dict
+    parts: Sequence[str]
+    upserts: Sequence[str] = ()
+    keys: Sequence[str] = ()
+
+
+def _location(table: str, version: int) -> str:
+    return f"{table}/_manifests/{version:010d}.json"
+
+
+def _last_version(spark: SparkSession, table: str) -> int:
+    """0 without any manifest. They are numbered without gaps, so a search saves listing them all."""
+
+    def is_free(version: int) -> bool:
+        return not storage.exists(spark, _location(table, version))
+
+    beyond = next(2**power for power in count() if is_free(2**power))
+    return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
+
+
+def current(spark: SparkSession, table: str) -> Manifest | None:
+    """The last manifest of the table at a location, if it has any."""
+    version = _last_version(spark, table)
+    return Manifest(**json.loads(storage.read_bytes(spark, _location(table, version)))) if version else None
+
+
+def commit(spark: SparkSession, table: str, manifest: Manifest) -> None:
+    """Make a manifest the current one, in a single step."""
+    storage.write_new(spark, _location(table, _last_version(spark, table) + 1), json.dumps(asdict(manifest)).encode())

@@ -8,12 +8,10 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
-import json
+import dataclasses
 import uuid
-from bisect import bisect_left
 from collections.abc import Sequence
 from functools import partial, reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +21,9 @@ from featurelab.functions.flags import flag
 from featurelab.functions.text import folder_name
 from featurelab.operators.joins import attach
 from featurelab.runtime import concurrently
-from featurelab.sources import storage
+from featurelab.sources import manifests, storage
 from featurelab.sources.csv_files import LINE_END, read_csv, write_csv
+from featurelab.sources.manifests import Manifest
 
 # How many upserts may pile up, and the share of the table's size at which they are folded into it.
 MAX_PENDING_UPSERTS = 8
@@ -41,43 +40,48 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._manifest())
+        return self._manifest() is not None
 
     def parts(self) -> list[str]:
         """The names of the folders that hold the table's rows now."""
         manifest = self._manifest()
-        return manifest.get("parts", []) + manifest.get("upserts", [])
+        return [*manifest.parts, *manifest.upserts] if manifest else []
 
     def folders(self) -> list[str]:
-        """The locations of those folders, for readers outside this library."""
-        return [f"{self.location}/{part}" for part in self.parts()]
+        """The locations of those folders. Unless the table takes upserts, any tool can read them as they are."""
+        return self._folders(self.parts())
 
     def stale_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, which no new reader uses."""
-        live = set(self.parts())
-        names = storage.list_names(self.spark, self.location)
-        return [f"{self.location}/{name}" for name in names if name.startswith("part-") and name not in live]
+        """Folders of replaced or unfinished writes, which no new reader uses. Ask while nothing is writing."""
+        written = {name for name in storage.list_names(self.spark, self.location) if name.startswith("part-")}
+        return self._folders(sorted(written.difference(self.parts())))
 
     def read(self) -> DataFrame:
         """The rows as of the last completed write."""
         manifest = self._manifest()
-        if not manifest:
+        if manifest is None:
             raise FileNotFoundError(f"No completed table at {self.location}")
         return self._rows(manifest)
 
+    def read_folder(self, column: str, value: str) -> DataFrame:
+        """The rows with one value of a column that the table is organised by. No other file is opened."""
+        folder = F.concat(F.lit(f"/{column}_folder="), folder_name(F.lit(value)), F.lit("/"))
+        return self.read().where(F.col("_metadata.file_path").contains(folder))
+
     def replace(self, df: DataFrame, organise_by: Sequence[str] = ()) -> DataFrame:
         """Make `df` the whole table, with a folder per value of `organise_by`; return the stored rows."""
-        return self._switch_to(df.schema, [self.stage(df, organise_by)])
+        return self._switch_to([self.stage(df, organise_by)], df.schema)
 
     def replace_and_quarantine(
         self, df: DataFrame, usable: Column, quarantine: Table, organise_by: Sequence[str] = ()
     ) -> tuple[DataFrame, DataFrame]:
         """Replace this table by the `usable` rows and `quarantine` by the others, in a single pass over `df`."""
-        part, rejected = self.stage(df.withColumn("usable", flag(usable)), ["usable", *organise_by]), []
-        if storage.exists(self.spark, unusable := f"{self.location}/{part}/usable_folder=0"):
+        part = self.stage(df.withColumn("usable", flag(usable)), ["usable", *organise_by])
+        unusable = f"{self.location}/{part}/usable_folder=0"
+        any_unusable = storage.exists(self.spark, unusable)
+        if any_unusable:
             storage.move_new(self.spark, unusable, f"{quarantine.location}/{part}")
-            rejected.append(part)
-        return self._switch_to(df.schema, [part]), quarantine._switch_to(df.schema, rejected)
+        return self._switch_to([part], df.schema), quarantine._switch_to([part] if any_unusable else [], df.schema)
 
     def stage(self, df: DataFrame, organise_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder that readers do not see yet, and return its name for `add`."""
@@ -93,7 +97,7 @@ class Table:
 
     def add(self, part: str, schema: StructType) -> None:
         """Append a staged folder to a table that takes no upserts."""
-        self._switch_to(schema, [*self.parts(), part])
+        self._commit(Manifest(self.file_format, schema.jsonValue(), [*self.parts(), part]))
 
     def append_new(self, df: DataFrame, keys: Sequence[str], organise_by: Sequence[str] = ()) -> None:
         """Append the rows whose keys are not stored yet, so that loading them again adds nothing."""
@@ -106,74 +110,58 @@ class Table:
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace all rows of the non-null keys in `changes` and add new keys, writing only the changes."""
-        manifest = self._manifest()
-        if manifest:
-            manifest["upserts"].append(self.stage(changes))
-        else:
-            manifest = self._describe(changes.schema, [self.stage(changes)])
-        manifest["keys"] = list(keys)
-        self._commit(self._compacted(manifest) if len(manifest["upserts"]) > MAX_PENDING_UPSERTS else manifest)
-
-    def _compacted(self, manifest: dict) -> dict:
+        earlier, part = self._manifest(), self.stage(changes)
+        if earlier is None:
+            self.add(part, changes.schema)
+            return
+        manifest = dataclasses.replace(earlier, upserts=[*earlier.upserts, part], keys=list(keys))
+        self._commit(self._compacted(manifest) if len(manifest.upserts) > MAX_PENDING_UPSERTS else manifest)
+
+    def _compacted(self, manifest: Manifest) -> Manifest:
         """Merge the upserts into one. The whole table is rewritten only once they are a fair share of it."""
-        base, upserts = (
-            sum(storage.size_in_bytes(self.spark, f"{self.location}/{part}") for part in manifest[kind])
-            for kind in ("parts", "upserts")
-        )
-        if upserts < base * REWRITE_SHARE:
-            return manifest | {"upserts": [self.stage(self._upserted_rows(manifest))]}
-        return manifest | {"parts": [self.stage(self._rows(manifest))], "upserts": []}
-
-    def _switch_to(self, schema: StructType, parts: list[str]) -> DataFrame:
-        manifest = self._describe(schema, parts)
-        self._commit(manifest)
-        return self._rows(manifest)
-
-    def _describe(self, schema: StructType, parts: list[str]) -> dict:
-        return {"format": self.file_format, "schema": schema.jsonValue(), "parts": parts, "upserts": []}
+        if self._size(manifest.upserts) < self._size(manifest.parts) * REWRITE_SHARE:
+            return dataclasses.replace(manifest, upserts=[self.stage(self._upserted_rows(manifest))])
+        return dataclasses.replace(manifest, parts=[self.stage(self._rows(manifest))], upserts=[])
 
-    def _upserted_rows(self, manifest: dict) -> DataFrame:
+    def _upserted_rows(self, manifest: Manifest) -> DataFrame:
         """For each key, its rows in the last upsert that has it."""
-        keys, upserts = manifest["keys"], [self._scan(manifest, [part]) for part in manifest["upserts"]]
+        upserts = [self._scan(manifest, [part]) for part in manifest.upserts]
         if len(upserts) == 1:
             return upserts[0]
         changes = reduce(DataFrame.union, (rows.withColumn("_upsert", F.lit(n)) for n, rows in enumerate(upserts)))
-        newest = changes.groupBy(*keys).agg(F.max("_upsert").alias("_upsert"))
-        return changes.join(newest, [*keys, "_upsert"], "left_semi").select(*upserts[0].columns)
+        newest = changes.groupBy(*manifest.keys).agg(F.max("_upsert").alias("_upsert"))
+        return changes.join(newest, newest.columns, "left_semi").select(*upserts[0].columns)
 
-    def _rows(self, manifest: dict) -> DataFrame:
-        base = self._scan(manifest, manifest["parts"])
-        if not manifest["upserts"]:
+    def _rows(self, manifest: Manifest) -> DataFrame:
+        base = self._scan(manifest, manifest.parts)
+        if not manifest.upserts:
             return base
-        changed_keys = self._scan(manifest, manifest["upserts"]).select(*manifest["keys"]).distinct()
-        unchanged = base.join(changed_keys, manifest["keys"], "left_anti").select(*base.columns)
+        changed_keys = self._scan(manifest, manifest.upserts).select(*manifest.keys).distinct()
+        unchanged = base.join(changed_keys, changed_keys.columns, "left_anti").select(*base.columns)
         return unchanged.unionByName(self._upserted_rows(manifest))
 
-    def _scan(self, manifest: dict, parts: list[str]) -> DataFrame:
-        schema = StructType.fromJson(manifest["schema"])
-        folders = [f"{self.location}/{part}" for part in parts]
-        if manifest["format"] == "csv":
-            return read_csv(self.spark, folders, schema, line_end=LINE_END)
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
-
-    def _version(self) -> int:
-        """The last manifest, or 0. They are numbered without gaps, so a search saves listing them all."""
+    def _scan(self, manifest: Manifest, parts: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema)
+        if manifest.file_format == "csv":
+            return read_csv(self.spark, self._folders(parts), schema, line_end=LINE_END)
+        return self.spark.read.schema(schema).parquet(*self._folders(parts), recursiveFileLookup=True)
 
-        def is_free(version: int) -> bool:
-            return not storage.exists(self.spark, self._manifest_location(version))
+    def _folders(self, parts: Sequence[str]) -> list[str]:
+        return [f"{self.location}/{part}" for part in parts]
 
-        beyond = next(2**power for power in count() if is_free(2**power))
-        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
+    def _size(self, parts: Sequence[str]) -> int:
+        return sum(storage.size_in_bytes(self.spark, folder) for folder in self._folders(parts))
 
-    def _manifest_location(self, version: int) -> str:
-        return f"{self.location}/_manifests/{version:010d}.json"
+    def _switch_to(self, parts: Sequence[str], schema: StructType) -> DataFrame:
+        manifest = Manifest(self.file_format, schema.jsonValue(), parts)
+        self._commit(manifest)
+        return self._rows(manifest)
 
-    def _manifest(self) -> dict:
-        version = self._version()
-        return json.loads(storage.read_bytes(self.spark, self._manifest_location(version))) if version else {}
+    def _manifest(self) -> Manifest | None:
+        return manifests.current(self.spark, self.location)
 
-    def _commit(self, manifest: dict) -> None:
-        storage.write_new(self.spark, self._manifest_location(self._version() + 1), json.dumps(manifest).encode())
+    def _commit(self, manifest: Manifest) -> None:
+        manifests.commit(self.spark, self.location, manifest)
 
 
 def publish(output: str, file_format: str = "parquet", **tables: DataFrame) -> dict[str, DataFrame]:

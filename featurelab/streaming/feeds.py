@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,15 +23,17 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, output: str) -> Dat
 
     A folder is watched for new files. A single file cannot grow, so it is cut into pieces once and replayed.
     """
-    table, location = read_input(spark, data_dir, name), input_location(data_dir, name)
-    if storage.is_folder(spark, location):
-        files_per_batch = min(math.ceil(len(table.inputFiles()) / BATCHES), MAX_FILES_PER_BATCH)
-    else:
-        pieces = Table(spark, f"{output}/replayed_{name}")
+    location, schema = input_location(data_dir, name), ddl(INPUTS[name])
+    n_files = len(spark.read.schema(schema).parquet(location).inputFiles())
+    # Reading the table checks its columns, which a declared schema would silently fill with nulls.
+    table = read_input(spark, data_dir, name) if n_files else None
+    if not storage.is_folder(spark, location):
+        pieces, n_files = Table(spark, f"{output}/replayed_{name}"), BATCHES * PIECES_PER_BATCH
         if not pieces.exists():
-            pieces.replace(table.repartition(BATCHES * PIECES_PER_BATCH))
-        location, files_per_batch = pieces.folders()[0], PIECES_PER_BATCH
-    return spark.readStream.schema(ddl(INPUTS[name])).option("maxFilesPerTrigger", files_per_batch).parquet(location)
+            pieces.replace(table.repartition(n_files))
+        (location,) = pieces.folders()
+    files_per_batch = min(max(n_files // BATCHES, 1), MAX_FILES_PER_BATCH)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(location)
 
 
 def _drain(writer: DataStreamWriter, output: str, name: str) -> None:

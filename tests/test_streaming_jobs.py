@@ -39,6 +39,13 @@ def test_resumed_stream_matches_sql(spark, awkward, feed, tmp_path):
     assert_matches_sql(_run_in_two_sittings(spark, job, feed, tmp_path), awkward, expected)
 
 
+@pytest.mark.parametrize("feed", ["spot_prices", "option_csv_lines"])
+def test_a_stream_may_start_before_any_file_has_arrived(spark, feed, tmp_path):
+    job, _ = STREAMS[feed]
+    (tmp_path / f"{feed}.parquet").mkdir()
+    assert job(spark, str(tmp_path)).count() == 0
+
+
 def test_frames_are_sampled_when_the_videos_are_too_many_to_broadcast(spark, awkward, large_lookups, many_tasks):
     assert_matches_sql(media.stream_frame_sampling(spark, awkward), awkward, sql.SAMPLED_FRAMES)
 

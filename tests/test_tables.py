@@ -37,6 +37,14 @@ def test_an_empty_organised_table_keeps_its_columns(spark, tmp_path):
     assert (empty.dtypes, empty.count()) == ([("key", "int"), ("value", "string")], 0)
 
 
+def test_one_folder_is_read_without_opening_the_others(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    table.replace(_rows(spark, (1, "in/out"), (2, "boat")), organise_by=["value"])
+    for path in tmp_path.glob("*/value_folder=boat/*.parquet"):
+        path.write_text("damaged on purpose for this test")
+    assert table.read_folder("value", "in/out").collect() == [(1, "in/out")]
+
+
 @pytest.mark.parametrize("n_usable", [0, 1, 2])
 def test_unusable_rows_go_to_the_quarantine(spark, tmp_path, n_usable):
     rows, table, quarantine = [(0, "a"), (1, None)], Table(spark, tmp_path / "good"), Table(spark, tmp_path / "bad")
