@@ -32,10 +32,16 @@ class PatchBackbone:
         """The side of a patch, in pixels."""
         return math.isqrt(self.network.sizes[0] // 3)
 
+    @cached_property
+    def _patches(self) -> np.ndarray:
+        """One buffer per worker: fresh memory for every picture would cost more than the network."""
+        count = MODEL_SIDE // self.side
+        return np.empty((count, count, self.side, self.side * 3))
+
     def __call__(self, picture: np.ndarray) -> np.ndarray:
-        side, count = self.side, MODEL_SIDE // self.side
-        patches = picture.reshape(count, side, count, side * 3).swapaxes(1, 2).reshape(count * count, -1)
-        return self.network.forward(patches).mean(axis=0)
+        count = len(self._patches)
+        self._patches[:] = picture.reshape(count, self.side, count, -1).swapaxes(1, 2)
+        return self.network.forward(self._patches.reshape(count * count, -1)).mean(axis=0)
 
 
 @dataclass(frozen=True)

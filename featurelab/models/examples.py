@@ -40,7 +40,7 @@ class Block(NamedTuple):
 
     def take(self, rows: np.ndarray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
         """The scaled inputs and the labels of some rows."""
-        return np.divide(self.inputs[rows], self.divisor, dtype=dtype), self.labels[rows]
+        return np.divide(self.inputs.take(rows, axis=0), self.divisor, dtype=dtype), self.labels[rows]
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

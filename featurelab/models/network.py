@@ -129,12 +129,13 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def encode_targets(network: Network, labels: np.ndarray) -> np.ndarray:
     """Labels in the shape of the network's outputs."""
     width, dtype = network.sizes[-1], network.parameters.dtype
-    return np.eye(width, dtype=dtype)[labels] if width > 1 else labels.astype(dtype)[:, None]
+    return np.eye(width, dtype=dtype).take(labels, axis=0) if width > 1 else labels.astype(dtype)[:, None]
 
 
 def row_scores(outputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Per row: 1, its loss, and whether it is classed rightly. Sums of these can be added across tasks."""
-    outputs = outputs.astype(np.float64)
+    # Column order makes the reductions over a row's few outputs fast.
+    outputs = outputs.astype(np.float64, order="F")
     if outputs.shape[1] == 1:
         losses, right = np.square(outputs[:, 0] - labels) / 2, np.zeros(len(labels))
     else:
