@@ -35,15 +35,26 @@ SEARCH_SPACE = {
 SEARCH_SEED = 42
 FOLD_SEED = 43
 
+_RANKING_SCHEMA = (
+    "candidate int, n_trees int, max_features string, max_depth int, min_split int, min_leaf int, bootstrap boolean, "
+    "status string, fold_accuracy array<double>, mean_accuracy double, rank int"
+)
 
-def _training_rows(labelled: DataFrame) -> tuple[DataFrame, Binning]:
-    train = labelled.where(F.col("role") == "train")
+
+def _assign_roles(features: DataFrame) -> DataFrame:
+    """The labelled passengers with their `role`, and the passengers of the test list with none."""
+    to_predict = features.where(F.col("split") == "test")
+    return checkpoint(with_roles(features).drop("position").unionByName(to_predict, allowMissingColumns=True))
+
+
+def _training_rows(passengers: DataFrame) -> tuple[DataFrame, Binning]:
+    train = passengers.where(F.col("role") == "train")
     return train, Binning.fit(train, MODEL_FLAGS, ["fare"])
 
 
-def _fit_forest(labelled: DataFrame, n_trees: int) -> Forest:
-    train, binning = _training_rows(labelled)
-    return Forest.fit(train, "survived", binning, n_trees, MAX_DEPTH)
+def _predict_by_forest(passengers: DataFrame, n_trees: int) -> DataFrame:
+    train, binning = _training_rows(passengers)
+    return Forest.fit(train, "survived", binning, n_trees, MAX_DEPTH).predict(passengers)
 
 
 def _scores_by_role(predicted: DataFrame) -> DataFrame:
@@ -51,6 +62,17 @@ def _scores_by_role(predicted: DataFrame) -> DataFrame:
     return with_every_group(scores, "role", ROLES, zero=["n_passengers", "tp", "fp", "fn", "tn", "f1"])
 
 
+def _submit(predicted: DataFrame, output: str) -> DataFrame:
+    """Store the scores of every role and, as CSV, the predictions for the test list; return those."""
+    submission = predicted.where(F.col("split") == "test").select(F.col("predicted").alias("survived"), "passenger_id")
+    writes = [
+        partial(publish, output, scores=_scores_by_role(predicted)),
+        partial(publish, output, "csv", submission=submission.toDF("Survived", "PassengerId")),
+    ]
+    concurrently(predicted.sparkSession, writes)
+    return submission
+
+
 def passenger_survival_submission(
     spark: SparkSession,
     data_dir: str,
@@ -62,45 +84,36 @@ def passenger_survival_submission(
 ) -> DataFrame:
     """Prepare both lists, fit the forest, report its scores, and write a prediction for every test passenger."""
     output = output or scratch_folder(spark, "survival")
-    features = checkpoint(engineer_features(read_passengers(spark, data_dir, train_csv, test_csv)))
-    labelled, in_test = checkpoint(with_roles(features)), F.col("split") == "test"
-    forest, _ = concurrently(spark, [partial(_fit_forest, labelled, trees), partial(export_features, features, output)])
-    predicted = forest.predict(labelled.unionByName(features.where(in_test), allowMissingColumns=True))
-    submission = predicted.where(in_test).select(F.col("predicted").alias("survived"), "passenger_id")
-    reports = [
-        partial(publish, output, scores=_scores_by_role(predicted)),
-        partial(publish, output, "csv", submission=submission.toDF("Survived", "PassengerId")),
-    ]
-    concurrently(spark, reports)
-    return submission
+    features = engineer_features(read_passengers(spark, data_dir, train_csv, test_csv))
+    steps = [partial(_predict_by_forest, _assign_roles(features), trees), partial(export_features, features, output)]
+    predicted, _ = concurrently(spark, steps)
+    return _submit(predicted, output)
 
 
 def passenger_forest_evaluation(spark: SparkSession, data_dir: str, *, trees: int = N_TREES) -> DataFrame:
     """Fit the survival forest and score it on the train, dev and test cuts, to reveal overfitting."""
-    labelled = checkpoint(with_roles(engineer_features(read_passengers(spark, data_dir))))
-    return _scores_by_role(_fit_forest(labelled, trees).predict(labelled))
+    passengers = _assign_roles(engineer_features(read_passengers(spark, data_dir)))
+    return _scores_by_role(_predict_by_forest(passengers, trees))
 
 
 def passenger_forest_search(
     spark: SparkSession, data_dir: str, output: str | None = None, *, candidates: int = 100
 ) -> DataFrame:
-    """Rank random forest settings by three-fold cross-validation, then refit the best and score it on every cut."""
-    labelled = checkpoint(with_roles(engineer_features(read_passengers(spark, data_dir))).drop("position"))
-    train, binning = _training_rows(labelled)
+    """Rank random forest settings by three-fold cross-validation, then refit the best and submit its predictions."""
+    output = output or scratch_folder(spark, "forest-search")
+    passengers = _assign_roles(engineer_features(read_passengers(spark, data_dir)))
+    train, binning = _training_rows(passengers)
     tried = [ForestSettings(**values) for values in sample_settings(SEARCH_SPACE, candidates, SEARCH_SEED)]
     folded = assign_folds(train, "passenger_id", FOLD_SEED, FOLDS)
     accuracies = cross_validate(folded, "survived", binning, tried, FOLDS)
     trials = rank_trials([("scored", folds) for folds in accuracies], lowest_first=False)
-    ranking = local_table(
-        spark,
-        [(number, *astuple(settings), *trial) for number, (settings, trial) in enumerate(zip(tried, trials), 1)],
-        "candidate int, n_trees int, max_features string, max_depth int, min_split int, min_leaf int, "
-        "bootstrap boolean, status string, fold_accuracy array<double>, mean_accuracy double, rank int",
-    )
+    rows = [(number, *astuple(settings), *trial) for number, (settings, trial) in enumerate(zip(tried, trials), 1)]
+    ranking = local_table(spark, rows, _RANKING_SCHEMA)
+    publish(output, ranking=ranking, best_setting=ranking.where("rank = 1"))
+
     best = next(settings for settings, trial in zip(tried, trials) if trial.rank == 1)
-    refitted = fit_and_predict(labelled, F.when(F.col("role") == "train", F.col("survived")), binning, best)
-    output = output or scratch_folder(spark, "forest-search")
-    publish(output, ranking=ranking, best_setting=ranking.where("rank = 1"), best_scores=_scores_by_role(refitted))
+    training_label = F.when(F.col("role") == "train", F.col("survived"))
+    _submit(fit_and_predict(passengers, training_label, binning, best), output)
     return ranking
 
 

@@ -14,7 +14,14 @@ from featurelab.functions.numbers import finite
 from featurelab.operators.columns import cast_columns, require_columns
 from featurelab.sources.schemas import Schema
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    # The default is the NUL character, which would then vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreTrailingWhiteSpace": False,
+}
 LINE_END = "\n"
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,23 +14,24 @@ from featurelab.sources.schemas import INPUTS, ddl
 from featurelab.sources.tables import Table
 
 BATCHES = 3
-PIECES_PER_BATCH = 4
 MAX_FILES_PER_BATCH = 10_000
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str, output: str) -> DataFrame:
-    """An input table as a stream with its declared schema. A backlog is worked off in several batches.
+def read_feed(spark: SparkSession, data_dir: str, name: str, output: str, columns: Sequence[str] = ()) -> DataFrame:
+    """An input table, or some `columns` of it, as a stream with its declared schema.
 
-    A folder is watched for new files. A single file cannot grow, so it is cut into pieces once and replayed.
+    A folder is watched for new files, and a backlog is worked off in several batches. A single file cannot grow,
+    so it is cut into pieces once and replayed.
     """
-    location, schema = input_location(data_dir, name), ddl(INPUTS[name])
+    declared = {column: INPUTS[name][column] for column in columns or INPUTS[name]}
+    location, schema = input_location(data_dir, name), ddl(declared)
     n_files = len(spark.read.schema(schema).parquet(location).inputFiles())
     # Reading the table checks its columns, which a declared schema would silently fill with nulls.
     table = read_input(spark, data_dir, name) if n_files else None
     if not storage.is_folder(spark, location):
-        pieces, n_files = Table(spark, f"{output}/replayed_{name}"), BATCHES * PIECES_PER_BATCH
+        pieces, n_files = Table(spark, f"{output}/replayed_{name}"), BATCHES * spark.sparkContext.defaultParallelism
         if not pieces.exists():
-            pieces.replace(table.repartition(n_files))
+            pieces.replace(table.select(*declared).repartition(n_files))
         (location,) = pieces.folders()
     files_per_batch = min(max(n_files // BATCHES, 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(location)

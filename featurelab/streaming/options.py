@@ -40,8 +40,8 @@ def stream_live_prices(spark: SparkSession, data_dir: str, output: str | None =
 def stream_contract_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow every contract as its quotes arrive, recording whether it has expired and still had value."""
     output = output or scratch_folder(spark, "stream-outcomes")
-    outcomes = contract_outcomes(read_feed(spark, data_dir, "option_history", output))
-    return merge_stream(outcomes, output, "contracts", partial(Table.upsert, keys=CONTRACT))
+    quotes = read_feed(spark, data_dir, "option_history", output, columns=[*CONTRACT, "dte", TARGET])
+    return merge_stream(contract_outcomes(quotes), output, "contracts", partial(Table.upsert, keys=CONTRACT))
 
 
 def _merge_chains(table: Table, batch: DataFrame) -> None:

@@ -75,7 +75,7 @@ def test_a_small_file_is_never_overwritten(spark, tmp_path):
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(values=st.lists(st.text('",\\\r\n\t #é😀a\'', max_size=6), min_size=200, max_size=200))
+@given(values=st.lists(st.text('",\\\r\n\t\0 #é😀a\'', max_size=6), min_size=200, max_size=200))
 def test_any_text_survives_csv(spark, tmp_path_factory, values):
     rows = [(number, value, value[::-1]) for number, value in enumerate(values)]
     table = Table(spark, tmp_path_factory.mktemp("csv"), "csv")
