@@ -76,9 +76,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; a large scan is left unshuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *key)
+    """Give every core a share of a small scan; a scan with more splits than cores is left unshuffled."""
+    cores, n_splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    # Spark cuts a few modest files into one split per core, but a split without a row group gets no rows.
+    too_few = n_splits < cores or (n_splits == cores and 0 < len(scan.inputFiles()) < cores)
+    return scan.repartition(cores, *key) if too_few else scan
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -126,6 +126,12 @@ def test_a_real_folder_tree_may_mix_formats(spark, tmp_path):
         np.testing.assert_allclose(centred[path], by_hand.centred(expected).ravel(), atol=1e-4)
 
 
+def test_jpeg_files_in_a_tree_are_decoded(spark, sample, tmp_path):
+    jpeg = next(row["content"] for row in input_rows(sample, "video_frames") if row["content"])
+    (row,) = catalogue.image_resizing(spark, "", tree=_write_tree(tmp_path, {"train/boat/0.jpg": jpeg})).collect()
+    assert (row.path, row.source_height > 0) == ("train/boat/0.jpg", True)
+
+
 def test_transfer_model_learns_and_can_be_evaluated_again(spark, sample, tmp_path):
     predicted = classifiers.image_transfer_classifier(spark, sample, str(tmp_path)).collect()
     rival = {
