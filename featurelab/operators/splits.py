@@ -5,7 +5,7 @@ All splits are seeded by the rows' keys, so they do not depend on how the input
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,37 +28,63 @@ def stable_split(df: DataFrame, key: Sequence[str], seed: int, share: Fraction =
     return df.select("*", _role(uniform(seed, *key) < float(share)))
 
 
-def exact_split(df: DataFrame, key: str, seed: int, share: Fraction = ONE_FIFTH, by: Sequence[str] = ()) -> DataFrame:
-    """Give exactly ceil(n * share) random rows of each group the `role` 'validation', the rest 'train'.
+def _cut_shuffle(
+    df: DataFrame, key: str, seed: int, by: Sequence[str], **sizes: Callable[[Column], Column]
+) -> DataFrame:
+    """Add a flag per size, which is a function of the group's row count: is the row among the shuffle's first so many?
 
-    The rows are not shuffled: only the one slice of keys in which the cut falls is sorted, and every row is
-    then compared with the last key before the cut.
+    The rows are not shuffled: only the slices of keys in which a cut falls are sorted, and every row is then
+    compared with the last key before each cut.
     """
-    sliced = random_slices(df, [key], seed)
-    wanted = ceil_divide(F.col("_total") * share.numerator, share.denominator) - F.col("_before")
-    edges = slice_offsets(sliced, by).withColumn("_wanted", wanted).where("_wanted BETWEEN 1 AND _size")
-    place = F.row_number().over(Window.partitionBy(*by, "_slice").orderBy("_draw", key))
-    cuts = (
-        sliced.join(edges, [*by, "_slice"])
-        .withColumn("_place", place)
-        .where("_place = _wanted")
-        .select(*by, F.col("_draw").alias("_last_draw"), F.col(key).alias("_last_key"))
+    sliced, order = random_slices(df, [key], seed), ["_draw", key]
+    wanted = {name: size(F.col("_total")) - F.col("_before") for name, size in sizes.items()}
+    has_cut = F.exists(F.array(*wanted.values()), lambda place: place.between(1, F.col("_size")))
+    place = F.row_number().over(Window.partitionBy(*by, "_slice").orderBy(*order))
+    lasts = (
+        F.max(F.when(F.col("_place") == wanted[name], F.col(column))).alias(f"{name}_{column}")
+        for name in sizes
+        for column in order
     )
-    draw, last_draw = F.col("_draw"), F.col("_last_draw")
-    held_out = (draw < last_draw) | ((draw == last_draw) & (F.col(key) <= F.col("_last_key")))
-    return Statistics(cuts, by).attach(sliced).select(*df.columns, _role(held_out))
+    edges = sliced.join(slice_offsets(sliced, by).where(has_cut), [*by, "_slice"]).withColumn("_place", place)
+
+    def leads(name: str) -> Column:
+        draw, last_draw = F.col("_draw"), F.col(f"{name}__draw")
+        return (draw < last_draw) | ((draw == last_draw) & (F.col(key) <= F.col(f"{name}_{key}")))
+
+    return Statistics(edges.groupBy(*by).agg(*lasts), by).attach(sliced).withColumns({n: leads(n) for n in sizes})
+
+
+def exact_split(df: DataFrame, key: str, seed: int, share: Fraction = ONE_FIFTH, by: Sequence[str] = ()) -> DataFrame:
+    """Give exactly ceil(n * share) random rows of each group the `role` 'validation', the rest 'train'."""
+    cut = _cut_shuffle(df, key, seed, by, _held_out=lambda n: ceil_divide(n * share.numerator, share.denominator))
+    return cut.select(*df.columns, _role(F.col("_held_out")))
+
 
+def _end_of_train(n_rows: Column) -> Column:
+    return n_rows - ceil_divide(n_rows * ONE_FIFTH.numerator, ONE_FIFTH.denominator)
 
-def three_way_split(df: DataFrame, key: str, seed: int, train_share: Fraction = 1 - ONE_FIFTH) -> DataFrame:
-    """Shuffle the rows and add their `position` and `role`: floor(n * share) 'train', then 'dev' and 'test'.
+
+def _end_of_dev(n_rows: Column) -> Column:
+    return whole_divide(_end_of_train(n_rows) + n_rows, 2)
+
+
+def _three_roles(in_train: Column, in_train_or_dev: Column) -> Column:
+    return F.when(in_train, "train").when(in_train_or_dev, "dev").otherwise("test").alias("role")
+
+
+def three_way_split(df: DataFrame, key: str, seed: int) -> DataFrame:
+    """Shuffle the rows and add their `position` and `role`: floor(4n/5) 'train', then 'dev' and 'test'.
 
     The rows after the training rows are halved, and 'test' gets the odd one.
     """
-    position, n_rows = F.col("position"), F.col("n_rows")
-    n_train = whole_divide(n_rows * train_share.numerator, train_share.denominator)
-    n_dev = whole_divide(n_rows - n_train, 2)
-    role = F.when(position <= n_train, "train").when(position <= n_train + n_dev, "dev").otherwise("test")
-    return shuffle_rows(df, key, seed).withColumn("role", role).drop("n_rows")
+    role = _three_roles(*(F.col("position") <= end(F.col("n_rows")) for end in (_end_of_train, _end_of_dev)))
+    return shuffle_rows(df, key, seed).select(*df.columns, "position", role)
+
+
+def three_way_roles(df: DataFrame, key: str, seed: int) -> DataFrame:
+    """The `role` of `three_way_split` without the positions, which spares the rows a shuffle."""
+    cut = _cut_shuffle(df, key, seed, (), _train=_end_of_train, _dev=_end_of_dev)
+    return cut.select(*df.columns, _three_roles(F.col("_train"), F.col("_dev")))
 
 
 def assign_folds(df: DataFrame, key: str, seed: int, folds: int) -> DataFrame:
