@@ -13,6 +13,8 @@ from featurelab.functions.vectors import index_of, one_hot
 from featurelab.operators.ordering import number_rows
 from featurelab.runtime import local_table
 
+MAX_LEVELS = 100_000
+
 
 @dataclass(frozen=True)
 class OneHotEncoding:
@@ -41,7 +43,7 @@ class OneHotEncoding:
         return local_table(spark, rows, "column_name string, position int, level string, name string")
 
 
-def fit_one_hot(df: DataFrame, columns: Sequence[str], max_levels: int = 100_000) -> OneHotEncoding:
+def fit_one_hot(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> OneHotEncoding:
     """Learn the distinct non-null values of all the columns in one pass.
 
     Every level widens every encoded row, so more than `max_levels` is an error: such a column is an identifier.

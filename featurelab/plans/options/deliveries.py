@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions.flags import all_of
+from featurelab.functions.numbers import whole_divide
 from featurelab.operators.columns import null_non_finite
+from featurelab.operators.joins import attach
 from featurelab.plans.options.features import read_history
 from featurelab.runtime import checkpoint, concurrently, scratch_folder
+from featurelab.sources.exports import publish
 from featurelab.sources.inputs import read_input
-from featurelab.sources.tables import Table, publish
+from featurelab.sources.tables import Table
 from featurelab.sources.vendor_lines import (
     ACCEPTED,
     KEY_FIELDS,
@@ -30,6 +33,17 @@ QUOTE_KEY = ("ticker", *KEY_FIELDS)
 QUOTE_VALUES = tuple(name for name in QUOTE_FIELDS if name not in KEY_FIELDS)
 # Versions of a quote are compared by these columns. Nulls rank lowest, so any line beats any history row.
 VERSION = ("delivered_at", *LINE_KEY, "quote_id")
+# Stored lines are organised by ranges of files and stored quotes by week, so a delivery opens only those it touches.
+FILES_PER_SECTION = 1024
+SECONDS_PER_SECTION = 7 * 86_400
+
+
+def _line_table(spark: SparkSession, location: str) -> Table:
+    return Table(spark, location, section=whole_divide("file_id", FILES_PER_SECTION))
+
+
+def _quote_table(spark: SparkSession, output: str) -> Table:
+    return Table(spark, f"{output}/current_quotes", section=whole_divide("quote_unixtime", SECONDS_PER_SECTION))
 
 
 def _read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +51,13 @@ def _read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quarantine_lines(parsed: DataFrame, output: str) -> None:
-    Table(parsed.sparkSession, f"{output}/rejected_lines").append_new(rejected_lines(parsed), LINE_KEY)
+    _line_table(parsed.sparkSession, f"{output}/rejected_lines").append_new(rejected_lines(parsed), LINE_KEY)
 
 
 def option_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load delivered lines into a typed quote table and quarantine the bad ones. Loading them again adds nothing."""
     output = output or scratch_folder(spark, "option-ingest")
-    parsed, quotes = parse_lines(_read_lines(spark, data_dir)), Table(spark, f"{output}/quotes")
+    parsed, quotes = parse_lines(_read_lines(spark, data_dir)), _line_table(spark, f"{output}/quotes")
     load = partial(quotes.append_new, accepted_quotes(parsed).drop("delivered_at"), LINE_KEY)
     concurrently(spark, [load, partial(_quarantine_lines, parsed, output)])
     return quotes.read()
@@ -81,24 +95,30 @@ def store_history(history: DataFrame, output: str) -> None:
     rows = null_non_finite(history.select("quote_id", "ticker", *QUOTE_FIELDS))
     has_key = all_of(F.col(name).isNotNull() for name in QUOTE_KEY)
     no_line = {"delivered_at": "timestamp_ntz", "file_id": "bigint", "line_no": "bigint"}
-    versions = rows.where(has_key).withColumns({name: F.lit(None).cast(kind) for name, kind in no_line.items()})
-    publish(
-        output,
-        current_quotes=_winning_versions(versions, F.lit(True)),
-        rejected_history=rows.where(~has_key).withColumn("reason", F.lit("bad_key")),
+    # Only keys and ids are aggregated, and only the few quotes with several versions come back to the rows.
+    ids = rows.where(has_key).groupBy(*QUOTE_KEY).agg(F.min("quote_id").alias("first"), F.max("quote_id").alias("last"))
+    versions = attach(rows.where(has_key), ids.where("first < last").drop("first"), QUOTE_KEY)
+    current = versions.where("last IS NULL OR quote_id = last").select(
+        *QUOTE_KEY,
+        *(F.lit(None).cast(kind).alias(name) for name, kind in no_line.items()),
+        "quote_id",
+        *QUOTE_VALUES,
+        F.lit(True).alias("in_history"),
     )
+    publish(output, rejected_history=rows.where(~has_key).withColumn("reason", F.lit("bad_key")))
+    _quote_table(history.sparkSession, output).replace(current)
 
 
 def merge_deliveries(lines: DataFrame, output: str) -> DataFrame:
-    """Merge delivered lines into the stored quotes, writing only the quotes that they touch.
+    """Merge delivered lines into the stored quotes, reading only their weeks and writing only their quotes.
 
     Each stored row remembers where it came from, so deliveries may be applied again or out of order.
     """
     spark, parsed = lines.sparkSession, parse_lines(lines)
-    table = Table(spark, f"{output}/current_quotes")
+    table = _quote_table(spark, output)
     versions = accepted_quotes(parsed).withColumn("quote_id", F.lit(None).cast("bigint"))
     delivered = checkpoint(_winning_versions(versions, F.lit(False)))
-    touched = table.read().join(delivered, list(QUOTE_KEY), "left_semi")
+    touched = table.read(near=delivered).join(delivered, list(QUOTE_KEY), "left_semi")
     changes = _winning_versions(touched.unionByName(delivered), F.col("in_history"))
     concurrently(spark, [partial(table.upsert, changes, QUOTE_KEY), partial(_quarantine_lines, parsed, output)])
     return table.read()
@@ -107,7 +127,7 @@ def merge_deliveries(lines: DataFrame, output: str) -> DataFrame:
 def option_history_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge new and corrected deliveries into the history, leaving the current version of each quote."""
     output = output or scratch_folder(spark, "option-upsert")
-    if not Table(spark, f"{output}/current_quotes").exists():
+    if not _quote_table(spark, output).exists():
         store_history(read_history(spark, data_dir), output)
     action = F.when(F.col("file_id").isNull(), "kept").when(F.col("in_history"), "updated").otherwise("inserted")
     current = merge_deliveries(_read_lines(spark, data_dir), output)

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.operators.columns import drop_columns, drop_incomplete, null_non_finite, parse_selector, require_columns
+from featurelab.operators.ordering import number_rows
 from featurelab.operators.pricing import AS_WRITTEN, STANDARD, with_binomial_step, with_put_values
 from featurelab.operators.scaling import fit_min_max
 from featurelab.operators.splits import exact_split, stable_split
-from featurelab.runtime import scratch_folder, spread
+from featurelab.runtime import checkpoint, scratch_folder, spread
 from featurelab.sources.csv_files import read_csv_columns
+from featurelab.sources.exports import publish
 from featurelab.sources.inputs import read_input
 from featurelab.sources.schemas import VENDOR_QUOTE
-from featurelab.sources.tables import publish
 from featurelab.sources.vendor_lines import PUT_FIELDS
 
 # The models are about short-term premiums, so quotes this many days or more from expiry are left out.
@@ -42,7 +43,9 @@ def read_history(
     if not ticker:
         raise ValueError("The vendor's files do not name their ticker, so it must be given")
     quotes = read_csv_columns(spark, vendor_csv, VENDOR_QUOTE, skip_space=True, multiline=False)
-    return quotes.select(F.monotonically_increasing_id().alias("quote_id"), F.lit(ticker).alias("ticker"), "*")
+    # Numbered by their own values, so that ids and seeded splits do not depend on how the files are cut.
+    numbered = number_rows(checkpoint(quotes), list(VENDOR_QUOTE), "quote_id")
+    return numbered.select("quote_id", F.lit(ticker).alias("ticker"), *VENDOR_QUOTE)
 
 
 def short_dated(quotes: DataFrame, max_days: float = MAX_DAYS_TO_EXPIRY) -> DataFrame:

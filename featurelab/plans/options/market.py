@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.numbers import finite, is_finite, is_positive, parse_grouped, parse_percent
 from featurelab.runtime import scratch_folder
+from featurelab.sources.exports import publish
 from featurelab.sources.inputs import read_input
-from featurelab.sources.tables import publish
 
 CHAIN = ("ticker", "expiry")
 SNAPSHOT = (*CHAIN, "fetched_at")

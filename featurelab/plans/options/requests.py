@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from featurelab.functions.dates import business_days, date_from_parts, month_day
 from featurelab.functions.flags import all_of, first_failure
 from featurelab.functions.numbers import finite
 from featurelab.functions.text import ascii_upper
-from featurelab.operators.joins import Lookup, latest_known
+from featurelab.operators.joins import Lookup, attach, latest_known
 from featurelab.operators.pricing import (
     AS_WRITTEN,
     GREEKS,
@@ -25,18 +27,11 @@ from featurelab.operators.pricing import (
     with_put_values,
 )
 from featurelab.plans.options.features import MODEL_INPUTS
-from featurelab.plans.options.market import (
-    CHAIN,
-    LISTING,
-    QUOTED,
-    SNAPSHOT,
-    chain_listings,
-    live_prices,
-    newest_snapshots,
-    usable_ticks,
-)
-from featurelab.runtime import checkpoint
+from featurelab.plans.options.market import CHAIN, LISTING, QUOTED, SNAPSHOT, chain_listings, usable_ticks
+from featurelab.runtime import checkpoint, concurrently, scratch_folder
 from featurelab.sources.inputs import read_input
+from featurelab.sources.tables import Table
+from featurelab.sources.timeline import Timeline, period_of
 
 # What the columns of a valued request are called in the quote history.
 _HISTORY_NAMES = {
@@ -69,58 +64,69 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_requests(read_input(spark, data_dir, "price_requests").distinct())
 
 
+def locate(requests: DataFrame, snapshots: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Add the `fetched_at` of the snapshot, and the `spot` price, that were current at each parsed request."""
+    current = latest_known(requests, snapshots, CHAIN, "requested_at", "fetched_at")
+    spots = latest_known(requests, ticks, ["ticker"], "requested_at", "priced_at")
+    return (
+        requests.join(current, [*CHAIN, "requested_at"], "left")
+        .join(spots, ["ticker", "requested_at"], "left")
+        .withColumnRenamed("price", "spot")
+    )
+
+
+def _with_status(found: DataFrame, request_columns: Sequence[str]) -> DataFrame:
+    checks = {
+        "bad_request": all_of(F.col(name).isNotNull() for name in (*CHAIN, "strike")),
+        "no_chain": F.col("fetched_at").isNotNull(),
+        "no_strike": F.col("ambiguous").isNotNull(),
+        "ambiguous": ~F.col("ambiguous"),
+        "no_spot": F.col("spot").isNotNull(),
+    }
+    answer = (F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in ("fetched_at", "spot", *QUOTED))
+    return found.withColumn("status", first_failure(checks)).select(*request_columns, "status", *answer)
+
+
 @dataclass(frozen=True)
 class Market:
     """The chains and share prices that requests are answered from."""
 
     snapshots: DataFrame
-    listings: Lookup
+    listings: DataFrame
     ticks: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Market:
-        """The market in a data folder. The chains are cleaned once, however many lookups follow."""
+        """The market in a data folder."""
         chains, ticks = (read_input(spark, data_dir, name) for name in ("put_chains", "spot_prices"))
-        listings = Lookup(chain_listings(chains), LISTING)
-        return cls(chains.select(*SNAPSHOT), listings, usable_ticks(ticks))
-
-    def during(self, requests: DataFrame) -> Market:
-        """The market as far as it matters to some requests: their time span, and the last state before it.
-
-        For a short span this reduces nearly all ticks to one row per ticker before anything is shuffled.
-        """
-        span = requests.agg(F.min("requested_at").cast("string"), F.max("requested_at").cast("string")).first()
-        start, end = (F.lit(moment).cast(requests.schema["requested_at"].dataType) for moment in span)
-        earlier_snapshots = newest_snapshots(self.snapshots.where(F.col("fetched_at") < start))
-        earlier_ticks = live_prices(self.ticks.where(F.col("priced_at") < start))
-        return Market(
-            self.snapshots.where(F.col("fetched_at").between(start, end)).unionByName(earlier_snapshots),
-            self.listings,
-            self.ticks.where(F.col("priced_at").between(start, end)).unionByName(earlier_ticks),
-        )
-
-    def locate(self, requests: DataFrame) -> DataFrame:
-        """Add the `fetched_at` of the snapshot, and the `spot` price, that were current at each parsed request."""
-        snapshots = latest_known(requests, self.snapshots, CHAIN, "requested_at", "fetched_at")
-        spots = latest_known(requests, self.ticks, ["ticker"], "requested_at", "priced_at")
-        return (
-            requests.join(snapshots, [*CHAIN, "requested_at"], "left")
-            .join(spots, ["ticker", "requested_at"], "left")
-            .withColumnRenamed("price", "spot")
-        )
+        return cls(chains.select(*SNAPSHOT), chain_listings(chains), usable_ticks(ticks))
 
     def look_up(self, requests: DataFrame) -> DataFrame:
         """Add each parsed request's `status` and, if that is 'ok', its snapshot's time, its quote and the `spot`."""
-        found = self.listings.attach(checkpoint(self.locate(requests)))
-        checks = {
-            "bad_request": all_of(F.col(name).isNotNull() for name in (*CHAIN, "strike")),
-            "no_chain": F.col("fetched_at").isNotNull(),
-            "no_strike": F.col("ambiguous").isNotNull(),
-            "ambiguous": ~F.col("ambiguous"),
-            "no_spot": F.col("spot").isNotNull(),
-        }
-        answer = (F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in ("fetched_at", "spot", *QUOTED))
-        return found.withColumn("status", first_failure(checks)).select(*requests.columns, "status", *answer)
+        located = locate(requests, self.snapshots, self.ticks)
+        steps = [partial(Lookup, self.listings, LISTING), partial(checkpoint, located)]
+        listings, located = concurrently(requests.sparkSession, steps)
+        return _with_status(listings.attach(located), requests.columns)
+
+
+class MarketByTime:
+    """A market that is organised by time once, so that each lookup reads only the hours of its own requests."""
+
+    def __init__(self, market: Market):
+        spark = market.ticks.sparkSession
+        self.listings = Table(spark, scratch_folder(spark, "listings"), section=period_of("fetched_at"))
+        steps = [
+            partial(Timeline, market.snapshots.distinct(), CHAIN, "fetched_at"),
+            partial(Timeline, market.ticks, ["ticker"], "priced_at"),
+            partial(self.listings.replace, market.listings),
+        ]
+        self.snapshots, self.ticks, _ = concurrently(spark, steps)
+
+    def look_up(self, requests: DataFrame) -> DataFrame:
+        """The same as `Market.look_up`."""
+        snapshots, ticks = (events.around(requests, "requested_at") for events in (self.snapshots, self.ticks))
+        located = checkpoint(locate(requests, snapshots, ticks))
+        return _with_status(attach(located, self.listings.read(near=located), LISTING), requests.columns)
 
 
 def value_requests(found: DataFrame, mode: str | Column, rate: float = RISK_FREE_RATE) -> DataFrame:

@@ -12,14 +12,14 @@ from featurelab.functions.flags import all_zero, crossed, flags
 from featurelab.functions.numbers import parity
 from featurelab.functions.text import int_tokens, prefix_category, replace_values, rewrite_chars
 from featurelab.functions.vectors import first_or_zero, mean_or_zero
-from featurelab.operators.encoding import fit_one_hot
+from featurelab.operators.encoding import MAX_LEVELS, fit_one_hot
 from featurelab.operators.imputation import exact_medians
 from featurelab.operators.scaling import fit_min_max
-from featurelab.runtime import concurrently, scratch_folder
+from featurelab.runtime import checkpoint, concurrently, scratch_folder, spread
 from featurelab.sources.csv_files import read_csv_columns
+from featurelab.sources.exports import publish
 from featurelab.sources.inputs import read_input
 from featurelab.sources.schemas import INPUTS
-from featurelab.sources.tables import publish
 
 DECKS = "ABCDEFG"
 PORTS = "CQS"
@@ -60,18 +60,23 @@ OTHER_FEATURES = (
 
 
 def read_passengers(
-    spark: SparkSession, data_dir: str, train_csv: str | None = None, test_csv: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    train_csv: str | None = None,
+    test_csv: str | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
-    """The passenger table, or the same rows from the two lists as CSV; the test list needs no label."""
+    """The passenger table, or the same rows parsed once from the two lists as CSV; the test list needs no label."""
     if not (train_csv or test_csv):
         return read_input(spark, data_dir, "passengers")
     if not (train_csv and test_csv):
         raise ValueError("Give both the train and the test list")
     labelled = {name: kind for name, kind in INPUTS["passengers"].items() if name != "split"}
     unlabelled = {name: kind for name, kind in labelled.items() if name != "survived"}
-    train = read_csv_columns(spark, train_csv, labelled).withColumn("split", F.lit("train"))
-    test = read_csv_columns(spark, test_csv, unlabelled).withColumn("split", F.lit("test"))
-    return train.unionByName(test, allowMissingColumns=True).select(*INPUTS["passengers"])
+    train = read_csv_columns(spark, train_csv, labelled, multiline=multiline).withColumn("split", F.lit("train"))
+    test = read_csv_columns(spark, test_csv, unlabelled, multiline=multiline).withColumn("split", F.lit("test"))
+    both = train.unionByName(test, allowMissingColumns=True).select(*INPUTS["passengers"])
+    return checkpoint(spread(both, "passenger_id"))
 
 
 def in_train() -> Column:
@@ -154,16 +159,18 @@ def export_features(features: DataFrame, output: str) -> None:
 
 def passenger_feature_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn both passenger lists into the 19 model features and export them as CSV."""
-    features = engineer_features(read_passengers(spark, data_dir))
+    features = checkpoint(engineer_features(read_passengers(spark, data_dir)))
     export_features(features, output or scratch_folder(spark, "passenger-features"))
     return features
 
 
-def passenger_one_hot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def passenger_one_hot(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, max_levels: int = MAX_LEVELS
+) -> DataFrame:
     """One-hot encode port, sex, deck and class, with levels from the train list so both lists line up."""
     passengers = read_passengers(spark, data_dir).withColumn("deck", deck())
     columns = ("embarked", "sex", "deck", "pclass")
-    encoding = fit_one_hot(passengers.where(in_train()), columns)
+    encoding = fit_one_hot(passengers.where(in_train()), columns, max_levels)
     publish(output or scratch_folder(spark, "passenger-levels"), levels=encoding.table(spark))
     return encoding.as_arrays(passengers).select("passenger_id", "deck", *(f"{name}_hot" for name in columns))
 

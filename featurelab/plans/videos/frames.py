@@ -14,8 +14,8 @@ from featurelab.functions.flags import first_failure
 from featurelab.functions.numbers import ceil_divide, is_positive, whole_divide
 from featurelab.operators.joins import Lookup
 from featurelab.runtime import concurrently, scratch_folder
+from featurelab.sources.exports import export, publish
 from featurelab.sources.inputs import read_input
-from featurelab.sources.tables import Table, publish
 
 IMAGE_EXTENSION = ".jpg"
 
@@ -50,6 +50,11 @@ def sample_frames(frames: DataFrame, settings: Lookup) -> DataFrame:
     return settings.attach(readable, "inner").where(F.col("frame_no") % F.col("frame_spacing") == 0)
 
 
+def without_copies(frames: DataFrame) -> DataFrame:
+    """Each frame once. A frame that comes again is identical, so its bytes need not be compared."""
+    return frames.dropDuplicates(["video_id", "frame_no"])
+
+
 def name_images(sampled: DataFrame, extension: str = IMAGE_EXTENSION) -> DataFrame:
     """Number and name sampled frames. The name holds the video's id, so no video's images replace another's."""
     image_class, number = F.col("image_class"), whole_divide("frame_no", F.col("frame_spacing"))
@@ -69,7 +74,7 @@ def _kept_frames(videos: DataFrame, frames: DataFrame) -> DataFrame:
 
 def extract_images(videos: DataFrame, frames: DataFrame) -> DataFrame:
     """The images of the given videos. A video ends at its first unreadable frame, and copies count once."""
-    return name_images(_kept_frames(videos, frames).distinct())
+    return name_images(without_copies(_kept_frames(videos, frames)))
 
 
 def _header_frames() -> Column:
@@ -80,8 +85,10 @@ def video_frame_dataset(spark: SparkSession, data_dir: str, output: str | None =
     """Store every k-th frame of each video as a labelled image, by class, and report the skipped videos."""
     output = output or scratch_folder(spark, "frame-dataset")
     videos, frames = read_videos(spark, data_dir)
+    # Gathering each class keeps the files few, and a class with very many images is still split.
+    images = extract_images(videos, frames).hint("rebalance", "image_class")
     writes = [
-        partial(Table(spark, f"{output}/images").replace, extract_images(videos, frames), ["image_class"]),
+        partial(export, images, f"{output}/images", ["image_class"]),
         partial(publish, output, skipped_videos=skipped_videos(videos)),
     ]
     return concurrently(spark, writes)[0]

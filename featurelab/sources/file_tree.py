@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+import posixpath
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from itertools import batched, chain, pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions.bitmaps import bitmap_header, bitmap_layout, pixel_layout
 from featurelab.functions.text import extension, file_name, parent_folder
 from featurelab.operators.columns import evaluate_once
+from featurelab.runtime import checkpoint, local_table, ship_package, shuffle_partitions
 from featurelab.sources import storage
 
 COMPRESSED_FORMATS = ("jpg", "jpeg", "png")
+ENTRIES_PER_BATCH = 10_000
+BYTES_PER_BATCH = 16 * 2**20
+
+_HIDDEN_NAME = r"(\A|/)[._]|[.]_COPYING_(/|\z)"
+_ENTRY_SCHEMA = "path string, is_folder boolean, n_bytes bigint, nanoseconds bigint"
 
 
 def _relative(spark: SparkSession, path: Column, root: str) -> Column:
@@ -20,19 +32,56 @@ def _relative(spark: SparkSession, path: Column, root: str) -> Column:
     return F.regexp_replace(path, rf"\A([^/]+/+){{{depth}}}", "")
 
 
-def read_file_tree(spark: SparkSession, root: str, skipped_extensions: Sequence[str] = ()) -> DataFrame:
-    """Every file below `root`, with its relative `path`, `modified_at`, `content` and `n_bytes`.
+def _list_folders(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, top = storage.open_in_task(root)
+    for folder in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+        for entries in batched(system.get_file_info(fs.FileSelector(posixpath.join(top, folder))), ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "path": [posixpath.join(folder, entry.base_name) for entry in entries],
+                    "is_folder": [entry.type == fs.FileType.Directory for entry in entries],
+                    "n_bytes": pa.array([entry.size for entry in entries], pa.int64()),
+                    "nanoseconds": pa.array([entry.mtime_ns for entry in entries], pa.int64()),
+                }
+            )
+
+
+def list_file_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below `root`, with its relative `path`, `modified_at` and `n_bytes`.
 
-    Spark's file source passes over empty files and names that start with a dot or an underscore.
+    Tasks list the folders level by level. Spark's own file source would pass over empty files, and over files and
+    folders whose names start with a dot or an underscore.
     """
-    files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
-    # A filter on the metadata column keeps the skipped files from being opened at all.
-    return files.where(~extension("_metadata.file_name").isin(*skipped_extensions)).select(
-        _relative(spark, F.col("path"), root).alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-        F.col("length").alias("n_bytes"),
-    )
+    ship_package(spark)
+    list_folders = partial(_list_folders, storage.qualified(spark, root))
+    folders, levels = local_table(spark, [("",)], "path string"), []
+    while not folders.isEmpty():
+        entries = folders.repartition(shuffle_partitions(spark), "path").mapInArrow(list_folders, _ENTRY_SCHEMA)
+        levels.append(checkpoint(entries))
+        folders = levels[-1].where("is_folder").select("path")
+    modified_at = F.expr("CAST(timestamp_micros(nanoseconds div 1000) AS timestamp_ntz) AS modified_at")
+    return reduce(DataFrame.union, levels).where("NOT is_folder").select("path", modified_at, "n_bytes")
+
+
+def _read_contents(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, top = storage.open_in_task(root)
+
+    def content(path: str) -> bytes:
+        with system.open_input_stream(posixpath.join(top, path), compression=None) as file:
+            return file.read()
+
+    for batch in batches:
+        lots = np.cumsum(batch["n_bytes"].to_numpy()) // BYTES_PER_BATCH
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(lots)) + 1, len(batch)]):
+            paths = batch["path"][start:end]
+            yield pa.record_batch({"path": paths, "content": pa.array(map(content, paths.to_pylist()), pa.binary())})
+
+
+def read_listed_files(files: DataFrame, root: str) -> DataFrame:
+    """The `path` and `content` of files that `list_file_tree` found. One large folder is read by all tasks."""
+    spark = files.sparkSession
+    dealt = files.select("path", "n_bytes").repartition(shuffle_partitions(spark), "path")
+    return dealt.mapInArrow(partial(_read_contents, storage.qualified(spark, root)), "path string, content binary")
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -59,7 +108,10 @@ def inspect_bitmaps(files: DataFrame) -> DataFrame:
 
 
 def read_picture_tree(spark: SparkSession, root: str) -> DataFrame:
-    """A folder tree like `inspect_bitmaps`, but with JPEG and PNG files decoded by Spark's image source."""
+    """A folder tree like `inspect_bitmaps`, but with JPEG and PNG files decoded by Spark's image source.
+
+    That source does not see empty files or hidden names, so those count as files that are no picture.
+    """
     any_case = ",".join("".join(f"[{letter}{letter.upper()}]" for letter in name) for name in COMPRESSED_FORMATS)
     images = spark.read.format("image").load(root, recursiveFileLookup=True, pathGlobFilter=f"*.{{{any_case}}}")
     image = F.col("image")
@@ -70,4 +122,6 @@ def read_picture_tree(spark: SparkSession, root: str) -> DataFrame:
         F.lit(True).alias("is_image"),
         F.when(image.height > 0, layout).alias("layout"),
     )
-    return inspect_bitmaps(read_file_tree(spark, root, COMPRESSED_FORMATS)).unionByName(decoded)
+    unseen = (F.col("n_bytes") == 0) | F.col("path").rlike(_HIDDEN_NAME)
+    others = list_file_tree(spark, root).where(unseen | ~extension("path").isin(*COMPRESSED_FORMATS))
+    return decoded.where(~F.col("path").rlike(_HIDDEN_NAME)).union(inspect_bitmaps(read_listed_files(others, root)))

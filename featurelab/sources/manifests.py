@@ -17,7 +17,6 @@ from featurelab.sources import storage
 class Manifest:
     """A table's rows are those of its `parts`, except for the `keys` that its `upserts` replace, oldest first."""
 
-    file_format: str
     schema: dict
     parts: Sequence[str]
     upserts: Sequence[str] = ()

@@ -43,6 +43,16 @@ VENDOR_QUOTE: Schema = {
     "strike_distance_pct": "double",
 }
 
+# A dense network, one row per unit.
+WEIGHTS: Schema = {
+    "model": "string",
+    "layer": "int",
+    "unit": "int",
+    "activation": "string",
+    "bias": "float",
+    "weights": "array<float>",
+}
+
 INPUTS: Mapping[str, Schema] = {
     "option_history": {"quote_id": "bigint", "ticker": "string", **VENDOR_QUOTE},
     "option_csv_lines": {
@@ -114,13 +124,14 @@ INPUTS: Mapping[str, Schema] = {
         "fps": "double",
     },
     "video_frames": {"video_id": "bigint", "frame_no": "bigint", "content": "binary"},
-    "model_weights": {
-        "model": "string",
-        "layer": "int",
-        "unit": "int",
-        "activation": "string",
-        "bias": "float",
-        "weights": "array<float>",
+    "model_weights": WEIGHTS,
+    "premium_weights": WEIGHTS,
+    "premium_extents": {
+        "feature": "string",
+        "role": "string",
+        "position": "int",
+        "minimum": "double",
+        "maximum": "double",
     },
 }
 

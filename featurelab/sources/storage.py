@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +35,13 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
+def size_and_time(spark: SparkSession, location: str) -> tuple[int, int]:
+    """A file's size and the time of its last change, which together tell whether it was replaced."""
+    system, path = _resolve(spark, location)
+    status = system.getFileStatus(path)
+    return status.getLen(), status.getModificationTime()
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether an existing location is a folder."""
     system, path = _resolve(spark, location)
@@ -44,6 +54,13 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def open_in_task(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a `qualified` location, and the path in it. Files on a mounted one are memory-mapped."""
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(use_mmap=True), location.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))
+
+
 def read_bytes(spark: SparkSession, location: str) -> bytes:
     """The content of one small file."""
     system, path = _resolve(spark, location)

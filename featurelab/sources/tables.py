@@ -1,42 +1,58 @@
-"""Output tables that readers see whole or not at all.
+"""Parquet tables that are appended to or merged into, and that readers see whole or not at all.
 
 Every write goes to a new folder below the table's location, and a small manifest then names the folders that
-make up the table. A run that stops midway therefore leaves the earlier table readable, and a rerun replaces
-the earlier rows without deleting a file. `Table.stale_folders` lists what a retention policy may remove.
-A table has one writer at a time.
+make up the table. A run that stops midway therefore leaves the earlier table readable. `Table.stale_folders` lists
+what a retention policy may remove. A table has one writer at a time. For results that are written in one go, see
+`exports`.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import uuid
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featurelab.functions.flags import flag
-from featurelab.functions.text import folder_name
 from featurelab.operators.joins import attach
-from featurelab.runtime import concurrently
 from featurelab.sources import manifests, storage
-from featurelab.sources.csv_files import LINE_END, read_csv, write_csv
+from featurelab.sources.exports import subfolders
 from featurelab.sources.manifests import Manifest
 
-# How many upserts may pile up, and the share of the table's size at which they are folded into it.
+# How many writes may pile up, and the share of the table's size at which upserts are folded into it.
 MAX_PENDING_UPSERTS = 8
 REWRITE_SHARE = 0.25
+# Section numbers wrap around, which bounds what a write collects and lists.
+MAX_SECTIONS = 4096
+
+
+def _section(part: str) -> str:
+    return part.partition("/")[2]
+
+
+def _divide(parts: Sequence[str], sections: Collection[str]) -> tuple[list[str], list[str]]:
+    """The parts in some sections, and the others."""
+    return [p for p in parts if _section(p) in sections], [p for p in parts if _section(p) not in sections]
+
+
+def _writes(parts: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(part.partition("/")[0] for part in parts))
 
 
 class Table:
-    """A Parquet or CSV table at a location that all executors share."""
+    """A table at a location that all executors share.
+
+    `section` is an integer that follows from a row's key, such as its week. Each section gets its own folders, so
+    that a write opens only the sections that it touches. Reading the whole table does not need it.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, location: str, section: Column | None = None):
         self.spark = spark
         self.location = str(location).rstrip("/")
-        self.file_format = file_format
+        self.section = None if section is None else F.pmod(F.zeroifnull(section), F.lit(MAX_SECTIONS))
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -47,85 +63,69 @@ class Table:
         manifest = self._manifest()
         return [*manifest.parts, *manifest.upserts] if manifest else []
 
-    def folders(self) -> list[str]:
-        """The locations of those folders. Unless the table takes upserts, any tool can read them as they are."""
-        return self._folders(self.parts())
-
     def stale_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which no new reader uses. Ask while nothing is writing."""
         written = {name for name in storage.list_names(self.spark, self.location) if name.startswith("part-")}
-        return self._folders(sorted(written.difference(self.parts())))
+        return self._folders(sorted(written.difference(_writes(self.parts()))))
 
-    def read(self) -> DataFrame:
-        """The rows as of the last completed write."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as of the last completed write; if asked, only the sections that the rows of `near` fall in."""
         manifest = self._manifest()
         if manifest is None:
             raise FileNotFoundError(f"No completed table at {self.location}")
+        if near is not None and self.section is not None:
+            sections = {f"section={number}" for (number,) in near.select(self.section).distinct().collect()}
+            parts, upserts = (_divide(names, sections)[0] for names in (manifest.parts, manifest.upserts))
+            manifest = dataclasses.replace(manifest, parts=parts, upserts=upserts)
         return self._rows(manifest)
 
-    def read_folder(self, column: str, value: str) -> DataFrame:
-        """The rows with one value of a column that the table is organised by. No other file is opened."""
-        folder = F.concat(F.lit(f"/{column}_folder="), folder_name(F.lit(value)), F.lit("/"))
-        return self.read().where(F.col("_metadata.file_path").contains(folder))
-
-    def replace(self, df: DataFrame, organise_by: Sequence[str] = ()) -> DataFrame:
-        """Make `df` the whole table, with a folder per value of `organise_by`; return the stored rows."""
-        return self._switch_to([self.stage(df, organise_by)], df.schema)
-
-    def replace_and_quarantine(
-        self, df: DataFrame, usable: Column, quarantine: Table, organise_by: Sequence[str] = ()
-    ) -> tuple[DataFrame, DataFrame]:
-        """Replace this table by the `usable` rows and `quarantine` by the others, in a single pass over `df`."""
-        part = self.stage(df.withColumn("usable", flag(usable)), ["usable", *organise_by])
-        unusable = f"{self.location}/{part}/usable_folder=0"
-        any_unusable = storage.exists(self.spark, unusable)
-        if any_unusable:
-            storage.move_new(self.spark, unusable, f"{quarantine.location}/{part}")
-        return self._switch_to([part], df.schema), quarantine._switch_to([part] if any_unusable else [], df.schema)
+    def replace(self, df: DataFrame) -> None:
+        """Make `df` the whole table."""
+        self._commit(Manifest(df.schema.jsonValue(), self._parts_of(self.stage(df))))
 
     def stage(self, df: DataFrame, organise_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder that readers do not see yet, and return its name for `add`."""
-        part = f"part-{uuid.uuid4().hex}"
-        # Folders get safe names; the exact values stay in the rows.
-        folders = {f"{name}_folder": folder_name(name) for name in organise_by}
-        rows = df.withColumns(folders)
-        if self.file_format == "csv":
-            write_csv(rows, f"{self.location}/{part}", list(folders))
-        else:
-            rows.write.partitionBy(*folders).parquet(f"{self.location}/{part}")
-        return part
-
-    def add(self, part: str, schema: StructType) -> None:
+        name = f"part-{uuid.uuid4().hex}"
+        folders = ({} if self.section is None else {"section": self.section}) | subfolders(organise_by)
+        # Gathering each folder's rows keeps the files few, and a folder with very many rows is still split.
+        rows = df.withColumns(folders).hint("rebalance", *folders) if folders else df
+        rows.write.partitionBy(*folders).parquet(f"{self.location}/{name}")
+        return name
+
+    def add(self, staged: str, schema: StructType) -> None:
         """Append a staged folder to a table that takes no upserts."""
-        self._commit(Manifest(self.file_format, schema.jsonValue(), [*self.parts(), part]))
+        self._commit(Manifest(schema.jsonValue(), [*self.parts(), *self._parts_of(staged)]))
 
     def append_new(self, df: DataFrame, keys: Sequence[str], organise_by: Sequence[str] = ()) -> None:
         """Append the rows whose keys are not stored yet, so that loading them again adds nothing."""
         new = df
         if self.exists():
             # Looking the stored keys up among the new ones spares them a shuffle while the new ones are few.
-            known = attach(self.read().select(*keys), df.select(*keys).distinct(), keys, "inner")
+            known = attach(self.read(near=df).select(*keys), df.select(*keys).distinct(), keys, "inner")
             new = df.join(known, list(keys), "left_anti").select(*df.columns)
         self.add(self.stage(new, organise_by), df.schema)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace all rows of the non-null keys in `changes` and add new keys, writing only the changes."""
-        earlier, part = self._manifest(), self.stage(changes)
+        earlier, staged = self._manifest(), self.stage(changes)
         if earlier is None:
-            self.add(part, changes.schema)
+            self.add(staged, changes.schema)
             return
-        manifest = dataclasses.replace(earlier, upserts=[*earlier.upserts, part], keys=list(keys))
-        self._commit(self._compacted(manifest) if len(manifest.upserts) > MAX_PENDING_UPSERTS else manifest)
+        manifest = dataclasses.replace(earlier, upserts=[*earlier.upserts, *self._parts_of(staged)], keys=list(keys))
+        self._commit(self._compacted(manifest) if len(_writes(manifest.upserts)) > MAX_PENDING_UPSERTS else manifest)
 
     def _compacted(self, manifest: Manifest) -> Manifest:
-        """Merge the upserts into one. The whole table is rewritten only once they are a fair share of it."""
-        if self._size(manifest.upserts) < self._size(manifest.parts) * REWRITE_SHARE:
-            return dataclasses.replace(manifest, upserts=[self.stage(self._upserted_rows(manifest))])
-        return dataclasses.replace(manifest, parts=[self.stage(self._rows(manifest))], upserts=[])
+        """Merge the upserts into one. Their sections are rewritten only once they are a fair share of those."""
+        touched, untouched = _divide(manifest.parts, set(map(_section, manifest.upserts)))
+        if self._size(manifest.upserts) < self._size(touched) * REWRITE_SHARE:
+            return dataclasses.replace(manifest, upserts=self._parts_of(self.stage(self._upserted_rows(manifest))))
+        rewritten = self.stage(self._rows(dataclasses.replace(manifest, parts=touched)))
+        return dataclasses.replace(manifest, parts=[*untouched, *self._parts_of(rewritten)], upserts=[])
 
     def _upserted_rows(self, manifest: Manifest) -> DataFrame:
         """For each key, its rows in the last upsert that has it."""
-        upserts = [self._scan(manifest, [part]) for part in manifest.upserts]
+        by_write = ([part for part in manifest.upserts if part.startswith(name)] for name in _writes(manifest.upserts))
+        upserts = [self._scan(manifest, parts) for parts in by_write]
         if len(upserts) == 1:
             return upserts[0]
         changes = reduce(DataFrame.union, (rows.withColumn("_upsert", F.lit(n)) for n, rows in enumerate(upserts)))
@@ -133,18 +133,23 @@ class Table:
         return changes.join(newest, newest.columns, "left_semi").select(*upserts[0].columns)
 
     def _rows(self, manifest: Manifest) -> DataFrame:
-        base = self._scan(manifest, manifest.parts)
+        sections = set(map(_section, manifest.upserts))
+        touched, untouched = (self._scan(manifest, parts) for parts in _divide(manifest.parts, sections))
         if not manifest.upserts:
-            return base
+            return untouched
         changed_keys = self._scan(manifest, manifest.upserts).select(*manifest.keys).distinct()
-        unchanged = base.join(changed_keys, changed_keys.columns, "left_anti").select(*base.columns)
-        return unchanged.unionByName(self._upserted_rows(manifest))
+        unchanged = touched.join(changed_keys, changed_keys.columns, "left_anti")
+        return untouched.unionByName(unchanged).unionByName(self._upserted_rows(manifest))
 
     def _scan(self, manifest: Manifest, parts: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(manifest.schema)
-        if manifest.file_format == "csv":
-            return read_csv(self.spark, self._folders(parts), schema, line_end=LINE_END)
-        return self.spark.read.schema(schema).parquet(*self._folders(parts), recursiveFileLookup=True)
+        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
+        return reader.parquet(*self._folders(parts), recursiveFileLookup=True)
+
+    def _parts_of(self, staged: str) -> list[str]:
+        if self.section is None:
+            return [staged]
+        names = storage.list_names(self.spark, f"{self.location}/{staged}")
+        return [f"{staged}/{name}" for name in names if name.startswith("section=")]
 
     def _folders(self, parts: Sequence[str]) -> list[str]:
         return [f"{self.location}/{part}" for part in parts]
@@ -152,20 +157,8 @@ class Table:
     def _size(self, parts: Sequence[str]) -> int:
         return sum(storage.size_in_bytes(self.spark, folder) for folder in self._folders(parts))
 
-    def _switch_to(self, parts: Sequence[str], schema: StructType) -> DataFrame:
-        manifest = Manifest(self.file_format, schema.jsonValue(), parts)
-        self._commit(manifest)
-        return self._rows(manifest)
-
     def _manifest(self) -> Manifest | None:
         return manifests.current(self.spark, self.location)
 
     def _commit(self, manifest: Manifest) -> None:
         manifests.commit(self.spark, self.location, manifest)
-
-
-def publish(output: str, file_format: str = "parquet", **tables: DataFrame) -> dict[str, DataFrame]:
-    """Replace several tables below `output` side by side, and return their stored rows by name."""
-    spark = next(iter(tables.values())).sparkSession
-    writes = (partial(Table(spark, f"{output}/{name}", file_format).replace, df) for name, df in tables.items())
-    return dict(zip(tables, concurrently(spark, writes)))

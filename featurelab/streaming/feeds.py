@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,31 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from featurelab.runtime import local_table
 from featurelab.sources import storage
+from featurelab.sources.exports import drafted
 from featurelab.sources.inputs import input_location, read_input
 from featurelab.sources.schemas import INPUTS, ddl
 from featurelab.sources.tables import Table
 
 BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _replayed(table: DataFrame, location: str, folder: str, n_files: int) -> str:
+    """The folder of pieces of a single-file table. It is cut once, and a later change to the file is an error."""
+    spark = table.sparkSession
+    source = json.dumps([storage.qualified(spark, location), *storage.size_and_time(spark, location)]).encode()
+    if not storage.exists(spark, folder):
+        with drafted(spark, folder) as draft:
+            table.repartition(n_files).write.parquet(draft)
+            storage.write_new(spark, f"{draft}/_source.json", source)
+    if storage.read_bytes(spark, f"{folder}/_source.json") != source:
+        raise ValueError(
+            f"{location} has changed since this stream began. Deliver new rows as further files of a folder, "
+            "or start again with a new output folder"
+        )
+    return folder
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, output: str, columns: Sequence[str] = ()) -> DataFrame:
@@ -29,15 +49,16 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, output: str, column
     # Reading the table checks its columns, which a declared schema would silently fill with nulls.
     table = read_input(spark, data_dir, name) if n_files else None
     if not storage.is_folder(spark, location):
-        pieces, n_files = Table(spark, f"{output}/replayed_{name}"), BATCHES * spark.sparkContext.defaultParallelism
-        if not pieces.exists():
-            pieces.replace(table.select(*declared).repartition(n_files))
-        (location,) = pieces.folders()
+        n_files = BATCHES * spark.sparkContext.defaultParallelism
+        location = _replayed(table.select(*declared), location, f"{output}/replayed_{name}", n_files)
     files_per_batch = min(max(n_files // BATCHES, 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(location)
 
 
-def _drain(writer: DataStreamWriter, output: str, name: str) -> None:
+def _drain(spark: SparkSession, writer: DataStreamWriter, output: str, name: str) -> None:
+    # No row is ever too late, so state never expires. Unless the session chooses otherwise, it is kept off the heap.
+    if spark.conf.get(STATE_STORE_SETTING, None) is None:
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
     query = writer.option("checkpointLocation", f"{output}/checkpoints/{name}").trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -47,11 +68,13 @@ def _drain(writer: DataStreamWriter, output: str, name: str) -> None:
 
 def append_stream(stream: DataFrame, output: str, name: str) -> DataFrame:
     """Append a stream to Parquet files exactly once, and return everything that is stored there."""
-    _drain(stream.writeStream.format("parquet").option("path", f"{output}/{name}"), output, name)
+    _drain(stream.sparkSession, stream.writeStream.format("parquet").option("path", f"{output}/{name}"), output, name)
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{output}/{name}")
 
 
-def merge_stream(stream: DataFrame, output: str, name: str, merge: Callable[[Table, DataFrame], None]) -> DataFrame:
+def merge_stream(
+    stream: DataFrame, output: str, name: str, merge: Callable[[Table, DataFrame], None], section: Column | None = None
+) -> DataFrame:
     """Merge every batch into a table, and return the table. An aggregation's batches hold only its changed rows.
 
     A batch is repeated if the stream stops before recording it, so merging it again must change nothing.
@@ -59,10 +82,10 @@ def merge_stream(stream: DataFrame, output: str, name: str, merge: Callable[[Tab
     spark, location = stream.sparkSession, f"{output}/{name}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge(Table(batch.sparkSession, location), batch)
+        merge(Table(batch.sparkSession, location, section), batch)
 
-    _drain(stream.writeStream.outputMode("update").foreachBatch(write), output, name)
-    table = Table(spark, location)
+    _drain(spark, stream.writeStream.outputMode("update").foreachBatch(write), output, name)
+    table = Table(spark, location, section)
     if not table.exists():
         merge(table, local_table(spark, [], stream.schema.toDDL()))
     return table.read()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from featurelab.operators.pricing import GREEKS, RISK_FREE_RATE, STANDARD
 from featurelab.plans.options.features import DERIVED_INPUTS, TARGET, derive_features, short_dated
 from featurelab.plans.options.market import CHAIN, QUOTED, SNAPSHOT, clean_chains, live_prices, newest_snapshots
 from featurelab.plans.options.outcomes import CONTRACT, contract_outcomes
-from featurelab.plans.options.requests import Market, parse_requests, value_requests
+from featurelab.plans.options.requests import Market, MarketByTime, parse_requests, value_requests
 from featurelab.runtime import checkpoint, concurrently, scratch_folder
 from featurelab.sources.tables import Table
 from featurelab.sources.vendor_lines import KEY_FIELDS, accepted_quotes, parse_lines, rejected_lines
@@ -72,12 +71,11 @@ def stream_request_valuation(
     Answers are stored by request id, so a request that comes again needs no state and adds no row.
     """
     output = output or scratch_folder(spark, "stream-requests")
-    market = Market.read(spark, data_dir)
-    market = replace(market, snapshots=checkpoint(market.snapshots.distinct()))
+    market = MarketByTime(Market.read(spark, data_dir))
 
     def answer(table: Table, batch: DataFrame) -> None:
         requests = checkpoint(parse_requests(batch.distinct()))
-        valued = value_requests(market.during(requests).look_up(requests), STANDARD, rate)
+        valued = value_requests(market.look_up(requests), STANDARD, rate)
         table.upsert(valued.select("request_id", "status", "fair_price", *GREEKS), ["request_id"])
 
     feed = read_feed(spark, data_dir, "price_requests", output)

@@ -26,6 +26,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample():
     """Realistic tables that are large enough to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -44,16 +46,16 @@ def data_dir(request):
 @pytest.fixture
 def session_settings(spark):
     """A function that changes session settings for the rest of a test."""
-    changed = []
+    earlier = {}
 
     def change(settings):
         for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
             spark.conf.set(name, value)
-            changed.append(name)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -1,7 +1,9 @@
 """Building small input tables, and comparing results with DuckDB."""
 
 import math
+import re
 import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -42,16 +44,38 @@ def input_rows(folder, name):
 
 
 def stored(spark, output, name):
-    """A table that a job published."""
+    """A table that a job exported, read as any other program would."""
+    return spark.read.parquet(f"{output}/{name}")
+
+
+def stored_csv(spark, output, name):
+    """The same for a CSV export."""
+    return spark.read.csv(f"{output}/{name}", header=True, inferSchema=True)
+
+
+def merged(spark, output, name):
+    """A table that a job appends to or merges into."""
     return Table(spark, f"{output}/{name}").read()
 
 
+@contextmanager
+def damaged(paths):
+    """Make some files unreadable for a while, to show that nothing opens them."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path in contents:
+        path.write_text("damaged on purpose for this test")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def run_sql(folder, sql):
     """The result of DuckDB SQL over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in INPUTS:
-            if name in sql:
-                connection.from_arrow(pq.read_table(Path(folder) / f"{name}.parquet")).create(name)
+        for table in Path(folder).glob("*.parquet"):
+            if re.search(rf"\b{table.stem}\b", sql):
+                connection.from_arrow(pq.read_table(table)).create(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -46,6 +48,20 @@ def test_a_stream_may_start_before_any_file_has_arrived(spark, feed, tmp_path):
     assert job(spark, str(tmp_path)).count() == 0
 
 
+def test_a_single_file_that_was_replaced_is_not_replayed_from_its_old_copy(spark, tmp_path):
+    def deliver(ticks):
+        (file,) = Path(write_tables(tmp_path / "new", spot_prices=ticks)).glob("*/*.parquet")
+        file.replace(tmp_path / "spot_prices.parquet")
+
+    deliver(TABLES["spot_prices"][:1])
+    for _ in range(2):
+        assert options.stream_live_prices(spark, str(tmp_path), str(tmp_path / "output")).first().price == 140
+    assert "RocksDB" in (tmp_path / "output/checkpoints/live_prices/offsets/0").read_text()
+    deliver(TABLES["spot_prices"])
+    with pytest.raises(ValueError, match="has changed since this stream began"):
+        options.stream_live_prices(spark, str(tmp_path), str(tmp_path / "output"))
+
+
 def test_frames_are_sampled_when_the_videos_are_too_many_to_broadcast(spark, awkward, large_lookups, many_tasks):
     assert_matches_sql(media.stream_frame_sampling(spark, awkward), awkward, sql.SAMPLED_FRAMES)
 

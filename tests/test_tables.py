@@ -1,14 +1,14 @@
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from featurelab.runtime import local_table
 from featurelab.sources import storage, tables
-from featurelab.sources.csv_files import read_csv
 from featurelab.sources.tables import Table
+from featurelab.sources.timeline import Timeline
+from tests.awkward_rows import at
+from tests.helpers import damaged
 
 
 def _rows(spark, *rows):
@@ -18,7 +18,7 @@ def _rows(spark, *rows):
 def test_replacing_hides_the_old_rows_without_deleting_them(spark, tmp_path):
     table = Table(spark, tmp_path)
     table.replace(_rows(spark, (1, "old")))
-    (old,) = table.folders()
+    (old,) = map(str, tmp_path.glob("part-*"))
     table.replace(_rows(spark, (2, "new")))
     assert table.read().collect() == [(2, "new")]
     assert table.stale_folders() == [old]
@@ -32,25 +32,31 @@ def test_staged_rows_are_not_read(spark, tmp_path):
         table.read()
 
 
-def test_an_empty_organised_table_keeps_its_columns(spark, tmp_path):
-    empty = Table(spark, tmp_path).replace(_rows(spark), organise_by=["value"])
-    assert (empty.dtypes, empty.count()) == ([("key", "int"), ("value", "string")], 0)
+def test_appending_opens_only_the_sections_of_the_new_rows(spark, tmp_path):
+    table = Table(spark, tmp_path, section=F.floor(F.col("key") / 10))
+    table.append_new(_rows(spark, (1, "a"), (11, "b")), ["key"])
+    with damaged(tmp_path.glob("*/section=0/*.parquet")):
+        table.append_new(_rows(spark, (11, "again"), (12, "c"), (-25, "d")), ["key"])
+    assert sorted(table.read().collect()) == [(-25, "d"), (1, "a"), (11, "b"), (12, "c")]
 
 
-def test_one_folder_is_read_without_opening_the_others(spark, tmp_path):
-    table = Table(spark, tmp_path)
-    table.replace(_rows(spark, (1, "in/out"), (2, "boat")), organise_by=["value"])
-    for path in tmp_path.glob("*/value_folder=boat/*.parquet"):
-        path.write_text("damaged on purpose for this test")
-    assert table.read_folder("value", "in/out").collect() == [(1, "in/out")]
+def test_upserts_and_their_compaction_open_only_their_own_sections(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 1)
+    table = Table(spark, tmp_path, section=F.floor(F.col("key") / 10))
+    table.replace(_rows(spark, (1, "a"), (11, "b"), (12, "c")))
+    with damaged(tmp_path.glob("*/section=0/*.parquet")):
+        for value in "def":
+            table.upsert(_rows(spark, (11, value), (21, value)), ["key"])
+        assert sorted(table.read(near=_rows(spark, (19, ""))).collect()) == [(11, "f"), (12, "c")]
+    assert sorted(table.read().collect()) == [(1, "a"), (11, "f"), (12, "c"), (21, "f")]
 
 
-@pytest.mark.parametrize("n_usable", [0, 1, 2])
-def test_unusable_rows_go_to_the_quarantine(spark, tmp_path, n_usable):
-    rows, table, quarantine = [(0, "a"), (1, None)], Table(spark, tmp_path / "good"), Table(spark, tmp_path / "bad")
-    table.replace_and_quarantine(_rows(spark, *rows), F.col("key") < n_usable, quarantine, ["value"])
-    assert sorted(table.read().collect()) == rows[:n_usable]
-    assert sorted(quarantine.read().collect()) == rows[n_usable:]
+def test_a_timeline_reads_one_period_for_one_late_question(spark):
+    ticks = [("busy", at(60 * hour), float(hour)) for hour in range(72)] + [("quiet", at(-5000), 7.0)]
+    timeline = Timeline(local_table(spark, ticks, "key string, time timestamp_ntz, price double"), ["key"], "time")
+    for minutes, prices in ((60 * 27, [7, *range(25, 32)]), (10**6, [7, *range(67, 72)]), (-(10**6), [])):
+        events = timeline.around(local_table(spark, [(at(minutes),)], "asked timestamp_ntz"), "asked")
+        assert (sorted(row.price for row in events.collect()), len(events.inputFiles())) == (prices, bool(prices))
 
 
 @pytest.mark.parametrize(("rewrite_share", "parts_left"), [(0.25, 1), (100, 2)])
@@ -72,19 +78,3 @@ def test_a_small_file_is_never_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError):
         storage.write_new(spark, location, b"second")
     assert storage.read_bytes(spark, location) == b"first"
-
-
-@settings(max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(values=st.lists(st.text('",\\\r\n\t\0 #é😀a\'', max_size=6), min_size=200, max_size=200))
-def test_any_text_survives_csv(spark, tmp_path_factory, values):
-    rows = [(number, value, value[::-1]) for number, value in enumerate(values)]
-    table = Table(spark, tmp_path_factory.mktemp("csv"), "csv")
-    read_back = table.replace(local_table(spark, rows, "key int, middle string, last string")).collect()
-    assert sorted(read_back) == [(number, middle or None, last or None) for number, middle, last in rows]
-
-
-def test_csv_types_are_inferred_or_headers_checked(spark, tmp_path):
-    (tmp_path / "quotes.csv").write_text("strike, size\n1.5, 3\n")
-    assert read_csv(spark, str(tmp_path), skip_space=True).dtypes == [("strike", "double"), ("size", "int")]
-    with pytest.raises(Exception, match="header"):
-        read_csv(spark, str(tmp_path), "size int, strike double", skip_space=True).collect()

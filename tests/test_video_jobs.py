@@ -22,8 +22,8 @@ def test_a_rerun_leaves_no_duplicates_and_skipped_videos_are_reported(spark, awk
     output = tmp_path / "not" / "there" / "yet"
     for _ in range(2):
         frames.video_frame_dataset(spark, awkward, str(output))
-    assert_matches_sql(stored(spark, output, "images"), awkward, sql.FRAME_DATASET)
-    assert list(output.rglob("image_class_folder=boat"))
+    assert_matches_sql(stored(spark, output, "images").drop("image_class_folder"), awkward, sql.FRAME_DATASET)
+    assert len(list(output.glob("images/image_class_folder=boat/*.parquet"))) == 1
     skipped = stored(spark, output, "skipped_videos").select("video_id", "reason")
     assert dict(skipped.collect()) == {4: "no_class", 5: "bad_spacing"}
 
