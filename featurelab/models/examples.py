@@ -2,40 +2,45 @@
 
 from __future__ import annotations
 
-import copy
 import gc
-import pickle
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
-from typing import NamedTuple, TypeVar
+from itertools import groupby, pairwise
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from featurelab.arrow_columns import as_matrix, pickled, unpickled
-from featurelab.functions.draws import random_bits
-from featurelab.models.sums import FAN_IN, Sums, add_up, merge_slots
+from featurelab.functions.numbers import whole_divide
+from featurelab.models.learner import Learner
+from featurelab.models.sums import FAN_IN, Sums, add, add_up, merge_slots
+from featurelab.operators.ordering import shuffle_rows
 from featurelab.runtime import checkpoint, ship_package
 
-T = TypeVar("T")
-
+SHUFFLE_SEED = 0
+MIN_TASKS = 8
 # A task holds one block in memory at a time, and its partition stays far below an executor's memory.
-VALUES_PER_BLOCK = 2**21
 VALUES_PER_PARTITION = 2**27
 
-_PARTIALS_SCHEMA = StructType().add("slot", LongType()).add("sums", BinaryType())
+STEP_SCHEMA = "learner int, block bigint, epoch int, step int, n_rows int, loss double, accuracy double"
+_SUMS_SCHEMA = "slot bigint, sums binary"
 
 
 class Block(NamedTuple):
-    """Some examples: a matrix of inputs, and each row's label and part."""
+    """Consecutive examples of the shuffle: a matrix of inputs, and each row's label and part."""
 
     inputs: np.ndarray
     labels: np.ndarray
     parts: np.ndarray
+    number: int = 0
     divisor: float = 1.0
 
     def take(self, rows: np.ndarray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -43,24 +48,31 @@ class Block(NamedTuple):
         return np.divide(self.inputs.take(rows, axis=0), self.divisor, dtype=dtype), self.labels[rows]
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def packed(pending: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.Table.from_batches(pending)
-        inputs = as_matrix(rows["features"])
+# What a learner makes of one block: named arrays that can be added. It must leave the learner unchanged.
+Pass = Callable[[Learner, Block], dict[str, np.ndarray]]
+
+
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        inputs = as_matrix(batch["features"])
         if inputs.dtype.kind == "i" and 0 <= inputs.min() and inputs.max() <= 255:
             inputs = inputs.astype(np.uint8)
-        block = (inputs, rows["label"].to_numpy(), rows["part"].to_numpy())
-        return pa.record_batch({"block": pickled(block)})
+        labels, parts, numbers = (batch[name].to_numpy() for name in ("label", "part", "block"))
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(numbers)) + 1, len(batch)]):
+            yield Block(inputs[start:end], labels[start:end], parts[start:end], int(numbers[start]))
 
-    pending, n_values = [], 0
-    for batch in batches:
-        pending.append(batch)
-        n_values += len(batch["features"].flatten())
-        if n_values >= VALUES_PER_BLOCK:
-            yield packed(pending)
-            pending, n_values = [], 0
-    if pending:
-        yield packed(pending)
+
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for number, pieces in groupby(_pieces(batches), attrgetter("number")):
+        arrays = map(np.concatenate, zip(*(piece[:3] for piece in pieces)))
+        yield pa.record_batch({"block": pickled((*arrays, number))})
+
+
+def _step_columns(first_epoch: int, by_step: np.ndarray) -> dict[str, np.ndarray]:
+    epoch, step = np.indices(by_step.shape[:2]).reshape(2, -1)
+    n_rows, loss, right = by_step.reshape(-1, 3).T
+    scores = {"n_rows": n_rows, "loss": loss / n_rows, "accuracy": right / n_rows}
+    return {"epoch": first_epoch + epoch, "step": step} | scores
 
 
 @cache
@@ -72,26 +84,30 @@ def _exempt_modules_from_collection() -> None:
 class Examples:
     """Rows with a unique `key`, `features`, a `label` and a small `part` number, packed into NumPy blocks.
 
-    Rows are dealt to partitions by a hash of their key, so every partition is a random sample whatever the order
-    and skew of the input. The blocks are checkpointed and then cached: a lost executor costs only a re-read.
-    Features are divided by `divisor` when they are used, which lets pixels be kept as single bytes.
+    The rows of each part are put in a seeded order, and block n takes the n-th `block_rows` of every part. Blocks
+    and tasks therefore depend on the rows alone, not on their layout or on the cluster. The blocks are checkpointed
+    and then cached: a lost executor costs only a re-read. Features are divided by `divisor` when they are used,
+    which lets pixels be kept as single bytes.
     """
 
-    def __init__(self, rows: DataFrame, n_features: int, min_rows_per_task: int, divisor: float = 1.0):
-        self._context, self._divisor = rows.sparkSession.sparkContext, divisor
-        ship_package(rows.sparkSession)
-        n_rows = rows.count()
-        n_values = n_rows * n_features
-        busy_cores = min(n_rows // min_rows_per_task, self._context.defaultParallelism)
-        self.n_partitions = max(busy_cores, n_values // VALUES_PER_PARTITION + 1)
-        self.fits_one_block = n_values <= self.n_partitions * VALUES_PER_BLOCK
+    def __init__(self, rows: DataFrame, n_features: int, block_rows: int, divisor: float = 1.0):
+        self._spark, self._divisor = rows.sparkSession, divisor
+        self._no_rows = Block(np.zeros((0, n_features)), np.zeros(0, int), np.zeros(0, int))
+        ship_package(self._spark)
+        rows = checkpoint(rows.select("key", "features", "label", F.col("part").cast("tinyint")))
+        sizes = [size for _, size in rows.groupBy("part").count().collect()]
+        n_blocks = math.ceil(max(sizes, default=1) / block_rows)
+        # Every task sends back a whole model, so tasks and their blocks grow in step until a partition is full.
+        n_tasks = min(n_blocks, max(MIN_TASKS, math.isqrt(n_blocks), sum(sizes) * n_features // VALUES_PER_PARTITION))
         blocks = (
-            rows.repartition(self.n_partitions, "key")
-            .sortWithinPartitions(random_bits("examples", "key"), "key")
-            .select("features", "label", F.col("part").cast("tinyint"))
+            shuffle_rows(rows, "key", SHUFFLE_SEED, by=["part"], start=0)
+            .withColumn("block", whole_divide("position", block_rows))
+            .repartitionById(n_tasks, (F.col("block") % n_tasks).cast("int"))
+            .sortWithinPartitions("position", "part")
+            .select("features", "label", "part", "block")
             .mapInArrow(_pack, "block binary")
         )
-        self._blocks = checkpoint(blocks).persist()
+        self._blocks, self._n_tasks = checkpoint(blocks).persist(), n_tasks
 
     def __enter__(self) -> Examples:
         return self
@@ -99,23 +115,39 @@ class Examples:
     def __exit__(self, *error) -> None:
         self._blocks.unpersist()
 
-    def total(self, task: Callable[[T, Iterator[Block], int], Sums], state: T) -> Sums:
-        """Run `task(own copy of state, blocks, partition number)` on every partition and add up the results."""
-        shared, divisor = self._context.broadcast(pickle.dumps(state, pickle.HIGHEST_PROTOCOL)), self._divisor
+    def total(self, task: Pass, learners: Sequence[Learner], step_log: str | None = None) -> Sums:
+        """Run `task` for every learner on every block, and add up each learner's results.
 
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-            for batch in batches:
-                yield from (Block(*arrays, divisor) for arrays in unpickled(batch["block"]))
+        Scores `by_step` are not added. If `step_log` names a new folder, the tasks write them there as `STEP_SCHEMA`.
+        """
+        shared, divisor = self._spark.sparkContext.broadcast(list(learners)), self._divisor
+        schema = StructType.fromDDL(f"{_SUMS_SCHEMA}, {STEP_SCHEMA}" if step_log else _SUMS_SCHEMA)
+        fields = to_arrow_schema(schema)
+
+        def as_batch(n_rows: int, constants: dict, columns: dict) -> pa.RecordBatch:
+            filled = {f.name: pa.repeat(pa.scalar(constants.get(f.name), f.type), n_rows) for f in fields}
+            return pa.RecordBatch.from_pydict(filled | columns, fields)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _exempt_modules_from_collection()
-            slot = TaskContext.get().partitionId()
-            sums = task(pickle.loads(shared.value), unpack(batches), slot)
-            yield pa.record_batch({"slot": [slot], "sums": pickled(sums)})
-
-        partials = merge_slots(self._blocks.mapInArrow(run, _PARTIALS_SCHEMA), self.n_partitions, down_to=FAN_IN)
+            totals = None
+            for block in (Block(*packed, divisor) for batch in batches for packed in unpickled(batch["block"])):
+                results = [task(learner, block) for learner in shared.value]
+                for number, (learner, sums) in enumerate(zip(shared.value, results)):
+                    by_step = sums.pop("by_step", None)
+                    if step_log and by_step.size:
+                        steps = _step_columns(learner.epoch + 1, by_step)
+                        yield as_batch(len(steps["step"]), {"learner": number, "block": block.number}, steps)
+                totals = add(totals, results) if totals else results
+            if totals:
+                yield as_batch(1, {"slot": TaskContext.get().partitionId()}, {"sums": pickled(totals)})
+
+        partials = self._blocks.mapInArrow(run, schema)
         try:
-            results = partials.toArrow()
+            if step_log:
+                partials.write.parquet(step_log)
+                partials = self._spark.read.schema(_SUMS_SCHEMA).parquet(step_log).where("slot IS NOT NULL")
+            results = merge_slots(partials, self._n_tasks, down_to=FAN_IN).toArrow()
         finally:
             shared.destroy()
-        return add_up(results) if results.num_rows else task(copy.deepcopy(state), iter(()), 0)
+        return add_up(results) if results.num_rows else [task(learner, self._no_rows) for learner in learners]

@@ -25,17 +25,15 @@ HELD_OUT = 1
 class Recipe:
     """The settings of a training run.
 
-    Without a `batch_size`, an epoch is one update from all training rows. Where a block of rows holds more than
-    `max_steps` batches, several run side by side and their gradients are averaged. `momentum` (Nesterov) and
-    `schedule` apply to 'sgd' only. `l2` penalises the weights, not the biases. With `patience`, training ends once
-    the loss has failed to improve by `tolerance` for more than that many epochs.
+    Without a `batch_size`, an epoch is one update from all training rows. `momentum` (Nesterov) and `schedule` apply
+    to 'sgd' only. `l2` penalises the weights, not the biases. With `patience`, training ends once the loss has failed
+    to improve by `tolerance` for more than that many epochs.
     """
 
     solver: str
     rate: float
     epochs: int
     batch_size: int | None = None
-    max_steps: int | None = None
     momentum: float = 0.0
     schedule: str = "constant"
     l2: float = 0.0
@@ -54,11 +52,6 @@ class Recipe:
         if self.epochs < 1 or (self.batch_size is not None and self.batch_size < 1):
             raise ValueError("The epochs and the batch size must be at least 1")
 
-    def rows_per_step(self, n_rows: int) -> int:
-        """How many of a block's rows one step learns from: a whole number of batches."""
-        side_by_side = math.ceil(n_rows / (self.batch_size * self.max_steps)) if self.max_steps else 1
-        return self.batch_size * max(side_by_side, 1)
-
 
 @dataclass
 class Learner:

@@ -1,132 +1,81 @@
-"""What one task does with its partition in a pass. Several learners share the read of each block.
+"""What a learner makes of one block of examples.
 
 Scores are arrays of row count, summed loss and rows classed rightly; like everything returned here, they are
-meant to be added across tasks.
+meant to be added across blocks.
 """
 
 from __future__ import annotations
 
 import copy
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 
 from featurelab.models.examples import Block
 from featurelab.models.learner import Learner
 from featurelab.models.network import Gradient, encode_targets, row_scores
-from featurelab.models.sums import Sums
 
 # Layers of this many values stay in the processor's cache.
 VALUES_PER_CHUNK = 2**17
 
 
-class Replica:
-    """A task's own copy of a learner."""
-
-    def __init__(self, learner: Learner, slot: int):
-        self.learner, self.network = learner, learner.network
-        self.random = np.random.default_rng([learner.recipe.seed, learner.epoch, slot])
-        self.gradient = Gradient(learner.network, learner.recipe.dropout, self.random)
-        self.chunk_rows = VALUES_PER_CHUNK // max(self.network.sizes) + 1
-
-    def _rows(self, block: Block, held_out: bool) -> np.ndarray:
-        return np.flatnonzero((block.parts == self.learner.held_out) == held_out)
-
-    def _chunks(self, block: Block, held_out: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        rows = self._rows(block, held_out)
-        for start in range(0, len(rows), self.chunk_rows):
-            yield block.take(rows[start : start + self.chunk_rows], self.network.parameters.dtype)
-
-    def measure(self, block: Block) -> np.ndarray:
-        """The scores of the block's held-out rows, without dropout."""
-        chunks = self._chunks(block, held_out=True)
-        return sum((row_scores(self.network.forward(x), y).sum(axis=0) for x, y in chunks), np.zeros(3))
-
-    def add_gradient(self, block: Block, total: np.ndarray) -> np.ndarray:
-        """Add the gradient of the block's training rows to `total` and return their scores."""
-        scores = np.zeros(3)
-        for inputs, labels in self._chunks(block, held_out=False):
-            outputs = self.gradient.compute(inputs, encode_targets(self.network, labels))
-            total += self.gradient.total
-            scores += row_scores(outputs, labels).sum(axis=0)
-        return scores
-
-    def learn(self, block: Block) -> np.ndarray:
-        """Take one step per shuffled mini-batch of the training rows; return the scores of each step."""
-        order = self.random.permutation(self._rows(block, held_out=False))
-        inputs, labels = block.take(order, self.network.parameters.dtype)
-        targets, size = encode_targets(self.network, labels), self.learner.recipe.rows_per_step(len(labels))
-        outputs, starts = np.empty_like(targets), np.arange(0, len(labels), size)
-        for start in starts.tolist():
+def _random(learner: Learner, block: Block) -> np.random.Generator:
+    return np.random.default_rng([learner.recipe.seed, learner.epoch, block.number])
+
+
+def _rows(learner: Learner, block: Block, held_out: bool) -> np.ndarray:
+    return np.flatnonzero((block.parts == learner.held_out) == held_out)
+
+
+def _chunks(learner: Learner, block: Block, rows: np.ndarray, unit: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The inputs and labels of some rows, a multiple of `unit` rows at a time."""
+    size = (VALUES_PER_CHUNK // max(learner.network.sizes) // unit + 1) * unit
+    for start in range(0, len(rows), size):
+        yield block.take(rows[start : start + size], learner.network.parameters.dtype)
+
+
+def measuring_pass(learner: Learner, block: Block) -> dict[str, np.ndarray]:
+    """The `held_out` scores, without dropout."""
+    chunks = _chunks(learner, block, _rows(learner, block, held_out=True))
+    return {"held_out": sum((row_scores(learner.network.forward(x), y).sum(axis=0) for x, y in chunks), np.zeros(3))}
+
+
+def gradient_pass(learner: Learner, block: Block) -> dict[str, np.ndarray]:
+    """The summed `gradient` of the training rows, and the `train` and `held_out` scores at the present weights."""
+    network = learner.network
+    gradient = Gradient(network, learner.recipe.dropout, _random(learner, block))
+    sums = {"gradient": np.zeros_like(network.parameters), "train": np.zeros(3)}
+    for inputs, labels in _chunks(learner, block, _rows(learner, block, held_out=False)):
+        sums["train"] += row_scores(gradient.compute(inputs, encode_targets(network, labels)), labels).sum(axis=0)
+        sums["gradient"] += gradient.total
+    return sums | measuring_pass(learner, block)
+
+
+def _epoch(replica: Learner, block: Block, gradient: Gradient, random: np.random.Generator) -> np.ndarray:
+    """Take one step per shuffled batch of the block's training rows; return the scores just before each."""
+    size, scores = replica.recipe.batch_size, [np.zeros((0, 3))]
+    for inputs, labels in _chunks(replica, block, random.permutation(_rows(replica, block, held_out=False)), size):
+        targets, starts = encode_targets(replica.network, labels), range(0, len(labels), size)
+        outputs = np.empty_like(targets)
+        for start in starts:
             batch = inputs[start : start + size]
-            outputs[start : start + size] = self.gradient.compute(batch, targets[start : start + size])
-            self.learner.step(self.gradient.total, len(batch))
-        return np.add.reduceat(row_scores(outputs, labels), starts)
-
-
-def measuring_pass(learners: Sequence[Learner], blocks: Iterable[Block], slot: int) -> Sums:
-    """Per learner, the `held_out` scores."""
-    replicas = [Replica(learner, slot) for learner in learners]
-    sums = [{"held_out": np.zeros(3)} for _ in learners]
-    for block in blocks:
-        for replica, totals in zip(replicas, sums):
-            totals["held_out"] += replica.measure(block)
-    return sums
-
-
-def gradient_pass(learners: Sequence[Learner], blocks: Iterable[Block], slot: int) -> Sums:
-    """Per learner, the summed `gradient` and the `train` and `held_out` scores at its present weights."""
-    replicas = [Replica(learner, slot) for learner in learners]
-    sums = [
-        {"gradient": np.zeros_like(learner.network.parameters), "train": np.zeros(3), "held_out": np.zeros(3)}
-        for learner in learners
-    ]
-    for block in blocks:
-        for replica, totals in zip(replicas, sums):
-            totals["train"] += replica.add_gradient(block, totals["gradient"])
-            totals["held_out"] += replica.measure(block)
-    return sums
-
-
-class _LocalRun:
-    """One learner's epochs on one partition, with the scores of every step."""
-
-    def __init__(self, learner: Learner, slot: int, epochs: int, measure: bool):
-        self.replica = Replica(learner, slot)
-        self.untrained = Replica(copy.deepcopy(learner), slot) if measure else None
-        self.epochs = min(epochs, learner.recipe.epochs - learner.epoch)
-        self.by_step = np.zeros((0, self.epochs, 3))
-        self.held_out = np.zeros(3)
-
-    def visit(self, block: Block) -> None:
-        if self.untrained:
-            self.held_out += self.untrained.measure(block)
-        steps = np.stack([self.replica.learn(block) for _ in range(self.epochs)], axis=1)
-        self.by_step = np.concatenate([self.by_step, steps])
-
-    def sums(self, keep_steps: bool) -> dict[str, np.ndarray]:
-        train = self.by_step.sum(axis=0)
-        state = self.replica.learner.weighted_state(n_rows=int(train[0, 0]))
-        by_step = self.by_step if keep_steps else self.by_step[:0]
-        return state | {"train": train, "held_out": self.held_out, "by_step": by_step}
+            outputs[start : start + size] = gradient.compute(batch, targets[start : start + size])
+            replica.step(gradient.total, len(batch))
+        scores.append(np.add.reduceat(row_scores(outputs, labels), starts))
+    return np.concatenate(scores)
 
 
 @np.errstate(over="ignore", invalid="ignore")
-def learning_pass(
-    learners: Sequence[Learner],
-    blocks: Iterable[Block],
-    slot: int,
-    epochs: int = 1,
-    measure: bool = False,
-    keep_steps: bool = False,
-) -> Sums:
-    """Train each learner on this partition alone, for up to `epochs` epochs.
-
-    Returns its weighted state and the `train` scores by epoch. With `measure`, also the `held_out` scores of the
-    weights that it arrived with, and with `keep_steps` the scores `by_step` and epoch.
+def learning_pass(learner: Learner, block: Block, epochs: int = 1, measure: bool = False) -> dict[str, np.ndarray]:
+    """Train a replica of the learner on this block alone, for up to `epochs` epochs.
+
+    Returns its weighted state, the `train` scores by epoch, and those `by_step` within each epoch. With `measure`,
+    also the `held_out` scores of the weights that it started from.
     """
-    runs = [_LocalRun(learner, slot, epochs, measure) for learner in learners]
-    for block in blocks:
-        for run in runs:
-            run.visit(block)
-    return [run.sums(keep_steps) for run in runs]
+    replica, random = copy.deepcopy(learner), _random(learner, block)
+    gradient = Gradient(replica.network, learner.recipe.dropout, random)
+    epochs = min(epochs, learner.recipe.epochs - learner.epoch)
+    by_step = np.stack([_epoch(replica, block, gradient, random) for _ in range(epochs)])
+    train = by_step.sum(axis=1)
+    sums = replica.weighted_state(n_rows=int(train[0, 0])) | {"train": train, "by_step": by_step}
+    return sums | measuring_pass(learner, block) if measure else sums

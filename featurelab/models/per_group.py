@@ -1,14 +1,16 @@
 """One network per group, for any number of groups of any size.
 
-A group is cut into shards of bounded size. If it needs only one, a single task trains it to the end. Larger
-groups learn like `fit_mini_batch`, an epoch per pass, but their states stay in a DataFrame. A group's model
-depends on its own rows alone.
+Every group learns by the rule of `fit_mini_batch`: a seeded shuffle is cut into replicas of so many batches, which
+are averaged after each epoch. A task takes a bounded number of a group's replicas. Where that is all of them, it
+averages them itself; otherwise each epoch is a Spark job and the states stay in a DataFrame. The arithmetic is the
+same, and a group's model depends on its own rows alone.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,30 +19,34 @@ from pyspark.sql import functions as F
 
 from featurelab.arrow_columns import as_matrix, as_vectors, pickled, schema_with, unpickled
 from featurelab.functions.draws import random_bits
-from featurelab.functions.numbers import ceil_divide
-from featurelab.models.examples import Block
+from featurelab.functions.numbers import ceil_divide, whole_divide
+from featurelab.models.examples import SHUFFLE_SEED, Block
 from featurelab.models.learner import TRAINING, Learner
 from featurelab.models.passes import learning_pass
-from featurelab.models.sums import merge_slots
+from featurelab.models.sums import Sums, add, merge_slots
+from featurelab.models.training import BATCHES_PER_REPLICA
 from featurelab.operators.joins import Lookup
+from featurelab.operators.ordering import shuffle_rows
 from featurelab.runtime import checkpoint, ship_package, shuffle_partitions
 
-ROWS_PER_SHARD = 50_000
-
-
-def _shard(rows: DataFrame, by: Sequence[str], key: str, rows_per_shard: int) -> tuple[DataFrame, DataFrame]:
-    """The rows with their shard as `slot`, and each group's `n_slots`."""
-    sizes = Lookup(rows.groupBy(*by).agg(ceil_divide(F.count("*"), rows_per_shard).alias("n_slots")), by)
-    return sizes.attach(rows, "inner").withColumn("slot", F.pmod(random_bits("shard", key), "n_slots")), sizes.table
+REPLICAS_PER_TASK = 16
+SCORED_ROWS_PER_TASK = 50_000
 
 
 def _to_every_shard(groups: DataFrame) -> DataFrame:
     return groups.withColumn("slot", F.explode(F.sequence(F.lit(0), F.col("n_slots") - 1)))
 
 
-def _block(shard: pa.Table) -> Block:
-    shard = shard.sort_by("key")
-    return Block(as_matrix(shard["features"]), shard["label"].to_numpy(), np.zeros(shard.num_rows, np.int8))
+def _blocks(shard: pa.Table) -> list[Block]:
+    shard = shard.sort_by("position")
+    numbers, starts = np.unique(shard["block"], return_index=True)
+    columns = as_matrix(shard["features"]), shard["label"].to_numpy(), np.zeros(shard.num_rows, np.int8)
+    return list(map(Block, *(np.split(column, starts[1:]) for column in columns), numbers.tolist()))
+
+
+def _learn(learner: Learner, blocks: Sequence[Block]) -> Sums:
+    replicas = (learning_pass(learner, block) for block in blocks)
+    return reduce(add, ([{name: sums[name] for name in sums if name != "by_step"}] for sums in replicas))
 
 
 def _close_epoch(learner: Learner, sums: dict[str, np.ndarray]) -> Learner:
@@ -51,9 +57,9 @@ def _close_epoch(learner: Learner, sums: dict[str, np.ndarray]) -> Learner:
 
 def _fit_small_groups(rows: DataFrame, by: Sequence[str], start: bytes) -> DataFrame:
     def fit(group: pa.Table) -> pa.Table:
-        learner, blocks = pickle.loads(start), [_block(group)]
+        learner, blocks = pickle.loads(start), _blocks(group)
         while learner.status == TRAINING:
-            _close_epoch(learner, learning_pass([learner], blocks, 0)[0])
+            _close_epoch(learner, _learn(learner, blocks)[0])
         return group.select(by).slice(0, 1).append_column("state", pickled(learner))
 
     # Training costs far more than the rows' size suggests, so adaptive execution must not merge these tasks.
@@ -67,7 +73,7 @@ def _fit_large_groups(rows: DataFrame, states: DataFrame, by: Sequence[str], max
     def learn(shard: pa.Table, state: pa.Table) -> pa.Table:
         sums = []
         if shard.num_rows and state.num_rows:
-            sums.append(learning_pass(list(unpickled(state["state"])), [_block(shard)], state["slot"][0].as_py()))
+            sums.append(_learn(next(unpickled(state["state"])), _blocks(shard)))
         return state.select(shard_key).slice(0, len(sums)).append_column("sums", pickled(*sums))
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,23 +102,32 @@ def _fit_large_groups(rows: DataFrame, states: DataFrame, by: Sequence[str], max
 
 
 def fit_per_group(
-    rows: DataFrame, by: Sequence[str], start: Learner, rows_per_shard: int = ROWS_PER_SHARD
+    rows: DataFrame, by: Sequence[str], start: Learner, batches_per_replica: int = BATCHES_PER_REPLICA
 ) -> DataFrame:
     """Train a copy of `start` on each group's `key`, `features` and `label`; return each group's `state`."""
     ship_package(rows.sparkSession)
-    sharded, sizes = _shard(rows.select(*by, "key", "features", "label"), by, "key", rows_per_shard)
-    state, max_slots = pickle.dumps(start), sizes.agg(F.max("n_slots")).first()[0] or 1
+    block_rows = start.recipe.batch_size * batches_per_replica
+    shard_rows = block_rows * REPLICAS_PER_TASK
+    places = {
+        "block": whole_divide("position", block_rows),
+        "slot": whole_divide("position", shard_rows),
+        "n_slots": ceil_divide("n_rows", shard_rows),
+    }
+    examples = checkpoint(rows.select(*by, "key", "features", "label"))
+    sharded = shuffle_rows(examples, "key", SHUFFLE_SEED, by, start=0).withColumns(places)
+    sizes = examples.groupBy(*by).agg(ceil_divide(F.count("*"), shard_rows).alias("n_slots"))
+    # The aliases tell these keys from the rows' own, which Spark requires of the two sides of a cogroup.
+    large = checkpoint(sizes.where("n_slots > 1").select(*(F.col(name).alias(name) for name in sizes.columns)))
+    state = pickle.dumps(start)
     models = _fit_small_groups(sharded.where("n_slots = 1"), by, state)
-    if max_slots > 1:
-        # The aliases tell these keys from the rows' own, which Spark requires of the two sides of a cogroup.
-        groups = checkpoint(sizes.where("n_slots > 1").select(*(F.col(name).alias(name) for name in sizes.columns)))
-        states = groups.withColumn("state", F.lit(state))
+    if max_slots := large.agg(F.max("n_slots")).first()[0]:
+        states = large.withColumn("state", F.lit(state))
         models = models.unionByName(_fit_large_groups(sharded.where("n_slots > 1"), states, by, max_slots))
     return checkpoint(models)
 
 
 def score_per_group(
-    rows: DataFrame, models: DataFrame, by: Sequence[str], key: str, rows_per_shard: int = ROWS_PER_SHARD
+    rows: DataFrame, models: DataFrame, by: Sequence[str], key: str, rows_per_shard: int = SCORED_ROWS_PER_TASK
 ) -> DataFrame:
     """Replace `features` by the `outputs` of the row's group's model. Groups without a model give no rows."""
     ship_package(rows.sparkSession)
@@ -124,7 +139,8 @@ def score_per_group(
             outputs = next(unpickled(model["state"])).network.forward(as_matrix(shard["features"]))
         return shard.select(kept).slice(0, len(outputs)).append_column("outputs", as_vectors(outputs))
 
-    sharded, sizes = _shard(rows, by, key, rows_per_shard)
-    replicas = _to_every_shard(models.join(sizes, list(by)))
+    sizes = Lookup(rows.groupBy(*by).agg(ceil_divide(F.count("*"), rows_per_shard).alias("n_slots")), by)
+    sharded = sizes.attach(rows, "inner").withColumn("slot", F.pmod(random_bits("shard", key), "n_slots"))
+    replicas = _to_every_shard(models.join(sizes.table, list(by)))
     paired = sharded.groupBy(*by, "slot").cogroup(replicas.groupBy(*by, "slot"))
     return paired.applyInArrow(score, schema_with(rows.select(*kept), "outputs array<double>"))

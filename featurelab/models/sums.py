@@ -20,20 +20,18 @@ FAN_IN = 16
 Sums = list[dict[str, np.ndarray]]
 
 
-def _add_arrays(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Tasks can take different numbers of steps, so the shorter array counts as padded with zeros."""
-    longer, shorter = (left, right) if len(left) >= len(right) else (right, left)
-    longer[: len(shorter)] += shorter
-    return longer
-
-
-def _add(left: Sums, right: Sums) -> Sums:
-    return [{name: _add_arrays(ours[name], theirs[name]) for name in ours} for ours, theirs in zip(left, right)]
+@np.errstate(over="ignore", invalid="ignore")
+def add(totals: Sums, more: Sums) -> Sums:
+    """Add to the `totals` in place, and return them."""
+    for ours, theirs in zip(totals, more):
+        for name in ours:
+            ours[name] += theirs[name]
+    return totals
 
 
 def add_up(partials: pa.Table) -> Sums:
     """The total of the pickled `sums`. Adding them in the order of their `slot` keeps the result repeatable."""
-    return reduce(_add, unpickled(partials["sums"][row] for row in np.argsort(partials["slot"])))
+    return reduce(add, unpickled(partials["sums"][row] for row in np.argsort(partials["slot"])))
 
 
 def merge_slots(partials: DataFrame, n_slots: int, down_to: int, by: Sequence[str] = ()) -> DataFrame:

@@ -3,17 +3,20 @@
 A pass is one Spark job over the packed examples, and all runs that are fitted together share it. There are two
 ways to learn:
 
-* `fit_full_batch` adds up the exact gradient of all rows, so only dropout depends on the partitioning.
-* `fit_mini_batch` lets every partition take mini-batch steps on its own and then averages the replicas (local
-  SGD; McMahan et al., 2017). One job per step would not scale, because the steps grow with the data. The result
-  is repeatable for a given number of partitions.
+* `fit_full_batch` adds up the exact gradient of all rows.
+* `fit_mini_batch` cuts a seeded shuffle into batches, each of which makes one update. A replica of the network takes
+  `batches_per_replica` consecutive batches, and then the replicas are averaged (local SGD; McMahan et al., 2017).
+  One job per step would not scale, because the steps grow with the data.
+
+Either way one rule holds at every size, and the result does not depend on the cluster or the layout of the input.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,16 +24,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions import ColumnOrName, as_column
-from featurelab.models.examples import Examples
+from featurelab.functions.vectors import name_of
+from featurelab.models.examples import STEP_SCHEMA, Examples
 from featurelab.models.learner import HELD_OUT, TRAINING, Learner
 from featurelab.models.passes import gradient_pass, learning_pass, measuring_pass
-from featurelab.runtime import local_table
+from featurelab.runtime import local_table, scratch_folder
 
-# Averaging replicas that took only a few steps would slow learning, so small inputs use fewer of them.
-MIN_STEPS_PER_REPLICA = 16
-# Below this many rows times parameters, starting another task costs more than it saves.
-MIN_WORK_PER_TASK = 2**20
-MIN_ROWS_PER_TASK = 500
+# More batches per replica learn more in an epoch; fewer keep more executors busy.
+BATCHES_PER_REPLICA = 32
+# The blocks of a whole-data gradient: large enough for fast matrix products, small enough to share out evenly.
+GRADIENT_BLOCK_ROWS = 256
 
 
 class Scores(NamedTuple):
@@ -54,7 +57,6 @@ class Run:
     learner: Learner
     train: dict[int, Scores] = field(default_factory=dict)
     held_out: dict[int, Scores] = field(default_factory=dict)
-    steps: dict[int, list[Scores]] = field(default_factory=dict)
 
 
 def as_examples(
@@ -76,9 +78,7 @@ def fit_full_batch(rows: DataFrame, runs: Sequence[Run], divisor: float = 1.0, p
     The curves hold the scores after each epoch, and those of the starting weights as epoch 0. A run that is
     paused after some epoch can be passed in again, and goes on as if it had not stopped.
     """
-    work_per_row = sum(len(run.learner.network.parameters) for run in runs)
-    min_rows = max(MIN_ROWS_PER_TASK, MIN_WORK_PER_TASK // work_per_row)
-    with Examples(rows, runs[0].learner.network.sizes[0], min_rows, divisor) as examples:
+    with Examples(rows, runs[0].learner.network.sizes[0], GRADIENT_BLOCK_ROWS, divisor) as examples:
         pending = list(runs)
         while pending:
             results = examples.total(gradient_pass, [run.learner for run in pending])
@@ -99,34 +99,53 @@ def fit_mini_batch(
     runs: Sequence[Run],
     divisor: float = 1.0,
     *,
+    batches_per_replica: int = BATCHES_PER_REPLICA,
+    epochs_per_average: int = 1,
     measure_every_epoch: bool = False,
     keep_steps: bool = False,
-    epochs_per_pass: int = 1,
-    min_steps: int = MIN_STEPS_PER_REPLICA,
-) -> None:
-    """Train by mini-batches, averaging the partitions' replicas after every pass.
+) -> DataFrame | None:
+    """Train runs that have the same batch size by mini-batches. Only the last batch of an epoch can be smaller.
+
+    A replica keeps its rows, shuffles them anew in every epoch, and is averaged with the others after each
+    `epochs_per_average`. With no more batches than one replica takes, that is plain sequential descent.
 
     Training scores are those of the rows as each epoch met them. Held-out rows are scored with the averaged
-    weights at the end, or after every epoch. `keep_steps` also records each step, where the batches that ran
-    side by side count as one. `epochs_per_pass` saves jobs while partitions are small; once they outgrow a
-    block, a pass is one epoch.
+    weights at the end, or after every average. With `keep_steps` the result has one row per update: `run`, `epoch`,
+    `step` from 1, `n_rows`, and the batch's `loss` and `accuracy` just before it. Those never pass through one process.
     """
-    batch_size = max(run.learner.recipe.batch_size for run in runs)
-    with Examples(rows, runs[0].learner.network.sizes[0], batch_size * min_steps, divisor) as examples:
-        epochs = epochs_per_pass if examples.fits_one_block and not measure_every_epoch else 1
-        task = partial(learning_pass, epochs=epochs, measure=measure_every_epoch, keep_steps=keep_steps)
+    spark, first = rows.sparkSession, runs[0].learner
+    if any(run.learner.recipe.batch_size != first.recipe.batch_size for run in runs):
+        raise ValueError("Runs that share their passes must have the same batch size")
+    if min(batches_per_replica, epochs_per_average) < 1:
+        raise ValueError("A replica takes at least one batch and one epoch before it is averaged")
+    task = partial(learning_pass, epochs=epochs_per_average, measure=measure_every_epoch)
+    step_logs = defaultdict(list)
+    with Examples(rows, first.network.sizes[0], first.recipe.batch_size * batches_per_replica, divisor) as examples:
         while pending := [run for run in runs if run.learner.status == TRAINING]:
-            for run, sums in zip(pending, examples.total(task, [run.learner for run in pending])):
+            step_log = scratch_folder(spark, "steps") if keep_steps else None
+            step_logs[tuple(run.name for run in pending)].append(step_log)
+            for run, sums in zip(pending, examples.total(task, [run.learner for run in pending], step_log)):
                 learner = run.learner
                 if measure_every_epoch and learner.epoch:
                     run.held_out[learner.epoch] = Scores.of(sums["held_out"])
                 learner.adopt(sums)
-                for total, steps in zip(sums["train"], sums["by_step"].swapaxes(0, 1)):
+                for total in sums["train"]:
                     learner.close_epoch(*total[:2])
                     run.train[learner.epoch] = Scores.of(total)
-                    run.steps[learner.epoch] = [Scores.of(step) for step in steps]
         for run, sums in zip(runs, examples.total(measuring_pass, [run.learner for run in runs])):
             run.held_out[run.learner.epoch] = Scores.of(sums["held_out"])
+    return _step_history(spark, step_logs, batches_per_replica) if keep_steps else None
+
+
+def _step_history(spark: SparkSession, logs: Mapping[tuple[str, ...], list[str]], batches_per_block: int) -> DataFrame:
+    """The logged steps; `logs` lists the folders by the names of the runs that were still training."""
+    named = (
+        spark.read.schema(STEP_SCHEMA).parquet(*folders).withColumn("run", name_of("learner", names))
+        for names, folders in logs.items()
+    )
+    step = (F.col("block") * batches_per_block + F.col("step") + 1).alias("step")
+    steps = reduce(DataFrame.union, named).where("learner IS NOT NULL")
+    return steps.select("run", "epoch", step, "n_rows", "loss", "accuracy")
 
 
 def learning_curves(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
@@ -142,14 +161,3 @@ def learning_curves(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
         "run string, epoch int, n_train bigint, train_loss double, train_accuracy double, "
         "n_held_out bigint, held_out_loss double, held_out_accuracy double",
     )
-
-
-def step_history(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
-    """One row per run, epoch and step. The steps of an epoch are bounded by the size of a partition."""
-    rows = [
-        (run.name, epoch, step, *scores)
-        for run in runs
-        for epoch, steps in run.steps.items()
-        for step, scores in enumerate(steps, 1)
-    ]
-    return local_table(spark, rows, "run string, epoch int, step int, n_rows bigint, loss double, accuracy double")
