@@ -1,10 +1,11 @@
-"""A two-class random forest, grown by MLlib with the counts of cells as weights."""
+"""A two-class random forest, grown by MLlib on binned features."""
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -18,14 +19,48 @@ from featurelab.operators.joins import attach
 from featurelab.runtime import checkpoint, concurrently, local_table
 from featurelab.sources.tables import Table
 
+MAX_DEPTH = 30
 # MLlib divides its work by rows, of which few are left, so the trees are grown as groves side by side.
-GROVE_SIZE = 500
+GROVE_SIZE = 250
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """How to grow a forest.
+
+    `max_features` per node is 'sqrt', its synonym 'auto', 'log2', 'all' or a count. A `max_depth` of None is
+    unlimited. `min_split` and `min_leaf` count rows.
+    """
+
+    n_trees: int = 2000
+    max_features: str = "sqrt"
+    max_depth: int | None = 5
+    min_split: int = 2
+    min_leaf: int = 1
+    bootstrap: bool = False
+
+    def obstacles(self, n_features: int) -> list[str]:
+        """Why MLlib cannot grow exactly this forest; empty if it can."""
+        strategies = ("sqrt", "auto", "log2", "all", *map(str, range(1, n_features + 1)))
+        checks = {
+            "it needs at least one tree": self.n_trees >= 1,
+            f"the depth must be from 0 to {MAX_DEPTH}": self.max_depth in range(MAX_DEPTH + 1),
+            "the least size of a split must be 2": self.min_split == 2,
+            "a leaf needs at least one row": self.min_leaf >= 1,
+            f"features per node must be sqrt, log2, all or up to {n_features}": self.max_features in strategies,
+        }
+        return [obstacle for obstacle, met in checks.items() if not met]
+
+    def check(self, n_features: int) -> None:
+        """Refuse settings that MLlib would have to change."""
+        if obstacles := self.obstacles(n_features):
+            raise ValueError(f"Cannot grow {self}: {'; '.join(obstacles)}")
 
 
 class _Grove(RandomForestClassificationModel):
     """PySpark wraps every tree of a new model in a Python object unless `trees` is a plain property.
 
-    For shallow trees that takes longer than growing them.
+    For shallow trees that takes longer than growing them. This saves only time: the stock model gives the same trees.
     """
 
     @property
@@ -38,62 +73,86 @@ class _GroveClassifier(RandomForestClassifier):
         return _Grove(java_model)
 
 
+class Nursery:
+    """Training rows, prepared once for any number of groves.
+
+    Trees that see all rows need only a count per cell and label, as a weight. A bootstrap has to draw single rows.
+    """
+
+    def __init__(self, df: DataFrame, label: str, binning: Binning, bootstrap: bool):
+        labelled = df.select(binning.cell(), F.col(label).alias("label"))
+        rows = labelled.withColumn("count", F.lit(1)) if bootstrap else labelled.groupBy("cell", "label").count()
+        features = array_to_vector(binning.features()).alias("features")
+        self.rows = checkpoint(rows.sortWithinPartitions("cell", "label").select(features, "label", "count"))
+        self.n_rows, self.bootstrap = self.rows.agg(F.zeroifnull(F.sum("count"))).first()[0], bootstrap
+
+    def grow(self, settings: ForestSettings, trees: range) -> RandomForestClassificationModel:
+        """Some of the trees of a forest."""
+        # MLlib counts a weighted cell as one instance, so the least leaf is given as a share of all rows.
+        can_split = self.n_rows >= 2 * settings.min_leaf
+        learner = _GroveClassifier(
+            numTrees=len(trees),
+            seed=trees.start,
+            maxDepth=settings.max_depth if can_split else 0,
+            minWeightFractionPerNode=(settings.min_leaf - 0.5) / self.n_rows if can_split else 0.0,
+            featureSubsetStrategy=settings.max_features.replace("auto", "sqrt"),
+            bootstrap=self.bootstrap,
+            maxBins=N_BINS,
+            weightCol="count",
+            # Otherwise all trees grown so far travel with the tasks of every level.
+            cacheNodeIds=True,
+        )
+        return learner.fit(self.rows)
+
+
+def add_votes(cells: DataFrame, grove: RandomForestClassificationModel) -> DataFrame:
+    """Add each tree's probability of label 1 for the `features` to the `votes`."""
+    votes = F.col("votes") + grove.getNumTrees - vector_to_array("rawPrediction")[0]
+    return grove.transform(cells).withColumn("votes", votes).select(*cells.columns)
+
+
+def before_voting(cells: DataFrame, binning: Binning) -> DataFrame:
+    """Add the `features` of each `cell`, and no `votes` yet."""
+    return cells.withColumns({"features": array_to_vector(binning.features()), "votes": F.lit(0.0)})
+
+
 @dataclass(frozen=True)
 class Forest:
     """A fitted forest. One that had no rows to learn from has no groves and predicts 0."""
 
+    settings: ForestSettings
     binning: Binning
     groves: Sequence[RandomForestClassificationModel]
 
     @classmethod
-    def fit(cls, df: DataFrame, label: str, binning: Binning, n_trees: int, max_depth: int) -> Forest:
-        """Grow trees that each see all rows, try the root of the feature count per node and allow leaves of one."""
-        by_label = F.posexplode(F.array("n0", "n1")).alias("label", "weight")
-        rows = checkpoint(
-            binning.count(df, F.col(label))
-            .sortWithinPartitions("cell")
-            .select(array_to_vector(binning.features()).alias("features"), by_label)
-            .where("weight > 0")
-        )
-        learner = partial(
-            _GroveClassifier,
-            maxDepth=max_depth,
-            featureSubsetStrategy="sqrt",
-            minInstancesPerNode=1,
-            bootstrap=False,
-            maxBins=N_BINS,
-            weightCol="weight",
-        )
-        firsts = [] if rows.isEmpty() else range(0, n_trees, GROVE_SIZE)
-        fits = (partial(learner(numTrees=min(GROVE_SIZE, n_trees - first), seed=first).fit, rows) for first in firsts)
-        return cls(binning, concurrently(df.sparkSession, fits))
+    def fit(cls, df: DataFrame, label: str, binning: Binning, settings: ForestSettings) -> Forest:
+        """Grow the forest, or fail if its settings cannot be honoured."""
+        settings.check(len(binning.widths))
+        nursery = Nursery(df, label, binning, settings.bootstrap)
+        trees = range(settings.n_trees if nursery.n_rows else 0)
+        fits = (partial(nursery.grow, settings, trees[first : first + GROVE_SIZE]) for first in trees[::GROVE_SIZE])
+        return cls(settings, binning, concurrently(df.sparkSession, fits))
 
     def predict(self, df: DataFrame) -> DataFrame:
-        """Add the `predicted` class. The trees are walked once per distinct cell, not once per row."""
-        if not self.groves:
-            return df.withColumn("predicted", F.lit(0))
+        """Add the `probability` of label 1 and the `predicted` class. The trees are walked once per distinct cell."""
         rows = df.select("*", self.binning.cell())
-        features = array_to_vector(self.binning.features())
-        cells = checkpoint(rows.select("cell").distinct().withColumn("features", features))
-
-        def margins(grove: RandomForestClassificationModel) -> DataFrame:
-            margin = grove.getNumTrees - 2 * vector_to_array("rawPrediction")[0]
-            return checkpoint(grove.transform(cells).select("cell", margin.alias("margin")))
-
-        votes = concurrently(df.sparkSession, (partial(margins, grove) for grove in self.groves))
-        classes = reduce(DataFrame.union, votes).groupBy("cell").agg(flag(F.sum("margin") > 0).alias("predicted"))
-        return attach(rows, classes, ["cell"]).drop("cell")
+        cells = reduce(add_votes, self.groves, before_voting(rows.select("cell").distinct(), self.binning))
+        probabilities = cells.select("cell", (F.col("votes") / self.settings.n_trees).alias("probability"))
+        scored = attach(rows, probabilities, ["cell"]).drop("cell")
+        return scored.withColumn("predicted", flag(F.col("probability") > 0.5))
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Save the groves in MLlib's format, and then the table that names them and makes the save count."""
         folders = [f"grove-{uuid.uuid4().hex}" for _ in self.groves]
         concurrently(spark, (partial(grove.save, f"{location}/{name}") for grove, name in zip(self.groves, folders)))
-        schema = "flags array<string>, edges map<string, array<double>>, groves array<string>"
-        Table(spark, location).replace(local_table(spark, [(self.binning.flags, self.binning.edges, folders)], schema))
+        description = (json.dumps(asdict(self.settings)), self.binning.flags, self.binning.edges, folders)
+        schema = "settings string, flags array<string>, edges map<string, array<double>>, groves array<string>"
+        Table(spark, location).replace(local_table(spark, [description], schema))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Forest:
         """The forest that was last saved at `location`."""
         saved = Table(spark, location).read().first()
         loads = (partial(RandomForestClassificationModel.load, f"{location}/{name}") for name in saved.groves)
-        return cls(Binning(saved.flags, saved.edges), concurrently(spark, loads))
+        settings = ForestSettings(**json.loads(saved.settings))
+        return cls(settings, Binning(saved.flags, saved.edges), concurrently(spark, loads))

@@ -1,131 +1,75 @@
-"""Scoring many forest settings at once.
+"""Cross-validating many forest settings with MLlib.
 
-Fitting hundreds of deep forests through MLlib takes hours, and it offers neither unlimited depth nor a least
-split size. Two facts make the search one Spark job instead. A forest with a smaller depth or a larger split size
-is a pruning of the fully grown one, and a forest with fewer trees is its beginning. So only one full forest is
-grown per fold, leaf size and sampling. Spark deals its trees to tasks and adds up their votes for each setting.
+A forest with fewer trees is the beginning of one with more, so settings that differ only in their tree count share
+their groves. Groves and folds are fitted side by side, and a grove is let go as soon as it has voted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
+from functools import partial, reduce
+from itertools import pairwise, product
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.functions.flags import flag
 from featurelab.models.cells import Binning
-from featurelab.models.trees import Grower, margins
-from featurelab.operators.joins import attach
-from featurelab.runtime import checkpoint, ship_package
-
-# A task holds the counts of all cells, which the features bound; the passengers have fewer than 40,000.
-MAX_CELLS = 2_000_000
-TREES_PER_GROVE = 200
-# A task grows as many trees at a time as make this many pairs of tree and cell.
-PAIRS_PER_BATCH = 50_000
-
-
-@dataclass(frozen=True)
-class ForestSettings:
-    """How to grow a forest. A `max_depth` of None is unlimited; 'auto' and 'sqrt' both mean the square root."""
-
-    n_trees: int
-    max_features: str
-    max_depth: int | None
-    min_split: int
-    min_leaf: int
-    bootstrap: bool
-
-    def __post_init__(self):
-        if self.max_features not in ("auto", "sqrt"):
-            raise ValueError(f"Unsupported max_features {self.max_features!r}")
-
-
-@dataclass(frozen=True)
-class _Grove:
-    """A run of trees, and the candidates, by number, that it is part of."""
-
-    min_leaf: int
-    bootstrap: bool
-    trees: range
-    candidates: dict[int, ForestSettings]
-
-    def votes(self, cells: pa.Table, widths: Sequence[int]) -> pa.Table:
-        cells = cells.sort_by("cell")
-        codes, asked = cells["cell"].to_numpy(), cells.filter(cells["asked"]).select(["fold", "cell"])
-        counts = np.stack([cells["n0"].to_numpy(), cells["n1"].to_numpy()])
-        grower = Grower(widths, self.min_leaf, self.bootstrap, seed=[self.trees.start, self.min_leaf])
-        prunings = [(settings.max_depth, settings.min_split) for settings in self.candidates.values()]
-        at_once = PAIRS_PER_BATCH // len(codes) + 1
-        sizes = (min(at_once, self.trees.stop - first) for first in self.trees[::at_once])
-        totals = sum(margins(grower.grow(codes, counts, size), asked["cell"].to_numpy(), prunings) for size in sizes)
-        return pa.concat_tables(
-            asked.append_column("candidate", pa.repeat(number, len(asked))).append_column("margin", pa.array(total))
-            for number, total in zip(self.candidates, totals)
-        )
-
-
-def _plan_groves(candidates: Sequence[ForestSettings]) -> list[_Grove]:
-    groves = []
-    for kind in dict.fromkeys((c.min_leaf, c.bootstrap) for c in candidates):
-        family = {number: c for number, c in enumerate(candidates) if (c.min_leaf, c.bootstrap) == kind}
-        sizes = {settings.n_trees for settings in family.values()}
-        for start, stop in pairwise(sorted(sizes.union(range(0, max(sizes), TREES_PER_GROVE)))):
-            groves.append(_Grove(*kind, range(start, stop), {n: c for n, c in family.items() if c.n_trees >= stop}))
-    return groves
-
-
-def _classify_cells(folds: DataFrame, binning: Binning, candidates: Sequence[ForestSettings]) -> DataFrame:
-    """The `predicted` class per `candidate`, `fold` and `asked` cell, learned from the fold's `n0` and `n1`."""
-    spark, folds = folds.sparkSession, checkpoint(folds)
-    if not folds.groupBy("fold").count().where(F.col("count") > MAX_CELLS).isEmpty():
-        raise ValueError(f"These features form more than {MAX_CELLS:,} cells; fit each setting with Forest instead")
-    ship_package(spark)
-    groves, widths = _plan_groves(candidates), binning.widths
-
-    def vote(cells: pa.Table) -> pa.Table:
-        return groves[cells["grove"][0].as_py()].votes(cells, widths)
-
-    return (
-        folds.withColumn("grove", F.explode(F.sequence(F.lit(0), F.lit(len(groves) - 1))))
-        .repartition(4 * min(len(groves), spark.sparkContext.defaultParallelism), "grove", "fold")
-        .groupBy("grove", "fold")
-        .applyInArrow(vote, "fold int, cell bigint, candidate bigint, margin double")
-        .groupBy("candidate", "fold", "cell")
-        .agg(flag(F.round(F.sum("margin"), 9) > 0).alias("predicted"))
+from featurelab.models.forest import GROVE_SIZE, ForestSettings, Nursery, add_votes, before_voting
+from featurelab.models.search import Outcome
+from featurelab.runtime import checkpoint, concurrently
+
+
+def plan_groves(candidates: Mapping[int, ForestSettings]) -> Iterator[tuple[ForestSettings, range, list[int]]]:
+    """The settings and trees of each grove to grow, with the candidates that it is part of."""
+    families = defaultdict(dict)
+    for number, settings in candidates.items():
+        kind = replace(settings, n_trees=0, max_features=settings.max_features.replace("auto", "sqrt"))
+        families[kind][number] = settings.n_trees
+    for kind, sizes in families.items():
+        for start, stop in pairwise(sorted({0, *sizes.values()})):
+            sharing = [number for number, size in sizes.items() if size >= stop]
+            for first in range(start, stop, GROVE_SIZE):
+                yield kind, range(first, min(first + GROVE_SIZE, stop)), sharing
+
+
+def _accuracies(
+    folded: DataFrame, label: str, binning: Binning, candidates: Mapping[int, ForestSettings], n_folds: int
+) -> dict[tuple[int, int], float]:
+    spark, counts = folded.sparkSession, checkpoint(binning.count(folded, F.col(label), ["fold"]))
+    if counts.select("fold").distinct().count() < n_folds:
+        raise ValueError(f"Cross-validation needs rows in each of {n_folds} folds")
+    nurseries = {
+        (fold, bootstrap): Nursery(folded.where(F.col("fold") != fold), label, binning, bootstrap)
+        for fold, bootstrap in product(range(n_folds), {settings.bootstrap for settings in candidates.values()})
+    }
+    cells = checkpoint(before_voting(counts, binning))
+
+    def vote(fold: int, settings: ForestSettings, trees: range, sharing: list[int]) -> DataFrame:
+        grove = nurseries[fold, settings.bootstrap].grow(settings, trees)
+        voted = checkpoint(add_votes(cells.where(F.col("fold") == fold), grove).drop("features"))
+        margin = (2 * F.col("votes") - len(trees)).alias("margin")
+        return voted.select("fold", "cell", "n0", "n1", margin, F.explode(F.lit(sharing)).alias("candidate"))
+
+    votes = concurrently(spark, (partial(vote, k, *grove) for grove in plan_groves(candidates) for k in range(n_folds)))
+    accuracies = (
+        reduce(DataFrame.union, votes)
+        .groupBy("candidate", "fold", "cell", "n0", "n1")
+        .agg(F.round(F.sum("margin"), 9).alias("margin"))
+        .groupBy("candidate", "fold")
+        .agg(F.expr("sum(if(margin > 0, n1, n0)) / sum(n0 + n1)"))
     )
+    return {(candidate, fold): accuracy for candidate, fold, accuracy in accuracies.collect()}
 
 
 def cross_validate(
     folded: DataFrame, label: str, binning: Binning, candidates: Sequence[ForestSettings], n_folds: int
-) -> list[list[float]]:
-    """Each candidate's accuracy on every `fold` after learning from the others."""
-    counts = checkpoint(binning.count(folded, F.col(label), ["fold"]))
-    held_out = F.col("own_fold") == F.col("fold")
-    folds = (
-        counts.withColumnRenamed("fold", "own_fold")
-        .withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(n_folds - 1))))
-        .groupBy("fold", "cell")
-        .agg(
-            *(F.sum(F.when(held_out, 0).otherwise(F.col(n))).alias(n) for n in ("n0", "n1")),
-            F.max(held_out).alias("asked"),
-        )
-    )
-    accuracy = F.expr("sum(if(predicted = 1, n1, n0)) / sum(n0 + n1)")
-    scored = _classify_cells(folds, binning, candidates).join(counts, ["fold", "cell"]).groupBy("candidate", "fold")
-    found = {(candidate, fold): value for candidate, fold, value in scored.agg(accuracy).collect()}
-    if len(found) < len(candidates) * n_folds:
-        raise ValueError(f"Cross-validation needs rows in each of {n_folds} folds")
-    return [[found[number, fold] for fold in range(n_folds)] for number in range(len(candidates))]
-
-
-def fit_and_predict(df: DataFrame, label: Column, binning: Binning, settings: ForestSettings) -> DataFrame:
-    """Grow one forest on the rows whose `label` is not null, and add the `predicted` class to all rows."""
-    cells = binning.count(df, label).withColumns({"fold": F.lit(0), "asked": F.lit(True)})
-    classes = _classify_cells(cells, binning, [settings]).select("cell", "predicted")
-    return attach(df.select("*", binning.cell()), classes, ["cell"]).drop("cell")
+) -> list[Outcome]:
+    """Each candidate's accuracy on every `fold` after learning from the others, or 'unsupported'."""
+    supported = {n: settings for n, settings in enumerate(candidates) if not settings.obstacles(len(binning.widths))}
+    found = _accuracies(checkpoint(folded), label, binning, supported, n_folds) if supported else {}
+    return [
+        ("scored", [found[number, fold] for fold in range(n_folds)]) if number in supported else ("unsupported", None)
+        for number in range(len(candidates))
+    ]

@@ -19,16 +19,11 @@ from featurelab.operators.scaling import fit_min_max
 from featurelab.operators.splits import three_way_split
 from featurelab.plans.passengers.features import NUMBERS, in_train, is_labelled, read_passengers
 from featurelab.runtime import concurrently, scratch_folder
-from featurelab.sources.tables import Table
+from featurelab.sources.exports import export
 
 SPLIT_SEED = 42
 
 
-def with_roles(passengers: DataFrame) -> DataFrame:
-    """The labelled passengers, shuffled and cut 80/10/10 into the roles 'train', 'dev' and 'test'."""
-    return three_way_split(passengers.where(is_labelled()), "passenger_id", SPLIT_SEED)
-
-
 def _in_both_modes(passengers: DataFrame, prepare: Callable[[DataFrame, Sequence[str]], DataFrame]) -> DataFrame:
     """Stack the results of `prepare(rows to fit on, columns to fit by)` in both modes."""
     modes = {
@@ -70,13 +65,14 @@ def passenger_min_max_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the labelled passengers repeatably and cut them into train, dev and test sets of exact sizes."""
-    return with_roles(read_passengers(spark, data_dir)).select("passenger_id", "survived", "position", "role")
+    labelled = read_passengers(spark, data_dir).where(is_labelled())
+    return three_way_split(labelled, "passenger_id", SPLIT_SEED).select("passenger_id", "survived", "position", "role")
 
 
 def passenger_csv_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export each passenger list to its own CSV folder and read the files back against their schema."""
-    table = Table(spark, f"{output or scratch_folder(spark, 'passenger-csv')}/passengers", "csv")
-    return table.replace(read_passengers(spark, data_dir), organise_by=["split"])
+    location = f"{output or scratch_folder(spark, 'passenger-csv')}/passengers"
+    return export(read_passengers(spark, data_dir), location, organise_by=["split"], file_format="csv")
 
 
 JOBS = (

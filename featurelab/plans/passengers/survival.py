@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import astuple
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.models.cells import Binning
-from featurelab.models.forest import Forest
-from featurelab.models.forest_search import ForestSettings, cross_validate, fit_and_predict
+from featurelab.models.forest import Forest, ForestSettings
+from featurelab.models.forest_search import cross_validate
 from featurelab.models.search import FOLDS, rank_trials, sample_settings
 from featurelab.operators.metrics import binary_scores, with_every_group
-from featurelab.operators.splits import assign_folds
-from featurelab.plans.passengers.features import MODEL_FLAGS, engineer_features, export_features, read_passengers
-from featurelab.plans.passengers.preparation import with_roles
+from featurelab.operators.splits import assign_folds, three_way_roles
+from featurelab.plans.passengers.features import (
+    MODEL_FEATURES,
+    MODEL_FLAGS,
+    engineer_features,
+    export_features,
+    is_labelled,
+    read_passengers,
+)
+from featurelab.plans.passengers.preparation import SPLIT_SEED
 from featurelab.runtime import checkpoint, concurrently, local_table, scratch_folder
-from featurelab.sources.tables import publish
+from featurelab.sources.exports import publish
 
-N_TREES = 2000
-MAX_DEPTH = 5
 ROLES = ("train", "dev", "test")
+SUBMISSION = "submission"
+# Forests as trees, depth, least rows per leaf, features per node, and whether each tree draws a bootstrap sample.
+SHALLOW_FOREST = "2000:5:1:sqrt:false"
+COMPARED_FORESTS = (f"shallow={SHALLOW_FOREST}", "deep=2000:30:4:sqrt:false")
 
 # The values that the random search combines.
 SEARCH_SPACE = {
@@ -41,10 +51,24 @@ _RANKING_SCHEMA = (
 )
 
 
+def parse_forest(description: str) -> ForestSettings:
+    """The settings that 'trees:depth:leaf:features:bootstrap' describes; an error unless they can be honoured."""
+    match description.split(":"):
+        case [trees, depth, leaf, features, "true" | "false" as bootstrap] if f"{trees}{depth}{leaf}".isdecimal():
+            settings = ForestSettings(int(trees), features, int(depth), 2, int(leaf), bootstrap == "true")
+            settings.check(len(MODEL_FEATURES))
+            return settings
+    raise ValueError(f"Write a forest as trees:depth:leaf:features:bootstrap, like {SHALLOW_FOREST}, not {description}")
+
+
 def _assign_roles(features: DataFrame) -> DataFrame:
-    """The labelled passengers with their `role`, and the passengers of the test list with none."""
-    to_predict = features.where(F.col("split") == "test")
-    return checkpoint(with_roles(features).drop("position").unionByName(to_predict, allowMissingColumns=True))
+    """The labelled passengers with their `role`, and the test list as 'submission', from stored features."""
+    to_predict = features.where(F.col("split") == "test").withColumn("role", F.lit(SUBMISSION))
+    return three_way_roles(features.where(is_labelled()), "passenger_id", SPLIT_SEED).unionByName(to_predict)
+
+
+def _read_with_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _assign_roles(checkpoint(engineer_features(read_passengers(spark, data_dir))))
 
 
 def _training_rows(passengers: DataFrame) -> tuple[DataFrame, Binning]:
@@ -52,9 +76,9 @@ def _training_rows(passengers: DataFrame) -> tuple[DataFrame, Binning]:
     return train, Binning.fit(train, MODEL_FLAGS, ["fare"])
 
 
-def _predict_by_forest(passengers: DataFrame, n_trees: int) -> DataFrame:
+def _predict_by_forest(passengers: DataFrame, settings: ForestSettings) -> DataFrame:
     train, binning = _training_rows(passengers)
-    return Forest.fit(train, "survived", binning, n_trees, MAX_DEPTH).predict(passengers)
+    return Forest.fit(train, "survived", binning, settings).predict(passengers)
 
 
 def _scores_by_role(predicted: DataFrame) -> DataFrame:
@@ -63,16 +87,17 @@ def _scores_by_role(predicted: DataFrame) -> DataFrame:
 
 
 def _submit(predicted: DataFrame, output: str) -> DataFrame:
-    """Store the scores of every role and, as CSV, the predictions for the test list; return those."""
+    """Write the predictions for the test list as CSV, and return them."""
     submission = predicted.where(F.col("split") == "test").select(F.col("predicted").alias("survived"), "passenger_id")
-    writes = [
-        partial(publish, output, scores=_scores_by_role(predicted)),
-        partial(publish, output, "csv", submission=submission.toDF("Survived", "PassengerId")),
-    ]
-    concurrently(predicted.sparkSession, writes)
+    publish(output, "csv", submission=submission.toDF("Survived", "PassengerId"))
     return submission
 
 
+def _submit_with_scores(predicted: DataFrame, output: str) -> DataFrame:
+    writes = [partial(_submit, predicted, output), partial(publish, output, scores=_scores_by_role(predicted))]
+    return concurrently(predicted.sparkSession, writes)[0]
+
+
 def passenger_survival_submission(
     spark: SparkSession,
     data_dir: str,
@@ -80,41 +105,89 @@ def passenger_survival_submission(
     *,
     train_csv: str | None = None,
     test_csv: str | None = None,
-    trees: int = N_TREES,
+    multiline: bool = True,
+    forest: str = SHALLOW_FOREST,
 ) -> DataFrame:
-    """Prepare both lists, fit the forest, report its scores, and write a prediction for every test passenger."""
-    output = output or scratch_folder(spark, "survival")
-    features = engineer_features(read_passengers(spark, data_dir, train_csv, test_csv))
-    steps = [partial(_predict_by_forest, _assign_roles(features), trees), partial(export_features, features, output)]
-    predicted, _ = concurrently(spark, steps)
-    return _submit(predicted, output)
+    """Prepare both lists, fit the forest, report its scores, and write a prediction for every test passenger.
+
+    The forest is written as 'trees:depth:leaf:features:bootstrap'. Turn `multiline` off if no CSV field holds a line
+    break, so that a large file is read by many tasks.
+    """
+    output, settings = output or scratch_folder(spark, "survival"), parse_forest(forest)
+    features = checkpoint(engineer_features(read_passengers(spark, data_dir, train_csv, test_csv, multiline)))
+    steps = [lambda: _predict_by_forest(_assign_roles(features), settings), partial(export_features, features, output)]
+    return _submit_with_scores(concurrently(spark, steps)[0], output)
 
 
-def passenger_forest_evaluation(spark: SparkSession, data_dir: str, *, trees: int = N_TREES) -> DataFrame:
+def passenger_forest_evaluation(spark: SparkSession, data_dir: str, *, forest: str = SHALLOW_FOREST) -> DataFrame:
     """Fit the survival forest and score it on the train, dev and test cuts, to reveal overfitting."""
-    passengers = _assign_roles(engineer_features(read_passengers(spark, data_dir)))
-    return _scores_by_role(_predict_by_forest(passengers, trees))
+    settings = parse_forest(forest)
+    return _scores_by_role(_predict_by_forest(_read_with_roles(spark, data_dir), settings))
+
+
+def passenger_forest_selection(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, forests: Sequence[str] = COMPARED_FORESTS
+) -> DataFrame:
+    """Fit several forests, choose the one that is best on the dev cut, save it and submit its predictions.
+
+    Each forest is written as 'name=trees:depth:leaf:features:bootstrap'. The first one listed wins a tie.
+    """
+    output = output or scratch_folder(spark, "forest-selection")
+    named = {name: parse_forest(description) for name, _, description in (text.partition("=") for text in forests)}
+    if not 0 < len(named) == len(forests):
+        raise ValueError("List at least one forest, each under its own name")
+    passengers = _read_with_roles(spark, data_dir)
+    train, binning = _training_rows(passengers)
+
+    def try_out(name: str) -> tuple[Forest, DataFrame, DataFrame]:
+        forest = Forest.fit(train, "survived", binning, named[name])
+        predicted, setting = forest.predict(passengers), F.lit(name).alias("setting")
+        return forest, predicted.select(setting, "*"), _scores_by_role(predicted).select(setting, "*")
+
+    fitted, predicted, scores = zip(*concurrently(spark, (partial(try_out, name) for name in named)))
+    scores = publish(output, scores=reduce(DataFrame.union, scores))["scores"]
+    n_right = dict(scores.where("role = 'dev'").select("setting", F.col("tp") + F.col("tn")).collect())
+    chosen = max(named, key=n_right.get)
+    dict(zip(named, fitted))[chosen].save(spark, f"{output}/forest")
+    _submit(Forest.load(spark, f"{output}/forest").predict(passengers.where(F.col("role") == SUBMISSION)), output)
+    columns = ["setting", "passenger_id", "role", "survived", "probability", "predicted"]
+    return reduce(DataFrame.union, predicted).select(*columns, (F.col("setting") == chosen).alias("chosen"))
+
+
+def saved_forest_submission(spark: SparkSession, data_dir: str, output: str, *, forest_dir: str) -> DataFrame:
+    """Predict the test list without training, with the `forest` folder that a selection or a search saved."""
+    features = engineer_features(read_passengers(spark, data_dir)).where(F.col("split") == "test")
+    return _submit(Forest.load(spark, forest_dir).predict(features), output)
 
 
 def passenger_forest_search(
     spark: SparkSession, data_dir: str, output: str | None = None, *, candidates: int = 100
 ) -> DataFrame:
-    """Rank random forest settings by three-fold cross-validation, then refit the best and submit its predictions."""
+    """Rank random forest settings by three-fold cross-validation; refit and save the best and submit its predictions.
+
+    MLlib grows no tree deeper than 30 and has no least size of a split, so such settings are reported as unsupported.
+    """
     output = output or scratch_folder(spark, "forest-search")
-    passengers = _assign_roles(engineer_features(read_passengers(spark, data_dir)))
+    passengers = _read_with_roles(spark, data_dir)
     train, binning = _training_rows(passengers)
     tried = [ForestSettings(**values) for values in sample_settings(SEARCH_SPACE, candidates, SEARCH_SEED)]
     folded = assign_folds(train, "passenger_id", FOLD_SEED, FOLDS)
-    accuracies = cross_validate(folded, "survived", binning, tried, FOLDS)
-    trials = rank_trials([("scored", folds) for folds in accuracies], lowest_first=False)
+    trials = rank_trials(cross_validate(folded, "survived", binning, tried, FOLDS), lowest_first=False)
     rows = [(number, *astuple(settings), *trial) for number, (settings, trial) in enumerate(zip(tried, trials), 1)]
     ranking = local_table(spark, rows, _RANKING_SCHEMA)
     publish(output, ranking=ranking, best_setting=ranking.where("rank = 1"))
-
-    best = next(settings for settings, trial in zip(tried, trials) if trial.rank == 1)
-    training_label = F.when(F.col("role") == "train", F.col("survived"))
-    _submit(fit_and_predict(passengers, training_label, binning, best), output)
+    for settings, trial in zip(tried, trials):
+        if trial.rank == 1:
+            best = Forest.fit(train, "survived", binning, settings)
+            best.save(spark, f"{output}/forest")
+            _submit_with_scores(best.predict(passengers), output)
     return ranking
 
 
-JOBS = (passenger_survival_submission, passenger_forest_evaluation, passenger_forest_search)
+JOBS = (
+    passenger_survival_submission,
+    passenger_forest_evaluation,
+    passenger_forest_selection,
+    saved_forest_submission,
+    passenger_forest_search,
+)

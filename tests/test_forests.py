@@ -1,71 +1,62 @@
-import numpy as np
+import re
+
 import pytest
 
 from featurelab.models.cells import Binning
-from featurelab.models.forest import Forest
-from featurelab.models.forest_search import ForestSettings, cross_validate
-from featurelab.models.trees import Grower, margins
+from featurelab.models.forest import Forest, ForestSettings
+from featurelab.models.forest_search import cross_validate, plan_groves
+from featurelab.runtime import local_table
 
 
-def _plain_tree(x, y, point, max_depth, min_split, min_leaf):
-    """The share of label 1 in the point's leaf of a tree that tries every feature."""
+def _exclusive_or(spark):
+    rows = spark.range(600).selectExpr(
+        "id % 2 AS flag", "double(id div 2 % 10) AS number", "int(id div 20 % 3) AS fold"
+    )
+    return rows.selectExpr("*", "int((flag = 1) != (number > 2)) AS label")
 
-    def impurity(side):
-        return sum(len(part) * part.var() for part in (y[side], y[~side]))
 
-    cuts = [
-        (f, v) for f in range(x.shape[1]) for v in set(x[:, f]) if min_leaf <= (x[:, f] <= v).sum() <= len(y) - min_leaf
-    ]
-    if max_depth == 0 or len(y) < min_split or y.var() == 0 or not cuts:
-        return y.mean()
-    feature, value = min(cuts, key=lambda cut: impurity(x[:, cut[0]] <= cut[1]))
-    same = (x[:, feature] <= value) == (point[feature] <= value)
-    return _plain_tree(x[same], y[same], point, max_depth and max_depth - 1, min_split, min_leaf)
+def _fit_on_a_flag(spark, rows, **settings):
+    df = local_table(spark, rows, "flag int, label int")
+    forest = Forest.fit(df, "label", Binning(["flag"], {}), ForestSettings(**settings))
+    return forest, dict(forest.predict(df).select("flag", "probability").collect())
 
 
-@pytest.mark.parametrize("min_leaf", [1, 150])
-def test_prunings_of_a_full_tree_equal_trees_grown_with_those_limits(monkeypatch, min_leaf):
-    draw = np.random.default_rng(1)
-    x = draw.integers(0, [8, 2, 2], (3000, 3))
-    cell = x @ [1, 8, 16]
-    y = (draw.random(3000) < draw.random(32)[cell]).astype(int)
-    counts = np.stack([np.bincount(cell[y == label], minlength=32) for label in (0, 1)])
-    monkeypatch.setattr(Grower, "_draw_features", lambda grower, varying: np.nonzero(varying))
-    prunings = [(None, 2), (2, 2), (None, 500), (3, 700)]
+@pytest.mark.parametrize(("min_leaf", "expected"), [(4, {0: 0, 1: 1}), (5, {0: 0.2, 1: 0.2}), (99, {0: 0.2, 1: 0.2})])
+def test_the_least_leaf_counts_rows_and_not_cells(spark, min_leaf, expected):
+    _, probabilities = _fit_on_a_flag(spark, [(1, 1)] * 4 + [(0, 0)] * 16, n_trees=2, min_leaf=min_leaf)
+    assert probabilities == pytest.approx(expected)
 
-    levels = Grower([3, 1, 1], min_leaf, bootstrap=False, seed=[0]).grow(np.arange(32), counts, n_trees=2)
-    expected = [
-        [_plain_tree(x, y, (c % 8, c // 8 % 2, c // 16), *pruning, min_leaf) for c in range(32)] for pruning in prunings
-    ]
-    np.testing.assert_allclose(margins(levels, np.arange(32), prunings), 2 * (2 * np.array(expected) - 1), atol=1e-12)
 
+def test_a_bootstrap_draws_rows_and_not_cells(spark):
+    forest, _ = _fit_on_a_flag(spark, [(1, 1)] * 700 + [(0, 0)] * 300, n_trees=50, max_depth=0, bootstrap=True)
+    assert re.findall("Predict: (.)", forest.groves[0].toDebugString) == ["1"] * 50
 
-def test_bootstrap_copes_with_empty_samples():
-    levels = Grower([1], 1, bootstrap=True, seed=[0]).grow(np.array([0, 1]), np.array([[1, 0], [0, 1]]), n_trees=50)
-    first, second = margins(levels, np.array([0, 1]), [(None, 2)])[0]
-    assert len(levels[0].rows) < 50
-    assert first < 0 < second
 
+@pytest.mark.parametrize("setting", [{"max_depth": 31}, {"max_depth": None}, {"min_split": 5}, {"max_features": "2"}])
+def test_a_setting_that_would_have_to_be_changed_is_refused(spark, setting):
+    with pytest.raises(ValueError, match="Cannot grow"):
+        _fit_on_a_flag(spark, [], **setting)
 
-def _exclusive_or(spark):
-    rows = spark.range(600).selectExpr(
-        "id % 2 AS flag", "double(id div 2 % 10) AS number", "int(id div 20 % 3) AS fold"
-    )
-    return rows.selectExpr("*", "int((flag = 1) != (number > 2)) AS label")
+
+def test_settings_that_differ_only_in_their_tree_count_share_groves():
+    candidates = {0: ForestSettings(200), 1: ForestSettings(600, "auto"), 2: ForestSettings(200, min_leaf=2)}
+    planned = [(trees.start, trees.stop, sharing) for _, trees, sharing in plan_groves(candidates)]
+    assert planned == [(0, 200, [0, 1]), (200, 450, [1]), (450, 600, [1]), (0, 200, [2])]
 
 
 def test_cross_validation_tells_settings_apart(spark):
     rows = _exclusive_or(spark)
-    candidates = [ForestSettings(n_trees, "sqrt", depth, 2, 1, False) for n_trees, depth in ((30, None), (250, 1))]
-    deep, stumps = cross_validate(rows, "label", Binning.fit(rows, ["flag"], ["number"]), candidates, 3)
-    assert deep == [1, 1, 1]
-    assert max(stumps) < 0.9
+    candidates = [ForestSettings(n_trees, max_depth=depth) for n_trees, depth in ((30, 30), (300, 1), (30, None))]
+    deep, stumps, endless = cross_validate(rows, "label", Binning.fit(rows, ["flag"], ["number"]), candidates, 3)
+    assert deep == ("scored", [1, 1, 1])
+    assert max(stumps[1]) < 0.9
+    assert endless == ("unsupported", None)
 
 
 def test_a_saved_forest_predicts_like_the_fitted_one(spark, tmp_path):
-    rows = _exclusive_or(spark)
-    forest = Forest.fit(rows, "label", Binning.fit(rows, ["flag"], ["number"]), n_trees=5, max_depth=3)
-    forest.save(spark, str(tmp_path))
-    predicted = Forest.load(spark, str(tmp_path)).predict(rows).collect()
-    assert len(predicted) == 600
+    rows, settings = _exclusive_or(spark), ForestSettings(n_trees=5, max_depth=3)
+    Forest.fit(rows, "label", Binning.fit(rows, ["flag"], ["number"]), settings).save(spark, str(tmp_path))
+    loaded = Forest.load(spark, str(tmp_path))
+    predicted = loaded.predict(rows).collect()
+    assert (len(predicted), loaded.settings) == (600, settings)
     assert all(row.predicted == row.label for row in predicted)

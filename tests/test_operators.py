@@ -111,7 +111,10 @@ def test_exact_split_is_exact_in_every_group(spark):
 
 
 def test_three_way_split_and_folds_have_exact_sizes(spark):
-    roles = Counter(row.role for row in splits.three_way_split(spark.range(891), "id", 1).collect())
+    for n in (1, 7, 891):
+        shuffled = splits.three_way_split(spark.range(n), "id", 1).drop("position").collect()
+        assert sorted(splits.three_way_roles(spark.range(n), "id", 1).collect()) == sorted(shuffled)
+    roles = Counter(row.role for row in shuffled)
     assert roles == {"train": 712, "dev": 89, "test": 90}
     assert Counter(r.fold for r in splits.assign_folds(spark.range(100), "id", 1, 3).collect()) == {0: 34, 1: 33, 2: 33}
 
