@@ -1,4 +1,4 @@
-"""Frozen image models for `operators.pictures.apply_models`: each turns a prepared picture into a vector."""
+"""Frozen image models for `operators.pictures.apply_models`: each turns prepared pictures into vectors."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.models.network import Network
-from featurelab.operators.pictures import MODEL_SIDE
+from featurelab.operators.pictures import MODEL_SIDE, PICTURES_PER_STACK
 
 # A model file is broadcast to every executor, so its size is bounded.
 MAX_MODEL_BYTES = 2**30
@@ -34,14 +34,14 @@ class PatchBackbone:
 
     @cached_property
     def _patches(self) -> np.ndarray:
-        """One buffer per worker: fresh memory for every picture would cost more than the network."""
+        """One buffer per worker: fresh memory for every stack would cost more than the network."""
         count = MODEL_SIDE // self.side
-        return np.empty((count, count, self.side, self.side * 3))
+        return np.empty((PICTURES_PER_STACK, count, count, self.side, self.side * 3))
 
-    def __call__(self, picture: np.ndarray) -> np.ndarray:
-        count = len(self._patches)
-        self._patches[:] = picture.reshape(count, self.side, count, -1).swapaxes(1, 2)
-        return self.network.forward(self._patches.reshape(count * count, -1)).mean(axis=0)
+    def __call__(self, pictures: np.ndarray) -> np.ndarray:
+        n, count = len(pictures), MODEL_SIDE // self.side
+        self._patches[:n] = pictures.reshape(n, count, self.side, count, -1).swapaxes(2, 3)
+        return self.network.forward(self._patches[:n].reshape(n * count**2, -1)).reshape(n, count**2, -1).mean(axis=1)
 
 
 @dataclass(frozen=True)
@@ -56,15 +56,15 @@ class PictureClassifier:
         if given != expected:
             raise ValueError(f"The head reads {expected} values, but the backbone gives {given}")
 
-    def __call__(self, picture: np.ndarray) -> np.ndarray:
-        return self.head.forward(self.backbone(picture))
+    def __call__(self, pictures: np.ndarray) -> np.ndarray:
+        return self.head.forward(self.backbone(pictures))
 
 
 class OnnxBackbone:
     """A pretrained convolutional model in ONNX format. The executors need the `onnxruntime` package.
 
     Its input may have the channels first or last. A feature map in the same layout is average-pooled, and an
-    output that is pooled already is taken as it is.
+    output that is pooled already is taken as it is. A model with a free batch axis gets a whole stack in one call.
     """
 
     def __init__(self, model: bytes):
@@ -87,9 +87,14 @@ class OnnxBackbone:
         options.intra_op_num_threads = 1
         return onnxruntime.InferenceSession(self.model, options, providers=["CPUExecutionProvider"])
 
-    def __call__(self, picture: np.ndarray) -> np.ndarray:
+    def __call__(self, pictures: np.ndarray) -> np.ndarray:
         declared = self._session.get_inputs()[0]
         channels_first = declared.shape[1] == 3
-        batch = np.ascontiguousarray(picture.transpose(2, 0, 1) if channels_first else picture, np.float32)[None]
-        output = self._session.run(None, {declared.name: batch})[0][0]
-        return output.mean(axis=(1, 2) if channels_first else (0, 1)) if output.ndim == 3 else output.ravel()
+        size = declared.shape[0] if isinstance(declared.shape[0], int) else len(pictures)
+        stack = (pictures.transpose(0, 3, 1, 2) if channels_first else pictures).astype(np.float32, order="C")
+        # The last call of a model with a fixed batch size is filled up with pictures from the start.
+        calls = (stack.take(range(start, start + size), axis=0, mode="wrap") for start in range(0, len(stack), size))
+        output = np.concatenate([self._session.run(None, {declared.name: call})[0] for call in calls])[: len(stack)]
+        if output.ndim == 4:
+            return output.mean(axis=(2, 3) if channels_first else (1, 2))
+        return output.reshape(len(stack), -1)

@@ -7,11 +7,14 @@ Each picture crosses to Python once, and full-size pixels come back only where t
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -23,8 +26,10 @@ MODEL_SIDE = 224
 CHANNEL_MEANS = (103.939, 116.779, 123.68)
 # Results can be a hundred times larger than their files, so they go back in small batches.
 PICTURES_PER_BATCH = 64
+# A centred picture takes over a megabyte, so larger stacks would only wait for memory.
+PICTURES_PER_STACK = 8
 
-# Turns a centred picture of MODEL_SIDE by MODEL_SIDE blue-green-red pixels into a vector.
+# Turns a stack of centred pictures, each MODEL_SIDE by MODEL_SIDE blue-green-red pixels, into one vector each.
 PictureModel = Callable[[np.ndarray], np.ndarray]
 
 
@@ -42,14 +47,15 @@ def resize(picture: np.ndarray, height: int, width: int) -> np.ndarray:
     return picture.take(nearest(picture.shape[1], width), axis=1).take(nearest(picture.shape[0], height), axis=0)
 
 
-def centre(picture: np.ndarray) -> np.ndarray:
-    """Subtract the channel means, in double precision."""
-    height, width, _ = picture.shape
-    return (picture.reshape(height, -1) - np.tile(CHANNEL_MEANS, width)).reshape(picture.shape)
+def centre(pictures: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """Subtract the channel means from a picture or a stack of them, in double precision."""
+    width, out = pictures.shape[-2], np.empty(pictures.shape) if out is None else out
+    np.subtract(pictures.reshape(-1, 3 * width), np.tile(CHANNEL_MEANS, width), out=out.reshape(-1, 3 * width))
+    return out
 
 
-def map_pictures(files: DataFrame, function: Callable[[np.ndarray], Sequence], schema: str) -> DataFrame:
-    """Replace `content` and `layout` by the columns of `schema`, which `function` computes from the pixels."""
+def _map_batches(files: DataFrame, function: Callable[[list, pa.RecordBatch], Iterable], schema: str) -> DataFrame:
+    """`function` takes a batch's pictures, None for other files, and its rows, and gives the columns of `schema`."""
     ship_package(files.sparkSession)
     fields = [(field.name, to_arrow_type(field.dataType)) for field in StructType.fromDDL(schema)]
 
@@ -57,18 +63,28 @@ def map_pictures(files: DataFrame, function: Callable[[np.ndarray], Sequence], s
         for batch in batches:
             for start in range(0, batch.num_rows, PICTURES_PER_BATCH):
                 rows = batch.slice(start, PICTURES_PER_BATCH)
-                results = [
-                    function(view_pixels(content, **layout)) if layout else [None] * len(fields)
+                pictures = [
+                    view_pixels(content, **layout) if layout else None
                     for content, layout in zip(rows["content"].to_pylist(), rows["layout"].to_pylist())
                 ]
                 rows = rows.drop_columns(["content", "layout"])
-                for (name, kind), values in zip(fields, zip(*results)):
+                for (name, kind), values in zip(fields, function(pictures, rows)):
                     rows = rows.append_column(name, pa.array(values, kind))
                 yield rows
 
     return files.mapInArrow(apply, schema_with(files.drop("content", "layout"), schema))
 
 
+def map_pictures(files: DataFrame, function: Callable[[np.ndarray], Sequence], schema: str) -> DataFrame:
+    """Replace `content` and `layout` by the columns of `schema`, which `function` computes from the pixels."""
+    nothing = [None] * len(StructType.fromDDL(schema))
+
+    def one_by_one(pictures: list, rows: pa.RecordBatch) -> Iterable:
+        return zip(*(nothing if picture is None else function(picture) for picture in pictures))
+
+    return _map_batches(files, one_by_one, schema)
+
+
 def resize_pictures(files: DataFrame, height: int = MODEL_SIDE, width: int = MODEL_SIDE) -> DataFrame:
     """Resize by nearest neighbour: red-green-blue `pixels` row by row, their MD5 and the channel means."""
 
@@ -87,12 +103,34 @@ def centre_pictures(files: DataFrame) -> DataFrame:
     return map_pictures(files, lambda picture: [centre(picture).astype(np.float32).ravel()], "centred array<float>")
 
 
-def apply_models(files: DataFrame, models: Mapping[str, PictureModel]) -> DataFrame:
-    """Add one vector column per model. Each picture is decoded, resized and centred once for all of them."""
-    shared = files.sparkSession.sparkContext.broadcast(list(models.values()))
+@cache
+def _stack_buffer() -> np.ndarray:
+    """One buffer per worker: fresh memory for every stack would cost more than a small network."""
+    return np.empty((PICTURES_PER_STACK, MODEL_SIDE, MODEL_SIDE, 3))
 
-    def vectors(picture: np.ndarray) -> list[np.ndarray]:
-        prepared = centre(resize(picture, MODEL_SIDE, MODEL_SIDE))
-        return [np.asarray(model(prepared), np.float64) for model in shared.value]
 
-    return map_pictures(files, vectors, ", ".join(f"`{name}` array<double>" for name in models))
+def apply_models(
+    files: DataFrame, models: Mapping[str, PictureModel], only: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Add one vector column per model. Each picture is decoded, resized and centred once for all of them.
+
+    A model is called on stacks of pictures. If `only` has a condition for it, other rows get null.
+    """
+    shared = files.sparkSession.sparkContext.broadcast(list(models.values()))
+    wanted = F.array(*(F.lit((only or {}).get(name, True)) for name in models))
+
+    def vectors(pictures: list, rows: pa.RecordBatch) -> list[list]:
+        columns = [[None] * len(pictures) for _ in shared.value]
+        is_wanted = np.array(rows["_wanted"].to_pylist(), bool)
+        usable = (row for row, picture in enumerate(pictures) if picture is not None)
+        for stacked in map(np.array, batched(usable, PICTURES_PER_STACK)):
+            resized = np.stack([resize(pictures[row], MODEL_SIDE, MODEL_SIDE) for row in stacked])
+            stack = centre(resized, _stack_buffer()[: len(stacked)])
+            for model, column, chosen in zip(shared.value, columns, is_wanted[stacked].T):
+                if chosen.any():
+                    for row, vector in zip(stacked[chosen], model(stack if chosen.all() else stack[chosen])):
+                        column[row] = np.array(vector, np.float64)
+        return columns
+
+    schema = ", ".join(f"`{name}` array<double>" for name in models)
+    return _map_batches(files.withColumn("_wanted", wanted), vectors, schema).drop("_wanted")

@@ -12,9 +12,9 @@ from featurelab.operators.encoding import class_dictionary
 from featurelab.operators.joins import attach
 from featurelab.operators.pictures import PictureModel, apply_models, centre_pictures, resize_pictures
 from featurelab.runtime import scratch_folder, spread
-from featurelab.sources.file_tree import describe_files, inspect_bitmaps, read_file_tree, read_picture_tree
+from featurelab.sources.exports import export, export_and_quarantine, publish
+from featurelab.sources.file_tree import describe_files, inspect_bitmaps, list_file_tree, read_picture_tree
 from featurelab.sources.inputs import read_input
-from featurelab.sources.tables import Table, publish
 
 SPLITS = ("train", "valid", "test")
 BACKBONE = "backbone_a"
@@ -49,14 +49,16 @@ def usable_pictures(files: DataFrame) -> DataFrame:
     return check_files(spread(files, "path")).where("status = 'ok'").drop("status")
 
 
-def rejected_files(files: DataFrame) -> DataFrame:
-    """The other files, with their status."""
-    return check_files(files).where("status != 'ok'").select("path", "status", "content")
+def load_backbone(spark: SparkSession, data_dir: str, onnx_model: str | None = None) -> PictureModel:
+    """The frozen model in an ONNX file, or else the saved backbone of the data folder."""
+    if onnx_model:
+        return OnnxBackbone.load(spark, onnx_model)
+    return PatchBackbone(load_networks(read_input(spark, data_dir, "model_weights"), [BACKBONE])[BACKBONE])
 
 
 def input_file_manifest(spark: SparkSession, data_dir: str, *, tree: str | None = None) -> DataFrame:
     """List every file, picture or not, with its folder, name, extension and size."""
-    return describe_files(read_file_tree(spark, tree) if tree else read_input(spark, data_dir, "image_files"))
+    return describe_files(list_file_tree(spark, tree) if tree else read_input(spark, data_dir, "image_files"))
 
 
 def labelled_image_scan(
@@ -65,9 +67,9 @@ def labelled_image_scan(
     """Label pictures by their folder, store them with a class dictionary, and quarantine the other files."""
     output = output or scratch_folder(spark, "image-scan")
     checked = check_files(read_files(spark, data_dir, tree))
-    pictures, quarantine = Table(spark, f"{output}/pictures"), Table(spark, f"{output}/rejected_files")
-    good, bad = pictures.replace_and_quarantine(checked, F.col("status") == "ok", quarantine, ["split"])
-    classes = Table(spark, f"{output}/classes").replace(class_dictionary(good, "class_name"))
+    ok = F.col("status") == "ok"
+    good, bad = export_and_quarantine(checked, ok, f"{output}/pictures", f"{output}/rejected_files", ["split"])
+    classes = export(class_dictionary(good, "class_name"), f"{output}/classes")
     catalogue = attach(good, classes, ["class_name"]).unionByName(bad, allowMissingColumns=True)
     return catalogue.select("path", "status", "split", "class_name", "class_index", "height", "width")
 
@@ -98,7 +100,7 @@ def image_embeddings(
     spark: SparkSession, data_dir: str, output: str | None = None, *, tree: str | None = None
 ) -> DataFrame:
     """Store one average-pooled feature vector per picture, from the saved backbone."""
-    backbone = PatchBackbone(load_networks(read_input(spark, data_dir, "model_weights"), [BACKBONE])[BACKBONE])
+    backbone = load_backbone(spark, data_dir)
     pictures = usable_pictures(read_files(spark, data_dir, tree))
     return store_embeddings(pictures, backbone, output or scratch_folder(spark, "embeddings"))
 

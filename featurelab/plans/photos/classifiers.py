@@ -1,31 +1,24 @@
-"""Telling cracked from intact surfaces with a small head on a frozen backbone."""
+"""Telling cracked from intact surfaces with saved classifiers: a small head on a frozen backbone."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions.vectors import argmax, index_of, name_of, softmax
 from featurelab.models.backbones import PatchBackbone, PictureClassifier
-from featurelab.models.learner import Learner, Recipe
-from featurelab.models.network import Network
-from featurelab.models.store import ModelStore, load_networks
-from featurelab.models.training import Run, as_examples, fit_mini_batch, learning_curves
+from featurelab.models.store import load_networks
 from featurelab.operators.metrics import classification_scores, with_every_group
 from featurelab.operators.ordering import number_rows
 from featurelab.operators.pictures import apply_models
-from featurelab.plans.photos.catalogue import BACKBONE, read_files, rejected_files, store_embeddings, usable_pictures
-from featurelab.runtime import checkpoint, concurrently, scratch_folder
+from featurelab.plans.photos.catalogue import read_files, usable_pictures
+from featurelab.runtime import checkpoint
 from featurelab.sources.inputs import read_input
-from featurelab.sources.tables import publish
 
 CLASSES = ("cracked", "intact")
 SAVED_MODELS = ("b", "c")
-NEW_MODEL, RIVAL_MODEL = "new", "b"
-PREVIEW_ROWS = 5
 
 
 def _parts(model: str) -> tuple[str, str]:
@@ -47,40 +40,44 @@ def p_cracked(logits: str) -> Column:
     return softmax(logits)[CLASSES.index("cracked")]
 
 
-def predicted_class(logits: str) -> Column:
-    """The name of the likelier class; 'cracked' on a tie."""
-    return name_of(argmax(logits), CLASSES)
+def predicted_class(logits: str, classes: Sequence[str] = CLASSES) -> Column:
+    """The name of the likeliest class; the first on a tie."""
+    return name_of(argmax(logits), classes)
 
 
-def _test_pictures(files: DataFrame) -> DataFrame:
-    return usable_pictures(files.where(F.col("path").startswith("test/")))
+def read_test_pictures(spark: SparkSession, data_dir: str, tree: str | None) -> DataFrame:
+    """The usable pictures of the test folder."""
+    return usable_pictures(read_files(spark, data_dir, tree).where(F.col("path").startswith("test/")))
 
 
-def _labelled(pictures: DataFrame) -> DataFrame:
-    return pictures.where(F.col("class_name").isin(*CLASSES)).withColumn("label", index_of("class_name", CLASSES))
+def labelled(pictures: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
+    """The pictures of some classes, with the class's place among them as `label`."""
+    return pictures.where(F.col("class_name").isin(*classes)).withColumn("label", index_of("class_name", classes))
 
 
-def _scores(classed: DataFrame, models: Sequence[str]) -> DataFrame:
+def scores_by_model(classed: DataFrame, models: Sequence[str]) -> DataFrame:
+    """The loss and accuracy of each model, whose logits are the column of its name."""
     stacked = classed.unpivot("label", list(models), "model", "logits")
     scores = classification_scores(stacked, "label", "logits", by=["model"])
     scores = scores.select("model", F.col("n_rows").alias("n_images"), "n_correct", "loss", "accuracy")
     return with_every_group(scores, "model", models, zero=["n_images", "n_correct"])
 
 
-def _saved_classifiers(spark: SparkSession, data_dir: str, models: Sequence[str]) -> Mapping[str, PictureClassifier]:
+def saved_classifiers(spark: SparkSession, data_dir: str, models: Sequence[str]) -> Mapping[str, PictureClassifier]:
+    """The named classifiers of a data folder."""
     return load_classifiers(read_input(spark, data_dir, "model_weights"), models)
 
 
 def saved_image_model_evaluation(spark: SparkSession, data_dir: str, *, tree: str | None = None) -> DataFrame:
     """Compare the two saved classifiers by their loss and accuracy on the test folder."""
-    pictures = _labelled(_test_pictures(read_files(spark, data_dir, tree)))
-    return _scores(apply_models(pictures, _saved_classifiers(spark, data_dir, SAVED_MODELS)), SAVED_MODELS)
+    pictures = labelled(read_test_pictures(spark, data_dir, tree))
+    return scores_by_model(apply_models(pictures, saved_classifiers(spark, data_dir, SAVED_MODELS)), SAVED_MODELS)
 
 
 def saved_image_predictions(spark: SparkSession, data_dir: str, *, tree: str | None = None) -> DataFrame:
     """Classify every test picture with both saved classifiers, numbering the pictures in path order."""
-    pictures = _test_pictures(read_files(spark, data_dir, tree))
-    classed = apply_models(pictures, _saved_classifiers(spark, data_dir, SAVED_MODELS)).select("path", *SAVED_MODELS)
+    pictures = read_test_pictures(spark, data_dir, tree)
+    classed = apply_models(pictures, saved_classifiers(spark, data_dir, SAVED_MODELS)).select("path", *SAVED_MODELS)
     numbered = number_rows(checkpoint(classed), ["path"])
     return numbered.unpivot(["path", "position"], list(SAVED_MODELS), "model", "logits").select(
         "path",
@@ -92,53 +89,4 @@ def saved_image_predictions(spark: SparkSession, data_dir: str, *, tree: str | N
     )
 
 
-def train_transfer_model(files: DataFrame, backbone: Network, output: str, epochs: int) -> None:
-    """Train a two-class head on a frozen backbone and save both. The backbone runs once, not once per epoch."""
-    spark = files.sparkSession
-    pictures = _labelled(usable_pictures(files).where("split != 'test'"))
-    steps = [
-        partial(store_embeddings, pictures, PatchBackbone(backbone), output),
-        partial(publish, output, rejected_files=rejected_files(files)),
-    ]
-    embeddings, _ = concurrently(spark, steps)
-    head = Network.initialise((backbone.sizes[-1], len(CLASSES)))
-    # A single layer has no symmetry to break, and random weights on unscaled vectors would take long to undo.
-    head.parameters[:] = 0
-    run = Run(NEW_MODEL, Learner(head, Recipe("adam", 0.001, epochs, batch_size=100)))
-    examples = as_examples(_labelled(embeddings), "path", "embedding", "label", held_out=F.col("split") == "valid")
-    fit_mini_batch(examples, [run], measure_every_epoch=True)
-    saves = [
-        partial(ModelStore(spark, f"{output}/models").save, dict(zip(_parts(NEW_MODEL), (backbone, head)))),
-        partial(publish, output, learning_curve=learning_curves(spark, [run])),
-    ]
-    concurrently(spark, saves)
-
-
-def image_transfer_evaluation(spark: SparkSession, data_dir: str, output: str, *, tree: str | None = None) -> DataFrame:
-    """Test the model that `image_transfer_classifier` saved at `output` against its rival, without training."""
-    stored = ModelStore(spark, f"{output}/models").read_weights(_parts(NEW_MODEL))
-    rival = read_input(spark, data_dir, "model_weights").where(F.col("model").isin(*_parts(RIVAL_MODEL)))
-    models = load_classifiers(stored.unionByName(rival), [NEW_MODEL, RIVAL_MODEL])
-    classed = checkpoint(apply_models(_labelled(_test_pictures(read_files(spark, data_dir, tree))), models))
-    predictions = classed.select(
-        "path",
-        "class_name",
-        p_cracked(NEW_MODEL).alias("p_cracked"),
-        predicted_class(NEW_MODEL).alias("predicted_class"),
-        predicted_class(RIVAL_MODEL).alias("rival_class"),
-    )
-    scores, preview = _scores(classed, list(models)), predictions.orderBy("path").limit(PREVIEW_ROWS)
-    return publish(output, predictions=predictions, scores=scores, preview=preview)["predictions"]
-
-
-def image_transfer_classifier(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, tree: str | None = None, epochs: int = 10
-) -> DataFrame:
-    """Train and save a new head on the frozen backbone, then test it against a saved rival."""
-    output = output or scratch_folder(spark, "transfer")
-    backbone = load_networks(read_input(spark, data_dir, "model_weights"), [BACKBONE])[BACKBONE]
-    train_transfer_model(read_files(spark, data_dir, tree), backbone, output, epochs)
-    return image_transfer_evaluation(spark, data_dir, output, tree=tree)
-
-
-JOBS = (saved_image_model_evaluation, saved_image_predictions, image_transfer_evaluation, image_transfer_classifier)
+JOBS = (saved_image_model_evaluation, saved_image_predictions)

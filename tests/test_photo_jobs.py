@@ -6,11 +6,12 @@ from functools import partial
 import numpy as np
 import pytest
 
-from featurelab.plans.photos import catalogue, classifiers, sql
+from featurelab.models.backbones import OnnxBackbone
+from featurelab.plans.photos import catalogue, classifiers, sql, transfer
 from featurelab.sources.inputs import read_input
-from tests import by_hand
-from tests.awkward_rows import PHOTOS, bitmap
-from tests.helpers import assert_matches_sql, by_job, input_rows, stored
+from tests import by_hand, onnx_files
+from tests.awkward_rows import MONDAY, PHOTOS, bitmap
+from tests.helpers import assert_matches_sql, by_job, input_rows, stored, write_tables
 
 TEST_PATHS = sorted(path for path in PHOTOS if path.startswith("test/"))
 
@@ -54,7 +55,7 @@ def test_embeddings_pool_the_patches(spark, awkward):
 
 def test_any_function_of_a_picture_can_serve_as_the_backbone(spark, awkward, tmp_path):
     pictures = catalogue.usable_pictures(catalogue.read_files(spark, awkward))
-    for row, picture in _by_path(catalogue.store_embeddings(pictures, partial(np.max, axis=(0, 1)), str(tmp_path))):
+    for row, picture in _by_path(catalogue.store_embeddings(pictures, partial(np.max, axis=(1, 2)), str(tmp_path))):
         np.testing.assert_allclose(row.embedding, by_hand.centred(by_hand.resized(picture)).max(axis=(0, 1)), atol=1e-4)
 
 
@@ -126,6 +127,61 @@ def test_a_real_folder_tree_may_mix_formats(spark, tmp_path):
         np.testing.assert_allclose(centred[path], by_hand.centred(expected).ravel(), atol=1e-4)
 
 
+def test_a_tree_loses_no_empty_or_hidden_file(spark, tmp_path):
+    whole = bitmap(PHOTOS["train/cracked/a.bmp"])
+    files = {
+        **dict.fromkeys(["train/a/x.bmp", "train/a/_DSC1.bmp", "train/a/.x.bmp", "train/_b/x.bmp", "_c/x.bmp"], whole),
+        **dict.fromkeys(["train/a/empty.bmp", "train/a/empty.png", "_SUCCESS"], b""),
+        "test/a/_notes.txt.gz": b"not compressed",
+    }
+    tree = _write_tree(tmp_path / "tree", files)
+    table = write_tables(tmp_path, image_files=[(path, MONDAY, content) for path, content in files.items()])
+    for job in (catalogue.input_file_manifest, catalogue.labelled_image_scan):
+        from_tree, from_table = (job(spark, table, tree=root).drop("modified_at").collect() for root in (tree, None))
+        assert len(from_tree) == len(files)
+        assert sorted(from_tree) == sorted(from_table)
+
+
+@pytest.mark.parametrize("pooled", [False, True])
+@pytest.mark.parametrize("channels_first", [False, True])
+@pytest.mark.parametrize("batch", ["any", 1, 2])
+def test_onnx_models_of_every_layout_give_pooled_vectors(batch, channels_first, pooled):
+    pictures = np.random.default_rng(0).normal([-1, 0, 2], 1, (3, 224, 224, 3)) * np.reshape([1, 2, 3], (3, 1, 1, 1))
+    vectors = OnnxBackbone(onnx_files.rectifier(batch, channels_first, pooled))(pictures)
+    np.testing.assert_allclose(vectors, pictures.clip(0).mean(axis=(1, 2)), rtol=1e-3)
+
+
+def test_a_classifier_takes_its_classes_from_the_folders(spark, tmp_path):
+    colours, draw = {"rose": (250, 0, 0), "Moss": (0, 250, 0), "étang": (0, 0, 250)}, np.random.default_rng(0)
+    files = {
+        f"{split}/{name}/{n}.bmp": bitmap((colour + draw.integers(0, 5, (4, 4, 3))).astype(np.uint8))
+        for name, colour in colours.items()
+        for n, split in enumerate(["train"] * 5 + ["valid", "test"])
+    }
+    tree = _write_tree(tmp_path / "tree", files | {"test/unseen/0.bmp": files["test/rose/6.bmp"], "notes": b""})
+    (tmp_path / "model.onnx").write_bytes(onnx_files.rectifier("any", channels_first=False, pooled=False))
+    own = {"tree": tree, "onnx_model": str(tmp_path / "model.onnx")}
+
+    rows = {r.path: r for r in transfer.external_backbone_classifier(spark, "", f"{tmp_path}/out", **own).collect()}
+    assert {(row.class_name, row.class_index, row.predicted_class) for row in rows.values()} == {
+        ("Moss", 0, "Moss"),
+        ("rose", 1, "rose"),
+        ("étang", 2, "étang"),
+        ("unseen", None, "rose"),
+    }
+    assert rows["test/unseen/0.bmp"].probabilities == rows["test/rose/6.bmp"].probabilities
+    assert stored(spark, tmp_path / "out", "scores").select("n_images", "accuracy").collect() == [(3, 1)]
+
+    catalogue.external_backbone_embeddings(spark, "", f"{tmp_path}/vectors", **own)
+    from_vectors = transfer.external_backbone_classifier(spark, "", embeddings=f"{tmp_path}/vectors/embeddings")
+    assert {row.path: row for row in from_vectors.collect()} == rows
+
+
+def test_without_training_pictures_nothing_is_classified(spark, awkward, tmp_path):
+    tree = _write_tree(tmp_path, {"test/a/x.bmp": bitmap(PHOTOS["train/cracked/a.bmp"])})
+    assert transfer.external_backbone_classifier(spark, awkward, tree=tree).collect() == []
+
+
 def test_jpeg_files_in_a_tree_are_decoded(spark, sample, tmp_path):
     jpeg = next(row["content"] for row in input_rows(sample, "video_frames") if row["content"])
     (row,) = catalogue.image_resizing(spark, "", tree=_write_tree(tmp_path, {"train/boat/0.jpg": jpeg})).collect()
@@ -133,7 +189,7 @@ def test_jpeg_files_in_a_tree_are_decoded(spark, sample, tmp_path):
 
 
 def test_transfer_model_learns_and_can_be_evaluated_again(spark, sample, tmp_path):
-    predicted = classifiers.image_transfer_classifier(spark, sample, str(tmp_path)).collect()
+    predicted = transfer.image_transfer_classifier(spark, sample, str(tmp_path)).collect()
     rival = {
         row.path: row.predicted_class
         for row in classifiers.saved_image_predictions(spark, sample).where("model = 'b'").collect()
@@ -141,8 +197,8 @@ def test_transfer_model_learns_and_can_be_evaluated_again(spark, sample, tmp_pat
     assert {row.path: row.rival_class for row in predicted} == rival
     assert all((row.p_cracked >= 0.5) == (row.predicted_class == "cracked") for row in predicted)
     assert np.mean([row.class_name == row.predicted_class for row in predicted]) >= 0.7
-    assert sorted(classifiers.image_transfer_evaluation(spark, sample, str(tmp_path)).collect()) == sorted(predicted)
+    assert sorted(transfer.image_transfer_evaluation(spark, sample, str(tmp_path)).collect()) == sorted(predicted)
     assert sorted(stored(spark, tmp_path, "preview").collect()) == sorted(predicted)[:5]
     assert stored(spark, tmp_path, "learning_curve").dropna().count() == 10
-    accounted = len(predicted) + sum(stored(spark, tmp_path, name).count() for name in ("embeddings", "rejected_files"))
+    accounted = sum(stored(spark, tmp_path, name).count() for name in ("embeddings", "rejected_files"))
     assert accounted == len(input_rows(sample, "image_files"))
