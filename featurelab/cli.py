@@ -14,20 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from featurelab.plans.grey_images import classifiers as grey_classifiers
 from featurelab.plans.grey_images import preparation as grey_preparation
 from featurelab.plans.grey_images import saved_networks
-from featurelab.plans.options import deliveries, market, outcomes, premium_search, premiums, requests, valuation
+from featurelab.plans.options import (
+    deliveries,
+    market,
+    outcomes,
+    premium_model,
+    premium_search,
+    premiums,
+    requests,
+    valuation,
+)
 from featurelab.plans.options import exploration as option_exploration
 from featurelab.plans.options import features as option_features
 from featurelab.plans.passengers import exploration as passenger_exploration
 from featurelab.plans.passengers import features as passenger_features
 from featurelab.plans.passengers import preparation as passenger_preparation
 from featurelab.plans.passengers import survival
-from featurelab.plans.photos import catalogue
+from featurelab.plans.photos import catalogue, transfer
 from featurelab.plans.photos import classifiers as photo_classifiers
 from featurelab.plans.points import experiments, labelling
 from featurelab.plans.saved_models import inventory
 from featurelab.plans.videos import frames, resumable
 from featurelab.runtime import build_session
-from featurelab.sources.tables import publish
+from featurelab.sources.exports import publish
 from featurelab.streaming import media as media_streams
 from featurelab.streaming import options as option_streams
 
@@ -46,6 +55,7 @@ _JOB_MODULES = (
     market,
     requests,
     premiums,
+    premium_model,
     premium_search,
     grey_preparation,
     grey_classifiers,
@@ -54,13 +64,19 @@ _JOB_MODULES = (
     experiments,
     catalogue,
     photo_classifiers,
+    transfer,
     frames,
     resumable,
     inventory,
     option_streams,
     media_streams,
 )
-_OPTION_TYPES = {"int": {"type": int}, "float": {"type": float}, "Sequence[str]": {"nargs": "+"}}
+_OPTION_TYPES = {
+    "int": {"type": int},
+    "float": {"type": float},
+    "bool": {"action": argparse.BooleanOptionalAction},
+    "Sequence[str]": {"nargs": "+"},
+}
 
 
 def find_jobs() -> dict[str, Job]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +13,19 @@ from featurelab.functions.flags import flag
 from featurelab.functions.numbers import finite, is_positive
 from featurelab.operators.columns import assemble, drop_incomplete
 from featurelab.operators.imputation import approximate_medians
-from featurelab.operators.joins import attach
+from featurelab.operators.joins import Lookup, attach
 from featurelab.operators.metrics import binary_scores
 from featurelab.operators.splits import stable_split
-from featurelab.plans.options.features import QUOTED_INPUTS, SPLIT_SEED, read_history, short_dated
+from featurelab.plans.options.features import (
+    QUOTED_INPUTS,
+    SPLIT_SEED,
+    TARGET,
+    history_features,
+    read_history,
+    short_dated,
+)
 from featurelab.runtime import checkpoint, scratch_folder
-from featurelab.sources.tables import publish
+from featurelab.sources.exports import publish
 
 CONTRACT = ("ticker", "expire_date", "strike")
 # A put that last traded at this price or less expired worthless.
@@ -55,6 +64,28 @@ def itm_at_expiry_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("quote_id", label.alias("itm_exp"))
 
 
+def _latest(quotes: DataFrame, value: str, by: Sequence[str], name: str) -> DataFrame:
+    """Each group's latest known value. A null time counts as earliest, and a higher id is a correction."""
+    latest = F.max_by(value, F.struct("quote_unixtime", "quote_id")).alias(name)
+    return drop_incomplete(quotes, [*by, value]).groupBy(*by).agg(latest)
+
+
+def option_expiry_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every short-dated quote with the share price, premium and payoff that it met on the day of expiry.
+
+    A value that was not quoted on that very day is null.
+    """
+    history, expiry_day = read_history(spark, data_dir), ("ticker", "expire_date")
+    by_day = history.withColumn("expire_date", F.col("quote_date"))
+    prices = Lookup(_latest(by_day, "underlying_last", expiry_day, "expiry_underlying"), expiry_day)
+    premiums = Lookup(_latest(history.where("quote_date = expire_date"), TARGET, CONTRACT, "expiry_premium"), CONTRACT)
+    binomial = ("put_up", "put_dn", "put_exp")
+    quotes = history_features(history).select("quote_id", *CONTRACT, "underlying_last", TARGET, *binomial)
+    gain = F.col("strike") - F.col("expiry_underlying")
+    dataset = premiums.attach(prices.attach(quotes)).withColumn("expiry_payoff", F.when(gain < 0, 0.0).otherwise(gain))
+    return publish(output or scratch_folder(spark, "expiry-dataset"), expiry_dataset=dataset)["expiry_dataset"]
+
+
 def _with_probability(quotes: DataFrame) -> DataFrame:
     """Fit a logistic regression on the training quotes and score all; gaps take the training medians."""
     is_train = F.col("role") == "train"
@@ -85,4 +116,4 @@ def itm_expiry_classifier(spark: SparkSession, data_dir: str, output: str | None
     return predictions
 
 
-JOBS = (itm_at_expiry_labels, itm_expiry_classifier)
+JOBS = (itm_at_expiry_labels, option_expiry_dataset, itm_expiry_classifier)

@@ -136,6 +136,21 @@ SELECT quote_id, if(marked OR dte > 0 AND EXISTS (
 ), 1, 0) AS itm_exp
 FROM quotes q"""
 
+_LATEST_FIRST = "ORDER BY quote_unixtime DESC NULLS LAST, quote_id DESC"
+
+EXPIRY_DATASET = f"""
+WITH history AS ({FINITE_HISTORY}),
+prices AS (
+    SELECT DISTINCT ON (ticker, quote_date) ticker, quote_date AS expire_date, underlying_last AS expiry_underlying
+    FROM history WHERE underlying_last IS NOT NULL {_LATEST_FIRST}),
+premiums AS (
+    SELECT DISTINCT ON (ticker, expire_date, strike) ticker, expire_date, strike, p_last AS expiry_premium
+    FROM history WHERE p_last IS NOT NULL AND quote_date = expire_date {_LATEST_FIRST})
+SELECT quote_id, ticker, expire_date, strike, underlying_last, p_last, put_up, put_dn, put_exp, expiry_underlying,
+       expiry_premium, (strike - expiry_underlying + abs(strike - expiry_underlying)) / 2 AS expiry_payoff
+FROM ({FEATURE_EXPORT})
+LEFT JOIN prices USING (ticker, expire_date) LEFT JOIN premiums USING (ticker, expire_date, strike)"""
+
 _PRICED_HISTORY = _priced(f"""
 SELECT quote_id, ticker, p_last, underlying_last AS s, strike AS k, p_iv AS v,
        (expire_date - quote_date) / 365 AS years, {_MODE}

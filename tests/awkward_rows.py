@@ -283,6 +283,13 @@ MODEL_WEIGHTS = [
     *(row for name in "bc" for row in network_rows(f"head_{name}", (3, 2))),
 ]
 
+_PREMIUM_INPUTS = """p_0 underlying_last dte strike p_bid p_ask p_delta p_rho p_iv p_volume strike_distance_pct
+    p_int_value put_up put_dn""".split()
+PREMIUM_EXTENTS = [
+    ("p_last", "target", 14, 0.5, 40.0),
+    *((name, "input", n, -1.0, -1.0 if name == "dte" else 20.0 + n) for n, name in enumerate(_PREMIUM_INPUTS)),
+]
+
 TABLES = {
     "passengers": PASSENGERS,
     "option_history": OPTION_HISTORY,
@@ -296,4 +303,6 @@ TABLES = {
     "videos": VIDEOS,
     "video_frames": VIDEO_FRAMES,
     "model_weights": MODEL_WEIGHTS,
+    "premium_weights": network_rows("premium_saved", (14, 9, 1)),
+    "premium_extents": PREMIUM_EXTENTS,
 }

@@ -14,11 +14,9 @@ _ACTIVATIONS = {
 }
 
 
-def saved_layers(folder, model):
+def saved_layers(folder, model, table="model_weights"):
     """Each layer's activation, and its weights with the bias as the last column."""
-    units = sorted(
-        (r for r in input_rows(folder, "model_weights") if r["model"] == model), key=lambda r: (r["layer"], r["unit"])
-    )
+    units = sorted((r for r in input_rows(folder, table) if r["model"] == model), key=lambda r: (r["layer"], r["unit"]))
     layers = [list(rows) for _, rows in groupby(units, key=lambda row: row["layer"])]
     return [(rows[0]["activation"], np.array([[*row["weights"], row["bias"]] for row in rows])) for rows in layers]
 

@@ -7,7 +7,7 @@ from featurelab.plans.options import deliveries, exploration, features, market,
 from featurelab.sources.inputs import read_input
 from featurelab.sources.tables import Table
 from tests import awkward_rows
-from tests.helpers import assert_matches_sql, by_job, physical_plan, run_sql, stored
+from tests.helpers import assert_matches_sql, by_job, damaged, merged, physical_plan, run_sql, stored, stored_csv
 
 JOBS_WITH_SQL = [
     (deliveries.option_csv_ingest, sql.CSV_INGEST),
@@ -26,6 +26,7 @@ JOBS_WITH_SQL = [
     (features.option_scaled_matrix, sql.SCALED_MATRIX),
     (market.put_chain_cleaning, sql.CHAIN_CLEANING),
     (outcomes.itm_at_expiry_labels, sql.ITM_AT_EXPIRY_LABELS),
+    (outcomes.option_expiry_dataset, sql.EXPIRY_DATASET),
     (requests.request_expiry_calendar, sql.EXPIRY_CALENDAR),
     (requests.put_chain_lookup, sql.CHAIN_LOOKUP),
     (requests.put_request_valuation, sql.REQUEST_VALUATION),
@@ -62,7 +63,8 @@ def test_a_crowd_of_requests_at_one_instant_is_split_across_tasks(spark, awkward
         "int(18 + id div 19999) AS exp_day",
         "165D AS strike",
     )
-    found = requests.Market.read(spark, awkward).locate(requests.parse_requests(crowd))
+    known = requests.Market.read(spark, awkward)
+    found = requests.locate(requests.parse_requests(crowd), known.snapshots, known.ticks)
     assert Counter(row.spot for row in found.collect()) == {160: 19_995, None: 5}
     assert physical_plan(found).count("skew=true") == 2
 
@@ -101,7 +103,7 @@ def test_export_accepts_vendor_csv_and_a_rerun_replaces_it(spark, tmp_path):
     vendor_csv = _vendor_file(tmp_path / "quotes.csv", awkward_rows.VENDOR_HEADER, lines)
     for _ in range(2):
         features.option_feature_export(spark, "", str(tmp_path), vendor_csv=vendor_csv, ticker="AAA")
-    rows = stored(spark, tmp_path, "option_features").orderBy("quote_id").collect()
+    rows = stored_csv(spark, tmp_path, "option_features").orderBy("quote_id").collect()
     assert [(r.ticker, r.expire_date, r.p_int_value, r.p_ext_value) for r in rows] == [
         ("AAA", awkward_rows.EXPIRY, 5, 3),
         ("AAA", awkward_rows.EXPIRY, 10, None),
@@ -118,14 +120,14 @@ def test_export_names_an_absent_vendor_column(spark, tmp_path):
 def test_loading_the_same_files_again_adds_nothing(spark, awkward, tmp_path):
     deliveries.option_csv_ingest(spark, awkward, str(tmp_path))
     assert_matches_sql(deliveries.option_csv_ingest(spark, awkward, str(tmp_path)), awkward, sql.CSV_INGEST)
-    reasons = Counter(row.reason for row in stored(spark, tmp_path, "rejected_lines").collect())
+    reasons = Counter(row.reason for row in merged(spark, tmp_path, "rejected_lines").collect())
     assert reasons == {"wrong_width": 3, "bad_key": 7}
 
 
 def test_deliveries_merge_in_any_order_and_survive_a_stop(spark, awkward, tmp_path, monkeypatch):
     output, lines = str(tmp_path), read_input(spark, awkward, "option_csv_lines")
     deliveries.store_history(features.read_history(spark, awkward), output)
-    before = set(stored(spark, output, "current_quotes").collect())
+    before = set(merged(spark, output, "current_quotes").collect())
 
     def stop(table, manifest):
         raise InterruptedError
@@ -133,16 +135,27 @@ def test_deliveries_merge_in_any_order_and_survive_a_stop(spark, awkward, tmp_pa
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(Table, "_commit", stop)
         deliveries.merge_deliveries(lines, output)
-    assert set(stored(spark, output, "current_quotes").collect()) == before
+    assert set(merged(spark, output, "current_quotes").collect()) == before
 
     for files in ("file_id >= 2", "file_id = 1"):
-        merged = deliveries.merge_deliveries(lines.where(files), output)
+        current = deliveries.merge_deliveries(lines.where(files), output)
     expected = f"SELECT * EXCLUDE action FROM ({sql.HISTORY_UPSERT})"
-    assert_matches_sql(merged.select("ticker", *deliveries.QUOTE_FIELDS), awkward, expected)
+    assert_matches_sql(current.select("ticker", *deliveries.QUOTE_FIELDS), awkward, expected)
     assert_matches_sql(deliveries.option_history_upsert(spark, awkward, output), awkward, sql.HISTORY_UPSERT)
     assert stored(spark, output, "rejected_history").count() == 5
 
 
+def test_a_delivery_opens_only_the_weeks_of_its_quotes(spark, awkward, tmp_path):
+    history = features.read_history(spark, awkward)
+    next_week = history.withColumn("quote_unixtime", history.quote_unixtime + deliveries.SECONDS_PER_SECTION)
+    deliveries.store_history(history.union(next_week), str(tmp_path))
+    with damaged(tmp_path.glob("current_quotes/*/section=1/*.parquet")):
+        deliveries.merge_deliveries(read_input(spark, awkward, "option_csv_lines"), str(tmp_path))
+    first_week = merged(spark, tmp_path, "current_quotes").where("quote_unixtime < 2000")
+    expected = f"SELECT * EXCLUDE action FROM ({sql.HISTORY_UPSERT})"
+    assert_matches_sql(first_week.select("ticker", *deliveries.QUOTE_FIELDS), awkward, expected)
+
+
 def test_rejected_chain_rows_get_a_reason(spark, awkward, tmp_path):
     market.put_chain_cleaning(spark, awkward, str(tmp_path))
     reasons = Counter(row.reason for row in stored(spark, tmp_path, "rejected_rows").collect())
