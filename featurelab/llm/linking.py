@@ -1,10 +1,11 @@
-"""From MinHash buckets to the components of similar sets, without pairing up the members of a bucket.
+"""From MinHash buckets to the components of similar sets, without pairing up the members of large buckets.
 
 1. Every member of a bucket is compared with one of them, its hub. That settles buckets of two, and groups of near
    copies of any size, with one comparison per member.
 2. Where a hub's members still lie in several components, they may be similar to one another although not to the
-   hub. Prefix filtering (Xiao et al., 2008) finds all such pairs: two similar sets must share one of their rarest
-   elements. Members that only share boilerplate never meet, and neither do those of one component.
+   hub. A few short texts are compared directly. For any larger group, prefix filtering (Xiao et al., 2008) finds the
+   same links: two similar sets must share one of their rarest elements. Members that only share boilerplate never
+   meet there, and neither do those of one component.
 
 So no bucket is capped and no link within a bucket is lost. Everything here is built-in DataFrame operations.
 """
@@ -21,12 +22,15 @@ from pyspark.sql import functions as F
 from featurelab.llm import union_find
 from featurelab.llm.documents import computed_once, stored
 from featurelab.operators.joins import attach
-from featurelab.runtime import spread
+from featurelab.runtime import shuffle_partitions, spread
+
+# Up to these sizes, comparing a hub's members directly costs less than shuffling their elements.
+FEW_MEMBERS, FEW_BYTES = 128, 2**21
 
 
 @dataclass(frozen=True)
 class Jaccard:
-    """When two texts are linked: the sets that `shingles` makes of them overlap by at least `threshold`."""
+    """When two texts are linked: the sets of 64-bit hashes that `shingles` makes of them reach `threshold`."""
 
     shingles: Callable[[Column], Column]
     threshold: float
@@ -56,28 +60,47 @@ def _spokes(signatures: DataFrame) -> DataFrame:
     return others.groupBy("hub", "id").agg((F.max("n") > 2).alias("crowded"))
 
 
+def _linked(pairs: DataFrame, set_a: Column, set_b: Column, measure: Jaccard) -> DataFrame:
+    compared = computed_once(pairs, overlap=F.size(F.array_intersect(set_a, set_b)))
+    return compared.where(measure.reached(F.col("overlap"), F.size(set_a), F.size(set_b))).select("a", "b")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, measure: Jaccard) -> DataFrame:
     sides = on_both_sides(pairs, texts, "text")
     sets = computed_once(sides, set_a=measure.shingles(F.col("text_a")), set_b=measure.shingles(F.col("text_b")))
-    compared = computed_once(sets, overlap=F.size(F.array_intersect("set_a", "set_b")))
-    return compared.where(measure.reached(F.col("overlap"), F.size("set_a"), F.size("set_b"))).select("a", "b")
+    return _linked(sets, F.col("set_a"), F.col("set_b"), measure)
+
+
+def _unsettled(spokes: DataFrame, forest: DataFrame, texts: DataFrame) -> DataFrame:
+    """The members of the hubs that still span components, with their `root` and `text`, and whether they are `few`."""
+    members = union_find.with_root(spokes.where("crowded").select("hub", "id"), forest).join(texts, "id")
+    few = (F.count("*") <= FEW_MEMBERS) & (F.sum(F.octet_length("text")) <= FEW_BYTES)
+    hubs = members.groupBy("hub").agg((F.min("root") < F.max("root")).alias("divided"), few.alias("few"))
+    return members.join(hubs.where("divided").drop("divided"), "hub")
 
 
-def _unsettled(spokes: DataFrame, forest: DataFrame) -> DataFrame:
-    members = union_find.with_root(spokes.where("crowded").select("hub", "id"), forest)
-    divided = members.groupBy("hub").agg((F.min("root") < F.max("root")).alias("divided")).where("divided")
-    return members.join(divided, "hub", "left_semi")
+def _links_among_few(members: DataFrame, measure: Jaccard) -> DataFrame:
+    dealt = members.repartition(shuffle_partitions(members.sparkSession), "hub")
+    member = F.struct("root", measure.shingles(F.col("text")).alias("elements"))
+    a, b = F.col("members")[F.col("i")], F.col("members")[F.col("j")]
+    pairs = (
+        dealt.groupBy("hub")
+        .agg(F.collect_list(member).alias("members"))
+        .withColumn("i", F.explode(F.sequence(F.lit(1), F.size("members") - 1)))
+        .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("i") - 1)))
+        .where(a.root != b.root)
+    )
+    return _linked(pairs.withColumns({"a": a.root, "b": b.root}), a.elements, b.elements, measure)
 
 
-def _prefixes(members: DataFrame, texts: DataFrame, measure: Jaccard) -> DataFrame:
+def _prefixes(members: DataFrame, measure: Jaccard) -> DataFrame:
     """The elements that can be a member's rarest one in common with a linked member of the same hub.
 
     `rest` counts the member's elements from this one on, rarest first, and so bounds the overlap.
     """
-    sets = computed_once(members.join(texts, "id"), elements=measure.shingles(F.col("text")))
+    sets = computed_once(members, elements=measure.shingles(F.col("text")))
     size = F.size("elements").alias("size")
-    elements = sets.select("hub", "id", "root", size, F.explode("elements").alias("element"))
-    elements = stored(elements.withColumn("element", F.xxhash64("element")), "elements")
+    elements = stored(sets.select("hub", "id", "root", size, F.explode("elements").alias("element")), "elements")
     shared = elements.groupBy("hub", "element").agg(F.count("*").alias("holders")).where("holders > 1")
     commonest_first = Window.partitionBy("hub", "id").orderBy(F.desc("holders"), "element")
     ranked = elements.join(shared, ["hub", "element"]).withColumn("rest", F.row_number().over(commonest_first))
@@ -119,11 +142,12 @@ def similar_components(
     texts = stored(texts_of(candidates).select("id", "text"), "candidate-texts")
     to_hubs = spread(spokes, "id").select(F.col("hub").alias("a"), F.col("id").alias("b"))
     forest = union_find.union(_confirmed(screen(to_hubs), texts, measure))
-    unsettled = stored(_unsettled(spokes, forest), "unsettled")
-    if unsettled.isEmpty():
-        return forest
-    prefixes = stored(_prefixes(unsettled, texts, measure), "prefixes")
-    return union_find.union(_confirmed(screen(_pairs_across_components(prefixes, measure)), texts, measure), forest)
+    unsettled = stored(_unsettled(spokes, forest, texts), "unsettled")
+    links, many = _links_among_few(unsettled.where("few"), measure), unsettled.where("NOT few")
+    if not many.isEmpty():
+        pairs = _pairs_across_components(stored(_prefixes(many, measure), "prefixes"), measure)
+        links = links.union(_confirmed(screen(pairs), texts, measure))
+    return union_find.union(links, forest)
 
 
 def first_of_components(rows: DataFrame, forest: DataFrame, order: list[str], counted: Column) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from featurelab.llm.documents import stored
 
+JUMPS_PER_STEP = 3
+
 
 def with_root(rows: DataFrame, forest: DataFrame, node: str = "id", name: str = "root") -> DataFrame:
     """Set the column `name` to the parent of each row's `node`, or to the node itself if it has none."""
@@ -23,10 +25,13 @@ def with_root(rows: DataFrame, forest: DataFrame, node: str = "id", name: str =
 
 def _flatten(forest: DataFrame) -> DataFrame:
     while True:
-        forest = stored(forest, "forest")
-        if forest.join(forest.select(F.col("id").alias("root")), "root", "left_semi").count() == 0:
+        jumped = forest
+        for _ in range(JUMPS_PER_STEP):
+            jumped = with_root(jumped.withColumn("before", F.col("root")), forest, "root")
+        jumped = stored(jumped.select("id", "root", (F.col("root") != F.col("before")).alias("moving")), "forest")
+        forest = jumped.drop("moving")
+        if jumped.where("moving").isEmpty():
             return forest
-        forest = with_root(forest, forest, "root").select("id", "root")
 
 
 def _between_trees(links: DataFrame, forest: DataFrame) -> DataFrame:
