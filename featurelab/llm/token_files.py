@@ -20,7 +20,6 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,17 +34,11 @@ from featurelab.sources import storage
 _WRITTEN = "_slice bigint, shard string, n_docs bigint, n_tokens bigint"
 
 
-def _file_system(folder: str) -> tuple[pa.fs.FileSystem, str]:
-    if folder.startswith("file:"):
-        return pa.fs.LocalFileSystem(use_mmap=True), folder.removeprefix("file:")
-    return pa.fs.FileSystem.from_uri(folder)
-
-
 def _write_shard(folder: str, vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = slices(batches, ENCODING_SLICE_BYTES)
     if (head := next(pieces, None)) is None:
         return
-    system, path = _file_system(folder)
+    system, path = storage.open_in_task(folder)
     system.create_dir(path)
     number = TaskContext.get().partitionId()
     # Every attempt of a task has its own files, so a retry never meets half-written ones.
@@ -93,7 +86,7 @@ def _read(file: pa.NativeFile, kind: str, start: int = 0, end: int | None = None
 
 
 def _read_shards(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, path = _file_system(folder)
+    system, path = storage.open_in_task(folder)
     for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
         stem = f"{path}/{shard['shard']}"
         with (

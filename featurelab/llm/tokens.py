@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -14,64 +15,85 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from featurelab.llm.words import offsets_of
+from featurelab.llm.words import string_names
 from featurelab.sources import storage
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
-# Every slice is matched against all remembered words, which larger slices make cheaper.
-ENCODING_SLICE_BYTES = 4 * 2**20
-REMEMBERED_BYTES = 32 * 2**20
+# Only the distinct words of a slice are looked up, so larger slices save work.
+ENCODING_SLICE_BYTES = 3 * 2**20
+REMEMBERED_BYTES = 64 * 2**20
+SLOT_BITS = 22
 IDS_PER_BATCH = 2**21
 
-_SPACED_PROBE = " It's  a\ttest\n\nof 12 34, Ünï\r\n\x0b\x0c( ) 漢 字 ́e Σ "
+_SPACED_PROBE = " It's  a\ttest\n\nof 12 34, Ünï\r\n\x0b\x0c( ) 漢 字 \u0301e Σ "
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
 
 
 class Encoder:
-    """Encodes texts inside a task.
+    """Encodes texts inside a task, with the tokenizer's own results.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. Words are then encoded once and
-    remembered, within a fixed amount of memory, which is many times faster. Other tokenizers get whole texts.
+    remembered, within a fixed amount of memory, which is many times faster. If it prepares a word of Latin letters
+    letter by letter and splits off a final stop, such words go straight to its model. Other tokenizers get whole texts.
     """
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, id_type: np.dtype):
+        self.tokenizer, self.id_type = Tokenizer.from_str(definition), id_type
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        whole, by_word = (self._encode(texts)[0] for texts in ([_SPACED_PROBE], _SPACED_PROBE.split()))
-        self.by_word = np.array_equal(whole, by_word)
+        self.model = self.tokenizer.model
+        self.by_word = self._ids(_SPACED_PROBE) == list(chain.from_iterable(map(self._ids, _SPACED_PROBE.split())))
+        self.letters = {ord(letter): pieces[0] for letter in _LATIN_LETTERS if len(pieces := self._pieces(letter)) == 1}
+        self.stops = {stop: self._ids(stop) for stop in ("", ".", ",")}
+        alphabet = "".join(map(chr, self.letters))
+        self.plain_word = re.compile(f"([a{alphabet}]+)([.,]?)")
+        probes = ("a", "The.", "camelCase,", alphabet)
+        self.shortcut = all(self._ids_of_word(word) == self._ids(word) for word in probes)
         self._forget()
 
-    def _forget(self) -> None:
-        self.words, self.word_ids, self.word_offsets = pa.array([], pa.large_string()), *self._encode([])
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer is not None else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter is not None else [text]
+
+    def _ids_of_word(self, word: str) -> list[int]:
+        if not (plain := self.plain_word.fullmatch(word)):
+            return self._ids(word)
+        return [token.id for token in self.model.tokenize(plain[1].translate(self.letters))] + self.stops[plain[2]]
 
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of([*map(len, ids)])
+    def _as_lists(self, ids: list[list[int]]) -> pa.ListArray:
+        return pa.array(ids, pa.list_(pa.from_numpy_dtype(self.id_type)))
+
+    def _forget(self) -> None:
+        self.words, self.word_ids = pa.array([""]), self._as_lists([[]])
+        self.slots = np.zeros(2**SLOT_BITS, np.int32)
 
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """The index of each of some distinct words among the remembered ones, to which the new ones are added."""
-        if self.words.nbytes + self.word_ids.nbytes + self.word_offsets.nbytes > REMEMBERED_BYTES:
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of some distinct words. A hash proposes a remembered word, which is then compared in full."""
+        if self.words.nbytes + self.word_ids.nbytes > REMEMBERED_BYTES:
             self._forget()
-        index = np.full(len(words) + 1, -1)
-        index[pc.index_in(self.words, words).fill_null(len(words)).to_numpy()] = np.arange(len(self.words))
-        new = np.flatnonzero(index[:-1] < 0)
-        index[new] = len(self.words) + np.arange(len(new))
-        ids, offsets = self._encode(words.take(new).to_pylist())
-        self.words = pa.concat_arrays([self.words, words.take(new)])
-        self.word_offsets = np.concatenate([self.word_offsets, len(self.word_ids) + offsets[1:]])
-        self.word_ids = np.concatenate([self.word_ids, ids])
-        return index[:-1]
+        slot = (string_names(words) >> (64 - SLOT_BITS)).view(np.int64)
+        index = self.slots[slot]
+        new = np.flatnonzero(pc.not_equal(self.words.take(index), words))
+        index[new] = self.slots[slot[new]] = len(self.words) + np.arange(len(new))
+        ids = self._as_lists([*map(self._ids_of_word if self.shortcut else self._ids, words.take(new).to_pylist())])
+        self.words = pa.concat_arrays([self.words, words.take(new)], pa.system_memory_pool())
+        self.word_ids = pa.concat_arrays([self.word_ids, ids], pa.system_memory_pool())
+        return self.word_ids.take(index)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which each text starts and the last one ends."""
-        if not self.by_word:
-            return self._encode(texts.to_pylist())
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        index = self._remember(words.dictionary.cast(pa.large_string()))
-        ids_by_word = pa.LargeListArray.from_arrays(self.word_offsets, self.word_ids).take(index).take(words.indices)
-        return ids_by_word.flatten().to_numpy(), ids_by_word.offsets.to_numpy()[split.offsets.to_numpy()]
+        if self.by_word:
+            split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+            words = split.flatten().dictionary_encode()
+            lists, bounds = self._look_up(words.dictionary).take(words.indices), split.offsets.to_numpy()
+        else:
+            lists, bounds = self._as_lists([*map(self._ids, texts.to_pylist())]), np.arange(len(texts) + 1)
+        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[bounds]
 
 
 _encoder_of = lru_cache(maxsize=1)(Encoder)
@@ -100,8 +122,8 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """In a task: the ids of all texts, each followed by the end id, and the offsets of the texts among them."""
-        ids, offsets = _encoder_of(self.definition.value).encode(texts)
-        return np.insert(ids.astype(self.id_type), offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+        ids, offsets = _encoder_of(self.definition.value, self.id_type).encode(texts)
+        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
 def as_binary(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:

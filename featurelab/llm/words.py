@@ -88,6 +88,29 @@ def ngram_names(names: np.ndarray, n: int) -> np.ndarray:
     return names
 
 
+def _names(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The names of stretches of bytes, from all of their bytes. Eight more bytes must follow the last stretch."""
+    overlapping = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    def eight_bytes(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix(overlapping[start] & _LOW_BYTES[np.minimum(end - start, 8)])
+
+    names, lengths = eight_bytes(starts, ends), ends - starts
+    long = np.flatnonzero(lengths > 8)
+    n_more = (lengths[long] - 1) // 8
+    word, part = np.repeat(long, n_more), ranges(1, n_more)
+    parts = combine(eight_bytes(starts[word] + 8 * part, ends[word]), part)
+    names[long] += np.add.reduceat(parts, offsets_of(n_more)[:-1])
+    return combine(names, lengths)
+
+
+def string_names(strings: pa.StringArray) -> np.ndarray:
+    """The name of each whole string."""
+    _, offsets, data = pa.concat_arrays([strings, pa.array([" " * 8])]).buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(strings) + 1)
+    return _names(np.frombuffer(data, np.uint8), bounds[:-1], bounds[1:])
+
+
 class Words:
     """The words of several texts, end to end. `word_bytes` holds a 1 for each byte value that belongs to words."""
 
@@ -102,20 +125,9 @@ class Words:
         self.bounds = np.searchsorted(self.starts, offsets_of([len(text) + 1 for text in encoded]))
         self.counts = np.diff(self.bounds)
 
-    def _eight_bytes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        overlapping = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        return overlapping[starts] & _LOW_BYTES[np.minimum(ends - starts, 8)]
-
     def names(self) -> np.ndarray:
-        """The name of every word, from all of its bytes."""
-        lengths = self.ends - self.starts
-        names = mix(self._eight_bytes(self.starts, self.ends))
-        long = np.flatnonzero(lengths > 8)
-        n_more = (lengths[long] - 1) // 8
-        word, part = np.repeat(long, n_more), ranges(1, n_more)
-        parts = combine(mix(self._eight_bytes(self.starts[word] + 8 * part, self.ends[word])), part)
-        names[long] += np.add.reduceat(parts, offsets_of(n_more)[:-1])
-        return combine(names, lengths)
+        """The name of every word."""
+        return _names(self.data, self.starts, self.ends)
 
     def ngram_starts(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the first word, counted over all texts, of every `n` consecutive words of one text."""
