@@ -47,10 +47,15 @@ def chi_squared_tail(statistic: float, freedom: int) -> float:
 
 
 def uniformity(observed: Counter, weights: Counter) -> float:
-    """Pearson's chi-squared test of counts against the shares that `weights` gives."""
-    scale = observed.total() / weights.total()
-    statistic = sum(count**2 / (weights[kind] * scale) for kind, count in observed.items()) - observed.total()
-    return chi_squared_tail(statistic, len(weights) - 1)
+    """Pearson's chi-squared test of counts against the shares that `weights` gives.
+
+    A token has few characters per cell, which skews the statistic; its tail is read from a chi-squared distribution
+    of the same mean, variance and skewness.
+    """
+    n, freedom = observed.total(), len(weights) - 1
+    statistic = sum(count**2 / weights[kind] for kind, count in observed.items()) * weights.total() / n - n
+    matched = max(1, round(freedom / (1 + freedom / (2 * n)) ** 2))
+    return chi_squared_tail(matched + (statistic - freedom) * math.sqrt(matched / freedom), matched)
 
 
 def runs(centred: list[float]) -> float:
@@ -67,7 +72,7 @@ def serial_correlation(centred: list[float], alphabet_size: int) -> float:
 
 
 def battery(token: str, encoding: str) -> float:
-    """Uniformity by character and by case, runs and serial correlation, combined by Fisher's method."""
+    """Uniformity by character and by case, runs and serial correlation, combined by Brown's method."""
     alphabet = ALPHABETS[encoding]
     centred = [alphabet.index(character) - (len(alphabet) - 1) / 2 for character in token]
     chances = (
@@ -76,4 +81,5 @@ def battery(token: str, encoding: str) -> float:
         runs(centred),
         serial_correlation(centred, len(alphabet)),
     )
-    return chi_squared_tail(-2 * sum(map(math.log, chances)), 2 * len(chances)) if all(chances) else 0.0
+    # The four tests overlap, so they weigh like three independent ones.
+    return chi_squared_tail(-2 * 3 / 4 * sum(map(math.log, chances)), 2 * 3) if all(chances) else 0.0
