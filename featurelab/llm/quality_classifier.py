@@ -35,11 +35,16 @@ PRODUCTS_PER_BLOCK = 2**21
 
 @dataclass(frozen=True)
 class NeighbourVoting:
-    """The settings of the classifier. `max_examples` bounds the labelled rows used, and so the broadcast."""
+    """The settings of the classifier.
+
+    `max_examples` bounds the labelled rows used, and so the broadcast. A vote weighs its cosine to the power of
+    `sharpness`, so that the few examples of a rare kind of text are not outvoted by many that are merely next nearest.
+    """
 
     max_examples: int = 16_384
     dimensions: int = 48
     neighbours: int = 25
+    sharpness: float = 16
     seed: int = 0
 
 
@@ -82,18 +87,18 @@ class NeighbourClassifier:
     space: LatentSpace
     vectors: np.ndarray
     labels: np.ndarray
-    neighbours: int
+    settings: NeighbourVoting
 
     def vote(self, vectors: np.ndarray) -> np.ndarray:
         """The similarity-weighted mean label of each vector's nearest examples, all that tie for last included."""
         scores = np.full(len(vectors), self.labels.mean() if len(self.labels) else 0.5)
-        k = min(self.neighbours, len(self.labels))
+        k = min(self.settings.neighbours, len(self.labels))
         block = max(1, PRODUCTS_PER_BLOCK // max(1, len(self.labels)))
         for start in range(0, len(vectors) if k else 0, block):
             cosines = vectors[start : start + block] @ self.vectors.T
             least = np.maximum(np.partition(cosines, -k)[:, -k, None], 1)
             row, example = np.divmod(np.flatnonzero(cosines >= least), len(self.labels))
-            weights = cosines[row, example]
+            weights = (cosines[row, example].astype(np.float64) / VECTOR_LENGTH**2) ** self.settings.sharpness
             total, good = (np.bincount(row, votes, len(cosines)) for votes in (weights, weights * self.labels[example]))
             np.divide(good, total, out=scores[start : start + block], where=total > 0)
         return scores
@@ -167,4 +172,4 @@ def fit_neighbour_classifier(
     embedded = map_texts(examples, embed, "doc_id bigint, label double, vector array<double>").toArrow()
     embedded = embedded.sort_by("doc_id")
     vectors = as_matrix(embedded["vector"]) if len(embedded) else np.zeros((0, settings.dimensions))
-    return NeighbourClassifier(space, vectors.astype(np.float32), embedded["label"].to_numpy(), settings.neighbours)
+    return NeighbourClassifier(space, vectors.astype(np.float32), embedded["label"].to_numpy(), settings)
