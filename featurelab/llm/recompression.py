@@ -7,6 +7,7 @@ tracked exactly: each symbol carries its context, the range of words that decide
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
@@ -15,6 +16,9 @@ import numpy as np
 
 from featurelab.llm.words import changes, combine
 
+# A symbol whose context nearly fills a window could lead only very few, which would mean more passages to shuffle.
+CONTEXT_SHARE = 0.6
+
 # The context of a symbol that depends on there being no further word.
 _ENDLESS = 2**40
 _SIZE_BITS = 6
@@ -72,13 +76,13 @@ def grammar(words: np.ndarray, max_context: int) -> Iterator[Symbols]:
 
 
 def leading_symbols(words: np.ndarray, window: int) -> np.ndarray:
-    """For the `window` words from each position on, the longest symbol whose context lies within them.
+    """For the `window` words from each position on, the longest symbol whose context lies well within them.
 
     Those symbols follow from the window's words alone, so equal windows always lead with the same one.
     """
     # Row k holds the best offer to the 2**k windows from each position on; two such blocks cover any range.
     offers = np.zeros((window.bit_length(), len(words)), np.uint64)
-    for name, size, low, high in grammar(words, window):
+    for name, size, low, high in grammar(words, math.ceil(window * CONTEXT_SHARE)):
         rank = np.minimum(size, 2**_SIZE_BITS - 1).astype(np.uint64) << (64 - _SIZE_BITS) | name >> _SIZE_BITS
         first = np.maximum(high - window, 0)
         k = np.log2(low - first + 1).astype(np.int64)
