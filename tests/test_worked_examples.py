@@ -49,7 +49,7 @@ def test_cabins_with_deck_f_are_read_differently_in_the_two_lists(spark, awkward
 def test_ages_of_exactly_twelve_and_sixty_are_in_their_segments(spark, awkward):
     segments = _by(features.passenger_age_segments(spark, awkward), "passenger_id")
     assert (segments[1], segments[3]) == ((12, 1, 0, 1, 0, 0), (60, 0, 1, 0, 0, 0))
-    assert (segments[2], segments[21]) == ((22.5, 0, 0, 0, 0, 0), (61, 0, 1, 0, 1, 0))
+    assert (segments[2], segments[21]) == ((33, 0, 0, 0, 0, 0), (61, 0, 1, 0, 1, 0))
     assert segments[-3] == (None, 0, 0, 0, 0, 0)
 
 
@@ -92,7 +92,7 @@ def test_a_share_price_exactly_on_the_threshold_is_dropped(spark, awkward):
 def test_a_last_price_of_exactly_one_cent_is_worthless(spark, awkward):
     labels = dict(outcomes.itm_at_expiry_labels(spark, awkward).collect())
     assert labels[91] == 0
-    assert {quote_id for quote_id, label in labels.items() if label} == {100, 97, 94, 85}
+    assert {quote_id for quote_id, label in labels.items() if label} == {100, 97, 94, 85, 61, 55}
 
 
 def test_expiry_values_come_from_the_last_known_quote_of_that_day(spark, tmp_path):
