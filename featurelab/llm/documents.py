@@ -68,7 +68,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a one-row generator, so that no pushed-down filter evaluates them again."""
+    """Add costly columns through a one-row generator, so that no pushed-down filter evaluates them again.
+
+    One lambda function among them makes Spark interpret them all, so compiled work belongs in a call of its own.
+    """
     return df.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
 
 

@@ -108,10 +108,28 @@ def language_references(docs: DataFrame, rules: DivergenceRules = DivergenceRule
     )
 
 
-def _sorted_triples(words: Column) -> Column:
-    n = F.greatest(F.size(words) - 2, F.lit(0))
-    shifted = [F.slice(words, k + 1, n).alias(name) for k, name in enumerate("abc")]
-    return F.sort_array(F.arrays_zip(*shifted, F.slice(F.sequence(F.lit(0), n), 1, n).alias("at")))
+def _with_suspect_triples(coded: DataFrame) -> DataFrame:
+    """Add the sorted three-word windows whose hash occurs twice; sorting integers first spares most of the strings."""
+    codes, tags = F.col("codes"), F.col("tags")
+
+    def tag(code: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(code, codes[at + 1], codes[at + 2]), 32).bitwiseOR(at)
+
+    def has_twin(own: Column, index: Column) -> Column:
+        before, after = (F.shiftright(own.bitwiseXOR(F.get(tags, index + step)), 32) == 0 for step in (-1, 1))
+        return before | after
+
+    def triple(own: Column) -> Column:
+        at = own.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(*(F.col("words")[at + k].alias(name) for k, name in enumerate("abc")), at.alias("at"))
+
+    firsts = F.slice(codes, 1, F.greatest(F.size(codes) - 2, F.lit(0)))
+    return (
+        computed_once(coded, tagged=F.transform(firsts, tag))
+        .transform(computed_once, tags=F.sort_array("tagged"))
+        .transform(computed_once, suspects=F.transform(F.filter(tags, has_twin), triple))
+        .transform(computed_once, triples=F.sort_array("suspects"))
+    )
 
 
 def _n_repeat_words(triples: Column) -> Column:
@@ -129,13 +147,14 @@ def _judged(docs: DataFrame, references: DataFrame | None, rules: DivergenceRule
     references = language_references(docs, rules) if references is None else references
     usable = Lookup(references.where(F.col("reference_words") >= rules.min_reference_words), ["language"])
     words, n_words = F.col("words"), F.size("words").cast("bigint")
-    without = [F.array_size(F.array_remove(words, F.get("common_words", k))) for k in range(rules.common_words)]
-    parts = computed_once(
+    coded = computed_once(
         _with_classes(usable.attach(_worded(docs))),
-        triples=_sorted_triples(words),
-        common=F.array(*(n_words - n_others for n_others in without)),
+        codes=F.transform(words, lambda word: F.xxhash64(word)),
+        common_codes=F.transform("common_words", lambda word: F.xxhash64(word)),
         lines=F.filter(F.split(text_of(), "\n"), lambda line: line.rlike(r"\S")),
     )
+    without = [F.array_size(F.array_remove("codes", F.get("common_codes", k))) for k in range(rules.common_words)]
+    parts = computed_once(_with_suspect_triples(coded), common=F.array(*(n_words - n_others for n_others in without)))
     word_counts = bound(F.array_compact("common"), lambda counts: _with_rest(counts, n_words))
     long_enough = n_words >= rules.min_words
     measures = {
