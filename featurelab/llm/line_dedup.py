@@ -52,11 +52,11 @@ def _last_start(n: int, code_points: Column) -> Column:
 
 
 def _shingles(n: int, line: Column) -> Column:
-    def distinct_shingles(code_points: Column) -> Column:
+    def hashes(code_points: Column) -> Column:
         starts = F.sequence(F.lit(1), _last_start(n, code_points), F.lit(4))
-        return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.substring(code_points, at, 4 * n))))
+        return F.transform(starts, lambda at: F.xxhash64(F.substring(code_points, at, 4 * n)))
 
-    return bound(_code_points(line), distinct_shingles)
+    return bound(_code_points(line), hashes)
 
 
 def _masks(settings: LineMinHash) -> list[int]:

@@ -39,6 +39,11 @@ class Jaccard:
         if not 0 < self.threshold <= 1:
             raise ValueError("The similarity threshold must be above 0 and at most 1")
 
+    def with_sets(self, rows: DataFrame, **texts: str) -> DataFrame:
+        """Add the distinct shingles of text columns under the given names."""
+        listed = computed_once(rows, **{f"all_{name}": self.shingles(F.col(text)) for name, text in texts.items()})
+        return computed_once(listed, **{name: F.array_distinct(f"all_{name}") for name in texts})
+
     def reached(self, overlap: Column, size_a: Column, size_b: Column) -> Column:
         """Whether sets of these sizes with so many common elements are linked, in exact integer arithmetic."""
         share, overlap = Fraction(self.threshold).limit_denominator(10**6), overlap.cast("bigint")
@@ -66,8 +71,7 @@ def _linked(pairs: DataFrame, set_a: Column, set_b: Column, measure: Jaccard) ->
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, measure: Jaccard) -> DataFrame:
-    sides = on_both_sides(pairs, texts, "text")
-    sets = computed_once(sides, set_a=measure.shingles(F.col("text_a")), set_b=measure.shingles(F.col("text_b")))
+    sets = measure.with_sets(on_both_sides(pairs, texts, "text"), set_a="text_a", set_b="text_b")
     return _linked(sets, F.col("set_a"), F.col("set_b"), measure)
 
 
@@ -81,11 +85,11 @@ def _unsettled(spokes: DataFrame, forest: DataFrame, texts: DataFrame) -> DataFr
 
 def _links_among_few(members: DataFrame, measure: Jaccard) -> DataFrame:
     dealt = members.repartition(shuffle_partitions(members.sparkSession), "hub")
-    member = F.struct("root", measure.shingles(F.col("text")).alias("elements"))
     a, b = F.col("members")[F.col("i")], F.col("members")[F.col("j")]
     pairs = (
-        dealt.groupBy("hub")
-        .agg(F.collect_list(member).alias("members"))
+        measure.with_sets(dealt, elements="text")
+        .groupBy("hub")
+        .agg(F.collect_list(F.struct("root", "elements")).alias("members"))
         .withColumn("i", F.explode(F.sequence(F.lit(1), F.size("members") - 1)))
         .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("i") - 1)))
         .where(a.root != b.root)
@@ -98,7 +102,7 @@ def _prefixes(members: DataFrame, measure: Jaccard) -> DataFrame:
 
     `rest` counts the member's elements from this one on, rarest first, and so bounds the overlap.
     """
-    sets = computed_once(members, elements=measure.shingles(F.col("text")))
+    sets = measure.with_sets(members, elements="text")
     size = F.size("elements").alias("size")
     elements = stored(sets.select("hub", "id", "root", size, F.explode("elements").alias("element")), "elements")
     shared = elements.groupBy("hub", "element").agg(F.count("*").alias("holders")).where("holders > 1")

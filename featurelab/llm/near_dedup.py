@@ -116,12 +116,11 @@ def _lower_case(rows: pa.RecordBatch) -> dict:
 
 
 def _shingles(n: int, text: Column) -> Column:
-    def distinct_shingles(words: Column) -> Column:
+    def hashes(words: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - n, F.lit(0)))
-        shingles = F.transform(starts, lambda at: F.xxhash64(*(F.get(words, at + k) for k in range(n))))
-        return F.array_distinct(shingles)
+        return F.transform(starts, lambda at: F.xxhash64(*(F.get(words, at + k) for k in range(n))))
 
-    return bound(words_of(text), distinct_shingles)
+    return bound(words_of(text), hashes)
 
 
 def _components(docs: DataFrame, settings: BBitMinHash) -> DataFrame:
