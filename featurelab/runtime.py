@@ -7,8 +7,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -64,6 +65,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/featurelab/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new `scratch_folder` that is removed, with all that was written to it, when the block ends."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(scratch_folder(spark, purpose))
+    try:
+        yield path.toString()
+    finally:
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, so that later steps survive the loss of an executor."""
     shared_folder(df.sparkSession)

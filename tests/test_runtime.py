@@ -3,7 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from featurelab.runtime import shared_folder, spread
+from featurelab.runtime import shared_folder, spread, temporary_folder
 
 
 def _session(master, setting):
@@ -24,6 +24,14 @@ def test_only_a_local_session_may_do_without_a_shared_folder():
         shared_folder(_session("yarn", None))
 
 
+def test_a_temporary_folder_takes_only_itself_away(spark):
+    with temporary_folder(spark, "outer") as outer:
+        spark.range(1).write.parquet(outer)
+        with temporary_folder(spark, "inner") as inner:
+            spark.range(1).write.parquet(inner)
+        assert Path(outer).exists() and not Path(inner).exists()
+
+
 def test_only_a_scan_with_too_few_splits_is_shuffled(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(0, 100, 1, cores)
