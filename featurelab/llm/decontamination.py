@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurelab.llm.documents import KEY, keyed_texts, restored, stored, text_of, with_findings
+from featurelab.llm.documents import KEY, keyed_texts, restored, stored, text_of, with_findings, workspace
 from featurelab.llm.words import Words, map_texts, ngram_names, offsets_of, ranges
 from featurelab.operators.joins import attach
 from featurelab.runtime import spread
@@ -206,11 +206,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: SeedAndA
     found, and items with the same words count as one, under the smallest id. Null and repeated ids are screened like
     any other.
     """
-    found = with_findings(docs, _leaks(docs, benchmark, settings))
+    with workspace(docs.sparkSession):
+        found = with_findings(docs, _leaks(docs, benchmark, settings))
     leaks = F.coalesce("leaks", F.array().cast(found.schema["leaks"].dataType))
     return found.select("doc_id", F.col("leaks").isNotNull().alias("contaminated"), leaks.alias("leaks"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: SeedAndAlign = SeedAndAlign()) -> DataFrame:
     """The rows in which `find_contamination` finds nothing, with all their columns."""
-    return restored(with_findings(docs, _leaks(docs, benchmark, settings)).where(F.isnull("leaks")), docs)
+    with workspace(docs.sparkSession):
+        return restored(with_findings(docs, _leaks(docs, benchmark, settings)).where(F.isnull("leaks")), docs)

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions import ColumnOrName
 from featurelab.operators.joins import attach
-from featurelab.runtime import scratch_folder
+from featurelab.runtime import scratch_folder, temporary_folder
 
 # What identifies a document: its place in id order, and a hash that tells apart the texts of a repeated id.
 KEY = ["place", "version"]
 LAST_PLACE = 2**63 - 1
 
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def text_of(column: str = "text") -> Column:
     """A text column in which null is the empty text."""
@@ -53,16 +58,31 @@ def restored(rows: DataFrame, original: DataFrame) -> DataFrame:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """The documents, with other columns set aside, followed by the one row of findings for their `KEY`."""
+    """The documents, with other columns set aside, followed by the one row of findings for their `KEY`.
+
+    The findings are checkpointed, and the documents are shuffled only if those are too large to broadcast.
+    """
     return attach(set_aside(docs, "doc_id", "text").select("*", *key_columns()), findings, KEY)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """The tables `stored` within the block are removed at its end, so checkpoint whatever must outlive it."""
+    with temporary_folder(spark, "workspace") as folder:
+        token = _workspace.set(folder)
+        try:
+            yield
+        finally:
+            _workspace.reset(token)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Compute `df` once into a table in the shared folder.
 
     Like a checkpoint it survives the loss of executors. Unlike one it is read by column, and Spark knows its size.
     """
-    location = scratch_folder(df.sparkSession, purpose)
+    folder = _workspace.get()
+    location = f"{folder}/{purpose}-{uuid.uuid4().hex}" if folder else scratch_folder(df.sparkSession, purpose)
     df.write.parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 

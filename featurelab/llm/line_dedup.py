@@ -15,7 +15,17 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.documents import KEY, bound, computed_once, key_columns, restored, stored, text_of, with_findings
+from featurelab.llm.documents import (
+    KEY,
+    bound,
+    computed_once,
+    key_columns,
+    restored,
+    stored,
+    text_of,
+    with_findings,
+    workspace,
+)
 from featurelab.llm.linking import Jaccard, first_of_components, similar_components
 from featurelab.operators.joins import attach
 
@@ -83,8 +93,8 @@ def line_signatures(lines: DataFrame, settings: LineMinHash) -> DataFrame:
     return rows.groupBy("id").agg(buckets.alias("buckets"))
 
 
-def _without_repeats(docs: DataFrame, settings: LineMinHash) -> DataFrame:
-    """Every document with the `text` that is left of it and the numbers of the lines that were `removed`."""
+def _repeats(docs: DataFrame, settings: LineMinHash) -> DataFrame:
+    """Per document that loses lines, their numbers as `removed`."""
     lines = _lines(docs)
     forest = similar_components(
         stored(line_signatures(lines, settings), "line-signatures"),
@@ -94,7 +104,13 @@ def _without_repeats(docs: DataFrame, settings: LineMinHash) -> DataFrame:
     order = [*KEY, "line_no"]
     places = stored(lines.select(*order, "id", F.crc32("text").alias("check")), "line-places")
     repeats = first_of_components(places, forest, order, F.lit(True)).where(F.struct(*order) != F.col("first"))
-    found = with_findings(docs, repeats.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
+    return repeats.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
+
+
+def _without_repeats(docs: DataFrame, settings: LineMinHash) -> DataFrame:
+    """Every document with the `text` that is left of it and the numbers of the lines that were `removed`."""
+    with workspace(docs.sparkSession):
+        found = with_findings(docs, _repeats(docs, settings))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     left = F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n")
     return computed_once(found, lines=F.split(text_of(), "\n")).withColumns(

@@ -17,10 +17,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.documents import KEY, LAST_PLACE, bound, keyed_texts, restored, stored, with_findings, words_of
+from featurelab.llm.documents import (
+    KEY,
+    LAST_PLACE,
+    bound,
+    keyed_texts,
+    restored,
+    stored,
+    with_findings,
+    words_of,
+    workspace,
+)
 from featurelab.llm.linking import Jaccard, first_of_components, on_both_sides, similar_components
 from featurelab.llm.words import Words, combine, map_texts, ngram_names, offsets_of, ranges
 from featurelab.operators.joins import attach
+from featurelab.runtime import checkpoint
 
 # How many standard deviations an estimate may fall short of the threshold and still have its pair confirmed.
 SCREEN_DEVIATIONS = 5.5
@@ -152,7 +163,9 @@ def find_near_duplicates(docs: DataFrame, settings: BBitMinHash = BBitMinHash())
     by its own text.
     """
     smallest = F.coalesce("first.place", "place")
-    return _components(docs, settings).select(
+    with workspace(docs.sparkSession):
+        components = checkpoint(_components(docs, settings))
+    return components.select(
         F.nullif("place", F.lit(LAST_PLACE)).alias("doc_id"),
         "n_shingles",
         F.nullif(smallest, F.lit(LAST_PLACE)).alias("component_id"),
@@ -166,9 +179,9 @@ def drop_near_duplicates(docs: DataFrame, settings: BBitMinHash = BBitMinHash())
     It is the one with the smallest id. A hash of the text breaks ties, and a repeated row stays once. Texts without
     words are in no group and all stay.
     """
-    grouped = _components(docs, settings).where(F.col("first").isNotNull())
     later = (F.struct(*KEY) != F.col("first")).alias("later")
-    findings = grouped.groupBy(*KEY, later).count().where("later OR count > 1").drop("count")
-    rows = with_findings(docs, findings)
+    with workspace(docs.sparkSession):
+        grouped = _components(docs, settings).where(F.col("first").isNotNull())
+        rows = with_findings(docs, grouped.groupBy(*KEY, later).count().where("later OR count > 1").drop("count"))
     repeated_firsts = rows.where("NOT later").dropDuplicates(KEY)
     return restored(rows.where("later IS NULL").unionByName(repeated_firsts), docs)

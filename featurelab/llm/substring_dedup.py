@@ -19,7 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.documents import KEY, computed_once, keyed_texts, stored, text_of, with_findings, words_of
+from featurelab.llm.documents import (
+    KEY,
+    computed_once,
+    keyed_texts,
+    stored,
+    text_of,
+    with_findings,
+    words_of,
+    workspace,
+)
 from featurelab.llm.recompression import leading_symbols
 from featurelab.llm.words import Words, changes, combine, map_texts, ngram_names, ranges
 from featurelab.operators.joins import attach
@@ -105,7 +114,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     """
     if window < 1:
         raise ValueError("A window has at least one word")
-    found = with_findings(docs, _repeated_spans(keyed_texts(docs), window))
+    with workspace(docs.sparkSession):
+        found = with_findings(docs, _repeated_spans(keyed_texts(docs), window))
     spans = F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))
     worded = computed_once(found, words=F.regexp_extract_all(text_of(), F.lit(r"\S+\s*"), 0))
     n_words = F.size("words")

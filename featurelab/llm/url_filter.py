@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurelab.llm.documents import computed_once, restored, set_aside, stored
+from featurelab.llm.documents import computed_once, restored, set_aside, stored, workspace
 from featurelab.operators.joins import attach, latest_known
 
 # Of entries for one pattern at one instant, the action that comes last here holds.
@@ -79,18 +79,24 @@ def _listed_rules(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
     return attach(covering, intervals.select("rule").distinct(), ["rule"], "inner")
 
 
-def _judged(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """Every capture, followed by the `entry` that decides it, if any."""
+def _deciding_entries(fetches: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per `address` and `instant` that an active entry covers, the most specific such `entry`."""
     intervals = stored(validity_intervals(entries), "list-intervals")
-    fetch = [F.col("url").cast("string").alias("address"), _instant("fetched_at").alias("instant")]
-    listed = stored(_listed_rules(captures.select(*fetch).dropna(), intervals), "listed-fetches")
+    listed = stored(_listed_rules(fetches, intervals), "listed-fetches")
     starts = intervals.select("rule", "valid_from", F.struct("action", "valid_to").alias("interval"))
     active = latest_known(listed, starts, ["rule"], "instant", "valid_from").where(
         "valid_from IS NOT NULL AND (`interval`.valid_to IS NULL OR instant < `interval`.valid_to)"
     )
     entry = F.struct(F.array(*_depths("rule")).alias("depths"), "rule", "valid_from", "interval.*")
-    deciding = listed.join(active, ["rule", "instant"]).groupBy("address", "instant").agg(F.max(entry).alias("entry"))
-    return attach(set_aside(captures, "url", "fetched_at").select("*", *fetch), deciding, ["address", "instant"])
+    return listed.join(active, ["rule", "instant"]).groupBy("address", "instant").agg(F.max(entry).alias("entry"))
+
+
+def _judged(captures: DataFrame, entries: DataFrame) -> DataFrame:
+    """Every capture, followed by the `entry` that decides it, if any."""
+    fetch = {"address": F.col("url").cast("string"), "instant": _instant("fetched_at")}
+    rows = set_aside(captures, "url", "fetched_at").withColumns(fetch)
+    with workspace(captures.sparkSession):
+        return attach(rows, _deciding_entries(rows.select(*fetch).dropna(), entries), list(fetch))
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
