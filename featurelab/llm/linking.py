@@ -1,6 +1,7 @@
 """From MinHash buckets to the components of similar sets, without pairing up the members of large buckets.
 
-1. Every member of a bucket is compared with one of them, its hub. That settles buckets of two, and groups of near
+1. Every member of a bucket is compared with one of them, its hub. That is the member whose buckets are fullest
+   in all, so among near copies it is the original or close to it. This settles buckets of two, and groups of near
    copies of any size, with one comparison per member.
 2. Where a hub's members still lie in several components, they may be similar to one another although not to the
    hub. A few short texts are compared directly. For any larger group, prefix filtering (Xiao et al., 2008) finds the
@@ -60,8 +61,11 @@ def on_both_sides(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
 def _spokes(signatures: DataFrame) -> DataFrame:
     """Each `hub` with the other members of its buckets; `crowded` if they met in a bucket of more than two."""
     members = signatures.select("id", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    others = attach(members, buckets, ["bucket"], "inner").where("id != hub")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(attach(members, sizes, ["bucket"], "inner"), "shared-buckets")
+    ranked = members.withColumn("company", F.sum("n").over(Window.partitionBy("id")))
+    hubs = ranked.groupBy("bucket").agg(F.max(F.struct("company", "id"))["id"].alias("hub"))
+    others = members.join(hubs, "bucket").where("id != hub")
     return others.groupBy("hub", "id").agg((F.max("n") > 2).alias("crowded"))
 
 
