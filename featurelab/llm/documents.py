@@ -76,11 +76,15 @@ def workspace(spark: SparkSession) -> Iterator[None]:
             _workspace.reset(token)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, *sized_like: DataFrame) -> DataFrame:
     """Compute `df` once into a table in the shared folder.
 
     Like a checkpoint it survives the loss of executors. Unlike one it is read by column, and Spark knows its size.
+    A table that is about as large as some stored ones is written by as many tasks as read those, however many the
+    session gives a shuffle of the whole corpus.
     """
+    if sized_like:
+        df = df.coalesce(max(1, *(table.rdd.getNumPartitions() for table in sized_like)))
     folder = _workspace.get()
     location = f"{folder}/{purpose}-{uuid.uuid4().hex}" if folder else scratch_folder(df.sparkSession, purpose)
     df.write.parquet(location)

@@ -1,12 +1,11 @@
-"""From MinHash buckets to the components of similar sets, without pairing up the members of large buckets.
+"""From MinHash buckets to the components of similar sets, without pairing up the members of a bucket.
 
 1. Every member of a bucket is compared with one of them, its hub. That is the member whose buckets are fullest
    in all, so among near copies it is the original or close to it. This settles buckets of two, and groups of near
    copies of any size, with one comparison per member.
 2. Where a hub's members still lie in several components, they may be similar to one another although not to the
-   hub. A few short texts are compared directly. For any larger group, prefix filtering (Xiao et al., 2008) finds the
-   same links: two similar sets must share one of their rarest elements. Members that only share boilerplate never
-   meet there, and neither do those of one component.
+   hub. Prefix filtering (Xiao et al., 2008) finds all such pairs: two similar sets must share one of their rarest
+   elements. Members that only share boilerplate never meet, and neither do those of one component.
 
 So no bucket is capped and no link within a bucket is lost. Everything here is built-in DataFrame operations.
 """
@@ -23,10 +22,7 @@ from pyspark.sql import functions as F
 from featurelab.llm import union_find
 from featurelab.llm.documents import computed_once, stored
 from featurelab.operators.joins import attach
-from featurelab.runtime import shuffle_partitions, spread
-
-# Up to these sizes, comparing a hub's members directly costs less than shuffling their elements.
-FEW_MEMBERS, FEW_BYTES = 128, 2**21
+from featurelab.runtime import spread
 
 
 @dataclass(frozen=True)
@@ -66,53 +62,42 @@ def _spokes(signatures: DataFrame) -> DataFrame:
     ranked = members.withColumn("company", F.sum("n").over(Window.partitionBy("id")))
     hubs = ranked.groupBy("bucket").agg(F.max(F.struct("company", "id"))["id"].alias("hub"))
     others = members.join(hubs, "bucket").where("id != hub")
-    return others.groupBy("hub", "id").agg((F.max("n") > 2).alias("crowded"))
-
-
-def _linked(pairs: DataFrame, set_a: Column, set_b: Column, measure: Jaccard) -> DataFrame:
-    compared = computed_once(pairs, overlap=F.size(F.array_intersect(set_a, set_b)))
-    return compared.where(measure.reached(F.col("overlap"), F.size(set_a), F.size(set_b))).select("a", "b")
+    return stored(others.groupBy("hub", "id").agg((F.max("n") > 2).alias("crowded")), "spokes", members)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, measure: Jaccard) -> DataFrame:
     sets = measure.with_sets(on_both_sides(pairs, texts, "text"), set_a="text_a", set_b="text_b")
-    return _linked(sets, F.col("set_a"), F.col("set_b"), measure)
-
-
-def _unsettled(spokes: DataFrame, forest: DataFrame, texts: DataFrame) -> DataFrame:
-    """The members of the hubs that still span components, with their `root` and `text`, and whether they are `few`."""
-    members = union_find.with_root(spokes.where("crowded").select("hub", "id"), forest).join(texts, "id")
-    few = (F.count("*") <= FEW_MEMBERS) & (F.sum(F.octet_length("text")) <= FEW_BYTES)
-    hubs = members.groupBy("hub").agg((F.min("root") < F.max("root")).alias("divided"), few.alias("few"))
-    return members.join(hubs.where("divided").drop("divided"), "hub")
-
-
-def _links_among_few(members: DataFrame, measure: Jaccard) -> DataFrame:
-    dealt = members.repartition(shuffle_partitions(members.sparkSession), "hub")
-    a, b = F.col("members")[F.col("i")], F.col("members")[F.col("j")]
-    pairs = (
-        measure.with_sets(dealt, elements="text")
-        .groupBy("hub")
-        .agg(F.collect_list(F.struct("root", "elements")).alias("members"))
-        .withColumn("i", F.explode(F.sequence(F.lit(1), F.size("members") - 1)))
-        .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("i") - 1)))
-        .where(a.root != b.root)
-    )
-    return _linked(pairs.withColumns({"a": a.root, "b": b.root}), a.elements, b.elements, measure)
+    compared = computed_once(sets, overlap=F.size(F.array_intersect("set_a", "set_b")))
+    return compared.where(measure.reached(F.col("overlap"), F.size("set_a"), F.size("set_b"))).select("a", "b")
 
 
-def _prefixes(members: DataFrame, measure: Jaccard) -> DataFrame:
+def _unsettled(spokes: DataFrame, forest: DataFrame) -> DataFrame:
+    """The members, with their `root`, of the hubs that still span several components."""
+    members = union_find.with_root(spokes.where("crowded").select("hub", "id"), forest)
+    divided = members.groupBy("hub").agg((F.min("root") < F.max("root")).alias("divided")).where("divided")
+    return stored(members.join(divided, "hub", "left_semi"), "unsettled", spokes)
+
+
+def _prefixes(members: DataFrame, texts: DataFrame, measure: Jaccard) -> DataFrame:
     """The elements that can be a member's rarest one in common with a linked member of the same hub.
 
-    `rest` counts the member's elements from this one on, rarest first, and so bounds the overlap.
+    `rest` counts the member's elements from this one on, rarest first, and so bounds the overlap. The hub's own
+    elements are taken as the commonest, so only the few others have to be counted and shuffled.
     """
-    sets = measure.with_sets(members, elements="text")
-    size = F.size("elements").alias("size")
-    elements = stored(sets.select("hub", "id", "root", size, F.explode("elements").alias("element")), "elements")
-    shared = elements.groupBy("hub", "element").agg(F.count("*").alias("holders")).where("holders > 1")
-    commonest_first = Window.partitionBy("hub", "id").orderBy(F.desc("holders"), "element")
-    ranked = elements.join(shared, ["hub", "element"]).withColumn("rest", F.row_number().over(commonest_first))
-    return ranked.where(measure.reached(F.col("rest"), F.col("size"), F.col("rest"))).drop("holders")
+    sides = on_both_sides(members.withColumns({"a": F.col("hub"), "b": F.col("id")}), texts, "text")
+    sets = computed_once(
+        measure.with_sets(sides, of_hub="text_a", whole="text_b"),
+        common=F.sort_array(F.array_intersect("whole", "of_hub")),
+        own=F.array_except("whole", "of_hub"),
+    )
+    sizes = [F.size("whole").alias("size"), F.size("common").alias("n_common")]
+    listed = sets.select("hub", "id", "root", *sizes, F.posexplode(F.concat("common", "own")).alias("rest", "element"))
+    is_own, in_prefix = F.col("rest") > F.col("n_common"), measure.reached(F.col("rest"), F.col("size"), F.col("rest"))
+    elements = stored(listed.withColumn("rest", F.col("rest") + 1).where(is_own | in_prefix), "elements")
+    shared = elements.where(is_own).groupBy("hub", "element").agg(F.count("*").alias("holders")).where("holders > 1")
+    rest = F.col("n_common") + F.row_number().over(Window.partitionBy("hub", "id").orderBy(-shared.holders, "element"))
+    own = elements.where(is_own).join(shared, ["hub", "element"]).withColumn("rest", rest).drop("holders")
+    return stored(own.where(in_prefix).unionByName(elements.where(~is_own)).drop("n_common"), "prefixes", elements)
 
 
 def _pairs_across_components(prefixes: DataFrame, measure: Jaccard) -> DataFrame:
@@ -145,17 +130,16 @@ def similar_components(
     `signatures` has one row per `id` with its `buckets`. `texts_of` takes a table of distinct `id` and returns one
     `text` for each. `screen` may discard candidate pairs cheaply before their full sets are compared.
     """
-    spokes = stored(_spokes(signatures), "spokes")
+    spokes = _spokes(signatures)
     candidates = spokes.select(F.explode(F.array("hub", "id")).alias("id")).distinct()
     texts = stored(texts_of(candidates).select("id", "text"), "candidate-texts")
     to_hubs = spread(spokes, "id").select(F.col("hub").alias("a"), F.col("id").alias("b"))
     forest = union_find.union(_confirmed(screen(to_hubs), texts, measure))
-    unsettled = stored(_unsettled(spokes, forest, texts), "unsettled")
-    links, many = _links_among_few(unsettled.where("few"), measure), unsettled.where("NOT few")
-    if not many.isEmpty():
-        pairs = _pairs_across_components(stored(_prefixes(many, measure), "prefixes"), measure)
-        links = links.union(_confirmed(screen(pairs), texts, measure))
-    return union_find.union(links, forest)
+    unsettled = _unsettled(spokes, forest)
+    if unsettled.isEmpty():
+        return forest
+    pairs = _pairs_across_components(_prefixes(unsettled, texts, measure), measure)
+    return union_find.union(_confirmed(screen(pairs), texts, measure), forest)
 
 
 def first_of_components(rows: DataFrame, forest: DataFrame, order: list[str], counted: Column) -> DataFrame:

@@ -28,7 +28,8 @@ def _flatten(forest: DataFrame) -> DataFrame:
         jumped = forest
         for _ in range(JUMPS_PER_STEP):
             jumped = with_root(jumped.withColumn("before", F.col("root")), forest, "root")
-        jumped = stored(jumped.select("id", "root", (F.col("root") != F.col("before")).alias("moving")), "forest")
+        moving = (F.col("root") != F.col("before")).alias("moving")
+        jumped = stored(jumped.select("id", "root", moving), "forest", forest)
         forest = jumped.drop("moving")
         if jumped.where("moving").isEmpty():
             return forest
@@ -36,16 +37,18 @@ def _flatten(forest: DataFrame) -> DataFrame:
 
 def _between_trees(links: DataFrame, forest: DataFrame) -> DataFrame:
     rooted = with_root(with_root(links, forest, "a", "a"), forest, "b", "b")
-    return stored(rooted.where("a != b").select("a", "b"), "open-links")
+    return stored(rooted.where("a != b").select("a", "b"), "open-links", links, forest)
 
 
 def union(links: DataFrame, forest: DataFrame | None = None) -> DataFrame:
     """The flat forest that joins the nodes `a` and `b` of every link, starting from an earlier one if given."""
-    links = stored(links.where("a != b"), "links") if forest is None else _between_trees(links, forest)
+    links = stored(links.where("a != b"), "links")
     if forest is None:
         forest = links.select(F.col("a").alias("id"), F.col("b").alias("root")).where(F.lit(False))
+    else:
+        links = _between_trees(links, forest)
     while not links.isEmpty():
         hooks = links.groupBy(F.greatest("a", "b").alias("id")).agg(F.min(F.least("a", "b")).alias("root"))
-        forest = _flatten(forest.unionByName(hooks))
+        forest = _flatten(stored(forest.unionByName(hooks), "hooked", forest, links))
         links = _between_trees(links, forest)
     return forest

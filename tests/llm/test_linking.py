@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from featurelab.llm import linking, union_find
+from featurelab.llm import union_find
 from featurelab.llm.linking import Jaccard, similar_components
 from featurelab.runtime import local_table
 from tests.llm.corpora import components
@@ -21,9 +21,7 @@ def test_union_find_joins_long_chains_and_goes_on_from_a_forest(spark):
     assert dict(joined.collect()) == dict.fromkeys([*range(1, 40), 50, 51], 0)
 
 
-@pytest.mark.parametrize("few_members", [0, 1000])
-def test_one_huge_bucket_loses_no_link_and_shuffles_few_pairs(spark, many_tasks, monkeypatch, few_members):
-    monkeypatch.setattr(linking, "FEW_MEMBERS", few_members)
+def test_one_huge_bucket_loses_no_link_and_makes_few_pairs(spark, many_tasks):
     draw = random.Random(2)
     boilerplate = {f"b{k}" for k in range(30)}
     sets = [
@@ -32,7 +30,8 @@ def test_one_huge_bucket_loses_no_link_and_shuffles_few_pairs(spark, many_tasks,
         *(boilerplate | {f"pair{n // 2}-{k}" for k in range(20 + n % 2)} for n in range(20)),
         *({f"w{k}" for k in draw.sample(range(14), draw.randint(5, 9))} for _ in range(60)),
     ]
-    rows = [(n, [7], " ".join(elements)) for n, elements in enumerate(sets)]
+    # Everything shares one bucket, and the near copies share a second one too.
+    rows = [(n, [7, 8] if n < 200 else [7], " ".join(elements)) for n, elements in enumerate(sets)]
     items, compared = local_table(spark, rows, "id bigint, buckets array<bigint>, text string"), []
 
     def count(pairs):
