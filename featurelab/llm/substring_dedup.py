@@ -16,11 +16,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.llm.documents import (
     KEY,
+    bound,
     computed_once,
     keyed_texts,
     stored,
@@ -38,20 +40,31 @@ WINDOW_WORDS = 50
 _PASSAGES = "place bigint, version int, start int, n_windows int, symbol bigint, name bigint"
 
 
+def _as_passages(rows: pa.RecordBatch, words: Words, text: np.ndarray, start: np.ndarray, **columns) -> dict:
+    signed = {name: values.view(np.int64) for name, values in columns.items()}
+    return {name: rows[name].take(text) for name in KEY} | {"start": start - words.bounds[text]} | signed
+
+
 def _passages(window: int, rows: pa.RecordBatch) -> dict:
     words = Words(rows["text"])
-    names = words.names()
-    text, start = words.ngram_starts(window)
+    names, (text, start) = words.names(), words.ngram_starts(window)
     symbol = leading_symbols(names, window)[start]
     first = changes(text, symbol)
     n_windows = np.diff(first, append=len(start))
     name = np.add.reduceat(combine(ngram_names(names, window)[start], ranges(0, n_windows)), first)
-    return {column: rows[column].take(text[first]) for column in KEY} | {
-        "start": start[first] - words.bounds[text[first]],
-        "n_windows": n_windows,
-        "symbol": symbol[first].view(np.int64),
-        "name": name.view(np.int64),
-    }
+    return _as_passages(rows, words, text[first], start[first], n_windows=n_windows, symbol=symbol[first], name=name)
+
+
+def _windows(window: int, rows: pa.RecordBatch) -> dict:
+    """The single windows of each text's `passages`. Equal ones in a row, as in a run of one word, stay together."""
+    words, passages = Words(rows["text"]), rows["passages"].flatten()
+    names, sizes = words.names(), passages.field("n_windows").to_numpy()
+    text = np.repeat(pc.list_parent_indices(rows["passages"]).to_numpy(), sizes)
+    start = words.bounds[text] + ranges(passages.field("start").to_numpy(), sizes)
+    name = ngram_names(names, window)[start]
+    first = changes(text, name, start - np.arange(len(start)))
+    n_windows, symbol = np.diff(first, append=len(start)), leading_symbols(names, window)[start[first]]
+    return _as_passages(rows, words, text[first], start[first], n_windows=n_windows, symbol=symbol, name=name[first])
 
 
 def _in_several_documents(rows: DataFrame, by: list[str], summary: Column) -> DataFrame:
@@ -65,35 +78,25 @@ def _mark_repeats(rows: DataFrame) -> DataFrame:
     return attach(rows, earliest, content).withColumn("repeat", F.col("place") > F.coalesce("earliest", "place"))
 
 
-def _single_windows(texts: DataFrame, passages: DataFrame, window: int) -> DataFrame:
-    per_text = passages.groupBy(*KEY).agg(F.collect_set(F.struct("start", "n_windows", "symbol")).alias("passages"))
-    worded = computed_once(attach(texts, per_text, KEY, "inner"), all_words=words_of("text"))
-    cut = F.transform(
-        "passages", lambda p: p.withField("words", F.slice("all_words", p.start + 1, p.n_windows + (window - 1)))
-    )
-    shift = F.explode(F.sequence(F.lit(0), F.col("n_windows") - 1))
-    return (
-        worded.select(*KEY, F.inline(cut))
-        .withColumn("shift", shift)
-        .select(
-            *KEY,
-            (F.col("start") + F.col("shift")).alias("start"),
-            F.lit(1).alias("n_windows"),
-            "symbol",
-            F.xxhash64(F.slice("words", F.col("shift") + 1, window)).alias("name"),
-        )
-    )
+def _merged(spans: Column) -> Column:
+    """Join the overlapping ones among spans whose starts and ends both rise."""
+    openers = F.filter(spans, lambda span, at: (at == 0) | (F.get(spans, at - 1).end < span.start))
+    closers = F.filter(spans, lambda span, at: (at == F.size(spans) - 1) | (span.end < F.get(spans, at + 1).start))
+    return F.zip_with(openers, closers, lambda opener, closer: opener.withField("end", closer.end))
 
 
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
-    """Per document, the word ranges of its repeated windows. They may overlap, and both their ends rise."""
+    """Per document, the word ranges that its repeated windows cover."""
     passages = stored(map_texts(texts, partial(_passages, window), _PASSAGES), "passages")
     shared = _in_several_documents(passages, ["symbol"], (F.min("name") < F.max("name")).alias("varies"))
     suspects = _mark_repeats(stored(attach(passages, shared, ["symbol"], "inner"), "suspect-passages"))
-    windows = stored(_single_windows(texts, suspects.where("varies AND NOT repeat"), window), "suspect-windows")
+    listed = F.collect_set(F.struct("start", "n_windows")).alias("passages")
+    unclear = attach(texts, suspects.where("varies AND NOT repeat").groupBy(*KEY).agg(listed), KEY, "inner")
+    windows = stored(map_texts(unclear, partial(_windows, window), _PASSAGES), "suspect-windows")
     repeats = suspects.drop("varies").unionByName(_mark_repeats(windows)).where("repeat")
     span = F.struct("start", (F.col("start") + F.col("n_windows") + (window - 1)).alias("end"))
-    return repeats.groupBy(*KEY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    per_text = repeats.groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
+    return per_text.withColumn("spans", bound(F.sort_array("spans"), _merged))
 
 
 def _gaps(spans: Column, n_words: Column) -> Column:
