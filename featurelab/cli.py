@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,9 +80,9 @@ _OPTION_TYPES = {
 }
 
 
-def find_jobs() -> dict[str, Job]:
+def find_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """The jobs by name: the functions that each job module lists in its `JOBS`."""
-    return {job.__name__: job for module in _JOB_MODULES for job in module.JOBS}
+    return {job.__name__: job for module in modules for job in module.JOBS}
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -92,13 +93,14 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """One sub-command per job."""
     parser = argparse.ArgumentParser(prog="featurelab", description="Run a feature, option or training job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(function=job)
         command.add_argument("--input", required=True, help="the folder of the input tables")
         command.add_argument("--output", required=True, help="the folder for the job's tables")
         for parameter in inspect.signature(job).parameters.values():
@@ -110,15 +112,14 @@ def build_parser() -> argparse.ArgumentParser:
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a parsed command. The result of a job that stores nothing itself is stored under the job's name."""
     options = dict(vars(arguments))
-    name, data_dir, output = (options.pop(key) for key in ("job", "input", "output"))
-    job = find_jobs()[name]
+    name, job, data_dir, output = (options.pop(key) for key in ("job", "function", "input", "output"))
     if "output" in inspect.signature(job).parameters:
         return job(spark, data_dir, output, **options)
     return publish(output, **{name: job(spark, data_dir, **options)})[name]
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run one job and show the first rows of its result."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(modules).parse_args(argv)
     with build_session(f"featurelab {arguments.job}") as spark:
         run_job(spark, arguments).show(truncate=40)

@@ -71,11 +71,3 @@ def fit_min_max(df: DataFrame, columns: Iterable[Selector], by: Sequence[str] =
         extents += [low.alias(f"_min_{name}"), high.alias(f"_max_{name}"), span.alias(f"_span_{name}")]
     values = df.select(*by, *(finite(F.col(name).cast("double")).alias(name) for name in names))
     return MinMaxScaling(names, Statistics(values.groupBy(*by).agg(*extents), by))
-
-
-def scaling_from_extents(extents: DataFrame) -> MinMaxScaling:
-    """The scaling that gave this table of `MinMaxScaling.extents`."""
-    by = extents.drop("column_name", "min_value", "max_value").columns
-    ends = extents.unpivot([*by, "column_name"], ["min_value", "max_value"], "end", "value")
-    corners = ends.groupBy(*by, "end").pivot("column_name").max("value")
-    return fit_min_max(corners, corners.drop(*by, "end").columns, by)
