@@ -19,6 +19,7 @@ from featurelab.llm.secret_scan import PATTERNS, RANDOM, find_secrets
 from featurelab.llm.substring_dedup import remove_repeated_passages
 from featurelab.llm.token_files import read_token_files, write_token_files
 from featurelab.llm.tokens import Vocabulary
+from featurelab.llm.url_filter import judge_captures
 from featurelab.runtime import scratch_folder, spread
 from featurelab.sources.inputs import input_location
 
@@ -84,6 +85,11 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the table `captures` by what the table `list_entries` said when each page was fetched."""
+    return judge_captures(read_table(spark, data_dir, "captures"), read_table(spark, data_dir, "list_entries"))
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % HOLDOUT_FOLDS == 0
 
@@ -111,3 +117,17 @@ def token_files(spark: SparkSession, data_dir: str, output: str | None = None) -
     folder = f"{output}/tokens" if output else scratch_folder(spark, "tokens")
     write_token_files(read_table(spark, data_dir, "documents"), folder, Vocabulary.load(spark))
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+JOBS = (
+    substring_dedup,
+    benchmark_decontamination,
+    quality_rules,
+    curve_packing,
+    secret_scan,
+    url_filter,
+    quality_classifier,
+    line_dedup,
+    near_dedup,
+    token_files,
+)
