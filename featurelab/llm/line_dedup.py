@@ -1,8 +1,9 @@
-"""Removing lines that equal or closely resemble an earlier line of the corpus, in built-in DataFrame operations.
+"""Removing lines that equal or closely resemble an earlier line of the corpus.
 
 Each distinct line gets a MinHash signature of its character shingles. Lines that share a band are verified by the
 exact Jaccard similarity of their shingles, union-find joins the verified ones, and each component keeps one line.
-Only signatures and the candidates' texts are shuffled on the way.
+Only signatures and the candidates' texts are shuffled on the way. By default all of it is built-in DataFrame
+operations.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,21 +30,34 @@ from featurelab.llm.documents import (
     workspace,
 )
 from featurelab.llm.linking import Jaccard, first_of_components, similar_components
+from featurelab.llm.words import combine, map_texts, offsets_of
 from featurelab.operators.joins import attach
 
 # Shingles per row on the way into the aggregation, which pays for finding and updating a line's minima once a row.
 SHINGLES_PER_ROW = 8
 
+_PLACES = [*KEY, "line_no", "id", "check"]
+
 
 @dataclass(frozen=True)
 class LineMinHash:
-    """The settings of the search. With these, 99.5% of pairs at the threshold share a band, and 99.998% at 0.9."""
+    """The settings of the search. With these, 99% of pairs at the threshold share a band, and nearly all at 0.9.
+
+    `vectorised` computes the signatures with NumPy in the tasks, in about a third of the processor time. Without it
+    the executors need no Python at all.
+    """
 
     shingle_chars: int = 8
     threshold: float = 0.8
     bands: int = 10
     rows: int = 4
     seed: int = 0
+    vectorised: bool = False
+
+    @property
+    def n_hashes(self) -> int:
+        """The number of minima of a line."""
+        return self.bands * self.rows
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -74,11 +90,11 @@ def _masks(settings: LineMinHash) -> list[int]:
 
     The masks are spread evenly over the integers, so that each prefers other shingles, and then dealt to the bands.
     """
-    n, draws = settings.bands * settings.rows, random.Random(settings.seed)
+    n, draws = settings.n_hashes, random.Random(settings.seed)
     return [int((k + draws.random()) / n * 2**32) - 2**31 for k in draws.sample(range(n), n)]
 
 
-def line_signatures(lines: DataFrame, settings: LineMinHash) -> DataFrame:
+def _signatures(lines: DataFrame, settings: LineMinHash) -> DataFrame:
     """One row per `id` of a table of lines, with the `buckets` that the bands of its `text` name."""
     n = settings.shingle_chars
     last = _last_start(n, F.col("code_points"))
@@ -93,16 +109,48 @@ def line_signatures(lines: DataFrame, settings: LineMinHash) -> DataFrame:
     return rows.groupBy("id").agg(buckets.alias("buckets"))
 
 
+def _sign(settings: LineMinHash, rows: pa.RecordBatch) -> dict:
+    n = settings.shingle_chars
+    lines = [line.ljust(n, "\n") for line in rows["text"].to_pylist()]
+    hashes, covered = np.frombuffer("".join([*lines, "\n" * n]).encode("utf-32-le"), "<u4"), 1
+    factors = np.random.default_rng(settings.seed).integers(2**32, size=settings.n_hashes, dtype=np.uint32) | 1
+    while covered < n:
+        step = min(covered, n - covered)
+        hashes, covered = hashes[:-step] * factors[0] + hashes[step:], covered + step
+        hashes ^= hashes >> 15
+    offsets = offsets_of([*map(len, lines)])
+    # Every second stretch lies between two lines.
+    stretches = np.column_stack([offsets[:-1], offsets[1:] - (n - 1)]).ravel()
+    minima = np.column_stack([np.minimum.reduceat(hashes * factor, stretches)[::2] for factor in factors])
+    buckets = combine(minima.astype(np.uint64), factors).reshape(len(lines), settings.bands, settings.rows).sum(axis=2)
+    listed = pa.FixedSizeListArray.from_arrays(buckets.ravel().view(np.int64), settings.bands)
+    return {name: rows[name] for name in _PLACES} | {"buckets": listed}
+
+
+def sign_lines(docs: DataFrame, settings: LineMinHash) -> tuple[DataFrame, DataFrame]:
+    """Where each line stands, with its `id`, and one row per `id` with its `buckets`."""
+    lines = _lines(docs)
+    checked = lines.withColumn("check", F.crc32("text"))
+    if not settings.vectorised:
+        return stored(checked.select(*_PLACES), "line-places"), _signatures(lines, settings)
+    schema = f"{checked.select(*_PLACES).schema.toNullable().toDDL()}, buckets array<bigint>"
+    signed = stored(map_texts(checked.select(*_PLACES, "text"), partial(_sign, settings), schema), "line-places")
+    # A column per band, because Spark removes duplicates without sorting only where all values have a fixed size.
+    bands = [F.col("buckets")[band].alias(f"band_{band}") for band in range(settings.bands)]
+    distinct = signed.select("id", *bands).dropDuplicates(["id"])
+    return signed.drop("buckets"), distinct.select("id", F.array(*distinct.columns[1:]).alias("buckets"))
+
+
 def _repeats(docs: DataFrame, settings: LineMinHash) -> DataFrame:
     """Per document that loses lines, their numbers as `removed`."""
     lines = _lines(docs)
+    places, signatures = sign_lines(docs, settings)
     forest = similar_components(
-        stored(line_signatures(lines, settings), "line-signatures"),
+        stored(signatures, "line-signatures"),
         lambda ids: attach(lines.select("id", "text"), ids, ["id"], "inner").dropDuplicates(["id"]),
         Jaccard(partial(_shingles, settings.shingle_chars), settings.threshold),
     )
     order = [*KEY, "line_no"]
-    places = stored(lines.select(*order, "id", F.crc32("text").alias("check")), "line-places")
     repeats = first_of_components(places, forest, order, F.lit(True)).where(F.struct(*order) != F.col("first"))
     return repeats.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
 

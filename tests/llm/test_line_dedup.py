@@ -1,7 +1,8 @@
 from collections import Counter
 
-from featurelab.llm.line_dedup import LineMinHash, drop_repeated_lines, find_repeated_lines, line_signatures
-from featurelab.runtime import local_table
+import pytest
+
+from featurelab.llm.line_dedup import LineMinHash, drop_repeated_lines, find_repeated_lines, sign_lines
 from tests.helpers import physical_plan
 from tests.llm.corpora import components, corpus, keeps_columns, odd_rows, place, prose, words
 
@@ -32,8 +33,9 @@ def _by_comparing_all_pairs():
         yield doc_id, left, len(own), len(removed), removed
 
 
-def test_lines_left_equal_those_of_comparing_all_pairs(spark):
-    result = find_repeated_lines(corpus(spark, ROWS))
+@pytest.mark.parametrize("vectorised", [False, True])
+def test_lines_left_equal_those_of_comparing_all_pairs(spark, vectorised):
+    result = find_repeated_lines(corpus(spark, ROWS), LineMinHash(vectorised=vectorised))
     found = [(*row[:-1], tuple(row.removed)) for row in result.collect()]
     assert Counter(found) == Counter(_by_comparing_all_pairs())
     assert (300, "Said twice, here.\n \n \nMenu.\nmenu", 6, 1, (2,)) in found
@@ -47,13 +49,14 @@ def test_documents_that_lose_every_line_are_dropped(spark, large_lookups, many_t
     assert keeps_columns(drop_repeated_lines(docs), docs) == Counter(expected)
 
 
-def test_nearly_all_pairs_right_at_the_threshold_share_a_band(spark):
+@pytest.mark.parametrize("vectorised", [False, True])
+def test_nearly_all_pairs_right_at_the_threshold_share_a_band(spark, vectorised):
     rows = []
     for pair in range(1500):
         shift = (5, 12, 40)[pair % 3]
         text = prose(pair, 120)
         rows += [(2 * pair + side, text[side * shift :][: 9 * shift + 7]) for side in (0, 1)]
-    signed = line_signatures(local_table(spark, rows, "id bigint, text string"), LineMinHash())
-    buckets = {row.id: set(row.buckets) for row in signed.collect()}
+    places, signed = sign_lines(corpus(spark, rows), LineMinHash(vectorised=vectorised))
+    buckets = {row.place: set(row.buckets) for row in places.join(signed, "id").collect()}
     assert sum(bool(buckets[2 * pair] & buckets[2 * pair + 1]) for pair in range(1500)) >= 0.98 * 1500
     assert not any(word in physical_plan(signed) for word in ("Python", "Arrow", "Pandas"))
