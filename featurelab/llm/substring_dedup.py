@@ -20,17 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.documents import (
-    KEY,
-    bound,
-    computed_once,
-    keyed_texts,
-    stored,
-    text_of,
-    with_findings,
-    words_of,
-    workspace,
-)
+from featurelab.llm.documents import KEY, bound, computed_once, keyed_texts, stored, text_of, with_findings, workspace
 from featurelab.llm.recompression import leading_symbols
 from featurelab.llm.words import Words, changes, combine, map_texts, ngram_names, ranges
 from featurelab.operators.joins import attach
