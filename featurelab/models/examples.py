@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from itertools import groupby, pairwise
@@ -12,11 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 from featurelab.arrow_columns import as_matrix, pickled, unpickled
 from featurelab.functions.numbers import whole_divide
@@ -24,14 +25,15 @@ from featurelab.models.learner import Learner
 from featurelab.models.sums import FAN_IN, Sums, add, add_up, merge_slots
 from featurelab.operators.ordering import shuffle_rows
 from featurelab.runtime import checkpoint, ship_package
+from featurelab.sources import storage
 
 SHUFFLE_SEED = 0
 MIN_TASKS = 8
 # A task holds one block in memory at a time, and its partition stays far below an executor's memory.
 VALUES_PER_PARTITION = 2**27
 
-STEP_SCHEMA = "learner int, block bigint, epoch int, step int, n_rows int, loss double, accuracy double"
-_SUMS_SCHEMA = "slot bigint, sums binary"
+STEP_SCHEMA = "learner bigint, block bigint, epoch bigint, step bigint, n_rows double, loss double, n_right double"
+_PARTIALS_SCHEMA = StructType().add("slot", LongType()).add("sums", BinaryType())
 
 
 class Block(NamedTuple):
@@ -68,11 +70,19 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": pickled((*arrays, number))})
 
 
-def _step_columns(first_epoch: int, by_step: np.ndarray) -> dict[str, np.ndarray]:
+def _step_table(learner: int, block: int, first_epoch: int, by_step: np.ndarray) -> pa.Table:
     epoch, step = np.indices(by_step.shape[:2]).reshape(2, -1)
-    n_rows, loss, right = by_step.reshape(-1, 3).T
-    scores = {"n_rows": n_rows, "loss": loss / n_rows, "accuracy": right / n_rows}
-    return {"epoch": first_epoch + epoch, "step": step} | scores
+    places = {"learner": np.full_like(step, learner), "block": np.full_like(step, block), "epoch": first_epoch + epoch}
+    return pa.table(places | {"step": step} | dict(zip(("n_rows", "loss", "n_right"), by_step.reshape(-1, 3).T)))
+
+
+def _write_steps(folder: str, slot: int, steps: pa.Table) -> None:
+    """A task's file appears whole, and under the same name in every attempt."""
+    system, path = storage.open_in_task(folder)
+    system.create_dir(path)
+    draft = f"{path}/_draft-{uuid.uuid4().hex}"
+    pq.write_table(steps, draft, filesystem=system)
+    system.move(draft, f"{path}/steps-{slot}.parquet")
 
 
 @cache
@@ -118,36 +128,30 @@ class Examples:
     def total(self, task: Pass, learners: Sequence[Learner], step_log: str | None = None) -> Sums:
         """Run `task` for every learner on every block, and add up each learner's results.
 
-        Scores `by_step` are not added. If `step_log` names a new folder, the tasks write them there as `STEP_SCHEMA`.
+        Scores `by_step` are not added. If `step_log` names a new folder, the tasks write them there as Parquet with
+        the sums of `STEP_SCHEMA`.
         """
         shared, divisor = self._spark.sparkContext.broadcast(list(learners)), self._divisor
-        schema = StructType.fromDDL(f"{_SUMS_SCHEMA}, {STEP_SCHEMA}" if step_log else _SUMS_SCHEMA)
-        fields = to_arrow_schema(schema)
-
-        def as_batch(n_rows: int, constants: dict, columns: dict) -> pa.RecordBatch:
-            filled = {f.name: pa.repeat(pa.scalar(constants.get(f.name), f.type), n_rows) for f in fields}
-            return pa.RecordBatch.from_pydict(filled | columns, fields)
+        step_log = step_log and storage.qualified(self._spark, step_log)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _exempt_modules_from_collection()
-            totals = None
+            slot, totals, steps = TaskContext.get().partitionId(), None, [_step_table(0, 0, 0, np.zeros((0, 0, 3)))]
             for block in (Block(*packed, divisor) for batch in batches for packed in unpickled(batch["block"])):
                 results = [task(learner, block) for learner in shared.value]
                 for number, (learner, sums) in enumerate(zip(shared.value, results)):
                     by_step = sums.pop("by_step", None)
-                    if step_log and by_step.size:
-                        steps = _step_columns(learner.epoch + 1, by_step)
-                        yield as_batch(len(steps["step"]), {"learner": number, "block": block.number}, steps)
+                    if step_log:
+                        steps.append(_step_table(number, block.number, learner.epoch + 1, by_step))
                 totals = add(totals, results) if totals else results
+            if step_log:
+                _write_steps(step_log, slot, pa.concat_tables(steps))
             if totals:
-                yield as_batch(1, {"slot": TaskContext.get().partitionId()}, {"sums": pickled(totals)})
+                yield pa.record_batch({"slot": [slot], "sums": pickled(totals)})
 
-        partials = self._blocks.mapInArrow(run, schema)
+        partials = merge_slots(self._blocks.mapInArrow(run, _PARTIALS_SCHEMA), self._n_tasks, down_to=FAN_IN)
         try:
-            if step_log:
-                partials.write.parquet(step_log)
-                partials = self._spark.read.schema(_SUMS_SCHEMA).parquet(step_log).where("slot IS NOT NULL")
-            results = merge_slots(partials, self._n_tasks, down_to=FAN_IN).toArrow()
+            results = partials.toArrow()
         finally:
             shared.destroy()
         return add_up(results) if results.num_rows else [task(learner, self._no_rows) for learner in learners]

@@ -144,8 +144,9 @@ def _step_history(spark: SparkSession, logs: Mapping[tuple[str, ...], list[str]]
         for names, folders in logs.items()
     )
     step = (F.col("block") * batches_per_block + F.col("step") + 1).alias("step")
-    steps = reduce(DataFrame.union, named).where("learner IS NOT NULL")
-    return steps.select("run", "epoch", step, "n_rows", "loss", "accuracy")
+    means = F.expr("loss / n_rows AS loss"), F.expr("n_right / n_rows AS accuracy")
+    counts = {name: F.col(name).cast("int") for name in ("epoch", "n_rows")}
+    return reduce(DataFrame.union, named).select("run", "epoch", step, "n_rows", *means).withColumns(counts)
 
 
 def learning_curves(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -55,10 +56,20 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, output: str, column
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(location)
 
 
-def _drain(spark: SparkSession, writer: DataStreamWriter, output: str, name: str) -> None:
-    # No row is ever too late, so state never expires. Unless the session chooses otherwise, it is kept off the heap.
-    if spark.conf.get(STATE_STORE_SETTING, None) is None:
-        spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+@contextmanager
+def state_off_the_heap(spark: SparkSession) -> Iterator[None]:
+    """Streams that start within the block keep their state in RocksDB, unless the session names a store."""
+    if spark.conf.get(STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_SETTING)
+
+
+def _drain(writer: DataStreamWriter, output: str, name: str) -> None:
     query = writer.option("checkpointLocation", f"{output}/checkpoints/{name}").trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -68,7 +79,7 @@ def _drain(spark: SparkSession, writer: DataStreamWriter, output: str, name: str
 
 def append_stream(stream: DataFrame, output: str, name: str) -> DataFrame:
     """Append a stream to Parquet files exactly once, and return everything that is stored there."""
-    _drain(stream.sparkSession, stream.writeStream.format("parquet").option("path", f"{output}/{name}"), output, name)
+    _drain(stream.writeStream.format("parquet").option("path", f"{output}/{name}"), output, name)
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{output}/{name}")
 
 
@@ -84,7 +95,7 @@ def merge_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         merge(Table(batch.sparkSession, location, section), batch)
 
-    _drain(spark, stream.writeStream.outputMode("update").foreachBatch(write), output, name)
+    _drain(stream.writeStream.outputMode("update").foreachBatch(write), output, name)
     table = Table(spark, location, section)
     if not table.exists():
         merge(table, local_table(spark, [], stream.schema.toDDL()))

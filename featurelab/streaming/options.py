@@ -15,7 +15,7 @@ from featurelab.plans.options.requests import Market, MarketByTime, parse_reques
 from featurelab.runtime import checkpoint, concurrently, scratch_folder
 from featurelab.sources.tables import Table
 from featurelab.sources.vendor_lines import KEY_FIELDS, accepted_quotes, parse_lines, rejected_lines
-from featurelab.streaming.feeds import append_stream, merge_stream, read_feed
+from featurelab.streaming.feeds import append_stream, merge_stream, read_feed, state_off_the_heap
 
 
 def stream_option_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -40,7 +40,9 @@ def stream_contract_outcomes(spark: SparkSession, data_dir: str, output: str | N
     """Follow every contract as its quotes arrive, recording whether it has expired and still had value."""
     output = output or scratch_folder(spark, "stream-outcomes")
     quotes = read_feed(spark, data_dir, "option_history", output, columns=[*CONTRACT, "dte", TARGET])
-    return merge_stream(contract_outcomes(quotes), output, "contracts", partial(Table.upsert, keys=CONTRACT))
+    # No quote is ever too late, so the state keeps every contract that was ever seen.
+    with state_off_the_heap(spark):
+        return merge_stream(contract_outcomes(quotes), output, "contracts", partial(Table.upsert, keys=CONTRACT))
 
 
 def _merge_chains(table: Table, batch: DataFrame) -> None:

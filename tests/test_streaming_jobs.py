@@ -56,7 +56,6 @@ def test_a_single_file_that_was_replaced_is_not_replayed_from_its_old_copy(spark
     deliver(TABLES["spot_prices"][:1])
     for _ in range(2):
         assert options.stream_live_prices(spark, str(tmp_path), str(tmp_path / "output")).first().price == 140
-    assert "RocksDB" in (tmp_path / "output/checkpoints/live_prices/offsets/0").read_text()
     deliver(TABLES["spot_prices"])
     with pytest.raises(ValueError, match="has changed since this stream began"):
         options.stream_live_prices(spark, str(tmp_path), str(tmp_path / "output"))
@@ -77,6 +76,7 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, awkward,
         patched.setattr(Table, "upsert", write_and_stop)
         options.stream_contract_outcomes(spark, awkward, str(tmp_path))
     assert_matches_sql(options.stream_contract_outcomes(spark, awkward, str(tmp_path)), awkward, sql.CONTRACT_OUTCOMES)
+    assert "RocksDB" in (tmp_path / "checkpoints/contracts/offsets/0").read_text()
 
 
 def test_a_conflict_in_a_later_batch_removes_the_strike(spark, tmp_path):
