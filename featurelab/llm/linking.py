@@ -8,6 +8,7 @@
    elements. Members that only share boilerplate never meet, and neither do those of one component.
 
 So no bucket is capped and no link within a bucket is lost. Everything here is built-in DataFrame operations.
+Aggregates are stored before they are joined back, because only then can adaptive execution split a hot key.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def _spokes(signatures: DataFrame) -> DataFrame:
     members = stored(attach(members, sizes, ["bucket"], "inner"), "shared-buckets")
     ranked = members.withColumn("company", F.sum("n").over(Window.partitionBy("id")))
     hubs = ranked.groupBy("bucket").agg(F.max(F.struct("company", "id"))["id"].alias("hub"))
-    others = members.join(hubs, "bucket").where("id != hub")
+    others = members.join(stored(hubs, "hubs", members), "bucket").where("id != hub")
     return stored(others.groupBy("hub", "id").agg((F.max("n") > 2).alias("crowded")), "spokes", members)
 
 
@@ -75,7 +76,7 @@ def _unsettled(spokes: DataFrame, forest: DataFrame) -> DataFrame:
     """The members, with their `root`, of the hubs that still span several components."""
     members = union_find.with_root(spokes.where("crowded").select("hub", "id"), forest)
     divided = members.groupBy("hub").agg((F.min("root") < F.max("root")).alias("divided")).where("divided")
-    return stored(members.join(divided, "hub", "left_semi"), "unsettled", spokes)
+    return stored(members.join(stored(divided, "divided", spokes), "hub", "left_semi"), "unsettled", spokes)
 
 
 def _prefixes(members: DataFrame, texts: DataFrame, measure: Jaccard) -> DataFrame:
@@ -95,6 +96,7 @@ def _prefixes(members: DataFrame, texts: DataFrame, measure: Jaccard) -> DataFra
     is_own, in_prefix = F.col("rest") > F.col("n_common"), measure.reached(F.col("rest"), F.col("size"), F.col("rest"))
     elements = stored(listed.withColumn("rest", F.col("rest") + 1).where(is_own | in_prefix), "elements")
     shared = elements.where(is_own).groupBy("hub", "element").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = stored(shared, "shared-elements", elements)
     rest = F.col("n_common") + F.row_number().over(Window.partitionBy("hub", "id").orderBy(-shared.holders, "element"))
     own = elements.where(is_own).join(shared, ["hub", "element"]).withColumn("rest", rest).drop("holders")
     return stored(own.where(in_prefix).unionByName(elements.where(~is_own)).drop("n_common"), "prefixes", elements)
@@ -114,8 +116,8 @@ def _pairs_across_components(prefixes: DataFrame, measure: Jaccard) -> DataFrame
     within_reach = (size_b <= size_a) & measure.reached(F.least("rest_a", "rest_b"), size_a, size_b)
     # A member first meets the best case of each component, so that it never runs through its own or a hopeless one.
     best = smaller.groupBy(*meeting, "root_b").agg(F.min("size_b").alias("size_b"), F.max("rest_b").alias("rest_b"))
-    hopeful = larger.join(best, meeting).where("root_a != root_b").where(within_reach).drop("size_b", "rest_b")
-    pairs = hopeful.join(smaller, [*meeting, "root_b"]).where(within_reach)
+    hopeful = larger.join(stored(best, "best-cases", prefixes), meeting).where("root_a != root_b").where(within_reach)
+    pairs = hopeful.drop("size_b", "rest_b").join(smaller, [*meeting, "root_b"]).where(within_reach)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
