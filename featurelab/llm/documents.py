@@ -27,8 +27,8 @@ def text_of(column: str = "text") -> Column:
 
 
 def words_of(text: ColumnOrName) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+    """The runs of characters between ASCII white space. Splitting at a plain space spares a match per word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
 
 
 def texts(docs: DataFrame) -> DataFrame:

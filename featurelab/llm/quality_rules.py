@@ -41,17 +41,19 @@ class DivergenceRules:
     min_reference_words: int = 2000
 
 
-def _worded(docs: DataFrame) -> DataFrame:
-    own = set_aside(docs, "doc_id", "text", "lang")
-    return computed_once(own, language=text_of("lang"), words=words_of(text_of()))
+def _tagged(docs: DataFrame) -> DataFrame:
+    return set_aside(docs, "doc_id", "text", "lang").withColumn("language", text_of("lang"))
 
 
-def _with_classes(worded: DataFrame) -> DataFrame:
+def _with_classes(docs: DataFrame) -> DataFrame:
+    # Plain spaces and letters go first, by cheap means, which leaves little for the Unicode classes to look at.
+    rows = computed_once(docs, n_chars=F.length(text_of()), unspaced=F.replace(text_of(), F.lit(" ")))
+    rows = computed_once(rows, unusual=F.regexp_replace("unspaced", "[a-z]+", ""))
+    n_spaces = F.octet_length(text_of()) - F.octet_length("unspaced") + F.regexp_count("unusual", F.lit(r"\s"))
     rows = computed_once(
-        worded,
-        n_chars=F.length(text_of()),
-        word_chars=F.length(F.concat_ws("", "words")).cast("bigint"),
-        marked=F.regexp_replace(text_of(), r"[a-z\s\p{Ll}\p{Lm}\p{Lo}\p{M}]+", ""),
+        rows,
+        word_chars=(F.col("n_chars") - n_spaces).cast("bigint"),
+        marked=F.regexp_replace("unusual", r"[\s\p{Ll}\p{Lm}\p{Lo}\p{M}]+", ""),
     )
     n_marked, word_chars = F.length("marked"), F.col("word_chars")
     patterns = [*(f"[^{members}]+" for members in MARKED_CLASSES.values()), f"[{''.join(MARKED_CLASSES.values())}]+"]
@@ -86,25 +88,25 @@ def language_references(docs: DataFrame, rules: DivergenceRules = DivergenceRule
     Class shares are medians over the documents, so that a minority of junk does not move them. Null and empty
     language tags form one language of their own.
     """
-    worded = _worded(docs).where(F.size("words") >= max(rules.min_words, 1))
+    long_enough = _tagged(docs).where(F.col("text").rlike(rf"\A(?:\s*+\S++){{{max(rules.min_words, 1)}}}"))
     steps = [F.round(F.col("classes")[k] / F.col("n_chars") * SHARE_STEPS).cast("int") for k in range(N_CLASSES)]
-    by_class = (
-        _with_classes(worded)
-        .groupBy("language")
-        .agg(F.array(*map(F.median, steps)).alias("usual_classes"), F.sum(F.size("words")).alias("reference_words"))
-    )
-    counts = worded.select("language", F.explode("words").alias("word")).groupBy("language", "word").count()
+    by_class = _with_classes(long_enough).groupBy("language").agg(F.array(*map(F.median, steps)).alias("usual_classes"))
+    words = long_enough.select("language", F.explode(words_of("text")).alias("word"))
+    counts = words.groupBy("language", "word").count()
     # Written as a weight, the test for letters runs once per distinct word instead of being pushed down to all.
     weighted = counts.withColumn("count", F.col("count") * F.col("word").rlike(r"\A[\p{L}\p{M}]+\z").cast("int"))
     commonest = head(weighted.where("count > 0"), rules.common_words, [F.desc("count"), "word"], ["language"])
     common = F.sort_array(F.collect_list(F.struct("word", "count")))
-    by_word = commonest.groupBy("language").agg(common.alias("common"))
-    return by_class.join(by_word, "language", "left").select(
-        "language",
-        "reference_words",
-        "usual_classes",
-        F.col("common.word").alias("common_words"),
-        _with_rest(F.col("common.count"), F.col("reference_words")).alias("usual_words"),
+    return (
+        by_class.join(counts.groupBy("language").agg(F.sum("count").alias("reference_words")), "language")
+        .join(commonest.groupBy("language").agg(common.alias("common")), "language", "left")
+        .select(
+            "language",
+            "reference_words",
+            "usual_classes",
+            F.col("common.word").alias("common_words"),
+            _with_rest(F.col("common.count"), F.col("reference_words")).alias("usual_words"),
+        )
     )
 
 
@@ -148,7 +150,7 @@ def _judged(docs: DataFrame, references: DataFrame | None, rules: DivergenceRule
     usable = Lookup(references.where(F.col("reference_words") >= rules.min_reference_words), ["language"])
     words, n_words = F.col("words"), F.size("words").cast("bigint")
     coded = computed_once(
-        _with_classes(usable.attach(_worded(docs))),
+        computed_once(_with_classes(usable.attach(_tagged(docs))), words=words_of(text_of())),
         codes=F.transform(words, lambda word: F.xxhash64(word)),
         common_codes=F.transform("common_words", lambda word: F.xxhash64(word)),
         lines=F.filter(F.split(text_of(), "\n"), lambda line: line.rlike(r"\S")),
