@@ -9,6 +9,7 @@ operations.
 from __future__ import annotations
 
 import random
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
@@ -30,7 +31,7 @@ from featurelab.llm.documents import (
     workspace,
 )
 from featurelab.llm.linking import Jaccard, first_of_components, similar_components
-from featurelab.llm.words import combine, map_texts, offsets_of
+from featurelab.llm.words import SLICE_BYTES, combine, map_texts, ngram_names, offsets_of, ranges, slices
 from featurelab.operators.joins import attach
 
 # Shingles per row on the way into the aggregation, which pays for finding and updating a line's minima once a row.
@@ -43,7 +44,7 @@ _PLACES = [*KEY, "line_no", "id", "check"]
 class LineMinHash:
     """The settings of the search. With these, 99% of pairs at the threshold share a band, and nearly all at 0.9.
 
-    `vectorised` computes the signatures with NumPy in the tasks, in about a third of the processor time. Without it
+    `vectorised` hashes the shingles with NumPy in the tasks, which takes far less processor time. Without it
     the executors need no Python at all.
     """
 
@@ -109,20 +110,36 @@ def _signatures(lines: DataFrame, settings: LineMinHash) -> DataFrame:
     return rows.groupBy("id").agg(buckets.alias("buckets"))
 
 
+def _laid_out(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of some lines, each at least `n` long and with `n` more after the last, and their offsets."""
+    lines = [line.ljust(n, "\n") for line in texts.to_pylist()]
+    return np.frombuffer("".join([*lines, "\n" * n]).encode("utf-32-le"), "<u4"), offsets_of([*map(len, lines)])
+
+
+def _shingle_lists(n: int, texts: pa.Array) -> Iterator[pa.Array]:
+    for rows in slices([pa.record_batch({"text": texts})], SLICE_BYTES // 8):
+        points, offsets = _laid_out(rows["text"], n)
+        sizes = np.diff(offsets) - (n - 1)
+        names = ngram_names(points.astype(np.uint64), n)[ranges(offsets[:-1], sizes)]
+        yield pa.ListArray.from_arrays(offsets_of(sizes), names.view(np.int64))
+
+
+def _vectorised_shingles(n: int, line: Column) -> Column:
+    return F.arrow_udf(lambda texts: pa.concat_arrays(_shingle_lists(n, texts)), "array<bigint>")(line)
+
+
 def _sign(settings: LineMinHash, rows: pa.RecordBatch) -> dict:
-    n = settings.shingle_chars
-    lines = [line.ljust(n, "\n") for line in rows["text"].to_pylist()]
-    hashes, covered = np.frombuffer("".join([*lines, "\n" * n]).encode("utf-32-le"), "<u4"), 1
+    n, covered = settings.shingle_chars, 1
+    hashes, offsets = _laid_out(rows["text"], n)
     factors = np.random.default_rng(settings.seed).integers(2**32, size=settings.n_hashes, dtype=np.uint32) | 1
     while covered < n:
         step = min(covered, n - covered)
         hashes, covered = hashes[:-step] * factors[0] + hashes[step:], covered + step
         hashes ^= hashes >> 15
-    offsets = offsets_of([*map(len, lines)])
     # Every second stretch lies between two lines.
     stretches = np.column_stack([offsets[:-1], offsets[1:] - (n - 1)]).ravel()
     minima = np.column_stack([np.minimum.reduceat(hashes * factor, stretches)[::2] for factor in factors])
-    buckets = combine(minima.astype(np.uint64), factors).reshape(len(lines), settings.bands, settings.rows).sum(axis=2)
+    buckets = combine(minima.astype(np.uint64), factors).reshape(len(rows), settings.bands, settings.rows).sum(axis=2)
     listed = pa.FixedSizeListArray.from_arrays(buckets.ravel().view(np.int64), settings.bands)
     return {name: rows[name] for name in _PLACES} | {"buckets": listed}
 
@@ -145,10 +162,11 @@ def _repeats(docs: DataFrame, settings: LineMinHash) -> DataFrame:
     """Per document that loses lines, their numbers as `removed`."""
     lines = _lines(docs)
     places, signatures = sign_lines(docs, settings)
+    shingles = _vectorised_shingles if settings.vectorised else _shingles
     forest = similar_components(
         stored(signatures, "line-signatures"),
         lambda ids: attach(lines.select("id", "text"), ids, ["id"], "inner").dropDuplicates(["id"]),
-        Jaccard(partial(_shingles, settings.shingle_chars), settings.threshold),
+        Jaccard(partial(shingles, settings.shingle_chars), settings.threshold),
     )
     order = [*KEY, "line_no"]
     repeats = first_of_components(places, forest, order, F.lit(True)).where(F.struct(*order) != F.col("first"))
