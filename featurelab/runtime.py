@@ -30,6 +30,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM does not compile longer methods, which makes a very wide projection ten times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Iterative jobs come back to far more than the hundred generated classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
