@@ -4,8 +4,9 @@
    in all, so among near copies it is the original or close to it. This settles buckets of two, and groups of near
    copies of any size, with one comparison per member.
 2. Where a hub's members still lie in several components, they may be similar to one another although not to the
-   hub. Prefix filtering (Xiao et al., 2008) finds all such pairs: two similar sets must share one of their rarest
-   elements. Members that only share boilerplate never meet, and neither do those of one component.
+   hub. That takes differences from the hub in common: elements that both add or both lack. Prefix filtering (Xiao
+   et al., 2008) on the differences finds all such pairs, because they must share one of their rarest. Members that
+   only share boilerplate never meet, and neither do those of one component.
 
 So no bucket is capped and no link within a bucket is lost. Everything here is built-in DataFrame operations.
 Aggregates are stored before they are joined back, because only then can adaptive execution split a hot key.
@@ -25,6 +26,9 @@ from featurelab.llm.documents import computed_once, stored
 from featurelab.operators.joins import attach
 from featurelab.runtime import spread
 
+# The filters allow this much less than the threshold, so that rounding never costs a pair that is right on it.
+ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class Jaccard:
@@ -79,45 +83,47 @@ def _unsettled(spokes: DataFrame, forest: DataFrame) -> DataFrame:
     return stored(members.join(stored(divided, "divided", spokes), "hub", "left_semi"), "unsettled", spokes)
 
 
-def _prefixes(members: DataFrame, texts: DataFrame, measure: Jaccard) -> DataFrame:
-    """The elements that can be a member's rarest one in common with a linked member of the same hub.
+def _differences(members: DataFrame, texts: DataFrame, measure: Jaccard) -> DataFrame:
+    """One row per `element` that a member has and its hub lacks, or the reverse; `distance` counts them."""
+    sides = on_both_sides(members.withColumns({"a": F.col("hub"), "b": F.col("id")}), texts, "text")
+    different = F.concat(F.array_except("own", "of_hub"), F.array_except("of_hub", "own"))
+    sets = computed_once(measure.with_sets(sides, of_hub="text_a", own="text_b"), different=different)
+    sizes = [F.size("own").alias("size"), F.size("different").alias("distance")]
+    return stored(sets.select("hub", "id", "root", *sizes, F.explode("different").alias("element")), "differences")
+
 
-    `rest` counts the member's elements from this one on, rarest first, and so bounds the overlap. The hub's own
-    elements are taken as the commonest, so only the few others have to be counted and shuffled.
+def _prefixes(differences: DataFrame, threshold: float) -> DataFrame:
+    """The traits that can be a member's rarest one in common with a linked member of the same hub.
+
+    A `trait` stands for all differences that exactly the same members have. `rest` counts a member's differences from
+    this trait on, rarest first. Two members are linked if they share as many as the mean of their `need`.
     """
-    sides = on_both_sides(members.withColumns({"a": F.col("hub"), "b": F.col("id")}), texts, "text")
-    sets = computed_once(
-        measure.with_sets(sides, of_hub="text_a", whole="text_b"),
-        common=F.sort_array(F.array_intersect("whole", "of_hub")),
-        own=F.array_except("whole", "of_hub"),
+    trait = [F.count("*").alias("holders"), F.bit_xor(F.xxhash64("id")).alias("trait")]
+    shared = stored(differences.groupBy("hub", "element").agg(*trait).where("holders > 1"), "traits", differences)
+    rest = F.count("*").over(Window.partitionBy("hub", "id").orderBy(F.desc("holders"), "trait"))
+    size, distance, lenient = F.col("size"), F.col("distance"), threshold - ROUNDING
+    prefixes = (
+        differences.join(shared, ["hub", "element"])
+        .withColumns({"rest": rest, "need": distance - size * (1 - lenient) / (1 + lenient)})
+        .where(distance - F.col("rest") <= size * (1 - lenient) / lenient)
     )
-    sizes = [F.size("whole").alias("size"), F.size("common").alias("n_common")]
-    listed = sets.select("hub", "id", "root", *sizes, F.posexplode(F.concat("common", "own")).alias("rest", "element"))
-    is_own, in_prefix = F.col("rest") > F.col("n_common"), measure.reached(F.col("rest"), F.col("size"), F.col("rest"))
-    elements = stored(listed.withColumn("rest", F.col("rest") + 1).where(is_own | in_prefix), "elements")
-    shared = elements.where(is_own).groupBy("hub", "element").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = stored(shared, "shared-elements", elements)
-    rest = F.col("n_common") + F.row_number().over(Window.partitionBy("hub", "id").orderBy(-shared.holders, "element"))
-    own = elements.where(is_own).join(shared, ["hub", "element"]).withColumn("rest", rest).drop("holders")
-    return stored(own.where(in_prefix).unionByName(elements.where(~is_own)).drop("n_common"), "prefixes", elements)
+    return stored(prefixes.select("hub", "trait", "id", "root", "need", "rest").distinct(), "prefixes", differences)
 
 
-def _pairs_across_components(prefixes: DataFrame, measure: Jaccard) -> DataFrame:
-    """Pair each member `a` with the members `b`, no larger and of other components, that it can still reach."""
-    meeting = ["hub", "element"]
+def _pairs_across_components(prefixes: DataFrame) -> DataFrame:
+    """Pair each member `a` with the members `b`, of other components and no greater need, that it can still reach."""
+    meeting = ["hub", "trait"]
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        own = (F.col(column).alias(f"{column}_{name}") for column in ("root", "size", "rest"))
+        own = (F.col(column).alias(f"{column}_{name}") for column in ("root", "need", "rest"))
         return rows.select(*meeting, F.col("id").alias(name), *own)
 
-    larger = side(prefixes, "a")
-    smaller = side(prefixes.where(measure.reached(F.col("rest"), F.col("size"), F.col("size"))), "b")
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    within_reach = (size_b <= size_a) & measure.reached(F.least("rest_a", "rest_b"), size_a, size_b)
+    farther, nearer = side(prefixes, "a"), side(prefixes.where("rest >= need"), "b")
+    within_reach = "need_b <= need_a AND 2 * least(rest_a, rest_b) >= need_a + need_b"
     # A member first meets the best case of each component, so that it never runs through its own or a hopeless one.
-    best = smaller.groupBy(*meeting, "root_b").agg(F.min("size_b").alias("size_b"), F.max("rest_b").alias("rest_b"))
-    hopeful = larger.join(stored(best, "best-cases", prefixes), meeting).where("root_a != root_b").where(within_reach)
-    pairs = hopeful.drop("size_b", "rest_b").join(smaller, [*meeting, "root_b"]).where(within_reach)
+    best = nearer.groupBy(*meeting, "root_b").agg(F.min("need_b").alias("need_b"), F.max("rest_b").alias("rest_b"))
+    hopeful = farther.join(stored(best, "best-cases", prefixes), meeting).where("root_a != root_b").where(within_reach)
+    pairs = hopeful.drop("need_b", "rest_b").join(nearer, [*meeting, "root_b"]).where(within_reach)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -140,7 +146,7 @@ def similar_components(
     unsettled = _unsettled(spokes, forest)
     if unsettled.isEmpty():
         return forest
-    pairs = _pairs_across_components(_prefixes(unsettled, texts, measure), measure)
+    pairs = _pairs_across_components(_prefixes(_differences(unsettled, texts, measure), measure.threshold))
     return union_find.union(_confirmed(screen(pairs), texts, measure), forest)
 
 
