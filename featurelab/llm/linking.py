@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from featurelab.llm import union_find
 from featurelab.llm.documents import computed_once, stored
 from featurelab.operators.joins import attach
-from featurelab.runtime import spread
+from featurelab.runtime import shuffle_partitions, spread
 
 # The filters allow this much less than the threshold, so that rounding never costs a pair that is right on it.
 ROUNDING = 1e-9
@@ -86,6 +86,8 @@ def _unsettled(spokes: DataFrame, forest: DataFrame) -> DataFrame:
 def _differences(members: DataFrame, texts: DataFrame, measure: Jaccard) -> DataFrame:
     """One row per `element` that a member has and its hub lacks, or the reverse; `distance` counts them."""
     sides = on_both_sides(members.withColumns({"a": F.col("hub"), "b": F.col("id")}), texts, "text")
+    # Shingling costs far more than the texts' size suggests, so they are dealt out evenly instead of being merged.
+    sides = sides.repartition(shuffle_partitions(sides.sparkSession))
     different = F.concat(F.array_except("own", "of_hub"), F.array_except("of_hub", "own"))
     sets = computed_once(measure.with_sets(sides, of_hub="text_a", own="text_b"), different=different)
     sizes = [F.size("own").alias("size"), F.size("different").alias("distance")]
