@@ -102,7 +102,7 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.score(docs).select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def line_dedup(spark: SparkSession, data_dir: str, *, vectorised: bool = True) -> DataFrame:
+def line_dedup(spark: SparkSession, data_dir: str, *, vectorised: bool = False) -> DataFrame:
     """Keep the first of all equal or nearly equal lines of the corpus, and return what is left of each document."""
     cleaned = find_repeated_lines(read_documents(spark, data_dir), LineMinHash(vectorised=vectorised))
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
