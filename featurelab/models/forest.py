@@ -20,6 +20,8 @@ from featurelab.runtime import checkpoint, concurrently, local_table
 from featurelab.sources.tables import Table
 
 MAX_DEPTH = 30
+# Deeper trees are too large to travel with the tasks of every level, so each row remembers its nodes instead.
+SHALLOW_DEPTH = 5
 # MLlib divides its work by rows, of which few are left, so the trees are grown as groves side by side.
 GROVE_SIZE = 250
 
@@ -99,8 +101,7 @@ class Nursery:
             bootstrap=self.bootstrap,
             maxBins=N_BINS,
             weightCol="count",
-            # Otherwise all trees grown so far travel with the tasks of every level.
-            cacheNodeIds=True,
+            cacheNodeIds=settings.max_depth > SHALLOW_DEPTH,
         )
         return learner.fit(self.rows)
 
