@@ -22,7 +22,7 @@ from featurelab.llm.documents import stored, texts
 from featurelab.llm.randomness import battery, infer_encoding
 from featurelab.llm.words import map_texts
 
-# Kind of secret: the pattern, whose last group is the secret, and the secret's least length.
+# Kind of secret: the pattern, whose last group is the secret value, and that value's least length.
 PATTERNS = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8),
     "access": (r"(AKIA[A-Z0-9]+)", 16),
@@ -31,7 +31,7 @@ PATTERNS = {
 RANDOM = "random"
 KINDS = [*PATTERNS, RANDOM]
 
-_SPAN = "struct<kind string, start int, end int, encoding string, p_value double, covered boolean>"
+_SPAN = "struct<kind string, start int, end int, value_start int, encoding string, p_value double, covered boolean>"
 _SCANNED = f"doc_id bigint, found array<{_SPAN}>"
 
 
@@ -49,13 +49,13 @@ def _pattern_spans(kind: str, text: str) -> Iterator[tuple]:
     pattern, min_length = PATTERNS[kind]
     for match in re.finditer(pattern, text, re.ASCII):
         if len(match[match.lastindex]) >= min_length:
-            yield kind, *match.span(match.lastindex), None, None
+            yield kind, *match.span(), match.start(match.lastindex), None, None
 
 
 def _tested_tokens(pattern: str, text: str) -> Iterator[tuple]:
     for match in re.finditer(pattern, text):
         if encoding := infer_encoding(match[0]):
-            yield RANDOM, *match.span(), encoding, battery(match[0], encoding)
+            yield RANDOM, *match.span(), match.start(), encoding, battery(match[0], encoding)
 
 
 def _in_order(spans: list[tuple]) -> Iterator[tuple]:
@@ -98,9 +98,10 @@ def _cut_offs(scanned: DataFrame, settings: RandomnessScan) -> dict[str, float]:
 def find_secrets(docs: DataFrame, settings: RandomnessScan = RandomnessScan()) -> DataFrame:
     """Per row: `doc_id` and its `secrets`, ordered by start and then as in `KINDS`.
 
-    A secret has a `kind` and the code points `start` to `end`, from 0 and without the end; a random one also has its
-    `encoding` and `p_value`. Spans of different kinds may overlap, but a random token that a pattern already covers
-    is not listed again. A null or empty text has no secrets. Ids play no part, so null and repeated ones need no rule.
+    A secret has a `kind` and the code points `start` to `end` of its whole match, from 0 and without the end. To
+    redact an assignment but keep its name, cut from `value_start`. A random secret also has its `encoding` and
+    `p_value`. Spans of different kinds may overlap, but a random token that a pattern already covers is not listed
+    again. A null or empty text has no secrets. Ids play no part, so null and repeated ones need no rule.
     """
     scanned = stored(map_texts(texts(docs), partial(_scan, settings.min_length), _SCANNED), "secret-candidates")
     cut_offs = _cut_offs(scanned, settings)
