@@ -84,14 +84,18 @@ def _unsettled(spokes: DataFrame, forest: DataFrame) -> DataFrame:
 
 
 def _differences(members: DataFrame, texts: DataFrame, measure: Jaccard) -> DataFrame:
-    """One row per `element` that a member has and its hub lacks, or the reverse; `distance` counts them."""
+    """One row per `element` that a member has and its hub lacks, or the reverse; `distance` counts them.
+
+    An element is hashed together with its hub, because Spark sorts a single number much faster than a pair.
+    """
     sides = on_both_sides(members.withColumns({"a": F.col("hub"), "b": F.col("id")}), texts, "text")
     # Shingling costs far more than the texts' size suggests, so they are dealt out evenly instead of being merged.
     sides = sides.repartition(shuffle_partitions(sides.sparkSession))
     different = F.concat(F.array_except("own", "of_hub"), F.array_except("of_hub", "own"))
     sets = computed_once(measure.with_sets(sides, of_hub="text_a", own="text_b"), different=different)
     sizes = [F.size("own").alias("size"), F.size("different").alias("distance")]
-    return stored(sets.select("hub", "id", "root", *sizes, F.explode("different").alias("element")), "differences")
+    listed = sets.select("hub", "id", "root", *sizes, F.explode("different").alias("element"))
+    return stored(listed.withColumn("element", F.xxhash64("hub", "element")), "differences")
 
 
 def _prefixes(differences: DataFrame, threshold: float) -> DataFrame:
@@ -101,15 +105,17 @@ def _prefixes(differences: DataFrame, threshold: float) -> DataFrame:
     this trait on, rarest first. Two members are linked if they share as many as the mean of their `need`.
     """
     trait = [F.count("*").alias("holders"), F.bit_xor(F.xxhash64("id")).alias("trait")]
-    shared = stored(differences.groupBy("hub", "element").agg(*trait).where("holders > 1"), "traits", differences)
-    rest = F.count("*").over(Window.partitionBy("hub", "id").orderBy(F.desc("holders"), "trait"))
+    shared = stored(differences.groupBy("element").agg(*trait).where("holders > 1"), "traits", differences)
+    rest = F.sum("count").over(Window.partitionBy("hub", "id").orderBy(F.desc("holders"), "trait"))
     size, distance, lenient = F.col("size"), F.col("distance"), threshold - ROUNDING
     prefixes = (
-        differences.join(shared, ["hub", "element"])
+        differences.join(shared, "element")
+        .groupBy("hub", "id", "root", "size", "distance", "holders", "trait")
+        .count()
         .withColumns({"rest": rest, "need": distance - size * (1 - lenient) / (1 + lenient)})
         .where(distance - F.col("rest") <= size * (1 - lenient) / lenient)
     )
-    return stored(prefixes.select("hub", "trait", "id", "root", "need", "rest").distinct(), "prefixes", differences)
+    return stored(prefixes.select("hub", "trait", "id", "root", "need", "rest"), "prefixes", differences)
 
 
 def _pairs_across_components(prefixes: DataFrame) -> DataFrame:
