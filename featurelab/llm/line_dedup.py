@@ -35,7 +35,7 @@ from featurelab.llm.words import SLICE_BYTES, combine, map_texts, ngram_names, o
 from featurelab.operators.joins import attach
 
 # Shingles per row on the way into the aggregation, which pays for finding and updating a line's minima once a row.
-SHINGLES_PER_ROW = 8
+SHINGLES_PER_ROW = 32
 
 _PLACES = [*KEY, "line_no", "id", "check"]
 
