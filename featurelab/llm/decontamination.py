@@ -1,24 +1,26 @@
 """Finding benchmark items in training documents, also where they have been edited.
 
-1. The benchmark's words are counted over the whole corpus, and each item's rarest n-grams become its seeds.
+1. Every n-gram of an item is a seed, however common it is: a much-copied excerpt is common because it has leaked.
 2. The corpus's n-grams are joined to the seeds. Hits that agree on where the item would start mark one passage.
 3. Each passage is aligned with its item by Smith-Waterman, word by word, which tolerates replaced, added and
    missing words.
 
-A bit filter of fixed size discards most words and n-grams before they are shuffled. The benchmark itself is only
-ever joined, so it may be of any size. Case and punctuation are ignored throughout.
+A bit filter of fixed size discards most n-grams before they are shuffled. The benchmark itself is only ever joined,
+so it may be of any size. Case and punctuation are ignored throughout.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.llm.documents import KEY, keyed_texts, restored, stored, text_of, with_findings, workspace
@@ -27,6 +29,8 @@ from featurelab.operators.joins import attach
 from featurelab.runtime import spread
 
 FILTER_BITS = 26
+# Words of the passages that are aligned side by side; so few keep the working arrays in the processor's cache.
+BLOCK_WORDS = 2**14
 # Letters and digits of ASCII, and all other characters once the punctuation among them has been blanked.
 _WORD_BYTES = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
 _WIDE_PUNCTUATION = r"[\x{80}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{3003}\x{feff}]"
@@ -41,7 +45,6 @@ class SeedAndAlign:
     """
 
     seed_words: int = 3
-    rarest_share: float = 2 / 3
     match: int = 2
     mismatch: int = -1
     gap: int = -1
@@ -55,21 +58,44 @@ class SeedAndAlign:
         return self.match * F.least(words, F.lit(self.enough_words), item_words)
 
 
-def smith_waterman(item: np.ndarray, passage: np.ndarray, settings: SeedAndAlign) -> tuple[int, int, int]:
-    """The score of the best local alignment, and where it starts and ends in the passage."""
+def smith_waterman(item: np.ndarray, passage: np.ndarray, settings: SeedAndAlign) -> np.ndarray:
+    """The score of the best local alignment, and where it starts and ends in the passage.
+
+    Given an item and a passage per row, it aligns all pairs at once and returns a row for each.
+    """
     # A cell holds its score in units, and below that the place at which its alignment starts.
-    unit = len(passage) + 1
+    unit = passage.shape[-1] + 1
     fresh = np.arange(unit)
     gaps = settings.gap * unit * fresh
-    row = best = fresh
-    for word in item:
+    row = best = np.broadcast_to(fresh, (*passage.shape[:-1], unit))
+    for word in item.T[..., None]:
         cells = np.maximum(row + settings.gap * unit, fresh)
-        paired = row[:-1] + np.where(passage == word, settings.match * unit, settings.mismatch * unit)
-        np.maximum(cells[1:], paired, out=cells[1:])
-        row = np.maximum.accumulate(cells - gaps) + gaps
+        paired = row[..., :-1] + np.where(passage == word, settings.match * unit, settings.mismatch * unit)
+        np.maximum(cells[..., 1:], paired, out=cells[..., 1:])
+        row = np.maximum.accumulate(cells - gaps, axis=-1) + gaps
         best = np.maximum(best, row)
-    end = int(np.argmax(best // unit))
-    return *divmod(int(best[end]), unit), end
+    end = np.argmax(best // unit, axis=-1, keepdims=True)
+    return np.concatenate([*divmod(np.take_along_axis(best, end, -1), unit), end], axis=-1)
+
+
+def _padded(lists: pa.Array) -> np.ndarray:
+    """A row per list of words, filled up with zeros, which match no word and so improve no alignment."""
+    sizes = pc.list_value_length(lists).to_numpy()
+    rows = np.zeros((len(lists), sizes.max()), np.int64)
+    rows[np.arange(sizes.max()) < sizes[:, None]] = lists.flatten().to_numpy()
+    return rows
+
+
+def align_pairs(items: pa.Array, passages: pa.Array, settings: SeedAndAlign) -> pa.Array:
+    """`smith_waterman` of each item and its passage, in blocks of pairs that are about equally long."""
+    alike, found = defaultdict(list), np.zeros((len(items), 3), np.int32)
+    sizes = zip(*(pc.list_value_length(lists).to_pylist() for lists in (items, passages)), strict=True)
+    for pair, (item_words, passage_words) in enumerate(sizes):
+        alike[item_words, passage_words.bit_length()].append(pair)
+    for (_, bits), pairs in alike.items():
+        for block in map(np.array, batched(pairs, max(1, BLOCK_WORDS >> bits))):
+            found[block] = smith_waterman(_padded(items.take(block)), _padded(passages.take(block)), settings)
+    return pa.FixedSizeListArray.from_arrays(found.ravel(), 3).cast(pa.list_(pa.int32()))
 
 
 def _words(texts: pa.Array) -> Words:
@@ -95,40 +121,16 @@ def _item_words(rows: pa.RecordBatch) -> dict:
     return {"item_id": rows["item_id"], "words": pa.ListArray.from_arrays(words.bounds, words.names().view(np.int64))}
 
 
-def _count_words(wanted: Broadcast, rows: pa.RecordBatch) -> dict:
-    counted = pc.value_counts(_words(rows["text"]).names())
-    names, counts = counted.field("values").to_numpy(), counted.field("counts").to_numpy()
-    chosen = _passes(wanted, names)
-    return {"name": names[chosen].view(np.int64), "count": counts[chosen]}
-
-
 def _ngrams(n: int, lists: pa.Array) -> pa.Array:
     grams = [ngram_names(words.values.to_numpy().view(np.uint64), n).view(np.int64) for words in lists]
     return pa.array(grams, pa.list_(pa.int64()))
 
 
-def _rare_seeds(texts: DataFrame, items: DataFrame, settings: SeedAndAlign) -> DataFrame:
-    """The `name` and `item_position` of those n-grams of each item whose words are least likely to meet by chance."""
-    n = settings.seed_words
-    grams = F.arrow_udf(lambda lists: _ngrams(n, lists), "array<bigint>")("words")
-    pairs = F.arrays_zip(F.col("words").alias("name"), F.col("grams").alias("gram"))
-    words = (
-        items.withColumn("grams", grams)
-        .select("item", F.size("words").alias("item_words"), F.posexplode(pairs).alias("item_position", "pair"))
-        .select("item", "item_words", "item_position", "pair.*")
-    )
-    count = partial(_count_words, _bit_filter(items.select(F.explode("words").alias("name"))))
-    counts = map_texts(texts, count, "name bigint, count bigint").groupBy("name").agg(F.sum("count").alias("count"))
-    of_item = Window.partitionBy("item")
-    ahead = of_item.orderBy("item_position").rowsBetween(0, n - 1)
-    return (
-        words.join(counts, "name", "left")
-        .withColumn("commonness", F.sum(F.log1p(F.zeroifnull("count"))).over(ahead))
-        .where(F.col("gram").isNotNull())
-        .withColumn("rank", F.percent_rank().over(of_item.orderBy("commonness")))
-        .where(F.col("rank") <= settings.rarest_share)
-        .select(F.col("gram").alias("name"), "item", "item_words", "item_position")
-    )
+def _seeds(items: DataFrame, settings: SeedAndAlign) -> DataFrame:
+    """The `name` and `item_position` of every n-gram of each item."""
+    grams = F.arrow_udf(lambda lists: _ngrams(settings.seed_words, lists), "array<bigint>")("words")
+    listed = items.select("item", F.size("words").alias("item_words"), grams.alias("grams"))
+    return listed.select("item", "item_words", F.posexplode("grams").alias("item_position", "name"))
 
 
 def _hits(n: int, seeds: Broadcast, rows: pa.RecordBatch) -> dict:
@@ -174,13 +176,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: SeedAndAlign) -> Dat
     items = map_texts(listed, _item_words, "item_id bigint, words array<bigint>")
     items = items.groupBy("words").agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("words"))
     items = stored(items, "benchmark-items")
-    seeds = stored(_rare_seeds(texts, items, settings), "seeds")
+    seeds = stored(_seeds(items, settings), "seeds")
     passages = spread(stored(_passages(texts, seeds, settings), "seeded-passages"), *KEY)
 
     def align(item_words: pa.Array, passage_words: pa.Array) -> pa.Array:
-        pairs = zip(item_words, passage_words, strict=True)
-        found = [smith_waterman(item.values.to_numpy(), passage.values.to_numpy(), settings) for item, passage in pairs]
-        return pa.array(found, pa.list_(pa.int32()))
+        return align_pairs(item_words, passage_words, settings)
 
     aligned = passages.join(items, "item").withColumn("found", F.arrow_udf(align, "array<int>")("words", "passage"))
     score, start, end = (F.col("found")[k] for k in range(3))

@@ -1,10 +1,17 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from featurelab.llm.decontamination import SeedAndAlign, drop_contaminated, find_contamination, smith_waterman
+from featurelab.llm.decontamination import (
+    SeedAndAlign,
+    align_pairs,
+    drop_contaminated,
+    find_contamination,
+    smith_waterman,
+)
 from featurelab.runtime import local_table
 from tests.llm.corpora import corpus, edited, keeps_columns, odd_rows, prose
 
@@ -50,6 +57,13 @@ def test_alignment_equals_the_textbook_recurrence(item, passage):
     assert score == _plain_score(item, passage) == _plain_score(item, passage[start:end])
 
 
+def test_pairs_aligned_together_equal_those_aligned_alone():
+    draw = np.random.default_rng(0)
+    pairs = [(draw.integers(1, 5, 5 + n % 2), draw.integers(1, 5, n)) for n in (*range(400), 20_000)]
+    together = align_pairs(*map(pa.array, zip(*pairs)), SeedAndAlign())
+    assert together.to_pylist() == [smith_waterman(*pair, SeedAndAlign()).tolist() for pair in pairs]
+
+
 def test_verbatim_and_edited_copies_are_found_and_nothing_else(spark):
     found = find_contamination(corpus(spark, LEAKED + CLEAN), _benchmark(spark)).collect()
     expected = [(doc_id, rows is LEAKED) for rows in (LEAKED, CLEAN) for doc_id, _ in rows]
@@ -61,6 +75,16 @@ def test_verbatim_and_edited_copies_are_found_and_nothing_else(spark):
     assert (leaks[3][0].score, leaks[20]) == (2 * 24 - 5, [])
 
 
+def test_excerpts_that_a_third_of_the_documents_share_are_found(spark):
+    # A made-up item, quoted verbatim and with words replaced on purpose, so that only one triple is left.
+    item = [f"word{at}" for at in range(150)]
+    verbatim, reworded = " ".join(item[20:33]), f"{item[80]} {edited(' '.join(item[81:104]), 3)}"
+    rows = [(n, f"{prose(n, 10)} {(verbatim, reworded, '')[n % 3]}") for n in range(30)]
+    found = find_contamination(corpus(spark, rows), _benchmark(spark, [(1, " ".join(item))])).collect()
+    spans = {row.doc_id: [(leak.score, leak.start, leak.end) for leak in row.leaks] for row in found}
+    assert spans == {n: ([(26, 10, 23)], [(27, 10, 34)], [])[n % 3] for n in range(30)}
+
+
 def test_contaminated_rows_are_dropped(spark, large_lookups, many_tasks):
     docs = corpus(spark, LEAKED + CLEAN)
     assert keeps_columns(drop_contaminated(docs, _benchmark(spark)), docs) == Counter(CLEAN)
