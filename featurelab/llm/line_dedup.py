@@ -87,12 +87,11 @@ def _shingles(n: int, line: Column) -> Column:
 
 
 def _masks(settings: LineMinHash) -> list[int]:
-    """One 32-bit mask per minimum; XOR with it permutes the hashes.
+    """One 32-bit mask per minimum. A shingle's hash is XORed with it and then hashed again.
 
-    The masks are spread evenly over the integers, so that each prefers other shingles, and then dealt to the bands.
+    XOR alone would order a few shingles in only a few ways, so that the bands of a short line would fail together.
     """
-    n, draws = settings.n_hashes, random.Random(settings.seed)
-    return [int((k + draws.random()) / n * 2**32) - 2**31 for k in draws.sample(range(n), n)]
+    return random.Random(settings.seed).sample(range(-(2**31), 2**31), settings.n_hashes)
 
 
 def _signatures(lines: DataFrame, settings: LineMinHash) -> DataFrame:
@@ -105,7 +104,8 @@ def _signatures(lines: DataFrame, settings: LineMinHash) -> DataFrame:
         for k in range(SHINGLES_PER_ROW)
     }
     rows = computed_once(lines, code_points=_code_points(F.col("text"))).withColumn("start", starts).withColumns(hashes)
-    minima = [F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))") for mask in _masks(settings)]
+    mixed = (", ".join(f"hash({name} ^ {mask})" for name in hashes) for mask in _masks(settings))
+    minima = [F.expr(f"min(least({values}))") for values in mixed]
     buckets = F.array(*(F.xxhash64(*band) for band in batched(minima, settings.rows)))
     return rows.groupBy("id").agg(buckets.alias("buckets"))
 

@@ -1,4 +1,6 @@
+import random
 from collections import Counter
+from string import ascii_lowercase
 
 import pytest
 
@@ -60,3 +62,17 @@ def test_nearly_all_pairs_right_at_the_threshold_share_a_band(spark, vectorised)
     buckets = {row.place: set(row.buckets) for row in places.join(signed, "id").collect()}
     assert sum(bool(buckets[2 * pair] & buckets[2 * pair + 1]) for pair in range(1500)) >= 0.98 * 1500
     assert not any(word in physical_plan(signed) for word in ("Python", "Arrow", "Pandas"))
+
+
+@pytest.mark.parametrize("vectorised", [False, True])
+def test_short_pairs_at_the_threshold_share_a_band_as_often_as_long_ones(spark, vectorised):
+    lengths, n_pairs, draw, rows = range(12, 21), 3000, random.Random(0), []
+    for length in lengths:
+        for pair in range(length * n_pairs, (length + 1) * n_pairs):
+            # Made-up lines. The second lacks as many of the first one's shingles as the threshold allows.
+            line = "".join(draw.choices(ascii_lowercase, k=length))
+            rows += [(2 * pair, line), (2 * pair + 1, line[: length - (length - 7) // 5])]
+    places, signed = sign_lines(corpus(spark, rows), LineMinHash(vectorised=vectorised))
+    buckets = {row.place: set(row.buckets) for row in places.join(signed, "id").collect()}
+    missed = Counter(len(line) for doc_id, line in rows[::2] if not buckets[doc_id] & buckets[doc_id + 1])
+    assert all(count < 0.01 * n_pairs for count in missed.values()), missed
