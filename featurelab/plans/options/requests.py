@@ -28,10 +28,9 @@ from featurelab.operators.pricing import (
 )
 from featurelab.plans.options.features import MODEL_INPUTS
 from featurelab.plans.options.market import CHAIN, LISTING, QUOTED, SNAPSHOT, chain_listings, usable_ticks
-from featurelab.runtime import checkpoint, concurrently, scratch_folder
+from featurelab.runtime import checkpoint, concurrently
 from featurelab.sources.inputs import read_input
-from featurelab.sources.tables import Table
-from featurelab.sources.timeline import Timeline, period_of
+from featurelab.sources.timeline import Timeline, period_of, stored_by_period
 
 # What the columns of a valued request are called in the quote history.
 _HISTORY_NAMES = {
@@ -114,19 +113,20 @@ class MarketByTime:
 
     def __init__(self, market: Market):
         spark = market.ticks.sparkSession
-        self.listings = Table(spark, scratch_folder(spark, "listings"), section=period_of("fetched_at"))
         steps = [
             partial(Timeline, market.snapshots.distinct(), CHAIN, "fetched_at"),
             partial(Timeline, market.ticks, ["ticker"], "priced_at"),
-            partial(self.listings.replace, market.listings),
+            partial(stored_by_period, market.listings.withColumn("period", period_of("fetched_at")), "listings"),
         ]
-        self.snapshots, self.ticks, _ = concurrently(spark, steps)
+        self.snapshots, self.ticks, self.listings = concurrently(spark, steps)
 
     def look_up(self, requests: DataFrame) -> DataFrame:
         """The same as `Market.look_up`."""
         snapshots, ticks = (events.around(requests, "requested_at") for events in (self.snapshots, self.ticks))
         located = checkpoint(locate(requests, snapshots, ticks))
-        return _with_status(attach(located, self.listings.read(near=located), LISTING), requests.columns)
+        periods = [period for (period,) in located.select(period_of("fetched_at")).distinct().collect()]
+        listings = self.listings.where(F.col("period").isin(periods)).drop("period")
+        return _with_status(attach(located, listings, LISTING), requests.columns)
 
 
 def value_requests(found: DataFrame, mode: str | Column, rate: float = RISK_FREE_RATE) -> DataFrame:

@@ -8,8 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurelab.runtime import local_table, scratch_folder
-from featurelab.sources.tables import Table
+from featurelab.runtime import scratch_folder
 
 HOURS_PER_PERIOD = 6
 
@@ -19,6 +18,14 @@ def period_of(time: str) -> Column:
     return F.floor((F.unix_date(F.col(time).cast("date")).cast("bigint") * 24 + F.hour(time)) / HOURS_PER_PERIOD)
 
 
+def stored_by_period(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows once, as Parquet with a folder per `period`, so that a filter on it leaves the others unopened."""
+    location = scratch_folder(rows.sparkSession, purpose)
+    # Gathering each period's rows keeps the files few, and a period with very many rows is still split.
+    rows.hint("rebalance", "period").write.partitionBy("period").parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 class Timeline:
     """Every period that has events holds those, and each key's latest event from before it.
 
@@ -27,7 +34,7 @@ class Timeline:
     """
 
     def __init__(self, events: DataFrame, on: Sequence[str], time: str):
-        self._spark, self._columns = events.sparkSession, events.columns
+        self._columns = events.columns
         timed = events.withColumn("period", period_of(time))
         self._periods = sorted(period for (period,) in timed.select("period").distinct().collect())
         until = F.lead("period").over(Window.partitionBy(*on).orderBy("period"))
@@ -39,11 +46,10 @@ class Timeline:
             .withColumn("until", until)
             .select(*on, "latest.*", F.explode(later).alias("period"))
         )
-        self._table = Table(self._spark, scratch_folder(self._spark, "timeline"), F.col("period"))
-        self._table.replace(timed.unionByName(carried))
+        self._events = stored_by_period(timed.unionByName(carried), "timeline")
 
     def around(self, questions: DataFrame, asked_at: str) -> DataFrame:
         """All events that can be the latest one at some question's instant."""
         asked = questions.select(period_of(asked_at)).distinct().collect()
         needed = {self._periods[place - 1] for (period,) in asked if (place := bisect_right(self._periods, period))}
-        return self._table.read(near=local_table(self._spark, zip(needed), "period bigint")).select(*self._columns)
+        return self._events.where(F.col("period").isin(sorted(needed))).select(*self._columns)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from featurelab.runtime import local_table
 from featurelab.sources import storage, tables
 from featurelab.sources.tables import Table
-from featurelab.sources.timeline import Timeline
+from featurelab.sources.timeline import HOURS_PER_PERIOD, Timeline
 from tests.awkward_rows import at
 from tests.helpers import damaged
 
@@ -15,6 +15,12 @@ def _rows(spark, *rows):
     return local_table(spark, rows, "key int, value string")
 
 
+def _files_scanned(collected):
+    scans = collected._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = [scans.apply(n).metrics() for n in range(scans.size())]
+    return sum(scan.apply("numFiles").value() for scan in metrics if scan.contains("numFiles"))
+
+
 def test_replacing_hides_the_old_rows_without_deleting_them(spark, tmp_path):
     table = Table(spark, tmp_path)
     table.replace(_rows(spark, (1, "old")))
@@ -56,7 +62,16 @@ def test_a_timeline_reads_one_period_for_one_late_question(spark):
     timeline = Timeline(local_table(spark, ticks, "key string, time timestamp_ntz, price double"), ["key"], "time")
     for minutes, prices in ((60 * 27, [7, *range(25, 32)]), (10**6, [7, *range(67, 72)]), (-(10**6), [])):
         events = timeline.around(local_table(spark, [(at(minutes),)], "asked timestamp_ntz"), "asked")
-        assert (sorted(row.price for row in events.collect()), len(events.inputFiles())) == (prices, bool(prices))
+        assert (sorted(row.price for row in events.collect()), _files_scanned(events)) == (prices, bool(prices))
+
+
+def test_a_timeline_is_plain_parquet_in_which_distant_periods_stay_apart(spark):
+    ticks = [("key", at(0), 1.0), ("key", at(60 * HOURS_PER_PERIOD * tables.MAX_SECTIONS), 2.0)]
+    timeline = Timeline(local_table(spark, ticks, "key string, time timestamp_ntz, price double"), ["key"], "time")
+    events = timeline.around(local_table(spark, [(at(1),)], "asked timestamp_ntz"), "asked")
+    assert ([row.price for row in events.collect()], _files_scanned(events)) == ([1.0], 1)
+    (folder,) = {name.partition("/period=")[0] for name in events.inputFiles()}
+    assert spark.read.parquet(folder).select("period").distinct().count() == 2
 
 
 @pytest.mark.parametrize(("rewrite_share", "parts_left"), [(0.25, 1), (100, 2)])
