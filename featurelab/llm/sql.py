@@ -38,3 +38,19 @@ reach (doc_id, other) AS (
 SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
 """
+
+SIMILAR_EMBEDDING_COMPONENTS = """
+WITH RECURSIVE usable AS MATERIALIZED (
+  SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+  WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+    AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
+comparable AS MATERIALIZED (
+  SELECT x.vec_id AS a, y.vec_id AS b, x.vector AS u, y.vector AS v
+  FROM usable x JOIN usable y ON x.label = y.label AND len(x.vector) = len(y.vector) AND x.vec_id <> y.vec_id),
+links AS MATERIALIZED (SELECT a, b FROM comparable WHERE list_cosine_similarity(u, v) >= 0.93),
+reach (vec_id, other) AS (
+  SELECT vec_id, vec_id FROM embeddings UNION SELECT vec_id, b FROM reach JOIN links ON a = other)
+SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links, min(other) AS component_id,
+       vec_id = min(other) AS kept
+FROM reach GROUP BY vec_id
+"""
