@@ -27,23 +27,29 @@ _GOLDEN, _MIX_1, _MIX_2 = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 
-def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that the working arrays of a slice exceed a fixed size by one text at most."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + ROW_BYTES
+        sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + ROW_BYTES
         for start, end in pairwise([*changes(offsets_of(sizes)[:-1] // max_bytes), len(batch)]):
             yield batch.slice(start, end - start)
 
 
 def map_texts(
-    df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str, max_bytes: int = SLICE_BYTES
+    df: DataFrame,
+    function: Callable[[pa.RecordBatch], dict],
+    schema: str,
+    max_bytes: int = SLICE_BYTES,
+    column: str = "text",
 ) -> DataFrame:
-    """Turn every slice of a table with a `text` column into the columns that `function` returns by name."""
+    """Turn every slice of a table, cut by the bytes of `column`, into the columns that `function` returns by name."""
     ship_package(df.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, max_bytes):
+        for rows in slices(batches, max_bytes, column):
             yield pa.RecordBatch.from_pydict(function(rows), arrow_schema)
 
     return df.mapInArrow(apply, schema)
