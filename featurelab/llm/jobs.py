@@ -10,17 +10,22 @@ from pyspark.sql import functions as F
 
 from featurelab.llm.decontamination import find_contamination
 from featurelab.llm.documents import text_of, words_of
+from featurelab.llm.embedding_dedup import find_similar_embeddings
 from featurelab.llm.line_dedup import LineMinHash, find_repeated_lines
+from featurelab.llm.merkle_manifest import verify_documents, write_manifest
 from featurelab.llm.near_dedup import find_near_duplicates
 from featurelab.llm.packing import pack_along_curve
 from featurelab.llm.quality_classifier import fit_neighbour_classifier
 from featurelab.llm.quality_rules import judge_quality
 from featurelab.llm.secret_scan import PATTERNS, RANDOM, find_secrets
+from featurelab.llm.subspaces import Subspaces
 from featurelab.llm.substring_dedup import remove_repeated_passages
+from featurelab.llm.token_alignment import TokenizerPair, align_tokenizers
 from featurelab.llm.token_files import read_token_files, write_token_files
 from featurelab.llm.tokens import Vocabulary
 from featurelab.llm.url_filter import judge_captures
-from featurelab.runtime import scratch_folder, spread
+from featurelab.runtime import checkpoint, scratch_folder, spread
+from featurelab.sources.exports import export
 from featurelab.sources.inputs import input_location
 
 HOLDOUT_FOLDS = 5
@@ -120,6 +125,32 @@ def token_files(spark: SparkSession, data_dir: str, output: str | None = None) -
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str, *, threshold: float = Subspaces.threshold) -> DataFrame:
+    """Group the embeddings of one label whose cosine reaches the threshold, and mark the first of each group."""
+    return find_similar_embeddings(read_table(spark, data_dir, "embeddings"), Subspaces(threshold))
+
+
+def merkle_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the Merkle root of the corpus, with a proof for each document, as the table `manifest`."""
+    return write_manifest(read_documents(spark, data_dir), f"{output or scratch_folder(spark, 'merkle')}/manifest")
+
+
+def manifest_verification(spark: SparkSession, data_dir: str, *, manifest: str) -> DataFrame:
+    """Say of each document whether it still is what a stored manifest vouches for."""
+    return verify_documents(read_documents(spark, data_dir), spark.read.parquet(manifest)).drop("proof")
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, a: str | None = None, b: str | None = None
+) -> DataFrame:
+    """Align two tokenizers on the corpus, store the alignment and the counts of id pairs, and score each document."""
+    output = output or scratch_folder(spark, "tokenizer-alignment")
+    aligned = align_tokenizers(read_documents(spark, data_dir), TokenizerPair.load(spark, a, b), f"{output}/alignment")
+    scores = aligned.scores(export(aligned.pair_counts(), f"{output}/pair_counts"))
+    digests = checkpoint(aligned.group_digests().withColumnRenamed("digest", "groups_sha256"))
+    return export(scores.join(digests, "row").drop("row"), f"{output}/document_scores")
+
+
 JOBS = (
     substring_dedup,
     benchmark_decontamination,
@@ -131,4 +162,8 @@ JOBS = (
     line_dedup,
     near_dedup,
     token_files,
+    embedding_dedup,
+    merkle_manifest,
+    manifest_verification,
+    tokenizer_alignment,
 )
