@@ -25,6 +25,7 @@ WORDS_PER_CALL = 2048
 _VISIBLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _HIDDEN_BYTES = dict(enumerate(sorted(set(range(256)).difference(_VISIBLE_BYTES)), 256))
 _PROBE = " It's  a\ttest \n\n of 12 34, Ünï\r\n ( ) 漢 字\N{NO-BREAK SPACE}  é New York 'll go. "
+_ACROSS_A_CUT = re.compile(rb"(?<![\xe1-\xe3].)(?<!\xc2)[^\x00- ] ")
 _OPEN_ENDED = rf"\A\z|[\pZ\pC]\z|{SPACE_MARK}"
 
 
@@ -53,7 +54,7 @@ class Spelling:
         self.lengths = pc.binary_length(self._tokens).to_numpy()
         self.id_type = np.dtype("<u2" if len(tokens) <= 2**16 else "<u4")
         by_word = chain.from_iterable(map(encode, cut_into_words(pa.array([_PROBE]))[0].as_py()))
-        self.keeps_words_apart = encode(_PROBE) == list(by_word) and not any(re.search(rb"\S ", t) for t in tokens)
+        self.keeps_words_apart = encode(_PROBE) == list(by_word) and not any(map(_ACROSS_A_CUT.search, tokens))
 
     @classmethod
     def parse(cls, definition: bytes) -> Spelling:

@@ -24,7 +24,6 @@ from featurelab.llm.merge_path import A_ENDS, BOTH_END, ENDS_PER_PIECE, group_bo
 from featurelab.llm.spellings import Spelling, SpellingPair
 from featurelab.llm.tokens import as_binary
 from featurelab.llm.words import changes, map_texts, offsets_of, ranges
-from featurelab.operators.joins import attach
 from featurelab.runtime import checkpoint
 from featurelab.sources import storage
 from featurelab.sources.exports import drafted

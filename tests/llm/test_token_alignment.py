@@ -87,6 +87,7 @@ def test_pieces_of_any_size_give_all_overlaps_and_groups(a_cuts, b_cuts, ends_pe
 @settings(deadline=None, database=None, derandomize=True, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=6))
 def test_encoding_by_word_gives_the_ids_of_whole_texts(texts):
+    assert all(side.keeps_words_apart for side in _libraries()[2].sides)
     found = zip(*(ids.to_pylist() for ids in _libraries()[2].encode(pa.array(texts))))
     assert list(found) == [tuple(ids for ids, _ in _tokens(text)) for text in texts]
 
