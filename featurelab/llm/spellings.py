@@ -5,6 +5,7 @@ Both kinds are given a text with a space in front: SentencePiece adds that itsel
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Sequence
 from itertools import chain
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from featurelab.llm.word_cache import WordCache
@@ -26,7 +28,14 @@ _VISIBLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _HIDDEN_BYTES = dict(enumerate(sorted(set(range(256)).difference(_VISIBLE_BYTES)), 256))
 _PROBE = " It's  a\ttest \n\n of 12 34, Ünï\r\n ( ) 漢 字\N{NO-BREAK SPACE}  é New York 'll go. "
 _ACROSS_A_CUT = re.compile(rb"(?<![\xe1-\xe3].)(?<!\xc2)[^\x00- ] ")
-_OPEN_ENDED = rf"\A\z|[\pZ\pC]\z|{SPACE_MARK}"
+# Short words that end in no white space, in scripts that every version of Unicode classes alike.
+_VISIBLE = r"!-~\x{a1}-\x{52f}\x{2010}-\x{2027}\x{4e00}-\x{9fa5}"
+_PLAIN_WORD = rf"\A[\x00- {_VISIBLE}]*[{_VISIBLE}]\z"
+_PLAIN_WORD_BYTES = 256
+# How byte-level tokenizers split a text before they merge.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+Encode = Callable[[str], list[int]]
 
 
 def cut_into_words(spaced: pa.StringArray) -> pa.ListArray:
@@ -46,11 +55,31 @@ def cut_into_words(spaced: pa.StringArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), words)
 
 
+def _merging_by_rank(tokenizer: Tokenizer, tokens: Sequence[bytes]) -> Encode | None:
+    """The same tokenizer in `tiktoken`, which is ten times faster, if that is sure to give the same ids.
+
+    It is if the ids follow the order of the merges, and the merges make every token of its own bytes.
+    """
+    settings = json.loads(tokenizer.to_str())
+    splitter, merged = settings["pre_tokenizer"] or {}, enumerate(map("".join, settings["model"]["merges"]), 256)
+    ranks = {token: rank for rank, token in enumerate(tokens[: 256 + len(settings["model"]["merges"])])}
+    same = (
+        settings["normalizer"] is None
+        and [splitter.get(name) for name in ("type", "use_regex", "add_prefix_space")] == ["ByteLevel", True, False]
+        and all(token["special"] for token in settings["added_tokens"])
+        and all(bytes([byte]) in ranks for byte in range(256))
+        and all([token.id for token in tokenizer.model.tokenize(entry)] == [rank] for rank, entry in merged)
+    )
+    if not same:
+        return None
+    return Encoding("ranked", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 class Spelling:
-    """A tokenizer as a function from a spaced text to ids, and the bytes of each id."""
+    """A tokenizer as a function from a spaced text to ids, the bytes of each id, and any faster way for plain words."""
 
-    def __init__(self, encode: Callable[[str], list[int]], tokens: Sequence[bytes]):
-        self._encode, self._tokens = encode, pa.array(tokens, pa.binary())
+    def __init__(self, encode: Encode, tokens: Sequence[bytes], encode_plain: Encode | None = None):
+        self._encode, self._encode_plain, self._tokens = encode, encode_plain or encode, pa.array(tokens, pa.binary())
         self.lengths = pc.binary_length(self._tokens).to_numpy()
         self.id_type = np.dtype("<u2" if len(tokens) <= 2**16 else "<u4")
         by_word = chain.from_iterable(map(encode, cut_into_words(pa.array([_PROBE]))[0].as_py()))
@@ -69,7 +98,8 @@ class Spelling:
         tokenizer.encode_special_tokens = True
         entries = (tokenizer.id_to_token(number) or "" for number in range(max(tokenizer.get_vocab().values()) + 1))
         tokens = [entry.translate(_HIDDEN_BYTES).encode("latin-1", "replace") for entry in entries]
-        return cls(lambda spaced: tokenizer.encode(spaced, add_special_tokens=False).ids, tokens)
+        by_rank = _merging_by_rank(tokenizer, tokens)
+        return cls(lambda spaced: tokenizer.encode(spaced, add_special_tokens=False).ids, tokens, by_rank)
 
     @classmethod
     def _sentence_piece(cls, definition: bytes) -> Spelling:
@@ -89,16 +119,17 @@ class Spelling:
         return pa.array(map(self._encode, spaced.to_pylist()), pa.list_(pa.from_numpy_dtype(self.id_type)))
 
     def _encode_together(self, words: pa.StringArray) -> pa.ListArray:
-        ids = np.array(self._encode("".join(words.to_pylist())), self.id_type)
+        ids = np.array(self._encode_plain("".join(words.to_pylist())), self.id_type)
         cuts = np.searchsorted(np.cumsum(self.lengths[ids]), offsets_of(pc.binary_length(words).to_numpy()), "right")
         lists = pa.ListArray.from_arrays(cuts, ids)
         return lists if self.spell(lists).equals(words.cast(pa.binary())) else self.encode_each(words)
 
     def encode_words(self, words: pa.StringArray) -> pa.ListArray:
-        """The ids of each word. Those that cannot run into the next are encoded many in one call, which is faster."""
-        alone = pc.match_substring_regex(words, _OPEN_ENDED).to_numpy(zero_copy_only=False)
-        closed = words.filter(~alone)
-        lots = (closed[start : start + WORDS_PER_CALL] for start in range(0, len(closed), WORDS_PER_CALL))
+        """The ids of each word. Plain ones cannot run into the next, so many of them are encoded in one call."""
+        short = pc.less_equal(pc.binary_length(words), _PLAIN_WORD_BYTES)
+        alone = ~np.array(pc.and_(short, pc.match_substring_regex(words, _PLAIN_WORD)))
+        plain = words.filter(~alone)
+        lots = (plain[start : start + WORDS_PER_CALL] for start in range(0, len(plain), WORDS_PER_CALL))
         lists = [*map(self._encode_together, lots), self.encode_each(words.filter(alone))]
         return pa.concat_arrays(lists).take(np.argsort(np.argsort(alone, kind="stable")))
 

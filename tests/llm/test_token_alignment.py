@@ -92,6 +92,12 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(texts):
     assert list(found) == [tuple(ids for ids, _ in _tokens(text)) for text in texts]
 
 
+def test_every_character_of_the_common_scripts_is_encoded_as_the_libraries_do():
+    texts = [f"a{c}1 {c}{c}. '{c}s {c}" for c in map(chr, [*range(0x560), *range(0x2000, 0x2070), 0x4E00, 0x9FA5])]
+    found = zip(*(ids.to_pylist() for ids in _libraries()[2].encode(pa.array(texts))))
+    assert list(found) == [tuple(ids for ids, _ in _tokens(text)) for text in texts]
+
+
 def test_a_tokenizer_that_reaches_across_words_gets_whole_texts():
     joining = _files()[0].replace(b'"normalizer": ', b'"normalizer":').replace(
         b'"normalizer":null', b'"normalizer":{"type":"Replace","pattern":{"String":"w Y"},"content":"w-Y"}'
@@ -112,6 +118,7 @@ def test_groups_and_scores_equal_those_found_byte_by_byte(spark, tmp_path, many_
 
 
 def test_job_equals_the_plain_version_on_a_corpus(spark, sample):
+    sample = str(Path(sample).with_name("sf0.001"))
     rows = [(row["doc_id"], row["text"]) for row in input_rows(sample, "documents")]
     assert Counter(jobs.tokenizer_alignment(spark, sample).collect()) == Counter(_plain_scores(rows))
 
