@@ -105,12 +105,13 @@ def store_history(history: DataFrame, output: str) -> None:
         *QUOTE_VALUES,
         F.lit(True).alias("in_history"),
     )
-    publish(output, rejected_history=rows.where(~has_key).withColumn("reason", F.lit("bad_key")))
-    _quote_table(history.sparkSession, output).replace(current)
+    spark, rejected = history.sparkSession, rows.where(~has_key).withColumn("reason", F.lit("bad_key"))
+    quarantine = partial(publish, output, rejected_history=rejected)
+    concurrently(spark, [quarantine, partial(_quote_table(spark, output).replace, current)])
 
 
 def merge_deliveries(lines: DataFrame, output: str) -> DataFrame:
-    """Merge delivered lines into the stored quotes, reading only their weeks and writing only their quotes.
+    """Merge delivered lines into the stored quotes, reading and rewriting only their weeks.
 
     Each stored row remembers where it came from, so deliveries may be applied again or out of order.
     """
@@ -118,7 +119,7 @@ def merge_deliveries(lines: DataFrame, output: str) -> DataFrame:
     table = _quote_table(spark, output)
     versions = accepted_quotes(parsed).withColumn("quote_id", F.lit(None).cast("bigint"))
     delivered = checkpoint(_winning_versions(versions, F.lit(False)))
-    touched = table.read(near=delivered).join(delivered, list(QUOTE_KEY), "left_semi")
+    touched = table.rows_near(delivered).join(delivered, list(QUOTE_KEY), "left_semi")
     changes = _winning_versions(touched.unionByName(delivered), F.col("in_history"))
     concurrently(spark, [partial(table.upsert, changes, QUOTE_KEY), partial(_quarantine_lines, parsed, output)])
     return table.read()

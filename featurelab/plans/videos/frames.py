@@ -18,6 +18,7 @@ from featurelab.sources.exports import export, publish
 from featurelab.sources.inputs import read_input
 
 IMAGE_EXTENSION = ".jpg"
+VIDEOS_PER_SECTION = 1024
 
 
 def read_videos(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -25,6 +26,11 @@ def read_videos(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return read_input(spark, data_dir, "videos"), read_input(spark, data_dir, "video_frames")
 
 
+def video_section() -> Column:
+    """The range of video ids by which a growing dataset is partitioned."""
+    return whole_divide("video_id", VIDEOS_PER_SECTION)
+
+
 def _video_status() -> Column:
     return first_failure({"no_class": F.col("image_class").isNotNull(), "bad_spacing": F.col("frame_spacing") >= 1})
 

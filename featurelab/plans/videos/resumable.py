@@ -5,28 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.plans.videos.frames import extract_images, read_videos
+from featurelab.plans.videos.frames import extract_images, read_videos, video_section
 from featurelab.runtime import checkpoint, scratch_folder
 from featurelab.sources.tables import Table
 
 
 class FrameDataset:
-    """Stored images, and a ledger that says which folder finished each video.
+    """Stored images, and a ledger of the videos that are finished.
 
-    A lot's images are written first, then its ledger rows, and only then is its folder added to the images.
-    Ledger rows count only if their folder was added, so a stop at any point leaves the whole lot to be redone.
+    A lot's images are added first, and only then its videos to the ledger. Images are added by their keys, so redoing a
+    lot that stopped at any point stores just what it lacks.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.images = Table(spark, f"{location}/images")
-        self.ledger = Table(spark, f"{location}/finished_videos")
+        self.images = Table(spark, f"{location}/images", video_section())
+        self.ledger = Table(spark, f"{location}/finished_videos", video_section())
 
     def pending(self, videos: DataFrame) -> DataFrame:
         """The videos that no run has finished."""
-        if not self.images.exists():
-            return videos
-        finished = self.ledger.read().where(F.col("part").isin(self.images.parts()))
-        return videos.join(finished, "video_id", "left_anti")
+        return videos.join(self.ledger.read(), "video_id", "left_anti") if self.ledger.exists() else videos
 
     def extract(self, videos: DataFrame, frames: DataFrame, lots: int = 1, stop_after: int | None = None) -> None:
         """Extract the pending videos in up to `lots` lots, or only the first `stop_after` of those.
@@ -39,10 +36,8 @@ class FrameDataset:
             ranges = [F.lit(False)]
         for in_lot in ranges[:stop_after]:
             images = extract_images(pending.where(in_lot), frames.where(in_lot))
-            part = self.images.stage(images, ["image_class"])
-            finished = pending.where(in_lot).select("video_id", F.lit(part).alias("part"))
-            self.ledger.add(self.ledger.stage(finished), finished.schema)
-            self.images.add(part, images.schema)
+            self.images.append_new(images, ["video_id", "frame_no"], organise_by=["image_class"])
+            self.ledger.append_new(pending.where(in_lot).select("video_id"), ["video_id"])
 
     def summary(self, videos: DataFrame) -> DataFrame:
         """What is stored of each video: `n_images`, `n_bytes` and the `last_image_no`."""

@@ -29,10 +29,10 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files below a folder."""
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, and those above it, if they are absent."""
     system, path = _resolve(spark, folder)
-    return system.getContentSummary(path).getLength()
+    system.mkdirs(path)
 
 
 def size_and_time(spark: SparkSession, location: str) -> tuple[int, int]:

@@ -1,164 +1,123 @@
-"""Parquet tables that are appended to or merged into, and that readers see whole or not at all.
+"""Partitioned Parquet tables that are appended to or merged into. Any tool can read them.
 
-Every write goes to a new folder below the table's location, and a small manifest then names the folders that
-make up the table. A run that stops midway therefore leaves the earlier table readable. `Table.stale_folders` lists
-what a retention policy may remove. A table has one writer at a time. For results that are written in one go, see
-`exports`.
+A table has a folder `section=<n>` per value of one partition column. A write filters on the sections that its rows
+fall in, and Spark prunes the others. Appending is an anti-join and Spark's own append. Merging is an anti-join and a
+union, which rewrites the sections that it touches.
+
+Spark's dynamic overwrite would delete those sections before their successors are in place, so a stop could lose them.
+They are written beside the table instead, and count from the one rename that calls them `_pending`. What they replace
+moves to `_replaced`, for a retention policy to clear. A table has one writer at a time. For results that are written
+in one go, see `exports`.
 """
 
 from __future__ import annotations
 
-import dataclasses
+import json
 import uuid
-from collections.abc import Collection, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from featurelab.operators.joins import attach
-from featurelab.sources import manifests, storage
+from featurelab.runtime import checkpoint
+from featurelab.sources import storage
 from featurelab.sources.exports import subfolders
-from featurelab.sources.manifests import Manifest
 
-# How many writes may pile up, and the share of the table's size at which upserts are folded into it.
-MAX_PENDING_UPSERTS = 8
-REWRITE_SHARE = 0.25
-# Section numbers wrap around, which bounds what a write collects and lists.
+# Section numbers wrap around, which bounds the filter that a write collects.
 MAX_SECTIONS = 4096
-
-
-def _section(part: str) -> str:
-    return part.partition("/")[2]
-
-
-def _divide(parts: Sequence[str], sections: Collection[str]) -> tuple[list[str], list[str]]:
-    """The parts in some sections, and the others."""
-    return [p for p in parts if _section(p) in sections], [p for p in parts if _section(p) not in sections]
-
-
-def _writes(parts: Sequence[str]) -> list[str]:
-    return list(dict.fromkeys(part.partition("/")[0] for part in parts))
+# A table without rows has no Parquet file to tell its columns.
+SCHEMA_FILE = "_schema.json"
 
 
 class Table:
     """A table at a location that all executors share.
 
-    `section` is an integer that follows from a row's key, such as its week. Each section gets its own folders, so
-    that a write opens only the sections that it touches. Reading the whole table does not need it.
+    `section` is an integer that follows from a row's key, such as its week. Reading does not need it.
     """
 
     def __init__(self, spark: SparkSession, location: str, section: Column | None = None):
-        self.spark = spark
-        self.location = str(location).rstrip("/")
-        self.section = None if section is None else F.pmod(F.zeroifnull(section), F.lit(MAX_SECTIONS))
+        self.spark, self.location = spark, str(location).rstrip("/")
+        self._section = F.pmod(F.zeroifnull(F.lit(section)), F.lit(MAX_SECTIONS))
+        self._pending = f"{self.location}/_pending"
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._manifest() is not None
-
-    def parts(self) -> list[str]:
-        """The names of the folders that hold the table's rows now."""
-        manifest = self._manifest()
-        return [*manifest.parts, *manifest.upserts] if manifest else []
-
-    def stale_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, which no new reader uses. Ask while nothing is writing."""
-        written = {name for name in storage.list_names(self.spark, self.location) if name.startswith("part-")}
-        return self._folders(sorted(written.difference(_writes(self.parts()))))
-
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The rows as of the last completed write; if asked, only the sections that the rows of `near` fall in."""
-        manifest = self._manifest()
-        if manifest is None:
+        return any(storage.exists(self.spark, f"{folder}/{SCHEMA_FILE}") for folder in (self.location, self._pending))
+
+    def read(self) -> DataFrame:
+        """The rows as of the last completed write, also if that stopped before all its sections were in place."""
+        folders = (self.location, self._pending)
+        newest = {name: f"{folder}/{name}" for folder in folders for name in storage.list_names(self.spark, folder)}
+        if SCHEMA_FILE not in newest:
             raise FileNotFoundError(f"No completed table at {self.location}")
-        if near is not None and self.section is not None:
-            sections = {f"section={number}" for (number,) in near.select(self.section).distinct().collect()}
-            parts, upserts = (_divide(names, sections)[0] for names in (manifest.parts, manifest.upserts))
-            manifest = dataclasses.replace(manifest, parts=parts, upserts=upserts)
-        return self._rows(manifest)
+        schema = StructType.fromJson(json.loads(storage.read_bytes(self.spark, newest[SCHEMA_FILE])))
+        sections = [folder for name, folder in newest.items() if name.startswith("section=")]
+        sources = sections if "_pending" in newest else [self.location]
+        return self.spark.read.schema(schema).parquet(*sources, recursiveFileLookup=True)
 
-    def replace(self, df: DataFrame) -> None:
+    def replace(self, df: DataFrame, organise_by: Sequence[str] = ()) -> None:
         """Make `df` the whole table."""
-        self._commit(Manifest(df.schema.jsonValue(), self._parts_of(self.stage(df))))
+        self._settle()
+        draft = self._draft(df, organise_by)
+        for name in storage.list_names(self.spark, self.location):
+            if name.startswith("section="):
+                storage.make_folder(self.spark, f"{draft}/{name}")
+        self._commit(draft)
 
-    def stage(self, df: DataFrame, organise_by: Sequence[str] = ()) -> str:
-        """Write rows to a new folder that readers do not see yet, and return its name for `add`."""
-        name = f"part-{uuid.uuid4().hex}"
-        folders = ({} if self.section is None else {"section": self.section}) | subfolders(organise_by)
+    def append_new(self, df: DataFrame, keys: Sequence[str], organise_by: Sequence[str] = ()) -> None:
+        """Append the rows whose keys are not stored yet, so that loading them again only finishes a stopped load."""
+        if not self.exists():
+            self.replace(df, organise_by)
+            return
+        df = checkpoint(df)
+        # Looking the stored keys up among the new ones spares them a shuffle while the new ones are few.
+        known = attach(self.rows_near(df).select(*keys), df.select(*keys).distinct(), keys, "inner")
+        writer = self._writer(df.join(known, list(keys), "left_anti").select(*df.columns), organise_by)
+        # Under its own attempt number, this job does not also commit the tasks that a stopped one left behind.
+        writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31).parquet(self.location, "append")
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Replace all rows of the non-null keys in `changes`, and add new keys."""
+        if not self.exists():
+            self.replace(changes)
+            return
+        changes = checkpoint(changes)
+        unchanged = self.rows_near(changes).join(changes.select(*keys), list(keys), "left_anti")
+        self._commit(self._draft(changes.unionByName(unchanged)))
+
+    def rows_near(self, df: DataFrame) -> DataFrame:
+        """For the writer: the stored rows of only the sections that the rows of `df` fall in."""
+        self._settle()
+        schema = StructType.fromJson(json.loads(storage.read_bytes(self.spark, f"{self.location}/{SCHEMA_FILE}")))
+        sections = [number for (number,) in df.select(self._section).distinct().collect()]
+        stored = self.spark.read.schema(StructType([*schema]).add("section", "integer")).parquet(self.location)
+        return stored.where(F.col("section").isin(sections)).select(*schema.names)
+
+    def _writer(self, df: DataFrame, organise_by: Sequence[str]) -> DataFrameWriter:
+        folders = {"section": self._section} | subfolders(organise_by)
         # Gathering each folder's rows keeps the files few, and a folder with very many rows is still split.
-        rows = df.withColumns(folders).hint("rebalance", *folders) if folders else df
-        rows.write.partitionBy(*folders).parquet(f"{self.location}/{name}")
-        return name
+        return df.withColumns(folders).hint("rebalance", *folders).write.partitionBy(*folders)
 
-    def add(self, staged: str, schema: StructType) -> None:
-        """Append a staged folder to a table that takes no upserts."""
-        self._commit(Manifest(schema.jsonValue(), [*self.parts(), *self._parts_of(staged)]))
+    def _draft(self, df: DataFrame, organise_by: Sequence[str] = ()) -> str:
+        draft = f"{self.location}/_drafts/{uuid.uuid4().hex}"
+        self._writer(df, organise_by).parquet(draft)
+        storage.write_new(self.spark, f"{draft}/{SCHEMA_FILE}", df.schema.json().encode())
+        return draft
 
-    def append_new(self, df: DataFrame, keys: Sequence[str], organise_by: Sequence[str] = ()) -> None:
-        """Append the rows whose keys are not stored yet, so that loading them again adds nothing."""
-        new = df
-        if self.exists():
-            # Looking the stored keys up among the new ones spares them a shuffle while the new ones are few.
-            known = attach(self.read(near=df).select(*keys), df.select(*keys).distinct(), keys, "inner")
-            new = df.join(known, list(keys), "left_anti").select(*df.columns)
-        self.add(self.stage(new, organise_by), df.schema)
+    def _commit(self, draft: str) -> None:
+        storage.move_new(self.spark, draft, self._pending)
+        self._settle()
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Replace all rows of the non-null keys in `changes` and add new keys, writing only the changes."""
-        earlier, staged = self._manifest(), self.stage(changes)
-        if earlier is None:
-            self.add(staged, changes.schema)
+    def _settle(self) -> None:
+        """Move what is pending into place, which a stopped run may have begun."""
+        if not storage.exists(self.spark, self._pending):
             return
-        manifest = dataclasses.replace(earlier, upserts=[*earlier.upserts, *self._parts_of(staged)], keys=list(keys))
-        self._commit(self._compacted(manifest) if len(_writes(manifest.upserts)) > MAX_PENDING_UPSERTS else manifest)
-
-    def _compacted(self, manifest: Manifest) -> Manifest:
-        """Merge the upserts into one. Their sections are rewritten only once they are a fair share of those."""
-        touched, untouched = _divide(manifest.parts, set(map(_section, manifest.upserts)))
-        if self._size(manifest.upserts) < self._size(touched) * REWRITE_SHARE:
-            return dataclasses.replace(manifest, upserts=self._parts_of(self.stage(self._upserted_rows(manifest))))
-        rewritten = self.stage(self._rows(dataclasses.replace(manifest, parts=touched)))
-        return dataclasses.replace(manifest, parts=[*untouched, *self._parts_of(rewritten)], upserts=[])
-
-    def _upserted_rows(self, manifest: Manifest) -> DataFrame:
-        """For each key, its rows in the last upsert that has it."""
-        by_write = ([part for part in manifest.upserts if part.startswith(name)] for name in _writes(manifest.upserts))
-        upserts = [self._scan(manifest, parts) for parts in by_write]
-        if len(upserts) == 1:
-            return upserts[0]
-        changes = reduce(DataFrame.union, (rows.withColumn("_upsert", F.lit(n)) for n, rows in enumerate(upserts)))
-        newest = changes.groupBy(*manifest.keys).agg(F.max("_upsert").alias("_upsert"))
-        return changes.join(newest, newest.columns, "left_semi").select(*upserts[0].columns)
-
-    def _rows(self, manifest: Manifest) -> DataFrame:
-        sections = set(map(_section, manifest.upserts))
-        touched, untouched = (self._scan(manifest, parts) for parts in _divide(manifest.parts, sections))
-        if not manifest.upserts:
-            return untouched
-        changed_keys = self._scan(manifest, manifest.upserts).select(*manifest.keys).distinct()
-        unchanged = touched.join(changed_keys, changed_keys.columns, "left_anti")
-        return untouched.unionByName(unchanged).unionByName(self._upserted_rows(manifest))
-
-    def _scan(self, manifest: Manifest, parts: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
-        return reader.parquet(*self._folders(parts), recursiveFileLookup=True)
-
-    def _parts_of(self, staged: str) -> list[str]:
-        if self.section is None:
-            return [staged]
-        names = storage.list_names(self.spark, f"{self.location}/{staged}")
-        return [f"{staged}/{name}" for name in names if name.startswith("section=")]
-
-    def _folders(self, parts: Sequence[str]) -> list[str]:
-        return [f"{self.location}/{part}" for part in parts]
-
-    def _size(self, parts: Sequence[str]) -> int:
-        return sum(storage.size_in_bytes(self.spark, folder) for folder in self._folders(parts))
-
-    def _manifest(self) -> Manifest | None:
-        return manifests.current(self.spark, self.location)
-
-    def _commit(self, manifest: Manifest) -> None:
-        manifests.commit(self.spark, self.location, manifest)
+        shelf = f"{self.location}/_replaced/{uuid.uuid4().hex}"
+        present = set(storage.list_names(self.spark, self.location))
+        for name in storage.list_names(self.spark, self._pending):
+            if name in present:
+                storage.move_new(self.spark, f"{self.location}/{name}", f"{shelf}/{name}")
+            storage.move_new(self.spark, f"{self._pending}/{name}", f"{self.location}/{name}")
+        storage.move_new(self.spark, self._pending, f"{shelf}/_pending")

@@ -1,11 +1,10 @@
-"""Fixed events, stored so that an as-of join for a few instants reads only the periods that they fall in."""
+"""Fixed events, stored so that an as-of join for a few instants reads little more than their own periods."""
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.runtime import scratch_folder
@@ -18,38 +17,35 @@ def period_of(time: str) -> Column:
     return F.floor((F.unix_date(F.col(time).cast("date")).cast("bigint") * 24 + F.hour(time)) / HOURS_PER_PERIOD)
 
 
-def stored_by_period(rows: DataFrame, purpose: str) -> DataFrame:
+def stored_by_period(rows: DataFrame, purpose: str, *above: str) -> DataFrame:
     """Write rows once, as Parquet with a folder per `period`, so that a filter on it leaves the others unopened."""
-    location = scratch_folder(rows.sparkSession, purpose)
+    location, folders = scratch_folder(rows.sparkSession, purpose), [*above, "period"]
     # Gathering each period's rows keeps the files few, and a period with very many rows is still split.
-    rows.hint("rebalance", "period").write.partitionBy("period").parquet(location)
+    rows.hint("rebalance", *folders).write.partitionBy(*folders).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 class Timeline:
-    """Every period that has events holds those, and each key's latest event from before it.
+    """The events by period, and as a `summary` the last event of each key in each period in which it has any.
 
-    An event has a key `on`, a `time` and at most one value, as in `operators.joins.latest_known`. Only the list of
-    periods is collected, which the calendar bounds.
+    So the `table` has at most two rows per event. An event has a key `on`, a `time` and at most one value, as in
+    `operators.joins.latest_known`.
     """
 
     def __init__(self, events: DataFrame, on: Sequence[str], time: str):
-        self._columns = events.columns
-        timed = events.withColumn("period", period_of(time))
-        self._periods = sorted(period for (period,) in timed.select("period").distinct().collect())
-        until = F.lead("period").over(Window.partitionBy(*on).orderBy("period"))
-        periods = F.lit(self._periods).cast("array<bigint>")
-        later = F.filter(periods, lambda period: (period > F.col("period")) & (period <= F.coalesce("until", period)))
-        carried = (
-            timed.groupBy(*on, "period")
-            .agg(F.max(F.struct(time, *events.drop(*on, time).columns)).alias("latest"))
-            .withColumn("until", until)
-            .select(*on, "latest.*", F.explode(later).alias("period"))
-        )
-        self._events = stored_by_period(timed.unionByName(carried), "timeline")
+        self._columns, self._on = events.columns, list(on)
+        timed = events.withColumns({"summary": F.lit(0), "period": period_of(time)})
+        last = F.max(F.struct(time, *events.drop(*on, time).columns)).alias("last")
+        summaries = timed.groupBy(*on, "period").agg(last).select(*on, "last.*", F.lit(1).alias("summary"), "period")
+        self.table = stored_by_period(timed.unionByName(summaries), "timeline", "summary")
 
     def around(self, questions: DataFrame, asked_at: str) -> DataFrame:
-        """All events that can be the latest one at some question's instant."""
-        asked = questions.select(period_of(asked_at)).distinct().collect()
-        needed = {self._periods[place - 1] for (period,) in asked if (place := bisect_right(self._periods, period))}
-        return self._events.where(F.col("period").isin(sorted(needed))).select(*self._columns)
+        """All events that can be the latest one for some question: those of its period, and the earlier summaries.
+
+        Only the list of periods is collected, which the calendar bounds.
+        """
+        asked = sorted(period for (period,) in questions.select(period_of(asked_at)).dropna().distinct().collect())
+        period = F.col("period")
+        wanted = F.when(F.col("summary") == 1, period < max(asked, default=None)).otherwise(period.isin(asked))
+        keys = questions.select(*self._on).distinct()
+        return self.table.where(wanted).join(keys, self._on, "left_semi").select(*self._columns)

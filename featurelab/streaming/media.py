@@ -4,20 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurelab.functions.numbers import whole_divide
 from featurelab.operators.joins import Lookup
 from featurelab.operators.pictures import apply_models
 from featurelab.plans.photos.catalogue import check_files
 from featurelab.plans.photos.classifiers import load_classifiers, p_cracked, predicted_class
-from featurelab.plans.videos.frames import name_images, sample_frames, sampling_settings, without_copies
-from featurelab.runtime import checkpoint, scratch_folder
+from featurelab.plans.videos.frames import name_images, sample_frames, sampling_settings, video_section, without_copies
+from featurelab.runtime import scratch_folder
 from featurelab.sources.file_tree import inspect_bitmaps
 from featurelab.sources.inputs import read_input
 from featurelab.sources.tables import Table
 from featurelab.streaming.feeds import append_stream, merge_stream, read_feed
 
-VIDEOS_PER_SECTION = 1024
-
 
 def stream_frame_sampling(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add every k-th frame to the image dataset as it arrives, once.
@@ -30,11 +27,11 @@ def stream_frame_sampling(spark: SparkSession, data_dir: str, output: str | None
     settings = Lookup(sampling_settings(read_input(spark, data_dir, "videos")), ["video_id"])
 
     def add_images(table: Table, frames: DataFrame) -> None:
-        images = checkpoint(name_images(without_copies(sample_frames(frames, settings))).drop("image_no"))
+        images = name_images(without_copies(sample_frames(frames, settings))).drop("image_no")
         table.append_new(images, ["video_id", "frame_no"], organise_by=["image_class"])
 
     frames = read_feed(spark, data_dir, "video_frames", output)
-    return merge_stream(frames, output, "images", add_images, section=whole_divide("video_id", VIDEOS_PER_SECTION))
+    return merge_stream(frames, output, "images", add_images, section=video_section())
 
 
 def stream_image_scoring(

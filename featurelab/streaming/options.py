@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from featurelab.functions.numbers import whole_divide
 from featurelab.operators.joins import attach
 from featurelab.operators.pricing import GREEKS, RISK_FREE_RATE, STANDARD
 from featurelab.plans.options.features import DERIVED_INPUTS, TARGET, derive_features, short_dated
@@ -17,6 +19,13 @@ from featurelab.sources.tables import Table
 from featurelab.sources.vendor_lines import KEY_FIELDS, accepted_quotes, parse_lines, rejected_lines
 from featurelab.streaming.feeds import append_stream, merge_stream, read_feed, state_off_the_heap
 
+REQUESTS_PER_SECTION = 2**22
+
+
+def _expiry_month(expiry: str) -> Column:
+    """Merged tables are partitioned by this, so that a batch leaves alone what has expired in earlier months."""
+    return F.year(expiry) * 12 + F.month(expiry)
+
 
 def stream_option_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse vendor lines as they arrive, append the features of short-dated quotes, and quarantine bad lines."""
@@ -42,7 +51,8 @@ def stream_contract_outcomes(spark: SparkSession, data_dir: str, output: str | N
     quotes = read_feed(spark, data_dir, "option_history", output, columns=[*CONTRACT, "dte", TARGET])
     # No quote is ever too late, so the state keeps every contract that was ever seen.
     with state_off_the_heap(spark):
-        return merge_stream(contract_outcomes(quotes), output, "contracts", partial(Table.upsert, keys=CONTRACT))
+        upsert = partial(Table.upsert, keys=CONTRACT)
+        return merge_stream(contract_outcomes(quotes), output, "contracts", upsert, _expiry_month("expire_date"))
 
 
 def _merge_chains(table: Table, batch: DataFrame) -> None:
@@ -52,7 +62,7 @@ def _merge_chains(table: Table, batch: DataFrame) -> None:
     """
     rows = batch
     if table.exists():
-        rows = rows.unionByName(attach(table.read(), batch.select(*CHAIN).distinct(), CHAIN, "inner"))
+        rows = rows.unionByName(attach(table.rows_near(batch), batch.select(*CHAIN).distinct(), CHAIN, "inner"))
     rows = checkpoint(rows.distinct())
     table.upsert(attach(rows, newest_snapshots(rows), SNAPSHOT, "inner"), CHAIN)
 
@@ -61,7 +71,7 @@ def stream_current_put_chains(spark: SparkSession, data_dir: str, output: str |
     """Keep only the newest put chain of each ticker and expiry as scraped snapshots arrive."""
     output = output or scratch_folder(spark, "stream-chains")
     scraped = read_feed(spark, data_dir, "put_chains", output)
-    rows = merge_stream(scraped, output, "current_chains", _merge_chains)
+    rows = merge_stream(scraped, output, "current_chains", _merge_chains, _expiry_month("expiry"))
     return clean_chains(rows).select(*CHAIN, "strike", "fetched_at", *QUOTED)
 
 
@@ -78,10 +88,10 @@ def stream_request_valuation(
     def answer(table: Table, batch: DataFrame) -> None:
         requests = checkpoint(parse_requests(batch.distinct()))
         valued = value_requests(market.look_up(requests), STANDARD, rate)
-        table.upsert(valued.select("request_id", "status", "fair_price", *GREEKS), ["request_id"])
+        table.append_new(valued.select("request_id", "status", "fair_price", *GREEKS), ["request_id"])
 
     feed = read_feed(spark, data_dir, "price_requests", output)
-    return merge_stream(feed, output, "answers", answer)
+    return merge_stream(feed, output, "answers", answer, whole_divide("request_id", REQUESTS_PER_SECTION))
 
 
 JOBS = (

@@ -24,7 +24,7 @@ def test_saving_again_replaces_a_model_unless_the_save_stops(spark, tmp_path, mo
     store.save({name: first})
     store.save({name: second})
     with monkeypatch.context() as patched:
-        patched.setattr(Table, "_commit", lambda table, manifest: None)
+        patched.setattr(Table, "_commit", lambda table, draft: None)
         store.save({name: third, "never finished": third})
     loaded = store.load([name])[name]
     assert (loaded.sizes, loaded.activations) == ((2, 3, 1), ("tanh", "linear"))

@@ -129,7 +129,7 @@ def test_deliveries_merge_in_any_order_and_survive_a_stop(spark, awkward, tmp_pa
     deliveries.store_history(features.read_history(spark, awkward), output)
     before = set(merged(spark, output, "current_quotes").collect())
 
-    def stop(table, manifest):
+    def stop(table, draft):
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
@@ -149,7 +149,7 @@ def test_a_delivery_opens_only_the_weeks_of_its_quotes(spark, awkward, tmp_path)
     history = features.read_history(spark, awkward)
     next_week = history.withColumn("quote_unixtime", history.quote_unixtime + deliveries.SECONDS_PER_SECTION)
     deliveries.store_history(history.union(next_week), str(tmp_path))
-    with damaged(tmp_path.glob("current_quotes/*/section=1/*.parquet")):
+    with damaged(tmp_path.glob("current_quotes/section=1/*.parquet")):
         deliveries.merge_deliveries(read_input(spark, awkward, "option_csv_lines"), str(tmp_path))
     first_week = merged(spark, tmp_path, "current_quotes").where("quote_unixtime < 2000")
     expected = f"SELECT * EXCLUDE action FROM ({sql.HISTORY_UPSERT})"

@@ -1,10 +1,11 @@
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from featurelab.runtime import local_table
-from featurelab.sources import storage, tables
+from featurelab.sources import storage
 from featurelab.sources.tables import Table
 from featurelab.sources.timeline import HOURS_PER_PERIOD, Timeline
 from tests.awkward_rows import at
@@ -15,76 +16,93 @@ def _rows(spark, *rows):
     return local_table(spark, rows, "key int, value string")
 
 
-def _files_scanned(collected):
-    scans = collected._jdf.queryExecution().executedPlan().collectLeaves()
-    metrics = [scans.apply(n).metrics() for n in range(scans.size())]
-    return sum(scan.apply("numFiles").value() for scan in metrics if scan.contains("numFiles"))
+def _by_tens(spark, location):
+    return Table(spark, location, section=F.floor(F.col("key") / 10))
 
 
 def test_replacing_hides_the_old_rows_without_deleting_them(spark, tmp_path):
-    table = Table(spark, tmp_path)
-    table.replace(_rows(spark, (1, "old")))
-    (old,) = map(str, tmp_path.glob("part-*"))
+    table = _by_tens(spark, tmp_path)
+    table.replace(_rows(spark, (1, "old"), (11, "old")))
     table.replace(_rows(spark, (2, "new")))
     assert table.read().collect() == [(2, "new")]
-    assert table.stale_folders() == [old]
-    assert Path(old).is_dir()
+    assert len(list(tmp_path.glob("_replaced/*/section=*/*.parquet"))) == 2
 
 
-def test_staged_rows_are_not_read(spark, tmp_path):
+def test_the_rows_of_an_unfinished_write_are_not_read(spark, tmp_path, monkeypatch):
     table = Table(spark, tmp_path)
-    table.stage(_rows(spark, (1, "unfinished")))
+    monkeypatch.setattr(Table, "_commit", lambda table, draft: None)
+    table.replace(_rows(spark, (1, "unfinished")))
     with pytest.raises(FileNotFoundError):
         table.read()
 
 
 def test_appending_opens_only_the_sections_of_the_new_rows(spark, tmp_path):
-    table = Table(spark, tmp_path, section=F.floor(F.col("key") / 10))
+    table = _by_tens(spark, tmp_path)
     table.append_new(_rows(spark, (1, "a"), (11, "b")), ["key"])
-    with damaged(tmp_path.glob("*/section=0/*.parquet")):
+    with damaged(tmp_path.glob("section=0/*.parquet")):
         table.append_new(_rows(spark, (11, "again"), (12, "c"), (-25, "d")), ["key"])
     assert sorted(table.read().collect()) == [(-25, "d"), (1, "a"), (11, "b"), (12, "c")]
 
 
-def test_upserts_and_their_compaction_open_only_their_own_sections(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 1)
-    table = Table(spark, tmp_path, section=F.floor(F.col("key") / 10))
-    table.replace(_rows(spark, (1, "a"), (11, "b"), (12, "c")))
-    with damaged(tmp_path.glob("*/section=0/*.parquet")):
-        for value in "def":
-            table.upsert(_rows(spark, (11, value), (21, value)), ["key"])
-        assert sorted(table.read(near=_rows(spark, (19, ""))).collect()) == [(11, "f"), (12, "c")]
-    assert sorted(table.read().collect()) == [(1, "a"), (11, "f"), (12, "c"), (21, "f")]
+def test_an_append_does_not_commit_what_a_stopped_one_left(spark, tmp_path):
+    table = _by_tens(spark, tmp_path)
+    table.append_new(_rows(spark), ["key"])
+    _rows(spark, (1, "a")).write.parquet(str(tmp_path / "_temporary/0/task_1_0000_m_000000/section=0"))
+    table.append_new(_rows(spark, (1, "a")), ["key"])
+    assert table.read().collect() == [(1, "a")]
 
 
-def test_a_timeline_reads_one_period_for_one_late_question(spark):
-    ticks = [("busy", at(60 * hour), float(hour)) for hour in range(72)] + [("quiet", at(-5000), 7.0)]
-    timeline = Timeline(local_table(spark, ticks, "key string, time timestamp_ntz, price double"), ["key"], "time")
-    for minutes, prices in ((60 * 27, [7, *range(25, 32)]), (10**6, [7, *range(67, 72)]), (-(10**6), [])):
-        events = timeline.around(local_table(spark, [(at(minutes),)], "asked timestamp_ntz"), "asked")
-        assert (sorted(row.price for row in events.collect()), _files_scanned(events)) == (prices, bool(prices))
+def test_upserts_replace_whole_keys_in_plain_parquet_and_open_only_their_sections(spark, tmp_path):
+    table = _by_tens(spark, tmp_path)
+    table.upsert(_rows(spark, (1, "a"), (11, "b"), (11, "c"), (12, "d")), ["key"])
+    with damaged(tmp_path.glob("section=0/*.parquet")):
+        for changes in ([(11, "e"), (21, "e")], [(21, "f"), (21, "g")]):
+            table.upsert(_rows(spark, *changes), ["key"])
+        assert sorted(table.rows_near(_rows(spark, (19, ""))).collect()) == [(11, "e"), (12, "d")]
+    for rows in (table.read(), spark.read.parquet(str(tmp_path)).drop("section")):
+        assert sorted(rows.collect()) == [(1, "a"), (11, "e"), (12, "d"), (21, "f"), (21, "g")]
 
 
-def test_a_timeline_is_plain_parquet_in_which_distant_periods_stay_apart(spark):
-    ticks = [("key", at(0), 1.0), ("key", at(60 * HOURS_PER_PERIOD * tables.MAX_SECTIONS), 2.0)]
-    timeline = Timeline(local_table(spark, ticks, "key string, time timestamp_ntz, price double"), ["key"], "time")
-    events = timeline.around(local_table(spark, [(at(1),)], "asked timestamp_ntz"), "asked")
-    assert ([row.price for row in events.collect()], _files_scanned(events)) == ([1.0], 1)
-    (folder,) = {name.partition("/period=")[0] for name in events.inputFiles()}
-    assert spark.read.parquet(folder).select("period").distinct().count() == 2
+@pytest.mark.parametrize(("renames", "value"), [(1, "old"), (2, "new"), (5, "new"), (7, "new"), (8, "new")])
+def test_a_merge_that_stops_between_two_renames_counts_wholly_or_not(spark, tmp_path, monkeypatch, renames, value):
+    table, allowed, move = _by_tens(spark, tmp_path), iter(range(renames)), storage.move_new
+    table.replace(_rows(spark, (1, "old"), (11, "old")))
 
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*arguments)
 
-@pytest.mark.parametrize(("rewrite_share", "parts_left"), [(0.25, 1), (100, 2)])
-def test_upserts_replace_whole_keys_and_are_compacted(spark, tmp_path, monkeypatch, rewrite_share, parts_left):
-    monkeypatch.setattr(tables, "REWRITE_SHARE", rewrite_share)
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
-    table = Table(spark, tmp_path)
-    for changes in ([(1, "a"), (1, "b"), (2, "c")], [(1, "d"), (3, "e")], [(3, "f"), (3, "g")]):
-        table.upsert(_rows(spark, *changes), ["key"])
-    assert sorted(table.read().collect()) == [(1, "d"), (2, "c"), (3, "f"), (3, "g")]
-    table.upsert(_rows(spark, (2, "h")), ["key"])
-    assert sorted(table.read().collect()) == [(1, "d"), (2, "h"), (3, "f"), (3, "g")]
-    assert len(table.parts()) == parts_left
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(storage, "move_new", move_or_stop)
+        table.upsert(_rows(spark, (1, "new"), (11, "new")), ["key"])
+    assert sorted(table.read().collect()) == [(1, value), (11, value)]
+    assert table.rows_near(_rows(spark, (11, ""))).collect() == [(11, value)]
+
+
+def _timeline(spark, ticks):
+    return Timeline(local_table(spark, ticks, "key string, time timestamp_ntz, price double"), ["key"], "time")
+
+
+def _asked(spark, minutes, *keys):
+    return local_table(spark, [(key, at(minutes)) for key in keys], "key string, asked timestamp_ntz")
+
+
+def test_a_timeline_reads_the_events_of_one_period_and_the_summaries_before_it(spark):
+    ticks = [("busy", at(60 * hour), float(hour)) for hour in range(72)]
+    timeline = _timeline(spark, [*ticks, ("quiet", at(-5000), 0.5), ("not asked", at(0), -1.0)])
+    unneeded = timeline.table.where("price > 31 OR (summary = 0 AND price < 26)").select(F.input_file_name())
+    with damaged({Path(urlparse(name).path) for (name,) in unneeded.collect()}):
+        for minutes, prices in ((60 * 27, [0.5, 1, 7, 13, 19, *range(25, 32)]), (-(10**6), [])):
+            events = timeline.around(_asked(spark, minutes, "busy", "quiet"), "asked")
+            assert sorted(row.price for row in events.collect()) == prices
+    assert max(row.price for row in timeline.around(_asked(spark, 10**6, "busy"), "asked").collect()) == 71
+
+
+def test_a_timeline_is_plain_parquet_that_grows_with_its_events_alone(spark):
+    timeline = _timeline(spark, [(f"key {n}", at(6 * HOURS_PER_PERIOD * n), 1.0) for n in range(200)])
+    (folder,) = {name.partition("/summary=")[0] for name in timeline.table.inputFiles()}
+    assert spark.read.parquet(folder).count() == 400
 
 
 def test_a_small_file_is_never_overwritten(spark, tmp_path):
