@@ -1,38 +1,35 @@
-"""Training rows that are packed once on the executors and then passed over many times."""
+"""Training rows packed into NumPy blocks on the executors, and passes over them."""
 
 from __future__ import annotations
 
 import gc
 import math
-import uuid
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from itertools import groupby, pairwise
-from operator import attrgetter
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from featurelab.arrow_columns import as_matrix, pickled, unpickled
+from featurelab.arrow_columns import as_matrix, pickled
 from featurelab.functions.numbers import whole_divide
 from featurelab.models.learner import Learner
+from featurelab.models.step_log import StepLog, step_table
 from featurelab.models.sums import FAN_IN, Sums, add, add_up, merge_slots
 from featurelab.operators.ordering import shuffle_rows
 from featurelab.runtime import checkpoint, ship_package
-from featurelab.sources import storage
 
 SHUFFLE_SEED = 0
 MIN_TASKS = 8
 # A task holds one block in memory at a time, and its partition stays far below an executor's memory.
 VALUES_PER_PARTITION = 2**27
 
-STEP_SCHEMA = "learner bigint, block bigint, epoch bigint, step bigint, n_rows double, loss double, n_right double"
 _PARTIALS_SCHEMA = StructType().add("slot", LongType()).add("sums", BinaryType())
 
 
@@ -54,12 +51,25 @@ class Block(NamedTuple):
 Pass = Callable[[Learner, Block], dict[str, np.ndarray]]
 
 
+class Logging(NamedTuple):
+    """Where a pass keeps its scores by step, what the learners are called there, and the steps of a full block."""
+
+    log: StepLog
+    names: Sequence[str]
+    steps_per_block: int
+
+
+def _inputs(features: pa.Array) -> np.ndarray:
+    if features.type in (pa.binary(), pa.large_binary()):
+        return np.frombuffer(b"".join(features.to_pylist()), np.uint8).reshape(len(features), -1)
+    inputs = as_matrix(features)
+    return inputs.astype(np.uint8) if inputs.dtype.kind == "i" and 0 <= inputs.min() and inputs.max() <= 255 else inputs
+
+
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
-        inputs = as_matrix(batch["features"])
-        if inputs.dtype.kind == "i" and 0 <= inputs.min() and inputs.max() <= 255:
-            inputs = inputs.astype(np.uint8)
-        labels, parts, numbers = (batch[name].to_numpy() for name in ("label", "part", "block"))
+        inputs = _inputs(batch["features"])
+        labels, parts, numbers = (batch[name].to_numpy() for name in ("label", "part", "number"))
         for start, end in pairwise([0, *np.flatnonzero(np.diff(numbers)) + 1, len(batch)]):
             yield Block(inputs[start:end], labels[start:end], parts[start:end], int(numbers[start]))
 
@@ -67,22 +77,12 @@ def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number, pieces in groupby(_pieces(batches), attrgetter("number")):
         arrays = map(np.concatenate, zip(*(piece[:3] for piece in pieces)))
-        yield pa.record_batch({"block": pickled((*arrays, number))})
-
+        yield pa.record_batch({"number": [number], "block": pickled(tuple(arrays))})
 
-def _step_table(learner: int, block: int, first_epoch: int, by_step: np.ndarray) -> pa.Table:
-    epoch, step = np.indices(by_step.shape[:2]).reshape(2, -1)
-    places = {"learner": np.full_like(step, learner), "block": np.full_like(step, block), "epoch": first_epoch + epoch}
-    return pa.table(places | {"step": step} | dict(zip(("n_rows", "loss", "n_right"), by_step.reshape(-1, 3).T)))
 
-
-def _write_steps(folder: str, slot: int, steps: pa.Table) -> None:
-    """A task's file appears whole, and under the same name in every attempt."""
-    system, path = storage.open_in_task(folder)
-    system.create_dir(path)
-    draft = f"{path}/_draft-{uuid.uuid4().hex}"
-    pq.write_table(steps, draft, filesystem=system)
-    system.move(draft, f"{path}/steps-{slot}.parquet")
+def pack_blocks(rows: DataFrame) -> DataFrame:
+    """One `block` of each run of examples with the same `number`. The features are arrays, or a byte per value."""
+    return rows.select("features", "label", "part", "number").mapInArrow(_pack, "number bigint, block binary")
 
 
 @cache
@@ -91,67 +91,77 @@ def _exempt_modules_from_collection() -> None:
     gc.freeze()
 
 
-class Examples:
-    """Rows with a unique `key`, `features`, a `label` and a small `part` number, packed into NumPy blocks.
+def _add_up_blocks(task: Pass, learners: Sequence[Learner], blocks: Iterable[Block], logging: Logging | None) -> Sums:
+    totals, steps = None, []
+    for block in blocks:
+        results = [task(learner, block) for learner in learners]
+        by_step = [sums.pop("by_step", None) for sums in results]
+        if logging:
+            first_step, logged = block.number * logging.steps_per_block + 1, zip(logging.names, learners, by_step)
+            steps += [step_table(name, learner.epoch + 1, first_step, scores) for name, learner, scores in logged]
+        totals = add(totals, results) if totals else results
+    if logging:
+        logging.log.write(steps)
+    return totals
+
+
+class Blocks:
+    """A table of packed blocks, each with its `number` and one of `n_slots` as its `slot`.
+
+    Results are added up slot by slot, so that they do not depend on which task reads which. Features are divided by
+    `divisor` when they are used, which lets pixels be kept as single bytes.
+    """
+
+    def __init__(self, table: DataFrame, n_slots: int, n_features: int, divisor: float):
+        self.table, self._n_slots, self._n_features, self._divisor = table, n_slots, n_features, divisor
+
+    def total(self, task: Pass, learners: Sequence[Learner], logging: Logging | None = None) -> Sums:
+        """Run `task` for every learner on every block in one job, and add up each learner's results."""
+        shared, divisor = self.table.sparkSession.sparkContext.broadcast(list(learners)), self._divisor
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _exempt_modules_from_collection()
+            rows = (row for batch in batches for row in zip(batch["slot"], batch["number"], batch["block"]))
+            for slot, packed in groupby(rows, itemgetter(0)):
+                blocks = (Block(*pickle.loads(data.as_buffer()), number.as_py(), divisor) for _, number, data in packed)
+                totals = _add_up_blocks(task, shared.value, blocks, logging)
+                yield pa.record_batch({"slot": [slot.as_py()], "sums": pickled(totals)})
+
+        partials = merge_slots(self.table.mapInArrow(run, _PARTIALS_SCHEMA), self._n_slots, down_to=FAN_IN)
+        try:
+            results = partials.toArrow()
+        finally:
+            shared.destroy()
+        no_rows = Block(np.zeros((0, self._n_features)), np.zeros(0, int), np.zeros(0, int))
+        return add_up(results) if results.num_rows else [task(learner, no_rows) for learner in learners]
+
+
+class Examples(Blocks):
+    """Rows with a unique `key`, `features`, a `label` and a small `part` number, packed once for many passes.
 
     The rows of each part are put in a seeded order, and block n takes the n-th `block_rows` of every part. Blocks
     and tasks therefore depend on the rows alone, not on their layout or on the cluster. The blocks are checkpointed
-    and then cached: a lost executor costs only a re-read. Features are divided by `divisor` when they are used,
-    which lets pixels be kept as single bytes.
+    and then cached: a lost executor costs only a re-read.
     """
 
     def __init__(self, rows: DataFrame, n_features: int, block_rows: int, divisor: float = 1.0):
-        self._spark, self._divisor = rows.sparkSession, divisor
-        self._no_rows = Block(np.zeros((0, n_features)), np.zeros(0, int), np.zeros(0, int))
-        ship_package(self._spark)
+        ship_package(rows.sparkSession)
         rows = checkpoint(rows.select("key", "features", "label", F.col("part").cast("tinyint")))
         sizes = [size for _, size in rows.groupBy("part").count().collect()]
         n_blocks = math.ceil(max(sizes, default=1) / block_rows)
         # Every task sends back a whole model, so tasks and their blocks grow in step until a partition is full.
         n_tasks = min(n_blocks, max(MIN_TASKS, math.isqrt(n_blocks), sum(sizes) * n_features // VALUES_PER_PARTITION))
-        blocks = (
+        slot = (F.col("number") % n_tasks).cast("int")
+        blocks = pack_blocks(
             shuffle_rows(rows, "key", SHUFFLE_SEED, by=["part"], start=0)
-            .withColumn("block", whole_divide("position", block_rows))
-            .repartitionById(n_tasks, (F.col("block") % n_tasks).cast("int"))
+            .withColumn("number", whole_divide("position", block_rows))
+            .repartitionById(n_tasks, slot)
             .sortWithinPartitions("position", "part")
-            .select("features", "label", "part", "block")
-            .mapInArrow(_pack, "block binary")
         )
-        self._blocks, self._n_tasks = checkpoint(blocks).persist(), n_tasks
+        super().__init__(checkpoint(blocks.withColumn("slot", slot)).persist(), n_tasks, n_features, divisor)
 
     def __enter__(self) -> Examples:
         return self
 
     def __exit__(self, *error) -> None:
-        self._blocks.unpersist()
-
-    def total(self, task: Pass, learners: Sequence[Learner], step_log: str | None = None) -> Sums:
-        """Run `task` for every learner on every block, and add up each learner's results.
-
-        Scores `by_step` are not added. If `step_log` names a new folder, the tasks write them there as Parquet with
-        the sums of `STEP_SCHEMA`.
-        """
-        shared, divisor = self._spark.sparkContext.broadcast(list(learners)), self._divisor
-        step_log = step_log and storage.qualified(self._spark, step_log)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _exempt_modules_from_collection()
-            slot, totals, steps = TaskContext.get().partitionId(), None, [_step_table(0, 0, 0, np.zeros((0, 0, 3)))]
-            for block in (Block(*packed, divisor) for batch in batches for packed in unpickled(batch["block"])):
-                results = [task(learner, block) for learner in shared.value]
-                for number, (learner, sums) in enumerate(zip(shared.value, results)):
-                    by_step = sums.pop("by_step", None)
-                    if step_log:
-                        steps.append(_step_table(number, block.number, learner.epoch + 1, by_step))
-                totals = add(totals, results) if totals else results
-            if step_log:
-                _write_steps(step_log, slot, pa.concat_tables(steps))
-            if totals:
-                yield pa.record_batch({"slot": [slot], "sums": pickled(totals)})
-
-        partials = merge_slots(self._blocks.mapInArrow(run, _PARTIALS_SCHEMA), self._n_tasks, down_to=FAN_IN)
-        try:
-            results = partials.toArrow()
-        finally:
-            shared.destroy()
-        return add_up(results) if results.num_rows else [task(learner, self._no_rows) for learner in learners]
+        self.table.unpersist()

@@ -1,6 +1,6 @@
 """One network per group, for any number of groups of any size.
 
-Every group learns by the rule of `fit_mini_batch`: a seeded shuffle is cut into replicas of so many batches, which
+Every group learns by the same rule: a seeded shuffle of its rows is cut into replicas of so many batches, which
 are averaged after each epoch. A task takes a bounded number of a group's replicas. Where that is all of them, it
 averages them itself; otherwise each epoch is a Spark job and the states stay in a DataFrame. The arithmetic is the
 same, and a group's model depends on its own rows alone.

@@ -1,22 +1,24 @@
 """Data-parallel training of dense networks.
 
-A pass is one Spark job over the packed examples, and all runs that are fitted together share it. There are two
-ways to learn:
+All runs that are fitted together share their Spark jobs. There are three ways to learn:
 
-* `fit_full_batch` adds up the exact gradient of all rows.
-* `fit_mini_batch` cuts a seeded shuffle into batches, each of which makes one update. A replica of the network takes
-  `batches_per_replica` consecutive batches, and then the replicas are averaged (local SGD; McMahan et al., 2017).
-  One job per step would not scale, because the steps grow with the data.
+* `fit_full_batch` adds up the exact gradient of all rows, once per epoch.
+* `fit_in_sequence` is plain mini-batch descent. Tasks share the gradient of each batch, so a step is a job.
+* `fit_mini_batch` is for batches too small to be worth a job. In each round a fixed number of replicas take some
+  consecutive batches each and are then averaged (local SGD; Stich, 2019). One replica is plain descent too.
 
-Either way one rule holds at every size, and the result does not depend on the cluster or the layout of the input.
+The last two reshuffle all rows in every epoch, and ten times the rows make ten times the updates in sequence. One rule
+holds at every size, and the result does not depend on the cluster or the layout of the input.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+import copy
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -24,14 +26,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions import ColumnOrName, as_column
-from featurelab.functions.vectors import name_of
-from featurelab.models.examples import STEP_SCHEMA, Examples
+from featurelab.models.examples import Blocks, Examples, Logging
+from featurelab.models.feed import Feed, Shuffle, seeded_shuffle
 from featurelab.models.learner import HELD_OUT, TRAINING, Learner
 from featurelab.models.passes import gradient_pass, learning_pass, measuring_pass
-from featurelab.runtime import local_table, scratch_folder
+from featurelab.models.step_log import StepLog, step_table
+from featurelab.runtime import concurrently, local_table
 
-# More batches per replica learn more in an epoch; fewer keep more executors busy.
+# More replicas keep more executors busy; fewer make more updates in sequence.
+REPLICAS = 8
+# More batches per replica take fewer jobs; fewer let the replicas drift apart less.
 BATCHES_PER_REPLICA = 32
+# The share of a batch that is worth a task of its own.
+ROWS_PER_TASK = 500
+STEPS_PER_LOG_FILE = 1000
 # The blocks of a whole-data gradient: large enough for fast matrix products, small enough to share out evenly.
 GRADIENT_BLOCK_ROWS = 256
 
@@ -94,59 +102,129 @@ def fit_full_batch(rows: DataFrame, runs: Sequence[Run], divisor: float = 1.0, p
             pending = updated
 
 
+def _batch_size(runs: Sequence[Run]) -> int:
+    sizes = {run.learner.recipe.batch_size for run in runs}
+    if len(sizes) > 1 or None in sizes:
+        raise ValueError("Runs that share their batches must have the same batch size")
+    return sizes.pop()
+
+
+def _feed(rows: DataFrame, runs: Sequence[Run], block_rows: int, round_rows: int, **options) -> Feed:
+    held_out = {run.learner.held_out for run in runs}
+    return Feed(rows, runs[0].learner.network.sizes[0], block_rows, round_rows, held_out, **options)
+
+
+def _measurement(feed: Feed, runs: Sequence[Run]) -> Callable[[], None]:
+    """An action that scores the held-out rows with the weights that the runs have now."""
+    learners = copy.deepcopy([run.learner for run in runs])
+
+    def measure() -> None:
+        totals = feed.held_out.total(measuring_pass, learners) if feed.held_out and runs else [None] * len(runs)
+        for run, learner, sums in zip(runs, learners, totals):
+            run.held_out[learner.epoch] = Scores.of(sums["held_out"]) if sums else Scores()
+
+    return measure
+
+
+def _fit_by_shuffle(
+    feed: Feed,
+    runs: Sequence[Run],
+    n_shuffles: int,
+    learn: Callable[[Sequence[Run], Iterator[Blocks]], Sequence[np.ndarray]],
+    measure_each: bool,
+) -> None:
+    """Let `learn` take the rounds of one shuffle after another. It returns each run's summed scores by epoch."""
+    pending, measure = [run for run in runs if run.learner.status == TRAINING], _measurement(feed, [])
+    with feed:
+        for rounds in feed.epochs(n_shuffles):
+            scores, _ = concurrently(feed.spark, [partial(learn, pending, rounds), measure])
+            for run, by_epoch in zip(pending, scores):
+                for total in by_epoch:
+                    run.learner.close_epoch(*total[:2])
+                    run.train[run.learner.epoch] = Scores.of(total)
+            if not (pending := [run for run in pending if run.learner.status == TRAINING]):
+                break
+            measure = _measurement(feed, pending if measure_each else [])
+        _measurement(feed, runs)()
+
+
+def fit_in_sequence(
+    rows: DataFrame,
+    runs: Sequence[Run],
+    divisor: float = 1.0,
+    *,
+    rows_per_task: int = ROWS_PER_TASK,
+    shuffle: Shuffle = seeded_shuffle,
+) -> DataFrame:
+    """Train runs of one batch size so that each update starts from the one before, at any size of the input.
+
+    Every epoch cuts a new `shuffle` of all training rows into batches, of which only the last can be smaller. Tasks
+    of `rows_per_task` add up a batch's gradient. Training scores are those of the rows as the epoch met them, and the
+    held-out rows are scored after each epoch. Returns the scores of every update; see `StepLog.read`.
+    """
+    if rows_per_task < 1:
+        raise ValueError("A task takes at least one row")
+    log = StepLog(rows.sparkSession)
+
+    def step(pending: Sequence[Run], batch: Blocks) -> list[np.ndarray]:
+        totals = batch.total(gradient_pass, [run.learner for run in pending])
+        for run, sums in zip(pending, totals):
+            if n_rows := int(sums["train"][0]):
+                run.learner.step(sums["gradient"], n_rows)
+        return [sums["train"] for sums in totals]
+
+    def learn(pending: Sequence[Run], batches: Iterator[Blocks]) -> np.ndarray:
+        totals = np.zeros((len(pending), 1, 3))
+        for number, steps in enumerate(batched((step(pending, batch) for batch in batches), STEPS_PER_LOG_FILE)):
+            by_run, first = np.stack(steps, axis=1)[:, None], number * STEPS_PER_LOG_FILE + 1
+            log.write([step_table(run.name, run.learner.epoch + 1, first, own) for run, own in zip(pending, by_run)])
+            totals += by_run.sum(axis=2)
+        return totals
+
+    feed = _feed(rows, runs, rows_per_task, _batch_size(runs), divisor=divisor, shuffle=shuffle)
+    _fit_by_shuffle(feed, runs, max(run.learner.recipe.epochs for run in runs), learn, measure_each=True)
+    return log.read(rows.sparkSession)
+
+
 def fit_mini_batch(
     rows: DataFrame,
     runs: Sequence[Run],
     divisor: float = 1.0,
     *,
+    replicas: int = REPLICAS,
     batches_per_replica: int = BATCHES_PER_REPLICA,
     epochs_per_average: int = 1,
     measure_every_epoch: bool = False,
     keep_steps: bool = False,
 ) -> DataFrame | None:
-    """Train runs that have the same batch size by mini-batches. Only the last batch of an epoch can be smaller.
+    """Train runs of one batch size by rounds of replicas. Only the last batch of an epoch can be smaller.
 
-    A replica keeps its rows, shuffles them anew in every epoch, and is averaged with the others after each
-    `epochs_per_average`. With no more batches than one replica takes, that is plain sequential descent.
+    Every epoch deals a new shuffle of all training rows. In a round, each of up to `replicas` starts from the weights
+    that the round before left and makes one update per batch. For very many epochs, `epochs_per_average` lets a
+    replica go through its own rows so many times, in a new order each, before the next round or shuffle.
 
-    Training scores are those of the rows as each epoch met them. Held-out rows are scored with the averaged
-    weights at the end, or after every average. With `keep_steps` the result has one row per update: `run`, `epoch`,
-    `step` from 1, `n_rows`, and the batch's `loss` and `accuracy` just before it. Those never pass through one process.
+    Training scores are those of the rows as each epoch met them. Held-out rows are scored at the end, or after every
+    shuffle. With `keep_steps` it returns the scores of every update; see `StepLog.read`.
     """
-    spark, first = rows.sparkSession, runs[0].learner
-    if any(run.learner.recipe.batch_size != first.recipe.batch_size for run in runs):
-        raise ValueError("Runs that share their passes must have the same batch size")
-    if min(batches_per_replica, epochs_per_average) < 1:
-        raise ValueError("A replica takes at least one batch and one epoch before it is averaged")
-    task = partial(learning_pass, epochs=epochs_per_average, measure=measure_every_epoch)
-    step_logs = defaultdict(list)
-    with Examples(rows, first.network.sizes[0], first.recipe.batch_size * batches_per_replica, divisor) as examples:
-        while pending := [run for run in runs if run.learner.status == TRAINING]:
-            step_log = scratch_folder(spark, "steps") if keep_steps else None
-            step_logs[tuple(run.name for run in pending)].append(step_log)
-            for run, sums in zip(pending, examples.total(task, [run.learner for run in pending], step_log)):
-                learner = run.learner
-                if measure_every_epoch and learner.epoch:
-                    run.held_out[learner.epoch] = Scores.of(sums["held_out"])
+    if min(replicas, batches_per_replica, epochs_per_average) < 1:
+        raise ValueError("At least one replica must take at least one batch and one epoch before it is averaged")
+    log, block_rows = StepLog(rows.sparkSession) if keep_steps else None, _batch_size(runs) * batches_per_replica
+
+    def learn(pending: Sequence[Run], rounds: Iterator[Blocks]) -> list[np.ndarray]:
+        learners = [run.learner for run in pending]
+        logging = log and Logging(log, [run.name for run in pending], batches_per_replica)
+        scores = [np.zeros((min(epochs_per_average, each.recipe.epochs - each.epoch), 3)) for each in learners]
+        for blocks in rounds:
+            totals = blocks.total(partial(learning_pass, epochs=epochs_per_average), learners, logging)
+            for learner, by_epoch, sums in zip(learners, scores, totals):
                 learner.adopt(sums)
-                for total in sums["train"]:
-                    learner.close_epoch(*total[:2])
-                    run.train[learner.epoch] = Scores.of(total)
-        for run, sums in zip(runs, examples.total(measuring_pass, [run.learner for run in runs])):
-            run.held_out[run.learner.epoch] = Scores.of(sums["held_out"])
-    return _step_history(spark, step_logs, batches_per_replica) if keep_steps else None
-
-
-def _step_history(spark: SparkSession, logs: Mapping[tuple[str, ...], list[str]], batches_per_block: int) -> DataFrame:
-    """The logged steps; `logs` lists the folders by the names of the runs that were still training."""
-    named = (
-        spark.read.schema(STEP_SCHEMA).parquet(*folders).withColumn("run", name_of("learner", names))
-        for names, folders in logs.items()
-    )
-    step = (F.col("block") * batches_per_block + F.col("step") + 1).alias("step")
-    means = F.expr("loss / n_rows AS loss"), F.expr("n_right / n_rows AS accuracy")
-    counts = {name: F.col(name).cast("int") for name in ("epoch", "n_rows")}
-    return reduce(DataFrame.union, named).select("run", "epoch", step, "n_rows", *means).withColumns(counts)
+                by_epoch += sums["train"]
+        return scores
+
+    n_shuffles = math.ceil(max(run.learner.recipe.epochs for run in runs) / epochs_per_average)
+    feed = _feed(rows, runs, block_rows, block_rows * replicas, divisor=divisor)
+    _fit_by_shuffle(feed, runs, n_shuffles, learn, measure_every_epoch)
+    return log and log.read(rows.sparkSession)
 
 
 def learning_curves(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:

@@ -48,11 +48,14 @@ def sorted_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return checkpoint(ordered.withColumns({"_slice": F.spark_partition_id(), "_row": row}))
 
 
+def _slice_bits(df: DataFrame) -> int:
+    return (SLICES_PER_TASK * shuffle_partitions(df.sparkSession) - 1).bit_length()
+
+
 def random_slices(df: DataFrame, key: Sequence[str], seed: int) -> DataFrame:
     """Add a seeded `_draw` per key and the `_slice` of the draws' range that it falls in."""
-    bits = (SLICES_PER_TASK * shuffle_partitions(df.sparkSession) - 1).bit_length()
     drawn = df.withColumn("_draw", random_bits(seed, *key))
-    return drawn.withColumn("_slice", F.shiftright("_draw", 64 - bits).cast("int"))
+    return drawn.withColumn("_slice", F.shiftright("_draw", 64 - _slice_bits(df)).cast("int"))
 
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "position", start: int = 1) -> DataFrame:
@@ -62,20 +65,30 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "posit
     return sliced.join(slice_offsets(sliced), "_slice").select(*df.columns, position.alias(name))
 
 
-def shuffle_rows(df: DataFrame, key: str, seed: int, by: Sequence[str] = (), start: int = 1) -> DataFrame:
-    """Add each row's `position` in a seeded shuffle of its group, and the group's size `n_rows`.
-
-    Every group is shuffled independently, and the result does not depend on how the input is divided.
-    """
-    sliced = random_slices(df, [*by, key], seed)
+def _number_by_draw(sliced: DataFrame, key: str, by: Sequence[str], start: int) -> DataFrame:
     within_slice = F.row_number().over(Window.partitionBy(*by, "_slice").orderBy("_draw", key))
     return sliced.join(slice_offsets(sliced, by), [*by, "_slice"]).select(
-        *df.columns,
+        *sliced.drop("_draw", "_slice").columns,
         (F.col("_before") + within_slice + (start - 1)).alias("position"),
         F.col("_total").alias("n_rows"),
     )
 
 
+def shuffle_rows(df: DataFrame, key: str, seed: int, by: Sequence[str] = (), start: int = 1) -> DataFrame:
+    """Add each row's `position` in a seeded shuffle of its group, and the group's size `n_rows`.
+
+    Every group is shuffled independently, and the result does not depend on how the input is divided.
+    """
+    return _number_by_draw(random_slices(df, [*by, key], seed), key, by, start)
+
+
+def order_by_digest(df: DataFrame, digest: Column, key: str, by: Sequence[str] = (), start: int = 1) -> DataFrame:
+    """Like `shuffle_rows`, in the order of a hex digest and then the key. Digests are even, so nothing is sampled."""
+    leading = F.conv(F.substring("_draw", 1, 8), 16, 10).cast("bigint")
+    sliced = df.withColumn("_draw", digest).withColumn("_slice", F.shiftright(leading, 32 - _slice_bits(df)))
+    return _number_by_draw(sliced, key, by, start)
+
+
 def batch_number(position: ColumnOrName, size: int) -> Column:
     """The batch, from 0, of a position that counts from 0."""
     return whole_divide(position, size)

@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurelab.functions.numbers import ceil_divide
 from featurelab.functions.vectors import argmax, softmax
+from featurelab.models.feed import md5_shuffle
 from featurelab.models.learner import Learner, Recipe
 from featurelab.models.network import Network
 from featurelab.models.scoring import score
-from featurelab.models.store import load_networks
-from featurelab.models.training import Run, fit_full_batch, learning_curves
+from featurelab.models.store import ModelStore, load_networks
+from featurelab.models.training import ROWS_PER_TASK, Run, fit_full_batch, fit_in_sequence, learning_curves
 from featurelab.operators.metrics import classification_scores, confusion_matrix
 from featurelab.operators.ordering import rank_report
 from featurelab.plans.grey_images.classifiers import digit_examples
-from featurelab.plans.grey_images.preparation import N_CLASSES, WHITE, has_label, read_labelled, read_pictures
-from featurelab.runtime import local_table
+from featurelab.plans.grey_images.preparation import N_CLASSES, N_PIXELS, WHITE, has_label, read_labelled, read_pictures
+from featurelab.runtime import local_table, scratch_folder
+from featurelab.sources.exports import publish
 from featurelab.sources.inputs import read_input
 
 DIGIT_MODELS = ("digits_sigmoid", "digits_tanh", "digits_relu")
@@ -64,4 +67,41 @@ def digit_continued_training(spark: SparkSession, data_dir: str, *, epochs: int
     )
 
 
-JOBS = (saved_digit_predictions, saved_digit_model_comparison, digit_confusion_matrix, digit_continued_training)
+def digit_minibatch_training(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    network: str = "digits_relu",
+    rate: float = 0.01,
+    batch_size: int = 2000,
+    epochs: int = 20,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Train a saved network further by plain mini-batch descent, save it, and keep the loss of every step.
+
+    Each epoch orders all training pictures by the MD5 of '<epoch>:<image_id>', so any cluster, and any other tool,
+    gives the same curve. A step's loss is that before its update. An epoch's last step has the test accuracy after it.
+    """
+    output = output or scratch_folder(spark, "digit-minibatches")
+    start = load_networks(read_input(spark, data_dir, "model_weights"), [network])[network]
+    if (start.sizes[0], start.sizes[-1]) != (N_PIXELS, N_CLASSES):
+        raise ValueError(f"A digit network has {N_PIXELS} inputs and {N_CLASSES} outputs, unlike {network}")
+    run = Run(network, Learner(start, Recipe("sgd", rate, epochs, batch_size)))
+    examples = digit_examples(spark, data_dir)
+    steps = fit_in_sequence(examples, [run], WHITE, rows_per_task=rows_per_task, shuffle=md5_shuffle)
+    ModelStore(spark, f"{output}/models").save({network: run.learner.network})
+
+    last_step = ceil_divide("n_train", batch_size).alias("step")
+    ends = learning_curves(spark, [run]).select("epoch", last_step, F.col("held_out_accuracy").alias("test_accuracy"))
+    history = steps.select("epoch", "step", F.col("n_rows").alias("batch_size"), "loss")
+    return publish(output, history=history.join(F.broadcast(ends), ["epoch", "step"], "left"))["history"]
+
+
+JOBS = (
+    saved_digit_predictions,
+    saved_digit_model_comparison,
+    digit_confusion_matrix,
+    digit_continued_training,
+    digit_minibatch_training,
+)
