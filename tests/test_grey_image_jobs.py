@@ -5,7 +5,8 @@ import pytest
 
 from featurelab.plans.grey_images import classifiers, preparation, saved_networks, sql
 from tests import by_hand
-from tests.helpers import assert_matches_sql, by_job, run_sql, stored
+from tests.awkward_rows import MODEL_WEIGHTS
+from tests.helpers import assert_matches_sql, by_job, run_sql, stored, write_tables
 
 
 @pytest.mark.parametrize(
@@ -24,10 +25,10 @@ def test_job_matches_sql(spark, data_dir, job, expected):
     assert_matches_sql(job(spark, data_dir), data_dir, expected)
 
 
-def _digits(folder, split):
+def _digits(folder, split, order="image_id"):
     query = f"""
         SELECT flatten(pixels) AS x, label FROM grey_images SEMI JOIN ({sql.VECTORS}) USING (image_id)
-        WHERE dataset = 'digits' AND split = '{split}'"""
+        WHERE dataset = 'digits' AND split = '{split}' ORDER BY {order}"""
     rows = run_sql(folder, query)
     return np.array(rows["x"].to_pylist()) / 255, rows["label"].to_numpy()
 
@@ -83,3 +84,37 @@ def test_activations_all_learn_and_every_step_is_kept(spark, sample, tmp_path):
     assert set(curves.n_test) == {len(_digits(sample, "test")[1])}
     assert set(steps.groupby(["run", "epoch"]).n_rows.sum()) == set(curves.n_train)
     assert set(curves.n_train) == {len(_digits(sample, "train")[1])}
+
+
+@pytest.mark.parametrize("settings", [{}, {"network": "digits_tanh", "rate": 0.3, "batch_size": 150, "epochs": 2}])
+def test_mini_batch_training_equals_plain_descent_in_md5_order(spark, sample, tmp_path, settings):
+    history = saved_networks.digit_minibatch_training(spark, sample, str(tmp_path), **settings)
+    layers = by_hand.saved_layers(sample, settings.get("network", "digits_relu"))
+    size, test, expected = settings.get("batch_size", 2000), _digits(sample, "test"), []
+    for epoch in range(1, settings.get("epochs", 20) + 1):
+        x, y = _digits(sample, "train", order=f"md5('{epoch}:' || image_id)")
+        for step, start in enumerate(range(0, len(y), size), 1):
+            batch = x[start : start + size], y[start : start + size]
+            expected.append([epoch, step, len(batch[1]), by_hand.loss_and_accuracy(layers, *batch)[0], math.nan])
+            _, layers = by_hand.descend(layers, *batch, rate=settings.get("rate", 0.01), epochs=1)
+        expected[-1][-1] = by_hand.loss_and_accuracy(layers, *test)[1]
+    assert [kind for _, kind in history.dtypes] == ["int", "bigint", "int", "double", "double"]
+    np.testing.assert_allclose(history.toPandas().sort_values(["epoch", "step"]), expected, rtol=1e-10)
+
+
+def test_without_pictures_there_are_no_steps_and_no_correlations(spark, tmp_path):
+    folder = write_tables(tmp_path, grey_images=[], model_weights=MODEL_WEIGHTS)
+    assert set(classifiers.activation_comparison(spark, folder, folder, epochs=2).toPandas().n_train) == {0}
+    assert stored(spark, folder, "steps").isEmpty()
+    assert saved_networks.digit_minibatch_training(spark, folder).isEmpty()
+    assert preparation.pixel_correlation_matrix(spark, folder).isEmpty()
+
+
+@np.errstate(invalid="ignore")
+def test_pixels_correlate_as_in_numpy(spark, sample):
+    found, (a, b) = preparation.pixel_correlation_matrix(spark, sample).toArrow().to_pandas(), np.triu_indices(784)
+    query = f"SELECT dataset, flatten(pixels) AS x FROM grey_images SEMI JOIN ({sql.VECTORS}) USING (image_id)"
+    for dataset, pictures in run_sql(sample, query).to_pandas().groupby("dataset"):
+        expected = a, b, np.full(len(a), len(pictures)), np.corrcoef(np.stack(pictures.x), rowvar=False)[a, b]
+        pairs = found[found.dataset == dataset].sort_values(["pixel_a", "pixel_b"]).drop(columns="dataset")
+        np.testing.assert_allclose(pairs, np.column_stack(expected), rtol=0, atol=1e-12)
