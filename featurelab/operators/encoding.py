@@ -46,12 +46,12 @@ class OneHotEncoding:
 def fit_one_hot(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> OneHotEncoding:
     """Learn the distinct non-null values of all the columns in one pass.
 
-    Every level widens every encoded row, so more than `max_levels` is an error: such a column is an identifier.
+    Every level widens every encoded row, so more than `max_levels` is an error; see `ml.preparation` for those.
     """
     found = df.groupingSets([[name] for name in columns], *columns).count().select(*columns).dropna(how="all")
     rows = found.limit(max_levels + 1).collect()
     if len(rows) > max_levels:
-        raise ValueError(f"{', '.join(columns)} have more than {max_levels} levels; use class_dictionary instead")
+        raise ValueError(f"{', '.join(columns)} have more than {max_levels} levels; a SparseEncoder takes any number")
     return OneHotEncoding({name: sorted(row[name] for row in rows if row[name] is not None) for name in columns})
 
 

@@ -25,6 +25,10 @@ class Medians:
         filled = {name: F.coalesce(finite(F.col(name).cast("double")), f"_median_{name}") for name in self.columns}
         return self.statistics.attach(df).withColumns(filled).drop(*self.statistics.names)
 
+    def table(self) -> DataFrame:
+        """One row per group, with each median under the name of its column."""
+        return self.statistics.table.withColumnsRenamed({f"_median_{name}": name for name in self.columns})
+
 
 def _holds_middle(before: Column, size: Column) -> Column:
     """Whether a run of `size` sorted values that follows `before` others includes one of the middle two."""

@@ -24,6 +24,15 @@ _CLASS_FLAGS = ", ".join(
     for number, name in enumerate(("first", "second", "third"), 1)
 )
 
+_MODEL_FLAGS = f"""
+if(embarked = 'C', 1, 0) AS oh_c, if(embarked = 'Q', 1, 0) AS oh_q, if(embarked = 'S', 1, 0) AS oh_s,
+alone::INT AS no_immediate_family,
+if(alone AND sex = 'male', 1, 0) AS lone_male, if(alone AND sex = 'female', 1, 0) AS lone_female,
+if(deck = '', 1, 0) AS no_deck_indicated,
+if(regexp_full_match(tokens[1], '[0-9]*[13579]'), 1, 0) AS cabin_ps,
+if(age <= 12, 1, 0) AS minor,
+{_CLASS_FLAGS}"""
+
 _FEATURES = f"""{_TIDY},
 filled AS (
     SELECT * REPLACE ({", ".join(f"coalesce({n}, median({n}) OVER (PARTITION BY split)) AS {n}" for n in _NUMBERS)})
@@ -32,13 +41,7 @@ filled AS (
 features AS (
     SELECT passenger_id, split, survived,
            (fare - min(fare) OVER list) / coalesce(nullif(max(fare) OVER list - min(fare) OVER list, 0), 1) AS fare,
-           if(embarked = 'C', 1, 0) AS oh_c, if(embarked = 'Q', 1, 0) AS oh_q, if(embarked = 'S', 1, 0) AS oh_s,
-           alone::INT AS no_immediate_family,
-           if(alone AND sex = 'male', 1, 0) AS lone_male, if(alone AND sex = 'female', 1, 0) AS lone_female,
-           if(deck = '', 1, 0) AS no_deck_indicated,
-           if(regexp_full_match(tokens[1], '[0-9]*[13579]'), 1, 0) AS cabin_ps,
-           if(age <= 12, 1, 0) AS minor,
-           {_CLASS_FLAGS},
+           {_MODEL_FLAGS},
            age, sibsp, parch, if(sex = 'female', 1, 0) AS oh_female, if(sex = 'male', 1, 0) AS oh_male,
            {", ".join(f"if(deck = '{letter}', 1, 0) AS {letter.lower()}_deck" for letter in "ABCDEFG")}
     FROM filled WINDOW list AS (PARTITION BY split)
@@ -150,3 +153,58 @@ PROFILE = " UNION ALL ".join(
         FROM passengers GROUP BY split"""
     for position, (name, kind) in enumerate(item for item in INPUTS["passengers"].items() if item[0] != "split")
 )
+
+
+SAVED_FOREST_PREDICTIONS = f"""
+WITH RECURSIVE {_TIDY},
+filled AS (
+    SELECT * REPLACE (coalesce(age, (SELECT median FROM forest_preparation WHERE feature = 'age')) AS age,
+                      (SELECT coalesce((coalesce(fare, median) - minimum) / nullif(maximum - minimum, 0), 0)
+                       FROM forest_preparation WHERE feature = 'fare') AS fare)
+    FROM tidy WHERE split = 'test'
+),
+inputs AS MATERIALIZED (
+    FROM (SELECT passenger_id, COLUMNS(* EXCLUDE passenger_id)::DOUBLE
+          FROM (SELECT passenger_id, fare, {_MODEL_FLAGS} FROM filled))
+    UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE passenger_id)))
+),
+walk AS (
+    SELECT passenger_id, tree, node FROM (SELECT passenger_id, 0::BIGINT AS node FROM filled)
+    JOIN forest_nodes USING (node)
+    UNION ALL
+    SELECT passenger_id, tree, if(value <= threshold, left_node, right_node)
+    FROM walk JOIN forest_nodes USING (tree, node) JOIN inputs USING (passenger_id, feature)
+)
+SELECT if(avg(p_survived) > 0.5, 1, 0) AS survived, passenger_id, avg(p_survived) AS probability
+FROM walk JOIN forest_nodes USING (tree, node) WHERE feature = 'leaf' GROUP BY passenger_id"""
+
+_NUMBER_CELLS = " UNION ALL ".join(
+    f"SELECT passenger_id, split, {place} AS place, {name} AS value FROM tidy" for place, name in enumerate(_NUMBERS)
+)
+_LEVEL_CELLS = " UNION ALL ".join(
+    f"""SELECT passenger_id, split, {rank} AS rank, {"pclass" if name == "pclass" else 0} AS number,
+               {name}::VARCHAR AS level FROM tidy WHERE {name} IS NOT NULL"""
+    for rank, name in enumerate((*_ENCODED, "ticket"))
+)
+
+SPARSE_VECTORS = f"""
+WITH {_TIDY},
+numbers AS ({_NUMBER_CELLS}),
+levels AS ({_LEVEL_CELLS}),
+fitted AS (
+    SELECT place, median(value) AS middle, min(value) AS low, coalesce(nullif(max(value) - low, 0), 1) AS span
+    FROM numbers WHERE split = 'train' GROUP BY place
+),
+dictionary AS (
+    SELECT *, 3 + row_number() OVER (ORDER BY rank, number, level) AS place
+    FROM (SELECT DISTINCT rank, number, level FROM levels WHERE split = 'train')
+),
+cells AS (
+    SELECT passenger_id, place, (coalesce(value, middle) - low) / span AS entry FROM numbers JOIN fitted USING (place)
+    UNION ALL
+    SELECT passenger_id, place, 1 FROM levels JOIN dictionary USING (rank, level)
+)
+SELECT passenger_id, split, 4 + (SELECT count(*) FROM dictionary) AS n_features,
+       coalesce(list(place ORDER BY place) FILTER (entry <> 0), []) AS places,
+       coalesce(list(entry ORDER BY place) FILTER (entry <> 0), []) AS entries
+FROM tidy LEFT JOIN cells USING (passenger_id) GROUP BY passenger_id, split"""
