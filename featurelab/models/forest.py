@@ -12,9 +12,12 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from featurelab.functions.flags import flag
+from featurelab.functions.vectors import name_of
 from featurelab.models.cells import N_BINS, Binning
+from featurelab.models.node_forest import LEAF
 from featurelab.operators.joins import attach
 from featurelab.runtime import checkpoint, concurrently, local_table
 from featurelab.sources.tables import Table
@@ -23,7 +26,12 @@ MAX_DEPTH = 30
 # Deeper trees are too large to travel with the tasks of every level, so each row remembers its nodes instead.
 SHALLOW_DEPTH = 5
 # MLlib divides its work by rows, of which few are left, so the trees are grown as groves side by side.
-GROVE_SIZE = 250
+GROVE_SIZE, SHALLOW_GROVE_SIZE = 250, 500
+
+_NODE_SCHEMA = (
+    "tree bigint, node bigint, feature string, threshold double, left_node bigint, right_node bigint, "
+    "probability double"
+)
 
 
 @dataclass(frozen=True)
@@ -131,7 +139,8 @@ class Forest:
         settings.check(len(binning.widths))
         nursery = Nursery(df, label, binning, settings.bootstrap)
         trees = range(settings.n_trees if nursery.n_rows else 0)
-        fits = (partial(nursery.grow, settings, trees[first : first + GROVE_SIZE]) for first in trees[::GROVE_SIZE])
+        size = SHALLOW_GROVE_SIZE if settings.max_depth <= SHALLOW_DEPTH else GROVE_SIZE
+        fits = (partial(nursery.grow, settings, trees[first : first + size]) for first in trees[::size])
         return cls(settings, binning, concurrently(df.sparkSession, fits))
 
     def predict(self, df: DataFrame) -> DataFrame:
@@ -148,12 +157,37 @@ class Forest:
         concurrently(spark, (partial(grove.save, f"{location}/{name}") for grove, name in zip(self.groves, folders)))
         description = (json.dumps(asdict(self.settings)), self.binning.flags, self.binning.edges, folders)
         schema = "settings string, flags array<string>, edges map<string, array<double>>, groves array<string>"
-        Table(spark, location).replace(local_table(spark, [description], schema))
+        Table(spark, f"{location}/description").replace(local_table(spark, [description], schema))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Forest:
         """The forest that was last saved at `location`."""
-        saved = Table(spark, location).read().first()
+        saved = Table(spark, f"{location}/description").read().first()
         loads = (partial(RandomForestClassificationModel.load, f"{location}/{name}") for name in saved.groves)
         settings = ForestSettings(**json.loads(saved.settings))
         return cls(settings, Binning(saved.flags, saved.edges), concurrently(spark, loads))
+
+    @staticmethod
+    def load_nodes(spark: SparkSession, location: str) -> DataFrame:
+        """A saved forest as the table of `node_forest`, over unbinned features, with each node's `probability`."""
+        saved = Table(spark, f"{location}/description").read().first()
+        if not saved.groves:
+            return local_table(spark, [(0, 0, LEAF, 0.0, -1, -1, 0.0)], _NODE_SCHEMA)
+        groves = [spark.read.parquet(f"{location}/{name}/data") for name in saved.groves]
+        size = groves[0].agg(F.max("treeID")).first()[0] + 1
+        trees = (grove.selectExpr(f"treeID + {n * size} AS tree", "nodeData.*") for n, grove in enumerate(groves))
+        # A split lies between two bins. That of a flag is its threshold, and that of a number names one of its edges.
+        numbers, inner = sorted(saved.edges), F.col("leftChild") >= 0
+        tested, between = F.col("split.featureIndex"), F.get("split.leftCategoriesOrThreshold", 0)
+        edges = F.array(*(F.lit(saved.edges[name]) for name in numbers)).cast("array<array<double>>")
+        nodes = reduce(DataFrame.union, trees).select(
+            "tree",
+            "id",
+            F.when(inner, name_of(tested, [*numbers, *saved.flags])).otherwise(LEAF),
+            F.when(inner, F.coalesce(F.get(F.get(edges, tested), between.cast("int")), between)).otherwise(0.0),
+            "leftChild",
+            "rightChild",
+            F.expr("1 - impurityStats[0] / (impurityStats[0] + zeroifnull(get(impurityStats, 1)))"),
+        )
+        schema = StructType.fromDDL(_NODE_SCHEMA)
+        return nodes.toDF(*schema.names).to(schema)

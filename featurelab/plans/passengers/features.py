@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,6 +130,14 @@ def _category_rules() -> dict[str, Column]:
     }
 
 
+def derive_features(
+    passengers: DataFrame, fill: Callable[[DataFrame], DataFrame], scale: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add all features to raw passengers, with the given ways to fill and to scale their numbers."""
+    filled = fill(passengers.withColumns(flags(_category_rules() | family_rules())))
+    return scale(filled.withColumns(flags(age_rules())))
+
+
 def engineer_features(
     passengers: DataFrame, features: Sequence[str] = MODEL_FEATURES, by: Sequence[str] = ("split",)
 ) -> DataFrame:
@@ -138,13 +146,8 @@ def engineer_features(
     # A median lies within the extents, so the two can be fitted side by side on the raw values.
     fits = (partial(fit, passengers, numbers, by) for fit in (exact_medians, fit_min_max))
     medians, scaling = concurrently(passengers.sparkSession, fits)
-    return (
-        passengers.withColumns(flags(_category_rules() | family_rules()))
-        .transform(medians.fill)
-        .withColumns(flags(age_rules()))
-        .transform(scaling.scale)
-        .select("passenger_id", "split", "survived", *features)
-    )
+    derived = derive_features(passengers, medians.fill, scaling.scale)
+    return derived.select("passenger_id", "split", "survived", *features)
 
 
 def export_features(features: DataFrame, output: str) -> None:

@@ -24,6 +24,7 @@ from featurelab.plans.passengers.features import (
     read_passengers,
 )
 from featurelab.plans.passengers.preparation import SPLIT_SEED
+from featurelab.plans.passengers.serving import SurvivalModel
 from featurelab.runtime import checkpoint, concurrently, local_table, scratch_folder
 from featurelab.sources.exports import publish
 
@@ -98,6 +99,14 @@ def _submit_with_scores(predicted: DataFrame, output: str) -> DataFrame:
     return concurrently(predicted.sparkSession, writes)[0]
 
 
+def _save(forest: Forest, passengers: DataFrame, output: str) -> None:
+    """Save a forest in MLlib's format as `forest`, and for serving as `model`, with its preparation."""
+    spark = passengers.sparkSession
+    forest.save(spark, f"{output}/forest")
+    nodes = Forest.load_nodes(spark, f"{output}/forest").withColumnRenamed("probability", "p_survived")
+    SurvivalModel.with_train_statistics(nodes, passengers).save(spark, f"{output}/model")
+
+
 def passenger_survival_submission(
     spark: SparkSession,
     data_dir: str,
@@ -148,18 +157,12 @@ def passenger_forest_selection(
     scores = publish(output, scores=reduce(DataFrame.union, scores))["scores"]
     n_right = dict(scores.where("role = 'dev'").select("setting", F.col("tp") + F.col("tn")).collect())
     chosen = max(named, key=n_right.get)
-    dict(zip(named, fitted))[chosen].save(spark, f"{output}/forest")
+    _save(dict(zip(named, fitted))[chosen], read_passengers(spark, data_dir), output)
     _submit(Forest.load(spark, f"{output}/forest").predict(passengers.where(F.col("role") == SUBMISSION)), output)
     columns = ["setting", "passenger_id", "role", "survived", "probability", "predicted"]
     return reduce(DataFrame.union, predicted).select(*columns, (F.col("setting") == chosen).alias("chosen"))
 
 
-def saved_forest_submission(spark: SparkSession, data_dir: str, output: str, *, forest_dir: str) -> DataFrame:
-    """Predict the test list without training, with the `forest` folder that a selection or a search saved."""
-    features = engineer_features(read_passengers(spark, data_dir)).where(F.col("split") == "test")
-    return _submit(Forest.load(spark, forest_dir).predict(features), output)
-
-
 def passenger_forest_search(
     spark: SparkSession, data_dir: str, output: str | None = None, *, candidates: int = 100
 ) -> DataFrame:
@@ -179,7 +182,7 @@ def passenger_forest_search(
     for settings, trial in zip(tried, trials):
         if trial.rank == 1:
             best = Forest.fit(train, "survived", binning, settings)
-            best.save(spark, f"{output}/forest")
+            _save(best, read_passengers(spark, data_dir), output)
             _submit_with_scores(best.predict(passengers), output)
     return ranking
 
@@ -188,6 +191,5 @@ JOBS = (
     passenger_survival_submission,
     passenger_forest_evaluation,
     passenger_forest_selection,
-    saved_forest_submission,
     passenger_forest_search,
 )

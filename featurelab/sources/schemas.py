@@ -133,6 +133,16 @@ INPUTS: Mapping[str, Schema] = {
         "minimum": "double",
         "maximum": "double",
     },
+    "forest_nodes": {
+        "tree": "bigint",
+        "node": "bigint",
+        "feature": "string",
+        "threshold": "double",
+        "left_node": "bigint",
+        "right_node": "bigint",
+        "p_survived": "double",
+    },
+    "forest_preparation": {"feature": "string", "median": "double", "minimum": "double", "maximum": "double"},
 }
 
 

@@ -290,6 +290,15 @@ PREMIUM_EXTENTS = [
     *((name, "input", n, -1.0, -1.0 if name == "dte" else 20.0 + n) for n, name in enumerate(_PREMIUM_INPUTS)),
 ]
 
+FOREST_NODES = [
+    (0, 0, "fare", 0.25, 7, 2, 0.5),
+    (0, 2, "minor", 0.5, 1, 3, 0.5),
+    *((0, node, "leaf", 0.0, -1, -1, share) for node, share in ((1, 0.5), (3, 1.0), (7, 0.25))),
+    (1, 0, "leaf", 0.0, -1, -1, 0.5),
+    *((tree, 0, "cabin_ps", 0.0, 2, 1, 0.0) for tree in (5, 6)),
+    *((tree, node, "leaf", 0.0, -1, -1, 1 / node) for tree in (5, 6) for node in (1, 2)),
+][::-1]
+
 TABLES = {
     "passengers": PASSENGERS,
     "option_history": OPTION_HISTORY,
@@ -305,4 +314,6 @@ TABLES = {
     "model_weights": MODEL_WEIGHTS,
     "premium_weights": network_rows("premium_saved", (14, 9, 1)),
     "premium_extents": PREMIUM_EXTENTS,
+    "forest_nodes": FOREST_NODES,
+    "forest_preparation": [("fare", 10.0, 5.0, 25.0), ("age", 12.0, 0.0, 80.0)],
 }
