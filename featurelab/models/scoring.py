@@ -6,13 +6,25 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featurelab.arrow_columns import as_matrix, as_vectors, schema_with
 from featurelab.models.network import Network
 from featurelab.runtime import ship_package
 
 
+def outputs_of(spark: SparkSession, network: Network, features: Column) -> Column:
+    """The outputs of one network for an array column, in double precision."""
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(network)
+
+    def forward(vectors: pa.Array) -> pa.Array:
+        return as_vectors(shared.value.forward(as_matrix(vectors).astype(np.float64)))
+
+    return F.arrow_udf(forward, "array<double>")(features)
+
+
 def score(df: DataFrame, networks: Mapping[str, Network], divisor: float = 1.0) -> DataFrame:
     """One row per row and network: `features` is replaced by the name of the `model` and its `outputs`.
 
