@@ -21,6 +21,7 @@ from featurelab.plans.options import (
     outcomes,
     premium_model,
     premium_search,
+    premium_selection,
     premiums,
     requests,
     valuation,
@@ -30,11 +31,12 @@ from featurelab.plans.options import features as option_features
 from featurelab.plans.passengers import exploration as passenger_exploration
 from featurelab.plans.passengers import features as passenger_features
 from featurelab.plans.passengers import preparation as passenger_preparation
-from featurelab.plans.passengers import survival
+from featurelab.plans.passengers import saved_preparation, serving, survival
 from featurelab.plans.photos import catalogue, transfer
 from featurelab.plans.photos import classifiers as photo_classifiers
 from featurelab.plans.points import experiments, labelling
 from featurelab.plans.saved_models import inventory
+from featurelab.plans.videos import files as frame_files
 from featurelab.plans.videos import frames, resumable
 from featurelab.runtime import build_session
 from featurelab.sources.exports import publish
@@ -47,7 +49,9 @@ _JOB_MODULES = (
     passenger_exploration,
     passenger_preparation,
     passenger_features,
+    saved_preparation,
     survival,
+    serving,
     deliveries,
     option_exploration,
     option_features,
@@ -58,6 +62,7 @@ _JOB_MODULES = (
     premiums,
     premium_model,
     premium_search,
+    premium_selection,
     grey_preparation,
     grey_classifiers,
     saved_networks,
@@ -67,6 +72,7 @@ _JOB_MODULES = (
     photo_classifiers,
     transfer,
     frames,
+    frame_files,
     resumable,
     inventory,
     option_streams,

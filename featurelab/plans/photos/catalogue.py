@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +24,16 @@ SPLITS = ("train", "valid", "test")
 BACKBONE = "backbone_a"
 
 
-def read_files(spark: SparkSession, data_dir: str, tree: str | None = None) -> DataFrame:
-    """The inspected table of image files, or a real folder tree, which may hold JPEG and PNG files too."""
-    return read_picture_tree(spark, tree) if tree else inspect_bitmaps(read_input(spark, data_dir, "image_files"))
+def read_files(spark: SparkSession, data_dir: str, tree: str | None = None, splits: Sequence[str] = ()) -> DataFrame:
+    """The inspected files of the table, or of a real folder tree, which may hold JPEG and PNG files too.
+
+    Naming some `splits` leaves the other folders unread.
+    """
+    if tree:
+        return read_picture_tree(spark, tree, splits)
+    files = read_input(spark, data_dir, "image_files")
+    wanted = [F.col("path").startswith(f"{split}/") for split in splits]
+    return inspect_bitmaps(files.where(reduce(or_, wanted)) if wanted else files)
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -74,6 +85,17 @@ def labelled_image_scan(
     return catalogue.select("path", "status", "split", "class_name", "class_index", "height", "width")
 
 
+def picture_folder_audit(
+    spark: SparkSession, data_dir: str, *, splits: Sequence[str] = ("valid", "test"), classes: Sequence[str] = ()
+) -> DataFrame:
+    """Give each file in some folders of a real picture tree its status and size, without touching the other folders.
+
+    The input folder is the tree itself. By default it checks the held-out splits, before a model is judged on them.
+    """
+    checked = check_files(read_picture_tree(spark, data_dir, splits, classes))
+    return checked.select("path", "status", "split", "class_name", "height", "width")
+
+
 def image_resizing(
     spark: SparkSession, data_dir: str, output: str | None = None, *, tree: str | None = None
 ) -> DataFrame:
@@ -117,6 +139,7 @@ def external_backbone_embeddings(
 JOBS = (
     input_file_manifest,
     labelled_image_scan,
+    picture_folder_audit,
     image_resizing,
     image_channel_centring,
     image_embeddings,

@@ -47,7 +47,7 @@ def predicted_class(logits: str, classes: Sequence[str] = CLASSES) -> Column:
 
 def read_test_pictures(spark: SparkSession, data_dir: str, tree: str | None) -> DataFrame:
     """The usable pictures of the test folder."""
-    return usable_pictures(read_files(spark, data_dir, tree).where(F.col("path").startswith("test/")))
+    return usable_pictures(read_files(spark, data_dir, tree, splits=["test"]))
 
 
 def labelled(pictures: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:

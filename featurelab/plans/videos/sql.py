@@ -32,3 +32,10 @@ SELECT video_id, n / nullif(floor(rate), 0) AS seconds_as_written, n / rate AS s
 FROM (SELECT video_id, if(n_frames >= 0, n_frames, NULL) AS n, if(frame_spacing >= 1, frame_spacing, NULL) AS k,
              if(isfinite(fps) AND fps > 0, fps, NULL) AS rate
       FROM videos)"""
+
+FRAME_FILES = f"""
+SELECT folder || '/' || file AS path, video_id, image_no, octet_length(content) AS n_bytes, content
+FROM (SELECT *, replace(replace(image_class, '/', '_'), chr(0), '_') AS c, c || '_images_' || video_id AS folder,
+             c || '_' || image_no || '.jpg' AS file
+      FROM ({FRAME_DATASET}))
+WHERE strlen(folder) <= 255 AND strlen(file) <= 255"""

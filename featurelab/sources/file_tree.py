@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import batched, chain, pairwise
 
@@ -14,10 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions.bitmaps import bitmap_header, bitmap_layout, pixel_layout
+from featurelab.functions.flags import all_of
 from featurelab.functions.text import extension, file_name, parent_folder
 from featurelab.operators.columns import evaluate_once
 from featurelab.runtime import checkpoint, local_table, ship_package, shuffle_partitions
 from featurelab.sources import storage
+from featurelab.sources.tree_source import read_file, scan_tree
 
 COMPRESSED_FORMATS = ("jpg", "jpeg", "png")
 ENTRIES_PER_BATCH = 10_000
@@ -65,16 +68,12 @@ def list_file_tree(spark: SparkSession, root: str) -> DataFrame:
 
 def _read_contents(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, top = storage.open_in_task(root)
-
-    def content(path: str) -> bytes:
-        with system.open_input_stream(posixpath.join(top, path), compression=None) as file:
-            return file.read()
-
     for batch in batches:
         lots = np.cumsum(batch["n_bytes"].to_numpy()) // BYTES_PER_BATCH
         for start, end in pairwise([0, *np.flatnonzero(np.diff(lots)) + 1, len(batch)]):
             paths = batch["path"][start:end]
-            yield pa.record_batch({"path": paths, "content": pa.array(map(content, paths.to_pylist()), pa.binary())})
+            contents = (read_file(system, posixpath.join(top, path)) for path in paths.to_pylist())
+            yield pa.record_batch({"path": paths, "content": pa.array(contents, pa.binary())})
 
 
 def read_listed_files(files: DataFrame, root: str) -> DataFrame:
@@ -107,13 +106,10 @@ def inspect_bitmaps(files: DataFrame) -> DataFrame:
     return evaluate_once(headers, {"layout": bitmap_layout("header")}).select("path", "content", "is_image", "layout")
 
 
-def read_picture_tree(spark: SparkSession, root: str) -> DataFrame:
-    """A folder tree like `inspect_bitmaps`, but with JPEG and PNG files decoded by Spark's image source.
-
-    That source does not see empty files or hidden names, so those count as files that are no picture.
-    """
+def _decoded(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
     any_case = ",".join("".join(f"[{letter}{letter.upper()}]" for letter in name) for name in COMPRESSED_FORMATS)
-    images = spark.read.format("image").load(root, recursiveFileLookup=True, pathGlobFilter=f"*.{{{any_case}}}")
+    literal = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder) for folder in folders]
+    images = spark.read.format("image").load(literal, recursiveFileLookup=True, pathGlobFilter=f"*.{{{any_case}}}")
     image = F.col("image")
     layout = pixel_layout(image.height, image.width, image.nChannels, F.lit(0), image.width * image.nChannels)
     decoded = images.select(
@@ -122,6 +118,25 @@ def read_picture_tree(spark: SparkSession, root: str) -> DataFrame:
         F.lit(True).alias("is_image"),
         F.when(image.height > 0, layout).alias("layout"),
     )
+    return decoded.where(~F.col("path").rlike(_HIDDEN_NAME))
+
+
+def read_picture_tree(
+    spark: SparkSession, root: str, splits: Sequence[str] = (), classes: Sequence[str] = ()
+) -> DataFrame:
+    """A `split/class/...` tree like `inspect_bitmaps`, but with JPEG and PNG files decoded by Spark's image source.
+
+    That source does not see empty files or hidden names, so those count as files that are no picture. If only some
+    `splits` or `classes` are asked for, the other folders are neither listed nor opened.
+    """
+    wanted = [F.col(level).isin(*names) for level, names in (("split", splits), ("class_name", classes)) if names]
+    if wanted:
+        files = checkpoint(scan_tree(spark, root, ["split", "class_name"], all_of(wanted), contents=False))
+        found = files.select("split", *["class_name"] * bool(classes)).distinct().collect()
+        folders = [posixpath.join(root, *names) for names in found]
+    else:
+        files, folders = list_file_tree(spark, root), [root]
     unseen = (F.col("n_bytes") == 0) | F.col("path").rlike(_HIDDEN_NAME)
-    others = list_file_tree(spark, root).where(unseen | ~extension("path").isin(*COMPRESSED_FORMATS))
-    return decoded.where(~F.col("path").rlike(_HIDDEN_NAME)).union(inspect_bitmaps(read_listed_files(others, root)))
+    undecoded = files.where(unseen | ~extension("path").isin(*COMPRESSED_FORMATS))
+    others = inspect_bitmaps(read_listed_files(undecoded, root))
+    return _decoded(spark, root, folders).union(others) if folders else others

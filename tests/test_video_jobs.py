@@ -1,13 +1,14 @@
 import pytest
 
-from featurelab.plans.videos import frames, resumable, sql
-from tests.helpers import assert_matches_sql, by_job, stored
+from featurelab.plans.videos import files, frames, resumable, sql
+from tests.helpers import assert_matches_sql, by_job, stored, write_tables
 
 
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
         (frames.video_frame_dataset, sql.FRAME_DATASET),
+        (files.video_frame_files, sql.FRAME_FILES),
         (frames.video_statistics, sql.HEADER_STATISTICS),
         (frames.frame_yield_by_class, sql.YIELD_BY_CLASS),
         (resumable.frame_dataset_restart, sql.STORED_PER_VIDEO),
@@ -28,25 +29,43 @@ def test_a_rerun_leaves_no_duplicates_and_skipped_videos_are_reported(spark, awk
     assert dict(skipped.collect()) == {4: "no_class", 5: "bad_spacing"}
 
 
+def _files(root, pattern):
+    return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in root.rglob(pattern) if path.is_file()}
+
+
 def test_a_half_written_lot_is_redone_and_finished_lots_are_not(spark, awkward, tmp_path, monkeypatch):
     videos, video_frames = frames.read_videos(spark, awkward)
     dataset = resumable.FrameDataset(spark, str(tmp_path))
     dataset.extract(videos, video_frames, lots=8, stop_after=1)
-    finished = dataset.images.parts()
+    finished = _files(tmp_path / "images", "*.parquet")
 
-    def stop(part, schema):
+    def stop(rows, keys):
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(dataset.images, "add", stop)
-        dataset.extract(videos, video_frames)
+        patched.setattr(dataset.ledger, "append_new", stop)
+        dataset.extract(videos, video_frames.where("frame_no < 4"))
     assert dataset.pending(videos).count() == 7
-    assert len(dataset.images.stale_folders()) == 1
 
     resumable.resume_frame_dataset(spark, awkward, str(tmp_path), lots=2)
-    complete = dataset.images.parts()
-    assert complete[:1] == finished
+    complete = _files(tmp_path / "images", "*.parquet")
+    assert finished and finished.items() < complete.items()
     assert_matches_sql(dataset.images.read(), awkward, sql.FRAME_DATASET)
 
     assert_matches_sql(resumable.resume_frame_dataset(spark, awkward, str(tmp_path)), awkward, sql.STORED_PER_VIDEO)
-    assert dataset.images.parts() == complete
+    assert _files(tmp_path / "images", "*.parquet") == complete
+
+
+def test_frames_become_plain_files_and_a_second_run_touches_none(spark, awkward, tmp_path):
+    output = tmp_path / "not there" / "100% yet"
+    listed = files.video_frame_files(spark, awkward, str(output))
+    written = _files(output / "images", "*")
+    assert {name: (output / "images" / name).read_bytes() for name in written} == {r[0]: r[4] for r in listed.collect()}
+    assert "in_out é_images_2/in_out é_2.jpg" in written
+    assert stored(spark, output, "skipped_images").select("video_id", "reason").collect() == [(7, "name_too_long")]
+    assert_matches_sql(files.video_frame_files(spark, awkward, str(output)), awkward, sql.FRAME_FILES)
+    assert _files(output / "images", "*") == written
+
+
+def test_no_frames_give_no_files(spark, tmp_path):
+    assert files.video_frame_files(spark, write_tables(tmp_path, videos=[], video_frames=[])).collect() == []
