@@ -6,5 +6,6 @@ They take a DataFrame with an integer `doc_id` and a `text`, and agree on these
 - A null `doc_id` counts as larger than every id, and is returned as null.
 - Rows that share a `doc_id` are judged each on its own text, so a repeated row repeats its result.
 - An empty table gives an empty result with the usual columns.
-- Other columns never affect a result, whatever their names. Filters return them unchanged; reports leave them out.
+- Columns that an operator's docstring does not name never affect its result, whatever they are called. Filters return
+  them unchanged; reports leave them out.
 """

@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.documents import KEY, keyed_texts, restored, stored, text_of, with_findings, workspace
+from featurelab.llm.documents import KEY, KEY_SCHEMA, keyed_texts, restored, stored, text_of, with_findings, workspace
 from featurelab.llm.words import Words, map_texts, ngram_names, offsets_of, ranges
 from featurelab.operators.joins import attach
 from featurelab.runtime import spread
@@ -156,7 +156,7 @@ def _cut_passages(rows: pa.RecordBatch) -> dict:
 def _passages(texts: DataFrame, seeds: DataFrame, settings: SeedAndAlign) -> DataFrame:
     """The words around each group of hits: room for the whole item, and half as much again on either side."""
     find = partial(_hits, settings.seed_words, _bit_filter(seeds))
-    hits = map_texts(texts, find, "place bigint, version int, position int, name bigint").join(seeds, "name")
+    hits = map_texts(texts, find, f"{KEY_SCHEMA}, position int, name bigint").join(seeds, "name")
     origin, n_words = F.col("position") - F.col("item_position"), F.col("item_words")
     margin = F.shiftright(n_words, 1)
     marked = (
@@ -165,7 +165,7 @@ def _passages(texts: DataFrame, seeds: DataFrame, settings: SeedAndAlign) -> Dat
         .groupBy(*KEY)
         .agg(F.collect_list(F.struct("item", "start", "end")).alias("marked"))
     )
-    schema = "place bigint, version int, item bigint, start int, passage array<bigint>"
+    schema = f"{KEY_SCHEMA}, item bigint, start int, passage array<bigint>"
     return map_texts(attach(texts, marked, KEY, "inner"), _cut_passages, schema)
 
 

@@ -14,8 +14,10 @@ from featurelab.functions import ColumnOrName
 from featurelab.operators.joins import attach
 from featurelab.runtime import scratch_folder, temporary_folder
 
-# What identifies a document: its place in id order, and a hash that tells apart the texts of a repeated id.
+# What identifies a document: its place in id order, and a hash that tells apart the texts of a repeated id. A null id
+# shares the last place with the largest id, and is the only one whose version is not negative.
 KEY = ["place", "version"]
+KEY_SCHEMA = "place bigint, version bigint"
 LAST_PLACE = 2**63 - 1
 
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
@@ -39,7 +41,13 @@ def texts(docs: DataFrame) -> DataFrame:
 def key_columns() -> list[Column]:
     """The columns of `KEY`, neither of which is ever null."""
     place = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_PLACE))
-    return [place.alias("place"), F.hash(text_of()).alias("version")]
+    sign = F.when(F.isnull("doc_id"), 0).otherwise(-(2**63))
+    return [place.alias("place"), F.shiftrightunsigned(F.xxhash64(text_of()), 1).bitwiseOR(sign).alias("version")]
+
+
+def id_of(key: Column) -> Column:
+    """The `doc_id` that a struct of the `KEY` stands for."""
+    return F.when(key.version < 0, key.place)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from featurelab.llm.documents import (
     KEY,
-    LAST_PLACE,
+    KEY_SCHEMA,
     bound,
+    id_of,
     keyed_texts,
     restored,
     stored,
@@ -36,9 +37,7 @@ from featurelab.runtime import checkpoint
 # How many standard deviations an estimate may fall short of the threshold and still have its pair confirmed.
 SCREEN_DEVIATIONS = 5.5
 
-_SIGNATURES = (
-    "place bigint, version int, id bigint, check bigint, n_shingles bigint, buckets array<bigint>, bits array<bigint>"
-)
+_SIGNATURES = f"{KEY_SCHEMA}, id bigint, check bigint, n_shingles bigint, buckets array<bigint>, bits array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -162,14 +161,11 @@ def find_near_duplicates(docs: DataFrame, settings: BBitMinHash = BBitMinHash())
     none and is linked with nothing. A null id counts as the largest, and rows that share an id are grouped each
     by its own text.
     """
-    smallest = F.coalesce("first.place", "place")
+    own, smallest = id_of(F.struct(*KEY)), id_of(F.coalesce("first", F.struct(*KEY)))
     with workspace(docs.sparkSession):
         components = checkpoint(_components(docs, settings))
     return components.select(
-        F.nullif("place", F.lit(LAST_PLACE)).alias("doc_id"),
-        "n_shingles",
-        F.nullif(smallest, F.lit(LAST_PLACE)).alias("component_id"),
-        (F.col("place") == smallest).alias("kept"),
+        own.alias("doc_id"), "n_shingles", smallest.alias("component_id"), own.eqNullSafe(smallest).alias("kept")
     )
 
 

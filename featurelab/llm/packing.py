@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurelab.llm.documents import KEY, LAST_PLACE, keyed_texts, stored
+from featurelab.llm.documents import KEY, KEY_SCHEMA, keyed_texts, stored
 from featurelab.llm.hilbert import hilbert_keys
 from featurelab.llm.tokens import ENCODING_SLICE_BYTES, IDS_PER_BATCH, Vocabulary, as_binary
 from featurelab.llm.words import changes, map_texts, mix, offsets_of, ranges
@@ -26,7 +26,7 @@ from featurelab.operators.ordering import slice_offsets, sorted_slices
 
 SEQUENCE_LENGTH = 2048
 
-_ENCODED = "place bigint, version int, curve bigint, doc_tokens bigint, ids binary"
+_ENCODED = f"{KEY_SCHEMA}, curve bigint, doc_tokens bigint, ids binary"
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -76,7 +76,7 @@ def _cut(id_type: np.dtype, length: int, batches: Iterable[pa.RecordBatch]) -> I
             ids = np.frombuffer(b"".join(rows["ids"].to_pylist()), id_type).astype("<u4")
             yield pa.RecordBatch.from_pydict(
                 {
-                    "doc_id": pa.array(place[doc], mask=place[doc] == LAST_PLACE),
+                    "doc_id": pa.array(place[doc], mask=rows["version"].to_numpy()[doc] >= 0),
                     "start": begins - position[doc],
                     "length": lengths,
                     "doc_tokens": size[doc],

@@ -42,7 +42,8 @@ class DivergenceRules:
 
 
 def _tagged(docs: DataFrame) -> DataFrame:
-    return set_aside(docs, "doc_id", "text", "lang").withColumn("language", text_of("lang"))
+    language = text_of("lang") if "lang" in map(str.lower, docs.columns) else F.lit("")
+    return set_aside(docs, "doc_id", "text", "lang").withColumn("language", language)
 
 
 def _with_classes(docs: DataFrame) -> DataFrame:
@@ -86,7 +87,8 @@ def language_references(docs: DataFrame, rules: DivergenceRules = DivergenceRule
     """Per `language`, from all its documents of the minimum length: `common_words` and the two histograms.
 
     Class shares are medians over the documents, so that a minority of junk does not move them. Null and empty
-    language tags form one language of their own.
+    language tags form one language of their own, and so does a table without `lang`. Of equally common words, those
+    that sort first are taken.
     """
     long_enough = _tagged(docs).where(F.col("text").rlike(rf"\A(?:\s*+\S++){{{max(rules.min_words, 1)}}}"))
     steps = [F.round(F.col("classes")[k] / F.col("n_chars") * SHARE_STEPS).cast("int") for k in range(N_CLASSES)]

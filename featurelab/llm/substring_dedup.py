@@ -20,14 +20,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.documents import KEY, bound, computed_once, keyed_texts, stored, text_of, with_findings, workspace
+from featurelab.llm.documents import (
+    KEY,
+    KEY_SCHEMA,
+    bound,
+    computed_once,
+    keyed_texts,
+    stored,
+    text_of,
+    with_findings,
+    workspace,
+)
 from featurelab.llm.recompression import leading_symbols
 from featurelab.llm.words import Words, changes, combine, map_texts, ngram_names, ranges
 from featurelab.operators.joins import attach
 
 WINDOW_WORDS = 50
 
-_PASSAGES = "place bigint, version int, start int, n_windows int, symbol bigint, name bigint"
+_PASSAGES = f"{KEY_SCHEMA}, start int, n_windows int, symbol bigint, name bigint"
 
 
 def _as_passages(rows: pa.RecordBatch, words: Words, text: np.ndarray, start: np.ndarray, **columns) -> dict:

@@ -4,7 +4,7 @@ A dataset is a folder. Each shard in it has three files of little-endian integer
 
 - `<shard>.ids`: the token ids of its documents end to end, unsigned, of 16 bits if the vocabulary allows, else 32.
 - `<shard>.offsets`: unsigned 64-bit; where each document starts among the shard's ids, and where the last one ends.
-- `<shard>.docs`: signed 64-bit; the `doc_id` of each document, with the largest value standing for null.
+- `<shard>.docs`: signed 64-bit; the `doc_id` of each document. The shard's last `n_without_id` stand for null.
 
 The Parquet table `shards` lists them with `first_token` and `first_doc`, the prefix sums that place a shard in the
 whole. It is written last, and files that it does not name, such as those of a lost task, are no part of the dataset.
@@ -24,14 +24,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.llm.documents import KEY, LAST_PLACE, keyed_texts, stored
+from featurelab.llm.documents import KEY, keyed_texts, stored
 from featurelab.llm.tokens import ENCODING_SLICE_BYTES, IDS_PER_BATCH, Vocabulary, as_binary
 from featurelab.llm.words import changes, slices
 from featurelab.operators.ordering import slice_offsets
 from featurelab.runtime import ship_package
 from featurelab.sources import storage
 
-_WRITTEN = "_slice bigint, shard string, n_docs bigint, n_tokens bigint"
+_WRITTEN = "_slice bigint, shard string, n_docs bigint, n_tokens bigint, n_without_id bigint"
 
 
 def _write_shard(folder: str, vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,7 +42,7 @@ def _write_shard(folder: str, vocabulary: Vocabulary, batches: Iterable[pa.Recor
     system.create_dir(path)
     number = TaskContext.get().partitionId()
     # Every attempt of a task has its own files, so a retry never meets half-written ones.
-    shard, n_docs, n_tokens = f"shard-{number:06d}-{uuid.uuid4().hex[:12]}", 0, 0
+    shard, n_docs, n_tokens, n_without_id = f"shard-{number:06d}-{uuid.uuid4().hex[:12]}", 0, 0, 0
     with ExitStack() as files:
         id_file, offset_file, doc_file = (
             files.enter_context(system.open_output_stream(f"{path}/{shard}.{kind}"))
@@ -55,7 +55,9 @@ def _write_shard(folder: str, vocabulary: Vocabulary, batches: Iterable[pa.Recor
             offset_file.write((n_tokens + offsets[1:]).astype("<u8"))
             doc_file.write(rows["place"].to_numpy().astype("<i8"))
             n_docs, n_tokens = n_docs + len(rows), n_tokens + len(ids)
-    yield pa.RecordBatch.from_pylist([{"_slice": number, "shard": shard, "n_docs": n_docs, "n_tokens": n_tokens}])
+            n_without_id += np.count_nonzero(rows["version"].to_numpy() >= 0)
+    counts = {"n_docs": n_docs, "n_tokens": n_tokens, "n_without_id": n_without_id}
+    yield pa.RecordBatch.from_pylist([{"_slice": number, "shard": shard} | counts])
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary) -> DataFrame:
@@ -88,7 +90,7 @@ def _read(file: pa.NativeFile, kind: str, start: int = 0, end: int | None = None
 def _read_shards(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, path = storage.open_in_task(folder)
     for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
-        stem = f"{path}/{shard['shard']}"
+        stem, n_with_id = f"{path}/{shard['shard']}", shard["n_docs"] - shard["n_without_id"]
         with (
             system.open_input_file(f"{stem}.ids") as id_file,
             system.open_input_file(f"{stem}.offsets") as offset_file,
@@ -100,7 +102,7 @@ def _read_shards(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
                 ids = _read(id_file, shard["id_type"], within[0], within[-1]).astype("<u4")
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "doc_id": pa.array(doc_ids[first:end], mask=doc_ids[first:end] == LAST_PLACE),
+                        "doc_id": pa.array(doc_ids[first:end], mask=np.arange(first, end) >= n_with_id),
                         "start": shard["first_token"] + within[:-1],
                         "n_tokens": np.diff(within),
                         "ids": as_binary(ids, within - within[0]),

@@ -47,6 +47,7 @@ def odd_rows(long_words=60_000):
         (9006, prose("same id", 70)),
         (9007, "  Ünï cödé 😀 漢字\x00 <|endoftext|> İ\n\nΣ\n"),
         (-5, prose("negative", 70)),
+        (LAST_PLACE, prose("largest", 70)),
         (None, twice),
         (None, anonymous),
         (None, None),
@@ -74,7 +75,7 @@ def words(text):
 
 def place(doc_id):
     """Where an id comes in the order of documents."""
-    return LAST_PLACE if doc_id is None else doc_id
+    return LAST_PLACE + 1 if doc_id is None else doc_id
 
 
 def components(sets, percent):

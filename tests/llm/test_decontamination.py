@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from featurelab.llm.decontamination import (
     SeedAndAlign,
@@ -92,3 +93,10 @@ def test_contaminated_rows_are_dropped(spark, large_lookups, many_tasks):
 
 def test_an_empty_benchmark_leaves_everything(spark):
     assert drop_contaminated(corpus(spark, LEAKED[:3]), _benchmark(spark, [])).count() == 3
+
+
+def test_texts_that_share_an_id_and_a_short_hash_are_judged_apart(spark):
+    texts = spark.range(400_000).select(F.format_string("alpha beta %d gamma", "id").alias("text"))
+    twins = texts.groupBy(F.hash("text")).agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a < b").first()
+    docs = corpus(spark, [(None, twins.a), (None, twins.b)])
+    assert keeps_columns(drop_contaminated(docs, _benchmark(spark, [(1, twins.a)])), docs) == {(None, twins.b): 1}

@@ -30,7 +30,7 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, _folder(spark, tmp_path, docs), str(tmp_path / "out"))
     stages = {name: spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES[:-1]}
     kept = {name: keeps_columns(stage, docs) for name, stage in stages.items()}
-    clean = {*range(30), 9004, 9006, -5, None}
+    clean = {*range(30), 9004, 9006, -5, 2**63 - 1, None}
     assert {name: {doc_id for doc_id, _ in found} for name, found in kept.items()} == {
         "quality_rules": clean | {101, 102, 103},
         "line_dedup": clean | {102, 103},

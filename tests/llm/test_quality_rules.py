@@ -69,3 +69,8 @@ def test_job_agrees_with_the_labels(spark, sample):
     judged = jobs.quality_rules(spark, sample).join(jobs.read_table(spark, sample, "labels"), "doc_id").toPandas()
     long_enough = judged[judged.n_words >= 50]
     assert (long_enough.kept == long_enough.quality).mean() >= 0.98
+
+
+def test_a_table_without_language_tags_is_one_language(spark):
+    docs = corpus(spark, [(n, prose(n, 150)) for n in range(30)])
+    assert sorted(judge_quality(docs.drop("lang")).collect()) == sorted(judge_quality(docs).collect())

@@ -27,7 +27,6 @@ ROWS = [
     *odd_rows(long_words=20_000),
     *((n, prose(n % 30, 40)) for n in range(40)),
     *enumerate([" ", "a ", "a  b \n c  d", "not▁spelled", "<s> <unk> <0x41>"], 100),
-    (2**63 - 1, "the last id"),
 ]
 
 
