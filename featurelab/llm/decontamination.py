@@ -1,17 +1,20 @@
 """Finding benchmark items in training documents, also where they have been edited.
 
-1. Every n-gram of an item is a seed, however common it is: a much-copied excerpt is common because it has leaked.
+1. An item's seeds are its rare n-grams. Rarity is judged within the benchmark alone: an excerpt that is common in the
+   corpus may be so because it has leaked, but a phrase that many items share says nothing about any of them. An excerpt
+   that has no rare n-gram gets its rarest longer one, so every excerpt that counts has a seed.
 2. The corpus's n-grams are joined to the seeds. Hits that agree on where the item would start mark one passage.
 3. Each passage is aligned with its item by Smith-Waterman, word by word, which tolerates replaced, added and
    missing words.
 
-A bit filter of fixed size discards most n-grams before they are shuffled. The benchmark itself is only ever joined,
-so it may be of any size. Case and punctuation are ignored throughout.
+A bit filter of fixed size discards most n-grams before they are shuffled. The benchmark itself is broadcast only
+if it is small, so it may be of any size. Case and punctuation are ignored throughout.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
@@ -23,6 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featurelab.arrow_columns import schema_with
 from featurelab.llm.documents import KEY, KEY_SCHEMA, keyed_texts, restored, stored, text_of, with_findings, workspace
 from featurelab.llm.words import Words, map_texts, ngram_names, offsets_of, ranges
 from featurelab.operators.joins import attach
@@ -42,9 +46,12 @@ class SeedAndAlign:
 
     An item is found when the alignment scores `min_similarity` of a verbatim copy, but no less than `min_words`
     matches are worth. Whatever scores as much as `enough_words` matches counts too, however long the item is.
+
+    An n-gram of `seed_words` is rare if at most `rare_items` items hold it. The longer seeds have `min_words`.
     """
 
     seed_words: int = 3
+    rare_items: int = 4
     match: int = 2
     mismatch: int = -1
     gap: int = -1
@@ -52,10 +59,10 @@ class SeedAndAlign:
     min_words: int = 8
     enough_words: int = 13
 
-    def needed_score(self, item_words: Column) -> Column:
-        """The score from which an item of so many words counts as found; a very short one must be copied whole."""
+    def needed_words(self, item_words: Column) -> Column:
+        """The matches from which an item of so many words counts as found; a very short one must be copied whole."""
         words = F.greatest(item_words * self.min_similarity, F.lit(self.min_words))
-        return self.match * F.least(words, F.lit(self.enough_words), item_words)
+        return F.least(words, F.lit(self.enough_words), item_words)
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray, settings: SeedAndAlign) -> np.ndarray:
@@ -121,26 +128,55 @@ def _item_words(rows: pa.RecordBatch) -> dict:
     return {"item_id": rows["item_id"], "words": pa.ListArray.from_arrays(words.bounds, words.names().view(np.int64))}
 
 
-def _ngrams(n: int, lists: pa.Array) -> pa.Array:
-    grams = [ngram_names(words.values.to_numpy().view(np.uint64), n).view(np.int64) for words in lists]
-    return pa.array(grams, pa.list_(pa.int64()))
+def _item_ngrams(lengths: Sequence[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for items, n in ((batch, n) for batch in batches for n in lengths):
+        sizes = pc.list_value_length(items["words"]).to_numpy()
+        counts = np.maximum(sizes - n + 1, 0)
+        item, position = np.repeat(np.arange(len(items)), counts), ranges(0, counts)
+        names = ngram_names(items["words"].flatten().to_numpy().view(np.uint64), n)[offsets_of(sizes)[item] + position]
+        yield pa.record_batch(
+            {
+                "item": items["item"].take(item),
+                "item_words": sizes[item],
+                "length": np.full(len(item), n, np.int32),
+                "item_position": position.astype(np.int32),
+                "name": names.view(np.int64),
+            }
+        )
 
 
 def _seeds(items: DataFrame, settings: SeedAndAlign) -> DataFrame:
-    """The `name` and `item_position` of every n-gram of each item."""
-    grams = F.arrow_udf(lambda lists: _ngrams(settings.seed_words, lists), "array<bigint>")("words")
-    listed = items.select("item", F.size("words").alias("item_words"), grams.alias("grams"))
-    return listed.select("item", "item_words", F.posexplode("grams").alias("item_position", "name"))
-
-
-def _hits(n: int, seeds: Broadcast, rows: pa.RecordBatch) -> dict:
-    words = _words(rows["text"])
-    names = ngram_names(words.names(), n)
-    start = np.flatnonzero(_passes(seeds, names))
-    text = np.searchsorted(words.bounds, start, "right") - 1
-    start, text = (values[start + n <= words.bounds[text + 1]] for values in (start, text))
-    found = {"position": start - words.bounds[text], "name": names[start].view(np.int64)}
-    return {column: rows[column].take(text) for column in KEY} | found
+    """The `name`, `length` and `item_position` of each item's seeds."""
+    lengths = sorted({settings.seed_words, max(settings.seed_words, settings.min_words)})
+    schema = "item bigint, item_words int, length int, item_position int, name bigint"
+    grams = stored(items.mapInArrow(partial(_item_ngrams, lengths), schema), "item-ngrams")
+    counted = attach(grams, grams.groupBy("name").agg(F.count_distinct("item").alias("holders")), ["name"])
+    is_rare = (F.col("length") == settings.seed_words) & (F.col("holders") <= settings.rare_items)
+    ranked = F.struct(F.when(is_rare, 0).otherwise(F.col("holders")), -F.col("length"), *grams.columns[2:])
+    placed = (F.when(F.col("length") == n, F.struct("item_position", ranked.alias("gram"))) for n in lengths)
+    in_order = (F.sort_array(F.collect_list(gram))["gram"].alias(f"grams_{n}") for n, gram in zip(lengths, placed))
+    excerpt = F.ceil(settings.needed_words(F.col("item_words"))).cast("int")
+
+    def rarest(start: Column) -> Column:
+        within = (F.slice(f"grams_{n}", start, F.greatest(excerpt - n + 1, F.lit(0))) for n in lengths)
+        return F.array_min(F.concat(*within))
+
+    by_excerpt = F.transform(F.sequence(F.lit(1), F.col("item_words") - excerpt + 1), rarest)
+    covering = counted.groupBy("item", "item_words").agg(*in_order).select("item", "item_words", F.inline(by_excerpt))
+    return counted.where(is_rare).select(*grams.columns).union(covering.select(*grams.columns)).distinct()
+
+
+def _hits(lengths: Sequence[int], seeds: Broadcast, rows: pa.RecordBatch) -> dict:
+    words, found = _words(rows["text"]), [np.zeros((3, 0), np.int64)]
+    word_names = words.names()
+    for n in lengths:
+        names = ngram_names(word_names, n)
+        start = np.flatnonzero(_passes(seeds, names))
+        text = np.searchsorted(words.bounds, start, "right") - 1
+        start, text = (values[start + n <= words.bounds[text + 1]] for values in (start, text))
+        found.append([text, start - words.bounds[text], names[start].view(np.int64)])
+    text, position, name = np.concatenate(found, axis=1)
+    return {column: rows[column].take(text) for column in KEY} | {"position": position, "name": name}
 
 
 def _cut_passages(rows: pa.RecordBatch) -> dict:
@@ -155,8 +191,9 @@ def _cut_passages(rows: pa.RecordBatch) -> dict:
 
 def _passages(texts: DataFrame, seeds: DataFrame, settings: SeedAndAlign) -> DataFrame:
     """The words around each group of hits: room for the whole item, and half as much again on either side."""
-    find = partial(_hits, settings.seed_words, _bit_filter(seeds))
-    hits = map_texts(texts, find, f"{KEY_SCHEMA}, position int, name bigint").join(seeds, "name")
+    find = partial(_hits, [n for (n,) in seeds.select("length").distinct().collect()], _bit_filter(seeds))
+    hits = stored(map_texts(texts, find, f"{KEY_SCHEMA}, position int, name bigint"), "hits")
+    hits = attach(hits, seeds, ["name"], "inner")
     origin, n_words = F.col("position") - F.col("item_position"), F.col("item_words")
     margin = F.shiftright(n_words, 1)
     marked = (
@@ -169,6 +206,12 @@ def _passages(texts: DataFrame, seeds: DataFrame, settings: SeedAndAlign) -> Dat
     return map_texts(attach(texts, marked, KEY, "inner"), _cut_passages, schema)
 
 
+def _align(settings: SeedAndAlign, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pairs in batches:
+        found = align_pairs(pairs["words"], pairs["passage"], settings)
+        yield pairs.drop_columns(["words", "passage"]).append_column("found", found)
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, settings: SeedAndAlign) -> DataFrame:
     """Per contaminated document, its `leaks`: the best alignment with each item found in it, strongest first."""
     texts = keyed_texts(docs)
@@ -178,20 +221,18 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: SeedAndAlign) -> Dat
     items = stored(items, "benchmark-items")
     seeds = stored(_seeds(items, settings), "seeds")
     passages = spread(stored(_passages(texts, seeds, settings), "seeded-passages"), *KEY)
-
-    def align(item_words: pa.Array, passage_words: pa.Array) -> pa.Array:
-        return align_pairs(item_words, passage_words, settings)
-
-    aligned = passages.join(items, "item").withColumn("found", F.arrow_udf(align, "array<int>")("words", "passage"))
+    pairs = attach(passages, items, ["item"]).withColumn("item_words", F.size("words"))
+    schema = schema_with(pairs.drop("words", "passage"), "found array<int>")
+    aligned = pairs.mapInArrow(partial(_align, settings), schema)
     score, start, end = (F.col("found")[k] for k in range(3))
     leak = F.struct(
         score.alias("score"),
-        (score / (settings.match * F.size("words"))).alias("similarity"),
+        (score / (settings.match * F.col("item_words"))).alias("similarity"),
         "item_id",
         (F.col("start") + start).alias("start"),
         (F.col("start") + end).alias("end"),
     )
-    best = F.max(F.when(score >= settings.needed_score(F.size("words")), leak)).alias("leak")
+    best = F.max(F.when(score >= settings.match * settings.needed_words(F.col("item_words")), leak)).alias("leak")
     per_item = aligned.groupBy(*KEY, "item").agg(best).where(F.col("leak").isNotNull())
     return per_item.groupBy(*KEY).agg(F.sort_array(F.collect_list("leak"), asc=False).alias("leaks"))
 
@@ -204,7 +245,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: SeedAndA
 
     Null and empty texts are clean, as is everything under an empty benchmark. An item shorter than a seed is never
     found, and items with the same words count as one, under the smallest id. Null and repeated ids are screened like
-    any other.
+    any other. Of leaks with equal score and similarity, the one with the larger item id comes first.
     """
     with workspace(docs.sparkSession):
         found = with_findings(docs, _leaks(docs, benchmark, settings))

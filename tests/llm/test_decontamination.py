@@ -1,4 +1,6 @@
+import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -6,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from featurelab.llm import decontamination
 from featurelab.llm.decontamination import (
     SeedAndAlign,
     align_pairs,
@@ -100,3 +103,38 @@ def test_texts_that_share_an_id_and_a_short_hash_are_judged_apart(spark):
     twins = texts.groupBy(F.hash("text")).agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a < b").first()
     docs = corpus(spark, [(None, twins.a), (None, twins.b)])
     assert keeps_columns(drop_contaminated(docs, _benchmark(spark, [(1, twins.a)])), docs) == {(None, twins.b): 1}
+
+
+def test_a_phrase_that_many_items_share_seeds_nothing_but_every_item_has_a_seed(spark, monkeypatch):
+    def find_and_count(*arguments):
+        n_aligned.append((passages := find(*arguments)).count())
+        return passages
+
+    n_aligned, find = [], decontamination._passages
+    monkeypatch.setattr(decontamination, "_passages", find_and_count)
+    # Made-up items: 100 with one opening, and 100 that only rearrange four words, so that no triple is rare.
+    items = [f"Which of the following is the best way to put {prose(n, 20)}" for n in range(100)]
+    items += [" ".join(random.Random(n).choices(["red", "tan", "blue", "grey"], k=40)) for n in range(100)]
+    rows = [(n, f"w{n} one of the following is the best way to put it, red tan blue") for n in range(100)]
+    docs = corpus(spark, [*rows, (100, items[5]), (101, items[105])])
+    found = find_contamination(docs, _benchmark(spark, enumerate(items)))
+    assert {row.doc_id: row.leaks[0].item_id for row in found.where("contaminated").collect()} == {100: 5, 101: 105}
+    assert n_aligned[0] < 20
+
+
+def _garbled(text, draw):
+    """Deliberately corrupted: a quarter of the words are dropped, replaced or followed by another."""
+    edits = [(word, "", "other", f"{word} extra") for word in text.split()]
+    return " ".join(draw.choices(options, [9, 1, 1, 1])[0] for options in edits)
+
+
+def test_seeds_find_nearly_all_that_aligning_every_pair_finds(spark):
+    draw, items = random.Random(0), [prose(f"item {n}", 10 + n) for n in range(40)]
+    texts = [f"{prose(n, 9)} {_garbled(items[n % 40], draw)} {prose(-n, 9)}" for n in range(200)]
+    pairs = list(product(range(len(texts)), range(len(items))))
+    coded = [[[hash(word) for word in text.split()] for text in side] for side in (texts, items)]
+    scores = align_pairs(*(pa.array([coded[side][pair[side]] for pair in pairs]) for side in (1, 0)), SeedAndAlign())
+    expected = {pair for pair, (score, *_) in zip(pairs, scores.to_pylist()) if score >= min(max(10 + pair[1], 16), 26)}
+    found = find_contamination(corpus(spark, enumerate(texts)), _benchmark(spark, enumerate(items))).collect()
+    found = {(row.doc_id, leak.item_id) for row in found for leak in row.leaks}
+    assert found <= expected and len(found) >= 0.98 * len(expected) > 150
