@@ -1,26 +1,33 @@
 """Finding credentials: by three fixed patterns, and by testing long tokens for randomness.
 
-The battery can only fail to reject randomness, and on short tokens it often does. So its cut-off is set from the
-whole corpus, for each encoding and class of lengths: real keys have uniform p-values, hence the tokens with large
-ones tell how many keys to expect among those with small ones (Storey, 2002). The cut-off is lowered only as far as
-the estimated share of other tokens among all that are reported stays within the false-discovery rate.
+The battery can only fail to reject randomness, and on short names it often does. So the least p-value that is reported
+is set from the distinct tokens of the whole corpus, for each encoding and class of lengths. It is the lowest cut-off at
+which the estimated share of other tokens among the reported ones stays within the false-discovery rate. Where there is
+none, as among names alone, nothing is reported. The share is estimated in two ways, and the larger counts:
+
+- Real keys have uniform p-values, so hardly any has a tiny one. Other tokens thin out towards 1, so no octave of
+  p-values holds more of them than an octave of tiny ones does.
+- The tokens with large p-values tell how many keys to expect among those with small ones (Storey, 2002).
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.documents import stored, texts
+from featurelab.llm.documents import texts
 from featurelab.llm.randomness import battery, infer_encoding
 from featurelab.llm.words import map_texts
+from featurelab.runtime import checkpoint
 
 # Kind of secret: the pattern, whose last group is the secret value, and that value's least length.
 PATTERNS = {
@@ -31,13 +38,16 @@ PATTERNS = {
 RANDOM = "random"
 KINDS = [*PATTERNS, RANDOM]
 
-_SPAN = "struct<kind string, start int, end int, value_start int, encoding string, p_value double, covered boolean>"
-_SCANNED = f"doc_id bigint, found array<{_SPAN}>"
+_SPAN = "kind string, start int, end int, value_start int, encoding string, stratum string, p_value double"
+_SCANNED = f"doc_id bigint, found array<struct<{_SPAN}, covered boolean>>"
 
 
 @dataclass(frozen=True)
 class RandomnessScan:
-    """Tokens of `min_length` are tested. The cut-off starts at `sure_p_value` and can be halved so many times."""
+    """Tokens of `min_length` are tested. The cut-offs are `sure_p_value` doubled or halved, at most `halvings` times.
+
+    As many octaves again, below the lowest cut-off, count as tiny.
+    """
 
     min_length: int = 20
     false_discovery_rate: float = 0.05
@@ -49,13 +59,28 @@ def _pattern_spans(kind: str, text: str) -> Iterator[tuple]:
     pattern, min_length = PATTERNS[kind]
     for match in re.finditer(pattern, text, re.ASCII):
         if len(match[match.lastindex]) >= min_length:
-            yield kind, *match.span(), match.start(match.lastindex), None, None
+            yield kind, *match.span(), match.start(match.lastindex), None, None, None
+
+
+def _stratum(token: str, encoding: str) -> str:
+    """The encoding, the length by half octaves, and whether it has a digit, as few names do. There are under 1,000."""
+    return f"{encoding}/{math.floor(2 * math.log2(len(token)))}/{any(map(str.isdigit, token))}"
 
 
-def _tested_tokens(pattern: str, text: str) -> Iterator[tuple]:
+def _tested(matches: Iterable[re.Match]) -> list[tuple]:
+    return [
+        (RANDOM, *match.span(), match.start(), encoding, _stratum(match[0], encoding), battery(match[0], encoding))
+        for match in matches
+        if (encoding := infer_encoding(match[0]))
+    ]
+
+
+def _tested_tokens(pattern: str, sure_p_value: float, text: str) -> Iterator[tuple]:
+    """A token with slashes may be one key or a path with a key in it. Its parts stand for it if they test better."""
     for match in re.finditer(pattern, text):
-        if encoding := infer_encoding(match[0]):
-            yield RANDOM, *match.span(), match.start(), encoding, battery(match[0], encoding)
+        whole = _tested([match])
+        parts = _tested(re.compile(pattern.replace("/", "")).finditer(text, *match.span())) if "/" in match[0] else []
+        yield from whole if whole and all(whole[0][-1] >= min(part[-1], sure_p_value) for part in parts) else parts
 
 
 def _in_order(spans: list[tuple]) -> Iterator[tuple]:
@@ -66,33 +91,41 @@ def _in_order(spans: list[tuple]) -> Iterator[tuple]:
         reach = max(reach, span[2])
 
 
-def _scan(min_length: int, rows: pa.RecordBatch) -> dict:
-    token = f"[A-Za-z0-9+/_-]{{{min_length},}}"
+def _scan(settings: RandomnessScan, rows: pa.RecordBatch) -> dict:
+    token = f"[A-Za-z0-9+/_-]{{{settings.min_length},}}"
     finders = [(pattern, partial(_pattern_spans, kind)) for kind, (pattern, _) in PATTERNS.items()]
     found = [[] for _ in range(len(rows))]
-    for pattern, find in (*finders, (token, partial(_tested_tokens, token))):
+    for pattern, find in (*finders, (token, partial(_tested_tokens, token, settings.sure_p_value))):
         # Arrow's matcher gives no positions, but it is many times faster at ruling texts out.
         for row in pc.indices_nonzero(pc.match_substring_regex(rows["text"], pattern)).to_pylist():
             found[row] += find(rows["text"][row].as_py())
     return {"doc_id": rows["doc_id"], "found": [list(_in_order(spans)) for spans in found]}
 
 
-def _stratum(token: Column) -> Column:
-    """The encoding and the length, in steps of half an octave; there are fewer than 500 strata."""
-    return F.concat_ws("/", token.encoding, F.floor(2 * F.log2(token.end - token.start)))
+def _lowest_cut_off(counts: Counter, settings: RandomnessScan) -> float:
+    """The cut-off of one stratum. `counts` has its tokens by the halvings of the sure p-value that reach theirs."""
+    sure, last = settings.sure_p_value, settings.halvings
+    others_per_octave = sum(count for halvings, count in counts.items() if halvings > last) / last
+
+    def n_reported(halvings: int) -> int:
+        return sum(count for needed, count in counts.items() if needed <= halvings)
+
+    for halvings in range(last, math.floor(math.log2(sure)), -1):
+        cut_off, n_tokens = sure / 2**halvings, n_reported(halvings)
+        beyond_keys = n_tokens - n_reported(0) * (1 - cut_off) / (1 - sure) if halvings > 0 else 0
+        if max(-math.log2(cut_off) * others_per_octave, beyond_keys) <= settings.false_discovery_rate * n_tokens:
+            return cut_off
+    return math.inf
 
 
 def _cut_offs(scanned: DataFrame, settings: RandomnessScan) -> dict[str, float]:
-    """The least p-value that is reported, for the strata in which it lies below the sure one."""
-    token, sure = F.col("token"), settings.sure_p_value
-    tokens = scanned.select(F.explode("found").alias("token")).where(token.p_value > sure / 2**settings.halvings)
-    halvings = F.greatest(F.ceil(F.log2(sure / token.p_value)), F.lit(0))
-    counts = tokens.groupBy(_stratum(token).alias("stratum"), (sure / F.pow(2.0, halvings)).alias("cut_off")).count()
-    down_to_here = Window.partitionBy("stratum").orderBy(F.desc("cut_off"))
-    n_sure = F.sum(F.when(F.col("cut_off") == sure, F.col("count"))).over(down_to_here)
-    share_of_keys = n_sure * (1 - F.col("cut_off")) / (1 - sure) / F.sum("count").over(down_to_here)
-    allowed = counts.withColumn("keys", share_of_keys).where(F.col("keys") >= 1 - settings.false_discovery_rate)
-    return dict(allowed.groupBy("stratum").min("cut_off").collect())
+    """The least p-value that is reported, by stratum. Only a count per stratum and octave is collected."""
+    sure, histograms = settings.sure_p_value, defaultdict(Counter)
+    tokens = scanned.select(F.inline("found")).where(F.col("p_value") >= sure / 4**settings.halvings)
+    octaves = tokens.groupBy("stratum", F.ceil(F.log2(sure / F.col("p_value")))).agg(F.count_distinct("p_value"))
+    for stratum, halvings, count in octaves.collect():
+        histograms[stratum][halvings] = count
+    return {stratum: _lowest_cut_off(counts, settings) for stratum, counts in histograms.items()}
 
 
 def find_secrets(docs: DataFrame, settings: RandomnessScan = RandomnessScan()) -> DataFrame:
@@ -103,13 +136,12 @@ def find_secrets(docs: DataFrame, settings: RandomnessScan = RandomnessScan()) -
     `p_value`. Spans of different kinds may overlap, but a random token that a pattern already covers is not listed
     again. A null or empty text has no secrets. Ids play no part, so null and repeated ones need no rule.
     """
-    scanned = stored(map_texts(texts(docs), partial(_scan, settings.min_length), _SCANNED), "secret-candidates")
+    scanned = checkpoint(map_texts(texts(docs), partial(_scan, settings), _SCANNED))
     cut_offs = _cut_offs(scanned, settings)
     by_stratum = F.map_from_arrays(F.lit([*cut_offs]), F.lit([*cut_offs.values()])).cast("map<string, double>")
 
     def reported(span: Column) -> Column:
-        random = span.p_value >= F.coalesce(by_stratum[_stratum(span)], F.lit(settings.sure_p_value))
-        return (span.kind != RANDOM) | (random & ~span.covered)
+        return (span.kind != RANDOM) | ((span.p_value >= by_stratum[span.stratum]) & ~span.covered)
 
-    secrets = F.transform(F.filter("found", reported), lambda span: span.dropFields("covered"))
+    secrets = F.transform(F.filter("found", reported), lambda span: span.dropFields("stratum", "covered"))
     return scanned.select("doc_id", secrets.alias("secrets"))
