@@ -17,7 +17,7 @@ from featurelab.llm.jobs import read_documents, read_table
 from featurelab.llm.line_dedup import drop_repeated_lines
 from featurelab.llm.near_dedup import drop_near_duplicates
 from featurelab.llm.packing import pack_along_curve
-from featurelab.llm.quality_rules import keep_quality
+from featurelab.llm.quality_rules import DivergenceRules, keep_quality
 from featurelab.llm.tokens import Vocabulary
 from featurelab.runtime import build_session, scratch_folder
 
@@ -28,8 +28,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of all similar lines and bring `n_chars` up to date. A document that loses every line goes."""
-    cleaned = drop_repeated_lines(docs)
+    """Keep the first of all similar lines, and bring a column `n_chars`, if there is one, up to date.
+
+    A document that loses over half of its text is the leftover of a copy and goes, as does one that is now too short.
+    """
+    cleaned = drop_repeated_lines(docs, min_words=DivergenceRules.min_words, min_share=0.5)
     if "n_chars" not in cleaned.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from featurelab.llm.decontamination import find_contamination
 from featurelab.llm.documents import text_of, words_of
 from featurelab.llm.embedding_dedup import find_similar_embeddings
-from featurelab.llm.line_dedup import LineMinHash, find_repeated_lines
+from featurelab.llm.line_dedup import find_repeated_lines
 from featurelab.llm.merkle_manifest import verify_documents, write_manifest
 from featurelab.llm.near_dedup import find_near_duplicates
 from featurelab.llm.packing import pack_along_curve
@@ -107,9 +107,9 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.score(docs).select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def line_dedup(spark: SparkSession, data_dir: str, *, vectorised: bool = False) -> DataFrame:
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first of all equal or nearly equal lines of the corpus, and return what is left of each document."""
-    cleaned = find_repeated_lines(read_documents(spark, data_dir), LineMinHash(vectorised=vectorised))
+    cleaned = find_repeated_lines(read_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 
 

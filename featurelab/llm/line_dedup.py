@@ -2,20 +2,16 @@
 
 Each distinct line gets a MinHash signature of its character shingles. Lines that share a band are verified by the
 exact Jaccard similarity of their shingles, union-find joins the verified ones, and each component keeps one line.
-Only signatures and the candidates' texts are shuffled on the way. By default all of it is built-in DataFrame
-operations.
+Only signatures and the candidates' texts are shuffled on the way. All of it is built-in DataFrame operations.
 """
 
 from __future__ import annotations
 
 import random
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,29 +27,21 @@ from featurelab.llm.documents import (
     workspace,
 )
 from featurelab.llm.linking import Jaccard, first_of_components, similar_components
-from featurelab.llm.words import SLICE_BYTES, combine, map_texts, ngram_names, offsets_of, ranges, slices
 from featurelab.operators.joins import attach
 
 # Shingles per row on the way into the aggregation, which pays for finding and updating a line's minima once a row.
 SHINGLES_PER_ROW = 32
 
-_PLACES = [*KEY, "line_no", "id", "check"]
-
 
 @dataclass(frozen=True)
 class LineMinHash:
-    """The settings of the search. With these, 99% of pairs at the threshold share a band, and nearly all at 0.9.
-
-    `vectorised` hashes the shingles with NumPy in the tasks, which takes far less processor time. Without it
-    the executors need no Python at all.
-    """
+    """The settings of the search. With these, 99% of pairs at the threshold share a band, and nearly all at 0.9."""
 
     shingle_chars: int = 8
     threshold: float = 0.8
     bands: int = 10
     rows: int = 4
     seed: int = 0
-    vectorised: bool = False
 
     @property
     def n_hashes(self) -> int:
@@ -110,63 +98,21 @@ def _signatures(lines: DataFrame, settings: LineMinHash) -> DataFrame:
     return rows.groupBy("id").agg(buckets.alias("buckets"))
 
 
-def _laid_out(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of some lines, each at least `n` long and with `n` more after the last, and their offsets."""
-    lines = [line.ljust(n, "\n") for line in texts.to_pylist()]
-    return np.frombuffer("".join([*lines, "\n" * n]).encode("utf-32-le"), "<u4"), offsets_of([*map(len, lines)])
-
-
-def _shingle_lists(n: int, texts: pa.Array) -> Iterator[pa.Array]:
-    for rows in slices([pa.record_batch({"text": texts})], SLICE_BYTES // 8):
-        points, offsets = _laid_out(rows["text"], n)
-        sizes = np.diff(offsets) - (n - 1)
-        names = ngram_names(points.astype(np.uint64), n)[ranges(offsets[:-1], sizes)]
-        yield pa.ListArray.from_arrays(offsets_of(sizes), names.view(np.int64))
-
-
-def _vectorised_shingles(n: int, line: Column) -> Column:
-    return F.arrow_udf(lambda texts: pa.concat_arrays(_shingle_lists(n, texts)), "array<bigint>")(line)
-
-
-def _sign(settings: LineMinHash, rows: pa.RecordBatch) -> dict:
-    n, covered = settings.shingle_chars, 1
-    hashes, offsets = _laid_out(rows["text"], n)
-    factors = np.random.default_rng(settings.seed).integers(2**32, size=settings.n_hashes, dtype=np.uint32) | 1
-    while covered < n:
-        step = min(covered, n - covered)
-        hashes, covered = hashes[:-step] * factors[0] + hashes[step:], covered + step
-        hashes ^= hashes >> 15
-    # Every second stretch lies between two lines.
-    stretches = np.column_stack([offsets[:-1], offsets[1:] - (n - 1)]).ravel()
-    minima = np.column_stack([np.minimum.reduceat(hashes * factor, stretches)[::2] for factor in factors])
-    buckets = combine(minima.astype(np.uint64), factors).reshape(len(rows), settings.bands, settings.rows).sum(axis=2)
-    listed = pa.FixedSizeListArray.from_arrays(buckets.ravel().view(np.int64), settings.bands)
-    return {name: rows[name] for name in _PLACES} | {"buckets": listed}
-
-
 def sign_lines(docs: DataFrame, settings: LineMinHash) -> tuple[DataFrame, DataFrame]:
     """Where each line stands, with its `id`, and one row per `id` with its `buckets`."""
     lines = _lines(docs)
-    checked = lines.withColumn("check", F.crc32("text"))
-    if not settings.vectorised:
-        return stored(checked.select(*_PLACES), "line-places"), _signatures(lines, settings)
-    schema = f"{checked.select(*_PLACES).schema.toNullable().toDDL()}, buckets array<bigint>"
-    signed = stored(map_texts(checked.select(*_PLACES, "text"), partial(_sign, settings), schema), "line-places")
-    # A column per band, because Spark removes duplicates without sorting only where all values have a fixed size.
-    bands = [F.col("buckets")[band].alias(f"band_{band}") for band in range(settings.bands)]
-    distinct = signed.select("id", *bands).dropDuplicates(["id"])
-    return signed.drop("buckets"), distinct.select("id", F.array(*distinct.columns[1:]).alias("buckets"))
+    places = lines.select(*KEY, "line_no", "id", F.crc32("text").alias("check"))
+    return stored(places, "line-places"), _signatures(lines, settings)
 
 
 def _repeats(docs: DataFrame, settings: LineMinHash) -> DataFrame:
     """Per document that loses lines, their numbers as `removed`."""
     lines = _lines(docs)
     places, signatures = sign_lines(docs, settings)
-    shingles = _vectorised_shingles if settings.vectorised else _shingles
     forest = similar_components(
         stored(signatures, "line-signatures"),
         lambda ids: attach(lines.select("id", "text"), ids, ["id"], "inner").dropDuplicates(["id"]),
-        Jaccard(partial(shingles, settings.shingle_chars), settings.threshold),
+        Jaccard(partial(_shingles, settings.shingle_chars), settings.threshold),
     )
     order = [*KEY, "line_no"]
     repeats = first_of_components(places, forest, order, F.lit(True)).where(F.struct(*order) != F.col("first"))
@@ -182,6 +128,7 @@ def _without_repeats(docs: DataFrame, settings: LineMinHash) -> DataFrame:
     return computed_once(found, lines=F.split(text_of(), "\n")).withColumns(
         {
             "text": F.coalesce(left, "text"),
+            "n_bytes": F.octet_length("text"),
             "n_lines": F.size("lines").cast("bigint"),
             "removed": F.coalesce("removed", F.array().cast("array<int>")),
         }
@@ -201,7 +148,14 @@ def find_repeated_lines(docs: DataFrame, settings: LineMinHash = LineMinHash())
     return _without_repeats(docs, settings).select("doc_id", "text", "n_lines", n_removed, "removed")
 
 
-def drop_repeated_lines(docs: DataFrame, settings: LineMinHash = LineMinHash()) -> DataFrame:
-    """The documents with all their columns and the texts of `find_repeated_lines`, except those it leaves blank."""
-    stays = (F.size("removed") == 0) | F.col("text").rlike(r"\S")
+def drop_repeated_lines(
+    docs: DataFrame, settings: LineMinHash = LineMinHash(), min_words: int = 1, min_share: float = 0.0
+) -> DataFrame:
+    """The documents with all their columns and the texts of `find_repeated_lines`.
+
+    One that loses lines stays only if `min_words` and `min_share` of its bytes are left. What is left of a near copy
+    is just its edited lines, which no longer resemble their original, so no later step would recognise them.
+    """
+    enough_words = F.col("text").rlike(rf"\A(?:\s*+\S++){{{max(min_words, 1)}}}")
+    stays = (F.size("removed") == 0) | (enough_words & (F.octet_length("text") >= min_share * F.col("n_bytes")))
     return restored(computed_once(_without_repeats(docs, settings), stays=stays).where("stays"), docs)

@@ -35,9 +35,8 @@ def _by_comparing_all_pairs():
         yield doc_id, left, len(own), len(removed), removed
 
 
-@pytest.mark.parametrize("vectorised", [False, True])
-def test_lines_left_equal_those_of_comparing_all_pairs(spark, vectorised):
-    result = find_repeated_lines(corpus(spark, ROWS), LineMinHash(vectorised=vectorised))
+def test_lines_left_equal_those_of_comparing_all_pairs(spark):
+    result = find_repeated_lines(corpus(spark, ROWS), LineMinHash())
     found = [(*row[:-1], tuple(row.removed)) for row in result.collect()]
     assert Counter(found) == Counter(_by_comparing_all_pairs())
     assert (300, "Said twice, here.\n \n \nMenu.\nmenu", 6, 1, (2,)) in found
@@ -51,28 +50,26 @@ def test_documents_that_lose_every_line_are_dropped(spark, large_lookups, many_t
     assert keeps_columns(drop_repeated_lines(docs), docs) == Counter(expected)
 
 
-@pytest.mark.parametrize("vectorised", [False, True])
-def test_nearly_all_pairs_right_at_the_threshold_share_a_band(spark, vectorised):
+def test_nearly_all_pairs_right_at_the_threshold_share_a_band(spark):
     rows = []
     for pair in range(1500):
         shift = (5, 12, 40)[pair % 3]
         text = prose(pair, 120)
         rows += [(2 * pair + side, text[side * shift :][: 9 * shift + 7]) for side in (0, 1)]
-    places, signed = sign_lines(corpus(spark, rows), LineMinHash(vectorised=vectorised))
+    places, signed = sign_lines(corpus(spark, rows), LineMinHash())
     buckets = {row.place: set(row.buckets) for row in places.join(signed, "id").collect()}
     assert sum(bool(buckets[2 * pair] & buckets[2 * pair + 1]) for pair in range(1500)) >= 0.98 * 1500
     assert not any(word in physical_plan(signed) for word in ("Python", "Arrow", "Pandas"))
 
 
-@pytest.mark.parametrize("vectorised", [False, True])
-def test_short_pairs_at_the_threshold_share_a_band_as_often_as_long_ones(spark, vectorised):
+def test_short_pairs_at_the_threshold_share_a_band_as_often_as_long_ones(spark):
     lengths, n_pairs, draw, rows = range(12, 21), 3000, random.Random(0), []
     for length in lengths:
         for pair in range(length * n_pairs, (length + 1) * n_pairs):
             # Made-up lines. The second lacks as many of the first one's shingles as the threshold allows.
             line = "".join(draw.choices(ascii_lowercase, k=length))
             rows += [(2 * pair, line), (2 * pair + 1, line[: length - (length - 7) // 5])]
-    places, signed = sign_lines(corpus(spark, rows), LineMinHash(vectorised=vectorised))
+    places, signed = sign_lines(corpus(spark, rows), LineMinHash())
     buckets = {row.place: set(row.buckets) for row in places.join(signed, "id").collect()}
     missed = Counter(len(line) for doc_id, line in rows[::2] if not buckets[doc_id] & buckets[doc_id + 1])
     assert all(count < 0.01 * n_pairs for count in missed.values()), missed

@@ -24,6 +24,9 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
         (101, prose(3, 150)),
         (102, prose(4, 150).replace(" the ", "\nthe ")),
         (103, f"{prose(103, 80)} {QUESTION}"),
+        # Near copies, of which too little is left without the lines of their originals.
+        (104, f"{prose(5, 150)}\n{prose(104, 60)}"),
+        (105, f"{prose(105, 45)}\n{FOOTER}"),
         *odd_rows(),
     ]
     docs = corpus(spark, rows).select(F.length("text").cast("bigint").alias("n_chars"), "*")
