@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from featurelab.llm.documents import KEY, KEY_SCHEMA, keyed_texts, stored
 from featurelab.llm.hilbert import hilbert_keys
-from featurelab.llm.tokens import ENCODING_SLICE_BYTES, IDS_PER_BATCH, Vocabulary, as_binary
+from featurelab.llm.tokens import IDS_PER_BATCH, Vocabulary, as_binary
 from featurelab.llm.words import changes, map_texts, mix, offsets_of, ranges
 from featurelab.operators.joins import attach
 from featurelab.operators.ordering import slice_offsets, sorted_slices
@@ -99,7 +99,7 @@ def pack_along_curve(
     """
     if length < 1:
         raise ValueError("A sequence has at least one id")
-    encoded = map_texts(keyed_texts(docs), partial(_encode, vocabulary, curve), _ENCODED, ENCODING_SLICE_BYTES)
+    encoded = map_texts(keyed_texts(docs), partial(_encode, vocabulary, curve), _ENCODED)
     encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()), "token-ids")
     return attach(encoded, _positions(encoded), ["row"]).mapInArrow(partial(_cut, vocabulary.id_type, length), _PIECES)
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.llm.documents import KEY, keyed_texts, stored
-from featurelab.llm.tokens import ENCODING_SLICE_BYTES, IDS_PER_BATCH, Vocabulary, as_binary
+from featurelab.llm.tokens import IDS_PER_BATCH, Vocabulary, as_binary
 from featurelab.llm.words import changes, slices
 from featurelab.operators.ordering import slice_offsets
 from featurelab.runtime import ship_package
@@ -35,7 +35,7 @@ _WRITTEN = "_slice bigint, shard string, n_docs bigint, n_tokens bigint, n_witho
 
 
 def _write_shard(folder: str, vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = slices(batches, ENCODING_SLICE_BYTES)
+    pieces = slices(batches)
     if (head := next(pieces, None)) is None:
         return
     system, path = storage.open_in_task(folder)

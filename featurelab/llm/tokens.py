@@ -15,15 +15,11 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from featurelab.llm.words import string_names
+from featurelab.llm.word_cache import WordCache
 from featurelab.sources import storage
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
-# Only the distinct words of a slice are looked up, so larger slices save work.
-ENCODING_SLICE_BYTES = 3 * 2**20
-REMEMBERED_BYTES = 64 * 2**20
-SLOT_BITS = 22
 IDS_PER_BATCH = 2**21
 
 _SPACED_PROBE = " It's  a\ttest\n\nof 12 34, Ünï\r\n\x0b\x0c( ) 漢 字 \u0301e Σ "
@@ -50,7 +46,7 @@ class Encoder:
         self.plain_word = re.compile(f"([a{alphabet}]+)([.,]?)")
         probes = ("a", "The.", "camelCase,", alphabet)
         self.shortcut = all(self._ids_of_word(word) == self._ids(word) for word in probes)
-        self._forget()
+        self.cache = WordCache(self._encode_words)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -68,29 +64,14 @@ class Encoder:
     def _as_lists(self, ids: list[list[int]]) -> pa.ListArray:
         return pa.array(ids, pa.list_(pa.from_numpy_dtype(self.id_type)))
 
-    def _forget(self) -> None:
-        self.words, self.word_ids = pa.array([""]), self._as_lists([[]])
-        self.slots = np.zeros(2**SLOT_BITS, np.int32)
-
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        """The ids of some distinct words. A hash proposes a remembered word, which is then compared in full."""
-        if self.words.nbytes + self.word_ids.nbytes > REMEMBERED_BYTES:
-            self._forget()
-        slot = (string_names(words) >> (64 - SLOT_BITS)).view(np.int64)
-        index = self.slots[slot]
-        new = np.flatnonzero(pc.not_equal(self.words.take(index), words))
-        index[new] = self.slots[slot[new]] = len(self.words) + np.arange(len(new))
-        ids = self._as_lists([*map(self._ids_of_word if self.shortcut else self._ids, words.take(new).to_pylist())])
-        self.words = pa.concat_arrays([self.words, words.take(new)], pa.system_memory_pool())
-        self.word_ids = pa.concat_arrays([self.word_ids, ids], pa.system_memory_pool())
-        return self.word_ids.take(index)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        return self._as_lists([*map(self._ids_of_word if self.shortcut else self._ids, words.to_pylist())])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which each text starts and the last one ends."""
         if self.by_word:
             split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-            words = split.flatten().dictionary_encode()
-            lists, bounds = self._look_up(words.dictionary).take(words.indices), split.offsets.to_numpy()
+            lists, bounds = self.cache.look_up(split.flatten()), split.offsets.to_numpy()
         else:
             lists, bounds = self._as_lists([*map(self._ids, texts.to_pylist())]), np.arange(len(texts) + 1)
         return lists.flatten().to_numpy(), lists.offsets.to_numpy()[bounds]

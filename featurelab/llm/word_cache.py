@@ -21,6 +21,9 @@ class WordCache:
         self._compute = compute
         self._forget()
 
+    def __len__(self) -> int:
+        return len(self._words)
+
     def _forget(self) -> None:
         self._words = pa.array([""])
         self._values, self._slots = self._compute(self._words), np.zeros(2**SLOT_BITS, np.int32)

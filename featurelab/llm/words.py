@@ -35,6 +35,9 @@ def slices(
         sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + ROW_BYTES
         for start, end in pairwise([*changes(offsets_of(sizes)[:-1] // max_bytes), len(batch)]):
             yield batch.slice(start, end - start)
+    # An idle worker would keep its freed memory, which the executor's next stage may need.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_texts(

@@ -14,9 +14,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from featurelab.llm import jobs, tokens
+from featurelab.llm import jobs, word_cache
 from featurelab.llm.hilbert import hilbert_keys
-from featurelab.llm.packing import assemble_sequences, pack_along_curve
+from featurelab.llm.packing import Curve, assemble_sequences, pack_along_curve
 from featurelab.llm.token_files import read_token_files, write_token_files
 from featurelab.llm.tokens import DEFAULT_TOKENIZER, Encoder, Vocabulary
 from tests.helpers import input_rows
@@ -57,12 +57,12 @@ def test_remembered_words_give_the_ids_of_whole_texts(name, texts):
 
 
 def test_a_crowded_and_forgetful_memory_changes_nothing(monkeypatch):
-    monkeypatch.setattr(tokens, "SLOT_BITS", 3)
-    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 3000)
+    monkeypatch.setattr(word_cache, "SLOT_BITS", 3)
+    monkeypatch.setattr(word_cache, "REMEMBERED_BYTES", 3000)
     encoder = Encoder(_file().read_text(), np.dtype("<u2"))
     for text in (prose(n % 3, 100) for n in range(9)):
         assert tuple(encoder.encode(pa.array([text]))[0]) == _ids(text)[:-1]
-        assert len(encoder.words) < 300
+        assert len(encoder.cache) < 300
 
 
 @pytest.mark.parametrize(("end_id", "id_type"), [(1, "<u2"), (70_000, "<u4")])
@@ -109,6 +109,13 @@ def test_sequences_are_full_and_hold_every_id_once(spark, large_lookups, many_ta
     assert [token for row in sequences for token in _unpacked(row.ids)] == stream + padding
 
 
+def test_documents_are_packed_in_the_order_of_a_plain_sort_by_hilbert_key(spark, many_tasks):
+    rows = [(n, prose(n % 50, 30)) for n in range(60)]
+    keys = {n: Curve().keys(np.array(_ids(text)), np.array([0, len(_ids(text))]))[0] for n, text in rows}
+    pieces = pack_along_curve(corpus(spark, rows), Vocabulary.load(spark), length=64).orderBy("sequence_id", "offset")
+    assert [row.doc_id for row in pieces.where("start = 0").collect()] == sorted(keys, key=keys.get)
+
+
 def test_documents_on_one_topic_end_up_next_to_each_other(spark):
     draw = np.random.default_rng(0)
     rows = [(n, " ".join(draw.choice(prose(n % 6, 40).split(), 300))) for n in range(180)]
