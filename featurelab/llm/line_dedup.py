@@ -52,7 +52,7 @@ class LineMinHash:
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that is not blank, with the hash that is its `id`."""
     place, version = key_columns()
-    keyed = computed_once(docs.select(place, text_of().alias("text")), version=version)
+    keyed = computed_once(docs.select("doc_id", place, text_of().alias("text")), version=version)
     lines = keyed.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     return computed_once(lines.where(F.col("text").rlike(r"\S")), id=F.xxhash64("text"))
 

@@ -2,8 +2,6 @@ import random
 from collections import Counter
 from string import ascii_lowercase
 
-import pytest
-
 from featurelab.llm.line_dedup import LineMinHash, drop_repeated_lines, find_repeated_lines, sign_lines
 from tests.helpers import physical_plan
 from tests.llm.corpora import components, corpus, keeps_columns, odd_rows, place, prose, words

@@ -41,7 +41,7 @@ def test_measures_and_verdicts(spark):
     result = judge_quality(corpus(spark, rows))
     found = result.collect()
     assert Counter(row[:7] for row in found) == Counter((doc_id, *_plain_measures(text)) for doc_id, text in rows)
-    assert {row.doc_id for row in found if row.kept} == {*range(40), 201, 9004, 9006, -5, None}
+    assert {row.doc_id for row in found if row.kept} == {*range(40), 201, 9004, 9006, -5, 2**63 - 1, None}
     assert not any(row.base_failed for row in found if row.doc_id in dict(JUNK))
     assert not any(word in physical_plan(result) for word in ("Python", "Arrow", "Pandas"))
 
