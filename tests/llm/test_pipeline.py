@@ -35,7 +35,7 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     kept = {name: keeps_columns(stage, docs) for name, stage in stages.items()}
     clean = {*range(30), 9004, 9006, -5, 2**63 - 1, None}
     assert {name: {doc_id for doc_id, _ in found} for name, found in kept.items()} == {
-        "quality_rules": clean | {101, 102, 103},
+        "quality_rules": clean | {101, 102, 103, 104, 105},
         "line_dedup": clean | {102, 103},
         "near_dedup": clean | {103},
         "decontamination": clean,
