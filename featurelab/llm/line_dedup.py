@@ -74,12 +74,9 @@ def _shingles(n: int, line: Column) -> Column:
     return bound(_code_points(line), hashes)
 
 
-def _masks(settings: LineMinHash) -> list[int]:
-    """One 32-bit mask per minimum. A shingle's hash is XORed with it and then hashed again.
-
-    XOR alone would order a few shingles in only a few ways, so that the bands of a short line would fail together.
-    """
-    return random.Random(settings.seed).sample(range(-(2**31), 2**31), settings.n_hashes)
+def _factors(settings: LineMinHash) -> list[int]:
+    """One odd factor per minimum. Times a 32-bit hash it fits a bigint, whose low half orders the shingles."""
+    return random.Random(settings.seed).sample(range(2**31 + 1, 2**32, 2), settings.n_hashes)
 
 
 def _signatures(lines: DataFrame, settings: LineMinHash) -> DataFrame:
@@ -92,7 +89,7 @@ def _signatures(lines: DataFrame, settings: LineMinHash) -> DataFrame:
         for k in range(SHINGLES_PER_ROW)
     }
     rows = computed_once(lines, code_points=_code_points(F.col("text"))).withColumn("start", starts).withColumns(hashes)
-    mixed = (", ".join(f"hash({name} ^ {mask})" for name in hashes) for mask in _masks(settings))
+    mixed = (", ".join(f"shiftleft({name} * {factor}, 32)" for name in hashes) for factor in _factors(settings))
     minima = [F.expr(f"min(least({values}))") for values in mixed]
     buckets = F.array(*(F.xxhash64(*band) for band in batched(minima, settings.rows)))
     return rows.groupBy("id").agg(buckets.alias("buckets"))
