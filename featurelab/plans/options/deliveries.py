@@ -110,29 +110,39 @@ def store_history(history: DataFrame, output: str) -> None:
     concurrently(spark, [quarantine, partial(_quote_table(spark, output).replace, current)])
 
 
+def _read_delivery(lines: DataFrame, output: str) -> DataFrame:
+    """Quarantine the bad lines, and store the winning version of each quote among the others."""
+    parsed = parse_lines(lines)
+    versions = accepted_quotes(parsed).withColumn("quote_id", F.lit(None).cast("bigint"))
+    steps = [partial(checkpoint, _winning_versions(versions, F.lit(False))), partial(_quarantine_lines, parsed, output)]
+    return concurrently(lines.sparkSession, steps)[0]
+
+
+def _merge(delivered: DataFrame, output: str) -> DataFrame:
+    def winners(stored: DataFrame) -> DataFrame:
+        return _winning_versions(stored.unionByName(delivered), F.col("in_history"))
+
+    table = _quote_table(delivered.sparkSession, output)
+    table.merge(delivered, QUOTE_KEY, winners)
+    return table.read()
+
+
 def merge_deliveries(lines: DataFrame, output: str) -> DataFrame:
     """Merge delivered lines into the stored quotes, reading and rewriting only their weeks.
 
     Each stored row remembers where it came from, so deliveries may be applied again or out of order.
     """
-    spark, parsed = lines.sparkSession, parse_lines(lines)
-    table = _quote_table(spark, output)
-    versions = accepted_quotes(parsed).withColumn("quote_id", F.lit(None).cast("bigint"))
-    delivered = checkpoint(_winning_versions(versions, F.lit(False)))
-    touched = table.rows_near(delivered).join(delivered, list(QUOTE_KEY), "left_semi")
-    changes = _winning_versions(touched.unionByName(delivered), F.col("in_history"))
-    concurrently(spark, [partial(table.upsert, changes, QUOTE_KEY), partial(_quarantine_lines, parsed, output)])
-    return table.read()
+    return _merge(_read_delivery(lines, output), output)
 
 
 def option_history_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge new and corrected deliveries into the history, leaving the current version of each quote."""
     output = output or scratch_folder(spark, "option-upsert")
+    steps = [partial(_read_delivery, _read_lines(spark, data_dir), output)]
     if not _quote_table(spark, output).exists():
-        store_history(read_history(spark, data_dir), output)
+        steps.append(partial(store_history, read_history(spark, data_dir), output))
     action = F.when(F.col("file_id").isNull(), "kept").when(F.col("in_history"), "updated").otherwise("inserted")
-    current = merge_deliveries(_read_lines(spark, data_dir), output)
-    return current.select("ticker", *QUOTE_FIELDS, action.alias("action"))
+    return _merge(concurrently(spark, steps)[0], output).select("ticker", *QUOTE_FIELDS, action.alias("action"))
 
 
 JOBS = (option_csv_ingest, option_csv_file_audit, option_csv_type_inference, option_history_upsert)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -84,8 +84,13 @@ class Table:
             self.replace(changes)
             return
         changes = checkpoint(changes)
-        unchanged = self.rows_near(changes).join(changes.select(*keys), list(keys), "left_anti")
-        self._commit(self._draft(changes.unionByName(unchanged)))
+        self.merge(changes, keys, lambda stored: changes)
+
+    def merge(self, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the stored rows of the keys in `changes`, which is read several times, by `combine` of those rows."""
+        near, changed = self.rows_near(changes), changes.select(*keys)
+        touched, untouched = (near.join(changed, list(keys), how) for how in ("left_semi", "left_anti"))
+        self._commit(self._draft(untouched.unionByName(combine(touched)).select(*near.columns)))
 
     def rows_near(self, df: DataFrame) -> DataFrame:
         """For the writer: the stored rows of only the sections that the rows of `df` fall in."""
