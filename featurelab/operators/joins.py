@@ -80,8 +80,8 @@ def latest_known(questions: DataFrame, events: DataFrame, on: Sequence[str], ask
     at the same instant. Time and value are null if nothing was known yet.
 
     No task sees a whole key and no question is paired with more than one event. Both sides are reduced to one
-    row per key and instant, each minute is searched on its own, and only one summary row per minute goes
-    through a window over the key, to carry the latest event forward.
+    row per key and instant, and each minute is searched on its own. The latest event is carried forward by one
+    summary row per minute within each day, and only one row per day goes through a window over the key.
     """
     values = events.drop(*on, time).columns
     if len(values) > 1:
@@ -95,15 +95,19 @@ def latest_known(questions: DataFrame, events: DataFrame, on: Sequence[str], ask
         .agg(asked, *(F.max(name).alias(name) for name in latest))
         .withColumn("_minute", _minute(asked_at, dict(questions.dtypes)[asked_at]))
     )
-    earlier_minutes = Window.partitionBy(*on).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        instants.groupBy(*on, "_minute")
-        .agg(asked, *(column.alias(name) for name, column in latest.items()))
-        .withColumns({name: column.over(earlier_minutes) for name, column in latest.items()})
-        .where("_asked")
-        .drop("_asked")
-    )
-    # A carried row has no instant, so it comes first in its minute.
+
+    def summaries(rows: DataFrame, *periods: str) -> DataFrame:
+        return rows.groupBy(*on, *periods).agg(asked, *(column.alias(name) for name, column in latest.items()))
+
+    def known_before(rows: DataFrame, period: str, *within: str) -> DataFrame:
+        earlier = Window.partitionBy(*on, *within).orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
+        known = rows.withColumns({name: column.over(earlier) for name, column in latest.items()})
+        return known.where("_asked").drop("_asked", *within)
+
+    # A carried row has no minute, or no instant, so it comes first in its day or its minute.
+    minutes = summaries(instants, "_minute").withColumn("_day", F.floor(F.col("_minute") / 1440))
+    into_days = known_before(summaries(minutes, "_day"), "_day")
+    carried = known_before(minutes.unionByName(into_days, allowMissingColumns=True), "_minute", "_day")
     so_far = Window.partitionBy(*on, "_minute").orderBy(asked_at).rowsBetween(Window.unboundedPreceding, 0)
     return (
         instants.unionByName(carried, allowMissingColumns=True)
