@@ -16,7 +16,7 @@ from __future__ import annotations
 import copy
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import batched
 from typing import NamedTuple
@@ -116,7 +116,7 @@ def _feed(rows: DataFrame, runs: Sequence[Run], block_rows: int, round_rows: int
 
 def _measurement(feed: Feed, runs: Sequence[Run]) -> Callable[[], None]:
     """An action that scores the held-out rows with the weights that the runs have now."""
-    learners = copy.deepcopy([run.learner for run in runs])
+    learners = [copy.deepcopy(replace(run.learner, moments=np.zeros(0))) for run in runs]
 
     def measure() -> None:
         totals = feed.held_out.total(measuring_pass, learners) if feed.held_out and runs else [None] * len(runs)
