@@ -1,15 +1,15 @@
 """Reducing a table to what a decision tree can see of it.
 
 A tree only looks at a row's bins, so rows with the same bins form a cell, and a count per cell and label is all
-that it needs. Counting is one aggregation. The cells are bounded by the features, so everything after it costs
-the same however many rows there are.
+that it needs. Counting is one aggregation. Few features bound the cells, and everything after it then costs the same
+however many rows there are. With many features nearly every row has its own cell, so cells always stay a DataFrame.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,19 +18,29 @@ from featurelab.functions.flags import flag
 
 BITS_PER_NUMBER = 5
 N_BINS = 2**BITS_PER_NUMBER
+BITS_PER_WORD = 63
+
+
+def _bin_of(name: str, edges: Sequence[float]) -> Column:
+    """How many of the ascending edges a number exceeds, found by bisection: five comparisons for 32 bins."""
+    quoted = name.replace("`", "``")
+
+    def between(low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        return f"if(`{quoted}` > double('{edges[middle]}'), {between(middle + 1, high)}, {between(low, middle)})"
+
+    return F.expr(between(0, len(edges)))
 
 
 @dataclass(frozen=True)
 class Binning:
-    """Packs a row's 0/1 flags and the bins of its numbers into one bigint. A missing value counts as 0."""
+    """Packs a row's 0/1 flags and the bins of its numbers into as many bigints as they need. A null counts as 0."""
 
     flags: Sequence[str]
     edges: Mapping[str, Sequence[float]]
 
-    def __post_init__(self):
-        if sum(self.widths) > 63:
-            raise ValueError("These features have too many combinations to be counted by cell")
-
     @classmethod
     def fit(cls, df: DataFrame, flags: Sequence[str], numbers: Sequence[str]) -> Binning:
         """Put the edges at the numbers' quantiles."""
@@ -43,19 +53,29 @@ class Binning:
         return [BITS_PER_NUMBER] * len(self.edges) + [1] * len(self.flags)
 
     @property
-    def shifts(self) -> list[int]:
-        """The lowest bit of each feature."""
-        return list(accumulate(self.widths[:-1], initial=0))
+    def places(self) -> list[tuple[int, int]]:
+        """The word of each feature and its lowest bit there. No feature straddles two words."""
+        places, word, shift = [], 0, 0
+        for width in self.widths:
+            if shift + width > BITS_PER_WORD:
+                word, shift = word + 1, 0
+            places.append((word, shift))
+            shift += width
+        return places
 
     def cell(self) -> Column:
-        """The row's `cell`."""
-        bins = [sum((flag(F.col(name) > edge) for edge in self.edges[name]), F.lit(0)) for name in sorted(self.edges)]
+        """The row's `cell`, an array of words."""
+        bins = [_bin_of(name, self.edges[name]) for name in sorted(self.edges)]
         values = [*bins, *(flag(F.col(name) == 1) for name in self.flags)]
-        return sum(F.shiftleft(value.cast("bigint"), shift) for value, shift in zip(values, self.shifts)).alias("cell")
+        words = defaultdict(list)
+        for value, (word, shift) in zip(values, self.places):
+            words[word].append(F.shiftleft(value.cast("bigint"), shift))
+        return F.array(*map(sum, words.values())).alias("cell")
 
     def features(self) -> Column:
         """The column `cell` unpacked into an array of doubles."""
-        values = (F.shiftright("cell", shift) % 2**width for shift, width in zip(self.shifts, self.widths))
+        shifted = (F.shiftright(F.col("cell")[word], shift) for word, shift in self.places)
+        values = (bits % 2**width for bits, width in zip(shifted, self.widths))
         return F.array(*values).cast("array<double>")
 
     def count(self, df: DataFrame, label: Column, by: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,7 @@
 import re
+from bisect import bisect_left
 
+import numpy as np
 import pytest
 
 from featurelab.models.cells import Binning
@@ -60,3 +62,34 @@ def test_a_saved_forest_predicts_like_the_fitted_one(spark, tmp_path):
     predicted = loaded.predict(rows).collect()
     assert (len(predicted), loaded.settings) == (600, settings)
     assert all(row.predicted == row.label for row in predicted)
+
+
+def _wide_table(spark, numbers, flags):
+    number_names = [f"x{k:02}" for k in range(len(numbers[0]))]
+    flag_names = [f"f{k:02}" for k in range(len(flags[0]))]
+    schema = ", ".join([*(f"{name} double" for name in number_names), *(f"{name} int" for name in flag_names)])
+    return local_table(spark, [[*a, *b] for a, b in zip(numbers, flags)], schema), flag_names, number_names
+
+
+def test_cells_of_several_words_unpack_to_the_bins_of_their_rows(spark):
+    draw = np.random.default_rng(0)
+    numbers = (draw.normal(size=(200, 14)) * 10.0 ** np.arange(-21, 21, 3)).tolist()
+    numbers += [[odd] * 14 for odd in (None, np.inf, -np.inf) for _ in range(20)]
+    rows, flags, names = _wide_table(spark, numbers, draw.integers(0, 2, (260, 70)).tolist())
+    binning = Binning.fit(rows, flags, names)
+    for row in rows.select("*", binning.cell()).withColumn("unpacked", binning.features()).collect():
+        bins = [0 if row[name] is None else bisect_left(binning.edges[name], row[name]) for name in names]
+        assert row.unpacked == [*bins, *(row[name] for name in flags)]
+        assert len(row.cell) == 3
+
+
+def test_a_saved_forest_on_many_numbers_finds_the_two_that_matter(spark, tmp_path, large_lookups):
+    rows, _, names = _wide_table(spark, np.random.default_rng(1).random((900, 15)).tolist(), [[]] * 900)
+    rows = rows.selectExpr("*", "int(x00 > 0.3 AND x14 > 0.3) AS label", "x07 < 0.3 AS held_out")
+    train, settings = rows.where("NOT held_out"), ForestSettings(n_trees=3, max_features="all", max_depth=3)
+    Forest.fit(train, "label", Binning.fit(train, [], names), settings).save(spark, str(tmp_path))
+    predicted = Forest.load(spark, str(tmp_path)).predict(rows).toPandas()
+    assert len(predicted) == 900
+    assert (predicted.predicted == predicted.label)[predicted.held_out].mean() >= 0.95
+    roots = Forest.load_nodes(spark, str(tmp_path)).where("node = 0").collect()
+    assert len(roots) == 3 and {root.feature for root in roots} <= {"x00", "x14"}
