@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.arrow_columns import as_matrix, as_vectors
-from featurelab.llm.documents import stored, texts
+from featurelab.llm.documents import stored, texts, workspace
 from featurelab.llm.words import Words, map_texts, ranges, slices
 
 WORD_BUCKETS = 768
@@ -154,6 +154,10 @@ def _latent_space(examples: DataFrame, dimensions: int) -> LatentSpace:
     return LatentSpace(idf, (directions * (strengths > 1e-9))[:, -dimensions:].copy())
 
 
+def _embed(space: LatentSpace, rows: pa.RecordBatch) -> dict:
+    return {"doc_id": rows["doc_id"], "label": rows["label"], "vector": as_vectors(space.embed(rows["text"]))}
+
+
 def fit_neighbour_classifier(
     docs: DataFrame, labels: DataFrame, settings: NeighbourVoting = NeighbourVoting()
 ) -> NeighbourClassifier:
@@ -163,13 +167,10 @@ def fit_neighbour_classifier(
     ignored. An id that is labelled several times votes with its mean label, and one with several texts with the
     greatest of them.
     """
-    examples = stored(_examples(docs, labels, settings), "labelled-examples")
-    space = _latent_space(examples, settings.dimensions)
-
-    def embed(rows: pa.RecordBatch) -> dict:
-        return {"doc_id": rows["doc_id"], "label": rows["label"], "vector": as_vectors(space.embed(rows["text"]))}
-
-    embedded = map_texts(examples, embed, "doc_id bigint, label double, vector array<double>").toArrow()
-    embedded = embedded.sort_by("doc_id")
+    with workspace(docs.sparkSession):
+        examples = stored(_examples(docs, labels, settings), "labelled-examples")
+        space = _latent_space(examples, settings.dimensions)
+        schema = "doc_id bigint, label double, vector array<double>"
+        embedded = map_texts(examples, partial(_embed, space), schema).toArrow().sort_by("doc_id")
     vectors = as_matrix(embedded["vector"]) if len(embedded) else np.zeros((0, settings.dimensions))
     return NeighbourClassifier(space, vectors.astype(np.float32), embedded["label"].to_numpy(), settings)

@@ -1,13 +1,18 @@
+import string
 import zlib
 from collections import Counter
+from functools import cache
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from featurelab.llm import jobs, quality_classifier
 from featurelab.llm.quality_classifier import NeighbourClassifier, NeighbourVoting, fit_neighbour_classifier
-from featurelab.runtime import local_table
-from tests.llm.corpora import corpus, odd_rows, prose
+from featurelab.llm.words import Words
+from featurelab.runtime import local_table, shared_folder
+from tests.llm.corpora import corpus, odd_rows, prose, words
 
 
 def _text(doc_id):
@@ -55,3 +60,54 @@ def test_job_is_accurate_on_the_held_out_documents(spark, sample):
     scored = jobs.quality_classifier(spark, sample).join(jobs.read_table(spark, sample, "labels"), "doc_id").toPandas()
     assert list(scored.held_out) == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in scored.doc_id]
     assert (scored.predicted == scored.quality)[scored.held_out].mean() >= 0.95
+
+
+@cache
+def _bucket(word):
+    return (int(Words(pa.array([word])).names()[0]) >> 32) * quality_classifier.WORD_BUCKETS >> 32
+
+
+def _byte_class(byte):
+    classes = [string.ascii_uppercase, string.digits, ".,;:", "!?", "\"'()[]-", string.punctuation]
+    return next((k for k, members in enumerate(classes, 1) if chr(byte) in members), 0)
+
+
+def _plain_terms(text):
+    counts, all_words = np.zeros(quality_classifier.N_TERMS), words(text)
+    for before, word in zip([None, *all_words], all_words):
+        data = word.encode()
+        ends = 7 * _byte_class(data[0]) + _byte_class(data[-1])
+        shape = 4 * ends + 2 * (len(data) <= 3) + (word == before)
+        counts[[_bucket(word), quality_classifier.WORD_BUCKETS + shape]] += 1
+    return counts
+
+
+def _plain_scores(texts, labels, settings):
+    """Unrounded cosines after a full singular value decomposition; the first texts are the labelled ones."""
+    counts, n = np.array([_plain_terms(text) for text in texts]), len(labels)
+    terms = np.sqrt(counts) * (1 + np.log((1 + n) / (1 + np.count_nonzero(counts[:n], axis=0))))
+    terms /= np.linalg.norm(terms, axis=1, keepdims=True)
+    latent = terms @ np.linalg.svd(terms[:n], full_matrices=False)[2][: settings.dimensions].T
+    latent /= np.linalg.norm(latent, axis=1, keepdims=True)
+    for cosines in latent @ latent[:n].T:
+        *nearest, runner_up = np.argsort(-cosines)[: settings.neighbours + 1]
+        score = np.average(labels[nearest], weights=cosines[nearest] ** settings.sharpness)
+        yield score, cosines[nearest[-1]] - cosines[runner_up]
+
+
+def test_scores_from_text_equal_a_plain_decomposition_and_search(spark, many_tasks):
+    # Labels are drawn at random, so that the votes are mixed and every weight shows in the score.
+    texts, labels = [_text(n) for n in range(120)], np.random.default_rng(0).integers(0, 2, 70)
+    docs, settings = corpus(spark, list(enumerate(texts))), NeighbourVoting(dimensions=24, neighbours=5)
+    classifier = fit_neighbour_classifier(docs, _labels(spark, list(enumerate(labels.tolist()))), settings)
+    scores = dict(classifier.score(docs).collect())
+    # Rounding the vectors can swap the last neighbour with one that is almost as near.
+    clear = {n: score for n, (score, lead) in enumerate(_plain_scores(texts, labels, settings)) if lead > 1e-3}
+    assert len(clear) >= 80
+    assert {n: scores[n] for n in clear} == pytest.approx(clear, abs=0.005)
+
+
+def test_fitting_leaves_no_copy_of_the_examples(spark):
+    fit_neighbour_classifier(corpus(spark, [(1, _text(1))]), _labels(spark, [(1, 0)]))
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    assert folder.is_dir() and not list(folder.rglob("labelled-examples-*"))
