@@ -1,4 +1,7 @@
+import math
 import re
+import statistics
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -74,3 +77,65 @@ def test_job_agrees_with_the_labels(spark, sample):
 def test_a_table_without_language_tags_is_one_language(spark):
     docs = corpus(spark, [(n, prose(n, 150)) for n in range(30)])
     assert sorted(judge_quality(docs.drop("lang")).collect()) == sorted(judge_quality(docs).collect())
+
+
+def _class_of(character):
+    kind = unicodedata.category(character)
+    tests = {
+        "space": not words(character),
+        "letter": kind in ("Ll", "Lm", "Lo") or kind[0] == "M",
+        "capital": kind in ("Lu", "Lt"),
+        "digit": kind[0] == "N",
+        "punctuation": kind in ("Pd", "Pi", "Pf") or character in ".,;:'\"()、。，",
+        "symbol": True,
+    }
+    return list(tests.values()).index(True)
+
+
+def _class_counts(text):
+    counts = [0] * 6
+    for character, n in Counter(text).items():
+        counts[_class_of(character)] += n
+    return counts
+
+
+def _word_counts(counts, common):
+    return [*(counts[word] for word in common), counts.total() - sum(counts[word] for word in common)]
+
+
+def _plain_distance(counts, reference):
+    pairs = [(a / sum(counts), b / sum(reference)) for a, b in zip(counts, reference, strict=True)]
+    return math.sqrt(abs(sum(x * math.log2(2 * x / sum(pair)) for pair in pairs for x in pair if x)) / 2)
+
+
+def _plain_verdicts(texts):
+    """Whether each text of one language is kept, with its two distances."""
+    long_enough = [text for text in texts if len(words(text)) >= 50]
+    shares = [[math.floor(n / len(text) * 2000 + 0.5) for n in _class_counts(text)] for text in long_enough]
+    usual_classes = [statistics.median(column) for column in zip(*shares)]
+    counts = Counter(word for text in long_enough for word in words(text))
+    lettered = (word for word in counts if all(unicodedata.category(character)[0] in "LM" for character in word))
+    common = sorted(lettered, key=lambda word: (-counts[word], word))[:16]
+    usual_words = _word_counts(counts, common)
+    for text in texts:
+        n_words, *_, failed = _plain_measures(text)
+        if n_words < 50 or sum(usual_words) < 2000:
+            yield not failed, None, None
+            continue
+        by_class = _plain_distance(_class_counts(text), usual_classes)
+        by_word = _plain_distance(_word_counts(Counter(words(text)), common), usual_words)
+        chance = 2.5 / (8 * math.log(2) * n_words)
+        close = by_class**2 <= 0.15**2 + 5 * chance and by_word**2 <= 0.2**2 + 16 * chance
+        yield close and not failed, by_class, by_word
+
+
+def test_distances_and_verdicts_of_the_job_equal_a_plain_version(spark, sample):
+    docs = jobs.read_documents(spark, sample).collect()
+    judged = {row.doc_id: row for row in jobs.quality_rules(spark, sample).collect()}
+    assert len(judged) == len(docs)
+    assert any(not row.kept and not row.base_failed for row in judged.values())
+    for language in {doc.lang or "" for doc in docs}:
+        own = [doc for doc in docs if (doc.lang or "") == language]
+        for doc, (kept, *distances) in zip(own, _plain_verdicts([doc.text for doc in own])):
+            row = judged[doc.doc_id]
+            assert (row.kept, [row.class_distance, row.word_distance]) == (kept, pytest.approx(distances, abs=1e-7))
