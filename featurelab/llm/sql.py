@@ -54,3 +54,32 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links, min(oth
        vec_id = min(other) AS kept
 FROM reach GROUP BY vec_id
 """
+
+_ADDRESS = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+
+
+def _host_and_path(url: str) -> str:
+    host, path = (f"regexp_extract({url}, '{_ADDRESS}', {group})" for group in (1, 2))
+    return f"trim(lower({host}), '*.') AS host, rtrim(regexp_replace({path}, '/+', '/', 'g'), '/') AS path"
+
+
+CAPTURES_JUDGED_AT_FETCH_TIME = f"""
+WITH entries AS (
+  SELECT {_host_and_path("pattern")}, listed_at, lower(trim(action)) AS verb,
+         list_position(['remove', 'allow', 'block'], verb) AS strength
+  FROM list_entries),
+changes AS (
+  SELECT host, path, listed_at AS valid_from, arg_max(verb, strength) AS action
+  FROM entries WHERE host <> '' AND listed_at IS NOT NULL AND strength > 0 GROUP BY ALL),
+intervals AS (SELECT *, lead(valid_from) OVER (PARTITION BY host, path ORDER BY valid_from) AS valid_to FROM changes),
+fetches AS (SELECT DISTINCT url, fetched_at, {_host_and_path("url")} FROM captures),
+deciding AS (
+  SELECT url, fetched_at, i.host || i.path AS rule, action, valid_from, valid_to
+  FROM fetches f JOIN intervals i
+    ON (f.host = i.host OR (ends_with(f.host, '.' || i.host) AND NOT regexp_full_match(f.host, '[0-9.]+')))
+    AND starts_with(f.path || '/', i.path || '/')
+    AND action <> 'remove' AND fetched_at >= valid_from AND (valid_to IS NULL OR fetched_at < valid_to)
+  QUALIFY row_number() OVER (PARTITION BY url, fetched_at ORDER BY length(i.host) DESC, length(i.path) DESC) = 1)
+SELECT captures.*, coalesce(action = 'block', false) AS blocked, rule, action, valid_from, valid_to
+FROM captures LEFT JOIN deciding USING (url, fetched_at)
+"""

@@ -4,8 +4,10 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
+import duckdb
 from pyspark.sql import functions as F
 
+from featurelab.llm import jobs, sql
 from featurelab.llm.url_filter import ACTIONS, drop_blocked, judge_captures, validity_intervals
 from featurelab.runtime import local_table
 from tests.helpers import physical_plan
@@ -99,3 +101,19 @@ def test_a_busy_host_with_a_long_history_equals_replaying_the_list(spark, large_
 def test_empty_tables(spark):
     assert drop_blocked(_captures(spark, CAPTURES), _entries(spark, [])).count() == len(CAPTURES)
     assert judge_captures(_captures(spark, []), _entries(spark, ENTRIES)).collect() == []
+
+
+def test_job_equals_its_sql(spark, tmp_path):
+    draw, database = random.Random(1), duckdb.connect()
+    patterns = ["a.hot.example/x/y", "a.hot.example", "b.hot.example/xy", "hot.example/x", "hot.example"]
+    entries = [(draw.choice(patterns), draw.choice(ACTIONS), draw.randrange(90)) for _ in range(60)]
+    fetches = [(draw.choice(patterns), draw.randrange(-5, 100)) for _ in range(200)]
+    captures = _captures(spark, CAPTURES + fetches).select("number", "url", "fetched_at")
+    for name, table in {"captures": captures, "list_entries": _entries(spark, ENTRIES + entries)}.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+        database.read_parquet(f"{tmp_path}/{name}.parquet/*.parquet").create_view(name)
+    ends = {name: F.col(name).cast("timestamp_ntz") for name in ("valid_from", "valid_to")}
+    judged = jobs.url_filter(spark, str(tmp_path)).withColumns(ends)
+    stated = database.sql(sql.CAPTURES_JUDGED_AT_FETCH_TIME)
+    assert judged.columns == stated.columns
+    assert Counter(map(tuple, judged.collect())) == Counter(stated.fetchall())
