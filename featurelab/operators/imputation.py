@@ -29,6 +29,12 @@ class Medians:
         """One row per group, with each median under the name of its column."""
         return self.statistics.table.withColumnsRenamed({f"_median_{name}": name for name in self.columns})
 
+    @classmethod
+    def from_table(cls, table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Medians:
+        """The medians whose `table` was stored earlier."""
+        medians = (F.col(name).alias(f"_median_{name}") for name in columns)
+        return cls(columns, Statistics(table.select(*by, *medians), by))
+
 
 def _holds_middle(before: Column, size: Column) -> Column:
     """Whether a run of `size` sorted values that follows `before` others includes one of the middle two."""

@@ -52,14 +52,15 @@ def _has_value() -> Column:
     return flag(finite("p_last") > WORTHLESS_PRICE)
 
 
-def _expired_contracts(history: DataFrame) -> DataFrame:
+def expired_contracts(history: DataFrame) -> DataFrame:
+    """The contracts that were quoted on their day of expiry, with their `itm_exp`."""
     return contract_outcomes(history.where(F.col("dte") == 0)).select(*CONTRACT, "itm_exp")
 
 
 def itm_at_expiry_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each quote by its contract's outcome; a quote on the last day goes by its own price."""
     history = read_history(spark, data_dir)
-    labelled = attach(history, _expired_contracts(history).where("itm_exp = 1"), CONTRACT)
+    labelled = attach(history, expired_contracts(history).where("itm_exp = 1"), CONTRACT)
     label = F.when(F.col("dte") == 0, _has_value()).otherwise(flag(is_positive("dte") & (F.col("itm_exp") == 1)))
     return labelled.select("quote_id", label.alias("itm_exp"))
 
@@ -105,7 +106,7 @@ def itm_expiry_classifier(spark: SparkSession, data_dir: str, output: str | None
     """
     output = output or scratch_folder(spark, "expiry-classifier")
     history = read_history(spark, data_dir)
-    earlier = attach(short_dated(history).where(F.col("dte") > 0), _expired_contracts(history), CONTRACT, "inner")
+    earlier = attach(short_dated(history).where(F.col("dte") > 0), expired_contracts(history), CONTRACT, "inner")
     split = stable_split(earlier, CONTRACT, SPLIT_SEED)
     quotes = checkpoint(split.select("quote_id", "itm_exp", "role", *QUOTED_INPUTS))
     scored = _with_probability(quotes).select(
