@@ -17,6 +17,7 @@ from featurelab.plans.grey_images import preparation as grey_preparation
 from featurelab.plans.grey_images import saved_networks
 from featurelab.plans.options import (
     deliveries,
+    expiry_forest,
     market,
     outcomes,
     premium_model,
@@ -57,6 +58,7 @@ _JOB_MODULES = (
     option_features,
     valuation,
     outcomes,
+    expiry_forest,
     market,
     requests,
     premiums,
