@@ -7,10 +7,10 @@ Only signatures and the candidates' texts are shuffled on the way. All of it is
 
 from __future__ import annotations
 
-import random
+import math
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,11 @@ from featurelab.llm.linking import Jaccard, first_of_components, similar_compone
 from featurelab.operators.joins import attach
 
 # Shingles per row on the way into the aggregation, which pays for finding and updating a line's minima once a row.
+# A power of two, so that a shingle's place in its row can be set into the row's start instead of being added.
 SHINGLES_PER_ROW = 32
+# A hash orders shingles by its leading bits, so shifting a few out gives a new order. Neighbouring orders are related,
+# so they give their first and last shingle in turn and go to different bands, or unlike lines would share buckets.
+BITS_PER_ORDER, ORDERS_PER_HASH = 3, 14
 
 
 @dataclass(frozen=True)
@@ -74,25 +78,31 @@ def _shingles(n: int, line: Column) -> Column:
     return bound(_code_points(line), hashes)
 
 
-def _factors(settings: LineMinHash) -> list[int]:
-    """One odd factor per minimum. Times a 32-bit hash it fits a bigint, whose low half orders the shingles."""
-    return random.Random(settings.seed).sample(range(2**31 + 1, 2**32, 2), settings.n_hashes)
+def _extreme(number: int) -> Column:
+    """A line's first or last shingle in one order, which reads one of the shingles' hashes from its own bit on."""
+    which, step = divmod(number, ORDERS_PER_HASH)
+    values = ", ".join(f"shiftleft(hash_{k}_{which}, {BITS_PER_ORDER * step})" for k in range(SHINGLES_PER_ROW))
+    return F.expr(f"max(greatest({values}))" if step % 2 else f"min(least({values}))")
 
 
 def _signatures(lines: DataFrame, settings: LineMinHash) -> DataFrame:
-    """One row per `id` of a table of lines, with the `buckets` that the bands of its `text` name."""
-    n = settings.shingle_chars
-    last = _last_start(n, F.col("code_points"))
+    """One row per `id` of a table of lines, with the `buckets` that the bands of its `text` name.
+
+    All work per shingle is hashes and bit operations, because arithmetic is checked for overflow and far slower.
+    """
+    n, seed, slots, last = settings.shingle_chars, F.lit(settings.seed), range(SHINGLES_PER_ROW), F.col("last")
+    encoded = computed_once(lines, code_points=_code_points(F.col("text")))
     starts = F.explode(F.sequence(F.lit(1), last, F.lit(4 * SHINGLES_PER_ROW)))
-    hashes = {
-        f"hash_{k}": F.hash(F.substring("code_points", F.least(F.col("start") + 4 * k, last), 4 * n))
-        for k in range(SHINGLES_PER_ROW)
-    }
-    rows = computed_once(lines, code_points=_code_points(F.col("text"))).withColumn("start", starts).withColumns(hashes)
-    mixed = (", ".join(f"shiftleft({name} * {factor}, 32)" for name in hashes) for factor in _factors(settings))
-    minima = [F.expr(f"min(least({values}))") for values in mixed]
-    buckets = F.array(*(F.xxhash64(*band) for band in batched(minima, settings.rows)))
-    return rows.groupBy("id").agg(buckets.alias("buckets"))
+    shingles = (F.substring("code_points", F.least(F.col("start").bitwiseOR(4 * k), last), 4 * n) for k in slots)
+    further = product(slots, range(1, math.ceil(settings.n_hashes / ORDERS_PER_HASH)))
+    rows = (
+        computed_once(encoded, last=_last_start(n, F.col("code_points")))
+        .withColumn("start", starts)
+        .select("id", *(F.xxhash64(seed, shingle).alias(f"hash_{k}_0") for k, shingle in enumerate(shingles)))
+        .selectExpr("*", *(f"xxhash64(hash_{k}_0 ^ {which}) AS hash_{k}_{which}" for k, which in further))
+    )
+    bands = (map(_extreme, range(band, settings.n_hashes, settings.bands)) for band in range(settings.bands))
+    return rows.groupBy("id").agg(F.array(*(F.xxhash64(*band) for band in bands)).alias("buckets"))
 
 
 def sign_lines(docs: DataFrame, settings: LineMinHash) -> tuple[DataFrame, DataFrame]:

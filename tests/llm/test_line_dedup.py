@@ -71,3 +71,14 @@ def test_short_pairs_at_the_threshold_share_a_band_as_often_as_long_ones(spark):
     buckets = {row.place: set(row.buckets) for row in places.join(signed, "id").collect()}
     missed = Counter(len(line) for doc_id, line in rows[::2] if not buckets[doc_id] & buckets[doc_id + 1])
     assert all(count < 0.01 * n_pairs for count in missed.values()), missed
+
+
+def test_lines_with_little_in_common_hardly_ever_share_a_band(spark):
+    n_pairs, draw, rows = 6000, random.Random(0), []
+    for pair in range(n_pairs):
+        # Made-up lines with 10 of their 100 shingles in common, of which independent hashes would pair 1 in 1,000.
+        text = "".join(draw.choices(ascii_lowercase, k=107))
+        rows += [(2 * pair, text[:62]), (2 * pair + 1, text[45:])]
+    places, signed = sign_lines(corpus(spark, rows), LineMinHash())
+    buckets = {row.place: set(row.buckets) for row in places.join(signed, "id").collect()}
+    assert sum(bool(buckets[2 * pair] & buckets[2 * pair + 1]) for pair in range(n_pairs)) <= 0.0025 * n_pairs
