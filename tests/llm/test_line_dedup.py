@@ -48,6 +48,13 @@ def test_documents_that_lose_every_line_are_dropped(spark, large_lookups, many_t
     assert keeps_columns(drop_repeated_lines(docs), docs) == Counter(expected)
 
 
+def test_a_much_repeated_line_has_the_one_signature_that_it_has_alone(spark):
+    places, signed = sign_lines(corpus(spark, [(n, f"{_FOOTER}\n" * 5) for n in range(200)]), LineMinHash())
+    _, alone = sign_lines(corpus(spark, [(0, _FOOTER)]), LineMinHash())
+    assert places.count() == 1000
+    assert signed.collect() == alone.collect()
+
+
 def test_nearly_all_pairs_right_at_the_threshold_share_a_band(spark):
     rows = []
     for pair in range(1500):
