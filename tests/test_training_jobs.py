@@ -1,5 +1,6 @@
 """How training is divided into Spark jobs, and that the division never changes what is learned."""
 
+import threading
 import uuid
 
 import numpy as np
@@ -10,6 +11,7 @@ from featurelab.models import feed, training
 from featurelab.models.learner import Learner, Recipe
 from featurelab.models.network import Network
 from featurelab.models.training import Run, as_examples, fit_in_sequence
+from tests.helpers import physical_plan
 
 
 def _rows(spark, n_rows):
@@ -58,3 +60,23 @@ def test_more_rows_make_more_legs_instead_of_longer_ones(spark, monkeypatch, lim
     monkeypatch.setattr(feed, limit, value)
     with feed.Feed(_rows(spark, 100), 2, block_rows=5, round_rows=10, held_out_parts=[1], by_legs=True) as dealt:
         assert [len(list(legs)) for legs in dealt.epochs(2)] == [4, 4]
+
+
+def test_the_next_epoch_is_dealt_ahead_from_pixels_that_were_converted_once(spark, monkeypatch):
+    monkeypatch.setattr(feed, "EPOCHS_PER_DEAL", 1)
+    plans, second_deal = [], threading.Event()
+
+    def shuffle(visits):
+        plans.append(physical_plan(visits))
+        if len(plans) == 2:
+            second_deal.set()
+        return feed.md5_shuffle(visits)
+
+    pixels = as_examples(spark.range(20), "id", F.array(F.col("id").cast("int")), F.lit(0))
+    with feed.Feed(pixels, 1, block_rows=5, round_rows=10, held_out_parts=[1], shuffle=shuffle) as dealt:
+        epochs = dealt.epochs(3)
+        first = next(epochs)
+        assert second_deal.wait(30)
+        assert [blocks.table.count() for blocks in first] == [2, 2]
+    assert len(plans) == 2
+    assert not any("ArrowEvalPython" in plan for plan in plans)
