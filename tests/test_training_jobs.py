@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from featurelab.models import feed, training
 from featurelab.models.learner import Learner, Recipe
 from featurelab.models.network import Network
-from featurelab.models.training import Run, as_examples, fit_in_sequence
+from featurelab.models.training import Run, as_examples, fit_in_sequence, fit_mini_batch
 from tests.helpers import physical_plan
 
 
@@ -80,3 +80,11 @@ def test_the_next_epoch_is_dealt_ahead_from_pixels_that_were_converted_once(spar
         assert [blocks.table.count() for blocks in first] == [2, 2]
     assert len(plans) == 2
     assert not any("ArrowEvalPython" in plan for plan in plans)
+
+
+def test_a_lone_replica_takes_many_blocks_in_a_job_however_heavy_they_are(spark, monkeypatch):
+    monkeypatch.setattr(training, "LIGHT_ROUND", 0)
+    runs = _runs()
+    n_jobs = _count_jobs(spark, lambda: fit_mini_batch(_rows(spark, 800), runs, replicas=1, batches_per_replica=2))
+    assert 0 < n_jobs < 30
+    assert [run.learner.steps for run in runs] == [200, 200]
