@@ -38,7 +38,10 @@ def count_parameters(sizes: Sequence[int]) -> int:
 
 @dataclass
 class Network:
-    """Layer sizes from input to output, each layer's activation, and all parameters in one flat array."""
+    """Layer sizes from input to output, each layer's activation, and all parameters in one flat array.
+
+    Replicas that learn side by side have a row of parameters each, and their layers and batches that first axis too.
+    """
 
     sizes: tuple[int, ...]
     activations: tuple[str, ...]
@@ -61,9 +64,10 @@ class Network:
         flat = self.parameters if flat is None else flat
         views, start = [], 0
         for n_inputs, n_units in pairwise(self.sizes):
-            block = flat[start : start + (n_inputs + 1) * n_units].reshape(n_inputs + 1, n_units)
-            views.append((block[:-1], block[-1]))
-            start += block.size
+            end = start + (n_inputs + 1) * n_units
+            block = flat[..., start:end].reshape(*flat.shape[:-1], n_inputs + 1, n_units)
+            views.append((block[..., :-1, :], block[..., -1, :]))
+            start = end
         return views
 
     def forward(self, inputs: np.ndarray) -> np.ndarray:
@@ -81,20 +85,21 @@ class Gradient:
     """The gradient of a network's loss, summed over a batch.
 
     A network with one output is a regressor, and its loss is half the squared error. With more outputs it is a
-    classifier, and its loss is the cross-entropy of their softmax.
+    classifier, and its loss is the cross-entropy of their softmax. Every replica has its own generator for dropout.
     """
 
-    def __init__(self, network: Network, dropout: float, random: np.random.Generator):
+    def __init__(self, network: Network, dropout: float, *randoms: np.random.Generator):
         self.total = np.zeros_like(network.parameters)
-        self._layers, self._slots = network.layers(), network.layers(self.total)
+        self._layers = [(weights, biases[..., None, :]) for weights, biases in network.layers()]
+        self._slots = network.layers(self.total)
         self._activations = [ACTIVATIONS[name] for name in network.activations]
-        self._dropout, self._random = dropout, random
+        self._dropout, self._randoms = dropout, randoms
 
     def compute(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Fill `total` for a batch and return the network's outputs. Class targets are one-hot."""
         last, trail = len(self._layers) - 1, []
         for number, ((weights, biases), (activate, slope)) in enumerate(zip(self._layers, self._activations)):
-            outputs = np.dot(inputs, weights)
+            outputs = inputs @ weights
             outputs += biases
             activate(outputs)
             slopes = slope(outputs)
@@ -104,32 +109,36 @@ class Gradient:
                 slopes = np.multiply(kept, slopes, out=kept)
             trail.append((inputs, slopes))
             inputs = outputs
-        errors = (_softmax(outputs) if outputs.shape[1] > 1 else outputs) - targets
+        errors = (_softmax(outputs) if outputs.shape[-1] > 1 else outputs) - targets
         for number in range(last, -1, -1):
             (inputs, slopes), (weight_slot, bias_slot) = trail[number], self._slots[number]
             errors *= slopes
-            np.dot(inputs.T, errors, out=weight_slot)
-            np.add.reduce(errors, out=bias_slot)
+            np.matmul(inputs.mT, errors, out=weight_slot)
+            np.add.reduce(errors, axis=-2, out=bias_slot)
             if number:
-                errors = np.dot(errors, self._layers[number][0].T)
+                # For a single unit both products are the same, and the matrix product is much slower.
+                backwards = self._layers[number][0].mT
+                errors = errors @ backwards if errors.shape[-1] > 1 else errors * backwards
         return outputs
 
     def _kept_units(self, outputs: np.ndarray) -> np.ndarray:
         """0 for a dropped unit; the others are scaled up, so that scoring needs no correction."""
-        kept = self._random.random(outputs.shape, np.float32) >= self._dropout
-        return kept * outputs.dtype.type(1 / (1 - self._dropout))
+        draws = np.empty(outputs.shape, np.float32)
+        for random, own in zip(self._randoms, draws.reshape(len(self._randoms), -1)):
+            random.random(dtype=np.float32, out=own)
+        return (draws >= self._dropout) * outputs.dtype.type(1 / (1 - self._dropout))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    shares = np.exp(logits - np.maximum.reduce(logits, axis=1, keepdims=True))
-    shares /= np.add.reduce(shares, axis=1, keepdims=True)
+    shares = np.exp(logits - np.maximum.reduce(logits, axis=-1, keepdims=True))
+    shares /= np.add.reduce(shares, axis=-1, keepdims=True)
     return shares
 
 
 def encode_targets(network: Network, labels: np.ndarray) -> np.ndarray:
     """Labels in the shape of the network's outputs."""
     width, dtype = network.sizes[-1], network.parameters.dtype
-    return np.eye(width, dtype=dtype).take(labels, axis=0) if width > 1 else labels.astype(dtype)[:, None]
+    return np.eye(width, dtype=dtype).take(labels, axis=0) if width > 1 else labels.astype(dtype)[..., None]
 
 
 def row_scores(outputs: np.ndarray, labels: np.ndarray) -> np.ndarray:

@@ -6,8 +6,9 @@ meant to be added across blocks.
 
 from __future__ import annotations
 
-import copy
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from itertools import groupby
 
 import numpy as np
 
@@ -51,18 +52,42 @@ def gradient_pass(learner: Learner, block: Block) -> dict[str, np.ndarray]:
     return sums | measuring_pass(learner, block)
 
 
-def _epoch(replica: Learner, block: Block, gradient: Gradient, random: np.random.Generator) -> np.ndarray:
-    """Take one step per shuffled batch of the block's training rows; return the scores just before each."""
-    size, scores = replica.recipe.batch_size, [np.zeros((0, 3))]
-    for inputs, labels in _chunks(replica, block, random.permutation(_rows(replica, block, held_out=False)), size):
-        targets, starts = encode_targets(replica.network, labels), range(0, len(labels), size)
+def _epoch(replicas: Learner, blocks: Sequence[Block], orders: Sequence[np.ndarray], gradient: Gradient) -> np.ndarray:
+    """Let each replica take one step per batch of its block's ordered rows; return the scores just before each."""
+    size, scores = replicas.recipe.batch_size, [np.zeros((len(blocks), 0, 3))]
+    for chunks in zip(*(_chunks(replicas, block, order, size) for block, order in zip(blocks, orders))):
+        inputs, labels = map(np.stack, zip(*chunks))
+        targets, starts = encode_targets(replicas.network, labels), range(0, labels.shape[1], size)
         outputs = np.empty_like(targets)
         for start in starts:
-            batch = inputs[start : start + size]
-            outputs[start : start + size] = gradient.compute(batch, targets[start : start + size])
-            replica.step(gradient.total, len(batch))
-        scores.append(np.add.reduceat(row_scores(outputs, labels), starts))
-    return np.concatenate(scores)
+            batch = inputs[:, start : start + size]
+            outputs[:, start : start + size] = gradient.compute(batch, targets[:, start : start + size])
+            replicas.step(gradient.total, batch.shape[1])
+        by_row = row_scores(outputs.reshape(labels.size, -1), labels.ravel())
+        scores.append(np.add.reduceat(by_row.reshape(*labels.shape, 3), starts, axis=1))
+    return np.concatenate(scores, axis=1)
+
+
+def _in_step(learner: Learner, blocks: Sequence[Block], epochs: int) -> Iterator[dict[str, np.ndarray]]:
+    """Train replicas on blocks with equally many training rows, with one array operation for all of them."""
+    network = replace(learner.network, parameters=np.stack([learner.network.parameters] * len(blocks)))
+    replicas = replace(learner, network=network, moments=np.stack([learner.moments] * len(blocks), axis=1))
+    randoms = [_random(learner, block) for block in blocks]
+    rows = [_rows(learner, block, held_out=False) for block in blocks]
+    gradient, by_epoch = Gradient(network, learner.recipe.dropout, *randoms), []
+    for _ in range(min(epochs, learner.recipe.epochs - learner.epoch)):
+        orders = [random.permutation(own) for random, own in zip(randoms, rows)]
+        by_epoch.append(_epoch(replicas, blocks, orders, gradient))
+    for parameters, moments, by_step in zip(network.parameters, replicas.moments.swapaxes(0, 1), np.stack(by_epoch, 1)):
+        replica = replace(replicas, network=replace(network, parameters=parameters), moments=moments)
+        yield replica.weighted_state(len(rows[0])) | {"train": by_step.sum(axis=1), "by_step": by_step}
+
+
+@np.errstate(over="ignore", invalid="ignore")
+def learning_passes(learner: Learner, blocks: Sequence[Block], epochs: int = 1) -> list[dict[str, np.ndarray]]:
+    """The `learning_pass` of each block. A small network's time goes into calling NumPy, so replicas share calls."""
+    alike = groupby(blocks, lambda block: len(_rows(learner, block, held_out=False)))
+    return [sums for _, group in alike for sums in _in_step(learner, list(group), epochs)]
 
 
 @np.errstate(over="ignore", invalid="ignore")
@@ -72,10 +97,5 @@ def learning_pass(learner: Learner, block: Block, epochs: int = 1, measure: bool
     Returns its weighted state, the `train` scores by epoch, and those `by_step` within each epoch. With `measure`,
     also the `held_out` scores of the weights that it started from.
     """
-    replica, random = copy.deepcopy(learner), _random(learner, block)
-    gradient = Gradient(replica.network, learner.recipe.dropout, random)
-    epochs = min(epochs, learner.recipe.epochs - learner.epoch)
-    by_step = np.stack([_epoch(replica, block, gradient, random) for _ in range(epochs)])
-    train = by_step.sum(axis=1)
-    sums = replica.weighted_state(n_rows=int(train[0, 0])) | {"train": train, "by_step": by_step}
+    [sums] = _in_step(learner, [block], epochs)
     return sums | measuring_pass(learner, block) if measure else sums

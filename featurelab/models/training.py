@@ -33,7 +33,7 @@ from featurelab.models.examples import Block, Blocks, Examples, Logging
 from featurelab.models.feed import Feed, Shuffle, seeded_shuffle
 from featurelab.models.learner import HELD_OUT, TRAINING, Learner
 from featurelab.models.legs import Leg
-from featurelab.models.passes import gradient_pass, learning_pass, measuring_pass
+from featurelab.models.passes import gradient_pass, learning_pass, learning_passes, measuring_pass
 from featurelab.models.step_log import StepLog, step_table
 from featurelab.models.sums import add
 from featurelab.runtime import concurrently, local_table
@@ -140,7 +140,7 @@ def _descend_by_rounds(
 ) -> list[np.ndarray]:
     scores, steps = [], []
     for blocks in rounds:
-        results = [learning_pass(learner, block, epochs) for block in blocks]
+        results = learning_passes(learner, blocks, epochs)
         by_step = [sums.pop("by_step") for sums in results]
         if logging:
             steps += [logging.table(place, learner, *made) for made in zip(blocks, by_step)]
@@ -252,7 +252,7 @@ def fit_mini_batch(
     if min(replicas, batches_per_replica, epochs_per_average) < 1:
         raise ValueError("At least one replica must take at least one batch and one epoch before it is averaged")
     log, block_rows = StepLog(rows.sparkSession) if keep_steps else None, _batch_size(runs) * batches_per_replica
-    by_legs = replicas == 1
+    by_legs = replicas == 1 or _is_light(runs, block_rows * replicas * epochs_per_average)
 
     def average(learners: Sequence[Learner], blocks: Blocks, logging: Logging | None) -> list[np.ndarray]:
         totals = blocks.total(partial(learning_pass, epochs=epochs_per_average), learners, logging)

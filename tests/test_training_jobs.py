@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from featurelab.models import feed, training
+from featurelab.models.examples import Block
 from featurelab.models.learner import Learner, Recipe
 from featurelab.models.network import Network
+from featurelab.models.passes import learning_pass, learning_passes
 from featurelab.models.training import Run, as_examples, fit_in_sequence, fit_mini_batch
 from tests.helpers import physical_plan
 
@@ -88,3 +90,30 @@ def test_a_lone_replica_takes_many_blocks_in_a_job_however_heavy_they_are(spark,
     n_jobs = _count_jobs(spark, lambda: fit_mini_batch(_rows(spark, 800), runs, replicas=1, batches_per_replica=2))
     assert 0 < n_jobs < 30
     assert [run.learner.steps for run in runs] == [200, 200]
+
+
+def test_light_rounds_of_replicas_share_their_jobs(spark):
+    runs, sharing = _runs(epochs=2), {"replicas": 3, "batches_per_replica": 1, "epochs_per_average": 2}
+    assert 0 < _count_jobs(spark, lambda: fit_mini_batch(_rows(spark, 1200), runs, **sharing)) < 30
+    assert [run.learner.steps for run in runs] == [200, 200]
+
+
+@pytest.mark.parametrize("n_outputs", [1, 3])
+@pytest.mark.parametrize("setting", [{"solver": "adam", "l2": 0.1}, {"solver": "sgd", "momentum": 0.9, "dropout": 0.3}])
+def test_replicas_in_step_learn_what_each_learns_alone(n_outputs, setting):
+    learner = Learner(Network.initialise((3, 6, 4, n_outputs)), Recipe(rate=0.01, epochs=3, batch_size=4, **setting))
+    draw, sizes = np.random.default_rng(0), [10, 10, 10, 7, 0]
+    blocks = [Block(draw.normal(size=(n, 3)), draw.integers(3, size=n), np.zeros(n), k) for k, n in enumerate(sizes)]
+    np.testing.assert_equal(learning_passes(learner, blocks, 2), [learning_pass(learner, block, 2) for block in blocks])
+
+
+def test_legs_make_the_steps_that_a_job_per_round_makes(spark, monkeypatch):
+    def fit(runs):
+        # The parts are uneven, so one run has no rows in the later rounds.
+        rows, runs[1].learner.held_out = _rows(spark, 70).withColumn("part", (F.col("key") < 13).cast("int")), 0
+        return fit_mini_batch(rows, runs, replicas=3, batches_per_replica=2, epochs_per_average=2, keep_steps=True)
+
+    monkeypatch.setattr(feed, "ROUNDS_PER_LEG", 2)
+    by_legs = _outcome(fit, _runs("adam", 3))
+    monkeypatch.setattr(training, "LIGHT_ROUND", 0)
+    np.testing.assert_equal(by_legs, _outcome(fit, _runs("adam", 3)))
