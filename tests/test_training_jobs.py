@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from featurelab import runtime
 from featurelab.models import feed, training
 from featurelab.models.examples import Block
 from featurelab.models.learner import Learner, Recipe
@@ -117,3 +118,22 @@ def test_legs_make_the_steps_that_a_job_per_round_makes(spark, monkeypatch):
     by_legs = _outcome(fit, _runs("adam", 3))
     monkeypatch.setattr(training, "LIGHT_ROUND", 0)
     np.testing.assert_equal(by_legs, _outcome(fit, _runs("adam", 3)))
+
+
+def test_heavy_rounds_send_the_driver_one_model_an_epoch_and_leave_no_files(spark, monkeypatch, tmp_path):
+    rows, received = _rows(spark, 64), []
+    to_arrow = type(rows).toArrow
+
+    def collect(df):
+        received.append(to_arrow(df))
+        return received[-1]
+
+    monkeypatch.setattr(type(rows), "toArrow", collect)
+    monkeypatch.setattr(runtime, "scratch_folder", lambda _, purpose: f"{tmp_path}/{purpose}-{uuid.uuid4().hex}")
+    monkeypatch.setattr(training, "LIGHT_ROUND", 0)
+    learner = Learner(Network.initialise((2, 100, 100, 2)), Recipe("adam", 0.01, 1, batch_size=4))
+    fit_mini_batch(rows, [Run("run", learner)], replicas=4, batches_per_replica=1)
+    model_bytes = learner.network.parameters.nbytes + learner.moments.nbytes
+    assert learner.steps == 4
+    assert model_bytes < sum(table.nbytes for table in received) < 1.5 * model_bytes
+    assert not [folder for folder in tmp_path.iterdir() if folder.name.startswith(("replicas-", "rounds-"))]
