@@ -1,5 +1,6 @@
 """How training is divided into Spark jobs, and that the division never changes what is learned."""
 
+import pickle
 import threading
 import uuid
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from featurelab import runtime
 from featurelab.models import feed, training
-from featurelab.models.examples import Block
+from featurelab.models.examples import Block, gather_blocks
 from featurelab.models.learner import Learner, Recipe
 from featurelab.models.network import Network
 from featurelab.models.passes import learning_pass, learning_passes
@@ -137,3 +138,13 @@ def test_heavy_rounds_send_the_driver_one_model_an_epoch_and_leave_no_files(spar
     assert learner.steps == 4
     assert model_bytes < sum(table.nbytes for table in received) < 1.5 * model_bytes
     assert not [folder for folder in tmp_path.iterdir() if folder.name.startswith(("replicas-", "rounds-"))]
+
+
+def test_scattered_rows_are_packed_before_they_are_shuffled_into_ordered_blocks(spark, many_tasks):
+    places = "id % 2 AS part", "id DIV 2 AS position", "id DIV 40 AS number"
+    scattered = spark.range(100, numPartitions=3).selectExpr("id * 37 % 100 AS id")
+    rows = scattered.selectExpr("array(int(id * 5)) AS features", "id AS label", *places)
+    blocks = gather_blocks(rows, 2, (F.col("number") % 2).cast("int"))
+    assert "MapInArrow" in physical_plan(blocks).partition("Exchange")[2]
+    expected = [(ids[:, None] * 5, ids, ids % 2) for ids in np.split(np.arange(100), [40, 80])]
+    np.testing.assert_equal([pickle.loads(row.block) for row in sorted(blocks.collect())], expected)
