@@ -3,6 +3,7 @@
 import pickle
 import threading
 import uuid
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from featurelab.models.learner import Learner, Recipe
 from featurelab.models.network import Network
 from featurelab.models.passes import learning_pass, learning_passes
 from featurelab.models.training import Run, as_examples, fit_in_sequence, fit_mini_batch
+from featurelab.plans.options.premiums import HIDDEN_UNITS, RECIPE
 from tests.helpers import physical_plan
 
 
@@ -148,3 +150,13 @@ def test_scattered_rows_are_packed_before_they_are_shuffled_into_ordered_blocks(
     assert "MapInArrow" in physical_plan(blocks).partition("Exchange")[2]
     expected = [(ids[:, None] * 5, ids, ids % 2) for ids in np.split(np.arange(100), [40, 80])]
     np.testing.assert_equal([pickle.loads(row.block) for row in sorted(blocks.collect())], expected)
+
+
+def test_the_premium_network_takes_several_rounds_in_one_job(spark, monkeypatch):
+    n_rows, collected = 3 * training.REPLICAS * training.BATCHES_PER_REPLICA * RECIPE.batch_size, []
+    rows = as_examples(spark.range(n_rows), "id", F.array_repeat(F.sin("id").cast("float"), 14), F.sin("id"))
+    to_arrow = type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda df: collected.append(df) or to_arrow(df))
+    learner = Learner(Network.initialise((14, HIDDEN_UNITS, 1)), replace(RECIPE, epochs=1))
+    fit_mini_batch(rows, [Run("run", learner)])
+    assert (len(collected), learner.steps) == (1, 3 * training.BATCHES_PER_REPLICA)
