@@ -82,6 +82,7 @@ _JOB_MODULES = (
 )
 _OPTION_TYPES = {
     "int": {"type": int},
+    "int | None": {"type": int},
     "float": {"type": float},
     "bool": {"action": argparse.BooleanOptionalAction},
     "Sequence[str]": {"nargs": "+"},

@@ -15,7 +15,7 @@ from featurelab.models.examples import Block, gather_blocks
 from featurelab.models.learner import Learner, Recipe
 from featurelab.models.network import Network
 from featurelab.models.passes import learning_pass, learning_passes
-from featurelab.models.training import Run, as_examples, fit_in_sequence, fit_mini_batch
+from featurelab.models.training import Run, as_examples, fit_in_sequence, fit_mini_batch, replicas_for
 from featurelab.plans.options.premiums import HIDDEN_UNITS, RECIPE
 from tests.helpers import physical_plan
 
@@ -160,3 +160,26 @@ def test_the_premium_network_takes_several_rounds_in_one_job(spark, monkeypatch)
     learner = Learner(Network.initialise((14, HIDDEN_UNITS, 1)), replace(RECIPE, epochs=1))
     fit_mini_batch(rows, [Run("run", learner)])
     assert (len(collected), learner.steps) == (1, 3 * training.BATCHES_PER_REPLICA)
+
+
+@pytest.mark.parametrize(("n_rows", "replicas"), [(0, 8), (20_480, 8), (20_481, 16), (1_500_000, 1024)])
+def test_replicas_grow_with_the_rows_so_that_the_rounds_do_not(n_rows, replicas):
+    assert replicas_for(n_rows, replica_rows=640, n_rounds=4) == replicas
+
+
+def test_small_replicas_share_tasks_and_learn_what_they_learn_in_one(spark, monkeypatch):
+    alone, in_teams, blocks, partials = _runs(epochs=3), _runs(epochs=3), [], feed.Blocks.partials
+    options = {"replicas": 32, "batches_per_replica": 2, "epochs_per_average": 2}
+
+    def counted(own, *arguments):
+        blocks.append(own.table.count())
+        return partials(own, *arguments)
+
+    fit_mini_batch(_rows(spark, 701), alone, **options)
+    monkeypatch.setattr(training, "LIGHT_ROUND", 0)
+    monkeypatch.setattr(feed.Blocks, "partials", counted)
+    fit_mini_batch(_rows(spark, 701), in_teams, **options)
+    assert blocks == [8, 8, 6] * 2
+    for run, expected in zip(in_teams, alone):
+        np.testing.assert_allclose(run.learner.network.parameters, expected.learner.network.parameters, atol=1e-5)
+        np.testing.assert_allclose(list(run.train.values()), list(expected.train.values()), rtol=1e-5)
