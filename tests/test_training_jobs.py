@@ -183,3 +183,15 @@ def test_small_replicas_share_tasks_and_learn_what_they_learn_in_one(spark, monk
     for run, expected in zip(in_teams, alone):
         np.testing.assert_allclose(run.learner.network.parameters, expected.learner.network.parameters, atol=1e-5)
         np.testing.assert_allclose(list(run.train.values()), list(expected.train.values()), rtol=1e-5)
+
+
+def test_teams_of_replicas_log_every_step_under_its_own_number(spark, monkeypatch):
+    options = {"replicas": 32, "batches_per_replica": 2, "epochs_per_average": 2, "keep_steps": True}
+    alone = sorted(fit_mini_batch(_rows(spark, 701), _runs(epochs=3), **options).collect())
+    monkeypatch.setattr(training, "LIGHT_ROUND", 0)
+    log = fit_mini_batch(_rows(spark, 701), _runs(epochs=3), **options)
+    in_teams = sorted(log.collect())
+    assert len(log.inputFiles()) == 2 * (8 + 8 + 6)
+    assert [row[:4] for row in in_teams] == [row[:4] for row in alone]
+    assert [row.step for row in in_teams] == list(range(1, 177)) * 6
+    np.testing.assert_allclose([row.loss for row in in_teams], [row.loss for row in alone], atol=1e-5)
