@@ -70,7 +70,9 @@ class Binning:
         words = defaultdict(list)
         for value, (word, shift) in zip(values, self.places):
             words[word].append(F.shiftleft(value.cast("bigint"), shift))
-        return F.array(*map(sum, words.values())).alias("cell")
+        # A plain sum would put every comparison into one generated method, too long for the JVM to compile.
+        sums = (F.aggregate(F.array(*bits), F.lit(0).cast("bigint"), lambda a, b: a + b) for bits in words.values())
+        return F.array(*sums).alias("cell")
 
     def features(self) -> Column:
         """The column `cell` unpacked into an array of doubles."""

@@ -93,3 +93,15 @@ def test_a_saved_forest_on_many_numbers_finds_the_two_that_matter(spark, tmp_pat
     assert (predicted.predicted == predicted.label)[predicted.held_out].mean() >= 0.95
     roots = Forest.load_nodes(spark, str(tmp_path)).where("node = 0").collect()
     assert len(roots) == 3 and {root.feature for root in roots} <= {"x00", "x14"}
+
+
+def test_binning_many_numbers_generates_no_method_too_long_to_compile(spark, capsys, session_settings):
+    session_settings({"spark.sql.codegen.hugeMethodLimit": "65535"})
+    edges = {f"x{n}": [edge / 4 for edge in range(31)] for n in range(15)}
+    rows = spark.range(40).selectExpr(*(f"nullif(id, -1) * {n + 1} / 16 AS {name}" for n, name in enumerate(edges)))
+    binning = Binning([], edges)
+    cells = rows.select(binning.cell())
+    cells.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+    expected = [[bisect_left(edges[name], row[name]) for name in sorted(edges)] for row in rows.collect()]
+    assert [bins for (bins,) in cells.select(binning.features()).collect()] == expected
