@@ -1,4 +1,4 @@
-"""A two-class random forest, grown by MLlib on binned features."""
+"""A two-class random forest on binned features, grown by MLlib or, for a bootstrap, by `counted_trees`."""
 
 from __future__ import annotations
 
@@ -17,9 +17,10 @@ from pyspark.sql.types import StructType
 from featurelab.functions.flags import flag
 from featurelab.functions.vectors import name_of
 from featurelab.models.cells import N_BINS, Binning
+from featurelab.models.counted_trees import CellCounts
 from featurelab.models.node_forest import LEAF
 from featurelab.operators.joins import attach
-from featurelab.runtime import checkpoint, concurrently, local_table
+from featurelab.runtime import checkpoint, concurrently, local_table, temporary_folder
 from featurelab.sources.tables import Table
 
 MAX_DEPTH = 30
@@ -77,6 +78,10 @@ class _Grove(RandomForestClassificationModel):
     def trees(self):
         return super().trees
 
+    @classmethod
+    def load(cls, path: str) -> _Grove:
+        return cls(RandomForestClassificationModel.read()._jread.load(path))
+
 
 class _GroveClassifier(RandomForestClassifier):
     def _create_model(self, java_model) -> _Grove:
@@ -114,6 +119,14 @@ class Nursery:
         return learner.fit(self.rows)
 
 
+def _grow_from_counts(
+    spark: SparkSession, counts: CellCounts, settings: ForestSettings, trees: range
+) -> RandomForestClassificationModel:
+    with temporary_folder(spark, "grove") as folder:
+        counts.save_grove(settings, trees, folder)
+        return _Grove.load(folder)
+
+
 def add_votes(cells: DataFrame, grove: RandomForestClassificationModel) -> DataFrame:
     """Add each tree's probability of label 1 for the `features` to the `votes`."""
     votes = F.col("votes") + grove.getNumTrees - vector_to_array("rawPrediction")[0]
@@ -137,10 +150,16 @@ class Forest:
     def fit(cls, df: DataFrame, label: str, binning: Binning, settings: ForestSettings) -> Forest:
         """Grow the forest, or fail if its settings cannot be honoured."""
         settings.check(len(binning.widths))
-        nursery = Nursery(df, label, binning, settings.bootstrap)
-        trees = range(settings.n_trees if nursery.n_rows else 0)
+        counts = settings.bootstrap and CellCounts.fit(
+            checkpoint(binning.count(df, F.col(label)).withColumn("fold", F.lit(0))), binning
+        )
+        if counts:
+            grow, trees = partial(_grow_from_counts, df.sparkSession, counts), range(settings.n_trees)
+        else:
+            nursery = Nursery(df, label, binning, settings.bootstrap)
+            grow, trees = nursery.grow, range(settings.n_trees if nursery.n_rows else 0)
         size = SHALLOW_GROVE_SIZE if settings.max_depth <= SHALLOW_DEPTH else GROVE_SIZE
-        fits = (partial(nursery.grow, settings, trees[first : first + size]) for first in trees[::size])
+        fits = (partial(grow, settings, trees[first : first + size]) for first in trees[::size])
         return cls(settings, binning, concurrently(df.sparkSession, fits))
 
     def predict(self, df: DataFrame) -> DataFrame:
@@ -163,7 +182,7 @@ class Forest:
     def load(cls, spark: SparkSession, location: str) -> Forest:
         """The forest that was last saved at `location`."""
         saved = Table(spark, f"{location}/description").read().first()
-        loads = (partial(RandomForestClassificationModel.load, f"{location}/{name}") for name in saved.groves)
+        loads = (partial(_Grove.load, f"{location}/{name}") for name in saved.groves)
         settings = ForestSettings(**json.loads(saved.settings))
         return cls(settings, Binning(saved.flags, saved.edges), concurrently(spark, loads))
 

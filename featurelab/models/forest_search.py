@@ -1,7 +1,8 @@
-"""Cross-validating many forest settings with MLlib.
+"""Cross-validating many forest settings.
 
 A forest with fewer trees is the beginning of one with more, so settings that differ only in their tree count share
-their groves. Groves and folds are fitted side by side, and a grove is let go as soon as it has voted.
+their groves. Groves and folds are fitted side by side, and a grove is let go as soon as it has voted. They are
+grown from the counts per cell, whatever the number of rows; only if the cells are too many for a task does MLlib do it.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.models.cells import Binning
+from featurelab.models.counted_trees import CellCounts
 from featurelab.models.forest import GROVE_SIZE, ForestSettings, Nursery, add_votes, before_voting
 from featurelab.models.search import Outcome
 from featurelab.runtime import checkpoint, concurrently
@@ -34,15 +36,12 @@ def plan_groves(candidates: Mapping[int, ForestSettings]) -> Iterator[tuple[Fore
                 yield kind, range(first, min(first + GROVE_SIZE, stop)), sharing
 
 
-def _accuracies(
-    folded: DataFrame, label: str, binning: Binning, candidates: Mapping[int, ForestSettings], n_folds: int
-) -> dict[tuple[int, int], float]:
-    spark, counts = folded.sparkSession, checkpoint(binning.count(folded, F.col(label), ["fold"]))
-    if counts.select("fold").distinct().count() < n_folds:
-        raise ValueError(f"Cross-validation needs rows in each of {n_folds} folds")
+def _votes_by_mllib(
+    folded: DataFrame, label: str, binning: Binning, counts: DataFrame, groves: Sequence[tuple], n_folds: int
+) -> DataFrame:
     nurseries = {
         (fold, bootstrap): Nursery(folded.where(F.col("fold") != fold), label, binning, bootstrap)
-        for fold, bootstrap in product(range(n_folds), {settings.bootstrap for settings in candidates.values()})
+        for fold, bootstrap in product(range(n_folds), {settings.bootstrap for settings, *_ in groves})
     }
     cells = checkpoint(before_voting(counts, binning))
 
@@ -52,10 +51,20 @@ def _accuracies(
         margin = (2 * F.col("votes") - len(trees)).alias("margin")
         return voted.select("fold", "cell", "n0", "n1", margin, F.explode(F.lit(sharing)).alias("candidate"))
 
-    votes = concurrently(spark, (partial(vote, k, *grove) for grove in plan_groves(candidates) for k in range(n_folds)))
+    fits = (partial(vote, fold, *grove) for grove in groves for fold in range(n_folds))
+    return reduce(DataFrame.union, concurrently(folded.sparkSession, fits))
+
+
+def _accuracies(
+    folded: DataFrame, label: str, binning: Binning, candidates: Mapping[int, ForestSettings], n_folds: int
+) -> dict[tuple[int, int], float]:
+    counts, groves = checkpoint(binning.count(folded, F.col(label), ["fold"])), list(plan_groves(candidates))
+    if counts.select("fold").distinct().count() < n_folds:
+        raise ValueError(f"Cross-validation needs rows in each of {n_folds} folds")
+    few = CellCounts.fit(counts, binning)
+    votes = few.votes(groves, n_folds) if few else _votes_by_mllib(folded, label, binning, counts, groves, n_folds)
     accuracies = (
-        reduce(DataFrame.union, votes)
-        .groupBy("candidate", "fold", "cell", "n0", "n1")
+        votes.groupBy("candidate", "fold", "cell", "n0", "n1")
         .agg(F.round(F.sum("margin"), 9).alias("margin"))
         .groupBy("candidate", "fold")
         .agg(F.expr("sum(if(margin > 0, n1, n0)) / sum(n0 + n1)"))
