@@ -91,7 +91,7 @@ def _signatures(lines: DataFrame, settings: LineMinHash) -> DataFrame:
     All work per shingle is hashes and bit operations, because arithmetic is checked for overflow and far slower.
     """
     n, seed, slots, last = settings.shingle_chars, F.lit(settings.seed), range(SHINGLES_PER_ROW), F.col("last")
-    encoded = computed_once(lines, code_points=_code_points(F.col("text")))
+    encoded = computed_once(lines.select("id", "text").dropDuplicates(["id"]), code_points=_code_points(F.col("text")))
     starts = F.explode(F.sequence(F.lit(1), last, F.lit(4 * SHINGLES_PER_ROW)))
     shingles = (F.substring("code_points", F.least(F.col("start").bitwiseOR(4 * k), last), 4 * n) for k in slots)
     further = product(slots, range(1, math.ceil(settings.n_hashes / ORDERS_PER_HASH)))

@@ -28,6 +28,8 @@ from featurelab.runtime import shuffle_partitions, spread
 
 # The filters allow this much less than the threshold, so that rounding never costs a pair that is right on it.
 ROUNDING = 1e-9
+# Up to so many members of a hub, comparing their few pairs costs less than listing and ranking their differences.
+FEW_MEMBERS = 6
 
 
 @dataclass(frozen=True)
@@ -41,9 +43,13 @@ class Jaccard:
         if not 0 < self.threshold <= 1:
             raise ValueError("The similarity threshold must be above 0 and at most 1")
 
+    def with_shingles(self, rows: DataFrame, **texts: str) -> DataFrame:
+        """Add the shingles of text columns, repeats included, under the given names."""
+        return computed_once(rows, **{name: self.shingles(F.col(text)) for name, text in texts.items()})
+
     def with_sets(self, rows: DataFrame, **texts: str) -> DataFrame:
         """Add the distinct shingles of text columns under the given names."""
-        listed = computed_once(rows, **{f"all_{name}": self.shingles(F.col(text)) for name, text in texts.items()})
+        listed = self.with_shingles(rows, **{f"all_{name}": text for name, text in texts.items()})
         return computed_once(listed, **{name: F.array_distinct(f"all_{name}") for name in texts})
 
     def reached(self, overlap: Column, size_a: Column, size_b: Column) -> Column:
@@ -71,16 +77,29 @@ def _spokes(signatures: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, measure: Jaccard) -> DataFrame:
-    sets = measure.with_sets(on_both_sides(pairs, texts, "text"), set_a="text_a", set_b="text_b")
-    compared = computed_once(sets, overlap=F.size(F.array_intersect("set_a", "set_b")))
-    return compared.where(measure.reached(F.col("overlap"), F.size("set_a"), F.size("set_b"))).select("a", "b")
+    """The pairs that are linked. Repeats only make a pair look closer, so they are discounted for the close ones."""
+
+    def reached(size_a: Column, size_b: Column) -> Column:
+        return measure.reached(size_a - F.col("either") + size_b, size_a, size_b)
+
+    listed = measure.with_shingles(on_both_sides(pairs, texts, "text"), all_a="text_a", all_b="text_b")
+    united = computed_once(listed, either=F.size(F.array_union("all_a", "all_b")))
+    close = united.where(reached(F.size("all_a"), F.size("all_b")))
+    sizes = computed_once(close, **{f"size_{side}": F.size(F.array_distinct(f"all_{side}")) for side in "ab"})
+    return sizes.where(reached(F.col("size_a"), F.col("size_b"))).select("a", "b")
 
 
 def _unsettled(spokes: DataFrame, forest: DataFrame) -> DataFrame:
-    """The members, with their `root`, of the hubs that still span several components."""
+    """The members, with their `root`, of the hubs that still span several components; `few` if the hub has few."""
     members = union_find.with_root(spokes.where("crowded").select("hub", "id"), forest)
-    divided = members.groupBy("hub").agg((F.min("root") < F.max("root")).alias("divided")).where("divided")
-    return stored(members.join(stored(divided, "divided", spokes), "hub", "left_semi"), "unsettled", spokes)
+    spans, few = F.min("root") < F.max("root"), F.count("*") <= FEW_MEMBERS
+    divided = members.groupBy("hub").agg(spans.alias("divided"), few.alias("few")).where("divided").drop("divided")
+    return stored(members.join(stored(divided, "divided", spokes), "hub"), "unsettled", spokes)
+
+
+def _all_pairs_across_components(members: DataFrame) -> DataFrame:
+    a, b = (members.select("hub", F.col("id").alias(side), F.col("root").alias(f"root_{side}")) for side in "ab")
+    return a.join(b, "hub").where("a < b AND root_a != root_b").select("a", "b")
 
 
 def _differences(members: DataFrame, texts: DataFrame, measure: Jaccard) -> DataFrame:
@@ -132,7 +151,7 @@ def _pairs_across_components(prefixes: DataFrame) -> DataFrame:
     best = nearer.groupBy(*meeting, "root_b").agg(F.min("need_b").alias("need_b"), F.max("rest_b").alias("rest_b"))
     hopeful = farther.join(stored(best, "best-cases", prefixes), meeting).where("root_a != root_b").where(within_reach)
     pairs = hopeful.drop("need_b", "rest_b").join(nearer, [*meeting, "root_b"]).where(within_reach)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def similar_components(
@@ -154,8 +173,11 @@ def similar_components(
     unsettled = _unsettled(spokes, forest)
     if unsettled.isEmpty():
         return forest
-    pairs = _pairs_across_components(_prefixes(_differences(unsettled, texts, measure), measure.threshold))
-    return union_find.union(_confirmed(screen(pairs), texts, measure), forest)
+    pairs, many = _all_pairs_across_components(unsettled.where("few")), unsettled.where("NOT few")
+    if not many.isEmpty():
+        prefixes = _prefixes(_differences(many, texts, measure), measure.threshold)
+        pairs = pairs.unionByName(_pairs_across_components(prefixes))
+    return union_find.union(_confirmed(screen(pairs.distinct()), texts, measure), forest)
 
 
 def first_of_components(rows: DataFrame, forest: DataFrame, order: list[str], counted: Column) -> DataFrame:
