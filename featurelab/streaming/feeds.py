Stop stream_contract_outcomes from writing a file per task and section

Symptom: stream_contract_outcomes took 215 CPU seconds a GB, much of it to write its table of contracts as tiny files and open them again in the next batch.
Evidence: A stream with state turns adaptive execution off for its sink, so the table's rebalance hint was dropped and every task wrote into every section. The stages that merge, write and read the table took about 7 of 12.6 JVM seconds, and 29,061 rows needed 60 tasks to read.
Fix: merge_stream runs each merge with the caller's adaptive setting and restores the stream's afterwards. A section's rows are gathered into one file, and a large section is still split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1038 -> 526 s, shuffle 0.02 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.04 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 974 -> 606 s, shuffle 0.12 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.26 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 135 -> 101 MB; with hot keys, at 1 GB of input CPU 969 -> 538 s, shuffle 0.03 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -18,6 +18,7 @@ from featurelab.sources.tables import Table
 
 BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -83,6 +84,22 @@ def append_stream(stream: DataFrame, output: str, name: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{output}/{name}")
 
 
+@contextmanager
+def _adaptive_like(spark: SparkSession, batch: DataFrame) -> Iterator[None]:
+    """Within the block, queries on a batch use adaptive execution if `spark` does.
+
+    A stream with state turns it off for its sink too. Spark then ignores a table's hint to gather each section's rows,
+    and every task writes a file into every section. The batch itself is planned already and keeps its partitions.
+    """
+    settings = batch.sparkSession.conf
+    for_the_stream = settings.get(ADAPTIVE_SETTING)
+    settings.set(ADAPTIVE_SETTING, spark.conf.get(ADAPTIVE_SETTING))
+    try:
+        yield
+    finally:
+        settings.set(ADAPTIVE_SETTING, for_the_stream)
+
+
 def merge_stream(
     stream: DataFrame, output: str, name: str, merge: Callable[[Table, DataFrame], None], section: Column | None = None
 ) -> DataFrame:
@@ -93,7 +110,8 @@ def merge_stream(
     spark, location = stream.sparkSession, f"{output}/{name}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge(Table(batch.sparkSession, location, section), batch)
+        with _adaptive_like(spark, batch):
+            merge(Table(batch.sparkSession, location, section), batch)
 
     _drain(stream.writeStream.outputMode("update").foreachBatch(write), output, name)
     table = Table(spark, location, section)

@@ -1,3 +1,5 @@
+from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -79,6 +81,21 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, awkward,
     assert "RocksDB" in (tmp_path / "checkpoints/contracts/offsets/0").read_text()
 
 
+def test_contracts_are_kept_in_one_file_per_section_and_odd_quotes_count_as_before(spark, tmp_path):
+    def quote(strike, month, **others):
+        return {"ticker": "AAA", "expire_date": date(2024, month, 15), "strike": strike, "dte": 3.0} | others
+
+    quotes = [quote(float(strike), month) for strike in range(40) for month in (1, 2)]
+    odd = [quote(None, 1), quote(1.0, 1, expire_date=None), quote(1.0, 1, ticker=None), quote(0.5, 2, dte=None)]
+    last_day = [quote(2.0, 1, dte=0.0, p_last=0.5), quote(3.0, 1, dte=0.0, p_last=float("nan"))]
+    for delivery in (quotes + odd, [], quotes[:30] + last_day * 2):
+        folder = write_tables(tmp_path / "input", option_history=delivery)
+    outcomes = options.stream_contract_outcomes(spark, folder, str(tmp_path / "output"))
+    assert_matches_sql(outcomes, folder, f"FROM ({sql.CONTRACT_OUTCOMES}) WHERE ticker IS NOT NULL")
+    files = Counter(path.parent for path in tmp_path.glob("output/contracts/section=*/*.parquet"))
+    assert list(files.values()) == [1, 1]
+
+
 def test_a_conflict_in_a_later_batch_removes_the_strike(spark, tmp_path):
     listed, other, conflicting = (TABLES["put_chains"][number] for number in (6, 0, 7))
     for delivery, strikes in (([listed, other], [165, 180]), ([conflicting, other], [165])):
