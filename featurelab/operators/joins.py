@@ -14,6 +14,8 @@ BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_TASK = 500_000
 # Any key outside the heaviest ten thousand holds under 0.01% of the rows and needs no splitting.
 HEAVIEST_KEYS = 10_000
+# Spark holds a window of up to this many rows without taking a page of memory for it.
+ROWS_PER_WINDOW = 4096
 
 
 def _size_in_bytes(df: DataFrame) -> int:
@@ -73,45 +75,57 @@ def _minute(time: str, kind: str) -> Column:
     return F.floor(F.unix_seconds(time) / 60)
 
 
+def _is_crowded(sizes: DataFrame, group: Sequence[str]) -> Column:
+    """Whether a row's group is among the largest of those with too many `_n_rows` for one window.
+
+    Groups go by their hash, which also names those with nulls. A collision only splits one more group.
+    """
+    name = F.xxhash64(*group)
+    largest = sizes.where(F.col("_n_rows") > ROWS_PER_WINDOW).orderBy(F.desc("_n_rows")).limit(HEAVIEST_KEYS)
+    return name.isin([crowded for (crowded,) in largest.select(name).collect()])
+
+
 def latest_known(questions: DataFrame, events: DataFrame, on: Sequence[str], asked_at: str, time: str) -> DataFrame:
     """The right side of an as-of join: for each distinct key and `asked_at`, the latest event up to then.
 
     Besides its key and time, an event has at most one value, which may be a struct; the greatest wins among events
-    at the same instant. Time and value are null if nothing was known yet.
+    at the same instant. Time and value are null if nothing was known yet. Both sides are read more than once.
 
-    No task sees a whole key and no question is paired with more than one event. Both sides are reduced to one
-    row per key and instant, and each minute is searched on its own. The latest event is carried forward by one
-    summary row per minute within each day, and only one row per day goes through a window over the key.
+    No task sees a whole key and no question is paired with more than one event. Each day of a key is searched on its
+    own, which shuffles its rows once, and only one summary row per day goes through a window over the key. A crowded
+    day is reduced to one row per instant and searched minute by minute, with one summary row per minute.
     """
     values = events.drop(*on, time).columns
     if len(values) > 1:
         raise ValueError(f"Put {', '.join(values)} into one struct, in the order that decides ties")
-    latest = {time: F.max(time)} | {value: F.max_by(value, time) for value in values}
-    asked = F.max("_asked").alias("_asked")
-    instants = (
-        events.withColumn(asked_at, F.col(time))
+    event = F.when(F.col(time).isNotNull(), F.struct(time, *values)).alias("_event")
+    minute = _minute(asked_at, dict(questions.dtypes)[asked_at])
+    rows = (
+        events.select(*on, F.col(time).alias(asked_at), event)
         .unionByName(questions.select(*on, asked_at, F.lit(True).alias("_asked")), allowMissingColumns=True)
-        .groupBy(*on, asked_at)
-        .agg(asked, *(F.max(name).alias(name) for name in latest))
-        .withColumn("_minute", _minute(asked_at, dict(questions.dtypes)[asked_at]))
+        .withColumn("_day", F.floor(minute / 1440))
     )
+    summary = [F.max(name).alias(name) for name in ("_asked", "_event")]
 
-    def summaries(rows: DataFrame, *periods: str) -> DataFrame:
-        return rows.groupBy(*on, *periods).agg(asked, *(column.alias(name) for name, column in latest.items()))
-
-    def known_before(rows: DataFrame, period: str, *within: str) -> DataFrame:
+    def known_before(summaries: DataFrame, period: str, *within: str) -> DataFrame:
         earlier = Window.partitionBy(*on, *within).orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
-        known = rows.withColumns({name: column.over(earlier) for name, column in latest.items()})
-        return known.where("_asked").drop("_asked", *within)
-
-    # A carried row has no minute, or no instant, so it comes first in its day or its minute.
-    minutes = summaries(instants, "_minute").withColumn("_day", F.floor(F.col("_minute") / 1440))
-    into_days = known_before(summaries(minutes, "_day"), "_day")
-    carried = known_before(minutes.unionByName(into_days, allowMissingColumns=True), "_minute", "_day")
-    so_far = Window.partitionBy(*on, "_minute").orderBy(asked_at).rowsBetween(Window.unboundedPreceding, 0)
+        known = summaries.withColumn("_event", F.max("_event").over(earlier))
+        return known.where("_asked").select(*on, *within, period, "_event")
+
+    # A carried row has no instant, so it comes first in its day or its minute.
+    days = checkpoint(rows.groupBy(*on, "_day").agg(*summary, F.count("*").alias("_n_rows")))
+    rows = rows.unionByName(known_before(days, "_day"), allowMissingColumns=True)
+    crowded = _is_crowded(days, [*on, "_day"])
+    instants = rows.where(crowded).groupBy(*on, "_day", asked_at).agg(*summary).withColumn("_minute", minute)
+    into_minutes = known_before(instants.groupBy(*on, "_day", "_minute").agg(*summary), "_minute", "_day")
+    # The rows of a quiet day have no minute, so they share one window.
+    searched = [*on, "_day", "_minute"]
     return (
-        instants.unionByName(carried, allowMissingColumns=True)
-        .withColumns({name: column.over(so_far) for name, column in latest.items()})
+        rows.where(~crowded)
+        .unionByName(instants, allowMissingColumns=True)
+        .unionByName(into_minutes, allowMissingColumns=True)
+        .withColumn("_event", F.max("_event").over(Window.partitionBy(*searched).orderBy(asked_at)))
         .where("_asked")
-        .select(*on, asked_at, *latest)
+        .dropDuplicates([*searched, asked_at])
+        .select(*on, asked_at, "_event.*")
     )

@@ -102,7 +102,7 @@ class Market:
 
     def look_up(self, requests: DataFrame) -> DataFrame:
         """Add each parsed request's `status` and, if that is 'ok', its snapshot's time, its quote and the `spot`."""
-        located = locate(requests, self.snapshots, self.ticks)
+        located = locate(requests, self.snapshots.distinct(), self.ticks)
         steps = [partial(Lookup, self.listings, LISTING), partial(checkpoint, located)]
         listings, located = concurrently(requests.sparkSession, steps)
         return _with_status(listings.attach(located), requests.columns)

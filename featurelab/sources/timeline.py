@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featurelab.operators.joins import attach
 from featurelab.runtime import scratch_folder
 
 HOURS_PER_PERIOD = 6
@@ -48,4 +49,4 @@ class Timeline:
         period = F.col("period")
         wanted = F.when(F.col("summary") == 1, period < max(asked, default=None)).otherwise(period.isin(asked))
         keys = questions.select(*self._on).distinct()
-        return self.table.where(wanted).join(keys, self._on, "left_semi").select(*self._columns)
+        return attach(self.table.where(wanted).select(*self._columns), keys, self._on, "inner")

@@ -80,6 +80,43 @@ def test_latest_known_equals_a_search_of_all_events(spark, kind):
     assert Counter(map(tuple, known.collect())) == Counter(expected)
 
 
+@pytest.mark.parametrize("rows_per_window", [0, 30, 1000])
+def test_latest_known_takes_nulls_ties_and_copies_on_quiet_and_crowded_days(spark, monkeypatch, rows_per_window):
+    monkeypatch.setattr(joins, "ROWS_PER_WINDOW", rows_per_window)
+    monkeypatch.setattr(joins, "HEAVIEST_KEYS", 12)
+    draw, keys = random.Random(2), ["a", "a", "a", "b", None]
+
+    def moment():
+        offset = timedelta(days=draw.choice([0, 1, 5]), seconds=20 * draw.randrange(-6, 6))
+        return datetime(1970, 1, 1) + offset if draw.random() < 0.9 else None
+
+    def known(events, questions):
+        asked = local_table(spark, questions, "key string, asked timestamp_ntz")
+        given = local_table(spark, events, "key string, time timestamp_ntz, value int")
+        return Counter(map(tuple, joins.latest_known(asked, given, ["key"], "asked", "time").collect()))
+
+    def search(key, asked):
+        earlier = [(t, v) for k, t, v in events if k == key and t and asked and t <= asked]
+        return max(earlier, key=lambda event: (event[0], event[1] or 0), default=(None, None))
+
+    events = [(draw.choice(keys), moment(), draw.choice([None, 1, 2, 3])) for _ in range(100)]
+    questions = [(draw.choice([*keys, "c"]), moment()) for _ in range(300)]
+    assert known(events * 2, questions) == Counter((*question, *search(*question)) for question in set(questions))
+    assert known([], questions) == Counter((*question, None, None) for question in set(questions))
+    assert not known(events, [])
+
+
+def test_latest_known_shuffles_a_quiet_day_once_and_splits_a_crowded_one(spark):
+    def known(n_rows):
+        events = spark.range(n_rows).selectExpr("'a' AS key", "timestamp_seconds(id) AS time")
+        return joins.latest_known(events.withColumnRenamed("time", "asked"), events, ["key"], "asked", "time")
+
+    # One shuffle takes the rows, and the other one summary per day.
+    assert physical_plan(known(1000)).count("Exchange") == 2
+    rows_by_task = Counter(task for (task,) in known(10_000).select(F.spark_partition_id()).collect())
+    assert rows_by_task.total() == 10_000 and max(rows_by_task.values()) < 2500
+
+
 def test_rows_are_numbered_across_slices(spark):
     rows = spark.range(2000).selectExpr("id", "if(id % 3 = 0, 0, id % 17) AS key").repartition(5)
     numbered = ordering.number_rows(rows, [F.desc("key"), "id"])

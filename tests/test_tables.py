@@ -9,7 +9,7 @@ from featurelab.sources import storage
 from featurelab.sources.tables import Table
 from featurelab.sources.timeline import HOURS_PER_PERIOD, Timeline
 from tests.awkward_rows import at
-from tests.helpers import damaged
+from tests.helpers import damaged, physical_plan
 
 
 def _rows(spark, *rows):
@@ -99,6 +99,13 @@ def test_a_timeline_reads_the_events_of_one_period_and_the_summaries_before_it(s
     assert max(row.price for row in timeline.around(_asked(spark, 10**6, "busy"), "asked").collect()) == 71
 
 
+def test_a_timeline_finds_the_events_of_a_few_keys_without_a_shuffle(spark, many_tasks):
+    timeline = _timeline(spark, [("asked", at(0), 1.0), ("not asked", at(0), 2.0), (None, at(0), 3.0)])
+    events = timeline.around(_asked(spark, 1, "asked", "asked", None), "asked")
+    assert "hashpartitioning" not in physical_plan(events)
+    assert events.collect() == [("asked", at(0), 1.0)]
+
+
 def test_a_timeline_is_plain_parquet_that_grows_with_its_events_alone(spark):
     timeline = _timeline(spark, [(f"key {n}", at(6 * HOURS_PER_PERIOD * n), 1.0) for n in range(200)])
     (folder,) = {name.partition("/summary=")[0] for name in timeline.table.inputFiles()}
