@@ -7,12 +7,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.plans.videos.frames import IMAGE_EXTENSION, extract_images, read_videos, skipped_videos
+from featurelab.plans.videos.frames import (
+    IMAGE_EXTENSION,
+    extract_images,
+    name_images,
+    read_videos,
+    sampling_settings,
+    skipped_videos,
+)
 from featurelab.runtime import concurrently, scratch_folder
 from featurelab.sources.exports import publish
 from featurelab.sources.file_tree import list_file_tree, read_listed_files
 from featurelab.sources.tree_source import fits_a_file_system, write_tree
 
+HIGHEST_FRAME_NO = 2**63 - 1
+
 
 def read_frame_files(spark: SparkSession, root: str) -> DataFrame:
     """Every picture file below `root`, with the `video_id` and `image_no` that end its folder's and its own name."""
@@ -26,6 +35,13 @@ def read_frame_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _every_name_fits(videos: DataFrame) -> bool:
+    """Whether a file system takes even the longest name that each video can give to an image."""
+    last_frame = {"frame_no": F.lit(HIGHEST_FRAME_NO), "frame_spacing": F.lit(1), "content": F.lit(None)}
+    longest = name_images(sampling_settings(videos).withColumns(last_frame))
+    return longest.where(~fits_a_file_system(F.col("name"))).isEmpty()
+
+
 def video_frame_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every k-th frame of each video as a file of its own below `images`, and list the files as read back.
 
@@ -34,8 +50,10 @@ def video_frame_files(spark: SparkSession, data_dir: str, output: str | None = N
     """
     output = output or scratch_folder(spark, "frame-files")
     videos, frames = read_videos(spark, data_dir)
-    images = extract_images(videos.withColumn("image_class", F.regexp_replace("image_class", r"[/\x00]", "_")), frames)
-    images, fits = images.withColumnRenamed("name", "path"), fits_a_file_system(F.col("path"))
+    renamed = videos.withColumn("image_class", F.regexp_replace("image_class", r"[/\x00]", "_"))
+    images = extract_images(renamed, frames).withColumnRenamed("name", "path")
+    # If the videos alone show that all names fit, Spark need not go through the frames again for the report.
+    fits = F.lit(True) if _every_name_fits(renamed) else fits_a_file_system(F.col("path"))
     too_long = images.where(~fits).select("video_id", "frame_no", "path", F.lit("name_too_long").alias("reason"))
     report = partial(publish, output, skipped_videos=skipped_videos(videos), skipped_images=too_long)
     concurrently(spark, [partial(write_tree, images.where(fits), f"{output}/images"), report])

@@ -1,7 +1,7 @@
 import pytest
 
 from featurelab.plans.videos import files, frames, resumable, sql
-from tests.helpers import assert_matches_sql, by_job, stored, write_tables
+from tests.helpers import assert_matches_sql, by_job, physical_plan, stored, write_tables
 
 
 @pytest.mark.parametrize(
@@ -67,5 +67,28 @@ def test_frames_become_plain_files_and_a_second_run_touches_none(spark, awkward,
     assert _files(output / "images", "*") == written
 
 
+def _video(video_id, image_class, frame_spacing=1):
+    return {"video_id": video_id, "url": "", "image_class": image_class, "frame_spacing": frame_spacing}
+
+
+def test_frames_are_not_read_again_for_the_report_if_every_name_fits(spark, tmp_path, monkeypatch):
+    # The bytes are made up for the test and are no pictures.
+    video_frames = [(video_id, 0, b"frame") for video_id in (1, 1, 2, 3, 4, 5)] + [(1, 1, None), (1, 2, b"late")]
+    videos = [_video(1, "a/b"), _video(2, None), _video(3, "c" * 300, 0), _video(4, "c" * 300, None), _video(6, "d")]
+    folder, reports = write_tables(tmp_path, videos=videos, video_frames=video_frames), {}
+    monkeypatch.setattr(files, "publish", lambda output, **tables: reports.update(tables))
+    assert files.video_frame_files(spark, folder).collect() == [("a_b_images_1/a_b_0.jpg", 1, 0, 5, b"frame")]
+    assert "FileScan" not in physical_plan(reports["skipped_images"])
+    assert (reports["skipped_images"].count(), reports["skipped_videos"].count()) == (0, 3)
+
+
+def test_a_name_that_only_its_number_makes_too_long_is_reported_once(spark, tmp_path):
+    # The bytes are made up for the test and are no pictures.
+    video_frames = [(1, frame_no, b"frame") for frame_no in (10**18 - 1, 10**18, 10**18)]
+    folder = write_tables(tmp_path / "input", videos=[_video(1, "é" * 116)], video_frames=video_frames)
+    assert [row.image_no for row in files.video_frame_files(spark, folder, str(tmp_path)).collect()] == [10**18 - 1]
+    assert stored(spark, tmp_path, "skipped_images").select("frame_no").collect() == [(10**18,)]
+
+
 def test_no_frames_give_no_files(spark, tmp_path):
     assert files.video_frame_files(spark, write_tables(tmp_path, videos=[], video_frames=[])).collect() == []
