@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from featurelab.functions.bitmaps import bitmap_header, bitmap_layout, pixel_layout
 from featurelab.functions.flags import all_of
@@ -27,7 +28,7 @@ ENTRIES_PER_BATCH = 10_000
 BYTES_PER_BATCH = 16 * 2**20
 
 _HIDDEN_NAME = r"(\A|/)[._]|[.]_COPYING_(/|\z)"
-_ENTRY_SCHEMA = "path string, is_folder boolean, n_bytes bigint, nanoseconds bigint"
+_ENTRY_SCHEMA = pa.schema({"path": "string", "is_folder": "bool", "n_bytes": "int64", "nanoseconds": "int64"})
 
 
 def _relative(spark: SparkSession, path: Column, root: str) -> Column:
@@ -35,18 +36,19 @@ def _relative(spark: SparkSession, path: Column, root: str) -> Column:
     return F.regexp_replace(path, rf"\A([^/]+/+){{{depth}}}", "")
 
 
-def _list_folders(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _entries(root: str, folders: Iterable[str]) -> Iterator[tuple]:
     system, top = storage.open_in_task(root)
-    for folder in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-        for entries in batched(system.get_file_info(fs.FileSelector(posixpath.join(top, folder))), ENTRIES_PER_BATCH):
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "path": [posixpath.join(folder, entry.base_name) for entry in entries],
-                    "is_folder": [entry.type == fs.FileType.Directory for entry in entries],
-                    "n_bytes": pa.array([entry.size for entry in entries], pa.int64()),
-                    "nanoseconds": pa.array([entry.mtime_ns for entry in entries], pa.int64()),
-                }
-            )
+    for folder in folders:
+        prefix = posixpath.join(folder, "")
+        for entry in system.get_file_info(fs.FileSelector(posixpath.join(top, folder))):
+            yield prefix + entry.base_name, entry.type == fs.FileType.Directory, entry.size, entry.mtime_ns
+
+
+def _list_folders(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folders = chain.from_iterable(batch["path"].to_pylist() for batch in batches)
+    # Building and sending a batch costs more than listing a small folder, so folders share batches.
+    for entries in batched(_entries(root, folders), ENTRIES_PER_BATCH):
+        yield pa.record_batch(list(zip(*entries)), schema=_ENTRY_SCHEMA)
 
 
 def list_file_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -57,11 +59,13 @@ def list_file_tree(spark: SparkSession, root: str) -> DataFrame:
     """
     ship_package(spark)
     list_folders = partial(_list_folders, storage.qualified(spark, root))
-    folders, levels = local_table(spark, [("",)], "path string"), []
-    while not folders.isEmpty():
-        entries = folders.repartition(shuffle_partitions(spark), "path").mapInArrow(list_folders, _ENTRY_SCHEMA)
-        levels.append(checkpoint(entries))
-        folders = levels[-1].where("is_folder").select("path")
+
+    def listed(folders: DataFrame) -> DataFrame:
+        return checkpoint(folders.mapInArrow(list_folders, from_arrow_schema(_ENTRY_SCHEMA)))
+
+    levels = [listed(local_table(spark, [("",)], "path string"))]
+    while not (folders := levels[-1].where("is_folder").select("path")).isEmpty():
+        levels.append(listed(folders.repartition(shuffle_partitions(spark), "path")))
     modified_at = F.expr("CAST(timestamp_micros(nanoseconds div 1000) AS timestamp_ntz) AS modified_at")
     return reduce(DataFrame.union, levels).where("NOT is_folder").select("path", modified_at, "n_bytes")
 

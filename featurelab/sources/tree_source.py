@@ -48,6 +48,10 @@ Folder = tuple[str, ...]
 
 def read_file(system: fs.FileSystem, path: str) -> bytes:
     """In a task: a file's bytes as they are, whatever its extension suggests."""
+    if isinstance(system, fs.LocalFileSystem):
+        # Arrow would first map the file into memory, which costs more than copying a small one.
+        with open(path.encode(), "rb", buffering=0) as file:
+            return file.read()
     with system.open_input_stream(path, compression=None) as file:
         return file.read()
 

@@ -1,5 +1,6 @@
 import os
 
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from featurelab.plans.photos import catalogue, classifiers
 from featurelab.runtime import local_table
-from featurelab.sources import storage
+from featurelab.sources import file_tree, storage
 from featurelab.sources.tree_source import FileTree, scan_tree, write_tree
 from tests.awkward_rows import PHOTOS, bitmap
 
@@ -45,6 +46,23 @@ def test_files_make_an_exact_round_trip(spark, tmp_path):
     assert [rows[path][1:3] for path in FILES][:4] == [(None, None), ("test", None), ("test", "cat"), ("test", "dog é")]
 
 
+def test_small_folders_share_the_batches_of_a_listing(tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tree, "ENTRIES_PER_BATCH", 4)
+    paths = [f"{number}/file" for number in range(6)]
+    root = _lay_out(tmp_path, dict.fromkeys(paths, b""))
+    (tmp_path / "empty").mkdir()
+    batches = list(file_tree._list_folders(f"file:{root}", [pa.record_batch({"path": ["empty", *"012345"]})]))
+    assert [batch["path"].to_pylist() for batch in batches] == [paths[:4], paths[4:]]
+
+
+def test_empty_and_oddly_named_files_are_listed_and_read_back(spark, tmp_path):
+    (tmp_path / "empty").mkdir()
+    assert file_tree.list_file_tree(spark, str(tmp_path / "empty")).collect() == []
+    listed = file_tree.list_file_tree(spark, _lay_out(tmp_path, FILES))
+    assert dict(listed.select("path", "n_bytes").collect()) == {path: len(content) for path, content in FILES.items()}
+    assert dict(file_tree.read_listed_files(listed, str(tmp_path)).collect()) == FILES
+
+
 def test_a_failed_write_leaves_no_partial_or_extra_file_and_can_be_finished(spark, tmp_path):
     with pytest.raises(Exception, match="plain relative path"):
         write_tree(_rows(spark, {"notes": b"", "../escaped": b"x"}).coalesce(1), str(tmp_path / "tree"))
